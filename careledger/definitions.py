@@ -7,14 +7,18 @@ makes them both documentation and an independent check. ``${name}`` in a file st
 
 from __future__ import annotations
 
+from functools import cache
 from pathlib import Path
 from string import Template
 
 
+@cache
+def defined_results() -> dict[str, Path]:
+    """The file of each result that has a definition."""
+    return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+
+
 def sql_definition(name: str) -> str:
     """The complete statement that computes ``name``."""
-    path = next(Path(__file__).parent.glob(f"*/sql/{name}.sql"), None)
-    if path is None:
-        raise KeyError(f"there is no SQL definition of {name}")
-    template = Template(path.read_text(encoding="utf-8"))
+    template = Template(defined_results()[name].read_text(encoding="utf-8"))
     return template.substitute({part: sql_definition(part) for part in template.get_identifiers()})

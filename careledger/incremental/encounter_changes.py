@@ -47,12 +47,15 @@ class CentralEncounters:
         return self._table.read().drop("is_update")
 
 
-def merge_monthly(changes: DataFrame, start: Moment, end: Moment, output: str | None = None) -> DataFrame:
+def merge_encounter_changes(
+    spark: SparkSession, source: str | DataFrame, start: Moment, end: Moment, output: str | None = None
+) -> DataFrame:
     """Start the central table from the changes before ``start``, and merge in each month's up to ``end`` inclusive.
 
-    A restart, or a later call with a later end, goes on with the first month that isn't complete. Returns the table.
+    ``source`` is the log of changes, as a Parquet path or a DataFrame. A restart, or a later call with a later end,
+    goes on with the first month that isn't complete. Returns the table.
     """
-    spark = changes.sparkSession
+    changes = source if isinstance(source, DataFrame) else spark.read.parquet(source)
     central = CentralEncounters(spark, str(output_folder(spark, output, "merge_encounter_changes") / "encounters"))
     for label, belongs in _batches(as_datetime(start), as_datetime(end)):
         central.merge(label, changes.where(belongs))

@@ -37,13 +37,13 @@ def attendance_segments(
     Segments are numbered from 0 by their mean gap, so the most frequent visitors come first.
     """
     rhythms = materialize(pickup_rhythms(spark, source, start, end))
-    moments = rhythms.agg(F.count("*").alias("n"), *(F.struct(F.avg(c), F.stddev_pop(c)).alias(c) for c in RHYTHM)).first()
-    if not moments.n:
+    moments = rhythms.agg(*(F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in RHYTHM)).first()
+    scaled = [(F.col(name) - mean) / spread for name, (mean, spread) in moments.asDict().items() if spread]
+    if not scaled:
         return rhythms.withColumn("segment", F.lit(0))
 
-    scaled = [(F.col(name) - moments[name][0]) / (moments[name][1] or 1.0) for name in RHYTHM]
     points = rhythms.withColumn("features", array_to_vector(F.array(*scaled)))
-    attempts = [KMeans(k=segments, seed=seed + attempt, maxIter=100, tol=1e-3) for attempt in range(_STARTS)]
+    attempts = [KMeans(k=segments, seed=seed + attempt, maxIter=100, tol=1e-3, solver="row") for attempt in range(_STARTS)]
     models = run_together(spark, *(partial(attempt.fit, points) for attempt in attempts))
     best = min(models, key=lambda model: model.summary.trainingCost)
 

@@ -39,7 +39,6 @@ class Delivery:
     spark: SparkSession
     folder: SharedPath
     run: str
-    inputs: Sequence[SharedPath]
 
     def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace a table and read it back. A table that this run finished before a stop is only read."""
@@ -67,10 +66,7 @@ class Delivery:
         return stored.where(stored[column].isin(*values))
 
     def _target(self, name: str) -> SharedPath:
-        path = SharedPath(self.spark, table_path(str(self.folder), name))
-        if any(path.overlaps(source) for source in self.inputs):
-            raise ValueError(f"writing {path} would change an input table")
-        return path
+        return SharedPath(self.spark, table_path(str(self.folder), name))
 
     def _read(self, path: SharedPath, like: DataFrame) -> DataFrame:
         return self.spark.read.schema(like.schema).parquet(str(path)).select(*like.columns)
@@ -85,14 +81,14 @@ def deliver(db: Database, reads: Iterable[str], output: str | None, job: str, *s
     """
     folder = output_folder(db.spark, output, job)
     reads = sorted(reads)
-    inputs = [SharedPath(db.spark, path) for path in map(db.path, reads) if path]
-    if db.root and str(folder) == str(SharedPath(db.spark, db.root)):
-        raise ValueError(f"{job} must not write into its source folder {folder}")
+    for path in filter(None, map(db.path, reads)):
+        if folder.overlaps(SharedPath(db.spark, path)):
+            raise ValueError(f"{job} must not write into a source folder: {folder} overlaps its input {path}")
 
     request = hashlib.sha256(repr((job, settings, db.codes, list(map(db.version, reads)))).encode()).hexdigest()
     manifest = Manifest.read(folder)
     if manifest is None or manifest.complete or manifest.request != request:
         manifest = Manifest(job, request, run=uuid.uuid4().hex)
         manifest.write(folder)
-    yield Delivery(db.spark, folder, manifest.run, inputs)
+    yield Delivery(db.spark, folder, manifest.run)
     replace(manifest, complete=True).write(folder)

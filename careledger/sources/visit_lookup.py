@@ -19,13 +19,13 @@ _TWO_LABELS = r"(?s)^(.*):(.*)"
 _LABEL_PADDING = r"^ +|[ -]+\z"
 
 
-def load_visit_mapping(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
-    """Read a lookup file into a typed table, with one row per distinct entry.
+def load_visit_mapping(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Read the lookup file ``source`` into a typed table, with one row per distinct entry.
 
     Headers and malformed lines don't stop the job. They are written to ``skipped_lines``, for whoever keeps the file.
     """
-    lines = file_lines(spark, path)
-    with deliver(Database(spark), (), output, "load_visit_mapping", SharedPath(spark, path).version()) as delivery:
+    lines = file_lines(spark, source)
+    with deliver(Database(spark), (), output, "load_visit_mapping", SharedPath(spark, source).version()) as delivery:
         written = delivery.write_all({"visit_mapping": parse_lookup(lines), "skipped_lines": skipped_lines(lines)})
     return written["visit_mapping"]
 

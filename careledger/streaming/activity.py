@@ -42,7 +42,15 @@ def stream_daily_activity(
         .agg(F.count("*").alias("n_encounters"), F.count_if(typed_late).alias("n_late"))
     )
     activity = KeyedTable(spark, folder / "daily_activity", counts.schema, keys)
-    for_each_batch(counts, folder, activity.upsert)
+
+    def store(label: str, changed: DataFrame) -> None:
+        if activity.versions.has(label):
+            # A replayed batch is stored already, but it has to be computed again for Spark's state to take it in.
+            changed.write.format("noop").mode("append").save()
+        else:
+            activity.upsert(label, changed)
+
+    for_each_batch(counts, folder, store)
     return activity.read()
 
 
