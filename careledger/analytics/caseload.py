@@ -6,15 +6,17 @@ spans, and expands only those counts.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from careledger.cohorts.appointments import MIN_DAYS_LATE
 from careledger.cohorts.forms import of_live_patients
-from careledger.cohorts.pickups import LOST_AFTER_DAYS, USUAL_SUPPLY_DAYS, pickups, with_due_date
+from careledger.cohorts.pickups import LOST_AFTER_DAYS, expected_day, pickups, with_due_date
 from careledger.cohorts.programs import enrolment_states
 from careledger.functions.dates import Moment, day, last_month_end, month_end, month_number
-from careledger.functions.logic import sum_if
+from careledger.functions.logic import holds, sum_if
 from careledger.operators.grouping import count_by, last_per_key
 from careledger.operators.intervals import count_spans, disjoint_spans
 from careledger.scope import REGISTER_END, REGISTER_START
@@ -32,31 +34,55 @@ def active_on_treatment(
     """
     db = open_database(spark, source, "patient", "encounter", "obs")
     opens, closes = _months(start, end)
-    due_day = F.coalesce(F.to_date("due_at"), F.date_add("pickup_day", USUAL_SUPPLY_DAYS))
-    dated = with_due_date(db, pickups(db, last_month_end(end))).select(
-        "patient_id",
-        F.greatest(month_number("pickup_day"), opens).alias("start"),
-        "encounter_datetime",
-        "encounter_id",
-        "location_id",
-        month_number(F.date_add(due_day, MIN_DAYS_LATE)).alias("late_from"),
-        month_number(F.date_add(due_day, LOST_AFTER_DAYS + 1)).alias("lost_from"),
-    )
-    latest = _until_replaced(dated, "patient_id", ["encounter_datetime", "encounter_id"], closes)
+    phases = {
+        "n_on_time": (F.col("start"), F.least("stop", "late_from")),
+        "n_late": (F.greatest("start", "late_from"), F.least("stop", "lost_from")),
+        "n_lost": (F.greatest("start", "lost_from"), F.col("stop")),
+    }
+    return _count_months(_monthly_pickups(db, opens, closes, end), phases)
 
-    phases = {"n_on_time": ("start", "late_from"), "n_late": ("late_from", "lost_from"), "n_lost": ("lost_from", "stop")}
-    spans = [
-        F.struct(
-            F.lit(name).alias("phase"), F.greatest("start", since).alias("start"), F.least("stop", until).alias("stop")
+
+def caseload_balance(
+    spark: SparkSession, source: Source, start: Moment = REGISTER_START, end: Moment = REGISTER_END
+) -> DataFrame:
+    """Why each facility's number of patients on treatment changed from one month end to the next.
+
+    On treatment are those whom :func:`active_on_treatment` counts as on time or late. The opening number plus the new,
+    returned and moved in, less the moved out and interrupted, is always the closing number.
+    """
+    db = open_database(spark, source, "patient", "encounter", "obs")
+    opens, closes = _months(start, end)
+    history = Window.partitionBy("patient_id").orderBy("start")
+    since, until, place = F.col("start"), F.col("stop"), F.col("location_id")
+    spells = (
+        _monthly_pickups(db, opens - 1, closes, end)
+        .withColumns({"is_first": F.row_number().over(history) == 1, "stop": F.least(until, "lost_from")})
+        .where(since < until)
+        .withColumns(
+            {
+                "continues": holds(F.lag(until).over(history) == since),
+                "is_continued": holds(F.lead(since).over(history) == until),
+                "came_from": F.lag(place).over(history),
+                "goes_to": F.lead(place).over(history),
+            }
         )
-        for name, (since, until) in phases.items()
-    ]
-    patients = of_live_patients(db, latest).select("location_id", F.inline(F.array(*spans)))
-    months = count_spans(patients, ["location_id", "phase"])
-    return months.groupBy(month_end("position").alias("month_end"), "location_id").agg(
-        *(sum_if(F.col("phase") == name, "n_spans").alias(name) for name in phases)
     )
 
+    def in_month(month: Column, applies: Column) -> tuple[Column, Column]:
+        return F.when(applies, month), month + 1
+
+    is_first, continues, is_continued = F.col("is_first"), F.col("continues"), F.col("is_continued")
+    terms = {
+        "n_opening": (since + 1, until + 1),
+        "n_new": in_month(since, is_first),
+        "n_returned": in_month(since, ~is_first & ~continues),
+        "n_moved_in": in_month(since, continues & ~place.eqNullSafe(F.col("came_from"))),
+        "n_moved_out": in_month(until, is_continued & ~place.eqNullSafe(F.col("goes_to"))),
+        "n_interrupted": in_month(until, ~is_continued),
+        "n_closing": (since, until),
+    }
+    return _count_months(spells, terms).where(F.col("month_end").between(day(start), day(end)))
+
 
 def state_census(
     spark: SparkSession, source: Source, start: Moment = REGISTER_START, end: Moment = REGISTER_END
@@ -118,10 +144,38 @@ def _months(start: Moment, end: Moment) -> tuple[Column, Column]:
     return month_number(day(start)), month_number(day(last_month_end(end))) + 1
 
 
+def _monthly_pickups(db: Database, opens: Column, closes: Column, end: Moment) -> DataFrame:
+    """The pickups that are a live patient's latest at some month end, with the months from which they are overdue."""
+    due_day = expected_day()
+    dated = with_due_date(db, pickups(db, last_month_end(end))).select(
+        "patient_id",
+        F.greatest(month_number("pickup_day"), opens).alias("start"),
+        "encounter_datetime",
+        "encounter_id",
+        "location_id",
+        month_number(F.date_add(due_day, MIN_DAYS_LATE)).alias("late_from"),
+        month_number(F.date_add(due_day, LOST_AFTER_DAYS + 1)).alias("lost_from"),
+    )
+    return of_live_patients(db, _until_replaced(dated, "patient_id", ["encounter_datetime", "encounter_id"], closes))
+
+
+def _count_months(rows: DataFrame, spans: Mapping[str, tuple[Column, Column]]) -> DataFrame:
+    """Per month end and facility, a column for each named span with the number of rows in which it covers the month."""
+    tagged = [
+        F.struct(F.lit(name).alias("term"), start.alias("start"), stop.alias("stop"))
+        for name, (start, stop) in spans.items()
+    ]
+    months = count_spans(rows.select("location_id", F.inline(F.array(*tagged))), ["location_id", "term"])
+    return months.groupBy(month_end("position").alias("month_end"), "location_id").agg(
+        *(sum_if(F.col("term") == name, "n_spans").alias(name) for name in spans)
+    )
+
+
 def _until_replaced(rows: DataFrame, key: str, order: list[str], closes: Column) -> DataFrame:
     """Each key's last row of every month ``start``, with the month ``stop`` in which a later one takes over."""
     monthly = last_per_key(rows, [key, "start"], order)
-    return monthly.withColumn("stop", F.coalesce(F.lead("start").over(Window.partitionBy(key).orderBy("start")), closes))
+    next_start = F.lead("start").over(Window.partitionBy(key).orderBy("start"))
+    return monthly.withColumn("stop", F.coalesce(next_start, closes))
 
 
 def _monthly_rates(stays: DataFrame) -> DataFrame:

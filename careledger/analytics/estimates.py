@@ -1,4 +1,4 @@
-"""Quick estimates from sketches. A sketch has a fixed size, so these jobs shuffle almost nothing."""
+"""Quick estimates from sketches. A sketch has a bounded size, so the largest facility costs no more to merge."""
 
 from __future__ import annotations
 
@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from careledger.cohorts.forms import PATIENT_AT_FACILITY
 from careledger.cohorts.pickups import pickup_schedule
 from careledger.functions.dates import month_of
+from careledger.operators.grouping import shuffle_partitions
 from careledger.sources.database import Source, open_database
 from careledger.sources.scratch import materialize
 
-# Sketches of distinct patients have 2**13 entries, for a standard error of about 1.1%.
+# A theta sketch keeps the 2**13 lowest hashes of its patients. That is exact for fewer patients, has a standard error
+# of 1.1% for more, and doesn't depend on how often or in which order they are seen.
 _SKETCH_BITS = 13
 
 
@@ -27,11 +29,11 @@ def approx_patients_seen(spark: SparkSession, source: Source) -> DataFrame:
         db.live("encounter")
         .dropna(subset=["location_id", "encounter_datetime"])
         .groupBy("location_id", month_of("encounter_datetime").alias("seen_month"))
-        .agg(F.count("*").alias("n_encounters"), F.hll_sketch_agg("patient_id", _SKETCH_BITS).alias("patients"))
+        .agg(F.count("*").alias("n_encounters"), F.theta_sketch_agg("patient_id", _SKETCH_BITS).alias("patients"))
     )
     return monthly.cube("location_id", "seen_month").agg(
         F.sum("n_encounters").alias("n_encounters"),
-        F.hll_sketch_estimate(F.hll_union_agg("patients")).alias("n_patients"),
+        F.theta_sketch_estimate(F.theta_union_agg("patients", _SKETCH_BITS)).alias("n_patients"),
     )
 
 
@@ -87,7 +89,7 @@ def approx_facility_overlap(spark: SparkSession, source: Source) -> DataFrame:
     facilities = sketches.agg(F.sort_array(F.collect_list("location_id")).alias("ids"))
     pairs = (
         facilities.select("ids", F.posexplode("ids").alias("index", "location_id"))
-        .repartition("location_id")
+        .repartition(shuffle_partitions(sketches), "location_id")
         .select("location_id", F.explode(F.slice("ids", F.col("index") + 2, F.size("ids"))).alias("other_location_id"))
         .join(sketches, "location_id")
         .join(sketches.toDF("other_location_id", "other_patients"), "other_location_id")

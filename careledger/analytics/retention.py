@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from careledger.cohorts.care import intake_measure, registrations_with
@@ -35,7 +35,10 @@ def treatment_starts_by_age_and_sex(
     age = F.when(F.col("birthdate") <= F.col("started_at"), age_years("birthdate", "started_at"))
     age_band = F.when(age <= 14, "0-14").when(age <= 24, "15-24").when(age > 24, "25+").otherwise("unknown")
     described = starts.select(
-        month_of("started_at").alias("start_month"), "location_id", sex("gender").alias("sex"), age_band.alias("age_band")
+        month_of("started_at").alias("start_month"),
+        "location_id",
+        sex("gender").alias("sex"),
+        age_band.alias("age_band"),
     )
     cells = count_by(described, described.columns, "n_starts")
     totals = cells.cube(*described.columns).agg(F.sum("n_starts").alias("n_starts"))
@@ -98,13 +101,12 @@ def cohort_retention(
     """
     db = open_database(spark, source, "patient", "encounter")
     days = pickup_days(db, end).withColumn("first_day", F.min("pickup_day").over(Window.partitionBy("patient_id")))
-    windows = [
-        F.struct(
-            F.lit(months).alias("months_after"),
-            F.max(F.datediff("pickup_day", F.add_months("first_day", months)).between(0, window_days - 1)).alias("came"),
-        )
-        for months in months_after
-    ]
+
+    def window(months: int) -> Column:
+        days_in = F.datediff("pickup_day", F.add_months("first_day", months))
+        return F.struct(F.lit(months).alias("months_after"), F.max(days_in.between(0, window_days - 1)).alias("came"))
+
+    windows = [window(months) for months in months_after]
     patients = of_live_patients(db, days.groupBy("patient_id", "first_day").agg(F.array(*windows).alias("windows")))
     return (
         patients.select("first_day", F.inline("windows"))

@@ -2,7 +2,8 @@
 WITH stays AS (
     SELECT * FROM (${live_states})
     WHERE start_date IS NOT NULL
-    QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY patient_program_id ORDER BY start_date, patient_state_id)
+    WINDOW history AS (PARTITION BY patient_program_id ORDER BY start_date, patient_state_id)
+    QUALIFY state IS DISTINCT FROM lag(state) OVER history
 ), changes AS (
     SELECT program_id, state AS from_state, lead(state) OVER history AS to_state,
            lead(start_date) OVER history - start_date AS days

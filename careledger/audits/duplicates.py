@@ -18,6 +18,7 @@ from careledger.scope import CALL_LIST_END, Scope
 from careledger.sources.database import Source, open_database
 from careledger.sources.delivery import deliver
 from careledger.sources.schemas import ANSWER_COLUMNS
+from careledger.sources.scratch import stage
 
 
 def duplicate_members(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -29,7 +30,8 @@ def duplicate_members(spark: SparkSession, source: Source, output: str | None =
     db = open_database(spark, source, "encounter")
     keep_id = F.when(F.col("encounter_datetime").isNotNull(), F.col("highest_id"))
     with deliver(db, ["encounter"], output, "duplicate_members") as delivery:
-        members = delivery.write("duplicate_members", group_members(db.table("encounter")).withColumn("keep_id", keep_id))
+        listed = group_members(db.table("encounter")).withColumn("keep_id", keep_id)
+        members = delivery.write("duplicate_members", listed)
         n_groups = F.count_if(F.col("encounter_id") == F.col("highest_id"))
         delivery.write("summary", members.agg(n_groups.alias("n_groups"), F.count("*").alias("n_encounters")))
     return members.drop("highest_id")
@@ -77,7 +79,7 @@ def dedup_lost_observations(spark: SparkSession, source: Source) -> DataFrame:
     obs = db.live("obs").select("encounter_id", "concept_id", *ANSWER_COLUMNS)
     question = ["survivor_id", "concept_id", "patient_id"]
     answers = (
-        lookup_join(obs, copies, ["encounter_id"], "inner")
+        lookup_join(obs, stage(copies, "copies"), ["encounter_id"], "inner")
         .groupBy(*question, *ANSWER_COLUMNS)
         .agg(F.max(F.col("encounter_id") == F.col("survivor_id")).alias("survives"))
     )
@@ -95,7 +97,8 @@ def repair_impact(spark: SparkSession, source: Source, end: Moment = CALL_LIST_E
     """
     db = open_database(spark, source, "patient", *FORM_TABLES)
     scope = Scope(end=end)
-    superseded = superseded_copies(db.table("encounter"), [db.codes.pickup_type]).select("encounter_id", "superseded_by")
+    copies = superseded_copies(db.table("encounter"), [db.codes.pickup_type])
+    superseded = copies.select("encounter_id", "superseded_by")
     versions = {"before": F.lit(True), "after": F.col("superseded_by").isNull()}
 
     in_scope = pickups(db).where(scope.at_facility() & scope.by_end("encounter_datetime"))

@@ -5,10 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careledger.cohorts.programs import STATE_TABLES, enrolment_states, state_dictionary, state_order
+from careledger.cohorts.appointments import LATENESS_TABLES
+from careledger.cohorts.forms import PATIENT_AT_FACILITY, of_live_patients
+from careledger.cohorts.pickups import LOST_AFTER_DAYS, expected_day, pickups, with_due_date
+from careledger.cohorts.programs import (
+    STATE_TABLES,
+    enrolment_states,
+    first_enrolments,
+    first_exits,
+    state_dictionary,
+    state_order,
+)
+from careledger.functions.dates import Moment, day
 from careledger.functions.logic import is_live, of_type
-from careledger.operators.grouping import union_all
+from careledger.operators.grouping import last_per_key, union_all
 from careledger.operators.skew import lookup_join
+from careledger.scope import REGISTER_END, Scope
 from careledger.sources.database import Source, open_database
 from careledger.sources.schemas import REFERENCES
 
@@ -122,3 +134,32 @@ def encounters_after_death(spark: SparkSession, source: Source) -> DataFrame:
             F.max(time).alias("last_after"),
         )
     )
+
+
+def unrecorded_exits(spark: SparkSession, source: Source, end: Moment = REGISTER_END) -> DataFrame:
+    """Patients whom a facility still has enrolled in treatment, without an exit, although their pickups say otherwise.
+
+    Over 60 days after enrolling, the ``finding`` is ``never_collected`` without any pickup, and ``lost`` if the latest
+    one anywhere is that long overdue too. Otherwise it is ``moved`` if they have since collected last elsewhere.
+    """
+    db = open_database(spark, source, *LATENESS_TABLES)
+    scope = Scope(end=end)
+    dated = with_due_date(db, pickups(db).where(scope.by_end("encounter_datetime"))).select(
+        "patient_id",
+        "encounter_id",
+        F.col("encounter_datetime").alias("picked_up_at"),
+        F.col("location_id").alias("pickup_location"),
+        expected_day().alias("due_day"),
+    )
+    latest = last_per_key(dated, ["patient_id"], ["picked_up_at", "encounter_id"]).drop("encounter_id")
+    enrolled = first_enrolments(db, scope, enrolled_at=db.codes.treatment_program)
+    on_the_books = of_live_patients(db, enrolled.join(first_exits(db, scope), PATIENT_AT_FACILITY, "left_anti"))
+
+    long_overdue = F.datediff(day(end), F.greatest("due_day", F.to_date("enrolled_at"))) > LOST_AFTER_DAYS
+    elsewhere = (F.col("pickup_location") != F.col("location_id")) & (F.col("picked_up_at") > F.col("enrolled_at"))
+    finding = (
+        F.when(long_overdue & F.col("picked_up_at").isNull(), "never_collected")
+        .when(long_overdue, "lost")
+        .when(elsewhere, "moved")
+    )
+    return on_the_books.join(latest, "patient_id", "left").withColumn("finding", finding).dropna(subset="finding")

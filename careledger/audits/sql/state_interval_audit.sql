@@ -12,6 +12,7 @@ WITH states AS (
     UNION ALL SELECT *, 'gap' FROM states WHERE end_date < next_start
     UNION ALL
     SELECT *, 'foreign_state'
-    FROM states s ANTI JOIN program_workflow_state w ON w.program_workflow_state_id = state AND w.program_id = s.program_id
+    FROM states s
+    ANTI JOIN program_workflow_state w ON w.program_workflow_state_id = state AND w.program_id = s.program_id
 )
 SELECT patient_state_id, problem, patient_program_id, patient_id FROM problems

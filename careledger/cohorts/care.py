@@ -39,7 +39,8 @@ def care_enrolled(
     """The patients taken into care at each facility by ``end``, through an intake form or the care programme."""
     db = open_database(spark, source, "patient", "encounter", "patient_program")
     scope = Scope(end=end, facility=facility)
-    by_intake = summarize_forms(db, scope, intake_measure(db.codes, scope)).withColumnRenamed("intake_at", "enrolled_at")
+    intakes = summarize_forms(db, scope, intake_measure(db.codes, scope))
+    by_intake = intakes.withColumnRenamed("intake_at", "enrolled_at")
     by_program = first_enrolments(db, scope, enrolled_at=db.codes.care_program)
     return of_live_patients(db, reduce_evidence([by_intake, by_program], PATIENT_AT_FACILITY, "enrolled_at", F.min))
 
@@ -58,13 +59,17 @@ def care_state_labels(spark: SparkSession, source: Source) -> DataFrame:
         codes.transferred_out_label,
         codes.died_label,
     )
-    labels = state_dictionary(db, "concept_id").join(concept_labels(db, codes.care_program, wanted), "concept_id")
-    states = enrolment_states(db, codes.care_program, include_voided=True)
-    return states.join(labels, "state").select("patient_id", "name").distinct()
+    return (
+        enrolment_states(db, codes.care_program, include_voided=True)
+        .join(state_dictionary(db, "concept_id"), "state")
+        .join(concept_labels(db, codes.care_program, wanted), "concept_id")
+        .select("patient_id", "name")
+        .distinct()
+    )
 
 
 def registrations_with(db: Database, scope: Scope, *further: Measure) -> DataFrame:
-    """Per patient and facility first booked in the period, ``registered_at`` and further measures from the same pass."""
+    """Per patient and facility first booked in the period, ``registered_at`` and further measures from one pass."""
     codes = db.codes
     book_forms = of_type(codes.care_book_type) & scope.by_end("encounter_datetime")
     booked = form_time("registered_at", F.min, book_forms, having=asks(codes.care_book, *codes.care_books))

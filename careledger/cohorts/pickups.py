@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from careledger.cohorts.forms import Answer, with_answers
@@ -35,6 +35,11 @@ def with_due_date(db: Database, encounters: DataFrame) -> DataFrame:
     return with_answers(db, encounters, Answer("due_at", asks(db.codes.next_pickup), "value_datetime"))
 
 
+def expected_day() -> Column:
+    """The day of a pickup's ``due_at``, or without one, the day on which the usual supply runs out."""
+    return F.coalesce(F.to_date("due_at"), F.date_add("pickup_day", USUAL_SUPPLY_DAYS))
+
+
 def pickup_days(db: Database, through: Moment | None = None) -> DataFrame:
     """Each ``patient_id`` and ``pickup_day``, at any facility."""
     return pickups(db, through).select("patient_id", "pickup_day").distinct()

@@ -14,12 +14,12 @@ from careledger.operators.grouping import last_per_key
 from careledger.operators.sequences import Ordering
 from careledger.operators.skew import find_hot_keys
 from careledger.scope import CALL_LIST_END, CALL_LIST_START, REGISTER_END, Scope
-from careledger.sources.database import Database, Source, open_database
+from careledger.sources.database import Database, Source, broadcast_if_small, open_database
 
 STATE_TABLES = ("patient_state", "patient_program", "program_workflow_state")
 
 _STATE_COLUMNS = ("patient_state_id", "patient_program_id", "state", "start_date", "end_date")
-_ENROLMENT_COLUMNS = ("patient_program_id", "patient_id", "program_id", "date_enrolled", "date_completed", "location_id")
+_ENROLMENT_COLUMNS = ("patient_id", "program_id", "date_enrolled", "date_completed", "location_id")
 
 
 def program_members(
@@ -76,7 +76,7 @@ def first_enrolments(db: Database, scope: Scope, **programs: int) -> DataFrame:
 def enrolment_states(db: Database, program: int | None = None, include_voided: bool = False) -> DataFrame:
     """States with the columns of their enrolment, for one programme or for all."""
     read = db.table if include_voided else db.live
-    enrolled = read("patient_program").select(*_ENROLMENT_COLUMNS)
+    enrolled = read("patient_program").select("patient_program_id", *_ENROLMENT_COLUMNS)
     if program is not None:
         enrolled = enrolled.where(F.col("program_id") == program)
     return read("patient_state").select(*_STATE_COLUMNS).join(enrolled, "patient_program_id")
@@ -119,12 +119,16 @@ def first_exits(db: Database, scope: Scope) -> DataFrame:
 
 
 def state_dictionary(db: Database, *columns: str) -> DataFrame:
-    """Columns of the dictionary of states, keyed by ``state``."""
-    return db.table("program_workflow_state").select(F.col("program_workflow_state_id").alias("state"), *columns)
+    """Columns of the dictionary of states, to be joined on ``state``."""
+    return _dictionary(db).select(F.col("program_workflow_state_id").alias("state"), *columns)
 
 
 def concept_labels(db: Database, program: int, labels: Sequence[str]) -> DataFrame:
     """Each distinct ``concept_id`` and ``name`` that a programme's states have, among the wanted labels."""
-    states = db.table("program_workflow_state").where(F.col("program_id") == program)
+    states = _dictionary(db).where(F.col("program_id") == program)
     names = states.select("concept_id", F.explode("concept_names").alias("name"))
     return names.withColumn("name", comparable("name")).where(F.col("name").isin(*labels)).distinct()
+
+
+def _dictionary(db: Database) -> DataFrame:
+    return broadcast_if_small(db.table("program_workflow_state"), db.path("program_workflow_state"))

@@ -72,8 +72,9 @@ def month_end(number: Column | str) -> Column:
 
 def epoch_micros(column: str) -> Column:
     """Microseconds on the wall clock since 1970-01-01 00:00."""
-    seconds = (F.col(column) - timestamp("1970-01-01")).cast("decimal(19,6)")
-    return (seconds * 1_000_000).cast("long")
+    elapsed = F.col(column) - timestamp("1970-01-01")
+    seconds = elapsed.cast("long")
+    return seconds * 1_000_000 + ((elapsed - seconds.cast("interval second")) * 1_000_000).cast("long")
 
 
 def format_date(column: Column | str) -> Column:

@@ -31,6 +31,11 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions)
 
 
+def all_present(*columns: str) -> Column:
+    """Whether none of the columns is null."""
+    return reduce(operator.and_, map(F.isnotnull, columns))
+
+
 def holds(condition: Column | str) -> Column:
     """The condition, with unknown counted as false."""
     return F.coalesce(condition, F.lit(False))

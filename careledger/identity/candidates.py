@@ -13,7 +13,9 @@ from careledger.sources.scratch import materialize
 MAX_BLOCK_RECORDS = 20
 
 
-def candidate_pairs(entries: DataFrame, refinements: list[str], max_block_records: int = MAX_BLOCK_RECORDS) -> DataFrame:
+def candidate_pairs(
+    entries: DataFrame, refinements: list[str], max_block_records: int = MAX_BLOCK_RECORDS
+) -> DataFrame:
     """Pair the records that share a block, splitting crowded blocks until they are small (dynamic blocking).
 
     ``entries`` has one row per ``id``, ``rule`` and ``block``. A crowded block is split by the first column of

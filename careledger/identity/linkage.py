@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careledger.cohorts.demographics import NAME_COLUMNS, PROFILE_TABLES, first_addresses, first_names, live_patients
+from careledger.functions.logic import all_present
 from careledger.functions.text import plain_letters, sex
 from careledger.identity.candidates import candidate_pairs
 from careledger.identity.clusters import real_numbers, real_phones
@@ -101,7 +102,7 @@ def _records(db: Database, contacts: DataFrame) -> DataFrame:
 def _blocks(records: DataFrame, contacts: DataFrame) -> DataFrame:
     """The blocks into which the rules put each record, with the columns by which crowded ones are split."""
     by_details = {
-        name: F.when(F.concat(*(F.col(key).cast("string") for key in rule.keys)).isNotNull(), F.xxhash64(*rule.keys))
+        name: F.when(all_present(*rule.keys), F.xxhash64(*rule.keys))
         for name, rule in _RULES.items()
         if name not in _CONTACTS
     }

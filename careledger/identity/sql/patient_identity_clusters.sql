@@ -10,6 +10,7 @@ WITH RECURSIVE traits AS (
 ), reached AS (
     SELECT patient_id, patient_id AS other_id FROM patient WHERE voided = 0
     UNION
-    SELECT r.patient_id, b.patient_id FROM reached r JOIN traits a ON a.patient_id = other_id JOIN traits b USING (trait)
+    SELECT r.patient_id, b.patient_id
+    FROM reached r JOIN traits a ON a.patient_id = other_id JOIN traits b USING (trait)
 )
 SELECT patient_id, min(other_id) AS cluster_id, count(*) AS cluster_size FROM reached GROUP BY ALL

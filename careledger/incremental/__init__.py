@@ -1 +1 @@
-"""Central tables that are kept current batch by batch, at a cost that follows the batch rather than the table."""
+"""Central tables that are kept current batch by batch. A batch writes only the rows that it changes."""

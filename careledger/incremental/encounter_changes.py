@@ -40,7 +40,8 @@ class CentralEncounters:
 
     def merge(self, label: str, changes: DataFrame) -> None:
         """Upsert a batch of changes, unless one with this label has been merged."""
-        self._table.upsert(label, last_per_key(changes.to(CHANGE_SCHEMA), ["encounter_id"], _NEWEST))
+        typed = changes.select(*CHANGE_SCHEMA.names).to(CHANGE_SCHEMA)
+        self._table.upsert(label, last_per_key(typed, ["encounter_id"], _NEWEST))
 
     def read(self) -> DataFrame:
         """The current table."""
@@ -63,13 +64,14 @@ def merge_encounter_changes(
 
 
 def _batches(start: datetime, end: datetime) -> Iterator[tuple[str, Column]]:
-    """Each batch's label and condition. A label names its upper bound, so part of a month is not taken for all of it."""
+    """Each batch's label and condition. A label names its upper bound, so part of a month never passes for all."""
     if start > end:
         raise ValueError(f"the merge would start on {start}, after its end on {end}")
     changed_at = F.col("changed_at")
     yield f"before-{moment_label(start)}", changed_at < timestamp(start)
     while (following := _next_month(start)) <= end:
-        yield f"before-{moment_label(following)}", (changed_at >= timestamp(start)) & (changed_at < timestamp(following))
+        in_month = (changed_at >= timestamp(start)) & (changed_at < timestamp(following))
+        yield f"before-{moment_label(following)}", in_month
         start = following
     yield f"through-{moment_label(end)}", changed_at.between(timestamp(start), timestamp(end))
 

@@ -44,7 +44,8 @@ def ranked_care_states(spark: SparkSession, source: Source) -> DataFrame:
 
 def care_paths(spark: SparkSession, source: Source) -> DataFrame:
     """Each patient's distinct pre-treatment labels, sorted by patient and order of care."""
-    return ranked_care_states(spark, source).drop("patient_state_id").distinct().orderBy("patient_id", "label_rank", "name")
+    labels = ranked_care_states(spark, source).drop("patient_state_id").distinct()
+    return labels.orderBy("patient_id", "label_rank", "name")
 
 
 def leading_labels(spark: SparkSession, source: Source) -> DataFrame:
@@ -66,7 +67,8 @@ def confirmed_registrations(
 ) -> DataFrame:
     """The care-book entries that an intake form or an enrolment at the same facility bears out."""
     db = open_database(spark, source)
-    return care_registration(spark, db, start, end).join(care_enrolled(spark, db, end), PATIENT_AT_FACILITY, "left_semi")
+    taken_in = care_enrolled(spark, db, end)
+    return care_registration(spark, db, start, end).join(taken_in, PATIENT_AT_FACILITY, "left_semi")
 
 
 def still_on_treatment(spark: SparkSession, source: Source, end: Moment = CALL_LIST_END) -> DataFrame:

@@ -21,6 +21,7 @@ from careledger.functions.dates import Moment, age_years, day
 from careledger.functions.text import concat_name, or_empty, presence_flag
 from careledger.listings.records import patient_timeline
 from careledger.operators.grouping import reduce_evidence
+from careledger.operators.skew import lookup_join
 from careledger.scope import REGISTER_END
 from careledger.sources.database import Source, open_database
 from careledger.sources.delivery import deliver
@@ -72,7 +73,10 @@ def recorded_phones(spark: SparkSession, source: Source) -> DataFrame:
 def phones_to_try(spark: SparkSession, source: Source) -> DataFrame:
     """Each live patient once per distinct phone, for when the first doesn't answer. Without any, the phone is null."""
     db = open_database(spark, source, "patient", "person_attribute")
-    return db.live("patient").select("patient_id").join(phones(db).distinct(), "patient_id", "left")
+    patients = db.live("patient").select("patient_id")
+    # A left join in two halves, since the phones are the side on which one record can be crowded.
+    with_phone = lookup_join(phones(db), patients, ["patient_id"], "left_semi").distinct()
+    return with_phone.unionByName(patients.join(first_phones(db), "patient_id", "left_anti"), allowMissingColumns=True)
 
 
 def reachable_patients(spark: SparkSession, source: Source) -> DataFrame:

@@ -31,7 +31,8 @@ def facility_encounters(
 ) -> DataFrame:
     """The live encounters that one facility's reports can see at ``end``."""
     scope = Scope(end=end, facility=facility)
-    return open_database(spark, source).live("encounter").where(scope.at_facility() & scope.by_end("encounter_datetime"))
+    encounters = open_database(spark, source).live("encounter")
+    return encounters.where(scope.at_facility() & scope.by_end("encounter_datetime"))
 
 
 def period_enrolments(
@@ -52,7 +53,8 @@ def pregnancy_answers(spark: SparkSession, source: Source) -> DataFrame:
 def form_answers(spark: SparkSession, source: Source) -> DataFrame:
     """The live answers on the live forms of live patients, under the patient, time and facility of the form."""
     db = open_database(spark, source, "patient", "encounter", "obs")
-    encounters = db.live("encounter").select("encounter_id", *PATIENT_AT_FACILITY, "encounter_type", "encounter_datetime")
+    shown = ("encounter_id", *PATIENT_AT_FACILITY, "encounter_type", "encounter_datetime")
+    encounters = db.live("encounter").select(*shown)
     forms = lookup_join(encounters, db.live("patient").select("patient_id"), ["patient_id"], "left_semi")
     answers = db.live("obs").select("encounter_id", "concept_id", *ANSWER_COLUMNS)
     return lookup_join(answers, forms, ["encounter_id"], "inner")
@@ -76,7 +78,8 @@ def open_due_dates(spark: SparkSession, source: Source, end: Moment = CALL_LIST_
 def entry_delays(spark: SparkSession, source: Source) -> DataFrame:
     """The calendar days from each live encounter to its being typed in."""
     delay = F.datediff("date_created", "encounter_datetime")
-    return open_database(spark, source).live("encounter").select("encounter_id", "location_id", delay.alias("delay_days"))
+    encounters = open_database(spark, source).live("encounter")
+    return encounters.select("encounter_id", "location_id", delay.alias("delay_days"))
 
 
 def patient_timeline(spark: SparkSession, source: Source) -> DataFrame:

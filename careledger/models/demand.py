@@ -67,7 +67,10 @@ def forecast_pharmacy_demand(
     )
     forecast = F.greatest(F.col("recent_level") + _learn_correction(table.where(F.col("origin") < 0)), F.lit(0.0))
     return table.where(F.col("origin") == 0).select(
-        "location_id", F.date_add(day(monday), F.col("week") * 7).alias("week_start"), "actual", forecast.alias("forecast")
+        "location_id",
+        F.date_add(day(monday), F.col("week") * 7).alias("week_start"),
+        "actual",
+        forecast.alias("forecast"),
     )
 
 

@@ -20,7 +20,7 @@ from careledger.functions.text import sex
 from careledger.operators.sequences import earlier_rows
 from careledger.scope import CALL_LIST_END, REGISTER_END
 from careledger.sources.database import Database, Source, open_database
-from careledger.sources.delivery import output_folder
+from careledger.sources.delivery import deliver
 from careledger.sources.scratch import materialize
 
 _TABLES = ("patient", "encounter", "obs")
@@ -51,9 +51,10 @@ def predict_late_pickup(
     prior = spark.range(0, 2, 1, 1).select(F.col("id").alias("label"), F.array_repeat(F.lit(0.0), len(features)))
     training = decided.select(F.col("was_late").cast("long").alias("label"), "features").union(prior)
 
-    model_path = str(output_folder(spark, output, "predict_late_pickup") / "model")
-    model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(_with_vectors(training))
-    model.write().overwrite().save(model_path)
+    with deliver(db, _TABLES, output, "predict_late_pickup", trained_on) as delivery:
+        model_path = str(delivery.folder / "model")
+        model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(_with_vectors(training))
+        model.write().overwrite().save(model_path)
     return _score(cases.where(F.col("pickup_day") > day(trained_on)), model_path)
 
 
@@ -80,7 +81,8 @@ def lateness_risk_factors(spark: SparkSession, source: Source, end: Moment = REG
     design = np.array([cell.terms for cell in cells], dtype=np.int64).reshape(-1, len(terms))
     n_cases, n_late = (np.array([cell[name] for cell in cells], dtype=np.int64) for name in ("n_cases", "n_late"))
     odds_ratios = np.exp(_fit_logistic(design, n_cases, n_late))
-    return spark.createDataFrame(pa.table({"term": list(terms), "n_cases": n_cases @ design, "odds_ratio": odds_ratios}))
+    fit = pa.table({"term": list(terms), "n_cases": n_cases @ design, "odds_ratio": odds_ratios})
+    return spark.createDataFrame(fit)
 
 
 def pickup_cases(db: Database) -> DataFrame:

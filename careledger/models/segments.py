@@ -43,7 +43,7 @@ def attendance_segments(
         return rhythms.withColumn("segment", F.lit(0))
 
     points = rhythms.withColumn("features", array_to_vector(F.array(*scaled)))
-    attempts = [KMeans(k=segments, seed=seed + attempt, maxIter=100, tol=1e-3, solver="row") for attempt in range(_STARTS)]
+    attempts = [KMeans(k=segments, seed=seed + step, maxIter=100, tol=1e-3, solver="row") for step in range(_STARTS)]
     models = run_together(spark, *(partial(attempt.fit, points) for attempt in attempts))
     best = min(models, key=lambda model: model.summary.trainingCost)
 

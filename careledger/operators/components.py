@@ -25,7 +25,7 @@ def links_by_shared_key(rows: DataFrame, node: str, keys: Sequence[str]) -> Data
     return lookup_join(rows, shared, keys, "inner").select(F.col(node).alias("node"), "root")
 
 
-def connected_components(links: DataFrame, links_per_chunk: int = LINKS_PER_CHUNK) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """From two columns of linked ids, give each ``node`` the lowest id that it is connected to, its ``root``.
 
     Roots themselves get no row. The passes run at once, and each ends in a reliable checkpoint.
@@ -34,7 +34,7 @@ def connected_components(links: DataFrame, links_per_chunk: int = LINKS_PER_CHUN
     links = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     links = links.where(F.col("node") != F.col("root"))
     while True:
-        links = materialize(_contract_neighbourhoods(links, links_per_chunk))
+        links = materialize(_contract_neighbourhoods(links))
         if _is_settled(links):
             return links
         links = _skip_to_lower_roots(links)
@@ -53,7 +53,7 @@ def _skip_to_lower_roots(links: DataFrame) -> DataFrame:
     return lookup_join(links, lower, ["root"], "left").select("node", F.coalesce("_lower", "root").alias("root"))
 
 
-def _contract_neighbourhoods(links: DataFrame, links_per_chunk: int) -> DataFrame:
+def _contract_neighbourhoods(links: DataFrame) -> DataFrame:
     """The small-star step, widened: each chunk of links is replaced by stars on its own components.
 
     That keeps connectivity whichever links share a chunk, so Spark is free to split a node with very many. The task
@@ -73,15 +73,15 @@ def _contract_neighbourhoods(links: DataFrame, links_per_chunk: int) -> DataFram
         moved = ids[root] != ids
         return pa.record_batch({"node": ids[moved], "root": ids[root[moved]]})
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def stars_by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk, size = [], 0
         for batch in batches:
             chunk.append(batch)
             size += batch.num_rows
-            if size >= links_per_chunk:
+            if size >= LINKS_PER_CHUNK:
                 yield stars(chunk)
                 chunk, size = [], 0
         if size:
             yield stars(chunk)
 
-    return links.hint("rebalance", "node").mapInArrow(contract, "node long, root long")
+    return links.hint("rebalance", "node").mapInArrow(stars_by_chunk, "node long, root long")

@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 Aggregate = Callable[[Column | str], Column]
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions, for spreading work that is far larger than its rows suggest."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, with columns matched by name."""
     return reduce(DataFrame.unionByName, frames)
@@ -49,8 +54,8 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], size
 
     A key's rows compete in as many heats as there are shuffle partitions, and only the winners meet in one task.
     """
-    heats = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    for contest in ([*keys, F.pmod(F.xxhash64(*order), F.lit(heats))], keys):
+    heat = F.pmod(F.xxhash64(*order), F.lit(shuffle_partitions(rows)))
+    for contest in ([*keys, heat], keys):
         place = F.row_number().over(Window.partitionBy(*contest).orderBy(*order))
         rows = rows.withColumn(rank, place).where(F.col(rank) <= size)
     return rows

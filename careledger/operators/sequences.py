@@ -72,6 +72,15 @@ class Ordering:
             merge=lambda number, before: number + F.coalesce(before, F.lit(0)),
         )
 
+    def hot_blocks(self, rows: DataFrame) -> DataFrame:
+        """The rows of the hot keys, with a ``_block`` number that never falls along the order.
+
+        There is a block per shuffle partition. The cuts come from a sample, so a checkpoint fixes them for every use
+        of the result and for any retry.
+        """
+        ranges = rows.where(self.hot.matches()).repartitionByRange(*self.keys, *self.order)
+        return materialize(ranges.withColumn("_block", F.spark_partition_id()))
+
     def _scan(
         self,
         rows: DataFrame,
@@ -86,9 +95,7 @@ class Ordering:
         if not self.hot:
             return rows.withColumn(name, plain)
 
-        # The cuts come from a sample. The checkpoint fixes them for both uses below and for any retry.
-        ranges = rows.where(self.hot.matches()).repartitionByRange(*self.keys, *self.order)
-        blocks = materialize(ranges.withColumn("_block", F.spark_partition_id()))
+        blocks = self.hot_blocks(rows)
         block = [*self.keys, "_block"]
         carried = (
             blocks.groupBy(*block)
@@ -97,6 +104,7 @@ class Ordering:
             .where(F.col("_carried").isNotNull())
         )
         local = blocks.withColumn(name, within(Window.partitionBy(*block).orderBy(*self.order)))
-        joined = null_safe_join(local, carried, block, "left")
+        # Only one key can lie across a cut, so there are fewer carried rows than blocks.
+        joined = null_safe_join(local, F.broadcast(carried), block, "left")
         crowded = joined.withColumn(name, merge(F.col(name), F.col("_carried"))).drop("_block", "_carried")
         return rows.where(~self.hot.matches()).withColumn(name, plain).unionByName(crowded)

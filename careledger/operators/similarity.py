@@ -8,7 +8,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careledger.operators.grouping import count_by, union_all
+from careledger.operators.grouping import count_by, shuffle_partitions, union_all
 from careledger.operators.skew import find_hot_keys, lookup_join
 from careledger.sources.scratch import materialize
 
@@ -38,7 +38,8 @@ def near_pairs(records: DataFrame, max_edits: int, sparse_block_words: int = SPA
         signed.drop("slices")
         .join(others.hint("merge"), ["signature", "block"])
         .where(F.col("word") < F.col("other_word"))
-        .select("block", "word", "other_word", "slices", F.levenshtein("word", "other_word", max_edits).alias("distance"))
+        .withColumn("distance", F.levenshtein("word", "other_word", max_edits))
+        .select("block", "word", "other_word", "slices", "distance")
         .where(F.col("distance") >= 0)
         .distinct()
     )
@@ -63,13 +64,14 @@ def _signatures(words: DataFrame, max_edits: int, sparse_block_words: int) -> Da
     """Give each word signatures such that two near words of a block are sure to share one."""
     sparse = F.col("block_words") <= sparse_block_words
     length = F.length("word")
-    crowded = words.where(~sparse).repartition(int(words.sparkSession.conf.get("spark.sql.shuffle.partitions")), "word")
+    crowded = words.where(~sparse).repartition(shuffle_partitions(words), "word")
     remainders = [
         words.where(sparse & (F.col("block_words") > 1)).withColumn("rest", F.lit("")),
         _without_any_letters(crowded.where(length <= LONG_WORD_LETTERS), max_edits),
         _without_letter_classes(crowded.where(length > LONG_WORD_LETTERS - max_edits), max_edits),
     ]
-    return union_all(rows.select("block", "word", "slices", F.xxhash64("rest").alias("signature")) for rows in remainders)
+    signature = F.xxhash64("rest").alias("signature")
+    return union_all(rows.select("block", "word", "slices", signature) for rows in remainders)
 
 
 def _without_any_letters(words: DataFrame, max_edits: int) -> DataFrame:

@@ -21,7 +21,15 @@ from careledger.sources.schemas import END_COLUMNS, REFERENCES, SCHEMAS, START_C
 # The tables in groups, such that a table refers only to tables of earlier groups.
 _PARENTS_FIRST = (
     ("patient", "program_workflow_state", "global_property"),
-    ("encounter", "visit", "patient_program", "person_name", "person_address", "person_attribute", "patient_identifier"),
+    (
+        "encounter",
+        "visit",
+        "patient_program",
+        "person_name",
+        "person_address",
+        "person_attribute",
+        "patient_identifier",
+    ),
     ("obs", "patient_state"),
 )
 
@@ -56,7 +64,8 @@ def export_prepared(spark: SparkSession, source: Source, output: str | None = No
     checksum that the receiver can compare with :func:`table_totals` of what arrived.
     """
     db = open_database(spark, source, *SCHEMAS)
-    facility_code, cutoff = (property_value(db, key) for key in (db.codes.facility_code_property, db.codes.cutoff_property))
+    facility_code = property_value(db, db.codes.facility_code_property)
+    cutoff = property_value(db, db.codes.cutoff_property)
     if not (facility_code and cutoff):
         raise ValueError("the database is not stamped with a facility code and a cut-off date; prepare it first")
 

@@ -89,7 +89,9 @@ def void_forms(db: Database, listed: DataFrame, within: Sequence[str] = ()) -> d
     }
 
 
-def void_listed(rows: DataFrame, listed: DataFrame, within: Sequence[str] = (), hot: HotKeys | None = None) -> DataFrame:
+def void_listed(
+    rows: DataFrame, listed: DataFrame, within: Sequence[str] = (), hot: HotKeys | None = None
+) -> DataFrame:
     """All rows, with ``voided`` set on those whose ``encounter_id`` is listed. The list must name each id once."""
     keys = [*within, "encounter_id"]
     marked = lookup_join(rows, listed.select(*keys, F.lit(1).alias("_void")), keys, "left", hot=hot)

@@ -1,4 +1,4 @@
-"""Voiding observations that should not be live: those under voided encounters, and repeats."""
+"""Repairs of observations: voiding those that should not be live, and saving those that should."""
 
 from __future__ import annotations
 
@@ -6,30 +6,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careledger.functions.logic import is_live
-from careledger.operators.grouping import count_by, stack_tables
+from careledger.operators.grouping import count_by, last_per_key, stack_tables
 from careledger.operators.sequences import Ordering
 from careledger.operators.skew import find_hot_keys, lookup_join
-from careledger.repair.encounters import FORM_TABLES, void_listed
+from careledger.repair.encounters import FORM_TABLES, dated_copies, void_listed
 from careledger.sources.database import Source, open_database
 from careledger.sources.delivery import deliver
 from careledger.sources.schemas import SCHEMAS
+from careledger.sources.scratch import stage
 
 
 def cascade_void(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Void the observations that were left live under voided encounters, where reports would still find them.
 
-    Writes the whole repaired ``obs`` table. Returns each affected encounter with the number of rows voided, and of
-    distinct questions among them.
+    Writes the list of ``voided_encounters`` and the whole repaired ``obs`` table. Returns each affected encounter with
+    the number of rows voided, and of distinct questions among them.
     """
     db = open_database(spark, source, *FORM_TABLES)
     shown = ["encounter_id", "patient_id", "encounter_type", "location_id"]
-    voided = db.table("encounter").where(~is_live()).select(*shown)
-    hot = find_hot_keys(db.table("obs"), ["encounter_id"])
-    repaired = void_listed(db.live("obs"), voided, hot=hot).unionByName(db.table("obs").where(~is_live()))
+    live = db.live("obs")
+    hot = find_hot_keys(live, ["encounter_id"])
     with deliver(db, FORM_TABLES, output, "cascade_void") as delivery:
-        delivery.write("obs", repaired)
+        voided = delivery.write("voided_encounters", db.table("encounter").where(~is_live()).select(*shown))
+        delivery.write("obs", void_listed(live, voided, hot=hot).unionByName(db.table("obs").where(~is_live())))
 
-    leaked = lookup_join(db.live("obs").select("encounter_id", "concept_id"), voided, ["encounter_id"], "inner", hot=hot)
+    leaked = lookup_join(live.select("encounter_id", "concept_id"), voided, ["encounter_id"], "inner", hot=hot)
     questions = count_by(leaked, [*shown, "concept_id"], "n_voided")
     return questions.groupBy(*shown).agg(F.sum("n_voided").alias("n_voided"), F.count("*").alias("n_concepts"))
 
@@ -45,12 +46,34 @@ def dedup_observations(spark: SparkSession, source: Source, output: str | None =
         repaired = delivery.write("obs", void_repeats(db.table("obs")))
 
     question = ["encounter_id", "concept_id"]
-    versions = stack_tables({"before": db.live("obs"), "after": repaired.where(is_live())}, *question).dropna()
-    before, after = (F.count_if(F.col("table_name") == version) for version in ("before", "after"))
-    counts = versions.groupBy(*question).agg((before - after).alias("n_voided"), after.alias("n_kept"))
+    rows = stack_tables({"before": db.table("obs").where(~is_live()), "after": repaired}, *question, "voided").dropna()
+    before, after = (F.count_if(~is_live() & (F.col("table_name") == version)) for version in ("before", "after"))
+    counts = rows.groupBy(*question).agg((after - before).alias("n_voided"), F.count_if(is_live()).alias("n_kept"))
     return counts.where(F.col("n_voided") > 0)
 
 
+def rescue_lost_answers(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Move answers that only a superseded copy of a form has to the surviving copy. Run it before voiding the copies.
+
+    A question that the survivor lacks is taken from the copy typed last among those that have it. Nothing that the
+    survivor says is overruled. Writes the whole ``obs`` table and the ``rescued_answers``, which it returns.
+    """
+    db = open_database(spark, source, *FORM_TABLES)
+    live, question = db.live("obs"), ["encounter_id", "concept_id"]
+    hot = find_hot_keys(live, ["encounter_id"])
+    copies = dated_copies(db.table("encounter"), db.codes.deduplicated_types)
+    survivors = stage(copies.select("encounter_id", F.col("highest_id").alias("survivor_id")), "copies")
+    on_copies = lookup_join(live.select(*question), survivors, ["encounter_id"], "inner", hot=hot)
+    counted = count_by(on_copies, ["survivor_id", "concept_id", "encounter_id"], "n_moved")
+    last_typed = last_per_key(counted, ["survivor_id", "concept_id"], ["encounter_id"])
+    with deliver(db, FORM_TABLES, output, "rescue_lost_answers") as delivery:
+        rescued = delivery.write("rescued_answers", last_typed.where(F.col("encounter_id") != F.col("survivor_id")))
+        marked = lookup_join(live, rescued, question, "left", hot=hot)
+        moved = marked.withColumn("encounter_id", F.coalesce("survivor_id", "encounter_id")).select(*live.columns)
+        delivery.write("obs", moved.unionByName(db.table("obs").where(~is_live())))
+    return rescued
+
+
 def void_repeats(obs: DataFrame) -> DataFrame:
     """All rows, with every live row of an encounter voided that a later row repeats in all declared columns."""
     same_answer = [name for name in SCHEMAS["obs"].names if name not in ("voided", "date_created")]

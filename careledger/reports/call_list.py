@@ -37,7 +37,7 @@ def followup_list(
     facility: int = CALL_LIST_FACILITY,
     align_address: bool = False,
 ) -> DataFrame:
-    """One facility's call list, with contact details, in the columns that the clinics' calling tool reads.
+    """One facility's call list, with contact details, under the Portuguese headings that its staff use.
 
     ``a_faltar`` is ``0`` for a patient who started treatment there in the period and was not transferred in, and
     ``1`` for one who is 4 to 11 days late for a pickup at ``end`` and has not left. A patient can have both rows.

@@ -41,7 +41,9 @@ def care_register(
     to take the states and their enrolments. See :func:`register_labels` for the last two parameters.
     """
     db = open_database(spark, source, *_RECORD_TABLES)
-    states = Database(spark, state_source, codes=db.codes) if isinstance(state_source, str) else state_source or db
+    states = state_source or db
+    if not isinstance(states, Database):
+        states = Database(spark, states, codes=db.codes)
     labels = register_labels(states, label_priority, exclude_abandoned)
     return registers(db, Scope(start, end, facility), labels).drop("location_id")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from careledger.functions.dates import epoch_micros
 from careledger.functions.logic import of_type
 from careledger.operators.grouping import count_by
-from careledger.operators.intervals import innermost_span
+from careledger.operators.range_join import innermost_span
 from careledger.sources.database import Database, Source, open_database
 from careledger.sources.delivery import deliver
 from careledger.sources.files import SharedPath
@@ -69,18 +69,18 @@ def link_encounters_to_visits(spark: SparkSession, source: Source) -> DataFrame:
     """
     db = open_database(spark, source, "encounter", "visit")
     keys = ["patient_id", "location_id"]
-    encounters = db.live("encounter")
-    points = encounters.select(
-        *keys, F.col("encounter_id").alias("point_id"), epoch_micros("encounter_datetime").alias("at")
+    points = db.live("encounter").select(
+        *keys, F.col("encounter_id").alias("id"), epoch_micros("encounter_datetime").alias("at")
     )
     spans = db.live("visit").select(
         *keys,
-        F.col("visit_id").alias("span_id"),
+        F.col("visit_id").alias("id"),
         epoch_micros("date_started").alias("start"),
         (epoch_micros("date_stopped") + 1).alias("stop"),
     )
-    links = innermost_span(points, spans, keys).toDF("encounter_id", "visit_id")
-    return encounters.select("encounter_id", "patient_id").join(links, "encounter_id", "left")
+    return innermost_span(points, spans, keys).select(
+        F.col("id").alias("encounter_id"), "patient_id", F.col("span_id").alias("visit_id")
+    )
 
 
 def with_visit_type(db: Database, encounters: DataFrame, lookup: DataFrame) -> DataFrame:

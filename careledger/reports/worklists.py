@@ -92,7 +92,8 @@ def home_visit_worklist(
         .withColumn("days_late", F.datediff(day(end), "due_at"))
         .join(addresses, "patient_id", "left")
     )
-    by_urgency = Ordering(["location_id"], [-F.col("days_late"), "patient_id"], find_hot_keys(worklist, ["location_id"]))
+    large_facilities = find_hot_keys(worklist, ["location_id"])
+    by_urgency = Ordering(["location_id"], [-F.col("days_late"), "patient_id"], large_facilities)
     return by_urgency.with_row_number(worklist, "priority").withColumn("priority", F.col("priority").cast("int"))
 
 

@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Sketches per facility and month make a few thousand groups; keep them hashed rather than sort every row.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
+    # A single report generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of each column expression costs several calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from careledger.operators.grouping import last_per_key
-from careledger.operators.skew import lookup_join
+from careledger.operators.skew import NO_HOT_KEYS, lookup_join
 from careledger.sources.files import SharedPath
 
 # After this many batches a table is rewritten as one, which bounds the folders and versions that a reader merges.
@@ -137,7 +137,9 @@ class KeyedTable:
         """The current rows. ``within`` has some of the key columns, and limits the work to their values."""
         versions = self.versions.read()
         if within is not None and self.versions.n_batches:
-            versions = lookup_join(versions, within.distinct(), within.columns, "left_semi", match_nulls=True)
+            # A whole key has only a few versions, but part of a key can have any number of rows.
+            hot = NO_HOT_KEYS if set(within.columns) == set(self._keys) else None
+            versions = lookup_join(versions, within.distinct(), within.columns, "left_semi", hot=hot, match_nulls=True)
         return self._last_versions(versions).select(*self._columns)
 
     def _store(self, label: str, rows: DataFrame) -> None:

@@ -16,6 +16,17 @@ from careledger.sources.parallel import for_each
 from careledger.sources.schemas import SCHEMAS, check_schema
 from careledger.vocabulary import Vocabulary
 
+MAX_BROADCAST_BYTES = 2**20
+
+
+def broadcast_if_small(rows: DataFrame, path: str | None) -> DataFrame:
+    """Mark a dictionary for broadcast if the files that it comes from are small. Otherwise Spark plans the join.
+
+    A few codes stand on most rows, so a shuffle on a dictionary's key would be as uneven as a shuffle can be.
+    """
+    small = path is not None and SharedPath(rows.sparkSession, path).size() <= MAX_BROADCAST_BYTES
+    return F.broadcast(rows) if small else rows
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a folder keeps a table, as one Parquet file or as a folder of them."""

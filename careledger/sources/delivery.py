@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from careledger.sources.database import Database, table_path
 from careledger.sources.files import SharedPath
-from careledger.sources.manifest import Manifest
+from careledger.sources.manifest import Manifest, UnfinishedOutputError
 from careledger.sources.parallel import for_each
-from careledger.sources.scratch import new_scratch_folder
+from careledger.sources.scratch import materialize, new_scratch_folder
 
 logger = logging.getLogger(__name__)
 
@@ -57,11 +57,16 @@ class Delivery:
     def write_partitions(self, name: str, rows: DataFrame, column: str, values: Sequence[object]) -> DataFrame:
         """Replace only the listed partitions of a table, also those that now have no rows, and read them back."""
         path = self._target(name)
-        stale = set(path.names()) & {f"{column}={value}" for value in values}
-        nothing = rows.drop(column).limit(0)
-        for_each(self.spark, stale, lambda partition: nothing.write.mode("overwrite").parquet(f"{path}/{partition}"))
+        emptied = set(path.names()) & {f"{column}={value}" for value in values}
+        rows = rows.where(rows[column].isin(*values))
+        if emptied:
+            rows = materialize(rows)
+            emptied -= {f"{column}={value}" for (value,) in rows.select(column).distinct().collect()}
         writer = partitioned_writer(rows, column).mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").parquet(str(path))
+        # A dynamic overwrite would leave the old rows in a partition that gets no new ones.
+        for partition in emptied:
+            rows.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{partition}")
         stored = self._read(path, like=rows)
         return stored.where(stored[column].isin(*values))
 
@@ -76,19 +81,28 @@ class Delivery:
 def deliver(db: Database, reads: Iterable[str], output: str | None, job: str, *settings: object) -> Iterator[Delivery]:
     """Open the output folder of a job that reads the named tables, and mark it complete if the block succeeds.
 
-    Until then no :class:`Database` opens the folder. An unfinished folder is resumed if job, settings and inputs
-    are still the same. In every other case all tables are written again.
+    Until then no :class:`Database` opens the folder. An unfinished folder is resumed if settings and inputs are still
+    the same. Otherwise, and after a finished run, the job's tables are written again.
     """
     folder = output_folder(db.spark, output, job)
     reads = sorted(reads)
-    for path in filter(None, map(db.path, reads)):
-        if folder.overlaps(SharedPath(db.spark, path)):
-            raise ValueError(f"{job} must not write into a source folder: {folder} overlaps its input {path}")
+    manifest = Manifest.read(folder)
+    _check_writable(folder, manifest, job, [SharedPath(db.spark, path) for path in map(db.path, reads) if path])
 
     request = hashlib.sha256(repr((job, settings, db.codes, list(map(db.version, reads)))).encode()).hexdigest()
-    manifest = Manifest.read(folder)
     if manifest is None or manifest.complete or manifest.request != request:
         manifest = Manifest(job, request, run=uuid.uuid4().hex)
         manifest.write(folder)
     yield Delivery(db.spark, folder, manifest.run)
     replace(manifest, complete=True).write(folder)
+
+
+def _check_writable(folder: SharedPath, manifest: Manifest | None, job: str, inputs: Sequence[SharedPath]) -> None:
+    """A job may replace earlier output, but not its input, files of unknown origin or another job's half-done work."""
+    for path in inputs:
+        if folder.overlaps(path):
+            raise ValueError(f"{job} must not write into a source folder: {folder} overlaps its input {path}")
+    if manifest is None and folder.names():
+        raise FileExistsError(f"{folder} holds files that are no job's output; name a new or empty folder")
+    if manifest and not manifest.complete and manifest.job not in ("", job):
+        raise UnfinishedOutputError(f"{folder} holds an unfinished run of {manifest.job}; finish that first")

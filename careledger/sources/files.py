@@ -39,6 +39,10 @@ class SharedPath:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes in all files here."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def version(self) -> str:
         """A text that changes when files here are added, removed or rewritten."""
         content = self._system.getContentSummary(self._path)

@@ -32,3 +32,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now and cut their lineage with a reliable checkpoint."""
     scratch_root(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stage(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write the rows to the scratch space and read them back.
+
+    Unlike a checkpoint, this tells Spark their true size before it decides whether to shuffle a join's other side.
+    """
+    path = new_scratch_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careledger.sources.database import Database
+from careledger.sources.database import Database, broadcast_if_small
 from careledger.sources.delivery import deliver
 from careledger.sources.files import SharedPath
 
@@ -32,7 +32,8 @@ def load_visit_mapping(spark: SparkSession, source: str, output: str | None = No
 
 def visit_lookup(db: Database, path: str | None = None) -> DataFrame:
     """The entries of the lookup file at ``path``, or else of the lookup kept in the database's properties."""
-    return parse_lookup(file_lines(db.spark, path) if path else property_lines(db))
+    entries = parse_lookup(file_lines(db.spark, path) if path else property_lines(db))
+    return broadcast_if_small(entries, path or db.path("global_property"))
 
 
 def file_lines(spark: SparkSession, path: str) -> DataFrame:

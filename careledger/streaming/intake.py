@@ -62,8 +62,9 @@ def stream_void_duplicates(
     def store(label: str, arrivals: DataFrame) -> None:
         rivals = survivors.read(within=arrivals.select(*SAME_FORM)).unionByName(arrivals)
         winners = rivals.groupBy(*SAME_FORM).agg(F.max("encounter_id").alias("encounter_id"))
+        losers = rivals.join(winners, "encounter_id", "left_anti").join(void_list.read(), "encounter_id", "left_anti")
         # The losers are stored first: a replay after a stop in between must still find the old survivors.
-        void_list.append(label, rivals.join(winners, "encounter_id", "left_anti"))
+        void_list.append(label, losers.distinct())
         survivors.upsert(label, winners)
 
     for_each_batch(forms, folder, store)

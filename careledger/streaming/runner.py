@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from careledger.sources.database import Database
+from careledger.sources.database import Database, table_path
 from careledger.sources.files import SharedPath
 from careledger.sources.schemas import SCHEMAS
 
@@ -44,6 +44,6 @@ def for_each_batch(changes: DataFrame, folder: SharedPath, store: Callable[[str,
 
 def append_to_table(rows: DataFrame, folder: SharedPath, name: str) -> DataFrame:
     """Append a stream to a Parquet table, exactly once, and read the table back."""
-    path = str(folder / name)
+    path = table_path(str(folder), name)
     catch_up(rows.writeStream.format("parquet").option("path", path), folder / f"_checkpoint_{name}")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

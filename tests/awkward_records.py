@@ -36,6 +36,7 @@ VISIT_LOOKUP = (
     "18:41, drugs:refill\n21:44,field\n21:43, field:\n32:?, book:book\n1234567890:1,long:long\n5:040,,:,\n\t7:1,a:b"
 )
 
+_MISSING_ID = 20_000
 _BOUNDARIES = ("2010-09-21", "2017-06-20", "2017-07-21", "2017-07-26", "2018-05-31", "2018-06-20", "2018-12-20")
 _FAR_OFF = ("1969-12-31 23:00", "1970-01-01", "1990-01-01", "2016-02-29", "2017-10-15", "2019-07-01", "2091-01-01")
 _TICK = timedelta(microseconds=1)
@@ -142,7 +143,7 @@ class _Generator:
             days = self.pick(-400, -31, -30, 0, 0, 31) if concept == 1190 else self.mostly(30, 0, -5, 1, 60, 90, 9000)
             answer = self.add(
                 "obs",
-                encounter_id=self.mostly(form["encounter_id"], form["encounter_id"], None, 20_000),
+                encounter_id=self.mostly(form["encounter_id"], form["encounter_id"], None, _MISSING_ID),
                 person_id=self.mostly(patient, patient, self.pick(*self.patients)),
                 concept_id=concept,
                 obs_datetime=self.mostly(time, time + self.pick(*_NUDGES), self.time()),
@@ -171,11 +172,12 @@ class _Generator:
             date_completed=self.pick(None, self.time()),
             location_id=self.place(home),
         )
+        enrolment_id = enrolment["patient_program_id"]
         states = (1, 1, 2, 3, 4, 5, 28, 31, 32, 33) if program == 1 else (6, 6, 29, 29, 7, 8, 9, 10)
         for _ in range(self.mostly(self.pick(1, 2), 0, 12)):
             self.add(
                 "patient_state",
-                patient_program_id=self.mostly(enrolment["patient_program_id"], enrolment["patient_program_id"], 20_000),
+                patient_program_id=self.mostly(enrolment_id, enrolment_id, _MISSING_ID),
                 state=self.mostly(self.pick(*states), 6, 8, 99),
                 start_date=self.mostly(self.pick(enrolled, self.time(), *times).date(), None),
                 end_date=self.pick(None, self.pick(*times).date()),

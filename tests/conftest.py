@@ -21,6 +21,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.driver.memory": "6g",
         # These runs are too short for the JVM's optimising compiler to pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": "3",
         "spark.ui.showConsoleProgress": "false",
         # A zone whose clocks changed at midnight, to expose any local time that is handled as an instant.
@@ -35,11 +36,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def crowded_spark(spark: SparkSession) -> SparkSession:
-    """A session that treats small tables like huge ones: keys are hot early, and no partitions are merged."""
+    """A session that treats small tables like huge ones: keys are hot early, and nothing fits one task or batch."""
     session = spark.newSession()
     session.conf.set(HOT_KEY_ROWS_SETTING, "6")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "25")
     return session
 
 

@@ -95,7 +95,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert {field.name: field.type for field in actual.schema} == {field.name: field.type for field in expected.schema}
     assert actual.num_rows == expected.num_rows
     sortable = (field for field in actual.schema if not pa.types.is_nested(field.type))
-    order = [(field.name, "ascending") for field in sorted(sortable, key=lambda field: pa.types.is_floating(field.type))]
+    floats_last = sorted(sortable, key=lambda field: pa.types.is_floating(field.type))
+    order = [(field.name, "ascending") for field in floats_last]
     for found, wanted in zip(actual.sort_by(order).to_pylist(), expected.sort_by(order).to_pylist(), strict=True):
         assert all(_same(found[name], wanted[name]) for name in wanted), f"{found} should be {wanted}"
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -61,7 +62,8 @@ def exact(folder: str, sql: str, n_keys: int) -> dict:
 def test_patients_seen(spark, folder):
     truth = exact(
         folder,
-        """SELECT location_id, date_trunc('month', encounter_datetime)::DATE AS month, count(*), count(DISTINCT patient_id)
+        """SELECT location_id, date_trunc('month', encounter_datetime)::DATE AS month,
+                  count(*), count(DISTINCT patient_id)
            FROM encounter WHERE voided = 0 AND location_id IS NOT NULL AND encounter_datetime IS NOT NULL
            GROUP BY CUBE (location_id, month)""",
         n_keys=2,
@@ -77,7 +79,7 @@ def test_facility_overlap(spark, folder):
     sql = "SELECT location_id, list(patient_id) FROM encounter WHERE voided = 0 AND location_id IS NOT NULL GROUP BY 1"
     patients = {facility: set(ids) for (facility,), (ids,) in exact(folder, sql, n_keys=1).items()}
     rows = approx_facility_overlap(spark, folder).collect()
-    assert sorted(row[:2] for row in rows) == sorted((one, other) for one in patients for other in patients if one < other)
+    assert sorted(row[:2] for row in rows) == list(combinations(sorted(patients), 2))
     close = []
     for one, other, n_either, n_both in rows:
         either, both = len(patients[one] | patients[other]), len(patients[one] & patients[other])
@@ -89,6 +91,13 @@ def test_facility_overlap(spark, folder):
     assert np.mean(close) >= 0.95
 
 
+@pytest.mark.parametrize("job", [approx_patients_seen, approx_facility_overlap])
+def test_copies_and_row_order_change_no_estimate(spark, large, job):
+    encounters = Database(spark, large).table("encounter")
+    doubled = Database(spark, overrides={"encounter": encounters.union(encounters).repartition(5)})
+    assert_same_rows(job(spark, doubled).drop("n_encounters"), job(spark, large).drop("n_encounters"))
+
+
 def test_heavy_records(spark, folder):
     truth = exact(
         folder,
@@ -135,7 +144,8 @@ def test_sample_is_complete_weighted_and_repeatable(spark, crowded_spark, sample
     )
     drawn = chart_review_sample(spark, sample, seed=5, sample_size=10).toArrow()
     rows = drawn.to_pylist()
-    assert Counter(row["location_id"] for row in rows) == {key[0]: min(10, len(ids)) for key, (ids,) in eligible.items()}
+    sizes = {facility: min(10, len(ids)) for (facility,), (ids,) in eligible.items()}
+    assert Counter(row["location_id"] for row in rows) == sizes
     for (facility,), (ids,) in eligible.items():
         own = [row for row in rows if row["location_id"] == facility]
         assert sorted(row["draw"] for row in own) == list(range(1, len(own) + 1))

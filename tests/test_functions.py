@@ -8,7 +8,6 @@ from datetime import date, datetime
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from careledger import Scope
 from careledger.functions.dates import as_datetime, epoch_micros, format_date, last_month_end, shift_years, timestamp
@@ -21,7 +20,8 @@ def test_a_year_before_a_leap_day_keeps_the_time(spark):
 
 def test_a_time_that_the_sessions_zone_skipped_is_left_alone(spark):
     skipped = datetime(2017, 10, 15, 0, 30, 0, 7)
-    row = spark.range(1).select(timestamp(skipped).alias("time")).select(epoch_micros("time"), format_date("time")).first()
+    times = spark.range(1).select(timestamp(skipped).alias("time"))
+    row = times.select(epoch_micros("time"), format_date("time")).first()
     assert tuple(row) == (1_508_027_400_000_007, "15/10/2017")
 
 
@@ -37,7 +37,9 @@ def test_unlisted_and_null_labels_rank_first(spark):
     assert [row[0] for row in labels.select(label_rank("name", ["a", "b"])).collect()] == [2, 1, 0, 0]
 
 
-@pytest.mark.parametrize(("moment", "expected"), [("2018-12-20", date(2018, 11, 30)), ("2016-02-29", date(2016, 2, 29))])
+@pytest.mark.parametrize(
+    ("moment", "expected"), [("2018-12-20", date(2018, 11, 30)), ("2016-02-29", date(2016, 2, 29))]
+)
 def test_last_month_end(moment, expected):
     assert last_month_end(moment) == expected
 

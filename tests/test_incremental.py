@@ -27,8 +27,8 @@ def changes(spark) -> DataFrame:
         (4, "2018-03-01 00:00:00.000001", True),
     )
     rows = [
-        dict(zip(CHANGE_SCHEMA.names, (encounter, 1, 18, None, None, int(update), datetime.fromisoformat(time), update)))
-        for encounter, time, update in log
+        dict(zip(CHANGE_SCHEMA.names, (form, 1, 18, None, None, int(update), datetime.fromisoformat(time), update)))
+        for form, time, update in log
     ]
     return spark.createDataFrame(pa.Table.from_pylist(rows), CHANGE_SCHEMA)
 

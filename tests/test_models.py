@@ -31,7 +31,8 @@ def test_risk_beats_a_patients_own_record_and_ignores_the_future(spark, sample,
     scored = predict_late_pickup(spark, sample, str(tmp_path))
     cases = pickup_cases(sample)
     late = cases.was_late.astype(int)
-    cases["baseline"] = ((late.groupby(cases.patient_id).cumsum() - late) / cases.groupby("patient_id").cumcount()).fillna(0)
+    late_before = late.groupby(cases.patient_id).cumsum() - late
+    cases["baseline"] = (late_before / cases.groupby("patient_id").cumcount()).fillna(0)
     held_out = cases[cases.pickup_day.between(date(2018, 6, 21), date(2018, 12, 20))]
     both = held_out.merge(scored.toArrow().to_pandas(), on=["patient_id", "pickup_day", "was_late"], how="outer")
     assert len(both) == len(held_out) > 1000
@@ -60,7 +61,8 @@ def test_odds_ratios_maximise_the_likelihood(request, spark, tables):
 def test_forecast_beats_the_recent_mean_and_ignores_the_future(spark, sample):
     forecast = forecast_pharmacy_demand(spark, sample)
     assert_matches_definition(forecast.drop("forecast"), sample, "weekly_demand")
-    recent = """SELECT location_id, count(DISTINCT (patient_id, date_trunc('week', encounter_datetime))) / 12 AS baseline
+    recent = """SELECT location_id,
+                       count(DISTINCT (patient_id, date_trunc('week', encounter_datetime))) / 12 AS baseline
                 FROM encounter WHERE voided = 0 AND encounter_type = 18
                 AND encounter_datetime >= '2018-03-26' AND encounter_datetime < '2018-06-18' GROUP BY 1"""
     rows = forecast.toArrow().to_pandas().merge(run_sql(sample, recent).to_pandas(), how="left").fillna({"baseline": 0})
@@ -109,7 +111,8 @@ def test_linkage_finds_second_records_but_not_relatives_or_mixed_up_numbers(spar
     words = ["".join(draw.choices("abcdefghijklmnop", k=7)) for _ in range(400)]
 
     def stranger() -> dict:
-        name = dict(zip(("given", "family", "district", "area"), draw.choices(words, [1 / n for n in range(5, 405)], k=4)))
+        popular_first = draw.choices(words, [1 / rank for rank in range(5, 405)], k=4)
+        name = dict(zip(("given", "family", "district", "area"), popular_first))
         born = date(1950, 1, 1) + timedelta(draw.randrange(20_000))
         born = born.replace(month=1, day=1) if draw.random() < 0.15 else born
         return {**name, "born": born, "sex": draw.choice("FM"), "phone": draw.random(), "number": draw.random()}

@@ -17,7 +17,8 @@ from careledger.identity.candidates import candidate_pairs
 from careledger.operators import similarity
 from careledger.operators.components import connected_components
 from careledger.operators.grouping import top_per_key
-from careledger.operators.intervals import count_spans, disjoint_spans, innermost_span
+from careledger.operators.intervals import count_spans, disjoint_spans
+from careledger.operators.range_join import innermost_span
 from careledger.operators.sequences import Ordering
 from careledger.operators.skew import find_hot_keys, lookup_join, null_safe_join
 from tests.support import assert_same_rows, tuples
@@ -32,7 +33,8 @@ def numbers(spark: SparkSession, names: str, rows: list[tuple]) -> DataFrame:
 def skewed(crowded_spark) -> DataFrame:
     draw = random.Random(0)
     keys = [*[1] * 200, *[None] * 100, *(draw.randrange(2, 200) for _ in range(200))]
-    rows = [(key, draw.choice([None, *range(5)]), index, draw.choice([None, index % 97])) for index, key in enumerate(keys)]
+    times = [None, *range(5)]
+    rows = [(key, draw.choice(times), index, draw.choice([None, index % 97])) for index, key in enumerate(keys)]
     return numbers(crowded_spark, "key time id value", rows)
 
 
@@ -90,19 +92,19 @@ def test_innermost_span_equals_trying_every_span(crowded_spark, reach):
 
     points = [placed(row_id) for row_id in range(600)]
     spans = [
-        (key, row_id, start, None if row_id % 40 == 0 else start + draw.randrange(-2, 2 + reach // draw.choice([1, 4, 9])))
+        (key, row_id, start, None if row_id % 40 == 0 else start + draw.randrange(-2, 2 + reach // (1 + row_id % 9)))
         for key, row_id, start in map(placed, range(300))
     ]
-    expected = {}
+    expected = dict.fromkeys(range(len(points)))
     for key, point, at in points:
         own = [span for span in spans if key is not None and span[0] == key]
         if covering := [(start, span) for _, span, start, stop in own if start <= at and (stop is None or at < stop)]:
             expected[point] = max(covering)[1]
 
     found = innermost_span(
-        numbers(crowded_spark, "key point_id at", points), numbers(crowded_spark, "key span_id start stop", spans), ["key"]
+        numbers(crowded_spark, "key id at", points), numbers(crowded_spark, "key id start stop", spans), ["key"]
     )
-    assert dict(tuples(found, "point_id", "span_id")) == expected
+    assert tuples(found, "id", "span_id") == list(expected.items())
 
 
 def test_components_of_long_chains_stars_and_cycles(crowded_spark):
@@ -116,7 +118,8 @@ def test_components_of_long_chains_stars_and_cycles(crowded_spark):
         *zip(cycle * 2, (cycle * 3)[1:]),
     ]
     expected = {node: min(group) for group in (chain, ascending, star, cycle) for node in group if node != min(group)}
-    assert tuples(connected_components(numbers(crowded_spark, "a b", links)), "node", "root") == sorted(expected.items())
+    found = connected_components(numbers(crowded_spark, "a b", links))
+    assert tuples(found, "node", "root") == sorted(expected.items())
 
 
 def test_no_links_make_no_components(spark):
@@ -148,7 +151,8 @@ def test_near_pairs_equal_comparing_all_pairs(crowded_spark, monkeypatch, max_ed
         return word
 
     records = [
-        {"id": row_id, "block": draw.choice([*[0] * 15, 1]), "word": mistyped(draw.choice(stems))} for row_id in range(240)
+        {"id": row_id, "block": draw.choice([*[0] * 15, 1]), "word": mistyped(draw.choice(stems))}
+        for row_id in range(240)
     ]
     expected = [
         (one["id"], other["id"], distance)
@@ -156,7 +160,8 @@ def test_near_pairs_equal_comparing_all_pairs(crowded_spark, monkeypatch, max_ed
         if one["block"] == other["block"] and abs(len(one["word"]) - len(other["word"])) <= max_edits
         if (distance := edit_distance(one["word"], other["word"])) <= max_edits
     ]
-    found = similarity.near_pairs(crowded_spark.createDataFrame(pa.Table.from_pylist(records)), max_edits, sparse_block_words)
+    words = crowded_spark.createDataFrame(pa.Table.from_pylist(records))
+    found = similarity.near_pairs(words, max_edits, sparse_block_words)
     assert tuples(found, "id", "other_id", "distance") == expected
 
 

@@ -8,15 +8,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from careledger import Database
-from careledger.audits.duplicates import duplicate_members
+from careledger.audits.duplicates import dedup_lost_observations, duplicate_members
+from careledger.audits.integrity import state_interval_audit
 from careledger.definitions import sql_definition
 from careledger.identity.clusters import merge_duplicate_patients
 from careledger.listings.patients import patient_pseudonyms
 from careledger.listings.repairs import write_void_list
 from careledger.repair.encounters import dedup_encounters, dedup_pharmacy
 from careledger.repair.locations import pooled_location_repair
-from careledger.repair.observations import cascade_void, dedup_observations, void_repeats
+from careledger.repair.observations import cascade_void, dedup_observations, rescue_lost_answers, void_repeats
 from careledger.repair.properties import upsert_properties
+from careledger.repair.state_dates import close_overlapping_states
 from careledger.sources.schemas import EVENT_TABLES
 from tests.support import Clinic, assert_matches_definition, assert_same_rows, run_sql, tuples, write_tables
 
@@ -44,7 +46,8 @@ def test_dedup_changes_nothing_else_and_nothing_twice(spark, crowded_spark, awkw
     dedup_pharmacy(spark, str(tmp_path / "once"), str(tmp_path / "twice"))
     listed = f"SELECT encounter_id FROM ({sql_definition('superseded_encounters')}) WHERE encounter_type = 18"
     for table in ("encounter", "obs"):
-        expected = run_sql(awkward, f"SELECT * REPLACE (if(encounter_id IN ({listed}), 1, voided) AS voided) FROM {table}")
+        voided = f"if(encounter_id IN ({listed}), 1, voided) AS voided"
+        expected = run_sql(awkward, f"SELECT * REPLACE ({voided}) FROM {table}")
         assert_same_rows(run_sql(tmp_path / "once", f"FROM {table}"), expected)
         assert_same_rows(run_sql(tmp_path / "twice", f"FROM {table}"), expected)
 
@@ -74,6 +77,23 @@ def test_one_of_a_flood_of_identical_answers_survives(crowded_spark, tmp_path):
     assert tuples(void_repeats(obs).groupBy("voided").count(), "voided", "count") == [(0, 1), (1, 499)]
 
 
+def test_after_a_rescue_only_conflicting_answers_can_be_lost(spark, awkward, tmp_path):
+    rescue_lost_answers(spark, awkward, str(tmp_path))
+    before = Database(spark, awkward)
+    after = before.replace(obs=str(tmp_path / "obs.parquet"))
+    assert_same_rows(after.table("obs").drop("encounter_id"), before.table("obs").drop("encounter_id"))
+    assert tuples(dedup_lost_observations(spark, after).select("kind").distinct(), "kind") == [("conflict",)]
+
+
+def test_closing_states_leaves_no_overlap_and_changes_only_end_dates(spark, awkward, tmp_path):
+    close_overlapping_states(spark, awkward, str(tmp_path))
+    before = Database(spark, awkward)
+    after = before.replace(patient_state=str(tmp_path / "patient_state.parquet"))
+    assert_same_rows(after.table("patient_state").drop("end_date"), before.table("patient_state").drop("end_date"))
+    other_problems = state_interval_audit(spark, before).where("problem <> 'overlap'")
+    assert_same_rows(state_interval_audit(spark, after), other_problems)
+
+
 def test_pooled_repair_changes_only_missing_locations(spark, awkward, tmp_path):
     pooled_location_repair(spark, awkward, str(tmp_path))
     before, after = Database(spark, awkward), Database(spark, str(tmp_path))
@@ -110,7 +130,8 @@ def test_clean_data_has_no_duplicate_groups(spark, awkward, tmp_path):
         duplicate_members(spark, source, str(tmp_path / "out"))
         return spark.read.parquet(str(tmp_path / "out" / "summary.parquet")).first().n_groups
 
-    groups = f"SELECT DISTINCT patient_id, encounter_type, encounter_datetime FROM ({sql_definition('duplicate_members')})"
+    members = sql_definition("duplicate_members")
+    groups = f"SELECT DISTINCT patient_id, encounter_type, encounter_datetime FROM ({members})"
     assert n_groups(awkward) == run_sql(awkward, groups).num_rows
     assert n_groups(write_tables(tmp_path / "empty")) == 0
 

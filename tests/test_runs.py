@@ -37,7 +37,8 @@ def test_export_is_the_prepared_database_as_of_the_cutoff(spark, tmp_path):
 
     export = Database(spark, str(tmp_path / "out" / "export"))
     assert tuples(export.table("encounter"), "encounter_id", "location_id") == [(kept, 410)]
-    assert tuples(export.table("obs"), "encounter_id", "value_datetime") == [(None, None), (kept, datetime(2019, 1, 20))]
+    answers = tuples(export.table("obs"), "encounter_id", "value_datetime")
+    assert answers == [(None, None), (kept, datetime(2019, 1, 20))]
     assert tuples(export.table("patient_state"), "state", "end_date") == [(6, None)]
     assert tuples(export.table("patient_program"), "date_completed") == [(datetime(2018, 12, 20, 10),)]
     assert tuples(export.table("global_property"), "property_value") == [("200693",), ("2018-12-20",)]
@@ -87,6 +88,7 @@ def test_a_stopped_reporting_run_goes_on_with_its_unfinished_stage(spark, awkwar
         Database(spark, str(tmp_path))
     finished = set(tmp_path.rglob("part-*"))
 
-    assert_matches_definition(reporting_run.repair_and_report(spark, awkward, str(tmp_path)), awkward, "repair_and_report")
+    counts = reporting_run.repair_and_report(spark, awkward, str(tmp_path))
+    assert_matches_definition(counts, awkward, "repair_and_report")
     rewritten = set(tmp_path.rglob("part-*")) ^ finished
     assert {path.relative_to(tmp_path).parts[0] for path in rewritten} == {"care_register"}

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import suppress
+from contextlib import contextmanager, suppress
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -99,6 +99,15 @@ def test_a_job_does_not_write_over_its_input(spark, tmp_path):
     assert all(path.is_file() and path.suffix == ".parquet" for path in (tmp_path / "in").iterdir())
 
 
+def test_a_job_leaves_foreign_and_half_done_folders_alone(spark, awkward, tmp_path):
+    with pytest.raises(FileExistsError):
+        write_snapshot(spark, awkward, write_tables(tmp_path / "foreign"))
+    with suppress(InterruptedError), deliver(Database(spark), (), str(tmp_path / "out"), "other_job"):
+        raise InterruptedError
+    with pytest.raises(UnfinishedOutputError, match="other_job"):
+        write_snapshot(spark, awkward, str(tmp_path / "out"))
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -127,17 +136,31 @@ def test_keyed_table_applies_each_label_once_and_survives_compaction(spark, tmp_
 
 
 @pytest.fixture(scope="module")
-def embedded(spark) -> Iterator[Connection]:
+def embedded(spark) -> Connection:
     """An in-memory Derby database inside the session's own JVM."""
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    yield Connection("jdbc:derby:memory:clinic;create=true")
+    return Connection("jdbc:derby:memory:clinic;create=true")
+
+
+@contextmanager
+def jvm_zone(spark, name: str) -> Iterator[None]:
+    zones = spark._jvm.java.util.TimeZone
+    before = zones.getDefault()
+    zones.setDefault(zones.getTimeZone(name))
+    try:
+        yield
+    finally:
+        zones.setDefault(before)
 
 
-def test_import_round_trip_and_rerun(spark, awkward, embedded, tmp_path):
+def test_import_round_trip_and_rerun_in_a_zone_that_skips_midnight(spark, awkward, embedded, tmp_path):
     encounters = Database(spark, awkward).table("encounter")
-    encounters.toDF(*(name.upper() for name in encounters.columns)).write.jdbc(embedded.url, "clinic.encounter")
-    for parallel_reads in (1, 5):
-        imported = import_database_table(spark, embedded, "clinic.encounter", "encounter_id", parallel_reads, str(tmp_path))
+    assert not encounters.where("encounter_datetime = TIMESTAMP_NTZ '2017-10-15 00:00:00'").isEmpty()
+    with jvm_zone(spark, "UTC"):
+        encounters.toDF(*(name.upper() for name in encounters.columns)).write.jdbc(embedded.url, "clinic.encounter")
+    for zone, reads in (("UTC", 1), ("America/Sao_Paulo", 5)):
+        with jvm_zone(spark, zone):
+            imported = import_database_table(spark, embedded, "clinic.encounter", "encounter_id", reads, str(tmp_path))
         assert_same_rows(imported, encounters)
 
 

@@ -90,7 +90,8 @@ def test_a_stop_between_two_tables_of_one_batch_loses_nothing(spark, awkward, tm
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(KeyedTable, "upsert", stop)
         stream_void_duplicates(spark, inbox.deliver(1), output)
-    assert_matches_definition(stream_void_duplicates(spark, inbox.deliver(1), output), awkward, "stream_void_duplicates")
+    void_list = stream_void_duplicates(spark, inbox.deliver(1), output)
+    assert_matches_definition(void_list, awkward, "stream_void_duplicates")
 
 
 def test_an_alert_falls_due_with_time_and_is_withdrawn_by_a_late_form(spark, tmp_path):
