@@ -17,6 +17,7 @@ _ARGUMENT_KINDS = {
     "int": {"type": int},
     "float": {"type": float},
     "Connection": {"type": Connection},
+    "Mapping": {"type": lambda pair: pair.split("=", 1), "nargs": "+", "metavar": "NAME=VALUE"},
     "Sequence[int]": {"type": int, "nargs": "+"},
     "Sequence": {"nargs": "+"},
 }

@@ -25,17 +25,21 @@ _DETAILS = (*NAME_COLUMNS, "birthdate", "sex", "district", "neighbourhood")
 _CONTACTS = ("number", "phone")
 _FIELDS = (*_DETAILS, *_CONTACTS)
 
-# Any one typing error leaves a true pair at least one of these. Relatives and neighbours share phones.
+# Even with a slip in each name, a true pair seldom misses all of these. Relatives and neighbours share phones.
 _RULES = {
     "number": Rule(("number",), related=("district",)),
     "phone": Rule(("phone",), related=("family_name", "district", "neighbourhood")),
     "names": Rule(("given_name", "family_name"), related=("sex",)),
     "birth_and_given_name": Rule(("birthdate", "given_name"), related=("sex",)),
     "birth_and_family_name": Rule(("birthdate", "family_name")),
+    "birth_and_initials": Rule(("birthdate", "sex"), hints=("initials",)),
+    "birth_and_endings": Rule(("birthdate", "sex"), hints=("endings",)),
 }
 # Pairs made by hashing ids, which show how often strangers agree.
 _RANDOM = "random"
 
+_WEIGHTS_SCHEMA = "field string, outcome string, same_person double, strangers double, weight double"
+
 
 def learned_record_linkage(
     spark: SparkSession, source: Source, output: str | None = None, min_probability: float = 0.9
@@ -69,7 +73,7 @@ def learned_record_linkage(
     people = connected_components(links.select("patient_id", "other_patient_id")).toDF("other_patient_id", "person_id")
     tables = {
         "links": links.join(people, "other_patient_id").select(*links.columns, "person_id"),
-        "match_weights": spark.createDataFrame(pa.table(model.weights())).coalesce(1),
+        "match_weights": spark.createDataFrame(pa.table(model.weights()), _WEIGHTS_SCHEMA),
     }
     with deliver(db, _TABLES, output, "learned_record_linkage", min_probability) as delivery:
         return delivery.write_all(tables)["links"]
@@ -96,13 +100,17 @@ def _records(db: Database, contacts: DataFrame) -> DataFrame:
         )
     )
     has = contacts.groupBy("id").agg(*(F.max(F.col("rule") == kind).alias(f"has_{kind}") for kind in _CONTACTS))
-    return details.join(has, "id", "left")
+    letters = {
+        hint: F.concat(F.substring("given_name", position, 1), F.substring("family_name", position, 1))
+        for hint, position in (("initials", 1), ("endings", -1))
+    }
+    return details.withColumns(letters).join(has, "id", "left")
 
 
 def _blocks(records: DataFrame, contacts: DataFrame) -> DataFrame:
     """The blocks into which the rules put each record, with the columns by which crowded ones are split."""
     by_details = {
-        name: F.when(all_present(*rule.keys), F.xxhash64(*rule.keys))
+        name: F.when(all_present(*rule.keys, *rule.hints), F.xxhash64(*rule.keys, *rule.hints))
         for name, rule in _RULES.items()
         if name not in _CONTACTS
     }

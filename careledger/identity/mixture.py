@@ -27,9 +27,13 @@ _TOLERANCE = 1e-8
 
 @dataclass(frozen=True)
 class Rule:
-    """Records that agree in ``keys`` are compared. Different people who do may well agree in ``related`` too."""
+    """Records are compared if they agree in the fields ``keys``, and in ``hints``, which are no fields themselves.
+
+    Different people who do so may well agree in the fields ``related`` too.
+    """
 
     keys: tuple[str, ...]
+    hints: tuple[str, ...] = ()
     related: tuple[str, ...] = ()
 
 
@@ -40,13 +44,14 @@ class LinkageModel:
     fields: Sequence[str]
     same_person: np.ndarray
     strangers: np.ndarray
+    occurs: np.ndarray
     pattern_probability: np.ndarray
 
     def weights(self) -> pd.DataFrame:
-        """What each outcome says for or against a match, in bits."""
+        """What each outcome that occurs says for or against a match, in bits."""
         index = pd.MultiIndex.from_product([self.fields, LEVEL_NAMES], names=["field", "outcome"])
         shares = pd.DataFrame({"same_person": self.same_person.ravel(), "strangers": self.strangers.ravel()}, index)
-        return shares.assign(weight=np.log2(shares.same_person / shares.strangers)).reset_index()
+        return shares.assign(weight=np.log2(shares.same_person / shares.strangers))[self.occurs.ravel()].reset_index()
 
 
 def fit_linkage_model(patterns: pd.DataFrame, fields: Sequence[str], rules: Sequence[Rule]) -> LinkageModel:
@@ -76,4 +81,4 @@ def fit_linkage_model(patterns: pd.DataFrame, fields: Sequence[str], rules: Sequ
         members = membership * n_candidates
         sizes = members.sum(axis=1) + 1
         classes = np.where(learned[:, :, None], [shares(counts, _FIRST_GUESS) for counts in members], start)
-    return LinkageModel(fields, classes[0], strangers, membership[0])
+    return LinkageModel(fields, classes[0], strangers, observed.any(axis=0), membership[0])

@@ -27,28 +27,31 @@ def near_pairs(records: DataFrame, max_edits: int, sparse_block_words: int = SPA
     ``other_id``, ``block`` and ``distance``. Each distinct word is examined once, however many records carry it.
     """
     records = materialize(records.select("id", "block", "word").dropna())
-    hot = find_hot_keys(records, ["block"])
-    words = records.groupBy("block", "word").agg(F.ceil(F.count("*") / RECORDS_PER_SLICE).alias("slices"))
-    words = materialize(lookup_join(words, count_by(words, ["block"], "block_words"), ["block"], "inner", hot=hot))
+    hot = find_hot_keys(records, ["block", "word"])
+    words = count_by(records, ["block", "word"], "n_records")
+    block_sizes = count_by(words, ["block"], "block_words")
+    words = lookup_join(words, block_sizes, ["block"], "inner", hot=find_hot_keys(records, ["block"]))
+    words = materialize(words.withColumn("slices", F.ceil(F.col("n_records") / RECORDS_PER_SLICE)))
 
     signed = _signatures(words, max_edits, sparse_block_words)
-    others = signed.select("block", "signature", F.col("word").alias("other_word"), "slices")
     different = (
         # Spark's size estimate misses the expansion into signatures, so it must not choose a broadcast here.
-        signed.drop("slices")
-        .join(others.hint("merge"), ["signature", "block"])
+        signed.join(signed.withColumnRenamed("word", "other_word").hint("merge"), ["signature", "block"])
         .where(F.col("word") < F.col("other_word"))
-        .withColumn("distance", F.levenshtein("word", "other_word", max_edits))
-        .select("block", "word", "other_word", "slices", "distance")
+        .select("block", "word", "other_word", F.levenshtein("word", "other_word", max_edits).alias("distance"))
         .where(F.col("distance") >= 0)
         .distinct()
     )
-    same = words.select("block", "word", F.col("word").alias("other_word"), "slices", F.lit(0).alias("distance"))
+    others = words.select("block", F.col("word").alias("other_word"), "slices")
+    same = words.where(F.col("n_records") > 1).select(
+        "block", "word", F.col("word").alias("other_word"), "slices", F.lit(0).alias("distance")
+    )
+    near_words = different.join(others, ["block", "other_word"]).unionByName(same)
 
-    askers = records.join(different.unionByName(same), ["block", "word"]).withColumn(
+    askers = lookup_join(records, near_words, ["block", "word"], "inner", hot=hot).withColumn(
         "slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
     )
-    partners = lookup_join(records, words, ["block", "word"], "inner").select(
+    partners = lookup_join(records, words, ["block", "word"], "inner", hot=hot).select(
         "block",
         F.col("word").alias("other_word"),
         F.pmod(F.xxhash64("id"), "slices").alias("slice"),

@@ -6,12 +6,15 @@ are joined to an aggregate over the same key, which is how most of these jobs ca
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from careledger.operators.grouping import shuffle_partitions
+
 HOT_KEY_ROWS_SETTING = "spark.careledger.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 200_000
 
@@ -22,10 +25,14 @@ _SAMPLED_ROWS_AT_THRESHOLD = 100
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Hashes of the crowded values of some key columns. They decide a row's route, never its result."""
+    """Hashes of the crowded values of some key columns, and over how many tasks to ``spread`` each.
+
+    They decide a row's route, never its result.
+    """
 
     columns: tuple[tuple[str, str], ...]
     hashes: tuple[int, ...]
+    spread: int = 1
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -48,8 +55,10 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     fraction = min(1.0, _SAMPLED_ROWS_AT_THRESHOLD / threshold)
     keyed = rows.select(*keys)
     counts = keyed.sample(fraction=fraction, seed=0).groupBy(F.xxhash64(*keys).alias("key")).count()
-    busiest = counts.where(F.col("count") > threshold * fraction).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    return HotKeys(tuple(keyed.dtypes), tuple(row.key for row in busiest.collect()))
+    crowded = counts.where(F.col("count") > threshold * fraction)
+    busiest = dict(crowded.orderBy(F.desc("count")).take(MAX_HOT_KEYS))
+    tasks_needed = math.ceil(max(busiest.values(), default=1) / (threshold * fraction))
+    return HotKeys(tuple(keyed.dtypes), tuple(busiest), min(tasks_needed, shuffle_partitions(rows)))
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -68,18 +77,18 @@ def lookup_join(
     hot: HotKeys | None = None,
     match_nulls: bool = False,
 ) -> DataFrame:
-    """An inner, left, semi or anti join of many rows per key to a lookup with one row, or a bounded few, per key.
+    """A salted inner, left, semi or anti join of many rows per key to a lookup with one row, or a few, per key.
 
-    Rows of hot keys stay where they are, and the lookup's entries for them, at most ``MAX_HOT_KEYS`` keys, are
-    broadcast. All other rows are joined as Spark sees fit. Pass ``hot`` if it is known already or is cheaper to find
-    in the table that ``rows`` came from.
+    A hot key's rows are dealt out over several tasks, and its lookup entry is copied to each. Other keys are joined as
+    usual. Pass ``hot`` if it is known already, or is cheaper to find in the table that ``rows`` came from.
     """
-
-    def join(left: DataFrame, right: DataFrame) -> DataFrame:
-        return null_safe_join(left, right, keys, how) if match_nulls else left.join(right, list(keys), how)
-
+    keys = list(keys)
     hot = find_hot_keys(rows, keys) if hot is None else hot
-    if not hot:
-        return join(rows, lookup)
-    crowded = join(rows.where(hot.matches()), F.broadcast(lookup.where(hot.matches())))
-    return join(rows.where(~hot.matches()), lookup).unionByName(crowded)
+    if hot:
+        # A row's partition is the same on a retry, and tells even identical rows apart.
+        salt = F.when(hot.matches(), F.spark_partition_id() % hot.spread).otherwise(0)
+        salts = F.sequence(F.lit(0), F.when(hot.matches(), hot.spread - 1).otherwise(0))
+        rows, lookup = rows.withColumn("_salt", salt), lookup.withColumn("_salt", F.explode(salts))
+        keys.append("_salt")
+    joined = null_safe_join(rows, lookup, keys, how) if match_nulls else rows.join(lookup, keys, how)
+    return joined.drop("_salt")

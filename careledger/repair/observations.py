@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from careledger.functions.logic import is_live
 from careledger.operators.grouping import count_by, last_per_key, stack_tables
 from careledger.operators.sequences import Ordering
-from careledger.operators.skew import find_hot_keys, lookup_join
-from careledger.repair.encounters import FORM_TABLES, dated_copies, void_listed
+from careledger.operators.skew import HotKeys, find_hot_keys, lookup_join
+from careledger.repair.encounters import FORM_TABLES, dated_copies
 from careledger.sources.database import Source, open_database
 from careledger.sources.delivery import deliver
 from careledger.sources.schemas import SCHEMAS
@@ -25,10 +25,11 @@ def cascade_void(spark: SparkSession, source: Source, output: str | None = None)
     db = open_database(spark, source, *FORM_TABLES)
     shown = ["encounter_id", "patient_id", "encounter_type", "location_id"]
     live = db.live("obs")
-    hot = find_hot_keys(live, ["encounter_id"])
+    hot = find_hot_keys(db.table("obs"), ["encounter_id"])
     with deliver(db, FORM_TABLES, output, "cascade_void") as delivery:
         voided = delivery.write("voided_encounters", db.table("encounter").where(~is_live()).select(*shown))
-        delivery.write("obs", void_listed(live, voided, hot=hot).unionByName(db.table("obs").where(~is_live())))
+        changes = voided.select("encounter_id", F.lit(1).alias("_new"))
+        delivery.write("obs", _update_live(db.table("obs"), "voided", changes, hot))
 
     leaked = lookup_join(live.select("encounter_id", "concept_id"), voided, ["encounter_id"], "inner", hot=hot)
     questions = count_by(leaked, [*shown, "concept_id"], "n_voided")
@@ -60,7 +61,7 @@ def rescue_lost_answers(spark: SparkSession, source: Source, output: str | None
     """
     db = open_database(spark, source, *FORM_TABLES)
     live, question = db.live("obs"), ["encounter_id", "concept_id"]
-    hot = find_hot_keys(live, ["encounter_id"])
+    hot = find_hot_keys(db.table("obs"), ["encounter_id"])
     copies = dated_copies(db.table("encounter"), db.codes.deduplicated_types)
     survivors = stage(copies.select("encounter_id", F.col("highest_id").alias("survivor_id")), "copies")
     on_copies = lookup_join(live.select(*question), survivors, ["encounter_id"], "inner", hot=hot)
@@ -68,9 +69,8 @@ def rescue_lost_answers(spark: SparkSession, source: Source, output: str | None
     last_typed = last_per_key(counted, ["survivor_id", "concept_id"], ["encounter_id"])
     with deliver(db, FORM_TABLES, output, "rescue_lost_answers") as delivery:
         rescued = delivery.write("rescued_answers", last_typed.where(F.col("encounter_id") != F.col("survivor_id")))
-        marked = lookup_join(live, rescued, question, "left", hot=hot)
-        moved = marked.withColumn("encounter_id", F.coalesce("survivor_id", "encounter_id")).select(*live.columns)
-        delivery.write("obs", moved.unionByName(db.table("obs").where(~is_live())))
+        changes = rescued.select(*question, F.col("survivor_id").alias("_new"))
+        delivery.write("obs", _update_live(db.table("obs"), "encounter_id", changes, hot))
     return rescued
 
 
@@ -85,3 +85,9 @@ def void_repeats(obs: DataFrame) -> DataFrame:
     marked = typed_order.with_next(numbered, "_repeat", "date_created")
     deduplicated = marked.withColumn("voided", F.col("_repeat").isNotNull().cast("int")).select(*obs.columns)
     return deduplicated.unionByName(obs.where(~comparable))
+
+
+def _update_live(obs: DataFrame, column: str, changes: DataFrame, hot: HotKeys) -> DataFrame:
+    """All rows, with ``column`` set to ``_new`` on the live ones that match a change in its other columns."""
+    marked = lookup_join(obs, changes, changes.drop("_new").columns, "left", hot=hot)
+    return marked.withColumn(column, F.coalesce(F.when(is_live(), F.col("_new")), column)).select(*obs.columns)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ def load_validated_tables(
     spark: SparkSession,
     source: Source,
     output: str | None = None,
+    overrides: Mapping[str, str] | None = None,
     earliest: Moment = "1990-01-01",
     extracted_on: Moment = "2019-07-01",
 ) -> DataFrame:
@@ -25,10 +28,10 @@ def load_validated_tables(
 
     A row is set aside for the first of: ``no_time``; ``bad_time``, before ``earliest`` or from ``extracted_on`` on;
     ``ends_early``, on a day before it began; ``no_location``. A table with a missing or wrongly typed column is
-    refused before anything is written. Pass a :class:`Database` with overrides to take single tables from elsewhere.
+    refused before anything is written. ``overrides`` gives other paths for single tables.
     Returns the rows written per table and outcome.
     """
-    db = open_database(spark, source, *START_COLUMNS)
+    db = open_database(spark, open_database(spark, source).replace(**dict(overrides or {})), *START_COLUMNS)
     tables = {}
     for name in START_COLUMNS:
         outcome = _outcome(name, earliest, extracted_on)

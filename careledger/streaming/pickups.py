@@ -18,6 +18,9 @@ from careledger.streaming.runner import append_to_table, arriving, for_each_batc
 # An answer belongs to the typing of its form if it follows within a week.
 ANSWER_DELAY_HOURS = 168
 
+# Watermarks start at 1970, and rows up to then would be dropped as late. All times are moved on by 2,000 years.
+_HEAD_START_MICROS = 2000 * 366 * 24 * 3_600_000_000
+
 
 def stream_pickup_appointments(
     spark: SparkSession,
@@ -26,7 +29,7 @@ def stream_pickup_appointments(
     files_per_batch: int | None = None,
     disorder: str = "1 day",
 ) -> DataFrame:
-    """Pair arriving pickups with their separately arriving next-pickup dates, append them to ``appointments``.
+    """Pair arriving pickups with their separately arriving next-pickup dates, and append them to ``appointments``.
 
     Both tables must arrive in the order of ``date_created``, give or take ``disorder``. That lets the join forget a
     pickup a week after it was typed in, so its state stays small. Returns the stored appointments.
@@ -36,7 +39,8 @@ def stream_pickup_appointments(
 
     def typed_at(table: str, name: str) -> DataFrame:
         # A watermark needs an instant. Reading local time as UTC keeps clock changes from stretching the week.
-        rows = arriving(db, table, files_per_batch).withColumn(name, F.timestamp_micros(epoch_micros("date_created")))
+        instant = F.timestamp_micros(epoch_micros("date_created") + _HEAD_START_MICROS)
+        rows = arriving(db, table, files_per_batch).withColumn(name, instant)
         return rows.withWatermark(name, disorder).where(is_live())
 
     pickups = typed_at("encounter", "form_typed_at").where(of_type(db.codes.pickup_type))

@@ -36,7 +36,7 @@ VISIT_LOOKUP = (
     "18:41, drugs:refill\n21:44,field\n21:43, field:\n32:?, book:book\n1234567890:1,long:long\n5:040,,:,\n\t7:1,a:b"
 )
 
-_MISSING_ID = 20_000
+_MISSING_ID = -99
 _BOUNDARIES = ("2010-09-21", "2017-06-20", "2017-07-21", "2017-07-26", "2018-05-31", "2018-06-20", "2018-12-20")
 _FAR_OFF = ("1969-12-31 23:00", "1970-01-01", "1990-01-01", "2016-02-29", "2017-10-15", "2019-07-01", "2091-01-01")
 _TICK = timedelta(microseconds=1)
@@ -50,20 +50,21 @@ _NAMES = ("Ana", "ANA ", "Ána", "Ánna", "Joana", "Joãna", "Sitoe", "Sito", "
 
 def awkward_records(seed: int, n_patients: int = 150) -> dict[str, list[dict]]:
     """The rows of all twelve tables."""
-    return _Generator(seed).tables_for(n_patients)
+    return _Generator(seed, n_patients).all_tables()
 
 
 class _Generator:
-    def __init__(self, seed: int) -> None:
+    def __init__(self, seed: int, n_patients: int) -> None:
         self.random = random.Random(seed)
         self.tables: dict[str, list[dict]] = {}
-        self.ids = self.random.sample([*range(-50, 10_000), *range(2**40, 2**40 + 10_000)], 20_000)
-
-    def tables_for(self, n_patients: int) -> dict[str, list[dict]]:
+        self.ids = [*range(-50, 100 * n_patients), *range(2**40, 2**40 + 100 * n_patients)]
+        self.random.shuffle(self.ids)
         self.patients = [self.ids.pop() for _ in range(n_patients)]
+
+    def all_tables(self) -> dict[str, list[dict]]:
         for index, patient in enumerate(self.patients):
             home = self.pick(212, 418, 418, 410)
-            n_forms = 5 * n_patients if index == 0 else self.random.randrange(20)
+            n_forms = 5 * len(self.patients) if index == 0 else self.random.randrange(20)
             times = [self.time() for _ in range(1 + n_forms // 4)]
             self.person(patient, is_missing=index % 25 == 24, is_voided=index % 12 == 11)
             for _ in range(n_forms):

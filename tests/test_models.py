@@ -131,7 +131,8 @@ def test_linkage_finds_second_records_but_not_relatives_or_mixed_up_numbers(spar
         original = record(person | ({"phone": "the clinic's own, 123"} if index % 20 == 5 else {}))
         if index % 10 == 0:
             changed = {field: other[field] for field in ("phone", "number", "district", "area") if draw.random() < 0.5}
-            slip = draw.choice([{}, {"given": person["given"][1:]}, {"family": person["family"] + "é"}, {"sex": None}])
+            given, family = {"given": person["given"][1:]}, {"family": "é" + person["family"]}
+            slip = draw.choice([{}, given, family, given | family, {"sex": None}])
             truth.add((original, record(person | changed | slip)))
         elif index % 10 == 1:
             record(other | {field: person[field] for field in ("phone", "family", "district", "area")})

@@ -15,8 +15,8 @@ from pyspark.errors import StreamingQueryException
 from careledger.catalog import jobs
 from careledger.sources.batch_tables import KeyedTable
 from careledger.streaming.intake import stream_void_duplicates
-from careledger.streaming.pickups import stream_missed_pickup_alerts
-from tests.support import arrow_table, assert_matches_definition, tuples
+from careledger.streaming.pickups import stream_missed_pickup_alerts, stream_pickup_appointments
+from tests.support import Clinic, arrow_table, assert_matches_definition, tuples
 
 STREAMED_TABLES = {
     "stream_ingest_obs": ["obs"],
@@ -94,6 +94,13 @@ def test_a_stop_between_two_tables_of_one_batch_loses_nothing(spark, awkward, tm
     assert_matches_definition(void_list, awkward, "stream_void_duplicates")
 
 
+def test_a_form_typed_on_a_reset_clock_still_gets_its_appointment(spark, tmp_path):
+    clinic = Clinic(418)
+    date_given = {"concept_id": 5096, "value_datetime": "2018-02-01", "date_created": "1970-01-01"}
+    clinic.form(1, 18, "2018-01-01", date_given, date_created="1970-01-01")
+    assert stream_pickup_appointments(spark, clinic.write(tmp_path)).count() == 1
+
+
 def test_an_alert_falls_due_with_time_and_is_withdrawn_by_a_late_form(spark, tmp_path):
     def pickup(day: str, due: str | None) -> None:
         answer = {"person_id": 1, "concept_id": 5096, "obs_datetime": day, "value_datetime": due}
