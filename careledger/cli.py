@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from careledger.catalog import Job, jobs
 from careledger.session import build_session
 from careledger.sources.jdbc import Connection
+from careledger.sources.manifest import UnfinishedOutputError
 
 # How a parameter is read, by the start of its annotation. All others are text.
 _ARGUMENT_KINDS = {
@@ -30,7 +31,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
 
-    result = jobs()[job](build_session(), **options)
+    try:
+        result = jobs()[job](build_session(), **options)
+    except (ValueError, OSError, UnfinishedOutputError) as refusal:
+        raise SystemExit(f"{job}: {refusal}") from refusal
     if save_to:
         as_stored = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
         result.write.format(file_format).options(**as_stored).save(save_to)

@@ -12,6 +12,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from careledger.functions.dates import Moment, as_datetime, moment_label, timestamp
 from careledger.operators.grouping import last_per_key
 from careledger.sources.batch_tables import KeyedTable
+from careledger.sources.database import Database
 from careledger.sources.delivery import output_folder
 from careledger.sources.files import SharedPath
 from careledger.sources.schemas import SCHEMAS, TIME
@@ -57,7 +58,8 @@ def merge_encounter_changes(
     goes on with the first month that isn't complete. Returns the table.
     """
     changes = source if isinstance(source, DataFrame) else spark.read.parquet(source)
-    central = CentralEncounters(spark, str(output_folder(spark, output, "merge_encounter_changes") / "encounters"))
+    folder = output_folder(Database(spark, overrides={"encounter": source}), output, "merge_encounter_changes")
+    central = CentralEncounters(spark, str(folder / "encounters"))
     for label, belongs in _batches(as_datetime(start), as_datetime(end)):
         central.merge(label, changes.where(belongs))
     return central.read()

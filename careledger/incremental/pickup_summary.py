@@ -80,7 +80,7 @@ def refresh_pickup_summary(
     the table has changed. The result equals a summary of the whole table made at once.
     """
     db = open_database(spark, source, "encounter")
-    summary = PickupSummary(spark, str(output_folder(spark, output, "refresh_pickup_summary")), db.codes)
+    summary = PickupSummary(spark, str(output_folder(db, output, "refresh_pickup_summary")), db.codes)
     rest = db.table("encounter")
     for end in sorted(map(as_datetime, batch_ends)):
         summary.add(f"before-{moment_label(end)}", rest.where(F.col("date_created") < timestamp(end)))

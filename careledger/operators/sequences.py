@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from careledger.operators.grouping import shuffle_partitions
 from careledger.operators.skew import HotKeys, null_safe_join
 from careledger.sources.scratch import materialize
 
@@ -78,7 +79,7 @@ class Ordering:
         There is a block per shuffle partition. The cuts come from a sample, so a checkpoint fixes them for every use
         of the result and for any retry.
         """
-        ranges = rows.where(self.hot.matches()).repartitionByRange(*self.keys, *self.order)
+        ranges = rows.where(self.hot.matches()).repartitionByRange(shuffle_partitions(rows), *self.keys, *self.order)
         return materialize(ranges.withColumn("_block", F.spark_partition_id()))
 
     def _scan(
@@ -103,7 +104,9 @@ class Ordering:
             .select(*block, across(Window.partitionBy(*self.keys).orderBy("_block")).alias("_carried"))
             .where(F.col("_carried").isNotNull())
         )
-        local = blocks.withColumn(name, within(Window.partitionBy(*block).orderBy(*self.order)))
+        # One task per block. Copies of a row compress so well that Spark would otherwise merge the blocks again.
+        apart = blocks.repartitionById(shuffle_partitions(rows), "_block")
+        local = apart.withColumn(name, within(Window.partitionBy(*block).orderBy(*self.order)))
         # Only one key can lie across a cut, so there are fewer carried rows than blocks.
         joined = null_safe_join(local, F.broadcast(carried), block, "left")
         crowded = joined.withColumn(name, merge(F.col(name), F.col("_carried"))).drop("_block", "_carried")

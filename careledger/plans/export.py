@@ -14,7 +14,7 @@ from careledger.plans.handover import open_prepared, prepare_facility
 from careledger.repair.properties import property_value
 from careledger.scope import HANDOVER_CODE, HANDOVER_CUTOFF, HANDOVER_FACILITY
 from careledger.sources.database import Database, Source, open_database
-from careledger.sources.delivery import deliver, output_folder
+from careledger.sources.delivery import deliver
 from careledger.sources.parallel import for_each
 from careledger.sources.schemas import END_COLUMNS, REFERENCES, SCHEMAS, START_COLUMNS
 
@@ -47,10 +47,10 @@ def facility_export(
     Returns the export's packing list. See :func:`prepare_facility` and :func:`export_prepared`.
     """
     db = open_database(spark, source, *SCHEMAS)
-    folder = output_folder(spark, output, "facility_export")
-    prepared = str(folder / "prepared")
-    prepare_facility(spark, db, prepared, facility_code, location, cutoff)
-    return export_prepared(spark, open_prepared(db, prepared), str(folder / "export"))
+    with deliver(db, SCHEMAS, output, "facility_export", facility_code, location, cutoff) as delivery:
+        prepared = str(delivery.folder / "prepared")
+        delivery.once("preparation", lambda: prepare_facility(spark, db, prepared, facility_code, location, cutoff))
+        return export_prepared(spark, open_prepared(db, prepared), str(delivery.folder / "export"))
 
 
 def export_prepared(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

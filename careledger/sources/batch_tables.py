@@ -7,6 +7,7 @@ off is written again; one that has a marker is known by its label and not applie
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -53,12 +54,19 @@ class AppendTable:
         """How many batches have been stored, compactions included."""
         return len(self._batches)
 
+    @property
+    def is_compact(self) -> bool:
+        """Whether all current rows were stored together."""
+        return len(self._current()) <= 1
+
     def has(self, label: str) -> bool:
         """Whether a batch with this label has been stored."""
         return any(batch.label == label for batch in self._batches)
 
     def append(self, label: str, rows: DataFrame) -> None:
         """Store a batch, unless its label is known."""
+        if label == _COMPACTED or not re.fullmatch(r"[\w.-]+", label):
+            raise ValueError(f"{label!r} can't label a batch: it is reserved, or is no plain folder name")
         if self.has(label):
             return
         if len(self._current()) > COMPACT_AFTER:
@@ -119,7 +127,7 @@ class KeyedTable:
         self.versions = AppendTable(spark, folder, stored, condense=self._last_versions)
 
     def upsert(self, label: str, rows: DataFrame) -> None:
-        """Add or replace rows, unless the label is known."""
+        """Add or replace rows, at most one per key, unless the label is known."""
         self._store(label, rows.withColumn("_removed", F.lit(False)))
 
     def replace(self, label: str, rows: DataFrame, within: DataFrame | None = None) -> None:
@@ -146,6 +154,8 @@ class KeyedTable:
         self.versions.append(label, rows.withColumn("_batch", F.lit(self.versions.n_batches)))
 
     def _last_versions(self, versions: DataFrame) -> DataFrame:
+        if self.versions.is_compact:
+            return versions
         # A correction is a removal and a row in the same batch, and the row wins.
         kept = ~F.col("_removed")
         return last_per_key(versions, self._keys, [*self._precedence, kept]).where(kept)

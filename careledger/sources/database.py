@@ -80,6 +80,10 @@ class Database:
             raise KeyError(f"table {name} has no override, and there is no source folder")
         return table_path(self.root, name)
 
+    def paths(self) -> list[str]:
+        """The paths of all tables that are read from files."""
+        return [path for path in map(self.path, SCHEMAS if self.root else self._overrides) if path]
+
     def replace(self, **tables: str | DataFrame) -> Database:
         """A database with these tables in place of its own."""
         other = Database(self.spark, self.root, {**self._overrides, **tables}, self.codes)
@@ -96,6 +100,8 @@ class Database:
         try:
             rows = self.spark.read.parquet(path)
         except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                raise FileNotFoundError(f"there is no table {name} at {path}") from error
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
             return self.spark.read.schema(SCHEMAS[name]).parquet(path)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import logging
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
@@ -20,9 +20,12 @@ from careledger.sources.scratch import materialize, new_scratch_folder
 logger = logging.getLogger(__name__)
 
 
-def output_folder(spark: SparkSession, output: str | None, job: str) -> SharedPath:
-    """The folder that the caller chose, or else a new one in the shared scratch space."""
-    folder = SharedPath(spark, output or new_scratch_folder(spark, job))
+def output_folder(db: Database, output: str | None, job: str) -> SharedPath:
+    """The folder that the caller chose, which must lie apart from the source tables, or else a new scratch folder."""
+    folder = SharedPath(db.spark, output or new_scratch_folder(db.spark, job))
+    for path in db.paths() if output else ():
+        if folder.overlaps(SharedPath(db.spark, path)):
+            raise ValueError(f"a job must not write into a source folder, but {folder} overlaps the input {path}")
     logger.info("%s writes to %s", job, folder)
     return folder
 
@@ -70,6 +73,13 @@ class Delivery:
         stored = self._read(path, like=rows)
         return stored.where(stored[column].isin(*values))
 
+    def once(self, step: str, action: Callable[[], object]) -> None:
+        """Carry out a step that writes by itself, unless this run finished it before a stop."""
+        finished = self.folder / f"_finished_{step}_{self.run}"
+        if not finished.exists():
+            action()
+            finished.write_text()
+
     def _target(self, name: str) -> SharedPath:
         return SharedPath(self.spark, table_path(str(self.folder), name))
 
@@ -84,25 +94,17 @@ def deliver(db: Database, reads: Iterable[str], output: str | None, job: str, *s
     Until then no :class:`Database` opens the folder. An unfinished folder is resumed if settings and inputs are still
     the same. Otherwise, and after a finished run, the job's tables are written again.
     """
-    folder = output_folder(db.spark, output, job)
-    reads = sorted(reads)
+    folder = output_folder(db, output, job)
     manifest = Manifest.read(folder)
-    _check_writable(folder, manifest, job, [SharedPath(db.spark, path) for path in map(db.path, reads) if path])
+    if manifest is None and folder.names():
+        raise FileExistsError(f"{folder} holds files that are no job's output; name a new or empty folder")
+    if manifest and not manifest.complete and manifest.job not in ("", job):
+        raise UnfinishedOutputError(f"{folder} holds an unfinished run of {manifest.job}; finish that first")
 
-    request = hashlib.sha256(repr((job, settings, db.codes, list(map(db.version, reads)))).encode()).hexdigest()
+    inputs = [db.version(name) for name in sorted(reads)]
+    request = hashlib.sha256(repr((job, settings, db.codes, inputs)).encode()).hexdigest()
     if manifest is None or manifest.complete or manifest.request != request:
         manifest = Manifest(job, request, run=uuid.uuid4().hex)
         manifest.write(folder)
     yield Delivery(db.spark, folder, manifest.run)
     replace(manifest, complete=True).write(folder)
-
-
-def _check_writable(folder: SharedPath, manifest: Manifest | None, job: str, inputs: Sequence[SharedPath]) -> None:
-    """A job may replace earlier output, but not its input, files of unknown origin or another job's half-done work."""
-    for path in inputs:
-        if folder.overlaps(path):
-            raise ValueError(f"{job} must not write into a source folder: {folder} overlaps its input {path}")
-    if manifest is None and folder.names():
-        raise FileExistsError(f"{folder} holds files that are no job's output; name a new or empty folder")
-    if manifest and not manifest.complete and manifest.job not in ("", job):
-        raise UnfinishedOutputError(f"{folder} holds an unfinished run of {manifest.job}; finish that first")

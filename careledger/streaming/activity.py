@@ -31,7 +31,7 @@ def stream_daily_activity(
     state grows with the calendar, facilities and types, not with the encounters.
     """
     db = open_database(spark, source, "encounter")
-    folder = output_folder(spark, output, "stream_daily_activity")
+    folder = output_folder(db, output, "stream_daily_activity")
     typed_late = F.datediff("date_created", "encounter_datetime") > LATE_ENTRY_DAYS
     keys = ["encounter_day", "location_id", "encounter_type"]
     counts = (
@@ -64,7 +64,7 @@ def stream_attendance_sessions(
     change it any more, a month later.
     """
     db = open_database(spark, source, "encounter")
-    folder = output_folder(spark, output, "stream_attendance_sessions")
+    folder = output_folder(db, output, "stream_attendance_sessions")
     time = F.col("encounter_datetime")
     typed_in_time = F.col("date_created").between(time, time + F.make_dt_interval(F.lit(LATE_ENTRY_DAYS)))
     forms = (
@@ -100,7 +100,7 @@ def stream_current_state(
     Enrolments and the dictionary are read as they are when the call begins.
     """
     db = open_database(spark, source, *STATE_TABLES)
-    folder = output_folder(spark, output, "stream_current_state")
+    folder = output_folder(db, output, "stream_current_state")
     state_columns = ["patient_state_id", "state", "start_date", "end_date"]
     key, newest = ["patient_program_id"], ["start_date", "patient_state_id"]
 

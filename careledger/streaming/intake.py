@@ -29,7 +29,7 @@ def stream_ingest_obs(
     so far by month and outcome.
     """
     db = open_database(spark, source, "obs")
-    folder = output_folder(spark, output, "stream_ingest_obs")
+    folder = output_folder(db, output, "stream_ingest_obs")
     obs = arriving(db, "obs", files_per_batch)
     outcome = _intake_outcome()
     usable = outcome.isin("on_time", "late")
@@ -50,7 +50,7 @@ def stream_void_duplicates(
     A copy may turn up years later or earlier, so the survivor of every form is remembered for good, in a table.
     """
     db = open_database(spark, source, "encounter")
-    folder = output_folder(spark, output, "stream_void_duplicates")
+    folder = output_folder(db, output, "stream_void_duplicates")
     forms = (
         arriving(db, "encounter", files_per_batch)
         .where(is_live() & of_type(*db.codes.deduplicated_types) & F.col("encounter_datetime").isNotNull())
@@ -80,7 +80,7 @@ def stream_identifier_collisions(
     arrival.
     """
     db = open_database(spark, source, "patient_identifier")
-    folder = output_folder(spark, output, "stream_identifier_collisions")
+    folder = output_folder(db, output, "stream_identifier_collisions")
     numbers = patient_numbers(arriving(db, "patient_identifier", files_per_batch), db.codes)
     claims = numbers.select("identifier", "patient_id", F.col("date_created").alias("held_since"))
     holder = ["identifier", "patient_id"]

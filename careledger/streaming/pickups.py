@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from careledger.cohorts.appointments import MIN_DAYS_LATE
 from careledger.cohorts.pickups import pickup_order
 from careledger.functions.dates import Moment, as_date, day, epoch_micros
-from careledger.functions.logic import asks, holds, is_live, of_type
+from careledger.functions.logic import all_present, asks, holds, is_live, of_type
 from careledger.scope import REGISTER_END
 from careledger.sources.batch_tables import KeyedTable
 from careledger.sources.database import Source, open_database
 from careledger.sources.delivery import output_folder
-from careledger.streaming.runner import append_to_table, arriving, for_each_batch
+from careledger.streaming.runner import append_to_table, arriving, for_each_batch, thin_out_copies
 
 # An answer belongs to the typing of its form if it follows within a week.
 ANSWER_DELAY_HOURS = 168
@@ -35,20 +35,20 @@ def stream_pickup_appointments(
     pickup a week after it was typed in, so its state stays small. Returns the stored appointments.
     """
     db = open_database(spark, source, "encounter", "obs")
-    folder = output_folder(spark, output, "stream_pickup_appointments")
+    folder = output_folder(db, output, "stream_pickup_appointments")
 
-    def typed_at(table: str, name: str) -> DataFrame:
+    def watermarked(rows: DataFrame, name: str) -> DataFrame:
         # A watermark needs an instant. Reading local time as UTC keeps clock changes from stretching the week.
         instant = F.timestamp_micros(epoch_micros("date_created") + _HEAD_START_MICROS)
-        rows = arriving(db, table, files_per_batch).withColumn(name, instant)
-        return rows.withWatermark(name, disorder).where(is_live())
+        return rows.withColumn(name, instant).drop("date_created").withWatermark(name, disorder)
 
-    pickups = typed_at("encounter", "form_typed_at").where(of_type(db.codes.pickup_type))
-    dates = (
-        typed_at("obs", "answer_typed_at")
-        .where(asks(db.codes.next_pickup) & F.col("value_datetime").isNotNull())
-        .select(F.col("encounter_id").alias("form_id"), F.col("value_datetime").alias("due_at"), "answer_typed_at")
+    forms = arriving(db, "encounter", files_per_batch).where(is_live() & of_type(db.codes.pickup_type))
+    answers = (
+        arriving(db, "obs", files_per_batch)
+        .where(is_live() & asks(db.codes.next_pickup) & all_present("encounter_id", "value_datetime"))
+        .select(F.col("encounter_id").alias("form_id"), F.col("value_datetime").alias("due_at"), "date_created")
     )
+    pickups, dates = watermarked(forms, "form_typed_at"), watermarked(thin_out_copies(answers), "answer_typed_at")
     typed = F.col("form_typed_at")
     in_time = F.col("answer_typed_at").between(typed, typed + F.expr(f"INTERVAL {ANSWER_DELAY_HOURS} HOURS"))
     appointments = (
@@ -75,7 +75,7 @@ def stream_missed_pickup_alerts(
     with another day ``as_of`` first brings all patients up to that day.
     """
     db = open_database(spark, source, "obs")
-    folder = output_folder(spark, output, "stream_missed_pickup_alerts")
+    folder = output_folder(db, output, "stream_missed_pickup_alerts")
     dates = (
         arriving(db, "obs", files_per_batch)
         .where(is_live() & asks(db.codes.next_pickup))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,6 +13,9 @@ from careledger.sources.database import Database, table_path
 from careledger.sources.files import SharedPath
 from careledger.sources.schemas import SCHEMAS
 
+# PySpark prepares its callbacks into Python on first use, and two threads must not do that at once.
+_CALLBACK_SETUP = threading.Lock()
+
 
 def arriving(db: Database, table: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the declared columns of a table's files, oldest file first."""
@@ -27,6 +32,19 @@ def arriving(db: Database, table: str, files_per_batch: int | None = None) -> Da
     return reader.option("maxFileAge", "36500d").parquet(path).select(*SCHEMAS[table].names)
 
 
+def thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop repeated rows within each batch that a task reads, ahead of an exact ``dropDuplicates`` further on.
+
+    Streaming joins and deduplication don't combine before their shuffle, so a flood of copies would meet in one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def catch_up(writer: DataStreamWriter, checkpoint: SharedPath) -> None:
     """Process all that has arrived, going on from the checkpoint, and stop."""
     query = writer.option("checkpointLocation", str(checkpoint)).trigger(availableNow=True).start()
@@ -38,8 +56,9 @@ def catch_up(writer: DataStreamWriter, checkpoint: SharedPath) -> None:
 
 def for_each_batch(changes: DataFrame, folder: SharedPath, store: Callable[[str, DataFrame], None]) -> None:
     """Hand each batch's new or changed rows to ``store``, with a label that is the same if the batch is replayed."""
-    writer = changes.writeStream.outputMode("update").foreachBatch(lambda rows, number: store(f"batch-{number}", rows))
-    catch_up(writer, folder / "_checkpoint")
+    with _CALLBACK_SETUP:
+        writer = changes.writeStream.foreachBatch(lambda rows, number: store(f"batch-{number}", rows))
+    catch_up(writer.outputMode("update"), folder / "_checkpoint")
 
 
 def append_to_table(rows: DataFrame, folder: SharedPath, name: str) -> DataFrame:

@@ -7,7 +7,6 @@ import pytest
 from careledger import cli
 from careledger.catalog import jobs
 from careledger.listings.patients import address_book
-from careledger.sources.schemas import SchemaError
 from tests.support import assert_same_rows
 
 
@@ -34,10 +33,15 @@ def test_a_result_is_shown(awkward, capsys):
 
 
 def test_a_table_can_be_taken_from_another_path(awkward):
-    with pytest.raises(SchemaError, match="table visit"):
+    with pytest.raises(SystemExit, match="table visit"):
         cli.main(["load_validated_tables", awkward, "--overrides", f"visit={awkward}/patient.parquet"])
 
 
+def test_a_wrong_folder_is_explained(tmp_path):
+    with pytest.raises(SystemExit, match="no table encounter"):
+        cli.main(["count_by_location", str(tmp_path)])
+
+
 def test_csv_keeps_quotes_line_breaks_and_spaces(spark, awkward, tmp_path):
     cli.main(["address_book", awkward, "--save", str(tmp_path / "book"), "--format", "csv"])
     expected = address_book(spark, awkward).replace("", None)

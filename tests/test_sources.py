@@ -21,6 +21,7 @@ from careledger.sources.schemas import SCHEMAS, SchemaError
 from careledger.sources.scratch import scratch_root
 from careledger.sources.snapshot import open_snapshot, write_snapshot
 from careledger.sources.validation import load_validated_tables
+from careledger.streaming.intake import stream_ingest_obs
 from tests.support import assert_same_rows, tuples, write_tables
 
 
@@ -96,6 +97,8 @@ def test_a_job_does_not_write_over_its_input(spark, tmp_path):
     elsewhere = Database(spark, write_tables(tmp_path / "other"), {"visit": f"{source}/visit.parquet"})
     with pytest.raises(ValueError, match="input"):
         load_validated_tables(spark, elsewhere, source)
+    with pytest.raises(ValueError, match="source folder"):
+        stream_ingest_obs(spark, source, source)
     assert all(path.is_file() and path.suffix == ".parquet" for path in (tmp_path / "in").iterdir())
 
 

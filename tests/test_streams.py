@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 
@@ -11,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 
 from careledger.catalog import jobs
 from careledger.sources.batch_tables import KeyedTable
@@ -71,13 +73,24 @@ def forget_last_commits(output: Path) -> None:
         (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
+@pytest.fixture(scope="module")
+def replayed(spark, awkward, tmp_path_factory) -> dict[str, Future]:
+    """Each stream's result after two batches, a stop, a replay of the second, and a third. They run side by side."""
+
+    def run(name: str, folder: Path) -> DataFrame:
+        inbox = Inbox(awkward, folder / "in", STREAMED_TABLES[name], name == "stream_pickup_appointments")
+        jobs()[name](spark, inbox.deliver(2), str(folder / "out"), files_per_batch=1)
+        forget_last_commits(folder / "out")
+        return jobs()[name](spark, inbox.deliver(1), str(folder / "out"), files_per_batch=1)
+
+    with ThreadPoolExecutor(4) as pool:
+        results = {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in STREAMED_TABLES}
+    return results
+
+
 @pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_stream_with_a_replayed_batch_matches_its_definition(spark, awkward, tmp_path, name):
-    inbox = Inbox(awkward, tmp_path / "in", STREAMED_TABLES[name], name == "stream_pickup_appointments")
-    output = tmp_path / "out"
-    jobs()[name](spark, inbox.deliver(2), str(output), files_per_batch=1)
-    forget_last_commits(output)
-    assert_matches_definition(jobs()[name](spark, inbox.deliver(1), str(output), files_per_batch=1), awkward, name)
+def test_stream_with_a_replayed_batch_matches_its_definition(replayed, awkward, name):
+    assert_matches_definition(replayed[name].result(), awkward, name)
 
 
 def test_a_stop_between_two_tables_of_one_batch_loses_nothing(spark, awkward, tmp_path, monkeypatch):
