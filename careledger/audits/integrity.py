@@ -8,14 +8,7 @@ from pyspark.sql import functions as F
 from careledger.cohorts.appointments import LATENESS_TABLES
 from careledger.cohorts.forms import PATIENT_AT_FACILITY, of_live_patients
 from careledger.cohorts.pickups import LOST_AFTER_DAYS, expected_day, pickups, with_due_date
-from careledger.cohorts.programs import (
-    STATE_TABLES,
-    enrolment_states,
-    first_enrolments,
-    first_exits,
-    state_dictionary,
-    state_order,
-)
+from careledger.cohorts.programs import STATE_TABLES, enrolment_states, program_facts, state_dictionary, state_order
 from careledger.functions.dates import Moment, day
 from careledger.functions.logic import is_live, of_type
 from careledger.operators.grouping import last_per_key, union_all
@@ -152,8 +145,8 @@ def unrecorded_exits(spark: SparkSession, source: Source, end: Moment = REGISTER
         expected_day().alias("due_day"),
     )
     latest = last_per_key(dated, ["patient_id"], ["picked_up_at", "encounter_id"]).drop("encounter_id")
-    enrolled = first_enrolments(db, scope, enrolled_at=db.codes.treatment_program)
-    on_the_books = of_live_patients(db, enrolled.join(first_exits(db, scope), PATIENT_AT_FACILITY, "left_anti"))
+    enrolled = program_facts(db, scope).where(F.col("enrolled_at").isNotNull() & F.col("exited_on").isNull())
+    on_the_books = of_live_patients(db, enrolled.select(*PATIENT_AT_FACILITY, "enrolled_at"))
 
     long_overdue = F.datediff(day(end), F.greatest("due_day", F.to_date("enrolled_at"))) > LOST_AFTER_DAYS
     elsewhere = (F.col("pickup_location") != F.col("location_id")) & (F.col("picked_up_at") > F.col("enrolled_at"))

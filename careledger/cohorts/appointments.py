@@ -13,7 +13,7 @@ from careledger.cohorts.forms import (
     of_live_patients,
     summarize_forms,
 )
-from careledger.cohorts.programs import first_exits
+from careledger.cohorts.programs import program_facts
 from careledger.functions.dates import Moment, day, days_before
 from careledger.functions.logic import asks, of_type
 from careledger.scope import CALL_LIST_END, CALL_LIST_START, Scope
@@ -79,7 +79,8 @@ def missed_pickup(
     db = open_database(spark, source, *LATENESS_TABLES)
     scope = Scope(end=end, facility=facility)
     pickups = summarize_forms(db, scope, latest_pickup_measure(db.codes, scope))
-    late = with_missed_date(db, scope, pickups, min_days, max_days).where(F.col("due_at").isNotNull())
+    patients = pickups.join(program_facts(db, scope), PATIENT_AT_FACILITY, "left")
+    late = with_missed_date(db, scope, patients, min_days, max_days).where(F.col("due_at").isNotNull())
     return of_live_patients(db, late).select(*PICKUP, "due_at", F.datediff(day(end), "due_at").alias("days_late"))
 
 
@@ -113,19 +114,15 @@ def due_dates(db: Database) -> DataFrame:
 
 
 def with_missed_date(
-    db: Database, scope: Scope, pickups: DataFrame, min_days: int = MIN_DAYS_LATE, max_days: int = MAX_DAYS_LATE
+    db: Database, scope: Scope, patients: DataFrame, min_days: int = MIN_DAYS_LATE, max_days: int = MAX_DAYS_LATE
 ) -> DataFrame:
-    """Add ``due_at`` to each patient's latest pickup: its latest date that is so many days overdue at the end.
+    """Add ``due_at``: the latest date given at ``picked_up_at`` that is so many days overdue at the end.
 
-    One overdue date is enough, even if the same pickup has a later one. It is null for patients who have left.
+    One overdue date is enough, even if the same pickup has a later one. It is null where ``exited_on`` is not.
     """
     overdue = due_dates(db).where(scope.at_facility() & days_before("due_at", scope.end, min_days, max_days))
-    return (
-        pickups.join(first_exits(db, scope), PATIENT_AT_FACILITY, "left")
-        .join(overdue.groupBy(*PICKUP).agg(F.max("due_at").alias("due_at")), PICKUP, "left")
-        .withColumn("due_at", F.when(F.col("exited_on").isNull(), F.col("due_at")))
-        .drop("exited_on")
-    )
+    missed = patients.join(overdue.groupBy(*PICKUP).agg(F.max("due_at").alias("due_at")), PICKUP, "left")
+    return missed.withColumn("due_at", F.when(F.col("exited_on").isNull(), F.col("due_at")))
 
 
 def _appointments(db: Database, scope: Scope, measure: Measure, time_name: str) -> DataFrame:

@@ -14,12 +14,12 @@ from careledger.cohorts.forms import (
     over_live_forms,
     summarize_forms,
 )
-from careledger.cohorts.programs import enrolments
+from careledger.cohorts.programs import is_pregnancy_enrolment
 from careledger.functions.dates import Moment, shift_years, timestamp
 from careledger.functions.logic import asks, of_type, without_nan
 from careledger.operators.grouping import reduce_evidence
 from careledger.scope import CALL_LIST_END, CALL_LIST_START, Scope
-from careledger.sources.database import Database, Source, open_database
+from careledger.sources.database import Source, open_database
 from careledger.vocabulary import Vocabulary
 
 
@@ -53,7 +53,9 @@ def pregnancy_evidence(
     db = open_database(spark, source, "patient", "encounter", "obs", "patient_program")
     scope = Scope(start, end, facility)
     on_forms = of_live_patients(db, summarize_forms(db, scope, pregnancy_measure(db.codes, scope)))
-    return reduce_evidence([on_forms, pregnancy_enrolments(db, scope)], PATIENT_AT_FACILITY, "evidence_at", F.max)
+    enrolments = db.live("patient_program").where(scope.at_facility() & is_pregnancy_enrolment(db.codes, scope))
+    by_program = enrolments.withColumnRenamed("date_enrolled", "evidence_at")
+    return reduce_evidence([on_forms, by_program], PATIENT_AT_FACILITY, "evidence_at", F.max)
 
 
 def contact_consent(
@@ -76,9 +78,3 @@ def pregnancy_measure(codes: Vocabulary, scope: Scope) -> Measure:
     time = F.col("encounter_datetime")
     latest = F.greatest(stated.name, F.when(F.col(dated.name) & time.between(*last_year), time))
     return over_live_forms("evidence_at", F.max, latest, of_type(*codes.adult_form_types), stated, dated)
-
-
-def pregnancy_enrolments(db: Database, scope: Scope) -> DataFrame:
-    """Per patient and facility, ``evidence_at``: the latest enrolment in the pregnancy programme within the period."""
-    enrolled = enrolments(db, scope, db.codes.pregnancy_program).where(scope.in_period("date_enrolled"))
-    return enrolled.groupBy(*PATIENT_AT_FACILITY).agg(F.max("date_enrolled").alias("evidence_at"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careledger.cohorts.forms import PATIENT_AT_FACILITY, of_live_patients
@@ -15,6 +15,7 @@ from careledger.operators.sequences import Ordering
 from careledger.operators.skew import find_hot_keys
 from careledger.scope import CALL_LIST_END, CALL_LIST_START, REGISTER_END, Scope
 from careledger.sources.database import Database, Source, broadcast_if_small, open_database
+from careledger.vocabulary import Vocabulary
 
 STATE_TABLES = ("patient_state", "patient_program", "program_workflow_state")
 
@@ -45,7 +46,8 @@ def transferred_in(
 ) -> DataFrame:
     """The patients who came to each facility during the period, already on treatment from elsewhere."""
     db = open_database(spark, source, "patient", "patient_program", "patient_state")
-    return of_live_patients(db, transfers_in(db, Scope(start, end, facility)))
+    transfers = program_facts(db, Scope(start, end, facility)).select(*PATIENT_AT_FACILITY, "transferred_on")
+    return of_live_patients(db, transfers.dropna())
 
 
 def exited_treatment(
@@ -53,24 +55,62 @@ def exited_treatment(
 ) -> DataFrame:
     """The patients who have left treatment at each facility, with the day and state of their latest exit."""
     db = open_database(spark, source, "patient", "patient_program", "patient_state")
-    exits = treatment_exits(db, Scope(end=end, facility=facility))
+    scope = Scope(end=end, facility=facility)
+    exits = (
+        enrolment_states(db, db.codes.treatment_program)
+        .where(scope.at_facility() & _is_open_exit(db.codes, scope))
+        .select(*PATIENT_AT_FACILITY, F.col("start_date").alias("exited_on"), "state", "patient_state_id")
+    )
     latest = last_per_key(exits, PATIENT_AT_FACILITY, ["exited_on", "patient_state_id"])
     return of_live_patients(db, latest.drop("patient_state_id"))
 
 
-def enrolments(db: Database, scope: Scope, *programs: int) -> DataFrame:
-    """The live enrolments in these programmes at the facility, made by the end of the period."""
-    in_scope = scope.at_facility() & scope.by_end("date_enrolled")
-    return db.live("patient_program").where(F.col("program_id").isin(*programs) & in_scope)
+def program_facts(db: Database, scope: Scope) -> DataFrame:
+    """What the treatment and pregnancy programmes say about each patient at each facility, from one pass.
+
+    - ``enrolled_at``: the first enrolment in treatment by the end of the period.
+    - ``transferred_on``: the first day in the period on which such an enrolment opened as a transfer in. The state has
+      to begin at the very time of enrolment, so an enrolment with a time of day never counts.
+    - ``exited_on``: the day of the earliest exit that began by the end of the period and is still open today.
+    - ``enrolled_pregnant_at``: the latest enrolment in the pregnancy programme within the period.
+    """
+    codes = db.codes
+    in_treatment = F.col("program_id") == codes.treatment_program
+    pregnant = is_pregnancy_enrolment(codes, scope)
+    enrolled, began = F.col("date_enrolled"), F.col("start_date")
+    is_transfer = (F.col("state") == codes.transferred_in_state) & scope.in_period("start_date")
+    is_exit = _is_open_exit(codes, scope)
+    states = db.live("patient_state").where(is_transfer | is_exit)
+    # Without their repeats, an enrolment's states are few, however often they were entered.
+    states = states.select("patient_program_id", "state", "start_date", "end_date").distinct()
+    return (
+        db.live("patient_program")
+        .where(scope.at_facility() & (in_treatment | pregnant))
+        .select("patient_program_id", *_ENROLMENT_COLUMNS)
+        .join(states, "patient_program_id", "left")
+        .groupBy(*PATIENT_AT_FACILITY)
+        .agg(
+            F.min(F.when(in_treatment & scope.by_end("date_enrolled"), enrolled)).alias("enrolled_at"),
+            F.min(F.when(in_treatment & is_transfer & (began == enrolled), began)).alias("transferred_on"),
+            F.min(F.when(in_treatment & is_exit, began)).alias("exited_on"),
+            F.max(F.when(pregnant, enrolled)).alias("enrolled_pregnant_at"),
+        )
+    )
+
+
+def is_pregnancy_enrolment(codes: Vocabulary, scope: Scope) -> Column:
+    """Whether an enrolment is in the pregnancy programme, and was made within the period."""
+    return (F.col("program_id") == codes.pregnancy_program) & scope.in_period("date_enrolled")
 
 
 def first_enrolments(db: Database, scope: Scope, **programs: int) -> DataFrame:
-    """Per patient and facility, a column for each named programme with the time of their first enrolment in it."""
-    firsts = [
-        F.min(F.when(F.col("program_id") == program, F.col("date_enrolled"))).alias(name)
-        for name, program in programs.items()
-    ]
-    return enrolments(db, scope, *programs.values()).groupBy(*PATIENT_AT_FACILITY).agg(*firsts)
+    """Per patient and facility, a column for each named programme with the time of their first enrolment by the end."""
+    program = F.col("program_id")
+    enrolled = db.live("patient_program").where(
+        program.isin(*programs.values()) & scope.at_facility() & scope.by_end("date_enrolled")
+    )
+    firsts = (F.min(F.when(program == code, F.col("date_enrolled"))).alias(name) for name, code in programs.items())
+    return enrolled.groupBy(*PATIENT_AT_FACILITY).agg(*firsts)
 
 
 def enrolment_states(db: Database, program: int | None = None, include_voided: bool = False) -> DataFrame:
@@ -88,36 +128,6 @@ def state_order(db: Database) -> Ordering:
     return Ordering(keys, ["start_date", "patient_state_id"], find_hot_keys(db.live("patient_state"), keys))
 
 
-def transfers_in(db: Database, scope: Scope) -> DataFrame:
-    """Per patient and facility, the first day ``transferred_on`` which a treatment enrolment opened as a transfer.
-
-    The state has to begin at the very time of enrolment, so an enrolment with a time of day never counts.
-    """
-    opening = enrolment_states(db, db.codes.treatment_program).where(
-        scope.at_facility()
-        & scope.in_period("start_date")
-        & (F.col("state") == db.codes.transferred_in_state)
-        & (F.col("start_date") == F.col("date_enrolled"))
-    )
-    return opening.groupBy(*PATIENT_AT_FACILITY).agg(F.min("start_date").alias("transferred_on"))
-
-
-def treatment_exits(db: Database, scope: Scope) -> DataFrame:
-    """The exit states that began by the end of the period and are still open today."""
-    exits = enrolment_states(db, db.codes.treatment_program).where(
-        scope.at_facility()
-        & scope.by_end("start_date")
-        & F.col("state").isin(*db.codes.exit_states)
-        & F.col("end_date").isNull()
-    )
-    return exits.select(*PATIENT_AT_FACILITY, F.col("start_date").alias("exited_on"), "state", "patient_state_id")
-
-
-def first_exits(db: Database, scope: Scope) -> DataFrame:
-    """Per patient and facility, the day ``exited_on`` which their earliest open exit began."""
-    return treatment_exits(db, scope).groupBy(*PATIENT_AT_FACILITY).agg(F.min("exited_on").alias("exited_on"))
-
-
 def state_dictionary(db: Database, *columns: str) -> DataFrame:
     """Columns of the dictionary of states, to be joined on ``state``."""
     return _dictionary(db).select(F.col("program_workflow_state_id").alias("state"), *columns)
@@ -132,3 +142,7 @@ def concept_labels(db: Database, program: int, labels: Sequence[str]) -> DataFra
 
 def _dictionary(db: Database) -> DataFrame:
     return broadcast_if_small(db.table("program_workflow_state"), db.path("program_workflow_state"))
+
+
+def _is_open_exit(codes: Vocabulary, scope: Scope) -> Column:
+    return F.col("state").isin(*codes.exit_states) & scope.by_end("start_date") & F.col("end_date").isNull()

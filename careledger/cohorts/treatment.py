@@ -14,7 +14,7 @@ from careledger.cohorts.forms import (
     over_live_forms,
     summarize_forms,
 )
-from careledger.cohorts.programs import first_enrolments, transfers_in
+from careledger.cohorts.programs import first_enrolments, program_facts
 from careledger.functions.dates import Moment
 from careledger.functions.logic import asks, of_type
 from careledger.scope import CALL_LIST_END, CALL_LIST_START, REGISTER_END, Scope
@@ -51,8 +51,7 @@ def new_treatment_cohort(
     """
     db = open_database(spark, source, *START_TABLES, "patient_state")
     scope = Scope(start, end, facility)
-    starts = starts_with(db, scope).where(scope.in_period("started_at"))
-    cohort = starts.join(transfers_in(db, scope), PATIENT_AT_FACILITY, "left")
+    cohort = starts_with(db, scope, programs=program_facts(db, scope)).where(scope.in_period("started_at"))
     return of_live_patients(db, cohort).select(
         *PATIENT_AT_FACILITY, "started_at", F.col("transferred_on").isNotNull().alias("transferred_in")
     )
@@ -67,10 +66,11 @@ def recorded_treatment_start(
     return of_live_patients(db, summarize_forms(db, scope, recorded_start_measure(db.codes, scope)).dropna())
 
 
-def starts_with(db: Database, scope: Scope, *further: Measure) -> DataFrame:
+def starts_with(db: Database, scope: Scope, *further: Measure, programs: DataFrame | None = None) -> DataFrame:
     """Per patient and facility, ``started_at`` and its four sources, with further measures from the same pass.
 
-    The patient's own record is not checked, and ``started_at`` is null where there is no evidence by the end.
+    A caller that needs :func:`program_facts` anyway passes them as ``programs``, and gets their columns too. The
+    patient's own record is not checked, and ``started_at`` is null where there is no evidence by the end.
     """
     codes = db.codes
     by_end = scope.by_end("encounter_datetime")
@@ -83,8 +83,9 @@ def starts_with(db: Database, scope: Scope, *further: Measure) -> DataFrame:
         form_time("pickup_at", F.min, of_type(codes.pickup_type) & by_end),
         *further,
     )
-    enrolled = first_enrolments(db, scope, enrolled_at=codes.treatment_program)
-    return forms.join(enrolled, PATIENT_AT_FACILITY, "full").withColumn("started_at", F.least(*START_SOURCES))
+    if programs is None:
+        programs = first_enrolments(db, scope, enrolled_at=codes.treatment_program)
+    return forms.join(programs, PATIENT_AT_FACILITY, "full").withColumn("started_at", F.least(*START_SOURCES))
 
 
 def recorded_start_measure(codes: Vocabulary, scope: Scope) -> Measure:

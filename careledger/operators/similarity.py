@@ -74,7 +74,7 @@ def _signatures(words: DataFrame, max_edits: int, sparse_block_words: int) -> Da
         _without_letter_classes(crowded.where(length > LONG_WORD_LETTERS - max_edits), max_edits),
     ]
     signature = F.xxhash64("rest").alias("signature")
-    return union_all(rows.select("block", "word", "slices", signature) for rows in remainders)
+    return union_all(rows.select("block", "word", signature) for rows in remainders)
 
 
 def _without_any_letters(words: DataFrame, max_edits: int) -> DataFrame:

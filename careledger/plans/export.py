@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careledger.functions.dates import Moment, through_day
-from careledger.operators.grouping import count_by, stack_tables
+from careledger.operators.grouping import stack_tables
 from careledger.operators.skew import find_hot_keys, lookup_join
 from careledger.plans.handover import open_prepared, prepare_facility
 from careledger.repair.properties import property_value
@@ -73,7 +74,9 @@ def export_prepared(spark: SparkSession, source: Source, output: str | None = No
         exported: dict[str, DataFrame] = {}
         for names in _PARENTS_FIRST:
             exported |= for_each(spark, names, lambda name: delivery.write(name, _select(db, name, cutoff, exported)))
-        in_source = stack_tables({name: count_by(db.table(name), [], "n_source") for name in SCHEMAS}, "n_source")
+        in_source = table_totals({name: db.table(name) for name in SCHEMAS}).select(
+            "table_name", F.col("n_exported").alias("n_source")
+        )
         packing_list = in_source.join(table_totals(exported), "table_name").select(
             F.lit(facility_code).alias("facility_code"), F.lit(cutoff).cast("date").alias("cutoff"), "*"
         )
@@ -82,12 +85,13 @@ def export_prepared(spark: SparkSession, source: Source, output: str | None = No
 
 def table_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table, ``n_exported`` rows and a ``checksum`` of their declared columns that doesn't depend on row order."""
-
-    def totals(name: str) -> DataFrame:
-        checksum = F.coalesce(F.sum(F.xxhash64(*SCHEMAS[name].names).cast("decimal(38,0)")), F.lit(0))
-        return tables[name].agg(F.count("*").alias("n_exported"), checksum.cast("string").alias("checksum"))
-
-    return stack_tables({name: totals(name) for name in tables}, "n_exported", "checksum")
+    hashes = {name: rows.select(F.xxhash64(*SCHEMAS[name].names).alias("hash")) for name, rows in tables.items()}
+    stacked = stack_tables(hashes, F.col("hash").cast("decimal(38,0)"))
+    # A row without a hash for each table, so that an empty one is listed too.
+    listed = stacked.sparkSession.createDataFrame(pa.table({"table_name": list(tables)}))
+    checksum = F.coalesce(F.sum("hash"), F.lit(0)).cast("string")
+    by_table = stacked.unionByName(listed, allowMissingColumns=True).groupBy("table_name")
+    return by_table.agg(F.count("hash").alias("n_exported"), checksum.alias("checksum"))
 
 
 def _select(db: Database, name: str, cutoff: Moment, exported: Mapping[str, DataFrame]) -> DataFrame:

@@ -68,8 +68,8 @@ def prepare_databases(spark: SparkSession, source: Source, output: str | None =
     """Prepare many facilities' own databases in one run, each as if it were alone.
 
     Each table holds the rows of all databases, and an integer ``database_id``, the location of the facility that
-    sent them; typically one folder ``database_id=410`` per delivery. Ids need only be unique within a database. All
-    output tables have such a folder per facility. Returns what each database needed.
+    sent them; typically one folder ``database_id=410`` per delivery. Ids need only be unique within a database. The
+    repaired tables and the identifier audit get such a folder per facility. Returns what each database needed.
     """
     db = open_database(spark, source, *_RECORD_TABLES)
     if lacking := [name for name in _RECORD_TABLES if (DATABASE_ID, "int") not in db.table(name).dtypes]:
@@ -103,7 +103,7 @@ def _write_prepared(
     """Write the repaired event tables and the audits, apart for each value of column ``by`` if one is named."""
     within = [by] if by else []
     types = db.codes.deduplicated_types
-    voided = delivery.write("voided_encounters", superseded_copies(db.table("encounter"), types, within), by)
+    voided = delivery.write("voided_encounters", superseded_copies(db.table("encounter"), types, within))
     prepared = relocate(db.replace(**void_forms(db, voided, within)), location)
     numbers = patient_numbers(db.table("patient_identifier"), db.codes)
     tables = {
@@ -112,7 +112,7 @@ def _write_prepared(
         **(further or {}),
     }
     written = delivery.write_all(tables, by)
-    delivery.write("remaining_duplicates", duplicate_forms(written["encounter"], types, within), by)
+    delivery.write("remaining_duplicates", duplicate_forms(written["encounter"], types, within))
     return written
 
 

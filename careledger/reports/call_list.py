@@ -11,10 +11,10 @@ from careledger.cohorts.appointments import (
     next_pickup_measure,
     with_missed_date,
 )
-from careledger.cohorts.circumstances import children_count, pregnancy_enrolments, pregnancy_measure
+from careledger.cohorts.circumstances import children_count, pregnancy_measure
 from careledger.cohorts.demographics import PROFILE_TABLES, first_phones, live_patients, with_profile
 from careledger.cohorts.forms import PATIENT_AT_FACILITY
-from careledger.cohorts.programs import transfers_in
+from careledger.cohorts.programs import program_facts
 from careledger.cohorts.treatment import starts_with
 from careledger.functions.dates import Moment, format_date
 from careledger.functions.text import concat_name, or_empty, presence_flag
@@ -76,13 +76,7 @@ def write_call_lists(delivery: Delivery, db: Database, scope: Scope, align_addre
 def call_lists(db: Database, scope: Scope, align_address: bool = False) -> DataFrame:
     """The lists of all facilities in scope, told apart by ``location_id``."""
     children = children_count(db.spark, db, scope.end, scope.facility)
-    enrolled_pregnant = pregnancy_enrolments(db, scope).withColumnRenamed("evidence_at", "enrolled_pregnant_at")
-    calls = (
-        _calls(db, scope)
-        .join(children, PATIENT_AT_FACILITY, "left")
-        .join(enrolled_pregnant, PATIENT_AT_FACILITY, "left")
-        .join(live_patients(db), "patient_id")
-    )
+    calls = _calls(db, scope).join(children, PATIENT_AT_FACILITY, "left").join(live_patients(db), "patient_id")
     return with_profile(db, calls).join(first_phones(db), "patient_id", "left").select(*_layout(align_address))
 
 
@@ -97,8 +91,9 @@ def _calls(db: Database, scope: Scope) -> DataFrame:
         next_pickup_measure(codes, Scope()),
         next_consultation_measure(codes, scope),
         pregnancy_measure(codes, scope),
+        programs=program_facts(db, scope),
     )
-    patients = with_missed_date(db, scope, patients.join(transfers_in(db, scope), PATIENT_AT_FACILITY, "left"))
+    patients = with_missed_date(db, scope, patients)
     reasons = F.array(
         F.when(scope.in_period("started_at") & F.col("transferred_on").isNull(), NEW_START),
         F.when(F.col("due_at").isNotNull(), LATE),

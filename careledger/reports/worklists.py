@@ -11,7 +11,7 @@ from careledger.cohorts.appointments import LATENESS_TABLES, MAX_DAYS_LATE, MIN_
 from careledger.cohorts.demographics import first_addresses
 from careledger.cohorts.forms import PATIENT_AT_FACILITY, Answer, of_live_patients, with_answers
 from careledger.cohorts.pickups import pickups
-from careledger.cohorts.programs import first_exits
+from careledger.cohorts.programs import program_facts
 from careledger.functions.dates import Moment, as_date, day, days_before
 from careledger.functions.logic import asks, holds, of_type
 from careledger.operators.sequences import Ordering
@@ -42,7 +42,7 @@ def weekly_missed_pickups(
     cutoff = F.col("cutoff")
     late = (
         _reigning_pickups(db, scope)
-        .join(first_exits(db, scope), PATIENT_AT_FACILITY, "left")
+        .join(program_facts(db, scope), PATIENT_AT_FACILITY, "left")
         .join(_overdue_by_week(db, scope, weeks), PICKUP)
         .where((F.col("picked_up_at") <= cutoff) & ~holds(F.col("replaced_at") <= cutoff))
         .where(~holds(F.col("exited_on") <= cutoff))

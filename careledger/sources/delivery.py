@@ -30,9 +30,9 @@ def output_folder(db: Database, output: str | None, job: str) -> SharedPath:
     return folder
 
 
-def partitioned_writer(rows: DataFrame, column: str) -> DataFrameWriter:
+def partitioned_writer(rows: DataFrame, column: str, sort_by: Sequence[str] = ()) -> DataFrameWriter:
     """A writer with a folder per value. Rebalancing gives small values one file and large ones many tasks."""
-    return rows.hint("rebalance", column).write.partitionBy(column)
+    return rows.hint("rebalance", column).sortWithinPartitions(column, *sort_by).write.partitionBy(column)
 
 
 @dataclass(frozen=True)
@@ -43,12 +43,14 @@ class Delivery:
     folder: SharedPath
     run: str
 
-    def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def write(
+        self, name: str, rows: DataFrame, partition_by: str | None = None, sort_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Replace a table and read it back. A table that this run finished before a stop is only read."""
         path = self._target(name)
         finished = path / f"_finished_{self.run}"
         if not finished.exists():
-            writer = partitioned_writer(rows, partition_by) if partition_by else rows.write
+            writer = partitioned_writer(rows, partition_by, sort_by) if partition_by else rows.write
             writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(str(path))
             finished.write_text()
         return self._read(path, like=rows)

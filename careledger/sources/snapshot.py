@@ -13,6 +13,9 @@ from careledger.sources.manifest import Manifest, UnfinishedOutputError
 from careledger.sources.parallel import for_each
 from careledger.sources.schemas import EVENT_TABLES, SCHEMAS
 
+# Reports ask for a few questions and form types. In files sorted by them, Parquet skips all the others.
+_SORTED_BY = {"obs": ("concept_id", "encounter_id"), "encounter": ("encounter_type", "encounter_id")}
+
 
 def write_snapshot(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Copy all twelve tables to a new folder, with the event tables in one folder per facility.
@@ -25,7 +28,8 @@ def write_snapshot(spark: SparkSession, source: Source, output: str | None = Non
 
         def copy(name: str) -> DataFrame:
             if name in EVENT_TABLES:
-                return count_by(delivery.write(name, db.table(name), "location_id"), ["location_id"], "n_rows")
+                by_facility = delivery.write(name, db.table(name), "location_id", _SORTED_BY.get(name, ()))
+                return count_by(by_facility, ["location_id"], "n_rows")
             total = count_by(delivery.write(name, db.table(name)), [], "n_rows")
             return total.withColumn("location_id", F.lit(None).cast("int"))
 

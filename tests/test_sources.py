@@ -7,6 +7,7 @@ from contextlib import contextmanager, suppress
 from types import SimpleNamespace
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,6 +53,9 @@ def test_snapshot_round_trip(spark, awkward, tmp_path):
         assert_same_rows(snapshot.table(name), source.table(name))
     one_facility = open_snapshot(spark, str(tmp_path), facility=212).table("obs")
     assert_same_rows(one_facility, source.table("obs").where("location_id = 212"))
+    for file in (tmp_path / "obs.parquet").rglob("part-*"):
+        questions = pq.ParquetFile(file).read()["concept_id"].to_pylist()
+        assert questions == sorted(questions)
 
 
 def test_snapshot_of_empty_and_unplaced_tables_can_be_opened(spark, tmp_path):
