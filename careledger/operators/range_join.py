@@ -9,8 +9,8 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careledger.functions.logic import all_present
@@ -18,27 +18,21 @@ from careledger.operators.grouping import last_per_key, union_all
 from careledger.operators.sequences import Ordering
 from careledger.operators.skew import find_hot_keys
 
-# The stop of a point, which covers nothing, and of a span without end.
-_AT_ONCE = -(2**63)
-_NEVER = 2**63 - 1
-
 _ORDER = ("position", "is_point", "id")
 
 
 def innermost_span(points: DataFrame, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give each point the span of its key that covers it and started last; ties go to the highest id.
 
-    ``points`` has an ``id`` and an integer position ``at``. ``spans`` has an ``id``, a ``start``, and a ``stop`` that
-    is exclusive, or null for a span without end. The result has the keys, ``id`` and ``span_id`` of every point.
-    ``span_id`` is null if no span covers the point, as when it lacks a key or a position.
+    ``points`` has an ``id`` and a time or integer ``at``. ``spans`` has an ``id``, and covers ``start`` to ``end``,
+    both included; a null end never comes. The result has the keys, ``id`` and ``span_id`` of every point. ``span_id``
+    is null if no span covers the point, as when it lacks a key or a position.
     """
     placed = all_present(*keys, "at")
     unplaced = points.where(~placed).select(*keys, "id", F.lit(None).cast("long").alias("span_id"))
-    point_rows = points.where(placed).select(*keys, "at", F.lit(True), "id", F.lit(_AT_ONCE))
-    span_rows = spans.where(all_present(*keys, "start")).select(
-        *keys, "start", F.lit(False), "id", F.coalesce("stop", F.lit(_NEVER))
-    )
-    rows = point_rows.union(span_rows).toDF(*keys, *_ORDER, "stop")
+    point_rows = points.where(placed).select(*keys, "at", F.lit(True), "id", F.lit(None))
+    span_rows = spans.where(all_present(*keys, "start")).select(*keys, "start", F.lit(False), "id", "end")
+    rows = span_rows.union(point_rows).toDF(*keys, *_ORDER, "end")
 
     ordering = Ordering(keys, _ORDER, find_hot_keys(rows, keys))
     blocks = rows.withColumn("_block", F.lit(0))
@@ -50,18 +44,21 @@ def innermost_span(points: DataFrame, spans: DataFrame, keys: Sequence[str]) ->
 
 def _spans_from_earlier_blocks(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Copies of spans for the later blocks into which they reach. Of those that outlast a block, one is enough."""
+
+    def reaches(position: str) -> Column:
+        return ~F.col("is_point") & (F.col("end").isNull() | (F.col("end") >= F.col(position)))
+
     # One row per block and hot key in it: at most as many as there are shuffle partitions plus hot keys.
     extents = blocks.groupBy(*keys, "_block").agg(F.min("position").alias("first"), F.max("position").alias("last"))
-    stop = F.col("stop")
-    leaving = blocks.join(F.broadcast(extents), [*keys, "_block"]).where(stop > F.col("last")).drop("first", "last")
+    leaving = blocks.join(F.broadcast(extents), [*keys, "_block"]).where(reaches("last")).drop("first", "last")
     arriving = (
-        last_per_key(leaving, [*keys, "_block", "stop"], _ORDER)
+        last_per_key(leaving, [*keys, "_block", "end"], _ORDER)
         .withColumnRenamed("_block", "home_block")
         .join(F.broadcast(extents), list(keys))
-        .where((F.col("_block") > F.col("home_block")) & (stop > F.col("first")))
-        .withColumn("stop", F.when(stop > F.col("last"), _NEVER).otherwise(stop))
+        .where((F.col("_block") > F.col("home_block")) & reaches("first"))
+        .withColumn("end", F.when(~reaches("last"), F.col("end")))
     )
-    return last_per_key(arriving.select(*blocks.columns), [*keys, "_block", "stop"], _ORDER)
+    return last_per_key(arriving.select(*blocks.columns), [*keys, "_block", "end"], _ORDER)
 
 
 def _look_back(blocks: DataFrame, keys: Sequence[str], like: DataFrame) -> DataFrame:
@@ -70,25 +67,28 @@ def _look_back(blocks: DataFrame, keys: Sequence[str], like: DataFrame) -> DataF
     The task function is nested so that it travels with the job, and executors need not have this package installed.
     """
     block = [*keys, "_block"]
+    at_once, never = -(2**63), 2**63 - 1
 
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        running = None
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        running: list[pa.RecordBatch] = []
         for batch in batches:
-            rows = pd.concat([running, batch], ignore_index=True)
-            position, stop, ids = (rows[name].to_numpy() for name in ("position", "stop", "id"))
-            group = rows.groupby(block, sort=False).ngroup().to_numpy()
-
-            # reach[n] holds the latest stop among the 2**n rows up to each row, so stretches can be skipped whole.
-            found, reach = np.arange(len(rows)), [stop]
+            rows = pa.Table.from_batches([*running, batch])
+            position, end = (rows[name].cast(pa.int64()).fill_null(never).to_numpy() for name in ("position", "end"))
+            end = np.where(rows["is_point"].to_numpy(), at_once, end)
+            key_columns = (rows[name].to_numpy() for name in block)
+            group = np.cumsum(np.any([key != np.roll(key, 1) for key in key_columns], axis=0))
+
+            # reach[n] holds the latest end among the 2**n rows up to each row, so stretches can be skipped whole.
+            found, reach = np.arange(len(rows)), [end]
             for level in range(len(rows).bit_length()):
                 reach.append(np.maximum(reach[level], reach[level][np.maximum(found - 2**level, 0)]))
             for level in reversed(range(len(reach))):
-                found = np.where(reach[level][found] <= position, np.maximum(found - 2**level, 0), found)
-            covered = (stop[found] > position) & (group[found] == group)
-            matched = rows[[*keys, "id"]].assign(span_id=pd.arrays.IntegerArray(ids[found], mask=~covered))
-            yield matched[rows["is_point"]]
+                found = np.where(reach[level][found] < position, np.maximum(found - 2**level, 0), found)
+            uncovered = (end[found] < position) | (group[found] != group)
+            matched = rows.append_column("span_id", rows["id"].take(pa.array(found, mask=uncovered)))
+            yield from matched.filter(rows["is_point"]).select([*keys, "id", "span_id"]).to_batches()
 
-            hidden_until = np.maximum.accumulate(np.append(stop, position[-1])[::-1])[::-1][1:]
-            running = rows[(group == group[-1]) & (stop > hidden_until)]
+            hidden_until = np.maximum.accumulate(np.append(end, position[-1] - 1)[::-1])[::-1][1:]
+            running = rows.filter((group == group[-1]) & (end > hidden_until)).to_batches()
 
-    return blocks.repartition(*block).sortWithinPartitions(*block, *_ORDER).mapInPandas(search, like.schema)
+    return blocks.repartition(*block).sortWithinPartitions(*block, *_ORDER).mapInArrow(search, like.schema)

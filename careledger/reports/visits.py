@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careledger.functions.dates import epoch_micros
 from careledger.functions.logic import of_type
 from careledger.operators.grouping import count_by
 from careledger.operators.range_join import innermost_span
@@ -69,18 +68,10 @@ def link_encounters_to_visits(spark: SparkSession, source: Source) -> DataFrame:
     """
     db = open_database(spark, source, "encounter", "visit")
     keys = ["patient_id", "location_id"]
-    points = db.live("encounter").select(
-        *keys, F.col("encounter_id").alias("id"), epoch_micros("encounter_datetime").alias("at")
-    )
-    spans = db.live("visit").select(
-        *keys,
-        F.col("visit_id").alias("id"),
-        epoch_micros("date_started").alias("start"),
-        (epoch_micros("date_stopped") + 1).alias("stop"),
-    )
-    return innermost_span(points, spans, keys).select(
-        F.col("id").alias("encounter_id"), "patient_id", F.col("span_id").alias("visit_id")
-    )
+    points = db.live("encounter").select(*keys, "encounter_id", "encounter_datetime").toDF(*keys, "id", "at")
+    spans = db.live("visit").select(*keys, "visit_id", "date_started", "date_stopped").toDF(*keys, "id", "start", "end")
+    links = innermost_span(points, spans, keys)
+    return links.select(F.col("id").alias("encounter_id"), "patient_id", F.col("span_id").alias("visit_id"))
 
 
 def with_visit_type(db: Database, encounters: DataFrame, lookup: DataFrame) -> DataFrame:

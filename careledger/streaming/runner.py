@@ -6,15 +6,16 @@ import threading
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from careledger.session import is_local, settings_for_now
 from careledger.sources.database import Database, table_path
 from careledger.sources.files import SharedPath
 from careledger.sources.schemas import SCHEMAS
 
-# PySpark prepares its callbacks into Python on first use, and two threads must not do that at once.
-_CALLBACK_SETUP = threading.Lock()
+# Starting a stream touches what threads share: the session's settings, and PySpark's callbacks into Python.
+_STARTING = threading.Lock()
 
 
 def arriving(db: Database, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -45,24 +46,32 @@ def thin_out_copies(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(distinct, rows.schema)
 
 
-def catch_up(writer: DataStreamWriter, checkpoint: SharedPath) -> None:
-    """Process all that has arrived, going on from the checkpoint, and stop."""
-    query = writer.option("checkpointLocation", str(checkpoint)).trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
 def for_each_batch(changes: DataFrame, folder: SharedPath, store: Callable[[str, DataFrame], None]) -> None:
     """Hand each batch's new or changed rows to ``store``, with a label that is the same if the batch is replayed."""
-    with _CALLBACK_SETUP:
+    with _STARTING:
         writer = changes.writeStream.foreachBatch(lambda rows, number: store(f"batch-{number}", rows))
-    catch_up(writer.outputMode("update"), folder / "_checkpoint")
+    _catch_up(changes.sparkSession, writer.outputMode("update"), folder / "_checkpoint")
 
 
 def append_to_table(rows: DataFrame, folder: SharedPath, name: str) -> DataFrame:
     """Append a stream to a Parquet table, exactly once, and read the table back."""
-    path = table_path(str(folder), name)
-    catch_up(rows.writeStream.format("parquet").option("path", path), folder / f"_checkpoint_{name}")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark, path = rows.sparkSession, table_path(str(folder), name)
+    _catch_up(spark, rows.writeStream.format("parquet").option("path", path), folder / f"_checkpoint_{name}")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: SharedPath) -> None:
+    """Process all that has arrived, going on from the checkpoint, and stop."""
+    # No result here waits for a watermark, so old state can be dropped with the next rows instead of in an empty batch.
+    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    if is_local(spark):
+        # Each state partition writes files in every batch and is never merged. One machine needs only one per core.
+        partitions = "spark.sql.shuffle.partitions"
+        settings[partitions] = str(min(int(spark.conf.get(partitions)), spark.sparkContext.defaultParallelism))
+    # A query copies the session's settings as it starts.
+    with _STARTING, settings_for_now(spark, settings):
+        query = writer.option("checkpointLocation", str(checkpoint)).trigger(availableNow=True).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()

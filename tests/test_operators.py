@@ -98,11 +98,11 @@ def test_innermost_span_equals_trying_every_span(crowded_spark, reach):
     expected = dict.fromkeys(range(len(points)))
     for key, point, at in points:
         own = [span for span in spans if key is not None and span[0] == key]
-        if covering := [(start, span) for _, span, start, stop in own if start <= at and (stop is None or at < stop)]:
+        if covering := [(start, span) for _, span, start, end in own if start <= at and (end is None or at <= end)]:
             expected[point] = max(covering)[1]
 
     found = innermost_span(
-        numbers(crowded_spark, "key id at", points), numbers(crowded_spark, "key id start stop", spans), ["key"]
+        numbers(crowded_spark, "key id at", points), numbers(crowded_spark, "key id start end", spans), ["key"]
     )
     assert tuples(found, "id", "span_id") == list(expected.items())
 
