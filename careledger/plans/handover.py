@@ -48,20 +48,17 @@ def prepare_facility(
     with deliver(db, _TABLES, output, "prepare_facility", facility_code, location, cutoff) as delivery:
         written = _write_prepared(delivery, db, F.lit(location), further=stamped)
 
-    changes = _changes(db, written, F.lit(location))
-    properties = written["global_property"].join(stamps, "property", "left_semi")
-    sections = {
-        "property": properties.select(F.concat_ws("=", "property", "property_value"), F.lit(1)),
-        "duplicate_identifier": written["duplicate_identifiers"].select("identifier", "group_size"),
-    }
     counted = [("relocated", name) for name in EVENT_TABLES] + [("voided", name) for name in FORM_TABLES]
-    totals = [
-        F.struct(F.lit(change).alias("section"), F.lit(name).alias("item"), _total(change, name).alias("n"))
-        for change, name in counted
-    ]
-    listed = stack_tables({name: rows.toDF("item", "n") for name, rows in sections.items()}, "item", "n")
-    counts = changes.agg(F.array(*totals).alias("totals")).select(F.inline("totals"))
-    return counts.unionByName(listed.withColumnRenamed("table_name", "section"))
+    totals = F.array(*(F.struct(*_report_line(change, F.lit(name), _total(change, name))) for change, name in counted))
+    properties = written["global_property"].join(stamps, "property", "left_semi")
+    numbers = written["duplicate_identifiers"]
+    return union_all(
+        [
+            properties.select(_report_line("property", F.concat_ws("=", "property", "property_value"), F.lit(1))),
+            _changes(db, written, F.lit(location)).agg(totals.alias("lines")).select(F.inline("lines")),
+            numbers.select(_report_line("duplicate_identifier", F.col("identifier"), F.col("group_size"))),
+        ]
+    )
 
 
 def prepare_databases(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -134,3 +131,7 @@ def _changes(db: Database, written: Mapping[str, DataFrame], location: Column, w
 
 def _total(change: str, table: str) -> Column:
     return F.coalesce(sum_if(F.col("table_name") == table, change), F.lit(0))
+
+
+def _report_line(section: str, item: Column, number: Column) -> list[Column]:
+    return [F.lit(section).alias("section"), item.alias("item"), number.cast("long").alias("n")]

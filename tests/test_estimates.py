@@ -134,15 +134,16 @@ def test_lateness_quantiles(spark, folder):
             assert (days < estimate).mean() - 0.005 <= share <= (days <= estimate).mean() + 0.005
 
 
-def test_sample_is_complete_weighted_and_repeatable(spark, crowded_spark, sample):
+@pytest.mark.parametrize("folder", ["sample", "awkward"], indirect=True)
+def test_sample_is_complete_weighted_and_repeatable(spark, crowded_spark, folder):
     eligible = exact(
-        sample,
+        folder,
         f"""SELECT location_id, list(DISTINCT patient_id) FROM ({sql_definition("live_forms")})
             WHERE encounter_type = 18 AND encounter_datetime BETWEEN '2017-07-21' AND '2018-06-20'
               AND location_id IS NOT NULL GROUP BY 1""",
         n_keys=1,
     )
-    drawn = chart_review_sample(spark, sample, seed=5, sample_size=10).toArrow()
+    drawn = chart_review_sample(spark, folder, seed=5, sample_size=10).toArrow()
     rows = drawn.to_pylist()
     sizes = {facility: min(10, len(ids)) for (facility,), (ids,) in eligible.items()}
     assert Counter(row["location_id"] for row in rows) == sizes
@@ -152,10 +153,10 @@ def test_sample_is_complete_weighted_and_repeatable(spark, crowded_spark, sample
         assert len({row["patient_id"] for row in own} & set(ids)) == len(own)
         assert {(row["n_eligible"], row["weight"]) for row in own} == {(len(ids), len(ids) / len(own))}
 
-    db = Database(crowded_spark, sample)
+    db = Database(crowded_spark, folder)
     reordered = db.replace(encounter=db.table("encounter").orderBy(F.desc("encounter_id")))
     assert_same_rows(chart_review_sample(crowded_spark, reordered, seed=5, sample_size=10), drawn)
-    other_seed = chart_review_sample(spark, sample, seed=6, sample_size=10).collect()
+    other_seed = chart_review_sample(spark, folder, seed=6, sample_size=10).collect()
     assert {row.patient_id for row in other_seed} != {row["patient_id"] for row in rows}
 
 

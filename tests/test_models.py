@@ -86,6 +86,29 @@ def test_segments_are_tight_and_settled(spark, sample):
     assert list(means[:, 0]) == sorted(means[:, 0])
 
 
+def test_every_case_among_awkward_rows_gets_a_risk(spark, awkward):
+    scored = predict_late_pickup(spark, awkward)
+    cases = f"FROM ({sql_definition('pickup_cases')}) WHERE pickup_day BETWEEN '2018-06-21' AND '2018-12-20'"
+    assert_same_rows(scored.drop("risk"), run_sql(awkward, f"SELECT patient_id, pickup_day, was_late {cases}"))
+    assert all(0 <= row.risk <= 1 for row in scored.collect())
+
+
+def test_awkward_rows_give_a_usable_forecast_and_segments(spark, awkward):
+    forecast, segmented = forecast_pharmacy_demand(spark, awkward), attendance_segments(spark, awkward)
+    assert_matches_definition(forecast.drop("forecast"), awkward, "weekly_demand")
+    assert all(0 <= row.forecast < np.inf for row in forecast.collect())
+    assert_matches_definition(segmented.drop("segment"), awkward, "pickup_rhythms")
+    assert {row.segment for row in segmented.collect()} <= set(range(4))
+
+
+def test_links_among_awkward_rows_are_distinct_pairs_of_live_patients(crowded_spark, awkward):
+    links = learned_record_linkage(crowded_spark, awkward, min_probability=0.0).collect()
+    live = set(run_sql(awkward, "FROM patient WHERE voided = 0")["patient_id"].to_pylist())
+    assert len({row[:2] for row in links}) == len(links) > 0
+    assert all({row.patient_id, row.other_patient_id, row.person_id} <= live for row in links)
+    assert all(0 <= row.probability <= 1 for row in links)
+
+
 @pytest.mark.parametrize(
     "job", [predict_late_pickup, forecast_pharmacy_demand, attendance_segments, learned_record_linkage]
 )

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from careledger import Database
 from careledger.audits.integrity import orphan_references
+from careledger.definitions import sql_definition
 from careledger.plans import reporting_run
 from careledger.plans.export import export_prepared, facility_export, table_totals
 from careledger.plans.handover import DATABASE_ID, prepare_databases
 from careledger.sources.manifest import UnfinishedOutputError
 from careledger.sources.schemas import EVENT_TABLES, SCHEMAS, SchemaError
 from tests.awkward_records import STATE_DICTIONARY
-from tests.support import Clinic, assert_matches_definition, assert_same_rows, tuples
+from tests.support import Clinic, assert_matches_definition, assert_same_rows, run_sql, tuples
 
 
 def test_export_is_the_prepared_database_as_of_the_cutoff(spark, tmp_path):
@@ -50,6 +51,18 @@ def test_export_is_the_prepared_database_as_of_the_cutoff(spark, tmp_path):
     assert_same_rows(received, packing_list.select(*received.columns))
 
 
+def test_export_of_awkward_rows_keeps_every_usable_answer_and_no_orphan(spark, crowded_spark, awkward, tmp_path):
+    facility_export(crowded_spark, awkward, str(tmp_path))
+    live = "SELECT patient_id FROM patient WHERE voided = 0"
+    forms = f"""SELECT encounter_id FROM ({sql_definition("deduplicated_encounters")})
+                WHERE voided = 0 AND encounter_datetime < '2018-12-21' AND patient_id IN ({live})"""
+    answers = f"""SELECT * REPLACE (410 AS location_id) FROM obs
+                  WHERE voided = 0 AND obs_datetime < '2018-12-21' AND person_id IN ({live})
+                    AND (encounter_id IS NULL OR encounter_id IN ({forms}))"""
+    assert_same_rows(run_sql(tmp_path / "export", "FROM obs"), run_sql(awkward, answers))
+    assert orphan_references(spark, str(tmp_path / "export")).isEmpty()
+
+
 def test_an_unstamped_database_is_not_exported(spark, awkward):
     with pytest.raises(ValueError, match="prepare it first"):
         export_prepared(spark, awkward)
