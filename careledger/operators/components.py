@@ -15,7 +15,9 @@ from careledger.operators.skew import lookup_join
 from careledger.sources.scratch import materialize
 
 # The most links that a task holds in memory at a time.
-LINKS_PER_CHUNK = 2_000_000
+LINKS_PER_CHUNK = 500_000
+# Far more than any graph needs whose nodes can be numbered in 64 bits.
+MAX_PASSES = 200
 
 
 def links_by_shared_key(rows: DataFrame, node: str, keys: Sequence[str]) -> DataFrame:
@@ -25,19 +27,26 @@ def links_by_shared_key(rows: DataFrame, node: str, keys: Sequence[str]) -> Data
     return lookup_join(rows, shared, keys, "inner").select(F.col(node).alias("node"), "root")
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(
+    links: DataFrame, links_per_chunk: int = LINKS_PER_CHUNK, max_passes: int = MAX_PASSES
+) -> DataFrame:
     """From two columns of linked ids, give each ``node`` the lowest id that it is connected to, its ``root``.
 
-    Roots themselves get no row. The passes run at once, and each ends in a reliable checkpoint.
+    Roots themselves get no row. The passes run at once, and each ends in a reliable checkpoint. If ``max_passes``
+    are not enough, that is an error; a partial result is never returned.
     """
     ends = [F.col(name).cast("long") for name in links.columns]
     links = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     links = links.where(F.col("node") != F.col("root"))
-    while True:
-        links = materialize(_contract_neighbourhoods(links))
+    for _ in range(max_passes):
+        links = materialize(links)
+        if links.count() <= links_per_chunk:
+            return materialize(_contract_chunks(links.repartition(1), links_per_chunk))
+        links = materialize(_contract_chunks(links.hint("rebalance", "node"), links_per_chunk))
         if _is_settled(links):
             return links
-        links = _skip_to_lower_roots(links)
+        links = _join_own_roots(materialize(_skip_to_lower_roots(links)))
+    raise RuntimeError(f"the components have not settled after {max_passes} passes")
 
 
 def _is_settled(links: DataFrame) -> bool:
@@ -53,8 +62,16 @@ def _skip_to_lower_roots(links: DataFrame) -> DataFrame:
     return lookup_join(links, lower, ["root"], "left").select("node", F.coalesce("_lower", "root").alias("root"))
 
 
-def _contract_neighbourhoods(links: DataFrame) -> DataFrame:
-    """The small-star step, widened: each chunk of links is replaced by stars on its own components.
+def _join_own_roots(links: DataFrame) -> DataFrame:
+    """The small-star step: link each node, and all its other roots, to its lowest root."""
+    lowest = links.groupBy("node").agg(F.min("root").alias("_lowest"))
+    moved = F.when(F.col("root") == F.col("_lowest"), F.col("node")).otherwise(F.col("root"))
+    joined = lookup_join(links, lowest, ["node"], "inner")
+    return joined.select(moved.alias("node"), F.col("_lowest").alias("root")).distinct()
+
+
+def _contract_chunks(links: DataFrame, links_per_chunk: int) -> DataFrame:
+    """A short cut that saves passes: each chunk of links is replaced by stars on its own components.
 
     That keeps connectivity whichever links share a chunk, so Spark is free to split a node with very many. The task
     functions are nested so that they travel with the job, and executors need not have this package installed.
@@ -78,10 +95,10 @@ def _contract_neighbourhoods(links: DataFrame) -> DataFrame:
         for batch in batches:
             chunk.append(batch)
             size += batch.num_rows
-            if size >= LINKS_PER_CHUNK:
+            if size >= links_per_chunk:
                 yield stars(chunk)
                 chunk, size = [], 0
         if size:
             yield stars(chunk)
 
-    return links.hint("rebalance", "node").mapInArrow(stars_by_chunk, "node long, root long")
+    return links.mapInArrow(stars_by_chunk, "node long, root long")
