@@ -1,7 +1,7 @@
-"""All jobs by name.
+"""All jobs on clinic records by name.
 
-A job is a public function that takes ``(spark, source, ...)`` and returns a DataFrame. Writing one is enough to put
-it on the command line.
+A job is a public function that takes ``(spark, source, ...)`` and returns a DataFrame. Writing one in any of the
+packages below is enough to put it on the command line.
 """
 
 from __future__ import annotations
@@ -14,16 +14,30 @@ from functools import cache
 
 from pyspark.sql import DataFrame
 
-import careledger
-
 Job = Callable[..., DataFrame]
 
+JOB_PACKAGES = (
+    "analytics",
+    "audits",
+    "cohorts",
+    "identity",
+    "incremental",
+    "listings",
+    "models",
+    "plans",
+    "repair",
+    "reports",
+    "sources",
+    "streaming",
+)
+
 
 @cache
 def jobs() -> dict[str, Job]:
     """The jobs of every module, in the order of their packages."""
     found = {}
-    for info in pkgutil.walk_packages(careledger.__path__, f"{careledger.__name__}."):
+    packages = [importlib.import_module(f"{__package__}.{name}") for name in JOB_PACKAGES]
+    for info in (info for own in packages for info in pkgutil.iter_modules(own.__path__, f"{own.__name__}.")):
         for name, function in inspect.getmembers(importlib.import_module(info.name), inspect.isfunction):
             if function.__module__ == info.name and not name.startswith("_") and _is_job(function):
                 if name in found:

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
 class SharedPath:
-    """A path that Spark can read and write. It is for markers and listings; tables go through DataFrames."""
+    """A path that Spark can read and write. It is for markers and listings; tables go through DataFrames.
+
+    ``escaped`` is for a path in the form of a URI, which is how Spark names a DataFrame's input files.
+    """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, *, escaped: bool = False) -> None:
         self._spark = spark
-        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(unquote(path) if escaped else str(path))
         self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(given)
         self._text = self._path.toString()
@@ -58,9 +63,13 @@ class SharedPath:
             stream.close()
 
     def write_text(self, text: str = "") -> None:
+        """Create or replace a small text file."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create or replace a small file."""
         stream = self._system.create(self._path, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
