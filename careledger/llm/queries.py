@@ -5,16 +5,22 @@ The results are compact reports: they carry digests in place of texts and token
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from careledger.llm.extraction import ExtractorTraining
+from careledger.llm.language import LanguageTraining
 from careledger.llm.mixing import Mixture, repeating_weights
+from careledger.llm.near_duplicates import NearDuplicates
+from careledger.llm.neighbours import VectorIndex
 from careledger.llm.packing import pack_documents
 from careledger.llm.quality import QualityRules
 from careledger.llm.substrings import remove_repeated_passages
-from careledger.llm.tables import SPACES, read_table, text_or_empty
+from careledger.llm.tables import SPACES, id_and_text, read_table, text_or_empty
 from careledger.llm.token_store import TokenStore
 from careledger.llm.tokenizing import DocumentEncoder, tokenizer_path
+from careledger.llm.toxicity import ToxicityTraining
+from careledger.operators.lookups import Lookup
 from careledger.sources.scratch import new_scratch_folder
 
 TRAINING_MIX = Mixture(repeating_weights([5, 2, 1]), budget_share=1.0, max_epochs=3)
@@ -42,6 +48,12 @@ def source_mix(spark: SparkSession, source: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", taken, "copies")
 
 
+def nearest_neighbours(spark: SparkSession, source: str, k: int = 20, every: int = 20) -> DataFrame:
+    """For each embedding whose id is a multiple of ``every``, the ``k`` others found with the largest inner product."""
+    vectors = read_table(spark, source, "embeddings")
+    return VectorIndex.build(vectors).search(vectors.where(F.col("vec_id") % every == 0), k)
+
+
 def token_files(spark: SparkSession, source: str, output: str | None = None, tokenizers: str | None = None) -> DataFrame:
     """Write all documents as token files, and report each one's place and checksum as read back from them.
 
@@ -63,7 +75,39 @@ def with_checksums(pieces: DataFrame) -> DataFrame:
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
+def near_duplicate_groups(spark: SparkSession, source: str, threshold: float = 0.85) -> DataFrame:
+    """Per document, the lowest id in its group of near copies, and whether it is that one."""
+    return NearDuplicates(threshold).groups(read_table(spark, source, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, source: str, threshold: float = 0.3) -> DataFrame:
+    """Per document, its toxicity score and verdict. A quarter is held out: the model never sees their labels."""
+    docs, held_out = id_and_text(read_table(spark, source, "documents")), _in_fold(2, of=4)
+    labels = read_table(spark, source, "labels").where(~held_out).select(F.col("doc_id").cast("long"), "toxic")
+    model = ToxicityTraining().fit(Lookup.of(labels.dropna().distinct(), ["doc_id"]).join_to_few(docs, "inner"))
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def language_predictions(spark: SparkSession, source: str) -> DataFrame:
+    """Per document, its likeliest language and that probability. A third is held out: the model never sees them."""
+    docs, held_out = read_table(spark, source, "documents"), _in_fold(1, of=3)
+    model = LanguageTraining().fit(docs.where(~held_out))
+    return model.predict(docs).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def main_texts(spark: SparkSession, source: str) -> DataFrame:
+    """Per web page, its main text."""
+    pages = read_table(spark, source, "pages")
+    return ExtractorTraining().fit(crawl=pages).extract(pages)
+
+
 def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Per document, its text statistics, and whether the fixed rules and the outlier test keep it."""
     verdicts = QualityRules().assess(read_table(spark, source, "documents"))
     return verdicts.drop("n_lines", "n_capitals").withColumn("distance", F.round("distance", 4))
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether the CRC-32 of ``doc_id`` as text leaves this remainder. A row without an id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
