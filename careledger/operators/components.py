@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careledger.operators.skew import lookup_join
-from careledger.sources.scratch import materialize
+from careledger.sources.scratch import materialize, stage
 
 # The most links that a task holds in memory at a time.
 LINKS_PER_CHUNK = 500_000
@@ -32,20 +32,20 @@ def connected_components(
 ) -> DataFrame:
     """From two columns of linked ids, give each ``node`` the lowest id that it is connected to, its ``root``.
 
-    Roots themselves get no row. The passes run at once, and each ends in a reliable checkpoint. If ``max_passes``
+    Roots themselves get no row. The passes run at once, and each ends in shared storage. If ``max_passes``
     are not enough, that is an error; a partial result is never returned.
     """
     ends = [F.col(name).cast("long") for name in links.columns]
     links = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    links = links.where(F.col("node") != F.col("root"))
+    links = materialize(links.where(F.col("node") != F.col("root")))
     for _ in range(max_passes):
-        links = materialize(links)
         if links.count() <= links_per_chunk:
             return materialize(_contract_chunks(links.repartition(1), links_per_chunk))
         links = materialize(_contract_chunks(links.hint("rebalance", "node"), links_per_chunk))
         if _is_settled(links):
             return links
-        links = _join_own_roots(materialize(_skip_to_lower_roots(links)))
+        # A written table, since a checkpoint hands on Spark's size estimate, which every self-join squares.
+        links = stage(_join_own_roots(materialize(_skip_to_lower_roots(links))), "links")
     raise RuntimeError(f"the components have not settled after {max_passes} passes")
 
 

@@ -7,29 +7,19 @@ changes the result.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from careledger.operators.key_filter import KeyFilter
 from careledger.operators.skew import NO_HOT_KEYS, HotKeys, lookup_join
 from careledger.sources.scratch import materialize
 
 BROADCAST_ROWS_SETTING = "spark.careledger.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 200_000
 
-# The filter is a table of pages of 16 words. A key sets 4 bits in one word, and a page is made for 64 keys, at which
-# about 1 other key in 200 gets through. The largest filter has 128 MiB of bits; further keys only make it less sharp.
-MAX_FILTER_PAGES = 2**20
-_KEYS_PER_PAGE = 64
-_WORDS_PER_PAGE = 16
-_BITS_PER_KEY = 4
-# With so many keys per page, more than half of all other keys get through, and the filter is not worth sending.
-_SATURATED_KEYS_PER_PAGE = 512
-
 
 @dataclass(frozen=True)
 class Lookup:
@@ -43,7 +33,11 @@ class Lookup:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], *, match_nulls: bool = False) -> Lookup:
         """Compute, checkpoint and count the rows now."""
-        rows = materialize(rows)
+        return cls.stored(materialize(rows), keys, match_nulls=match_nulls)
+
+    @classmethod
+    def stored(cls, rows: DataFrame, keys: Sequence[str], *, match_nulls: bool = False) -> Lookup:
+        """Count rows that come straight from a table or a checkpoint."""
         return cls(rows, tuple(keys), rows.count(), match_nulls)
 
     @property
@@ -51,6 +45,11 @@ class Lookup:
         """Whether there are at most ``spark.careledger.broadcastRows`` rows."""
         return self.size <= int(self.rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
 
+    def keyed_as(self, *keys: str) -> Lookup:
+        """The same lookup, for a table in which the key columns have these names."""
+        renamed = self.rows.withColumnsRenamed(dict(zip(self.keys, keys, strict=True)))
+        return Lookup(renamed, keys, self.size, self.match_nulls)
+
     def join_to(self, table: DataFrame, how: str, *, hot: HotKeys | None = None) -> DataFrame:
         """An inner, left, semi or anti join of the table to the lookup: by broadcast, or else salted for hot keys."""
         lookup, hot = (F.broadcast(self.rows), NO_HOT_KEYS) if self.is_small else (self.rows, hot)
@@ -61,31 +60,9 @@ class Lookup:
 
         A left or anti join to a large lookup reads the table twice, so the table should be a scan.
         """
-        if self.is_small or self.size > MAX_FILTER_PAGES * _SATURATED_KEYS_PER_PAGE:
+        known = KeyFilter(self.rows.select(*self.keys), self.size)
+        if self.is_small or not known.is_useful:
             return self.join_to(table, how, hot=hot)
-        page, word, bits = self._address()
-        paged = table.join(F.broadcast(self._filter), page == F.col("_page"), "left")
-        may_match = F.get("_words", word).bitwiseAND(bits).eqNullSafe(bits)
-        joined = self.join_to(paged.where(may_match).drop("_page", "_words"), how, hot=hot)
-        if how in ("inner", "left_semi"):
-            return joined
-        return joined.unionByName(paged.where(~may_match).drop("_page", "_words"), allowMissingColumns=True)
-
-    @cached_property
-    def _filter(self) -> DataFrame:
-        page, word, bits = self._address()
-        addressed = self.rows.select(page.alias("_page"), word.alias("word"), bits.alias("bits"))
-        words = [F.expr(f"bit_or(if(word = {place}, bits, 0))") for place in range(_WORDS_PER_PAGE)]
-        return materialize(addressed.groupBy("_page").agg(F.array(*words).alias("_words")))
-
-    def _address(self) -> tuple[Column, Column, Column]:
-        """A key's page, its word on that page, and its bits in that word, each from other bits of one hash."""
-        kinds = dict(self.rows.dtypes)
-        hashed = F.xxhash64(*(F.col(key).cast(kinds[key]) for key in self.keys))
-        bits = F.lit(0).cast("long")
-        for place in range(_BITS_PER_KEY):
-            bit = F.pmod(F.shiftright(hashed, 6 * place), F.lit(64)).cast("int")
-            bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
-        word = F.pmod(F.shiftright(hashed, 6 * _BITS_PER_KEY), F.lit(_WORDS_PER_PAGE)).cast("int")
-        pages = min(MAX_FILTER_PAGES, math.ceil((self.size + 1) / _KEYS_PER_PAGE))
-        return F.pmod(F.shiftright(hashed, 32), F.lit(pages)), word, bits
+        possible, others = known.split(table)
+        joined = self.join_to(possible, how, hot=hot)
+        return joined if how in ("inner", "left_semi") else joined.unionByName(others, allowMissingColumns=True)

@@ -51,17 +51,6 @@ class Ordering:
         first = F.min_by(value, F.struct(*self.order))
         return self._scan(rows, name, F.lead(value).over, first, F.lead("_summary").over, F.coalesce)
 
-    def with_running_max(self, rows: DataFrame, name: str, column: str) -> DataFrame:
-        """Add the greatest value of the column up to and including each row."""
-        return self._scan(
-            rows,
-            name,
-            within=lambda window: F.max(column).over(rows_so_far(window)),
-            summary=F.max(column),
-            across=lambda blocks: F.max("_summary").over(earlier_rows(blocks)),
-            merge=F.greatest,
-        )
-
     def with_row_number(self, rows: DataFrame, name: str) -> DataFrame:
         """Number each key's rows from 1, in 64 bits."""
         return self._scan(

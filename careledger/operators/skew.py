@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,14 +18,16 @@ from careledger.operators.grouping import shuffle_partitions
 HOT_KEY_ROWS_SETTING = "spark.careledger.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 200_000
 
-# A key outside the busiest thousand has under a thousandth of the rows, and takes the ordinary route.
-MAX_HOT_KEYS = 1000
+# The busiest keys are listed one by one. Any others are known by the class of their hash, of which there is a fixed
+# number. A quiet key in such a class is treated as hot too, which costs little and changes no result.
+MAX_LISTED_KEYS = 1000
+_HASH_CLASSES = 2**16
 _SAMPLED_ROWS_AT_THRESHOLD = 100
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Hashes of the crowded values of some key columns, and over how many tasks to ``spread`` each.
+    """The crowded values of some key columns, as ``hashes`` or ``classes``, and over how many tasks to spread each.
 
     They decide a row's route, never its result.
     """
@@ -33,13 +35,27 @@ class HotKeys:
     columns: tuple[tuple[str, str], ...]
     hashes: tuple[int, ...]
     spread: int = 1
+    classes: tuple[int, ...] = ()
+    class_spread: int = 1
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
     def matches(self) -> Column:
         """Whether a row has one of the keys. Never null, and the same in any frame that has the key columns."""
-        return F.xxhash64(*(F.col(name).cast(kind) for name, kind in self.columns)).isin(*self.hashes)
+        listed, classed = self._tiers()
+        return listed | classed
+
+    def tasks(self) -> Column:
+        """The number of tasks for a row's key."""
+        listed, classed = self._tiers()
+        return F.when(listed, self.spread).when(classed, self.class_spread).otherwise(1)
+
+    def _tiers(self) -> tuple[Column, Column]:
+        # As SQL text, since a column expression takes a call into the JVM for every value.
+        hashed = f"xxhash64({', '.join(f'CAST(`{name}` AS {kind})' for name, kind in self.columns)})"
+        tiers = ((hashed, self.hashes), (f"pmod({hashed}, {_HASH_CLASSES})", self.classes))
+        return tuple(F.expr(f"{key} IN ({', '.join(map(str, values))})" if values else "false") for key, values in tiers)
 
 
 # For keys that are known to be unique.
@@ -56,9 +72,19 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     keyed = rows.select(*keys)
     counts = keyed.sample(fraction=fraction, seed=0).groupBy(F.xxhash64(*keys).alias("key")).count()
     crowded = counts.where(F.col("count") > threshold * fraction)
-    busiest = dict(crowded.orderBy(F.desc("count")).take(MAX_HOT_KEYS))
-    tasks_needed = math.ceil(max(busiest.values(), default=1) / (threshold * fraction))
-    return HotKeys(tuple(keyed.dtypes), tuple(busiest), min(tasks_needed, shuffle_partitions(rows)))
+    busiest = dict(crowded.orderBy(F.desc("count")).take(MAX_LISTED_KEYS))
+    partitions = shuffle_partitions(rows)
+
+    def tasks_for(count: int, most: int) -> int:
+        return min(math.ceil(count / (threshold * fraction)), most)
+
+    hot = HotKeys(tuple(keyed.dtypes), tuple(busiest), tasks_for(max(busiest.values(), default=1), partitions))
+    if len(busiest) < MAX_LISTED_KEYS:
+        return hot
+    classes = crowded.select(F.pmod("key", F.lit(_HASH_CLASSES))).distinct().collect()
+    # An unlisted key has fewer rows than each listed one, so this many pieces are all below an average partition.
+    class_spread = tasks_for(min(busiest.values()), partitions // MAX_LISTED_KEYS + 2)
+    return replace(hot, classes=tuple(number for (number,) in classes), class_spread=class_spread)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -86,8 +112,7 @@ def lookup_join(
     hot = find_hot_keys(rows, keys) if hot is None else hot
     if hot:
         # A row's partition is the same on a retry, and tells even identical rows apart.
-        salt = F.when(hot.matches(), F.spark_partition_id() % hot.spread).otherwise(0)
-        salts = F.sequence(F.lit(0), F.when(hot.matches(), hot.spread - 1).otherwise(0))
+        salt, salts = F.spark_partition_id() % hot.tasks(), F.sequence(F.lit(0), hot.tasks() - 1)
         rows, lookup = rows.withColumn("_salt", salt), lookup.withColumn("_salt", F.explode(salts))
         keys.append("_salt")
     joined = null_safe_join(rows, lookup, keys, how) if match_nulls else rows.join(lookup, keys, how)
