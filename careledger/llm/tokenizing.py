@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import string
+from dataclasses import dataclass
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
@@ -38,6 +40,11 @@ _WORDWISE_NORMALIZERS = [
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
+# Latin letters, perhaps after a space. Those steps leave such a piece in one part, and change at most its case.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# Byte-level BPE spells a visible Latin-1 byte as itself, and the others as the characters from U+0100 on.
+_INVISIBLE_BYTES = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+_BYTE_SYMBOLS = "".join(chr(256 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte) for byte in range(256))
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -64,13 +71,13 @@ class DocumentEncoder:
         self.end_id = end_id
         highest = max(end_id, *Tokenizer.from_str(self._definition).get_vocab().values())
         self.dtype = np.dtype("<u2" if highest < 2**16 else "<u4")
-        self._punctuation = _cuttable_punctuation(json.loads(self._definition))
+        self._wordwise = _Wordwise.of(json.loads(self._definition))
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and each text's bounds in them."""
         data, byte_bounds = arrays.from_binary(texts)
-        cuts = byte_bounds if self._punctuation is None else _cuts(data, byte_bounds, self._punctuation)
+        cuts = _cuts(data, byte_bounds, self._wordwise.punctuation) if self._wordwise else byte_bounds
         pieces = arrays.to_binary(data, cuts).dictionary_encode()
         ids, piece_bounds = arrays.from_lists(self._ids_of(pieces.dictionary).take(pieces.indices))
         bounds = piece_bounds[np.searchsorted(cuts, byte_bounds)]
@@ -105,25 +112,48 @@ class DocumentEncoder:
         return self._ids.take(rows)
 
     def _ask_library(self, pieces: pa.Array) -> pa.Array:
-        texts = [piece.decode(errors="replace") for piece in pieces.to_numpy(zero_copy_only=False)]
-        lists = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        ids = np.fromiter(chain.from_iterable(lists), self.dtype)
-        return arrays.to_lists(ids, arrays.bounds_of(list(map(len, lists))))
-
-
-def _cuttable_punctuation(definition: dict) -> np.ndarray | None:
-    """By byte, the ASCII punctuation that is in no special token. ``None`` if texts must not be cut at all."""
-    normalizer, added = definition["normalizer"], definition["added_tokens"]
-    steps = normalizer.get("normalizers", [normalizer]) if normalizer else []
-    reserved = set("".join(token["content"] for token in added))
-    wordwise = (
-        definition["pre_tokenizer"] in _WORDWISE_SPLITTERS
-        and all(step in _WORDWISE_NORMALIZERS for step in steps)
-        and not definition["model"].get("dropout")
-        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-        and reserved.isdisjoint(string.whitespace)
-    )
-    return np.array([chr(byte) in set(string.punctuation) - reserved for byte in range(256)]) if wordwise else None
+        tokenizer, model, wordwise = self._tokenizer, self._tokenizer.model, self._wordwise
+
+        def ids_of(piece: bytes) -> list[int]:
+            text = piece.decode("utf-8", "replace")
+            if wordwise and _PLAIN_WORD.fullmatch(text):
+                return [token.id for token in model.tokenize(wordwise.spell(text))]
+            return tokenizer.encode(text, add_special_tokens=False).ids
+
+        lists = [*map(ids_of, pieces.to_numpy(zero_copy_only=False))]
+        ids = np.fromiter(chain.from_iterable(lists), np.int64).astype(self.dtype)
+        return arrays.to_lists(ids, arrays.bounds_of([*map(len, lists)]))
+
+
+@dataclass(frozen=True)
+class _Wordwise:
+    """What a tokenizer that works word by word does before BPE. ``punctuation`` marks the bytes to cut before."""
+
+    punctuation: np.ndarray
+    lower_case: bool
+    drops_spaces: bool
+
+    @classmethod
+    def of(cls, definition: dict) -> _Wordwise | None:
+        """``None`` if the tokenizer isn't known to work word by word."""
+        normalizer, splitter, added = (definition[part] for part in ("normalizer", "pre_tokenizer", "added_tokens"))
+        steps = normalizer.get("normalizers", [normalizer]) if normalizer else []
+        reserved = set("".join(token["content"] for token in added))
+        known = (
+            splitter in _WORDWISE_SPLITTERS
+            and all(step in _WORDWISE_NORMALIZERS for step in steps)
+            and not definition["model"].get("dropout")
+            and not any(token[option] for token in added for option in ("lstrip", "rstrip", "single_word"))
+            and not any(token["content"].isalpha() for token in added)
+            and reserved.isdisjoint(string.whitespace)
+        )
+        punctuation = np.isin(np.arange(256), [*map(ord, set(string.punctuation) - reserved)])
+        return cls(punctuation, {"type": "Lowercase"} in steps, splitter["type"] == "Sequence") if known else None
+
+    def spell(self, word: str) -> str:
+        """A plain word as the tokenizer's model receives it."""
+        word = word.lstrip() if self.drops_spaces else word
+        return (word.lower() if self.lower_case else word).encode().decode("latin-1").translate(_BYTE_SYMBOLS)
 
 
 def _cuts(data: np.ndarray, bounds: np.ndarray, punctuation: np.ndarray) -> np.ndarray:
