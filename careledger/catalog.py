@@ -11,6 +11,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from functools import cache
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -38,14 +39,20 @@ def jobs() -> dict[str, Job]:
     found = {}
     packages = [importlib.import_module(f"{__package__}.{name}") for name in JOB_PACKAGES]
     for info in (info for own in packages for info in pkgutil.iter_modules(own.__path__, f"{own.__name__}.")):
-        for name, function in inspect.getmembers(importlib.import_module(info.name), inspect.isfunction):
-            if function.__module__ == info.name and not name.startswith("_") and _is_job(function):
-                if name in found:
-                    raise ValueError(f"two jobs are called {name}")
-                found[name] = function
+        own = jobs_in(importlib.import_module(info.name))
+        if repeated := own.keys() & found.keys():
+            raise ValueError(f"two jobs are called {min(repeated)}")
+        found |= own
     return found
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The jobs that one module defines."""
+    functions = inspect.getmembers(module, inspect.isfunction)
+    public = {name: function for name, function in functions if not name.startswith("_")}
+    return {name: job for name, job in public.items() if job.__module__ == module.__name__ and _is_job(job)}
+
+
 def _is_job(function: Callable) -> bool:
     signature = inspect.signature(function)
     return list(signature.parameters)[:2] == ["spark", "source"] and signature.return_annotation == "DataFrame"

@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from careledger.catalog import Job, jobs
 from careledger.session import build_session
@@ -14,7 +14,7 @@ from careledger.sources.manifest import UnfinishedOutputError
 
 # How a parameter is read, by the start of its annotation. All others are text.
 _ARGUMENT_KINDS = {
-    "bool": {"action": "store_true"},
+    "bool": {"action": argparse.BooleanOptionalAction},
     "int": {"type": int},
     "float": {"type": float},
     "Connection": {"type": Connection},
@@ -24,15 +24,16 @@ _ARGUMENT_KINDS = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and save its result or show the first rows."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, catalog: Mapping[str, Job] | None = None) -> None:
+    """Run one job, by default of those on clinic records, and save its result or show the first rows."""
+    catalog = catalog or jobs()
+    options = vars(build_parser(catalog).parse_args(arguments))
     job, save_to, file_format, rows = (options.pop(name) for name in ("job", "save", "format", "show"))
     logging.basicConfig(format="%(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
 
     try:
-        result = jobs()[job](build_session(), **options)
+        result = catalog[job](build_session(), **options)
     except (ValueError, OSError, UnfinishedOutputError) as refusal:
         raise SystemExit(f"{job}: {refusal}") from refusal
     if save_to:
@@ -42,11 +43,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(rows, truncate=False)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(catalog: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="careledger", description="Reports, repairs and analyses of clinic records.")
+    parser = argparse.ArgumentParser(prog="careledger", description="Run a job on a folder of Parquet tables.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in (catalog or jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name,

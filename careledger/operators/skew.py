@@ -55,7 +55,8 @@ class HotKeys:
         # As SQL text, since a column expression takes a call into the JVM for every value.
         hashed = f"xxhash64({', '.join(f'CAST(`{name}` AS {kind})' for name, kind in self.columns)})"
         tiers = ((hashed, self.hashes), (f"pmod({hashed}, {_HASH_CLASSES})", self.classes))
-        return tuple(F.expr(f"{key} IN ({', '.join(map(str, values))})" if values else "false") for key, values in tiers)
+        conditions = (f"{key} IN ({', '.join(map(str, values))})" if values else "false" for key, values in tiers)
+        return tuple(map(F.expr, conditions))
 
 
 # For keys that are known to be unique.
