@@ -1,7 +1,7 @@
 """A linear-chain conditional random field (Lafferty, McCallum and Pereira, 2001) with named binary features.
 
 Each item has a score per label, the sum of its features' weights. Each pair of neighbours has a score per pair of
-labels, from one of several tables, chosen by the kind of their edge. Many chains are worked on at once, a step at a time.
+labels, from one of several tables, chosen by the kind of their edge. Many chains advance together, a step at a time.
 """
 
 from __future__ import annotations

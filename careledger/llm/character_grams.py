@@ -33,7 +33,7 @@ class Bags:
     def count(cls, parts: Iterable[tuple[np.ndarray, np.ndarray]], n_texts: int, bits: int) -> Bags:
         """How often each text has each column, from parts of column numbers below ``2 ** bits`` and their bounds."""
         kind = np.promote_types(np.min_scalar_type(n_texts << bits), np.uint32)
-        cells = np.concatenate([arrays.owners(bounds, kind) << bits | columns.astype(kind) for columns, bounds in parts])
+        cells = np.concatenate([arrays.owners(bounds, kind) << bits | part.astype(kind) for part, bounds in parts])
         cells.sort()
         firsts = np.flatnonzero(arrays.opens_run(cells))
         distinct, counts = cells[firsts], np.diff(firsts, append=len(cells)).astype(np.float32)
@@ -57,11 +57,13 @@ class Bags:
 
     def divided_by(self, divisors: np.ndarray) -> Bags:
         """Each row divided by its own number."""
-        return Bags(self.columns, self.values / np.repeat(divisors.astype(np.float32), np.diff(self.bounds)), self.bounds)
+        by_value = np.repeat(divisors.astype(np.float32), np.diff(self.bounds))
+        return Bags(self.columns, self.values / by_value, self.bounds)
 
     def times(self, matrix: np.ndarray) -> np.ndarray:
         """The product with a dense matrix, made one column at a time to bound memory."""
-        return np.column_stack([arrays.sums(column.take(self.columns) * self.values, self.bounds) for column in matrix.T])
+        products = (column.take(self.columns) * self.values for column in matrix.T)
+        return np.column_stack([arrays.sums(product, self.bounds) for product in products])
 
 
 @dataclass(frozen=True)
@@ -77,7 +79,8 @@ class Characters:
         """Normalise non-null texts."""
         decoded = (text.decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist())
         padded = [f" {unicodedata.normalize('NFC', text).lower()} " for text in decoded]
-        points, bounds = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4"), arrays.bounds_of([*map(len, padded)])
+        points = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
+        bounds = arrays.bounds_of([*map(len, padded)])
         kinds = np.zeros(points.max(initial=0) + 1, np.uint8)
         kinds[points] = True
         for point in np.flatnonzero(kinds):
@@ -86,7 +89,7 @@ class Characters:
         return cls(np.where(kinds, points, _BOUNDARY), bounds, np.maximum.reduceat(kinds, bounds[:-1]) == _LETTER)
 
     def grams(self, orders: range, bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each length of n-gram: the buckets, below ``2 ** bits``, of all its occurrences, and the texts' bounds."""
+        """For each length of n-gram: the bucket, below ``2 ** bits``, of every occurrence, and the texts' bounds."""
         in_word = self.points != _BOUNDARY
         rolling, whole = self.points * _ROLL, in_word
         for order in range(1, orders.stop):

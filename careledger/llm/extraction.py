@@ -40,9 +40,9 @@ class ExtractorTraining:
     seed: int = 0
 
     def fit(self, *, crawl: DataFrame | None = None, labelled: DataFrame | None = None) -> MainTextExtractor:
-        """Learn from the layouts, a ``crawl`` with a column ``html``, and ``labelled`` pages with ``html`` and ``text``.
+        """Learn from the layouts, a ``crawl`` with ``html``, and ``labelled`` pages with ``html`` and ``text``.
 
-        A labelled page's ``text`` has its main blocks with a blank line between them. If it is null, the page is skipped.
+        A labelled page's ``text`` has its main blocks with a blank line between them. A page without one is skipped.
         """
         known = list(layout_pages(self.layout_pages, self.seed))
         if labelled is not None:
@@ -85,7 +85,8 @@ class MainTextExtractor:
             htmls = (html.decode(errors="replace") for html in rows["html"].cast(pa.large_binary()).to_pylist())
             return rows.drop_columns("html").append_column("text", pa.array(self.main_texts(htmls), pa.string()))
 
-        rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), text_or_empty("html").alias("html"))
+        html = text_or_empty("html").alias("html")
+        rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), html)
         extracted = map_slices(spread(rows), extract_slice, "page_id long, url string, text string", column="html")
         return extracted.withColumn("n_chars", F.length("text").cast("long"))
 

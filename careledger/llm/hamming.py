@@ -29,7 +29,8 @@ class Rotation:
     @classmethod
     def learn(cls, sample: np.ndarray, n_substrings: int, seed: int, steps: int = 20) -> Rotation:
         """Alternately take the sample's codes, and the rotation that brings the sample closest to them."""
-        axes = _nearest_rotation(np.random.default_rng(seed).normal(size=(sample.shape[1], n_substrings * SUBSTRING_BITS)))
+        shape = sample.shape[1], n_substrings * SUBSTRING_BITS
+        axes = _nearest_rotation(np.random.default_rng(seed).normal(size=shape))
         for _ in range(steps):
             # The last rotation settles the directions in which the sample has no extent.
             axes = _nearest_rotation(sample.T @ np.sign(sample @ axes) + 1e-6 * axes)

@@ -205,8 +205,10 @@ class _BlockReader(HTMLParser):
         element = self._innermost(tag)
         if tag in _BLOCK_TAGS and not (element or self._current).silent:
             self._end_block()
+        if not element:
+            return
         # A misnested end tag of inline markup doesn't end the blocks that were opened since.
-        if element and (tag in _BLOCK_TAGS or element.silent or element.in_link or element.block is self._current.block):
+        if tag in _BLOCK_TAGS or element.silent or element.in_link or element.block is self._current.block:
             self._close(element)
 
     def handle_data(self, data: str) -> None:

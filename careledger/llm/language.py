@@ -122,7 +122,8 @@ class LanguageModel:
         model = docs.sparkSession.sparkContext.broadcast(self)
 
         def predict_slice(docs: pa.RecordBatch) -> pa.RecordBatch:
-            return pa.record_batch([docs["doc_id"], *model.value.identify(docs["text"])], ["doc_id", "lang_pred", "score"])
+            languages, scores = model.value.identify(docs["text"])
+            return pa.record_batch({"doc_id": docs["doc_id"], "lang_pred": languages, "score": scores})
 
         return map_slices(spread(id_and_text(docs)), predict_slice, "doc_id long, lang_pred string, score double")
 

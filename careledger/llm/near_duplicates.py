@@ -117,9 +117,10 @@ def _with_each_pair(rows: DataFrame, short_list: Column, first: str, second: str
 def _bucket_pairs(buckets: DataFrame, crowd: Lookup) -> DataFrame:
     """The pairs in small buckets, but for those within the crowd."""
     pairs = _with_each_pair(buckets, F.col("members"), "other_id", "doc_id").select("doc_id", "other_id").distinct()
-    flagged = crowd.join_to(pairs, "left", hot=NO_HOT_KEYS).toDF("other_id", "doc_id", "other_crowded")
-    flagged = crowd.join_to(flagged, "left", hot=NO_HOT_KEYS)
-    return flagged.where(F.col("crowded").isNull() | F.col("other_crowded").isNull()).select("doc_id", "other_id")
+    for end in ("doc_id", "other_id"):
+        # A document is in a bounded number of small buckets.
+        pairs = crowd.keyed_as(end).join_to(pairs, "left", hot=NO_HOT_KEYS).withColumnRenamed("crowded", f"{end}_in")
+    return pairs.where(F.isnull("doc_id_in") | F.isnull("other_id_in")).select("doc_id", "other_id")
 
 
 def _repeated_ids(signed: DataFrame) -> Lookup:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from careledger.llm import arrays
 from careledger.llm.hamming import MultiIndex, Rotation
 from careledger.llm.tables import parallelism, uniform_draw
-from careledger.llm.tasks import map_partitions
+from careledger.llm.tasks import Batches, map_partitions
 from careledger.sources.scratch import stage
 
 ROWS_PER_SHARD = 2**15
@@ -59,30 +59,17 @@ class VectorIndex:
         seed: int = 0,
     ) -> VectorIndex:
         """Learn the rotation from at most ``sample_rows`` vectors, and index all of them."""
-        squared = F.aggregate("embedding", F.lit(0.0), lambda total, value: total + F.pow(value, 2))
-        band = F.least(F.greatest(F.rint(F.log2("length") * _BANDS_PER_DOUBLING), F.lit(-_LAST_BAND)), F.lit(_LAST_BAND))
-        banded = usable_vectors(vectors).withColumn("length", F.sqrt(squared)).withColumn("band", band.cast("int"))
-        summary = (F.count("*").alias("n"), F.max("length").alias("longest"), F.max(F.size("embedding")).alias("size"))
-        bands = sorted(banded.groupBy("band").agg(*summary).collect())
-
-        n_rows, dimensions = sum(band.n for band in bands), max((band.size for band in bands), default=1)
-        shard_size = max(1, min(rows_per_shard, math.ceil(n_rows / math.sqrt(parallelism(vectors)))))
-        shards = [math.ceil(band.n / shard_size) for band in bands]
-
-        def by_band(values: list) -> Column:
-            return F.map_from_arrays(F.lit([band.band for band in bands] or [0]), F.lit(values or [1]))[F.col("band")]
-
-        shard = by_band(arrays.bounds_of(shards)[:-1].tolist()) + F.pmod(F.xxhash64("vec_id"), by_band(shards))
-        longest = by_band([band.longest for band in bands])
-        fill = F.nanvl(F.coalesce(F.try_divide("length", longest), F.lit(1.0)), F.lit(1.0))
-        placed = banded.select(shard.cast("int").alias("shard"), "vec_id", "embedding", fill.alias("fill"))
-
-        drawn = placed.where(uniform_draw(seed, "vec_id") * n_rows < sample_rows)
-        sample = drawn.orderBy(uniform_draw(seed, "vec_id")).limit(sample_rows).toArrow()
-        rotation = Rotation.learn(_on_sphere(_matrix(sample, dimensions), sample["fill"].to_numpy()), n_substrings, seed)
-        encode = partial(_with_codes, rotation=rotation)
-        schema = f"shard int, vec_id long, embedding {dict(placed.dtypes)['embedding']}, code binary"
-        return cls(stage(map_partitions(placed, partial(map, encode), schema), "vector-index"), rotation, sum(shards))
+        usable = _usable(vectors)
+        bands = _Bands.survey(usable, rows_per_shard)
+        draw = uniform_draw(seed, "vec_id")
+        drawn = bands.place(usable.where(draw * bands.n_rows < sample_rows))
+        sample = drawn.orderBy(draw, "embedding").limit(sample_rows).toArrow()
+        points = _on_sphere(_matrix(sample, bands.dimensions), sample["fill"].to_numpy())
+        rotation = Rotation.learn(points, n_substrings, seed)
+
+        schema = f"shard int, vec_id long, embedding {dict(usable.dtypes)['embedding']}, code binary"
+        coded = map_partitions(bands.place(_one_per_id(usable)), partial(_with_codes, rotation=rotation), schema)
+        return cls(stage(coded, "vector-index"), rotation, sum(bands.shards))
 
     def search(self, queries: DataFrame, k: int = 20, margin: float = 1 / 16) -> DataFrame:
         """Each query's ``k`` best rows found, other than the one with its own id.
@@ -107,7 +94,7 @@ class VectorIndex:
     def _rank(self, queries: DataFrame, k: int, retrieve: Retrieval) -> DataFrame:
         if k < 1:
             raise ValueError("ask for at least one neighbour")
-        queries, n_shards = usable_vectors(queries), max(1, self.n_shards)
+        queries, n_shards = _one_per_id(_usable(queries)), self.n_shards
         n_blocks = max(math.ceil(queries.count() / QUERIES_PER_BLOCK), math.ceil(parallelism(queries) / n_shards))
         cell = (F.col("block").cast("long") * n_shards + F.col("shard")).alias("cell")
         blocks = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)))
@@ -129,13 +116,52 @@ class VectorIndex:
         return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def usable_vectors(vectors: DataFrame) -> DataFrame:
-    """One ``embedding`` per ``vec_id``, of those that can be searched."""
+@dataclass(frozen=True)
+class _Bands:
+    """The bands of length that occur: their ``numbers``, and each one's ``longest`` length and count of ``shards``."""
+
+    numbers: list[int]
+    longest: list[float]
+    shards: list[int]
+    n_rows: int
+    dimensions: int
+
+    @classmethod
+    def survey(cls, vectors: DataFrame, rows_per_shard: int) -> _Bands:
+        summary = F.count("*"), F.max("length"), F.max(F.size("embedding"))
+        found = sorted(cls._banded(vectors).groupBy("band").agg(*summary).collect())
+        numbers, counts, longest, sizes = map(list, zip(*found or [(0, 1, 1.0, 1)]))
+        shard_size = min(rows_per_shard, math.ceil(sum(counts) / math.sqrt(parallelism(vectors))))
+        return cls(numbers, longest, [math.ceil(count / shard_size) for count in counts], sum(counts), max(sizes))
+
+    def place(self, vectors: DataFrame) -> DataFrame:
+        """Add each row's ``shard``, and its length as a share of the band's longest, its ``fill``."""
+
+        def of_band(values: list) -> Column:
+            return F.map_from_arrays(F.lit(self.numbers), F.lit(values))[F.col("band")]
+
+        first_shard = of_band(arrays.bounds_of(self.shards)[:-1].tolist())
+        shard = (first_shard + F.pmod(F.xxhash64("vec_id"), of_band(self.shards))).cast("int")
+        fill = F.nanvl(F.coalesce(F.try_divide("length", of_band(self.longest)), F.lit(1.0)), F.lit(1.0))
+        return self._banded(vectors).select(shard.alias("shard"), "vec_id", "embedding", fill.alias("fill"))
+
+    @staticmethod
+    def _banded(vectors: DataFrame) -> DataFrame:
+        squared = F.aggregate("embedding", F.lit(0.0), lambda total, value: total + F.pow(value, 2))
+        band = F.rint(F.log2("length") * _BANDS_PER_DOUBLING)
+        bounded = F.least(F.greatest(band, F.lit(-_LAST_BAND)), F.lit(_LAST_BAND))
+        return vectors.withColumn("length", F.sqrt(squared)).withColumn("band", bounded.cast("int"))
+
+
+def _usable(vectors: DataFrame) -> DataFrame:
     kind = "array<float>" if vectors.select("embedding").dtypes[0][1] == "array<float>" else "array<double>"
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast(kind))
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
-    usable = F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0)
-    return rows.where(usable).groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
+    return rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0))
+
+
+def _one_per_id(vectors: DataFrame) -> DataFrame:
+    return vectors.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
 
 
 def _each_of(count: int) -> Column:
@@ -159,17 +185,19 @@ def _on_sphere(vectors: np.ndarray, fill: np.ndarray) -> np.ndarray:
     return np.column_stack([directions * fill[:, None], np.sqrt(1 - fill**2)])
 
 
-def _with_codes(batch: pa.RecordBatch, rotation: Rotation) -> pa.RecordBatch:
-    vectors = _matrix(pa.Table.from_batches([batch]), len(rotation.axes) - 1)
-    codes = rotation.codes(_on_sphere(vectors, batch["fill"].to_numpy()))
-    packed = arrays.to_binary(codes.ravel(), np.arange(len(codes) + 1) * codes.shape[1])
-    return batch.drop_columns("fill").append_column("code", packed)
+def _with_codes(batches: Batches, rotation: Rotation) -> Batches:
+    for batch in batches:
+        vectors = _matrix(pa.Table.from_batches([batch]), len(rotation.axes) - 1)
+        codes = rotation.codes(_on_sphere(vectors, batch["fill"].to_numpy()))
+        packed = arrays.to_binary(codes.ravel(), np.arange(len(codes) + 1) * codes.shape[1])
+        yield batch.drop_columns("fill").append_column("code", packed)
 
 
 def _probe(shard: pa.Table, asked: np.ndarray, rotation: Rotation, count: int, margin: int) -> Iterable[np.ndarray]:
     codes, _ = arrays.from_binary(shard["code"].combine_chunks(), "<u2")
     index = MultiIndex(codes.reshape(len(shard), -1))
-    return (index.around_nearest(code, count, margin) for code in rotation.codes(_on_sphere(asked, np.ones(len(asked)))))
+    asked_codes = rotation.codes(_on_sphere(asked, np.ones(len(asked))))
+    return (index.around_nearest(code, count, margin) for code in asked_codes)
 
 
 def _best_in_shard(block: pa.Table, shard: pa.Table, dimensions: int, k: int, retrieve: Retrieval) -> pa.Table:

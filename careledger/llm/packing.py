@@ -47,7 +47,7 @@ def pack_documents(docs: DataFrame, encoder: DocumentEncoder, sequence_tokens: i
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
-    """One row per sequence: ``sequence_id``, ``input_ids``, ``n_tokens`` before padding, and its pieces' ``boundaries``.
+    """Per sequence: ``sequence_id``, ``input_ids``, ``n_tokens`` before padding, and its pieces' ``boundaries``.
 
     A short sequence is padded to ``sequence_tokens``, unless its length is a power of two.
     """

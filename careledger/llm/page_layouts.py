@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from careledger.llm.html_blocks import CONTENT, ZONE_WORDS
 
 _SEMANTIC_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside"}
+_PASSAGE_ODDS = {"text": 24, "heading": 4, "list": 2, "terms": 1, "quote": 2, "table": 1, "figure": 1}
 
 
 def layout_pages(count: int, seed: int = 0) -> Iterator[tuple[str, str]]:
@@ -67,7 +68,7 @@ class _Site:
         return self._zone(CONTENT, "".join(parts), self._chance.choice(["article", "article", "main"]))
 
     def _passage(self, paragraph: str) -> str:
-        kind = self._chance.choices(["text", "heading", "list", "terms", "quote", "table", "figure"], [24, 4, 2, 1, 2, 1, 1])[0]
+        (kind,) = self._chance.choices([*_PASSAGE_ODDS], [*_PASSAGE_ODDS.values()])
         several = range(self._chance.randint(2, 4))
         if kind == "heading":
             return self._kept(self._chance.choice(["h2", "h3", "h4"]), self._words(1, 8)) + self._passage(paragraph)
@@ -106,7 +107,8 @@ class _Site:
 
     def _sidebar(self) -> str:
         blurb = self._leaf(self._sentence(4, 70))
-        return self._zone("sidebar", self._heading() + self._chance.choice([blurb, self._links(8), blurb + self._links(8)]))
+        contents = self._chance.choice([blurb, self._links(8), blurb + self._links(8)])
+        return self._zone("sidebar", self._heading() + contents)
 
     def _inserts(self) -> str:
         return "".join(self._insert() for _ in range(self._chance.randint(0, 2)))

@@ -16,11 +16,10 @@ from careledger.llm.neighbours import VectorIndex
 from careledger.llm.packing import pack_documents
 from careledger.llm.quality import QualityRules
 from careledger.llm.substrings import remove_repeated_passages
-from careledger.llm.tables import SPACES, id_and_text, read_table, text_or_empty
+from careledger.llm.tables import SPACES, read_table, text_or_empty
 from careledger.llm.token_store import TokenStore
 from careledger.llm.tokenizing import DocumentEncoder, tokenizer_path
 from careledger.llm.toxicity import ToxicityTraining
-from careledger.operators.lookups import Lookup
 from careledger.sources.scratch import new_scratch_folder
 
 TRAINING_MIX = Mixture(repeating_weights([5, 2, 1]), budget_share=1.0, max_epochs=3)
@@ -54,7 +53,9 @@ def nearest_neighbours(spark: SparkSession, source: str, k: int = 20, every: int
     return VectorIndex.build(vectors).search(vectors.where(F.col("vec_id") % every == 0), k)
 
 
-def token_files(spark: SparkSession, source: str, output: str | None = None, tokenizers: str | None = None) -> DataFrame:
+def token_files(
+    spark: SparkSession, source: str, output: str | None = None, tokenizers: str | None = None
+) -> DataFrame:
     """Write all documents as token files, and report each one's place and checksum as read back from them.
 
     The ids are byte-level BPE, with id 0 after each document.
@@ -82,9 +83,8 @@ def near_duplicate_groups(spark: SparkSession, source: str, threshold: float = 0
 
 def toxicity_scores(spark: SparkSession, source: str, threshold: float = 0.3) -> DataFrame:
     """Per document, its toxicity score and verdict. A quarter is held out: the model never sees their labels."""
-    docs, held_out = id_and_text(read_table(spark, source, "documents")), _in_fold(2, of=4)
-    labels = read_table(spark, source, "labels").where(~held_out).select(F.col("doc_id").cast("long"), "toxic")
-    model = ToxicityTraining().fit(Lookup.of(labels.dropna().distinct(), ["doc_id"]).join_to_few(docs, "inner"))
+    docs, held_out = read_table(spark, source, "documents"), _in_fold(2, of=4)
+    model = ToxicityTraining().fit(docs, read_table(spark, source, "labels").where(~held_out))
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted)
 

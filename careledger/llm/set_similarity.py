@@ -97,7 +97,7 @@ class SetSimilarity:
 
         # The size of the largest set that could still be similar, before rounding.
         reach = remaining * float(1 + 1 / self.threshold) - size
-        other = F.struct(F.col("doc_id").alias("other_id"), size.alias("other_size"), remaining.alias("other_remaining"))
+        other = F.struct(*_as_other("doc_id", "size", "remaining"))
         summaries = prefixes.groupBy("element").agg(
             F.max_by(other, F.struct(remaining / size, F.bitwise_not("doc_id"))).alias("anchor"),
             F.min(size).alias("least_size"),
@@ -113,8 +113,7 @@ class SetSimilarity:
         """Each asker's pairs with sets of other components that have the same prefix element and pass all bounds."""
         parities = self.sets.select("doc_id", "parity")
         columns = ["doc_id", "size", "remaining", "component", "parity"]
-        renamed = [F.col(name).alias(f"other_{name.removeprefix('doc_')}") for name in columns]
-        askers = Lookup.of(askers.join(parities, "doc_id").select("element", *renamed), ["element"])
+        askers = Lookup.of(askers.join(parities, "doc_id").select("element", *_as_other(*columns)), ["element"])
         pairs = askers.join_to(prefixes.join(parities, "doc_id").select("element", *columns), "inner")
         # Each differing parity bit stands for at least one element that only one of the two sets has.
         unshared = F.expr(" + ".join(f"bit_count(parity[{at}] ^ other_parity[{at}])" for at in range(PARITY_WORDS)))
@@ -123,6 +122,10 @@ class SetSimilarity:
         return pairs.where((F.col("component") != F.col("other_component")) & self._may_link() & alike)
 
 
+def _as_other(*columns: str) -> list[Column]:
+    return [F.col(name).alias(f"other_{name.removeprefix('doc_')}") for name in columns]
+
+
 def _with_components(prefixes: DataFrame, roots: Lookup) -> DataFrame:
     for key, name in (("doc_id", "component"), ("other_id", "other_component")):
         joined = roots.join_to(prefixes.withColumn("node", F.col(key)), "left")

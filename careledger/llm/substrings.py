@@ -87,7 +87,7 @@ def _hash_chunks(batches: Batches, window: int, buckets: int) -> Batches:
         counted, routing = words.hashes()
         fingerprints = window_hashes(counted, positions, window)
         repeated, sent = _find_repeats(fingerprints)
-        yield _chunk_listing(chunk, docs, words, positions[repeated], buckets)
+        yield _listing(chunk, docs, words, positions[repeated], buckets)
         routes = arrays.scramble(window_hashes(routing, positions[sent], window)) % buckets
         yield _parcels(chunk, routes.astype(np.min_scalar_type(buckets)), positions[sent], fingerprints[sent])
 
@@ -98,7 +98,7 @@ def _find_repeats(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (np.bincount(codes) > 1)[codes], arrays.opens_run(np.maximum.accumulate(codes))
 
 
-def _chunk_listing(chunk: int, docs: pa.RecordBatch, words: Words, repeated: np.ndarray, buckets: int) -> pa.RecordBatch:
+def _listing(chunk: int, docs: pa.RecordBatch, words: Words, repeated: np.ndarray, buckets: int) -> pa.RecordBatch:
     listed = docs.select(["doc_id", "text_hash"]).append_column("n_words", pa.array(words.counts))
     documents = pa.StructArray.from_arrays(listed.columns, listed.schema.names)
     return pa.record_batch(

@@ -43,8 +43,8 @@ _WORDWISE_NORMALIZERS = [
 # Latin letters, perhaps after a space. Those steps leave such a piece in one part, and change at most its case.
 _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 # Byte-level BPE spells a visible Latin-1 byte as itself, and the others as the characters from U+0100 on.
-_INVISIBLE_BYTES = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
-_BYTE_SYMBOLS = "".join(chr(256 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte) for byte in range(256))
+_INVISIBLE = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+_BYTE_SYMBOLS = "".join(chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:

@@ -10,7 +10,7 @@ others share the zero vector, which keeps a small training set from being learne
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -22,8 +22,10 @@ from careledger.llm import arrays
 from careledger.llm.character_grams import Bags, Characters
 from careledger.llm.learning import Adam, softmax
 from careledger.llm.sampling import LabelledSample
-from careledger.llm.tables import id_and_text, spread, text_or_empty
+from careledger.llm.tables import id_and_text, spread, uniform_draw
 from careledger.llm.tasks import map_slices
+from careledger.operators.lookups import Lookup
+from careledger.sources.scratch import materialize
 
 _ORDERS = range(3, 7)
 _HASH_BITS = 22
@@ -49,13 +51,21 @@ class ToxicityTraining:
     dropout: float = 0.5
     seed: int = 0
 
-    def fit(self, labelled: DataFrame) -> ToxicityModel:
-        """Learn from ``text`` and ``toxic``. A null label is skipped, and any but 0 is toxic.
+    def fit(self, docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+        """Learn from documents, and ``labels`` of ``doc_id`` and ``toxic``. Any label but 0 is toxic.
 
-        Without examples of both classes, the model gives every text the toxic share of the labelled rows, or else 0.
+        A row with a null is skipped, and a repeated one counts once. Without examples of both classes, the model gives
+        every text the toxic share of the labels, or else 0.
         """
-        rows = labelled.select(text_or_empty().alias("text"), (F.col("toxic").cast("long") != 0).alias("label"))
-        return self.fit_sample(LabelledSample.draw(rows.dropna(), self.sample_rows, self.sample_bytes, self.seed))
+        label = (F.col("toxic").cast("long") != 0).alias("label")
+        labels = labels.select(F.col("doc_id").cast("long"), label).dropna().distinct()
+        counts = dict(labels.groupBy("label").count().collect())
+        # The labels are thinned out first, so that no text has to be shuffled to meet them.
+        population = F.when(F.col("label"), counts.get(True, 0)).otherwise(counts.get(False, 0))
+        chosen = Lookup.of(labels.where(uniform_draw(self.seed, "doc_id") * population < self.sample_rows), ["doc_id"])
+        rows = chosen.join_to_few(id_and_text(docs), "inner")
+        sample = LabelledSample.draw(materialize(rows), self.sample_rows, self.sample_bytes, self.seed)
+        return self.fit_sample(replace(sample, populations=np.array([counts[own] for own in sample.labels])))
 
     def fit_sample(self, sample: LabelledSample) -> ToxicityModel:
         """Learn from a sample whose labels are ``False`` and ``True``."""

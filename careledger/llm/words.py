@@ -26,7 +26,7 @@ def locate_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
 
 @dataclass(frozen=True)
 class Words:
-    """Text ``i`` consists of ``vocabulary[codes[bounds[i]:bounds[i + 1]]]``. Work per word is done per distinct word."""
+    """Text ``i`` is ``vocabulary[codes[bounds[i]:bounds[i + 1]]]``, so work on a word is done once per batch."""
 
     vocabulary: pa.Array
     codes: np.ndarray

@@ -21,7 +21,7 @@ from careledger.llm.tokenizing import tokenizer_path
 DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()})
 # Names that the operators use for columns of their own.
 CLASHING_COLUMNS = "row text_hash spans root size draw kept n_words weight ids score label part _words".split()
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "É é x y\x1cz\x85 😀 日本語\x00", "a\n\nb\r\na\n a\na\n"]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "É é\u00a0x\u2003y\x1cz\x85 😀 日本語\x00", "a\n\nb\r\na\n a\na\n"]
 
 
 def prose(seed: object, n_words: int) -> str:

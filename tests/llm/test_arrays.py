@@ -16,7 +16,7 @@ from careledger.llm.words import Words, window_hashes
 from tests.llm.corpora import words_of
 
 quickly = settings(max_examples=100, deadline=None, derandomize=True, database=None)
-texts = st.lists(st.none() | st.text("ab é\n\t\x0b\x1c 😀", max_size=30), min_size=1)
+texts = st.lists(st.none() | st.text("ab é\n\t\x0b\x1c\u00a0😀", max_size=30), min_size=1)
 
 
 @quickly
@@ -40,17 +40,19 @@ def test_words_are_split_at_ascii_white_space_and_between_texts(texts):
 def test_windows_have_the_same_hash_exactly_if_they_have_the_same_words(letters, width):
     words = Words.of(pa.array([" ".join(letters)]))
     starts = words.window_starts(width)
-    hashes, windows = window_hashes(words.hashes()[0], starts, width), [tuple(letters[at : at + width]) for at in starts]
+    hashes = window_hashes(words.hashes()[0], starts, width)
+    windows = [tuple(letters[at : at + width]) for at in starts]
     assert len(set(hashes)) == len(set(windows)) == len(set(zip(hashes, windows)))
 
 
 def test_slices_are_bounded_but_never_cut_a_row():
     batch = pa.record_batch({"text": ["aaaa", None, "bb", "c" * 50, "", "dd"]})
-    assert [part["text"].to_pylist() for part in slices([batch], max_bytes=6)] == [["aaaa", None, "bb"], ["c" * 50], ["", "dd"]]
+    parts = [part["text"].to_pylist() for part in slices([batch], max_bytes=6)]
+    assert parts == [["aaaa", None, "bb"], ["c" * 50], ["", "dd"]]
 
 
 def test_character_grams_stay_within_words_and_ignore_case_and_composition():
-    characters = Characters.of(pa.array(["Café, ok", "", "12 ́", "café OK!"]))
+    characters = Characters.of(pa.array(["Café, ok", "", "12 \u0301", "cafe\u0301 OK!"]))
     assert characters.has_letter.tolist() == [True, False, False, True]
     for (buckets, bounds), count in zip(characters.grams(range(1, 8), 22), (6, 8, 6, 4, 2, 1, 0), strict=True):
         assert np.diff(bounds)[[0, 1, 3]].tolist() == [count, 0, count]

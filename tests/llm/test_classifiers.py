@@ -40,9 +40,10 @@ def test_misspelt_insults_are_caught_and_odd_texts_are_scored(spark):
         return edited(prose(seed, 150), (20, 70, 140), insult)
 
     texts = [(insulting(seed, INSULTS[seed % 3]), "1") for seed in range(45)]
-    texts += [*((prose(seed, 150), "0") for seed in range(45, 300)), (None, "0"), (insulting("unlabelled", " zzyzx"), None)]
+    texts += [(prose(seed, 150), "0") for seed in range(45, 300)]
+    texts += [(None, "0"), (insulting("unlabelled", " zzyzx"), None)]
     labelled = documents(spark, [(doc, *row) for doc, row in enumerate(texts)]).withColumnRenamed("lang", "toxic")
-    model = ToxicityTraining().fit(labelled)
+    model = ToxicityTraining().fit(labelled, labelled)
 
     toxic = [insulting("new", word) for word in (" Grawlpox!", " grawllpox", " fuzzwhipy", " chyzwigs")]
     toxic.append(" ".join([prose("long", 100_000), *[insulting("end", INSULTS[0] * 8)] * 200]))
@@ -56,8 +57,9 @@ def test_misspelt_insults_are_caught_and_odd_texts_are_scored(spark):
 
 @pytest.mark.parametrize(("labels", "score"), [([], 0), (["1", "1"], 1), (["0", "1", "0", "0"], 0.25)])
 def test_with_nothing_to_learn_from_the_score_is_the_share_of_toxic_rows(spark, labels, score):
-    labelled = documents(spark, [(1, "", label) for label in labels]).withColumnRenamed("lang", "toxic")
-    assert ToxicityTraining().fit(labelled).probabilities(pa.array(["", "a text"])) == pytest.approx(score, abs=0.02)
+    labelled = documents(spark, [(doc, "", label) for doc, label in enumerate(labels)])
+    model = ToxicityTraining().fit(labelled, labelled.withColumnRenamed("lang", "toxic"))
+    assert model.probabilities(pa.array(["", "a text"])) == pytest.approx(score, abs=0.02)
 
 
 def test_languages_are_told_apart_with_sparse_weights_and_honest_scores(spark):
@@ -74,7 +76,7 @@ def test_languages_are_told_apart_with_sparse_weights_and_honest_scores(spark):
     assert scores.mean() == pytest.approx(accuracy, abs=0.06)
 
     mostly_second = f"{phrase('aa', 0, 20)} {phrase('ru', 0, 100_000)}"
-    texts = [(1, phrase("aa", -1, 30).upper()), (1, mostly_second), (None, None), (2, ""), (3, "12 + 3 😀 ́")]
+    texts = [(1, phrase("aa", -1, 30).upper()), (1, mostly_second), (None, None), (2, ""), (3, "12 + 3 😀 \u0301")]
     predicted = model.predict(documents(spark, texts)).withColumn("score", F.round("score"))
     expected = [(1, "aa", 1), (1, "ru", 1), (None, "und", 0), (2, "und", 0), (3, "und", 0)]
     assert rows_of(predicted, "doc_id", "lang_pred", "score") == Counter(expected)

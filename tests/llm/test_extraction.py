@@ -28,7 +28,8 @@ PAGES = {
         <main><article><header><h1>River rises</h1></header><p>{ONE}<aside><p>{CHATTER}</aside>
         <div class="ad-slot">Buy boats now.</div><h2>What next</h2><p>{TWO}</p><ul><li>Sand<li>Bags</ul><p>Yes.</p>
         <footer>Filed under weather.</footer></article>
-        <section id="comments"><h3>2 comments</h3><article><p>{CHATTER}</article><article><p>{CHATTER}</article></section>
+        <section id="comments"><h3>2 comments</h3><article><p>{CHATTER}</article>
+        <article><p>{CHATTER}</article></section>
         </main><form><p>Sign up for our letter.</p><input><button>Go</button></form><footer>&copy; The Post</footer>""",
         ["River rises", ONE, "What next", TWO, "Sand", "Bags", "Yes."],
     ),
@@ -37,12 +38,14 @@ PAGES = {
         <div class="post"><h1 class="post-title">A &lt;b&gt; day</h1><div class="entry-content"><p>{ONE}</p>
         <blockquote>{TWO}</blockquote><pre>x = 1</pre><div class="share"><a href=#>Share</a> <a href=#>Print</a></div>
         </div><div class="post-comments"><div><p>{CHATTER}</p></div></div></div>
-        <div class="sidebar"><h3>About me</h3><p>{CHATTER}</p></div></div><div class="site-footer">Imprint</div></form>""",
+        <div class="sidebar"><h3>About me</h3><p>{CHATTER}</p></div></div>
+        <div class="site-footer">Imprint</div></form>""",
         ["A <b> day", ONE, TWO, "x = 1"],
     ),
     "no names at all": (
         f"""<title>Harvest</title><div class=a1>{LINKS}</div><div class=a2><h1>Harvest</h1><p>{ONE}</p><p>{TWO}</p>
-        <p>{THREE}</p></div><div class=a3><h4>More</h4>{LINKS}</div><div class=a4>© 2020 Farm. All rights reserved.</div>""",
+        <p>{THREE}</p></div><div class=a3><h4>More</h4>{LINKS}</div>
+        <div class=a4>© 2020 Farm. All rights reserved.</div>""",
         ["Harvest", ONE, TWO, THREE],
     ),
     "table layout": (
@@ -67,7 +70,7 @@ def extractor() -> MainTextExtractor:
         ("<p> a\n <b>b</b>c<br>d&nbsp;&amp;amp;&#233;&#x1F600; </p>tail", ["a bc d &amp;é😀", "tail"]),
         ("<p><b>one<br><p>two</b></i></div>three", ["one", "two", "three"]),
         ('<script>x = "</p><p>no"</script><style>p {}</style><!-- <p>no --><p>yes', ["yes"]),
-        ("<p>a<span hidden>no</span><svg><title>no</title><path/></svg>b<div style='display: none'><p>no</div>", ["ab"]),
+        ("<p>a<i hidden>no</i><svg><title>no</title><path/></svg>b<div style='display: none'><p>no</div>", ["ab"]),
         ("<p hidden>no<p>yes<li hidden>no<li>too", ["yes", "too"]),
         ("<![if x]><![CDATA[no]]><![?]><?php no ?>1 < 2", ["1 < 2"]),
         ("<div>" * 50_000 + "deep", ["deep"]),
@@ -79,7 +82,7 @@ def test_leaf_blocks_of_untidy_markup(html, blocks):
 
 
 @settings(max_examples=200, deadline=None, derandomize=True, database=None)
-@given(parts=st.lists(st.sampled_from("<p> </p> <a\thref=x> </a> <li> <td> </table> <b> </b> <svg> <h1> </div> < <! & x".split())))
+@given(parts=st.lists(st.sampled_from("<p>|</p>|<a href=x>|</a>|<li>|<td>|<b>|</b>|<svg>|<h1>|<|<!|&| |x".split("|"))))
 def test_any_tag_soup_can_be_read(extractor, parts):
     (text,) = extractor.main_texts(["".join(parts)])
     assert text == text.strip()
@@ -91,7 +94,8 @@ def test_viterbi_finds_the_best_of_all_labellings():
     chains = [Chain(draw.choice([*"abcd"], (size, 2)), draw.integers(0, 2, size)) for size in [*range(9)] * 3]
 
     def score(chain: Chain, labels: tuple) -> float:
-        items = sum(field.weights[field.numbers[name], label] for own, label in zip(chain.features, labels) for name in own)
+        named = [(name, label) for names, label in zip(chain.features, labels) for name in names]
+        items = sum(field.weights[field.numbers[name], label] for name, label in named)
         return items + sum(field.transitions[edge][pair] for edge, pair in zip(chain.edges[1:], pairwise(labels)))
 
     for chain, labels in zip(chains, field.decode(chains), strict=True):

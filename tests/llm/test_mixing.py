@@ -14,9 +14,10 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose, rows_of, words_of
 @pytest.fixture(scope="module")
 def rows() -> list[tuple]:
     draw = random.Random(0)
-    sizes = {"B": [10] * 5, "a": [50] * 12, "b": [draw.randint(1, 99) for _ in range(300)], "é": [5000, 20], None: [25] * 80}
+    varied = [draw.randint(1, 99) for _ in range(300)]
+    sizes = {"B": [10] * 5, "a": [50] * 12, "b": varied, "é": [5000, 20], None: [25] * 80}
     texts = [(prose((source, at), size), source) for source, own in sizes.items() for at, size in enumerate(own)]
-    texts += [*((text, "b") for text in ODD_TEXTS), (None, "￿"), ("", "😀")]
+    texts += [*((text, "b") for text in ODD_TEXTS), (None, "\uffff"), ("", "😀")]
     named = [(doc, text, None, source) for doc, (text, source) in enumerate(texts)]
     return [*named, named[20], (None, "no id", None, "b")]
 
@@ -24,7 +25,7 @@ def rows() -> list[tuple]:
 def test_targets_and_words_taken(spark, crowded_spark, rows):
     mixture = Mixture(repeating_weights([5, 2, 1]))
     plan = mixture.plan(documents(spark, rows)).collect()
-    assert Counter((row.doc_id, row.size) for row in plan) == Counter((doc, len(words_of(text))) for doc, text, *_ in rows)
+    assert Counter((row.doc_id, row.size) for row in plan) == Counter((row[0], len(words_of(row[1]))) for row in rows)
 
     # Three sources stop at three epochs, and two have no words. The other two share the rest by 1 to 5.
     rest = sum(row.size for row in plan) - 150 - 1800 - 6000
@@ -43,7 +44,7 @@ def test_targets_and_words_taken(spark, crowded_spark, rows):
 
 
 def test_an_excess_is_reshared_until_no_source_is_above_its_cap(spark):
-    sources = spark.sql("FROM VALUES (1, 10, 5D), (2, 100, 2D), (3, 890, 1D), (4, 0, 0D) AS t(source, source_size, weight)")
+    sources = spark.sql("VALUES (1, 10, 5D), (2, 100, 2D), (3, 890, 1D), (4, 0, 0D) AS t(source, source_size, weight)")
     assert rows_of(water_fill(sources, 1.0, 3), "source", "target") == Counter([(1, 30), (2, 300), (3, 670), (4, 0)])
     assert rows_of(water_fill(sources, 9.0, 3), "source", "target") == Counter([(1, 30), (2, 300), (3, 2670), (4, 0)])
 

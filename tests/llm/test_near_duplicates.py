@@ -17,7 +17,7 @@ from tests.llm.corpora import ODD_TEXTS, documents, edited, lowest_similar, pros
 
 def tangled_texts() -> dict[int, str | None]:
     draw = random.Random(0)
-    chain, exact, central, absent, passage = (prose(name, 200) for name in ("chain", "exact", "central", "absent", "passage"))
+    chain, exact, central, absent, passage = (prose(name, 200) for name in "chain exact central absent passage".split())
     boundary = prose("boundary", 104).split()
     texts = [
         *ODD_TEXTS * 2,

@@ -35,7 +35,8 @@ def test_statistics_equal_counting_by_hand(spark):
     scraps = ["".join(draw.choices(["a ", "b ", "É#", "\n", "\t", "<😀>"], k=draw.randrange(60))) for _ in range(200)]
     texts = [*ODD_TEXTS, "a b", "a a a", "a a a a", f"{prose('long', 150_000)}\n" * 2, *scraps]
     counted = text_statistics(id_and_text(documents(spark, [*enumerate(texts)])))
-    assert rows_of(counted, *counted.columns) == Counter((doc, *statistics_of(text or "")) for doc, text in enumerate(texts))
+    expected = Counter((doc, *statistics_of(text or "")) for doc, text in enumerate(texts))
+    assert rows_of(counted, *counted.columns) == expected
 
 
 def test_the_estimate_ignores_a_fifth_of_outliers_and_sees_correlation(crowded_spark):
@@ -77,8 +78,9 @@ def test_what_is_junk_depends_on_the_source(spark):
         (prose("rare source", 80), "en", "letters"),
         (prose("rare language", 80), None, "books"),
     ]
-    outliers = [(code("a"), "en", "books"), (prose("b", 80).upper(), "en", "books"), (code("c"), None, "en")]
-    failing = [(text, "en", "books") for text in (*ODD_TEXTS, prose("short", 49), f"{prose('d', 26)} " * 2 + prose("e", 51))]
+    shouted, repetitive = prose("b", 80).upper(), f"{prose('d', 26)} " * 2 + prose("e", 51)
+    outliers = [(code("a"), "en", "books"), (shouted, "en", "books"), (shouted, None, "en")]
+    failing = [(text, "en", "books") for text in (*ODD_TEXTS, prose("short", 49), repetitive)]
     rows = [(doc, *row) for doc, row in enumerate([*kept, *outliers, *failing])]
     docs = documents(spark, [*rows, rows[0], (None, *kept[1]), (None, *failing[0]), (1, *failing[0])])
 

@@ -25,7 +25,10 @@ def labelled(sample) -> pd.DataFrame:
 
 @pytest.mark.parametrize(
     ("query", "sql"),
-    [(queries.substring_dedup, plain_sql.KEPT_WORDS_SQL), (queries.near_duplicate_groups, plain_sql.NEAR_DUPLICATE_GROUPS_SQL)],
+    [
+        (queries.substring_dedup, plain_sql.KEPT_WORDS_SQL),
+        (queries.near_duplicate_groups, plain_sql.NEAR_DUPLICATE_GROUPS_SQL),
+    ],
     ids=["passages", "groups"],
 )
 def test_deduplication_matches_its_sql(spark, sample, labelled, query, sql):
@@ -63,7 +66,8 @@ def test_packed_pieces_hold_the_librarys_ids(spark, sample, labelled):
     pieces = queries.packed_pieces(spark, sample).collect()
     assert all(zlib.crc32(ids[piece.doc_id][piece.start :][: piece.length]) == piece.ids_crc32 for piece in pieces)
     total = sum(map(len, ids.values()))
-    assert (sum(piece.length for piece in pieces), max(piece.sequence_id for piece in pieces)) == (total, (total - 1) // 2048)
+    assert sum(piece.length for piece in pieces) == total
+    assert max(piece.sequence_id for piece in pieces) == (total - 1) // 2048
 
 
 def test_toxicity_of_held_out_documents(spark, sample, labelled):

@@ -25,7 +25,8 @@ def test_removed_words_are_those_of_repeated_windows(crowded_spark, monkeypatch)
         f"{prose('long', 400_000)} {everywhere}",
     ]
     repeated_row = (7000, prose("row", 40))
-    rows = [*enumerate(texts, -3), repeated_row, repeated_row, (7000, prose("other", 40)), (None, everywhere), (None, "a")]
+    odd_ids = [repeated_row, repeated_row, (7000, prose("other", 40)), (None, everywhere), (None, "a")]
+    rows = [*enumerate(texts, -3), *odd_ids]
     cleaned = remove_repeated_passages(documents(crowded_spark, rows))
 
     expected = Counter()

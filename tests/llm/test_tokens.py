@@ -22,7 +22,9 @@ from careledger.llm.tokenizing import DocumentEncoder, tokenizer_path
 from tests.llm.corpora import ODD_TEXTS, documents, library_ids, prose, rows_of
 
 BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
-FRAGMENTS = [*"ab AZ09 \n\n\t\r.,'|<>_`[@", *"éΣİß日́ \u0085 　😀", "'s", "'ll", " the", "<|endoftext|>"]
+ASCII_FRAGMENTS = [*"ab AZ09 \n\n\t\r.,'|<>_`[@", "'s", "'ll", " the", "<|endoftext|>"]
+OTHER_FRAGMENTS = [*"éÉàíÿ×Σİß日😀\u0301\u00a0\u0085\u2003\u3000"]
+tricky_texts = st.lists(st.sampled_from(ASCII_FRAGMENTS + OTHER_FRAGMENTS), min_size=40).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +35,8 @@ def encoders() -> dict[str, DocumentEncoder]:
 @pytest.fixture(scope="module")
 def rows() -> list[tuple]:
     texts = [*ODD_TEXTS, prose("long", 30_000), *(prose(seed, 7 * seed) for seed in range(60))]
-    return [*((37 * at % 101 - 50, text) for at, text in enumerate(texts)), (2**62, "b"), (2**62, "a"), (2**62, "a"), (None, "c")]
+    odd_ids = [(2**62, "b"), (2**62, "a"), (2**62, "a"), (None, "c")]
+    return [*((37 * at % 101 - 50, text) for at, text in enumerate(texts)), *odd_ids]
 
 
 def encoded(encoder: DocumentEncoder, texts: list) -> list[list[int]]:
@@ -47,7 +50,7 @@ def unpacked(ids: bytes) -> list[int]:
 
 @pytest.mark.parametrize("name", [BYTES, WORDS])
 @settings(max_examples=150, deadline=None, derandomize=True, database=None)
-@given(texts=st.lists(st.none() | st.text() | st.lists(st.sampled_from(FRAGMENTS), min_size=40).map("".join), min_size=1))
+@given(texts=st.lists(st.none() | st.text() | tricky_texts, min_size=1))
 def test_encoding_piece_by_piece_gives_the_librarys_ids(encoders, name, texts):
     assert encoded(encoders[name], texts) == [library_ids(name, text, 1) for text in texts]
 
