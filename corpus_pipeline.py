@@ -31,7 +31,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages of 35 words or more that occur twice, and update ``n_chars``. A document that loses all goes."""
-    cleaned = remove_repeated_passages(docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row")))
+    rest_of_row = F.struct("*").withField("text", F.lit("")).alias("row")
+    cleaned = remove_repeated_passages(docs.select("doc_id", "text", rest_of_row))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length("text").cast("long"))
