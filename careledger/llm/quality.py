@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from careledger.functions.logic import any_of
 from careledger.llm.robust_covariance import RobustCovariance, chi_squared_quantile
 from careledger.llm.tables import WORD, id_and_text, spread, text_or_empty
 from careledger.operators.lookups import Lookup
@@ -39,25 +40,14 @@ def text_statistics(texts: DataFrame) -> DataFrame:
     ``n_lines``: lines with a word; ``n_dup_lines``: those equal to an earlier one. ``n_repeat_words``: words in any
     three-word window that occurs twice or more. ``n_capitals``: upper-case letters.
     """
-    others = [name for name in texts.columns if name != "text"]
-    words, lines, windows, starts = (F.col(name) for name in ("_words", "_lines", "_windows", "_starts"))
-    n_windows = F.greatest(F.size(words) - 2, F.lit(0))
-
-    def window(word: Column, at: Column) -> Column:
-        return F.struct(F.concat_ws(" ", word, words[at + 1], words[at + 2]).alias("words"), at.alias("start"))
-
-    def has_twin(own: Column, at: Column) -> Column:
-        return (own["words"] == F.get(windows, at - 1)["words"]) | (own["words"] == F.get(windows, at + 1)["words"])
-
+    words, lines = F.col("_words"), F.col("_lines")
     split = texts.withColumns(
         {
             "_words": F.regexp_extract_all("text", F.lit(WORD), 0),
             "_lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
         }
     )
-    ordered = split.withColumn("_windows", F.sort_array(F.transform(F.slice(words, 1, n_windows), window)))
-    repeated = ordered.withColumn("_starts", F.filter(windows, has_twin)["start"])
-    covered = F.array_distinct(F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2))))
+    covered = F.array_distinct(F.flatten(F.transform("_starts", lambda at: F.array(at, at + 1, at + 2))))
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
@@ -67,7 +57,8 @@ def text_statistics(texts: DataFrame) -> DataFrame:
         "n_lines": F.size(lines),
         "n_capitals": F.regexp_count("text", F.lit(r"\p{Lu}")),
     }
-    return repeated.select(*others, *(counts[name].cast("long").alias(name) for name in _COUNTS))
+    counted = (counts[name].cast("long").alias(name) for name in _COUNTS)
+    return _with_repeated_windows(split, words, "_starts").select(*texts.drop("text").columns, *counted)
 
 
 @dataclass(frozen=True)
@@ -122,6 +113,36 @@ class QualityRules:
         return rows.withColumns({"kept": ~F.col("base_failed") & ~outlier, "distance": F.sqrt("squared")})
 
 
+def _with_repeated_windows(rows: DataFrame, words: Column, name: str) -> DataFrame:
+    """Add the starts of the three-word windows that occur twice or more in their row.
+
+    Sorting numbers is far cheaper than sorting texts. So all windows are sorted as 32 bits of hash followed by their
+    start, and only those next to an equal hash are then spelt out, sorted again and compared exactly.
+    """
+    keys, suspects = F.col("_keys"), F.col("_suspects")
+
+    def key(word: Column, at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(F.concat_ws(" ", word, words[at + 1], words[at + 2])), 32) + at
+
+    def has_equal_hash(own: Column, at: Column) -> Column:
+        return any_of(F.shiftright(own.bitwiseXOR(F.get(keys, at + step)), 32) == 0 for step in (-1, 1))
+
+    def spelt_out(own: Column) -> Column:
+        start = own.bitwiseAND(2**31 - 1).cast("int")
+        window = F.concat_ws(" ", words[start], words[start + 1], words[start + 2])
+        return F.struct(window.alias("words"), start.alias("start"))
+
+    def has_twin(own: Column, at: Column) -> Column:
+        return any_of(own["words"] == F.get(suspects, at + step)["words"] for step in (-1, 1))
+
+    first_words = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
+    return (
+        rows.withColumn("_keys", F.sort_array(F.transform(first_words, key)))
+        .withColumn("_suspects", F.sort_array(F.transform(F.filter(keys, has_equal_hash), spelt_out)))
+        .withColumn(name, F.filter(suspects, has_twin)["start"])
+    )
+
+
 def _cohorts() -> Column:
     """A hash for each of the row's cohorts. Spark's hash skips nulls, so their places are hashed too."""
     hashes = []
