@@ -5,39 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careledger.operators.grouping import union_all
-from careledger.operators.skew import lookup_join
+from careledger.operators.grouping import duplicate_groups
+from careledger.operators.lookups import Lookup
 from careledger.sources.scratch import materialize
 
-# A value that more records share than this says little on its own.
-MAX_BLOCK_RECORDS = 20
+# A task pairs about this many records with as many others.
+RECORDS_PER_SLICE = 1000
 
 
-def candidate_pairs(
-    entries: DataFrame, refinements: list[str], max_block_records: int = MAX_BLOCK_RECORDS
-) -> DataFrame:
-    """Pair the records that share a block, splitting crowded blocks until they are small (dynamic blocking).
+def block_pairs(entries: DataFrame, records_per_slice: int = RECORDS_PER_SLICE) -> DataFrame:
+    """From one row per ``id`` and ``block``, each ``id`` and higher ``other_id`` once per block that they share.
 
-    ``entries`` has one row per ``id``, ``rule`` and ``block``. A crowded block is split by the first column of
-    ``refinements``, its crowded parts by the next, and so on. The last must stand for everything that is compared, so
-    that records still crowded after it are interchangeable: pairing each with the lowest then links them all.
-
-    Returns ``id``, a higher ``other_id`` and the ``rule`` that brought them together.
+    Whether two records are paired depends on their own blocks alone, never on how many others are in them. Blocks
+    should therefore be made of several values, enough to all but identify a person. One that is large all the same is
+    cut into slices, and every two slices meet in a task of their own.
     """
-    pairs = []
-    for refinement in (None, *refinements):
-        if refinement:
-            entries = entries.withColumn("block", F.xxhash64("block", refinement))
-        blocks = entries.groupBy("block").agg(F.count("*").alias("n_records"), F.min("id").alias("lowest_id"))
-        sized = materialize(lookup_join(entries, blocks.where(F.col("n_records") > 1), ["block"], "inner"))
-        small = sized.where(F.col("n_records") <= max_block_records).select("block", "rule", "id")
-        partners = small.select("block", F.col("id").alias("other_id"))
-        pairs.append(small.join(partners, "block").select("id", "other_id", "rule"))
-
-        crowded = sized.where(F.col("n_records") > max_block_records)
-        if crowded.isEmpty():
-            break
-        entries = crowded.drop("n_records", "lowest_id")
-    else:
-        pairs.append(crowded.select(F.col("lowest_id").alias("id"), F.col("id").alias("other_id"), "rule"))
-    return union_all(pairs).where(F.col("id") < F.col("other_id"))
+    sized = Lookup.of(duplicate_groups(entries, ["block"]), ["block"]).join_to_few(entries, "inner")
+    last_slice = F.ceil(F.col("group_size") / records_per_slice) - 1
+    own_slice = F.pmod(F.xxhash64("id"), last_slice + 1)
+    sliced = materialize(sized.select("block", "id", own_slice, F.explode(F.sequence(F.lit(0), last_slice))))
+    rows, columns = sliced.toDF("block", "id", "row", "column"), sliced.toDF("block", "other_id", "column", "row")
+    pairs = rows.join(columns, ["block", "row", "column"])
+    return pairs.where(F.col("id") < F.col("other_id")).select("id", "other_id")

@@ -9,7 +9,8 @@ from careledger.cohorts.demographics import live_patients, patient_numbers, phon
 from careledger.functions.text import digits, is_real_number
 from careledger.operators.components import connected_components, links_by_shared_key
 from careledger.operators.grouping import stack_tables
-from careledger.operators.skew import lookup_join
+from careledger.operators.lookups import Lookup
+from careledger.operators.skew import NO_HOT_KEYS, lookup_join
 from careledger.sources.database import Database, Source, open_database
 from careledger.sources.delivery import deliver
 from careledger.sources.parallel import for_each
@@ -59,7 +60,8 @@ def merge_duplicate_patients(spark: SparkSession, source: Source, output: str |
     same_person = connected_components(links_by_shared_key(traits, "patient_id", ["identifier", "birthdate"]))
     with deliver(db, _MERGE_TABLES, output, "merge_duplicate_patients") as delivery:
         merged = delivery.write("merged_patients", same_person.toDF("patient_id", "survivor_id"))
-        for_each(spark, (*EVENT_TABLES, "patient"), lambda name: delivery.write(name, _merged_table(db, name, merged)))
+        moves = Lookup.stored(merged, ["patient_id"])
+        for_each(spark, (*EVENT_TABLES, "patient"), lambda name: delivery.write(name, _merged_table(db, name, moves)))
 
     owners = {name: db.table(name).select(F.col(owner).alias("patient_id")) for name, owner in EVENT_TABLES.items()}
     rows_held = (
@@ -81,11 +83,11 @@ def real_phones(db: Database) -> DataFrame:
     return phones(db).where(is_real_number("phone")).withColumn("phone", digits("phone"))
 
 
-def _merged_table(db: Database, name: str, merged: DataFrame) -> DataFrame:
+def _merged_table(db: Database, name: str, moves: Lookup) -> DataFrame:
     rows, survivor = db.table(name), F.col("survivor_id")
     if name == "patient":
         voided = F.when(survivor.isNotNull(), 1).otherwise(F.col("voided"))
-        return rows.join(merged, "patient_id", "left").withColumn("voided", voided).select(*rows.columns)
+        return moves.join_to_few(rows, "left", hot=NO_HOT_KEYS).withColumn("voided", voided).select(*rows.columns)
     owner = EVENT_TABLES[name]
-    joined = lookup_join(rows, merged.withColumnRenamed("patient_id", owner), [owner], "left")
+    joined = moves.keyed_as(owner).join_to_few(rows, "left")
     return joined.withColumn(owner, F.coalesce(survivor, owner)).select(*rows.columns)

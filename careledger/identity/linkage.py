@@ -3,40 +3,25 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careledger.cohorts.demographics import NAME_COLUMNS, PROFILE_TABLES, first_addresses, first_names, live_patients
-from careledger.functions.logic import all_present
-from careledger.functions.text import plain_letters, sex
-from careledger.identity.candidates import candidate_pairs
-from careledger.identity.clusters import real_numbers, real_phones
-from careledger.identity.mixture import CLOSE, DIFFERENT, MISSING, SAME, Rule, fit_linkage_model
+from careledger.cohorts.demographics import PROFILE_TABLES
+from careledger.identity.comparison import FIELDS, compared_pairs
+from careledger.identity.mixture import Acquaintance, fit_linkage_model
 from careledger.operators.components import connected_components
-from careledger.operators.grouping import stack_tables
-from careledger.sources.database import Database, Source, open_database
+from careledger.operators.lookups import Lookup
+from careledger.sources.database import Source, open_database
 from careledger.sources.delivery import deliver
 from careledger.sources.scratch import materialize
 
 _TABLES = (*PROFILE_TABLES, "person_attribute")
 
-# A record has one value of each detail, and any number of contacts.
-_DETAILS = (*NAME_COLUMNS, "birthdate", "sex", "district", "neighbourhood")
-_CONTACTS = ("number", "phone")
-_FIELDS = (*_DETAILS, *_CONTACTS)
-
-# Even with a slip in each name, a true pair seldom misses all of these. Relatives and neighbours share phones.
-_RULES = {
-    "number": Rule(("number",), related=("district",)),
-    "phone": Rule(("phone",), related=("family_name", "district", "neighbourhood")),
-    "names": Rule(("given_name", "family_name"), related=("sex",)),
-    "birth_and_given_name": Rule(("birthdate", "given_name"), related=("sex",)),
-    "birth_and_family_name": Rule(("birthdate", "family_name")),
-    "birth_and_initials": Rule(("birthdate", "sex"), hints=("initials",)),
-    "birth_and_endings": Rule(("birthdate", "sex"), hints=("endings",)),
-}
-# Pairs made by hashing ids, which show how often strangers agree.
-_RANDOM = "random"
+# A clinic gives one number to two of its patients by mistake, and relatives and neighbours share phones.
+_ACQUAINTANCES = (
+    Acquaintance("number", related=("district",)),
+    Acquaintance("phone", related=("family_name", "district", "neighbourhood")),
+)
 
 _WEIGHTS_SCHEMA = "field string, outcome string, same_person double, strangers double, weight double"
 
@@ -46,29 +31,25 @@ def learned_record_linkage(
 ) -> DataFrame:
     """Find the pairs of live records that are one person, from names, birth date, sex, address, phones and numbers.
 
-    How much each agreement counts is learned from the records themselves. So a shared patient number does not link
-    two people who differ in all else, and a misspelt name does not hide a match. Nothing is merged.
+    How much each agreement counts is learned from the records themselves, and a common value counts less than a rare
+    one. So a shared patient number does not link two people who differ in all else, and a misspelt name does not hide
+    a match. Nothing is merged.
 
     Writes the learned ``match_weights`` and the ``links``, which it returns: both ids, the probability, and
     ``person_id``, the lowest id among all records that are linked directly or through others.
     """
     db = open_database(spark, source, *_TABLES)
-    contacts = _contacts(db)
-    records = materialize(_records(db, contacts))
-    pairs = candidate_pairs(materialize(_blocks(records, contacts)), ["birth_year", "birthdate", "all_details"])
-    compared = materialize(_compare(pairs, records))
-
-    counts = compared.groupBy(*_FIELDS).agg(
+    compared, pattern = materialize(compared_pairs(db)), [*FIELDS, "rarity"]
+    counts = compared.groupBy(*pattern).agg(
         F.count_if("is_candidate").alias("n_candidates"), F.count_if("is_random").alias("n_random")
     )
-    # Nine fields with four outcomes each bound what is fetched here.
-    patterns = counts.toArrow().to_pandas().sort_values(list(_FIELDS), ignore_index=True)
-    model = fit_linkage_model(patterns, _FIELDS, list(_RULES.values()))
-    scores = spark.createDataFrame(pa.table(patterns.assign(probability=model.pattern_probability)))
-    links = (
-        compared.where("is_candidate")
-        .join(scores.where(F.col("probability") >= min_probability), list(_FIELDS))
-        .select(F.col("id").alias("patient_id"), F.col("other_id").alias("other_patient_id"), "probability")
+    # Nine fields with four outcomes each, and a rarity in whole bits, bound what is fetched here.
+    patterns = counts.toArrow().to_pandas().sort_values(pattern, ignore_index=True)
+    model = fit_linkage_model(patterns, FIELDS, _ACQUAINTANCES, n_records=db.live("patient").count())
+    accepted = patterns.assign(probability=model.pattern_probability).query("probability >= @min_probability")
+    scores = Lookup(spark.createDataFrame(pa.table(accepted.reset_index(drop=True))), tuple(pattern), len(accepted))
+    links = scores.join_to(compared.where("is_candidate"), "inner").select(
+        F.col("id").alias("patient_id"), F.col("other_id").alias("other_patient_id"), "probability"
     )
     people = connected_components(links.select("patient_id", "other_patient_id")).toDF("other_patient_id", "person_id")
     tables = {
@@ -77,72 +58,3 @@ def learned_record_linkage(
     }
     with deliver(db, _TABLES, output, "learned_record_linkage", min_probability) as delivery:
         return delivery.write_all(tables)["links"]
-
-
-def _contacts(db: Database) -> DataFrame:
-    """Each distinct record ``id``, kind of contact (``rule``) and ``value``."""
-    kinds = {"number": real_numbers(db).toDF("id", "value"), "phone": real_phones(db).toDF("id", "value")}
-    return stack_tables(kinds, "id", "value").withColumnRenamed("table_name", "rule").distinct()
-
-
-def _records(db: Database, contacts: DataFrame) -> DataFrame:
-    """Each live record's details in comparable form, null where missing, and which kinds of contact it has."""
-    texts = {**{name: name for name in NAME_COLUMNS}, "district": "county_district", "neighbourhood": "address5"}
-    details = (
-        live_patients(db)
-        .join(first_names(db), "patient_id", "left")
-        .join(first_addresses(db, ("county_district", "address5")), "patient_id", "left")
-        .select(
-            F.col("patient_id").alias("id"),
-            "birthdate",
-            F.nullif(sex("gender"), F.lit("unknown")).alias("sex"),
-            *(F.nullif(plain_letters(column), F.lit("")).alias(name) for name, column in texts.items()),
-        )
-    )
-    has = contacts.groupBy("id").agg(*(F.max(F.col("rule") == kind).alias(f"has_{kind}") for kind in _CONTACTS))
-    letters = {
-        hint: F.concat(F.substring("given_name", position, 1), F.substring("family_name", position, 1))
-        for hint, position in (("initials", 1), ("endings", -1))
-    }
-    return details.withColumns(letters).join(has, "id", "left")
-
-
-def _blocks(records: DataFrame, contacts: DataFrame) -> DataFrame:
-    """The blocks into which the rules put each record, with the columns by which crowded ones are split."""
-    by_details = {
-        name: F.when(all_present(*rule.keys, *rule.hints), F.xxhash64(*rule.keys, *rule.hints))
-        for name, rule in _RULES.items()
-        if name not in _CONTACTS
-    }
-    by_details[_RANDOM] = F.pmod(F.xxhash64("id"), F.lit(max(records.count() // 3, 1)))
-    keyed = F.array(*(F.struct(F.lit(name).alias("rule"), key.alias("key")) for name, key in by_details.items()))
-    shared = ("id", "birthdate", F.year("birthdate").alias("birth_year"), F.xxhash64(*_DETAILS).alias("all_details"))
-    by_contact = contacts.join(records, "id").select(*shared, "rule", F.xxhash64("value").alias("key"))
-    entries = records.select(*shared, F.inline(keyed)).where(F.col("key").isNotNull()).unionByName(by_contact)
-    return entries.withColumn("block", F.xxhash64("rule", "key")).drop("key")
-
-
-def _compare(pairs: DataFrame, records: DataFrame) -> DataFrame:
-    """Each distinct pair with the outcome for every field. Two records share a contact if its rule paired them."""
-    rule = F.col("rule")
-    distinct = pairs.groupBy("id", "other_id").agg(
-        F.max(rule != _RANDOM).alias("is_candidate"),
-        F.max(rule == _RANDOM).alias("is_random"),
-        *(F.max(rule == kind).alias(f"shares_{kind}") for kind in _CONTACTS),
-    )
-    whole = records.select("id", F.struct("*"))
-    both = distinct.join(whole.toDF("id", "one"), "id").join(whole.toDF("other_id", "other"), "other_id")
-    return both.select("id", "other_id", "is_candidate", "is_random", *(_outcome(name).alias(name) for name in _FIELDS))
-
-
-def _outcome(field: str) -> Column:
-    if field in _CONTACTS:
-        both_have = F.col(f"one.has_{field}") & F.col(f"other.has_{field}")
-        return F.when(F.col(f"shares_{field}"), SAME).when(both_have, DIFFERENT).otherwise(MISSING)
-    one, other = F.col(f"one.{field}"), F.col(f"other.{field}")
-    outcome = F.when(one.isNull() | other.isNull(), MISSING).when(one == other, SAME)
-    if field in NAME_COLUMNS:
-        outcome = outcome.when(F.levenshtein(one, other, 2) >= 0, CLOSE)
-    if field == "birthdate":
-        outcome = outcome.when(F.abs(F.datediff(one, other)) <= 366, CLOSE)
-    return outcome.otherwise(DIFFERENT)

@@ -1,10 +1,10 @@
 """Learning, without labels, what the comparison of two records of one person looks like.
 
 This is the Fellegi-Sunter model fitted by expectation-maximisation (Winkler, 1988). It works on the counts of
-distinct comparison patterns, of which there are at most a few thousand however many pairs Spark compared.
+distinct comparison patterns, whose number is bounded however many pairs Spark compared.
 
-Candidate pairs were chosen for agreeing in something, so one class of non-matches would not describe them. There is
-one for each way of being chosen: different people who agree in that, and otherwise only as often as strangers do.
+A pair is one person, two acquaintances or two strangers. Nearly all possible pairs are strangers, so their number is
+known, and so is how many of them agree by chance in values of a given rarity. The rest is learned.
 """
 
 from __future__ import annotations
@@ -26,14 +26,10 @@ _TOLERANCE = 1e-8
 
 
 @dataclass(frozen=True)
-class Rule:
-    """Records are compared if they agree in the fields ``keys``, and in ``hints``, which are no fields themselves.
+class Acquaintance:
+    """Different people who have the field ``shared`` in common, and may well agree in the fields ``related`` too."""
 
-    Different people who do so may well agree in the fields ``related`` too.
-    """
-
-    keys: tuple[str, ...]
-    hints: tuple[str, ...] = ()
+    shared: str
     related: tuple[str, ...] = ()
 
 
@@ -48,14 +44,16 @@ class LinkageModel:
     pattern_probability: np.ndarray
 
     def weights(self) -> pd.DataFrame:
-        """What each outcome that occurs says for or against a match, in bits."""
+        """What each outcome that occurs says for or against a match, in bits, for a value of average rarity."""
         index = pd.MultiIndex.from_product([self.fields, LEVEL_NAMES], names=["field", "outcome"])
         shares = pd.DataFrame({"same_person": self.same_person.ravel(), "strangers": self.strangers.ravel()}, index)
         return shares.assign(weight=np.log2(shares.same_person / shares.strangers))[self.occurs.ravel()].reset_index()
 
 
-def fit_linkage_model(patterns: pd.DataFrame, fields: Sequence[str], rules: Sequence[Rule]) -> LinkageModel:
-    """Fit to one row per pattern: a level for each field, ``n_candidates`` and ``n_random`` pairs."""
+def fit_linkage_model(
+    patterns: pd.DataFrame, fields: Sequence[str], acquaintances: Sequence[Acquaintance], n_records: int
+) -> LinkageModel:
+    """Fit to one row per pattern: a level for each field, a ``rarity``, ``n_candidates`` and ``n_random``."""
     levels = patterns[list(fields)].to_numpy(dtype=int)
     observed = (levels[:, :, None] == np.arange(len(LEVEL_NAMES))).astype(float)
     n_candidates = patterns["n_candidates"].to_numpy(dtype=float)
@@ -65,20 +63,24 @@ def fit_linkage_model(patterns: pd.DataFrame, fields: Sequence[str], rules: Sequ
         return totals / totals.sum(axis=1, keepdims=True)
 
     strangers = shares(patterns["n_random"].to_numpy(dtype=float), prior=np.array([1.0, 0.1, 0.1]))
-    # Class 0 is one person; class i is different people whom rule i brought together.
-    learned = np.array([np.ones(len(fields), bool), *(np.isin(fields, rule.related) for rule in rules)])
-    keyed = np.array([np.zeros(len(fields), bool), *(np.isin(fields, rule.keys) for rule in rules)])
+    disagreeing = np.where(np.isin(levels, (MISSING, SAME)), 1.0, np.einsum("fl,pfl->pf", strangers, observed))
+    by_chance = n_records * (n_records - 1) / 2 * disagreeing.prod(axis=1) / 2.0 ** patterns["rarity"].to_numpy(float)
+
+    # Class 0 is one person, and the others are the kinds of acquaintance.
+    learned = np.array([np.ones(len(fields), bool), *(np.isin(fields, kind.related) for kind in acquaintances)])
+    keyed = np.array([np.zeros(len(fields), bool), *(np.isin(fields, kind.shared) for kind in acquaintances)])
     start = np.where(keyed[:, :, None], _CERTAINLY_SAME, np.where(learned[:, :, None], _FIRST_GUESS, strangers))
 
-    classes, sizes = start, np.ones(len(start))
+    classes, sizes = start, np.full(len(start), n_candidates.sum() + 1)
     membership = np.zeros((len(start), len(levels)))
     for _ in range(_MAX_STEPS):
         by_field = np.where(levels == MISSING, ~keyed[:, None, :], np.einsum("cfl,pfl->cpf", classes, observed))
-        joint = sizes[:, None] * by_field.prod(axis=2)
-        previous, membership = membership, joint / joint.sum(axis=0)
+        expected = sizes[:, None] * by_field.prod(axis=2)
+        previous, membership = membership, expected / (expected.sum(axis=0) + by_chance)
         if np.allclose(previous, membership, rtol=0, atol=_TOLERANCE):
             break
         members = membership * n_candidates
-        sizes = members.sum(axis=1) + 1
+        # Acquaintances are seldom candidates, so they can't be counted. Each record is granted one of either kind.
+        sizes = np.array([members[0].sum() + 1, *[n_records / 2] * len(acquaintances)])
         classes = np.where(learned[:, :, None], [shares(counts, _FIRST_GUESS) for counts in members], start)
     return LinkageModel(fields, classes[0], strangers, observed.any(axis=0), membership[0])

@@ -11,11 +11,13 @@ import pytest
 
 from careledger import Database
 from careledger.definitions import sql_definition
+from careledger.identity.comparison import compared_pairs
 from careledger.identity.linkage import learned_record_linkage
+from careledger.identity.mixture import CLOSE, SAME
 from careledger.models.demand import forecast_pharmacy_demand
 from careledger.models.lateness import lateness_risk_factors, predict_late_pickup, score_late_pickups
 from careledger.models.segments import RHYTHM, attendance_segments
-from tests.support import Clinic, assert_matches_definition, assert_same_rows, run_sql, write_tables
+from tests.support import Clinic, assert_matches_definition, assert_same_rows, run_sql, tuples, write_tables
 
 
 def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
@@ -128,6 +130,25 @@ def test_a_new_clinic_with_one_regular_patient(spark, tmp_path):
     assert {row.forecast for row in forecast_pharmacy_demand(spark, folder).collect()} == {1 / 12}
 
 
+def test_how_two_records_compare_does_not_depend_on_how_many_share_their_name_and_phone(spark, tmp_path):
+    # All people and phones are made up for this test.
+    clinic, pairs = Clinic(418), {}
+    for holders, name in ((20, "Sitoe"), (21, "Macamo"), (5000, "Cossa")):
+        births = [date(1980, 12, 31), date(1981, 1, 1), *(date(year, 6, 1) for year in range(2000, 1998 + holders))]
+        patients = [clinic.patient(gender="F", birthdate=born) for born in births]
+        for patient in patients:
+            clinic.add("person_name", person_id=patient, given_name="Ana", family_name=name)
+            clinic.add("person_attribute", person_id=patient, person_attribute_type_id=9, value=f"82{holders}")
+        pairs[holders] = tuple(patients[:2])
+
+    candidates = compared_pairs(Database(spark, clinic.write(tmp_path))).where("is_candidate")
+    found = tuples(candidates, "id", "other_id", "given_name", "family_name", "phone", "birthdate", "rarity")
+    assert len(found) < len(clinic.tables["patient"])
+    found = [row for row in found if row[:2] in pairs.values()]
+    assert [row[:-1] for row in found] == [(*pair, SAME, SAME, SAME, CLOSE) for pair in pairs.values()]
+    assert found[0][-1] >= found[1][-1] > found[2][-1] + 10
+
+
 def test_linkage_finds_second_records_but_not_relatives_or_mixed_up_numbers(spark, tmp_path):
     # All people, phones and numbers are made up for this test.
     draw, clinic = random.Random(0), Clinic(418)

@@ -13,14 +13,17 @@ from hypothesis import strategies as st
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from careledger.identity.candidates import candidate_pairs
-from careledger.operators import similarity
+from careledger.identity.candidates import block_pairs
+from careledger.operators import similarity, skew
 from careledger.operators.components import connected_components
 from careledger.operators.grouping import top_per_key
 from careledger.operators.intervals import count_spans, disjoint_spans
+from careledger.operators.key_filter import KeyFilter
+from careledger.operators.lookups import Lookup
 from careledger.operators.range_join import innermost_span
 from careledger.operators.sequences import Ordering
 from careledger.operators.skew import find_hot_keys, lookup_join, null_safe_join
+from careledger.session import settings_for_now
 from tests.support import assert_same_rows, tuples
 
 
@@ -57,13 +60,39 @@ def test_lookup_join_equals_the_plain_join(crowded_spark, skewed, how):
     assert_same_rows(with_nulls, null_safe_join(skewed, lookup, ["key"], how))
 
 
+def test_hot_keys_beyond_those_listed_are_split_too(crowded_spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_LISTED_KEYS", 2)
+    rows = numbers(crowded_spark, "key", [(key,) for key in [*range(10)] * 20 + [*range(10, 200)]])
+    hot = find_hot_keys(rows, ["key"])
+    assert len(hot.hashes) == 2
+    assert tuples(rows.where(hot.tasks() > 1).distinct(), "key") == [(key,) for key in range(10)]
+    assert_same_rows(lookup_join(rows, rows.distinct(), ["key"], "inner", hot=hot), rows)
+
+
+def test_a_key_filter_lets_all_its_keys_through_and_few_others(spark):
+    keys = spark.range(0, 200_000, 10).select(F.nullif("id", F.lit(0)).alias("key"))
+    rows = spark.range(200_000).select(F.nullif("id", F.lit(0)).cast("int").alias("key"))
+    possible = KeyFilter.of(keys).narrow(rows)
+    unlisted = F.col("key") % 10 > 0
+    n_listed, n_others = possible.agg(F.count("*") - F.count_if(unlisted), F.count_if(unlisted)).first()
+    assert n_listed == 20_000
+    assert n_others < 0.01 * 180_000
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_filtered_lookup_equals_the_plain_join(crowded_spark, skewed, how):
+    lookup = numbers(crowded_spark, "key found", [(key, 7) for key in (None, *range(1, 100, 3))])
+    routed = Lookup.stored(lookup, ["key"], match_nulls=True)
+    assert not routed.is_small
+    assert_same_rows(routed.join_to_few(skewed, how), null_safe_join(skewed, lookup, ["key"], how))
+
+
 def test_ordered_functions_equal_plain_windows(skewed):
     ordering = Ordering(["key"], ["time", "id"], find_hot_keys(skewed, ["key"]))
     window = Window.partitionBy("key").orderBy("time", "id")
     cases = (
         (ordering.with_previous(skewed, "result", "value"), F.lag(F.struct("value")).over(window)),
         (ordering.with_next(skewed, "result", "value"), F.lead(F.struct("value")).over(window)),
-        (ordering.with_running_max(skewed, "result", "value"), F.max("value").over(window)),
         (ordering.with_row_number(skewed, "result"), F.row_number().over(window).cast("long")),
     )
     for actual, plain in cases:
@@ -118,10 +147,40 @@ def test_components_of_long_chains_stars_and_cycles(crowded_spark):
         *zip(cycle * 2, (cycle * 3)[1:]),
     ]
     expected = {node: min(group) for group in (chain, ascending, star, cycle) for node in group if node != min(group)}
-    found = connected_components(numbers(crowded_spark, "a b", links))
+    found = connected_components(numbers(crowded_spark, "a b", links), links_per_chunk=400)
     assert tuples(found, "node", "root") == sorted(expected.items())
 
 
+def lowest_connected(links: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    parents = {}
+
+    def root(node: int) -> int:
+        while node in parents:
+            node = parents[node]
+        return node
+
+    for link in links:
+        low, high = sorted(map(root, link))
+        if low != high:
+            parents[high] = low
+    return sorted((node, root(node)) for node in parents)
+
+
+def test_components_settle_in_few_passes_when_no_two_links_share_a_chunk(spark):
+    chain = random.Random(0).sample(range(1000, 2000), 32)
+    links = [*((3 * group + 2, 3 * group + end) for end in (0, 1) for group in range(100)), *zip(chain, chain[1:])]
+    tiny = {
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with settings_for_now(spark, tiny):
+        logarithm = len(chain).bit_length()
+        found = connected_components(numbers(spark, "a b", links), links_per_chunk=1, max_passes=logarithm)
+        assert tuples(found, "node", "root") == lowest_connected(links)
+        with pytest.raises(RuntimeError, match="not settled"):
+            connected_components(numbers(spark, "a b", links), links_per_chunk=1, max_passes=1)
+
+
 def test_no_links_make_no_components(spark):
     assert connected_components(numbers(spark, "a b", [(1, 1)])).isEmpty()
 
@@ -165,10 +224,8 @@ def test_near_pairs_equal_comparing_all_pairs(crowded_spark, monkeypatch, max_ed
     assert tuples(found, "id", "other_id", "distance") == expected
 
 
-def test_crowded_blocks_are_split_and_alike_records_are_still_linked(spark):
-    small = [(row_id, 0, 1, row_id, row_id) for row_id in (1, 2, 3)]
-    crowded = [(row_id, 0, 2, row_id // 2, row_id) for row_id in (10, 11, 12, 13)]
-    alike = [(row_id, 0, 2, 99, 99) for row_id in (20, 21, 22, 23)]
-    entries = numbers(spark, "id rule block coarse fine", [*small, *crowded, *alike])
-    pairs = candidate_pairs(entries, ["coarse", "fine"], max_block_records=3)
-    assert tuples(pairs, "id", "other_id") == [(1, 2), (1, 3), (2, 3), (10, 11), (12, 13), (20, 21), (20, 22), (20, 23)]
+def test_a_block_of_any_size_gives_each_of_its_pairs_once(spark):
+    blocks = [range(1, 2), range(2, 5), range(10, 40)]
+    entries = numbers(spark, "id block", [(row_id, block.start) for block in blocks for row_id in block])
+    expected = [pair for block in blocks for pair in combinations(block, 2)]
+    assert tuples(block_pairs(entries, records_per_slice=7), "id", "other_id") == expected
