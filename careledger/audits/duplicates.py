@@ -12,13 +12,13 @@ from careledger.cohorts.pickups import pickups
 from careledger.functions.dates import Moment, days_before
 from careledger.functions.logic import holds, of_type
 from careledger.operators.grouping import count_by
+from careledger.operators.lookups import Lookup
 from careledger.operators.skew import find_hot_keys, lookup_join
 from careledger.repair.encounters import FORM_TABLES, dated_copies, group_members, superseded_copies
 from careledger.scope import CALL_LIST_END, Scope
 from careledger.sources.database import Source, open_database
 from careledger.sources.delivery import deliver
 from careledger.sources.schemas import ANSWER_COLUMNS
-from careledger.sources.scratch import stage
 
 
 def duplicate_members(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -79,7 +79,8 @@ def dedup_lost_observations(spark: SparkSession, source: Source) -> DataFrame:
     obs = db.live("obs").select("encounter_id", "concept_id", *ANSWER_COLUMNS)
     question = ["survivor_id", "concept_id", "patient_id"]
     answers = (
-        lookup_join(obs, stage(copies, "copies"), ["encounter_id"], "inner")
+        Lookup.of(copies, ["encounter_id"])
+        .join_to_few(obs, "inner")
         .groupBy(*question, *ANSWER_COLUMNS)
         .agg(F.max(F.col("encounter_id") == F.col("survivor_id")).alias("survives"))
     )

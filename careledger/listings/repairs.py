@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careledger.operators.grouping import count_by
+from careledger.operators.grouping import count_by, stack_tables
 from careledger.operators.skew import NO_HOT_KEYS
-from careledger.repair.encounters import duplicate_forms, superseded_copies, void_listed
+from careledger.repair.encounters import duplicate_forms, superseded_copies, void_list, void_listed
 from careledger.repair.locations import relocate
 from careledger.scope import HANDOVER_FACILITY
 from careledger.sources.database import Source, open_database
 from careledger.sources.delivery import deliver
-from careledger.sources.schemas import EVENT_TABLES
+from careledger.sources.schemas import EVENT_TABLES, ROW_KEYS, START_COLUMNS
+from careledger.sources.scratch import materialize
 
 
 def duplicate_form_groups(spark: SparkSession, source: Source) -> DataFrame:
@@ -42,7 +43,25 @@ def write_void_list(spark: SparkSession, source: Source, output: str | None = No
 def deduplicated_encounters(spark: SparkSession, source: Source) -> DataFrame:
     """The whole encounter table as the repair would leave it."""
     db = open_database(spark, source)
-    return void_listed(db.table("encounter"), superseded_encounters(spark, db), hot=NO_HOT_KEYS)
+    return void_listed(db.table("encounter"), void_list(materialize(superseded_encounters(spark, db))), NO_HOT_KEYS)
+
+
+def relocated_events(spark: SparkSession, source: Source, location: int = HANDOVER_FACILITY) -> DataFrame:
+    """Every observation, encounter, visit and enrolment of a facility's own database, put at that facility.
+
+    Each row shows the ``recorded_location`` that the repair overwrites. Observations have no ``row_id``.
+    """
+    db = open_database(spark, source, *EVENT_TABLES)
+    noted = {name: db.table(name).withColumn("recorded_location", F.col("location_id")) for name in EVENT_TABLES}
+    moved = relocate(db.replace(**noted), F.lit(location))
+
+    def events(name: str) -> DataFrame:
+        row_id = F.col(ROW_KEYS[name]) if name in ROW_KEYS else F.lit(None).cast("long")
+        named = {"row_id": row_id, "patient_id": F.col(EVENT_TABLES[name]), "happened_at": F.col(START_COLUMNS[name])}
+        return moved.table(name).withColumns(named)
+
+    shown = ("row_id", "patient_id", "happened_at", "voided", "recorded_location", "location_id")
+    return stack_tables({name: events(name) for name in EVENT_TABLES}, *shown)
 
 
 def relocated_table(

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from careledger.functions.logic import is_live, of_type
 from careledger.operators.grouping import count_by, duplicate_groups
+from careledger.operators.key_filter import KeyFilter
+from careledger.operators.lookups import Lookup
 from careledger.operators.skew import NO_HOT_KEYS, HotKeys, lookup_join
 from careledger.sources.database import Database, Source, open_database
 from careledger.sources.delivery import deliver
@@ -46,10 +48,11 @@ def dedup_encounters(spark: SparkSession, source: Source, encounter_type: int, o
         delivery.write("remaining_duplicates", duplicate_forms(repaired["encounter"], [encounter_type]))
 
     encounters = repaired["encounter"].where(of_type(encounter_type))
+    answers = KeyFilter.of(encounters.select("encounter_id")).narrow(repaired["obs"].where(is_live()))
     return (
         encounters.select("encounter_id", "patient_id", "encounter_datetime", "voided")
         .join(voided.select("encounter_id", "superseded_by"), "encounter_id", "left")
-        .join(count_by(repaired["obs"].where(is_live()), ["encounter_id"], "live_obs"), "encounter_id", "left")
+        .join(count_by(answers, ["encounter_id"], "live_obs"), "encounter_id", "left")
         .fillna({"live_obs": 0})
     )
 
@@ -82,17 +85,18 @@ def superseded_copies(encounters: DataFrame, encounter_types: Sequence[int], wit
 
 
 def void_forms(db: Database, listed: DataFrame, within: Sequence[str] = ()) -> dict[str, DataFrame]:
-    """The ``encounter`` and ``obs`` tables with the listed encounters and all their observations voided."""
-    return {
-        "encounter": void_listed(db.table("encounter"), listed, within, hot=NO_HOT_KEYS),
-        "obs": void_listed(db.table("obs"), listed, within),
-    }
+    """The ``encounter`` and ``obs`` tables with the encounters of a stored list and all their observations voided."""
+    ids = void_list(listed, within)
+    return {"encounter": void_listed(db.table("encounter"), ids, NO_HOT_KEYS), "obs": void_listed(db.table("obs"), ids)}
 
 
-def void_listed(
-    rows: DataFrame, listed: DataFrame, within: Sequence[str] = (), hot: HotKeys | None = None
-) -> DataFrame:
-    """All rows, with ``voided`` set on those whose ``encounter_id`` is listed. The list must name each id once."""
+def void_list(listed: DataFrame, within: Sequence[str] = ()) -> Lookup:
+    """A stored list that names each ``encounter_id`` once, made ready for :func:`void_listed`."""
     keys = [*within, "encounter_id"]
-    marked = lookup_join(rows, listed.select(*keys, F.lit(1).alias("_void")), keys, "left", hot=hot)
+    return Lookup.stored(listed.select(*keys, F.lit(1).alias("_void")), keys)
+
+
+def void_listed(rows: DataFrame, ids: Lookup, hot: HotKeys | None = None) -> DataFrame:
+    """All rows, with ``voided`` set on those whose encounter is listed. The others pass through without a shuffle."""
+    marked = ids.join_to_few(rows, "left", hot=hot)
     return marked.withColumn("voided", F.coalesce("_void", "voided")).select(*rows.columns)

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careledger.functions.logic import is_live
-from careledger.operators.grouping import count_by, last_per_key, stack_tables
+from careledger.operators.grouping import count_by, duplicate_groups, last_per_key, stack_tables
+from careledger.operators.key_filter import KeyFilter
+from careledger.operators.lookups import Lookup
 from careledger.operators.sequences import Ordering
-from careledger.operators.skew import HotKeys, find_hot_keys, lookup_join
+from careledger.operators.skew import find_hot_keys
 from careledger.repair.encounters import FORM_TABLES, dated_copies
 from careledger.sources.database import Source, open_database
 from careledger.sources.delivery import deliver
 from careledger.sources.schemas import SCHEMAS
-from careledger.sources.scratch import stage
+from careledger.sources.scratch import materialize
 
 
 def cascade_void(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -24,14 +28,12 @@ def cascade_void(spark: SparkSession, source: Source, output: str | None = None)
     """
     db = open_database(spark, source, *FORM_TABLES)
     shown = ["encounter_id", "patient_id", "encounter_type", "location_id"]
-    live = db.live("obs")
-    hot = find_hot_keys(db.table("obs"), ["encounter_id"])
     with deliver(db, FORM_TABLES, output, "cascade_void") as delivery:
         voided = delivery.write("voided_encounters", db.table("encounter").where(~is_live()).select(*shown))
-        changes = voided.select("encounter_id", F.lit(1).alias("_new"))
-        delivery.write("obs", _update_live(db.table("obs"), "voided", changes, hot))
+        changes = Lookup.stored(voided.withColumn("_new", F.lit(1)), ["encounter_id"])
+        delivery.write("obs", _update_live(db.table("obs"), "voided", changes))
 
-    leaked = lookup_join(live.select("encounter_id", "concept_id"), voided, ["encounter_id"], "inner", hot=hot)
+    leaked = changes.join_to_few(db.live("obs").select("encounter_id", "concept_id"), "inner")
     questions = count_by(leaked, [*shown, "concept_id"], "n_voided")
     return questions.groupBy(*shown).agg(F.sum("n_voided").alias("n_voided"), F.count("*").alias("n_concepts"))
 
@@ -49,6 +51,7 @@ def dedup_observations(spark: SparkSession, source: Source, output: str | None =
     question = ["encounter_id", "concept_id"]
     rows = stack_tables({"before": db.table("obs").where(~is_live()), "after": repaired}, *question, "voided").dropna()
     before, after = (F.count_if(~is_live() & (F.col("table_name") == version)) for version in ("before", "after"))
+    rows = KeyFilter.of(repaired.where(~is_live()).select(*question)).narrow(rows)
     counts = rows.groupBy(*question).agg((after - before).alias("n_voided"), F.count_if(is_live()).alias("n_kept"))
     return counts.where(F.col("n_voided") > 0)
 
@@ -61,33 +64,36 @@ def rescue_lost_answers(spark: SparkSession, source: Source, output: str | None
     """
     db = open_database(spark, source, *FORM_TABLES)
     live, question = db.live("obs"), ["encounter_id", "concept_id"]
-    hot = find_hot_keys(db.table("obs"), ["encounter_id"])
     copies = dated_copies(db.table("encounter"), db.codes.deduplicated_types)
-    survivors = stage(copies.select("encounter_id", F.col("highest_id").alias("survivor_id")), "copies")
-    on_copies = lookup_join(live.select(*question), survivors, ["encounter_id"], "inner", hot=hot)
+    survivors = Lookup.of(copies.select("encounter_id", F.col("highest_id").alias("survivor_id")), ["encounter_id"])
+    on_copies = survivors.join_to_few(live.select(*question), "inner")
     counted = count_by(on_copies, ["survivor_id", "concept_id", "encounter_id"], "n_moved")
     last_typed = last_per_key(counted, ["survivor_id", "concept_id"], ["encounter_id"])
     with deliver(db, FORM_TABLES, output, "rescue_lost_answers") as delivery:
         rescued = delivery.write("rescued_answers", last_typed.where(F.col("encounter_id") != F.col("survivor_id")))
-        changes = rescued.select(*question, F.col("survivor_id").alias("_new"))
-        delivery.write("obs", _update_live(db.table("obs"), "encounter_id", changes, hot))
+        changes = Lookup.stored(rescued.withColumnRenamed("survivor_id", "_new"), question)
+        delivery.write("obs", _update_live(db.table("obs"), "encounter_id", changes))
     return rescued
 
 
 def void_repeats(obs: DataFrame) -> DataFrame:
-    """All rows, with every live row of an encounter voided that a later row repeats in all declared columns."""
+    """All rows, with every live row of an encounter voided that a later row repeats in all declared columns.
+
+    Repeats are sought by a hash of those columns. Only rows that share theirs are shuffled, and compared exactly.
+    """
     same_answer = [name for name in SCHEMAS["obs"].names if name not in ("voided", "date_created")]
-    comparable = is_live() & F.col("encounter_id").isNotNull()
-    candidates = obs.where(comparable)
+    hashed = obs.withColumn("_answer", F.when(is_live() & F.col("encounter_id").isNotNull(), F.xxhash64(*same_answer)))
+    shared = Lookup.of(duplicate_groups(hashed.dropna(subset="_answer"), ["_answer"]).select("_answer"), ["_answer"])
     # The table has no key. The position in the scan lets even a flood of identical rows be cut into blocks.
-    typed_order = Ordering(same_answer, ["date_created", "_position"], find_hot_keys(candidates, ["encounter_id"]))
-    numbered = candidates.withColumn("_position", F.monotonically_increasing_id())
-    marked = typed_order.with_next(numbered, "_repeat", "date_created")
+    suspects = shared.join_to_few(hashed, "left_semi").withColumn("_position", F.monotonically_increasing_id())
+    suspects = materialize(suspects)
+    typed_order = Ordering(same_answer, ["date_created", "_position"], find_hot_keys(suspects, ["encounter_id"]))
+    marked = typed_order.with_next(suspects, "_repeat", "date_created")
     deduplicated = marked.withColumn("voided", F.col("_repeat").isNotNull().cast("int")).select(*obs.columns)
-    return deduplicated.unionByName(obs.where(~comparable))
+    return deduplicated.unionByName(shared.join_to_few(hashed, "left_anti").drop("_answer"))
 
 
-def _update_live(obs: DataFrame, column: str, changes: DataFrame, hot: HotKeys) -> DataFrame:
-    """All rows, with ``column`` set to ``_new`` on the live ones that match a change in its other columns."""
-    marked = lookup_join(obs, changes, changes.drop("_new").columns, "left", hot=hot)
+def _update_live(obs: DataFrame, column: str, changes: Lookup) -> DataFrame:
+    """All rows, with ``column`` set to ``_new`` on the live ones that match a change."""
+    marked = replace(changes, rows=changes.rows.select(*changes.keys, "_new")).join_to_few(obs, "left")
     return marked.withColumn(column, F.coalesce(F.when(is_live(), F.col("_new")), column)).select(*obs.columns)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careledger.functions.logic import is_live
+from careledger.operators.skew import HotKeys, find_hot_keys
 from careledger.sources.files import SharedPath
 from careledger.sources.manifest import Manifest, UnfinishedOutputError
 from careledger.sources.parallel import for_each
@@ -52,6 +53,7 @@ class Database:
         self.codes = codes or Vocabulary()
         self._overrides = dict(overrides or {})
         self._opened: dict[str, DataFrame] = {}
+        self._hot_keys: dict[tuple[str, ...], HotKeys] = {}
         if unknown := sorted(self._overrides.keys() - SCHEMAS.keys()):
             raise KeyError(f"unknown tables: {', '.join(unknown)}")
         manifest = Manifest.read(SharedPath(spark, root)) if root else None
@@ -71,6 +73,12 @@ class Database:
         """The rows of a table that have not been voided."""
         return self.table(name).where(is_live())
 
+    def hot_keys(self, name: str, *keys: str) -> HotKeys:
+        """The crowded values of some columns of a table. They are sought once, when first asked for."""
+        if (name, *keys) not in self._hot_keys:
+            self._hot_keys[name, *keys] = find_hot_keys(self.table(name), keys)
+        return self._hot_keys[name, *keys]
+
     def path(self, name: str) -> str | None:
         """Where a table is read from; ``None`` if it was given as a DataFrame."""
         if name in self._overrides:
@@ -87,9 +95,14 @@ class Database:
     def replace(self, **tables: str | DataFrame) -> Database:
         """A database with these tables in place of its own."""
         other = Database(self.spark, self.root, {**self._overrides, **tables}, self.codes)
-        other._opened = {name: rows for name, rows in self._opened.items() if name not in tables}
+        other._opened = {name: rows for name, rows in self._opened.copy().items() if name not in tables}
+        other._hot_keys = {sought: hot for sought, hot in self._hot_keys.copy().items() if sought[0] not in tables}
         return other
 
+    def sibling(self, source: str | Database) -> Database:
+        """Another database. One that is given as a folder is read with the same codes."""
+        return source if isinstance(source, Database) else Database(self.spark, source, codes=self.codes)
+
     def version(self, name: str) -> str:
         """A text that stays the same only as long as the table does. A DataFrame can't promise that."""
         path = self.path(name)

@@ -94,6 +94,9 @@ SCHEMAS = {
     "global_property": _table(property=TEXT, property_value=TEXT, description=TEXT, uuid=TEXT),
 }
 
+# The column that identifies a row, for the tables that have one.
+ROW_KEYS = {name: schema.names[0] for name, schema in SCHEMAS.items() if name not in ("obs", "person_attribute")}
+
 # The columns of obs that can hold the answer.
 ANSWER_COLUMNS = ("value_coded", "value_datetime", "value_numeric", "value_text")
 
