@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from careledger.functions.dates import Moment, as_datetime, moment_label, timestamp
+from careledger.functions.dates import Moment, as_datetime
+from careledger.incremental.arrivals import Arrivals
 from careledger.operators.grouping import last_per_key
-from careledger.sources.batch_tables import KeyedTable
+from careledger.sources.batch_tables import KeyedTable, by_range
 from careledger.sources.database import Database
 from careledger.sources.delivery import output_folder
 from careledger.sources.files import SharedPath
@@ -37,7 +36,8 @@ class CentralEncounters:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._table = KeyedTable(spark, SharedPath(spark, folder), CHANGE_SCHEMA, ["encounter_id"], _NEWEST)
+        key = "encounter_id"
+        self._table = KeyedTable(spark, SharedPath(spark, folder), CHANGE_SCHEMA, [key], by_range(key), _NEWEST)
 
     def merge(self, label: str, changes: DataFrame) -> None:
         """Upsert a batch of changes, unless one with this label has been merged."""
@@ -54,29 +54,22 @@ def merge_encounter_changes(
 ) -> DataFrame:
     """Start the central table from the changes before ``start``, and merge in each month's up to ``end`` inclusive.
 
-    ``source`` is the log of changes, as a Parquet path or a DataFrame. A restart, or a later call with a later end,
-    goes on with the first month that isn't complete. Returns the table.
+    ``source`` is the log of changes, as a Parquet path or a DataFrame. A restart goes on with the first month that
+    isn't complete. A later call takes in all changes that have not been merged, also those of earlier months; from a
+    path it reads only the files that can hold any. Returns the table.
     """
-    changes = source if isinstance(source, DataFrame) else spark.read.parquet(source)
+    batch_ends, end = [as_datetime(start)], as_datetime(end)
+    if batch_ends[0] > end:
+        raise ValueError(f"the merge would start on {start}, after its end on {end}")
+    while (following := _next_month(batch_ends[-1])) <= end:
+        batch_ends.append(following)
+
+    changes, path = (source, None) if isinstance(source, DataFrame) else (spark.read.parquet(source), source)
     folder = output_folder(Database(spark, overrides={"encounter": source}), output, "merge_encounter_changes")
     central = CentralEncounters(spark, str(folder / "encounters"))
-    for label, belongs in _batches(as_datetime(start), as_datetime(end)):
-        central.merge(label, changes.where(belongs))
+    Arrivals(changes, path, "changed_at", folder / "_taken_in").feed(central.merge, batch_ends, through=end)
     return central.read()
 
 
-def _batches(start: datetime, end: datetime) -> Iterator[tuple[str, Column]]:
-    """Each batch's label and condition. A label names its upper bound, so part of a month never passes for all."""
-    if start > end:
-        raise ValueError(f"the merge would start on {start}, after its end on {end}")
-    changed_at = F.col("changed_at")
-    yield f"before-{moment_label(start)}", changed_at < timestamp(start)
-    while (following := _next_month(start)) <= end:
-        in_month = (changed_at >= timestamp(start)) & (changed_at < timestamp(following))
-        yield f"before-{moment_label(following)}", in_month
-        start = following
-    yield f"through-{moment_label(end)}", changed_at.between(timestamp(start), timestamp(end))
-
-
 def _next_month(moment: datetime) -> datetime:
     return (datetime(moment.year, moment.month, 1) + timedelta(days=31)).replace(day=1)

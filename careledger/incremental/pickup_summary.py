@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from careledger.cohorts.forms import PATIENT_AT_FACILITY
-from careledger.functions.dates import Moment, as_datetime, moment_label, timestamp
+from careledger.functions.dates import Moment, as_datetime
 from careledger.functions.logic import is_live, of_type
+from careledger.incremental.arrivals import Arrivals
+from careledger.operators.key_filter import KeyFilter
 from careledger.operators.skew import null_safe_join
-from careledger.sources.batch_tables import AppendTable, KeyedTable
+from careledger.sources.batch_tables import AppendTable, KeyedTable, by_hash, by_quarter
 from careledger.sources.database import Source, open_database
 from careledger.sources.delivery import output_folder
 from careledger.sources.files import SharedPath
@@ -38,18 +39,36 @@ class PickupSummary:
     def __init__(self, spark: SparkSession, folder: str, codes: Vocabulary | None = None) -> None:
         root = SharedPath(spark, folder)
         self._codes = codes or Vocabulary()
-        self._times = AppendTable(spark, root / "pickup_times", StructType.fromDDL(_TIMES_SCHEMA))
-        self._summary = KeyedTable(spark, root / "summary", StructType.fromDDL(_SUMMARY_SCHEMA), PATIENT_AT_FACILITY)
+        times, summary = StructType.fromDDL(_TIMES_SCHEMA), StructType.fromDDL(_SUMMARY_SCHEMA)
+        self._times = AppendTable(spark, root / "pickup_times", times, by_quarter("encounter_datetime"), _TIME)
+        self._summary = KeyedTable(spark, root / "summary", summary, PATIENT_AT_FACILITY, by_hash("location_id"))
+
+    def counted(self, encounters: DataFrame) -> DataFrame:
+        """The encounters that the summary is about: live pickups with a time."""
+        return encounters.where(is_live() & of_type(self._codes.pickup_type) & F.col("encounter_datetime").isNotNull())
 
     def add(self, label: str, encounters: DataFrame) -> None:
         """Take in a batch of encounters, unless one with this label has been. Only its patients' rows are written."""
-        if self._summary.versions.has(label):
+        self._finish()
+        if self._times.has(label):
             return
-        dated = encounters.where(is_live() & of_type(self._codes.pickup_type) & F.col("encounter_datetime").isNotNull())
+        dated = self.counted(encounters)
+        known = self._times.read(self._times.partitions(near=dated)).where("is_new")
+        known = KeyFilter.of(dated.select(*_TIME)).narrow(known).select(*_TIME, F.lit(True).alias("known"))
         arrived = dated.groupBy(*_TIME).agg(F.max("encounter_id").alias("encounter_id"))
-        known = self._times.read().where("is_new").select(*_TIME, F.lit(True).alias("known"))
         self._times.append(label, null_safe_join(arrived, known, _TIME, "left").withColumn("is_new", F.isnull("known")))
+        self._finish()
+
+    def read(self) -> DataFrame:
+        """The current summary."""
+        return self._summary.read()
 
+    def _finish(self) -> None:
+        """Bring the summary up to the stored times. After a stop between the two, it is a batch behind."""
+        for label in self._times.labels[len(self._summary.versions.labels) :]:
+            self._summarize(label)
+
+    def _summarize(self, label: str) -> None:
         additions = self._times.read_batch(label).select(
             *PATIENT_AT_FACILITY,
             F.col("encounter_datetime").alias("first_pickup"),
@@ -66,24 +85,18 @@ class PickupSummary:
         )
         self._summary.upsert(label, combined)
 
-    def read(self) -> DataFrame:
-        """The current summary."""
-        return self._summary.read()
-
 
 def refresh_pickup_summary(
     spark: SparkSession, source: Source, output: str | None = None, batch_ends: Sequence[Moment] = QUARTERS_OF_2018
 ) -> DataFrame:
     """Bring a stored :class:`PickupSummary` up to date with the encounter table, in batches by time of typing.
 
-    ``batch_ends`` must lie in the past. The batches before them are taken in once; the rest is taken in again whenever
-    the table has changed. The result equals a summary of the whole table made at once.
+    A call reads only the files that are new or have changed since the last one, however old their rows are. As long
+    as rows are only added to the table, the result equals a summary of all of it made at once.
     """
     db = open_database(spark, source, "encounter")
-    summary = PickupSummary(spark, str(output_folder(db, output, "refresh_pickup_summary")), db.codes)
-    rest = db.table("encounter")
-    for end in sorted(map(as_datetime, batch_ends)):
-        summary.add(f"before-{moment_label(end)}", rest.where(F.col("date_created") < timestamp(end)))
-        rest = db.table("encounter").where(F.col("date_created") >= timestamp(end))
-    summary.add(f"rest-{hashlib.sha256(db.version('encounter').encode()).hexdigest()[:16]}", rest)
+    folder = output_folder(db, output, "refresh_pickup_summary")
+    summary = PickupSummary(spark, str(folder), db.codes)
+    arrivals = Arrivals(db.table("encounter"), db.path("encounter"), "date_created", folder / "_taken_in")
+    arrivals.feed(summary.add, [*map(as_datetime, batch_ends)], select=summary.counted)
     return summary.read()

@@ -3,25 +3,49 @@
 Parquet can't be updated in place, and rewriting a large table for every small batch would cost far more than the
 batch. So each batch goes to a folder of its own, and counts once an empty marker file names it. A batch that was cut
 off is written again; one that has a marker is known by its label and not applied twice. One job writes at a time.
+
+Within a batch, rows are partitioned by a coarse key. A batch reads and compacts only the partitions that it touches.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
+from careledger.functions.dates import month_number
 from careledger.operators.grouping import last_per_key
-from careledger.operators.skew import NO_HOT_KEYS, lookup_join
+from careledger.operators.lookups import Lookup
+from careledger.operators.skew import NO_HOT_KEYS
+from careledger.sources.delivery import partitioned_writer
 from careledger.sources.files import SharedPath
 
-# After this many batches a table is rewritten as one, which bounds the folders and versions that a reader merges.
+# After this many batches a partition is rewritten as one, which bounds the folders and versions that a reader merges.
 COMPACT_AFTER = 24
+# Partition numbers wrap around here, so no data can make more folders.
+MAX_PARTITIONS = 4096
 _COMPACTED = "compacted"
+_PARTITION = "partition"
+
+
+def by_quarter(time: str) -> Column:
+    """A partitioning for rows that arrive at about the time of their event."""
+    return F.floor(month_number(time) / 3)
+
+
+def by_range(row_id: str, ids_per_partition: int = 2**20) -> Column:
+    """A partitioning for ids that are given out in order."""
+    return F.floor(F.col(row_id) / ids_per_partition)
+
+
+def by_hash(key: str, partitions: int = 16) -> Column:
+    """A partitioning for batches that mention only a few values of a key."""
+    return F.pmod(F.xxhash64(key), F.lit(partitions))
 
 
 class _Batch(NamedTuple):
@@ -33,35 +57,56 @@ class _Batch(NamedTuple):
 
 
 class AppendTable:
-    """A table to which each labelled batch of rows is added exactly once."""
+    """A table to which each labelled batch of rows is added exactly once. Its ``partitioning`` must never change."""
 
     def __init__(
         self,
         spark: SparkSession,
         folder: SharedPath,
         schema: StructType,
+        partitioning: Column,
+        sort_by: Sequence[str] = (),
         condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> None:
         self._spark = spark
         self._folder = folder
         self._schema = schema
+        self._partition = F.pmod(F.coalesce(partitioning, F.lit(-1)), F.lit(MAX_PARTITIONS)).alias(_PARTITION)
+        self._sort_by = sort_by
         self._condense = condense
-        markers = (name.partition("-") for name in (folder / "_committed").names())
-        self._batches = [_Batch(int(number), label) for number, _, label in markers]
+        self._batches: dict[_Batch, list[int]] = {}
+        self._current: dict[int, list[_Batch]] = {}
+        stored = defaultdict(list)
+        for batch, partition in self._stored_partitions("*"):
+            stored[batch].append(partition)
+        for marker in (folder / "_committed").names():
+            number, _, label = marker.partition("-")
+            self._note(_Batch(int(number), label), stored[marker])
+
+    @property
+    def labels(self) -> list[str]:
+        """The labels of the batches, in the order in which they were stored."""
+        return [batch.label for batch in self._batches if batch.label != _COMPACTED]
 
     @property
     def n_batches(self) -> int:
         """How many batches have been stored, compactions included."""
         return len(self._batches)
 
-    @property
-    def is_compact(self) -> bool:
-        """Whether all current rows were stored together."""
-        return len(self._current()) <= 1
-
     def has(self, label: str) -> bool:
         """Whether a batch with this label has been stored."""
-        return any(batch.label == label for batch in self._batches)
+        return label in self.labels
+
+    def is_compact(self, partition: int) -> bool:
+        """Whether all current rows of a partition were stored together."""
+        return len(self._current[partition]) == 1
+
+    def partitions(self, near: DataFrame | None = None) -> list[int]:
+        """The stored partitions; with ``near``, only those to which its rows would go."""
+        if near is None or not self._current:
+            return sorted(self._current)
+        touched = near.select(self._partition).distinct().collect()
+        return sorted(self._current.keys() & {partition for (partition,) in touched})
 
     def append(self, label: str, rows: DataFrame) -> None:
         """Store a batch, unless its label is known."""
@@ -69,47 +114,59 @@ class AppendTable:
             raise ValueError(f"{label!r} can't label a batch: it is reserved, or is no plain folder name")
         if self.has(label):
             return
-        if len(self._current()) > COMPACT_AFTER:
-            self.compact()
+        if scattered := [partition for partition, batches in self._current.items() if len(batches) > COMPACT_AFTER]:
+            self._commit(_COMPACTED, self._condense(self.read(scattered)), replacing=scattered)
         self._commit(label, rows)
 
-    def compact(self) -> None:
-        """Rewrite all batches so far as one."""
-        self._commit(_COMPACTED, self._condense(self.read()))
-
-    def read(self) -> DataFrame:
-        """All rows stored so far."""
-        return self._load(self._current())
+    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
+        """The rows stored so far, in these :meth:`partitions` or in all."""
+        chosen = self._current if partitions is None else partitions
+        return self._load([(batch, partition) for partition in chosen for batch in self._current[partition]])
 
     def read_batch(self, label: str) -> DataFrame:
         """The rows that were stored under a label."""
-        return self._load([batch for batch in self._batches if batch.label == label])
+        labelled = [batch for batch in self._batches if batch.label == label]
+        return self._load([(batch, partition) for batch in labelled for partition in self._batches[batch]])
 
     def superseded_folders(self) -> list[str]:
         """The folders that compaction has replaced. They can be removed once no earlier read is still running."""
-        current = set(self._current())
-        return [f"{self._folder}/{batch}" for batch in self._batches if batch not in current]
+        stored = [(batch, partition) for batch, partitions in self._batches.items() for partition in partitions]
+        return [self._path(batch, partition) for batch, partition in stored if batch not in self._current[partition]]
 
-    def _current(self) -> list[_Batch]:
-        base = max((batch.number for batch in self._batches if batch.label == _COMPACTED), default=0)
-        return self._batches[base:]
-
-    def _commit(self, label: str, rows: DataFrame) -> None:
+    def _commit(self, label: str, rows: DataFrame, replacing: Sequence[int] = ()) -> None:
         batch = _Batch(self.n_batches, label)
-        rows.select(*self._schema.names).write.mode("overwrite").parquet(f"{self._folder}/{batch}")
+        writer = partitioned_writer(rows.select(*self._schema.names, self._partition), _PARTITION, self._sort_by)
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{self._folder}/{batch}")
+        for partition in replacing:
+            # The folder must exist even if no row of the partition is left.
+            (SharedPath(self._spark, self._path(batch, partition)) / "_compacted").write_text()
         (self._folder / f"_committed/{batch}").write_text()
-        self._batches.append(batch)
+        self._note(batch, [partition for _, partition in self._stored_partitions(str(batch))])
+
+    def _note(self, batch: _Batch, partitions: list[int]) -> None:
+        self._batches[batch] = partitions
+        for partition in partitions:
+            earlier = [] if batch.label == _COMPACTED else self._current.get(partition, [])
+            self._current[partition] = [*earlier, batch]
+
+    def _stored_partitions(self, batches: str) -> list[tuple[str, int]]:
+        folders = [path.split("/")[-2:] for path in self._folder.matching(f"{batches}/{_PARTITION}=*")]
+        return [(batch, int(partition.partition("=")[2])) for batch, partition in folders]
+
+    def _path(self, batch: _Batch, partition: int) -> str:
+        return f"{self._folder}/{batch}/{_PARTITION}={partition}"
 
-    def _load(self, batches: Sequence[_Batch]) -> DataFrame:
-        if not batches:
+    def _load(self, folders: Sequence[tuple[_Batch, int]]) -> DataFrame:
+        if not folders:
             return self._spark.createDataFrame([], self._schema).limit(0)
-        return self._spark.read.schema(self._schema).parquet(*(f"{self._folder}/{batch}" for batch in batches))
+        return self._spark.read.schema(self._schema).parquet(*(self._path(*folder) for folder in folders))
 
 
 class KeyedTable:
     """A table with one row per key. A batch stores only what it changes, and reading picks each key's last version.
 
     The last version is the greatest by the ``precedence`` columns, and among equals the one that was stored last.
+    ``partitioning`` may use only key columns, and only those that every ``within`` has.
     """
 
     def __init__(
@@ -118,13 +175,14 @@ class KeyedTable:
         folder: SharedPath,
         schema: StructType,
         keys: Sequence[str],
+        partitioning: Column,
         precedence: Sequence[Column | str] = (),
     ) -> None:
         self._columns = schema.names
         self._keys = list(keys)
         self._precedence = [*precedence, "_batch"]
         stored = StructType([*schema, StructField("_batch", IntegerType()), StructField("_removed", BooleanType())])
-        self.versions = AppendTable(spark, folder, stored, condense=self._last_versions)
+        self.versions = AppendTable(spark, folder, stored, partitioning, self._keys, condense=self._last_versions)
 
     def upsert(self, label: str, rows: DataFrame) -> None:
         """Add or replace rows, at most one per key, unless the label is known."""
@@ -143,19 +201,21 @@ class KeyedTable:
 
     def read(self, within: DataFrame | None = None) -> DataFrame:
         """The current rows. ``within`` has some of the key columns, and limits the work to their values."""
-        versions = self.versions.read()
-        if within is not None and self.versions.n_batches:
+        partitions = self.versions.partitions()
+        if within is not None and partitions:
+            wanted = Lookup.of(within.distinct(), within.columns, match_nulls=True)
             # A whole key has only a few versions, but part of a key can have any number of rows.
             hot = NO_HOT_KEYS if set(within.columns) == set(self._keys) else None
-            versions = lookup_join(versions, within.distinct(), within.columns, "left_semi", hot=hot, match_nulls=True)
-        return self._last_versions(versions).select(*self._columns)
+            nearby = self.versions.read(self.versions.partitions(near=wanted.rows))
+            return self._last_versions(wanted.join_to_few(nearby, "left_semi", hot=hot)).select(*self._columns)
+        compact = set(filter(self.versions.is_compact, partitions))
+        merged = self._last_versions(self.versions.read(set(partitions) - compact))
+        return self.versions.read(compact).unionByName(merged).select(*self._columns)
 
     def _store(self, label: str, rows: DataFrame) -> None:
         self.versions.append(label, rows.withColumn("_batch", F.lit(self.versions.n_batches)))
 
     def _last_versions(self, versions: DataFrame) -> DataFrame:
-        if self.versions.is_compact:
-            return versions
         # A correction is a removal and a row in the same batch, and the row wins.
         kept = ~F.col("_removed")
         return last_per_key(versions, self._keys, [*self._precedence, kept]).where(kept)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -44,6 +45,12 @@ class SharedPath:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The paths below this folder that fit a pattern with wildcards."""
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self._text)
+        found = self._system.globStatus(SharedPath(self._spark, f"{literal}/{pattern}")._path)
+        return [status.getPath().toString() for status in found or ()]
+
     def size(self) -> int:
         """The bytes in all files here."""
         return self._system.getContentSummary(self._path).getLength()

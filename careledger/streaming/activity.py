@@ -10,9 +10,11 @@ from careledger.cohorts.programs import STATE_TABLES, state_dictionary
 from careledger.functions.dates import epoch_micros
 from careledger.functions.logic import holds, is_live, of_type
 from careledger.operators.grouping import last_per_key
+from careledger.operators.lookups import Lookup
 from careledger.operators.sequences import earlier_rows
+from careledger.operators.skew import NO_HOT_KEYS
 from careledger.scope import LATE_ENTRY_DAYS
-from careledger.sources.batch_tables import KeyedTable
+from careledger.sources.batch_tables import KeyedTable, by_hash, by_range
 from careledger.sources.database import Source, open_database
 from careledger.sources.delivery import output_folder
 from careledger.streaming.runner import arriving, for_each_batch
@@ -41,7 +43,7 @@ def stream_daily_activity(
         .groupBy(*keys)
         .agg(F.count("*").alias("n_encounters"), F.count_if(typed_late).alias("n_late"))
     )
-    activity = KeyedTable(spark, folder / "daily_activity", counts.schema, keys)
+    activity = KeyedTable(spark, folder / "daily_activity", counts.schema, keys, F.year("encounter_day"))
 
     def store(label: str, changed: DataFrame) -> None:
         if activity.versions.has(label):
@@ -78,7 +80,8 @@ def stream_attendance_sessions(
             of_type(db.codes.pickup_type).alias("has_pickup"),
         )
     )
-    attendances = KeyedTable(spark, folder / "attendances", forms.schema, [*PATIENT_AT_FACILITY, "started_at"])
+    key = [*PATIENT_AT_FACILITY, "started_at"]
+    attendances = KeyedTable(spark, folder / "attendances", forms.schema, key, by_hash("location_id"))
 
     def store(label: str, arrivals: DataFrame) -> None:
         # Forms within one four-hour slot always belong together, which leaves a patient six rows a day at most.
@@ -97,26 +100,29 @@ def stream_current_state(
     """Keep ``current_states``, each live enrolment's state with the latest start, as state rows arrive; return it.
 
     The table ranks an enrolment's versions by start date, so an older state that arrives later replaces nothing.
-    Enrolments and the dictionary are read as they are when the call begins.
+    Enrolments and the dictionary are read as they are when the call begins. A batch reads only the range of enrolment
+    ids that it mentions, and shuffles at most its own enrolments.
     """
     db = open_database(spark, source, *STATE_TABLES)
     folder = output_folder(db, output, "stream_current_state")
     state_columns = ["patient_state_id", "state", "start_date", "end_date"]
-    key, newest = ["patient_program_id"], ["start_date", "patient_state_id"]
-
-    def latest_of(states: DataFrame) -> DataFrame:
-        dated = states.where(is_live() & F.col("start_date").isNotNull()).select(*key, *state_columns)
-        return (
-            db.live("patient_program")
-            .select(*key, "patient_id", "program_id")
-            .join(last_per_key(dated, key, newest), key)
-            .join(state_dictionary(db, "concept_id"), "state", "left")
-            .select(*key, "patient_id", "program_id", *state_columns, "concept_id")
-        )
+    key, newest = "patient_program_id", ["start_date", "patient_state_id"]
+    enrolments = db.live("patient_program").select(key, "patient_id", "program_id")
+
+    def with_concept(states: DataFrame) -> DataFrame:
+        named = states.join(state_dictionary(db, "concept_id"), "state", "left")
+        return named.select(*enrolments.columns, *state_columns, "concept_id")
+
+    schema = with_concept(enrolments.join(db.table("patient_state").select(key, *state_columns), key)).schema
+    current = KeyedTable(spark, folder / "current_states", schema, [key], by_range(key), newest)
+
+    def store(label: str, arrivals: DataFrame) -> None:
+        dated = arrivals.where(is_live() & F.col("start_date").isNotNull()).select(key, *state_columns)
+        latest = Lookup.of(last_per_key(dated, [key], newest), [key])
+        mentioned = enrolments.where(F.col(key).between(*latest.rows.agg(F.min(key), F.max(key)).first()))
+        current.upsert(label, with_concept(latest.join_to_few(mentioned, "inner", hot=NO_HOT_KEYS)))
 
-    current = KeyedTable(spark, folder / "current_states", latest_of(db.table("patient_state")).schema, key, newest)
-    states = arriving(db, "patient_state", files_per_batch)
-    for_each_batch(states, folder, lambda label, arrivals: current.upsert(label, latest_of(arrivals)))
+    for_each_batch(arriving(db, "patient_state", files_per_batch), folder, store)
     return current.read()
 
 

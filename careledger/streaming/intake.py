@@ -9,9 +9,10 @@ from careledger.cohorts.demographics import patient_numbers
 from careledger.functions.dates import epoch_micros, month_of
 from careledger.functions.logic import any_of, is_live, of_type
 from careledger.operators.grouping import count_by, duplicate_groups, top_per_key
+from careledger.operators.key_filter import KeyFilter
 from careledger.repair.encounters import SAME_FORM
 from careledger.scope import LATE_ENTRY_DAYS
-from careledger.sources.batch_tables import AppendTable, KeyedTable
+from careledger.sources.batch_tables import AppendTable, KeyedTable, by_hash, by_quarter, by_range
 from careledger.sources.database import Source, open_database
 from careledger.sources.delivery import output_folder
 from careledger.sources.parallel import run_together
@@ -56,13 +57,17 @@ def stream_void_duplicates(
         .where(is_live() & of_type(*db.codes.deduplicated_types) & F.col("encounter_datetime").isNotNull())
         .select("encounter_id", *SAME_FORM)
     )
-    void_list = AppendTable(spark, folder / "void_list", forms.schema)
-    survivors = KeyedTable(spark, folder / "survivors", forms.schema, SAME_FORM)
+    void_list = AppendTable(spark, folder / "void_list", forms.schema, by_range("encounter_id"), ["encounter_id"])
+    survivors = KeyedTable(spark, folder / "survivors", forms.schema, SAME_FORM, by_quarter("encounter_datetime"))
 
     def store(label: str, arrivals: DataFrame) -> None:
         rivals = survivors.read(within=arrivals.select(*SAME_FORM)).unionByName(arrivals)
         winners = rivals.groupBy(*SAME_FORM).agg(F.max("encounter_id").alias("encounter_id"))
-        losers = rivals.join(winners, "encounter_id", "left_anti").join(void_list.read(), "encounter_id", "left_anti")
+        losers = rivals.join(winners, "encounter_id", "left_anti")
+        # A stored survivor is never on the list, but a form that is sent again may be.
+        if nearby := void_list.partitions(near=arrivals):
+            listed = KeyFilter.of(arrivals.select("encounter_id")).narrow(void_list.read(nearby))
+            losers = losers.join(listed, "encounter_id", "left_anti")
         # The losers are stored first: a replay after a stop in between must still find the old survivors.
         void_list.append(label, losers.distinct())
         survivors.upsert(label, winners)
@@ -83,9 +88,9 @@ def stream_identifier_collisions(
     folder = output_folder(db, output, "stream_identifier_collisions")
     numbers = patient_numbers(arriving(db, "patient_identifier", files_per_batch), db.codes)
     claims = numbers.select("identifier", "patient_id", F.col("date_created").alias("held_since"))
-    holder = ["identifier", "patient_id"]
-    holders = KeyedTable(spark, folder / "holders", claims.schema, holder, precedence=[-epoch_micros("held_since")])
-    collisions = KeyedTable(spark, folder / "collisions", _collisions(holders.read()).schema, ["identifier"])
+    holder, by_number = ["identifier", "patient_id"], by_hash("identifier")
+    holders = KeyedTable(spark, folder / "holders", claims.schema, holder, by_number, [-epoch_micros("held_since")])
+    collisions = KeyedTable(spark, folder / "collisions", _collisions(holders.read()).schema, ["identifier"], by_number)
 
     def store(label: str, arrivals: DataFrame) -> None:
         holders.upsert(label, arrivals.groupBy(*holder).agg(F.min("held_since").alias("held_since")))

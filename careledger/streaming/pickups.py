@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,10 +12,13 @@ from careledger.cohorts.pickups import pickup_order
 from careledger.functions.dates import Moment, as_date, day, epoch_micros
 from careledger.functions.logic import all_present, asks, holds, is_live, of_type
 from careledger.scope import REGISTER_END
-from careledger.sources.batch_tables import KeyedTable
+from careledger.sources.batch_tables import AppendTable, KeyedTable, by_range
 from careledger.sources.database import Source, open_database
 from careledger.sources.delivery import output_folder
-from careledger.streaming.runner import append_to_table, arriving, for_each_batch, thin_out_copies
+from careledger.streaming.runner import append_watermarked, arriving, for_each_batch, thin_out_copies
+from careledger.vocabulary import Vocabulary
+
+logger = logging.getLogger(__name__)
 
 # An answer belongs to the typing of its form if it follows within a week.
 ANSWER_DELAY_HOURS = 168
@@ -31,34 +36,56 @@ def stream_pickup_appointments(
 ) -> DataFrame:
     """Pair arriving pickups with their separately arriving next-pickup dates, and append them to ``appointments``.
 
-    Both tables must arrive in the order of ``date_created``, give or take ``disorder``. That lets the join forget a
-    pickup a week after it was typed in, so its state stays small. Returns the stored appointments.
+    Both tables should arrive in the order of ``date_created``, give or take ``disorder``. That lets the join forget a
+    pickup a week after it was typed in, so its state stays small. Rows that come later than that are not lost: the
+    call then warns, joins the whole tables once, and stores what the stream missed as ``recovered_appointments``.
+    Returns all stored appointments.
     """
     db = open_database(spark, source, "encounter", "obs")
     folder = output_folder(db, output, "stream_pickup_appointments")
+    streams = (arriving(db, name, files_per_batch) for name in ("encounter", "obs"))
+    appointments, key = _appointments(*streams, db.codes, disorder), ["encounter_id", "due_at"]
+    recovered = AppendTable(spark, folder / "recovered_appointments", appointments.schema, by_range("encounter_id"))
+
+    # The count of late rows is gone if a call is stopped, so the next one has to assume that there were some.
+    status = folder / "_status"
+    interrupted = status.exists() and status.read_text() != "complete"
+    status.write_text("running")
+    streamed, n_late = append_watermarked(appointments, folder, "appointments")
+    if n_late or interrupted:
+        cause = f"{n_late} rows came too late" if n_late else "the last call was stopped"
+        logger.warning("%s; joining the whole tables", cause)
+        listed_anew = db.replace(encounter=db.path("encounter"), obs=db.path("obs"))
+        everything = _appointments(listed_anew.table("encounter"), listed_anew.table("obs"), db.codes, disorder)
+        missed = everything.join(streamed.unionByName(recovered.read()), key, "left_anti")
+        recovered.append(f"recovery-{recovered.n_batches}", missed)
+    status.write_text("complete")
+    # An answer that is repeated in good time lets the stream find an appointment that has been recovered already.
+    return streamed.unionByName(recovered.read().join(streamed, key, "left_anti"))
+
+
+def _appointments(encounters: DataFrame, obs: DataFrame, codes: Vocabulary, disorder: str) -> DataFrame:
+    """The pickups with each distinct date given for them, from two streams or from two tables."""
 
     def watermarked(rows: DataFrame, name: str) -> DataFrame:
         # A watermark needs an instant. Reading local time as UTC keeps clock changes from stretching the week.
         instant = F.timestamp_micros(epoch_micros("date_created") + _HEAD_START_MICROS)
         return rows.withColumn(name, instant).drop("date_created").withWatermark(name, disorder)
 
-    forms = arriving(db, "encounter", files_per_batch).where(is_live() & of_type(db.codes.pickup_type))
-    answers = (
-        arriving(db, "obs", files_per_batch)
-        .where(is_live() & asks(db.codes.next_pickup) & all_present("encounter_id", "value_datetime"))
-        .select(F.col("encounter_id").alias("form_id"), F.col("value_datetime").alias("due_at"), "date_created")
+    forms = encounters.where(is_live() & of_type(codes.pickup_type))
+    answers = obs.where(is_live() & asks(codes.next_pickup) & all_present("encounter_id", "value_datetime")).select(
+        F.col("encounter_id").alias("form_id"), F.col("value_datetime").alias("due_at"), "date_created"
     )
     pickups, dates = watermarked(forms, "form_typed_at"), watermarked(thin_out_copies(answers), "answer_typed_at")
     typed = F.col("form_typed_at")
     in_time = F.col("answer_typed_at").between(typed, typed + F.expr(f"INTERVAL {ANSWER_DELAY_HOURS} HOURS"))
-    appointments = (
+    return (
         pickups.join(dates, (F.col("encounter_id") == F.col("form_id")) & in_time)
         .select("encounter_id", "due_at", "patient_id", "location_id", "encounter_datetime", typed)
         .dropDuplicates(["encounter_id", "due_at", "form_typed_at"])
         .drop("form_typed_at")
         .withColumnRenamed("encounter_datetime", "picked_up_at")
     )
-    return append_to_table(appointments, folder, "appointments")
 
 
 def stream_missed_pickup_alerts(
@@ -85,9 +112,9 @@ def stream_missed_pickup_alerts(
             F.to_date("value_datetime").alias("due_day"),
         )
     )
-    key = ["patient_id", "pickup_day"]
-    days = KeyedTable(spark, folder / "pickup_days", dates.schema, key, precedence=["due_day"])
-    alerts = KeyedTable(spark, folder / "alerts", _alerts(days.read(), as_of).schema, key)
+    key, by_patient = ["patient_id", "pickup_day"], by_range("patient_id", 2**16)
+    days = KeyedTable(spark, folder / "pickup_days", dates.schema, key, by_patient, precedence=["due_day"])
+    alerts = KeyedTable(spark, folder / "alerts", _alerts(days.read(), as_of).schema, key, by_patient)
 
     clock, today = folder / "_as_of", as_date(as_of).isoformat()
     if clock.exists() and clock.read_text() != today:

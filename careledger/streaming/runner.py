@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from careledger.session import is_local, settings_for_now
 from careledger.sources.database import Database, table_path
@@ -55,15 +55,24 @@ def for_each_batch(changes: DataFrame, folder: SharedPath, store: Callable[[str,
 
 def append_to_table(rows: DataFrame, folder: SharedPath, name: str) -> DataFrame:
     """Append a stream to a Parquet table, exactly once, and read the table back."""
-    spark, path = rows.sparkSession, table_path(str(folder), name)
-    _catch_up(spark, rows.writeStream.format("parquet").option("path", path), folder / f"_checkpoint_{name}")
-    return spark.read.schema(rows.schema).parquet(path)
+    return append_watermarked(rows, folder, name)[0]
 
 
-def _catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: SharedPath) -> None:
-    """Process all that has arrived, going on from the checkpoint, and stop."""
-    # No result here waits for a watermark, so old state can be dropped with the next rows instead of in an empty batch.
-    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+def append_watermarked(rows: DataFrame, folder: SharedPath, name: str) -> tuple[DataFrame, int]:
+    """As :func:`append_to_table`, also giving the number of rows that this call found to be behind a watermark."""
+    spark, path = rows.sparkSession, table_path(str(folder), name)
+    query = _catch_up(spark, rows.writeStream.format("parquet").option("path", path), folder / f"_checkpoint_{name}")
+    dropped = sum(step.numRowsDroppedByWatermark for batch in query.recentProgress for step in batch.stateOperators)
+    return spark.read.schema(rows.schema).parquet(path), dropped
+
+
+def _catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: SharedPath) -> StreamingQuery:
+    """Process all that has arrived, going on from the checkpoint, and stop. The query has every batch's progress."""
+    settings = {
+        # No result here waits for a watermark, so old state can go with the next rows instead of in an empty batch.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        "spark.sql.streaming.numRecentProgressUpdates": str(2**31 - 1),
+    }
     if is_local(spark):
         # Each state partition writes files in every batch and is never merged. One machine needs only one per core.
         partitions = "spark.sql.shuffle.partitions"
@@ -75,3 +84,4 @@ def _catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: SharedP
         query.awaitTermination()
     finally:
         query.stop()
+    return query

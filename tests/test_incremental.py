@@ -5,12 +5,13 @@ from __future__ import annotations
 from datetime import datetime
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
 from careledger import Database
 from careledger.incremental.encounter_changes import CHANGE_SCHEMA, CentralEncounters, merge_encounter_changes
-from careledger.incremental.pickup_summary import PickupSummary
+from careledger.incremental.pickup_summary import PickupSummary, refresh_pickup_summary
 from careledger.sources.batch_tables import KeyedTable
 from tests.support import assert_matches_definition, tuples
 
@@ -41,6 +42,34 @@ def test_a_later_call_goes_on_with_the_unfinished_month(spark, changes, tmp_path
     assert tuples(final, "encounter_id", "voided") == [(1, 1), (2, 1), (3, 0), (4, 0)]
 
 
+def test_a_change_that_is_delivered_after_its_month_is_still_merged(spark, changes, tmp_path):
+    log, output = str(tmp_path / "log"), str(tmp_path / "out")
+    changes.where("encounter_id <> 2").coalesce(1).write.parquet(log)
+    so_far = merge_encounter_changes(spark, log, "2018-01-01", "2018-02-10", output)
+    assert tuples(so_far, "encounter_id", "voided") == [(1, 0), (3, 0)]
+    changes.where("encounter_id = 2").coalesce(1).write.mode("append").parquet(log)
+    final = merge_encounter_changes(spark, log, "2018-01-01", "2018-03-01", output)
+    assert tuples(final, "encounter_id", "voided") == [(1, 1), (2, 1), (3, 0), (4, 0)]
+
+
+def test_a_facility_that_delivers_late_is_summarised_from_its_own_file(spark, awkward, tmp_path, monkeypatch):
+    encounters, inbox = pq.read_table(f"{awkward}/encounter.parquet"), tmp_path / "in" / "encounter.parquet"
+    late = encounters["location_id"].fill_null(0).to_numpy() == 212
+    inbox.mkdir(parents=True)
+    pq.write_table(encounters.filter(~late), inbox / "others.parquet")
+    refresh_pickup_summary(spark, str(inbox.parent), str(tmp_path / "out"), ["2018-01-01"])
+
+    def add_late_rows(summary: PickupSummary, label: str, rows: DataFrame) -> None:
+        assert tuples(rows.select("location_id").distinct(), "location_id") == [(212,)]
+        add(summary, label, rows)
+
+    add = PickupSummary.add
+    monkeypatch.setattr(PickupSummary, "add", add_late_rows)
+    pq.write_table(encounters.filter(late), inbox / "212.parquet")
+    refreshed = refresh_pickup_summary(spark, str(inbox.parent), str(tmp_path / "out"), ["2018-01-01"])
+    assert_matches_definition(refreshed, awkward, "refresh_pickup_summary")
+
+
 def test_changes_can_be_replayed_in_any_order(spark, changes, tmp_path):
     central = CentralEncounters(spark, str(tmp_path))
     central.merge("updates", changes.where("is_update"))
@@ -60,6 +89,6 @@ def test_overlapping_and_interrupted_batches_count_once(spark, awkward, tmp_path
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(KeyedTable, "upsert", stop)
         add("older", "date_created < '2018-06-01'")
-    add("older", "date_created < '2018-06-01'")
+    add("sent-again", "date_created < '2018-06-01'")
     add("recent", "true")
     assert_matches_definition(PickupSummary(spark, str(tmp_path)).read(), awkward, "refresh_pickup_summary")

@@ -129,7 +129,8 @@ def test_keyed_table_applies_each_label_once_and_survives_compaction(spark, tmp_
         return spark.createDataFrame(pa.table(columns))
 
     def reopened() -> KeyedTable:
-        return KeyedTable(spark, SharedPath(spark, str(tmp_path)), rows((1, 1, 1)).schema, ["owner", "item"])
+        folder = SharedPath(spark, str(tmp_path))
+        return KeyedTable(spark, folder, rows((1, 1, 1)).schema, ["owner", "item"], F.col("owner"))
 
     reopened().upsert("first", rows((1, 1, 10), (None, 1, 10), (None, 2, 20), (None, 3, 30)))
     reopened().replace("second", rows((None, 1, 10), (None, 2, 21)), within=rows((None, 0, 0)).select("owner"))
@@ -139,8 +140,14 @@ def test_keyed_table_applies_each_label_once_and_survives_compaction(spark, tmp_
     table = reopened()
     assert tuples(table.read(), "owner", "item", "value") == [(None, 1, 10), (None, 2, 21), (1, 1, 10), (2, 1, 40)]
     assert table.versions.read_batch("second").where("item = 1").isEmpty()
+    # Only the partition that two batches had written to was rewritten.
+    assert {folder.rpartition("/")[2] for folder in table.versions.superseded_folders()} == {"partition=4095"}
     assert len(table.versions.superseded_folders()) == 2
 
+    table.replace("emptied", rows((2, 1, 40)).limit(0), within=rows((2, 0, 0)).select("owner"))
+    table.upsert("after", rows((3, 1, 50)))
+    assert tuples(reopened().read().dropna(), "owner", "value") == [(1, 10), (3, 50)]
+
 
 @pytest.fixture(scope="module")
 def embedded(spark) -> Connection:

@@ -107,6 +107,41 @@ def test_a_stop_between_two_tables_of_one_batch_loses_nothing(spark, awkward, tm
     assert_matches_definition(void_list, awkward, "stream_void_duplicates")
 
 
+def test_a_small_batch_reads_only_its_own_partitions(spark, tmp_path):
+    def pickups(*forms: tuple[int, str]) -> None:
+        pickup = {"patient_id": 1, "encounter_type": 18}
+        rows = [{**pickup, "encounter_id": form, "encounter_datetime": day} for form, day in forms]
+        arrive(tmp_path / "in", "encounter", arrow_table("encounter", rows))
+
+    pickups(*((year * 2**20 + copy, f"{year}-01-01") for year in range(2010, 2019) for copy in (0, 1)))
+    stream_void_duplicates(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    # All stored files but those of 2018 are made unreadable for the length of the next batch.
+    stored = {path: path.read_bytes() for path in (tmp_path / "out").rglob("part-*.parquet")}
+    earlier = [path for path in stored if pq.ParquetFile(path).read()["encounter_datetime"][0].as_py().year < 2018]
+    assert len(earlier) == 16
+    for path in earlier:
+        path.write_bytes(bytes(len(stored[path])))
+
+    pickups((2018 * 2**20, "2018-01-01"), (2018 * 2**20 + 2, "2018-01-01"))
+    void_list = stream_void_duplicates(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    for path in earlier:
+        path.write_bytes(stored[path])
+    expected = [*(year * 2**20 for year in range(2010, 2019)), 2018 * 2**20 + 1]
+    assert tuples(void_list, "encounter_id") == [(form,) for form in expected]
+
+
+def test_appointments_behind_the_watermark_are_recovered(spark, awkward, tmp_path, caplog):
+    for table in ("encounter", "obs"):
+        rows = pq.read_table(f"{awkward}/{table}.parquet")
+        facility = rows["location_id"].fill_null(0).to_numpy()
+        for own in (facility == 418, facility == 212, (facility != 418) & (facility != 212)):
+            arrive(tmp_path / "in", table, rows.filter(own))
+    for _ in range(2):
+        stored = stream_pickup_appointments(spark, str(tmp_path / "in"), str(tmp_path / "out"), files_per_batch=1)
+        assert_matches_definition(stored, awkward, "stream_pickup_appointments")
+    assert caplog.text.count("came too late") == 1
+
+
 def test_a_form_typed_on_a_reset_clock_still_gets_its_appointment(spark, tmp_path):
     clinic = Clinic(418)
     date_given = {"concept_id": 5096, "value_datetime": "2018-02-01", "date_created": "1970-01-01"}
