@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from careledger.functions.logic import is_live
 from careledger.functions.text import comparable, has_text
 from careledger.operators.grouping import first_per_key
+from careledger.operators.lookups import Lookup
 from careledger.sources.database import Database, Source, open_database
+from careledger.sources.schemas import REFERENCES
 from careledger.vocabulary import Vocabulary
 
 PROFILE_TABLES = ("patient", "person_name", "person_address", "patient_identifier")
@@ -31,6 +33,16 @@ def live_patients(db: Database) -> DataFrame:
     return db.live("patient").select("patient_id", "gender", "birthdate")
 
 
+def only_about(db: Database, patients: Lookup, *tables: str) -> Database:
+    """The database with the named tables cut down to the rows of some patients, before anything is shuffled."""
+
+    def theirs(name: str) -> DataFrame:
+        owner = "person_id" if "person_id" in REFERENCES.get(name, ()) else "patient_id"
+        return patients.keyed_as(owner).join_to_few(db.table(name), "left_semi")
+
+    return db.replace(**{name: theirs(name) for name in tables})
+
+
 def with_profile(db: Database, patients: DataFrame) -> DataFrame:
     """Add the first live name, address and identifier, of any type. All three joins share one partitioning."""
     identifiers = _first_live(db, "patient_identifier", "patient_id", "identifier")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from careledger.functions.logic import any_of, asks, is_live
 from careledger.operators.grouping import Aggregate
+from careledger.operators.key_filter import KeyFilter
 from careledger.scope import Scope
 from careledger.sources.database import Database
 
@@ -89,19 +90,26 @@ def latest_appointment(name: str, forms: Column, question: int) -> Measure:
     return Measure(name, forms, (asked, due), at_one_time, rollup, by_time=True)
 
 
-def with_answers(db: Database, encounters: DataFrame, *answers: Answer, how: str = "left") -> DataFrame:
-    """Add a column per answer. Observations are reduced to one row per encounter before they are shuffled."""
+def with_answers(db: Database, encounters: DataFrame, *answers: Answer, few: bool = False) -> DataFrame:
+    """Add a column per answer. Observations are reduced to one row per encounter before they are shuffled.
+
+    If the encounters are only a ``few`` of all, other encounters' observations are dropped first. That goes by their
+    encounter, since an observation's own facility may differ from it.
+    """
     if not answers:
         return encounters
     relevant = db.live("obs").where(any_of(answer.condition for answer in answers))
+    if few:
+        relevant = KeyFilter.of(encounters.select("encounter_id")).narrow(relevant)
     per_encounter = relevant.groupBy("encounter_id").agg(*(answer.aggregate() for answer in answers))
-    return encounters.join(per_encounter, "encounter_id", how)
+    return encounters.join(per_encounter, "encounter_id", "left")
 
 
 def summarize_forms(db: Database, scope: Scope, *measures: Measure) -> DataFrame:
     """One row per patient and facility in scope that has a form for any measure, and one column per measure."""
     encounters = db.table("encounter").where(scope.at_facility() & any_of(measure.forms for measure in measures))
-    forms = with_answers(db, encounters, *(answer for measure in measures for answer in measure.answers))
+    answers = (answer for measure in measures for answer in measure.answers)
+    forms = with_answers(db, encounters, *answers, few=scope.facility is not None)
     aggregates = [measure.aggregate.alias(measure.name) for measure in measures]
     if not any(measure.by_time for measure in measures):
         return forms.groupBy(*PATIENT_AT_FACILITY).agg(*aggregates)

@@ -12,7 +12,7 @@ from careledger.functions.dates import Moment
 from careledger.functions.text import comparable
 from careledger.operators.grouping import last_per_key
 from careledger.operators.sequences import Ordering
-from careledger.operators.skew import find_hot_keys
+from careledger.operators.skew import lookup_join
 from careledger.scope import CALL_LIST_END, CALL_LIST_START, REGISTER_END, Scope
 from careledger.sources.database import Database, Source, broadcast_if_small, open_database
 from careledger.vocabulary import Vocabulary
@@ -119,13 +119,14 @@ def enrolment_states(db: Database, program: int | None = None, include_voided: b
     enrolled = read("patient_program").select("patient_program_id", *_ENROLMENT_COLUMNS)
     if program is not None:
         enrolled = enrolled.where(F.col("program_id") == program)
-    return read("patient_state").select(*_STATE_COLUMNS).join(enrolled, "patient_program_id")
+    states, key = read("patient_state").select(*_STATE_COLUMNS), "patient_program_id"
+    return lookup_join(states, enrolled, [key], "inner", hot=db.hot_keys("patient_state", key))
 
 
 def state_order(db: Database) -> Ordering:
     """Each enrolment's states by start date and then by id."""
-    keys = ["patient_program_id"]
-    return Ordering(keys, ["start_date", "patient_state_id"], find_hot_keys(db.live("patient_state"), keys))
+    key = "patient_program_id"
+    return Ordering([key], ["start_date", "patient_state_id"], db.hot_keys("patient_state", key))
 
 
 def state_dictionary(db: Database, *columns: str) -> DataFrame:

@@ -14,7 +14,7 @@ from careledger.cohorts.treatment import new_treatment_cohort
 from careledger.functions.dates import Moment, shift_years
 from careledger.functions.text import label_rank
 from careledger.operators.grouping import first_per_key
-from careledger.reports.register import register_labels
+from careledger.reports.register import Labelling
 from careledger.reports.states import care_order, labelled_states, state_history
 from careledger.scope import CALL_LIST_END, CALL_LIST_START, REGISTER_END, REGISTER_START
 from careledger.sources.database import Source, open_database
@@ -50,7 +50,7 @@ def care_paths(spark: SparkSession, source: Source) -> DataFrame:
 
 def leading_labels(spark: SparkSession, source: Source) -> DataFrame:
     """The one state label under which each patient would appear in the register."""
-    return register_labels(open_database(spark, source))
+    return Labelling(open_database(spark, source)).labels()
 
 
 def labelled_registrations(

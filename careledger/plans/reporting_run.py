@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from careledger.cohorts.programs import STATE_TABLES
 from careledger.functions.dates import Moment
 from careledger.operators.grouping import stack_tables
 from careledger.repair.encounters import superseded_copies, void_forms
 from careledger.reports.call_list import CALL_LIST_TABLES, LATE, NEW_START, write_call_lists
-from careledger.reports.register import REGISTER_TABLES, write_registers
+from careledger.reports.register import REGISTER_TABLES, Labelling, write_registers
 from careledger.scope import CALL_LIST_END, CALL_LIST_START, REGISTER_END, REGISTER_START, Scope
 from careledger.sources.database import Source, open_database
 from careledger.sources.delivery import deliver
@@ -26,22 +29,28 @@ def repair_and_report(
     call_end: Moment = CALL_LIST_END,
     register_start: Moment = REGISTER_START,
     register_end: Moment = REGISTER_END,
+    state_source: Source | None = None,
+    label_priority: Sequence[str] | None = None,
+    exclude_abandoned: bool = False,
 ) -> DataFrame:
     """Void duplicate pickups and home visits, then write every facility's call list and register from the result.
 
-    Locations stay as they are. A restart skips the tables that were finished before the stop. Returns, for every
-    facility in the records, the encounters voided and the rows on its two lists.
+    Locations stay as they are. The last three parameters are those of :func:`care_register`. A restart skips the
+    tables that were finished before the stop. Returns, for every facility in the records, the encounters voided and
+    the rows on its two lists.
     """
     db = open_database(spark, source, *_TABLES)
-    call_period, register_period = Scope(call_start, call_end), Scope(register_start, register_end)
-    with deliver(db, _TABLES, output, "repair_and_report", call_period, register_period) as delivery:
+    states = open_database(spark, db.sibling(state_source or db), *STATE_TABLES)
+    labelling = Labelling(states, label_priority, exclude_abandoned)
+    periods = call_period, register_period = Scope(call_start, call_end), Scope(register_start, register_end)
+    with deliver(db, _TABLES, output, "repair_and_report", periods, labelling.version()) as delivery:
         superseded = superseded_copies(db.table("encounter"), db.codes.deduplicated_types)
         voided = delivery.write("voided_encounters", superseded)
         repaired = db.replace(**delivery.write_all(void_forms(db, voided)))
         calls, in_care = run_together(
             spark,
             lambda: write_call_lists(delivery, repaired, call_period),
-            lambda: write_registers(delivery, repaired, register_period),
+            lambda: write_registers(delivery, repaired, register_period, labelling),
         )
 
     counted = {

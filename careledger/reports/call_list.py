@@ -12,15 +12,17 @@ from careledger.cohorts.appointments import (
     with_missed_date,
 )
 from careledger.cohorts.circumstances import children_count, pregnancy_measure
-from careledger.cohorts.demographics import PROFILE_TABLES, first_phones, live_patients, with_profile
+from careledger.cohorts.demographics import PROFILE_TABLES, first_phones, live_patients, only_about, with_profile
 from careledger.cohorts.forms import PATIENT_AT_FACILITY
 from careledger.cohorts.programs import program_facts
 from careledger.cohorts.treatment import starts_with
 from careledger.functions.dates import Moment, format_date
 from careledger.functions.text import concat_name, or_empty, presence_flag
+from careledger.operators.lookups import Lookup
 from careledger.scope import CALL_LIST_END, CALL_LIST_FACILITY, CALL_LIST_START, Scope
 from careledger.sources.database import Database, Source, open_database
 from careledger.sources.delivery import Delivery, deliver
+from careledger.sources.scratch import materialize
 
 CALL_LIST_TABLES = (*PROFILE_TABLES, "person_attribute", "encounter", "obs", "patient_program", "patient_state")
 
@@ -75,8 +77,13 @@ def write_call_lists(delivery: Delivery, db: Database, scope: Scope, align_addre
 
 def call_lists(db: Database, scope: Scope, align_address: bool = False) -> DataFrame:
     """The lists of all facilities in scope, told apart by ``location_id``."""
+    calls = _calls(db, scope)
+    if scope.facility is not None:
+        calls = materialize(calls)
+        patients = Lookup.stored(calls.select("patient_id"), ["patient_id"])
+        db = only_about(db, patients, *PROFILE_TABLES, "person_attribute")
     children = children_count(db.spark, db, scope.end, scope.facility)
-    calls = _calls(db, scope).join(children, PATIENT_AT_FACILITY, "left").join(live_patients(db), "patient_id")
+    calls = calls.join(children, PATIENT_AT_FACILITY, "left").join(live_patients(db), "patient_id")
     return with_profile(db, calls).join(first_phones(db), "patient_id", "left").select(*_layout(align_address))
 
 

@@ -3,27 +3,71 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careledger.cohorts.care import care_state_labels, intake_measure, registrations_with
-from careledger.cohorts.demographics import NAME_COLUMNS, PROFILE_TABLES, live_patients, with_profile
-from careledger.cohorts.forms import PATIENT_AT_FACILITY
-from careledger.cohorts.programs import first_enrolments
+from careledger.cohorts.demographics import NAME_COLUMNS, PROFILE_TABLES, live_patients, only_about, with_profile
+from careledger.cohorts.forms import PATIENT_AT_FACILITY, Measure, of_live_patients
+from careledger.cohorts.programs import STATE_TABLES, first_enrolments
 from careledger.cohorts.treatment import recorded_start_measure
 from careledger.functions.dates import Moment, age_years, day
 from careledger.functions.text import concat_name, label_rank, presence_flag
+from careledger.operators.key_filter import KeyFilter
+from careledger.operators.lookups import Lookup
 from careledger.scope import REGISTER_END, REGISTER_FACILITY, REGISTER_START, Scope
 from careledger.sources.database import Database, Source, open_database
 from careledger.sources.delivery import Delivery, deliver
+from careledger.sources.scratch import materialize
 
-_RECORD_TABLES = (*PROFILE_TABLES, "encounter", "obs", "patient_program")
-REGISTER_TABLES = (*_RECORD_TABLES, "patient_state", "program_workflow_state")
+_CARE_TABLES = ("patient", "encounter", "obs", "patient_program")
+# The tables of a register apart from the states, which may come from elsewhere.
+REGISTER_TABLES = tuple(sorted({*PROFILE_TABLES, *_CARE_TABLES}))
 
 YES, NO = "SIM", "NAO"
 
 
+@dataclass(frozen=True)
+class Labelling:
+    """How a register labels a patient: with the first label in ``priority`` that they have in the database ``states``.
+
+    By default a transfer in goes before death, transfer out and being active. Abandonment is not shown, so a patient
+    who was active and then abandoned care stays listed as active, unless ``exclude_abandoned`` leaves them out.
+    """
+
+    states: Database
+    priority: Sequence[str] | None = None
+    exclude_abandoned: bool = False
+
+    def labels(self) -> DataFrame:
+        """Each ``patient_id`` that has a label, with that label as ``tipo_saida``."""
+        codes, priority = self.states.codes, self.priority
+        if priority is None:
+            priority = (codes.transferred_in_label, codes.died_label, codes.transferred_out_label, codes.active_label)
+        listed_rank = F.nullif(label_rank("name", priority), F.lit(0))
+        patients = care_state_labels(self.states.spark, self.states).groupBy("patient_id")
+        labels = patients.agg(
+            F.min_by("name", listed_rank).alias("tipo_saida"),
+            F.max(F.col("name") == codes.abandoned_label).alias("abandoned"),
+        )
+        if self.exclude_abandoned:
+            labels = labels.where(~F.col("abandoned"))
+        return labels.drop("abandoned").dropna()
+
+    def only_of(self, patients: Lookup) -> Labelling:
+        """The same, reading the enrolments and states of these patients alone."""
+        theirs = only_about(self.states, patients, "patient_program")
+        # A patient has about two enrolments, which saves counting them.
+        enrolments = KeyFilter(theirs.table("patient_program").select("patient_program_id"), 2 * patients.size)
+        return replace(self, states=theirs.replace(patient_state=enrolments.narrow(theirs.table("patient_state"))))
+
+    def version(self) -> tuple:
+        """All that the labels depend on, by which a restart knows whether its stored registers still hold."""
+        return [self.states.version(name) for name in STATE_TABLES], self.priority, self.exclude_abandoned
+
+
 def care_register(
     spark: SparkSession,
     source: Source,
@@ -38,14 +82,11 @@ def care_register(
 
     It lists those first entered in the facility's care book during the period, who were taken into care there, have
     not been enrolled in treatment there, and have a state label. ``state_source`` names a second database from which
-    to take the states and their enrolments. See :func:`register_labels` for the last two parameters.
+    to take the states and their enrolments. See :class:`Labelling` for the last two parameters.
     """
-    db = open_database(spark, source, *_RECORD_TABLES)
-    states = state_source or db
-    if not isinstance(states, Database):
-        states = Database(spark, states, codes=db.codes)
-    labels = register_labels(states, label_priority, exclude_abandoned)
-    return registers(db, Scope(start, end, facility), labels).drop("location_id")
+    db = open_database(spark, source, *REGISTER_TABLES)
+    labelling = Labelling(db.sibling(state_source or db), label_priority, exclude_abandoned)
+    return registers(db, Scope(start, end, facility), labelling).drop("location_id")
 
 
 def care_register_all_facilities(
@@ -54,53 +95,70 @@ def care_register_all_facilities(
     output: str | None = None,
     start: Moment = REGISTER_START,
     end: Moment = REGISTER_END,
+    state_source: Source | None = None,
+    label_priority: Sequence[str] | None = None,
+    exclude_abandoned: bool = False,
 ) -> DataFrame:
-    """Write every facility's register to a folder of its own, in one pass, and return the written rows.
+    """Write every facility's :func:`care_register` to a folder of its own, in one pass, and return the written rows.
 
     A rerun replaces the period's registers only.
     """
     db = open_database(spark, source, *REGISTER_TABLES)
-    scope = Scope(start, end)
-    with deliver(db, REGISTER_TABLES, output, "care_register_all_facilities", scope) as delivery:
-        return write_registers(delivery, db, scope)
-
-
-def write_registers(delivery: Delivery, db: Database, scope: Scope) -> DataFrame:
-    """Store the period's registers by facility and read them back."""
-    return delivery.write(f"care_register/{scope.label}", registers(db, scope, register_labels(db)), "location_id")
+    states = open_database(spark, db.sibling(state_source or db), *STATE_TABLES)
+    scope, labelling = Scope(start, end), Labelling(states, label_priority, exclude_abandoned)
+    with deliver(db, REGISTER_TABLES, output, "care_register_all_facilities", scope, labelling.version()) as delivery:
+        return write_registers(delivery, db, scope, labelling)
 
 
-def register_labels(db: Database, priority: Sequence[str] | None = None, exclude_abandoned: bool = False) -> DataFrame:
-    """The one label, ``tipo_saida``, that the register shows for each patient: the first in ``priority`` they have.
+def register_reconciliation(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    start: Moment = REGISTER_START,
+    end: Moment = REGISTER_END,
+    state_source: Source | None = None,
+    label_priority: Sequence[str] | None = None,
+    exclude_abandoned: bool = True,
+) -> DataFrame:
+    """Check every facility's register against a second source of states, and say which entries to correct.
 
-    By default a transfer in goes before death, transfer out and being active. Abandonment is not shown, so a patient
-    who was active and then abandoned care stays listed as active, unless ``exclude_abandoned`` leaves them out.
+    The local register is the usual one, from the facilities' own states. The checked one takes its states from
+    ``state_source``. By default it puts death first, then transfer out, being active and transfer in, and leaves out
+    whoever abandoned care. Writes each facility's entries to a folder of its own, and returns them with both labels
+    and the ``action`` to take: ``add``, ``remove``, ``relabel`` or ``keep``.
     """
-    codes = db.codes
-    if priority is None:
-        priority = (codes.transferred_in_label, codes.died_label, codes.transferred_out_label, codes.active_label)
-    listed_rank = F.nullif(label_rank("name", priority), F.lit(0))
-    patients = care_state_labels(db.spark, db).groupBy("patient_id")
-    labels = patients.agg(
-        F.min_by("name", listed_rank).alias("tipo_saida"),
-        F.max(F.col("name") == codes.abandoned_label).alias("abandoned"),
-    )
-    if exclude_abandoned:
-        labels = labels.where(~F.col("abandoned"))
-    return labels.drop("abandoned").dropna()
+    tables = sorted({*_CARE_TABLES, *STATE_TABLES})
+    db = open_database(spark, source, *tables)
+    codes, scope = db.codes, Scope(start, end)
+    if label_priority is None:
+        label_priority = (codes.died_label, codes.transferred_out_label, codes.active_label, codes.transferred_in_label)
+    states = open_database(spark, db.sibling(state_source or db), *STATE_TABLES)
+    checking = Labelling(states, label_priority, exclude_abandoned)
+
+    local, checked = F.col("local_label"), F.col("checked_label")
+    action = F.when(local.isNull(), "add").when(checked.isNull(), "remove").when(local != checked, "relabel")
+    own_labels = Labelling(db).labels().toDF("patient_id", "local_label")
+    labels = own_labels.join(checking.labels().toDF("patient_id", "checked_label"), "patient_id", "full")
+    entries = of_live_patients(db, _in_care(db, scope)).join(labels, "patient_id")
+    shown = F.col("registered_at").alias("data_inicio"), local, checked, action.otherwise("keep").alias("action")
+    with deliver(db, tables, output, "register_reconciliation", scope, checking.version()) as delivery:
+        corrections = entries.select("location_id", "patient_id", *shown)
+        return delivery.write(f"reconciliation/{scope.label}", corrections, "location_id")
+
+
+def write_registers(delivery: Delivery, db: Database, scope: Scope, labelling: Labelling) -> DataFrame:
+    """Store the period's registers by facility and read them back."""
+    return delivery.write(f"care_register/{scope.label}", registers(db, scope, labelling), "location_id")
 
 
-def registers(db: Database, scope: Scope, labels: DataFrame) -> DataFrame:
+def registers(db: Database, scope: Scope, labelling: Labelling) -> DataFrame:
     """The registers of all facilities in scope, told apart by ``location_id``."""
-    codes = db.codes
-    registered = registrations_with(db, scope, intake_measure(codes, scope), recorded_start_measure(codes, scope))
-    enrolled = first_enrolments(db, scope, in_care_since=codes.care_program, treated_since=codes.treatment_program)
-    in_care = (
-        registered.join(enrolled, PATIENT_AT_FACILITY, "left")
-        .where(F.coalesce("intake_at", "in_care_since").isNotNull() & F.col("treated_since").isNull())
-        .join(labels, "patient_id")
-        .join(live_patients(db), "patient_id")
-    )
+    in_care = _in_care(db, scope, recorded_start_measure(db.codes, scope))
+    if scope.facility is not None:
+        in_care = materialize(in_care)
+        patients = Lookup.stored(in_care.select("patient_id"), ["patient_id"])
+        db, labelling = only_about(db, patients, *PROFILE_TABLES), labelling.only_of(patients)
+    in_care = in_care.join(labelling.labels(), "patient_id").join(live_patients(db), "patient_id")
     return with_profile(db, in_care).select(
         "location_id",
         "patient_id",
@@ -119,3 +177,12 @@ def registers(db: Database, scope: Scope, labels: DataFrame) -> DataFrame:
         presence_flag("recorded_at", YES, NO).alias("iniciou_tarv"),
         "tipo_saida",
     )
+
+
+def _in_care(db: Database, scope: Scope, *further: Measure) -> DataFrame:
+    """Those first booked at a facility in the period, who were taken into care there and not into treatment."""
+    codes = db.codes
+    registered = registrations_with(db, scope, intake_measure(codes, scope), *further)
+    enrolled = first_enrolments(db, scope, in_care_since=codes.care_program, treated_since=codes.treatment_program)
+    taken_in = F.coalesce("intake_at", "in_care_since").isNotNull()
+    return registered.join(enrolled, PATIENT_AT_FACILITY, "left").where(taken_in & F.col("treated_since").isNull())

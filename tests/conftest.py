@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from careledger import build_session
+from careledger.catalog import jobs
+from careledger.operators.lookups import BROADCAST_ROWS_SETTING
 from careledger.operators.skew import HOT_KEY_ROWS_SETTING
-from tests.awkward_records import awkward_records
-from tests.support import write_tables
+from tests.awkward_records import STATE_DICTIONARY, awkward_records
+from tests.support import Clinic, tuples, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -39,6 +41,7 @@ def crowded_spark(spark: SparkSession) -> SparkSession:
     """A session that treats small tables like huge ones: keys are hot early, and nothing fits one task or batch."""
     session = spark.newSession()
     session.conf.set(HOT_KEY_ROWS_SETTING, "6")
+    session.conf.set(BROADCAST_ROWS_SETTING, "2")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "25")
@@ -48,6 +51,8 @@ def crowded_spark(spark: SparkSession) -> SparkSession:
 @pytest.fixture(scope="session")
 def sample() -> str:
     """The folder of realistic sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -55,3 +60,21 @@ def sample() -> str:
 def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A folder of small tables full of ties, nulls, boundary times and dangling references."""
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_records(seed=1))
+
+
+@pytest.fixture
+def clinic() -> Clinic:
+    """Facility 418, with the dictionary of states and no records yet."""
+    clinic = Clinic(418)
+    clinic.tables["program_workflow_state"] = STATE_DICTIONARY
+    return clinic
+
+
+@pytest.fixture
+def results(spark: SparkSession, clinic: Clinic, tmp_path: Path) -> Callable[..., list[tuple]]:
+    """Runs a job on the clinic's records, and gives the named columns of its rows in order."""
+
+    def run(job: str, columns: str, **options: object) -> list[tuple]:
+        return tuples(jobs()[job](spark, clinic.write(tmp_path), **options), *columns.split())
+
+    return run

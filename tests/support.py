@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Mapping
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
@@ -21,6 +21,16 @@ Record = Mapping[str, object]
 _DEFAULTS = {"voided": 0, "date_created": "2019-01-01"}
 
 
+def on(day: int) -> date:
+    """So many days after 1 January 2018."""
+    return date(2018, 1, 1) + timedelta(day)
+
+
+def at(day: int) -> str:
+    """That day's midnight, as the tables take a time."""
+    return on(day).isoformat()
+
+
 def arrow_table(name: str, rows: Iterable[Record]) -> pa.Table:
     """A table from partial rows. Dates may be ISO text; other columns are null, or take the usual default."""
     schema = to_arrow_schema(SCHEMAS[name])

@@ -3,12 +3,23 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from datetime import datetime
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from careledger import Database
 from careledger.catalog import jobs
+from careledger.cohorts.programs import enrolment_states
+from careledger.cohorts.treatment import starts_with
+from careledger.repair.encounters import void_forms
+from careledger.reports.call_list import call_lists
+from careledger.scope import Scope
+from careledger.session import settings_for_now
 from careledger.sources.snapshot import open_snapshot, write_snapshot
+from tests.support import Clinic, tuples
 
 
 @pytest.fixture
@@ -24,6 +35,24 @@ def scans(plan: str, table: str) -> list[str]:
     return [step for step in plan.split("\n\n") if re.search(rf"Location: .*/{table}\.parquet", step)]
 
 
+def rows_shuffled_with(rows: DataFrame, column: str) -> int:
+    """Run a query, and count the rows that its shuffles carried of those that have the column."""
+
+    def steps(step: object) -> Iterator:
+        yield step
+        children = step.children()
+        for number in range(children.size()):
+            yield from steps(children.apply(number))
+
+    with settings_for_now(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        query = rows.select("*")
+        query.collect()
+    shuffles = (step for step in steps(query._jdf.queryExecution().executedPlan()) if step.nodeName() == "Exchange")
+    carrying = [step for step in shuffles if column in step.schema().catalogString()]
+    assert carrying
+    return sum(step.metrics().apply("shuffleRecordsWritten").value() for step in carrying)
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -37,15 +66,59 @@ def scans(plan: str, table: str) -> list[str]:
         "approx_facility_overlap",
     ],
 )
-def test_joins_are_on_equal_keys_and_no_row_leaves_the_jvm(spark, awkward, plan_of, name):
+def test_joins_are_on_equal_keys_and_only_visit_linking_runs_python(spark, awkward, plan_of, name):
     plan = plan_of(jobs()[name](spark, awkward))
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
+    assert bool(re.search("InArrow|InPandas", plan)) == (name == "link_encounters_to_visits")
+
+
+def test_a_repair_shuffles_little_more_than_the_observations_that_it_changes(crowded_spark, tmp_path):
+    clinic = Clinic(418)
+    for patient in range(1000):
+        clinic.pickup(patient, "2018-01-01", "2018-02-01", "2018-03-01")
+    db = Database(crowded_spark, clinic.write(tmp_path))
+    repaired = void_forms(db, db.table("encounter").where("encounter_id <= 20"))["obs"]
+    assert 40 <= rows_shuffled_with(repaired, "value_text") <= 60
+    assert tuples(repaired.groupBy("voided").count(), "voided", "count") == [(0, 1960), (1, 40)]
+
+
+def test_one_facility_does_not_shuffle_the_answers_and_names_of_the_others(crowded_spark, tmp_path):
+    clinic = Clinic(212)
+    for _ in range(500):
+        patient = clinic.patient()
+        clinic.add("person_name", person_id=patient, family_name="Sitoe")
+        # The answers keep facility 212 even where their form is at 418.
+        start = {"concept_id": 1190, "value_datetime": "2018-01-01"}
+        clinic.form(patient, 6, "2018-02-01", start, location_id=418 if patient <= 5 else 212)
+    db = Database(crowded_spark, clinic.write(tmp_path))
+
+    starts = starts_with(db, Scope(facility=418))
+    assert tuples(starts, "recorded_at") == [(datetime(2018, 1, 1),)] * 5
+    assert rows_shuffled_with(starts, "encounter_id") <= 15
+    calls = jobs()["followup_list"](crowded_spark, db)
+    assert 5 <= rows_shuffled_with(calls, "family_name") <= 15
+
+
+def test_an_enrolment_with_a_third_of_all_states_is_joined_in_several_tasks(crowded_spark, tmp_path):
+    clinic = Clinic(418)
+    crowded = clinic.enrol(1, 2, "2018-01-01", *[{"state": 6}] * 100)
+    for patient in range(2, 202):
+        clinic.enrol(patient, 2, "2018-01-01", {"state": 6})
+    db = Database(crowded_spark, clinic.write(tmp_path))
+    db = db.replace(patient_state=db.table("patient_state").repartition(3))
+    # Without adaptive execution, no setting of the session can be what splits the join.
+    with settings_for_now(crowded_spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "20"}):
+        placed = enrolment_states(db).select("patient_program_id", F.spark_partition_id()).collect()
+    assert len(placed) == 300
+    assert len({task for enrolment, task in placed if enrolment == crowded}) > 1
 
 
 def test_the_call_list_reads_encounters_once_and_filters_observations_in_the_scan(spark, awkward, plan_of):
-    plan = plan_of(jobs()["followup_list"](spark, awkward))
-    (encounters,) = scans(plan, "encounter")
-    assert "EqualTo(location_id,418)" in encounters
+    db = Database(spark, awkward)
+    one_facility = scans(plan_of(starts_with(db, Scope(facility=418))), "encounter")
+    assert one_facility and all("EqualTo(location_id,418)" in scan for scan in one_facility)
+    plan = plan_of(call_lists(db, Scope("2018-01-01", "2018-06-20")))
+    assert len(scans(plan, "encounter")) == 1
     assert 1 <= len(scans(plan, "obs")) <= 3
     for scan in scans(plan, "obs"):
         assert re.search(r"PushedFilters: .*concept_id,\[?\d", scan)

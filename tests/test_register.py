@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from careledger.reports.register import care_register
+from careledger.plans.reporting_run import repair_and_report
+from careledger.reports.register import care_register, care_register_all_facilities, register_reconciliation
 from careledger.reports.states import state_history, state_summary
 from tests.awkward_records import STATE_DICTIONARY
 from tests.support import Clinic, tuples
@@ -80,6 +81,39 @@ def test_states_can_come_from_a_second_database(spark, folder, tmp_path):
     assert tuples(listed, "nid", "tipo_saida") == [("abandoned", "OBITOU")]
 
 
+@pytest.fixture(scope="module")
+def second_source(tmp_path_factory) -> str:
+    other = new_clinic()
+    for patient, states in ((1, (ACTIVE, ABANDONED)), (2, (ACTIVE,)), (5, (DIED,)), (6, (DIED, TRANSFERRED_IN))):
+        other.enrol(patient, 1, "2015-03-01", *({"state": state} for state in states))
+    return other.write(tmp_path_factory.mktemp("states"))
+
+
+def test_pooled_registers_get_a_folder_per_facility_that_a_rerun_replaces(spark, folder, second_source, tmp_path):
+    assert care_register_all_facilities(spark, folder, str(tmp_path)).count() == 4
+    care_register_all_facilities(spark, folder, str(tmp_path), state_source=second_source, exclude_abandoned=True)
+    own_folder = tmp_path / "care_register" / "2010-09-21_2018-12-20.parquet" / "location_id=212"
+    listed = tuples(spark.read.parquet(str(own_folder)), "patient_id", "tipo_saida")
+    assert listed == [(2, "ACTIVO NO PROGRAMA"), (5, "OBITOU"), (6, "TRANSFERIDO DE")]
+
+
+def test_the_reporting_run_takes_the_second_source_and_label_rules(spark, folder, second_source):
+    counts = repair_and_report(spark, folder, state_source=second_source, label_priority=["ACTIVO NO PROGRAMA"])
+    assert tuples(counts, "location_id", "n_in_care") == [(7, 0), (212, 2)]
+
+
+def test_reconciliation_says_what_to_do_with_each_entry(spark, folder, second_source, tmp_path):
+    entries = register_reconciliation(spark, folder, str(tmp_path), state_source=second_source)
+    assert tuples(entries, "patient_id", "local_label", "checked_label", "action") == [
+        (1, "ACTIVO NO PROGRAMA", None, "remove"),
+        (2, None, "ACTIVO NO PROGRAMA", "add"),
+        (5, "OBITOU", "OBITOU", "keep"),
+        (6, "TRANSFERIDO DE", "OBITOU", "relabel"),
+        (9, "ACTIVO NO PROGRAMA", None, "remove"),
+    ]
+    assert [path.name for path in tmp_path.glob("reconciliation/*/location_id=*")] == ["location_id=212"]
+
+
 def test_history_keeps_voided_rows_and_other_facilities(spark, folder):
     assert state_history(spark, folder).where("location_id = 7").count() == 2
     assert state_history(spark, folder, program=8).count() == 0
