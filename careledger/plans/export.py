@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careledger.functions.dates import Moment, through_day
-from careledger.operators.grouping import stack_tables
-from careledger.operators.skew import find_hot_keys, lookup_join
+from careledger.functions.logic import is_live
+from careledger.operators.grouping import count_by, stack_tables
+from careledger.operators.lookups import Lookup
+from careledger.operators.skew import lookup_join
 from careledger.plans.handover import open_prepared, prepare_facility
 from careledger.repair.properties import property_value
 from careledger.scope import HANDOVER_CODE, HANDOVER_CUTOFF, HANDOVER_FACILITY
 from careledger.sources.database import Database, Source, open_database
-from careledger.sources.delivery import deliver
+from careledger.sources.delivery import Delivery, deliver
 from careledger.sources.parallel import for_each
 from careledger.sources.schemas import END_COLUMNS, REFERENCES, SCHEMAS, START_COLUMNS
 
@@ -34,6 +36,8 @@ _PARENTS_FIRST = (
     ("obs", "patient_state"),
 )
 
+Tables = dict[str, DataFrame]
+
 
 def facility_export(
     spark: SparkSession,
@@ -61,8 +65,11 @@ def export_prepared(spark: SparkSession, source: Source, output: str | None = No
     encounter, enrolment and state are exported too, so it loads under foreign keys. A visit, enrolment or state that
     ended after the cut-off is exported as still open. Appointments for later days stay as they were given.
 
-    Returns the ``packing_list`` that is stored with it: per table, the rows in the source and in the export, and a
-    checksum that the receiver can compare with :func:`table_totals` of what arrived.
+    Every other row is written under ``left_out``, with the first ``reason`` that applies: ``voided``, ``undated``,
+    ``after_cutoff``, or ``missing_`` and the table whose row is not exported.
+
+    Returns the ``packing_list`` that is stored with it: per table, the rows in the source, exported and left out, and
+    a checksum that the receiver can compare with :func:`table_totals` of what arrived.
     """
     db = open_database(spark, source, *SCHEMAS)
     facility_code = property_value(db, db.codes.facility_code_property)
@@ -71,16 +78,26 @@ def export_prepared(spark: SparkSession, source: Source, output: str | None = No
         raise ValueError("the database is not stamped with a facility code and a cut-off date; prepare it first")
 
     with deliver(db, SCHEMAS, output, "export_prepared") as delivery:
-        exported: dict[str, DataFrame] = {}
-        for names in _PARENTS_FIRST:
-            exported |= for_each(spark, names, lambda name: delivery.write(name, _select(db, name, cutoff, exported)))
-        in_source = table_totals({name: db.table(name) for name in SCHEMAS}).select(
-            "table_name", F.col("n_exported").alias("n_source")
-        )
-        packing_list = in_source.join(table_totals(exported), "table_name").select(
-            F.lit(facility_code).alias("facility_code"), F.lit(cutoff).cast("date").alias("cutoff"), "*"
-        )
-        return delivery.write("packing_list", packing_list)
+        exported, left_out = write_export(delivery, db, cutoff)
+        totals = table_totals(exported)
+        for name, tables in (("n_source", {name: db.table(name) for name in SCHEMAS}), ("n_left_out", left_out)):
+            totals = totals.join(count_by(stack_tables(tables), ["table_name"], name), "table_name", "left")
+        stamps = F.lit(facility_code).alias("facility_code"), F.lit(cutoff).cast("date").alias("cutoff")
+        packing_list = totals.select(*stamps, "table_name", "n_source", "n_exported", "n_left_out", "checksum")
+        return delivery.write("packing_list", packing_list.fillna(0))
+
+
+def write_export(delivery: Delivery, db: Database, cutoff: Moment, by: str | None = None) -> tuple[Tables, Tables]:
+    """Write every table's exported and left-out rows, apart for each value of column ``by`` if one is named."""
+    exported, left_out = {}, {}
+
+    def write(name: str) -> None:
+        kept, others = _divide(db, name, cutoff, exported, [by] if by else [])
+        exported[name], left_out[name] = delivery.write_all({name: kept, f"left_out/{name}": others}, by).values()
+
+    for names in _PARENTS_FIRST:
+        for_each(db.spark, names, write)
+    return exported, left_out
 
 
 def table_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -94,16 +111,36 @@ def table_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     return by_table.agg(F.count("hash").alias("n_exported"), checksum.alias("checksum"))
 
 
-def _select(db: Database, name: str, cutoff: Moment, exported: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows of one table that belong in the export, given the tables exported before it."""
-    table = db.live(name) if "voided" in SCHEMAS[name].names else db.table(name)
-    if name in START_COLUMNS:
-        table = table.where(through_day(START_COLUMNS[name], cutoff))
-    rows = table
-    for column, parent in REFERENCES.get(name, {}).items():
-        present = exported[parent].select(F.col(f"{parent}_id").alias(column), F.lit(True).alias("_present"))
-        rows = lookup_join(rows, present, [column], "left", hot=find_hot_keys(table, [column]))
-        rows = rows.where(F.col("_present") | F.col(column).isNull()).select(*table.columns)
+def _divide(
+    db: Database, name: str, cutoff: Moment, exported: Tables, within: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of one table that belong in the export, given the tables exported before it, and the others."""
+    table, reason = db.table(name), _own_reason(name, cutoff)
+    kept, others = table.where(reason.isNull()), table.where(reason.isNotNull()).withColumn("reason", reason)
+    if name in REFERENCES:
+        broken = _broken_references(db, name, kept, exported, within)
+        others = others.unionByName(broken.join_to_few(kept.drop("reason"), "inner"))
+        kept = broken.join_to_few(kept, "left_anti")
     if end := END_COLUMNS.get(name):
-        rows = rows.withColumn(end, F.when(through_day(end, cutoff), F.col(end)))
-    return rows
+        kept = kept.withColumn(end, F.when(through_day(end, cutoff), F.col(end)))
+    return kept, others
+
+
+def _own_reason(name: str, cutoff: Moment) -> Column:
+    """Why a row is left out whatever it refers to; null if it isn't."""
+    reasons = [F.when(~is_live(), "voided")] if "voided" in SCHEMAS[name].names else []
+    if start := START_COLUMNS.get(name):
+        reasons.append(F.when(F.col(start).isNull(), "undated").when(~through_day(start, cutoff), "after_cutoff"))
+    return F.coalesce(*reasons, F.lit(None).cast("string"))
+
+
+def _broken_references(db: Database, name: str, rows: DataFrame, exported: Tables, within: Sequence[str]) -> Lookup:
+    """The combinations of references in which one is to a row that is not exported. Only ids are shuffled for it."""
+    keys = [*within, *REFERENCES[name]]
+    references, reasons = rows.select(*keys).distinct(), []
+    for column, parent in REFERENCES[name].items():
+        ids = exported[parent].select(*within, F.col(f"{parent}_id").alias(column), F.lit(True).alias(f"has_{parent}"))
+        references = lookup_join(references, ids, [*within, column], "left", hot=db.hot_keys(name, *within, column))
+        reasons.append(F.when(F.col(column).isNotNull() & F.col(f"has_{parent}").isNull(), f"missing_{parent}"))
+    broken = references.select(*keys, F.coalesce(*reasons).alias("reason")).dropna(subset="reason")
+    return Lookup.of(broken, keys, match_nulls=True)

@@ -13,14 +13,12 @@ from careledger.functions.logic import is_live, sum_if
 from careledger.operators.grouping import duplicate_groups, stack_tables, union_all
 from careledger.repair.encounters import FORM_TABLES, duplicate_forms, superseded_copies, void_forms
 from careledger.repair.locations import relocate
-from careledger.repair.properties import handover_stamps, merge_properties
+from careledger.repair.properties import handover_stamps, merge_properties, stamps_by_database
 from careledger.scope import HANDOVER_CODE, HANDOVER_CUTOFF, HANDOVER_FACILITY
 from careledger.sources.database import Database, Source, open_database
 from careledger.sources.delivery import Delivery, deliver
-from careledger.sources.schemas import EVENT_TABLES, SchemaError
-
-# The column that says which facility's database a row came from, where several are prepared together.
-DATABASE_ID = "database_id"
+from careledger.sources.facility_databases import DATABASE_ID, database_ids, in_each_database
+from careledger.sources.schemas import EVENT_TABLES
 
 _RECORD_TABLES = (*EVENT_TABLES, "patient_identifier")
 _TABLES = (*_RECORD_TABLES, "global_property")
@@ -61,18 +59,30 @@ def prepare_facility(
     )
 
 
-def prepare_databases(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Prepare many facilities' own databases in one run, each as if it were alone.
+def prepare_databases(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    facility_codes: Mapping[int, str] | None = None,
+    cutoff: Moment = HANDOVER_CUTOFF,
+    databases: Sequence[int] | None = None,
+) -> DataFrame:
+    """Stamp and repair many facilities' own databases in one run, each as :func:`prepare_facility` would alone.
 
     Each table holds the rows of all databases, and an integer ``database_id``, the location of the facility that
-    sent them; typically one folder ``database_id=410`` per delivery. Ids need only be unique within a database. The
-    repaired tables and the identifier audit get such a folder per facility. Returns what each database needed.
+    sent them. Only ``global_property`` may lack it, and then stands for every database's settings. A facility that is
+    not in ``facility_codes`` has its location as its code. Stamped are the ``databases``, by default those with a row.
+
+    The written tables and the identifier audit get a folder per facility. Returns what each database needed.
     """
-    db = open_database(spark, source, *_RECORD_TABLES)
-    if lacking := [name for name in _RECORD_TABLES if (DATABASE_ID, "int") not in db.table(name).dtypes]:
-        raise SchemaError(f"an integer column {DATABASE_ID} is missing in {', '.join(lacking)}")
-    with deliver(db, _RECORD_TABLES, output, "prepare_databases") as delivery:
-        written = _write_prepared(delivery, db, F.col(DATABASE_ID), by=DATABASE_ID)
+    db = open_database(spark, source, *_TABLES)
+    databases = database_ids(db, _RECORD_TABLES) if databases is None else databases
+    given = {int(database): code for database, code in dict(facility_codes or {}).items()}
+    codes = {database: given.get(database, str(database)) for database in databases}
+    settings = in_each_database(db.table("global_property"), databases)
+    stamped = {"global_property": merge_properties(settings, stamps_by_database(db, codes, cutoff), [DATABASE_ID])}
+    with deliver(db, _TABLES, output, "prepare_databases", codes, cutoff) as delivery:
+        written = _write_prepared(delivery, db, F.col(DATABASE_ID), by=DATABASE_ID, further=stamped)
 
     changes = _changes(db, written, F.col(DATABASE_ID), [DATABASE_ID])
     totals = changes.groupBy(DATABASE_ID).agg(
@@ -85,7 +95,7 @@ def prepare_databases(spark: SparkSession, source: Source, output: str | None =
 
 
 def open_prepared(db: Database, output: str) -> Database:
-    """The whole prepared database: the tables that :func:`prepare_facility` wrote, and the others as they were."""
+    """The whole prepared database: the tables that the preparation wrote, and the others as they were."""
     changed = Database(db.spark, output)
     return db.replace(**{name: changed.path(name) for name in (*EVENT_TABLES, "global_property")})
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from careledger.functions.dates import Moment, as_date
 from careledger.scope import HANDOVER_CODE, HANDOVER_CUTOFF
 from careledger.sources.database import Database, Source, open_database
 from careledger.sources.delivery import deliver
+from careledger.sources.facility_databases import DATABASE_ID
 
 
 def upsert_properties(
@@ -37,28 +40,40 @@ def upsert_properties(
 
 def handover_stamps(db: Database, facility_code: str = HANDOVER_CODE, cutoff: Moment = HANDOVER_CUTOFF) -> DataFrame:
     """The two properties that the central import reads, with the descriptions under which it knows them."""
-    stamps = {
-        "property": [db.codes.facility_code_property, db.codes.cutoff_property],
-        "property_value": [str(facility_code), as_date(cutoff).isoformat()],
-        "description": ["health facility code", "Date when data should be fetched to provide it"],
-    }
-    return db.spark.createDataFrame(pa.table(stamps))
+    return stamps_by_database(db, {0: facility_code}, cutoff).drop(DATABASE_ID)
+
+
+def stamps_by_database(db: Database, facility_codes: Mapping[int, str], cutoff: Moment) -> DataFrame:
+    """The :func:`handover_stamps` of several databases, each with its ``database_id``."""
+    texts = dict.fromkeys(("property", "property_value", "description"), pa.string())
+    schema = pa.schema({DATABASE_ID: pa.int32(), **texts})
+    stamps = [
+        dict(zip(schema.names, (database, *stamp), strict=True))
+        for database, code in facility_codes.items()
+        for stamp in (
+            (db.codes.facility_code_property, str(code), "health facility code"),
+            (db.codes.cutoff_property, as_date(cutoff).isoformat(), "Date when data should be fetched to provide it"),
+        )
+    ]
+    return db.spark.createDataFrame(pa.Table.from_pylist(stamps, schema))
 
 
-def merge_properties(properties: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The properties with the wanted values, whether their keys existed or not."""
-    return add_missing(set_existing(properties, wanted), wanted)
+def merge_properties(properties: DataFrame, wanted: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The properties with the wanted values, whether their keys existed or not. ``within`` tells databases apart."""
+    return add_missing(set_existing(properties, wanted, within), wanted, within)
 
 
-def set_existing(properties: DataFrame, wanted: DataFrame) -> DataFrame:
+def set_existing(properties: DataFrame, wanted: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Give the wanted values to the keys that exist. They keep their description and UUID."""
-    joined = properties.join(wanted.select("property", F.col("property_value").alias("_wanted")), "property", "left")
+    keys = [*within, "property"]
+    joined = properties.join(wanted.select(*keys, F.col("property_value").alias("_wanted")), keys, "left")
     return joined.withColumn("property_value", F.coalesce("_wanted", "property_value")).select(*properties.columns)
 
 
-def add_missing(properties: DataFrame, wanted: DataFrame) -> DataFrame:
+def add_missing(properties: DataFrame, wanted: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Append the wanted keys that don't exist, each with a fresh UUID."""
-    added = wanted.join(properties.select("property"), "property", "left_anti").withColumn("uuid", F.uuid())
+    keys = [*within, "property"]
+    added = wanted.join(properties.select(*keys), keys, "left_anti").withColumn("uuid", F.uuid())
     return properties.unionByName(added, allowMissingColumns=True)
 
 

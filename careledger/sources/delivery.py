@@ -75,6 +75,10 @@ class Delivery:
         stored = self._read(path, like=rows)
         return stored.where(stored[column].isin(*values))
 
+    def under(self, name: str) -> Delivery:
+        """The same run, writing to a subfolder."""
+        return replace(self, folder=self.folder / name)
+
     def once(self, step: str, action: Callable[[], object]) -> None:
         """Carry out a step that writes by itself, unless this run finished it before a stop."""
         finished = self.folder / f"_finished_{step}_{self.run}"

@@ -2,23 +2,42 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from careledger import Database
 from careledger.audits.integrity import orphan_references
 from careledger.definitions import sql_definition
-from careledger.plans import reporting_run
+from careledger.operators.grouping import union_all
+from careledger.plans import handover, network, reporting_run
+from careledger.plans.central import ID_COLUMNS, central_import
 from careledger.plans.export import export_prepared, facility_export, table_totals
-from careledger.plans.handover import DATABASE_ID, prepare_databases
+from careledger.plans.handover import prepare_databases, prepare_facility
+from careledger.sources.facility_databases import DATABASE_ID
 from careledger.sources.manifest import UnfinishedOutputError
 from careledger.sources.schemas import EVENT_TABLES, SCHEMAS, SchemaError
 from tests.awkward_records import STATE_DICTIONARY
 from tests.support import Clinic, assert_matches_definition, assert_same_rows, run_sql, tuples
 
 
+def stop(*_: object) -> None:
+    raise InterruptedError
+
+
+def together(databases: dict[int | None, Database], tables: Iterable[str]) -> Database:
+    """The first database, with the named tables holding the rows of all."""
+    marks = {number: F.lit(number).cast("int") for number in databases}
+    stacked = {
+        name: union_all(db.table(name).withColumn(DATABASE_ID, marks[number]) for number, db in databases.items())
+        for name in tables
+    }
+    return next(iter(databases.values())).replace(**stacked)
+
+
 def test_export_is_the_prepared_database_as_of_the_cutoff(spark, tmp_path):
     clinic = Clinic(7)
     clinic.tables["program_workflow_state"] = STATE_DICTIONARY
@@ -27,6 +46,7 @@ def test_export_is_the_prepared_database_as_of_the_cutoff(spark, tmp_path):
     kept = clinic.pickup(patient, "2018-12-20 23:59", "2019-01-20", location_id=None)
     clinic.pickup(patient, "2018-12-21", "2019-01-21")
     clinic.pickup(deleted, "2018-01-01", "2018-02-01")
+    clinic.form(patient, 6, None, {"concept_id": 1410, "obs_datetime": "2018-01-01"})
     clinic.pickup(99, "2018-01-01", "2018-02-01")
     clinic.add("obs", person_id=patient, concept_id=5573, obs_datetime="2018-01-01")
     clinic.add("person_name", person_id=patient)
@@ -50,6 +70,30 @@ def test_export_is_the_prepared_database_as_of_the_cutoff(spark, tmp_path):
     received = table_totals({name: export.table(name) for name in SCHEMAS})
     assert_same_rows(received, packing_list.select(*received.columns))
 
+    assert all(row.n_source == row.n_exported + row.n_left_out for row in packing_list.collect())
+    left_out = tmp_path / "out" / "export" / "left_out"
+    forms, answers = (run_sql(left_out, f"FROM {name} ORDER BY encounter_id") for name in ("encounter", "obs"))
+    assert forms["reason"].to_pylist() == ["voided", "after_cutoff", "missing_patient", "undated", "missing_patient"]
+    assert answers["reason"].to_pylist()[2:4] == ["missing_patient", "missing_encounter"]
+
+
+def test_a_stopped_preparation_is_finished_without_adding_a_property_twice(spark, tmp_path, monkeypatch):
+    clinic = Clinic(7)
+    clinic.add("global_property", property="metadata.hfc", property_value="outdated", uuid="kept")
+    clinic.pickup(1, "2018-01-01", "2018-02-01")
+    clinic.pickup(1, "2018-01-01", "2018-02-01")
+    source, output = clinic.write(tmp_path / "in"), tmp_path / "out"
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(handover, "duplicate_forms", stop)
+        prepare_facility(spark, source, str(output))
+    stamped = run_sql(output, "FROM global_property ORDER BY property")
+
+    report = prepare_facility(spark, source, str(output))
+    assert run_sql(output, "FROM global_property ORDER BY property") == stamped
+    assert stamped["property_value"].to_pylist() == ["2018-12-20", "200693"]
+    assert stamped["uuid"][1].as_py() == "kept"
+    assert tuples(report.where("section = 'voided'"), "item", "n") == [("encounter", 1), ("obs", 1)]
+
 
 def test_export_of_awkward_rows_keeps_every_usable_answer_and_no_orphan(spark, crowded_spark, awkward, tmp_path):
     facility_export(crowded_spark, awkward, str(tmp_path))
@@ -76,13 +120,12 @@ def test_databases_with_the_same_ids_are_prepared_apart(spark, tmp_path):
     clinic.pickup(1, "2018-01-01", "2018-02-01")
     clinic.add("patient_identifier", patient_id=1, identifier="A1 ", identifier_type=2)
     doubled = Database(spark, clinic.write(tmp_path / "doubled"))
-    stacked = {
-        name: clean.table(name).withColumn(DATABASE_ID, F.lit(7)).union(doubled.table(name).select("*", F.lit(8)))
-        for name in (*EVENT_TABLES, "patient_identifier")
-    }
+    both = together({7: clean, 8: doubled}, (*EVENT_TABLES, "patient_identifier"))
 
-    report = prepare_databases(spark, Database(spark, overrides=stacked), str(tmp_path / "out"))
+    report = prepare_databases(spark, both, str(tmp_path / "out"), facility_codes={8: "X8"}, cutoff="2019-01-31")
 
+    stamps = run_sql(tmp_path / "out", "SELECT database_id, property_value FROM global_property ORDER BY ALL")
+    assert stamps.to_pydict() == {DATABASE_ID: [7, 7, 8, 8], "property_value": ["2019-01-31", "7", "2019-01-31", "X8"]}
     assert tuples(report, *report.columns) == [(7, 0, 0, 0, 0), (8, 4, 1, 1, 1)]
     own_folder = spark.read.parquet(str(tmp_path / "out" / "obs.parquet" / f"{DATABASE_ID}=8"))
     assert tuples(own_folder, "encounter_id", "location_id", "voided") == [(1, 8, 1), (2, 8, 0)]
@@ -90,10 +133,61 @@ def test_databases_with_the_same_ids_are_prepared_apart(spark, tmp_path):
         prepare_databases(spark, clean)
 
 
-def test_a_stopped_reporting_run_goes_on_with_its_unfinished_stage(spark, awkward, tmp_path, monkeypatch):
-    def stop(*_: object) -> None:
-        raise InterruptedError
+def test_each_facility_of_a_network_is_exported_alone_even_after_a_stop(spark, tmp_path, monkeypatch):
+    clinic = Clinic(0)
+    clinic.tables["program_workflow_state"] = STATE_DICTIONARY
+    clinic.pickup(1, "2018-01-01", "2018-02-01")
+    without_patient = Database(spark, clinic.write(tmp_path / "without"))
+    clinic.add("visit", patient_id=clinic.patient(), date_started="2018-12-20 08:00", date_stopped="2018-12-21")
+    whole = Database(spark, clinic.write(tmp_path / "whole"))
+    own_tables = SCHEMAS.keys() - {"program_workflow_state", "global_property"}
+    stacked = together({7: whole, 8: without_patient, None: without_patient}, own_tables)
+    for name in own_tables:
+        pq.write_table(stacked.table(name).toArrow(), tmp_path / f"{name}.parquet")
+    source, output = whole.replace(**{name: str(tmp_path / f"{name}.parquet") for name in own_tables}), tmp_path / "out"
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(network, "write_export", stop)
+        network.network_handover(spark, source, str(output), {7: "X7"})
+    stamped = run_sql(output / "prepared", "FROM global_property ORDER BY ALL")
+    manifest = network.network_handover(spark, source, str(output), {7: "X7"})
+
+    assert run_sql(output / "export", "FROM global_property ORDER BY ALL") == stamped
+    assert manifest.count() == 2 * len(SCHEMAS)
+    forms = tuples(manifest.where("table_name = 'encounter'"), "facility_code", "cutoff", "n_exported", "n_left_out")
+    assert forms == [("8", "2018-12-20", 0, 1), ("X7", "2018-12-20", 1, 0)]
+    assert run_sql(output / "export" / "left_out", "FROM encounter")["reason"].to_pylist() == ["missing_patient"]
+    assert run_sql(output / "set_aside", "FROM obs")["reason"].to_pylist() == ["no_database"]
+    export = network.open_export(spark, str(output), 7)
+    assert tuples(export.table("visit"), "location_id", "date_stopped") == [(7, None)]
+    assert export.table("person_name").isEmpty()
+
+
+def test_clashing_ids_get_central_ones_that_a_second_import_keeps(spark, tmp_path):
+    clinic = Clinic(0)
+    patient, far_off = clinic.patient(), -(2**62)
+    clinic.patient(patient_id=far_off)
+    clinic.pickup(patient, "2018-01-01", "2018-02-01", "2018-02-01")
+    clinic.add("obs", person_id=far_off, encounter_id=99, concept_id=1, obs_datetime="2018-01-01")
+    clinic.enrol(far_off, 2, "2018-01-01", {"state": 6})
+    first, central = Database(spark, clinic.write(tmp_path / "first")), tmp_path / "central"
+
+    report = central_import(spark, together({7: first, 8: first}, ID_COLUMNS), str(central))
+    counts = tuples(report, "source_location", "source_patient_id", "n_obs", "n_encounter_obs", "n_states")
+    assert counts == [(facility, *own) for facility in (7, 8) for own in ((far_off, 1, 0, 1), (patient, 2, 2, 0))]
+    ids = run_sql(central, "FROM patient ORDER BY ALL")
+    assert len(ids["patient_id"].unique()) == 4
+
+    clinic.tables["patient_state"].clear()
+    clinic.add("visit", visit_id=2**50, patient_id=patient, date_started="2018-01-01")
+    central_import(spark, together({7: Database(spark, clinic.write(tmp_path / "second"))}, ID_COLUMNS), str(central))
+    assert run_sql(central, "FROM patient ORDER BY ALL") == ids
+    assert run_sql(central, "FROM patient_state")[DATABASE_ID].to_pylist() == [8]
+    assert run_sql(central, "FROM visit JOIN patient USING (patient_id, database_id)").num_rows == 1
+    assert run_sql(central, "FROM obs").num_rows == 6
 
+
+def test_a_stopped_reporting_run_goes_on_with_its_unfinished_stage(spark, awkward, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(reporting_run, "write_registers", stop)
         reporting_run.repair_and_report(spark, awkward, str(tmp_path))
