@@ -11,6 +11,7 @@ from careledger.cohorts.forms import PATIENT_AT_FACILITY, of_live_patients
 from careledger.functions.dates import Moment
 from careledger.functions.text import comparable
 from careledger.operators.grouping import last_per_key
+from careledger.operators.key_filter import KeyFilter
 from careledger.operators.sequences import Ordering
 from careledger.operators.skew import lookup_join
 from careledger.scope import CALL_LIST_END, CALL_LIST_START, REGISTER_END, Scope
@@ -80,13 +81,14 @@ def program_facts(db: Database, scope: Scope) -> DataFrame:
     enrolled, began = F.col("date_enrolled"), F.col("start_date")
     is_transfer = (F.col("state") == codes.transferred_in_state) & scope.in_period("start_date")
     is_exit = _is_open_exit(codes, scope)
+    enrolments = db.live("patient_program").where(scope.at_facility() & (in_treatment | pregnant))
     states = db.live("patient_state").where(is_transfer | is_exit)
+    if scope.facility is not None:
+        states = KeyFilter.of(enrolments.select("patient_program_id")).narrow(states)
     # Without their repeats, an enrolment's states are few, however often they were entered.
     states = states.select("patient_program_id", "state", "start_date", "end_date").distinct()
     return (
-        db.live("patient_program")
-        .where(scope.at_facility() & (in_treatment | pregnant))
-        .select("patient_program_id", *_ENROLMENT_COLUMNS)
+        enrolments.select("patient_program_id", *_ENROLMENT_COLUMNS)
         .join(states, "patient_program_id", "left")
         .groupBy(*PATIENT_AT_FACILITY)
         .agg(

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careledger.operators.grouping import duplicate_groups
 from careledger.operators.lookups import Lookup
 from careledger.sources.scratch import materialize
 
@@ -20,7 +19,7 @@ def block_pairs(entries: DataFrame, records_per_slice: int = RECORDS_PER_SLICE)
     should therefore be made of several values, enough to all but identify a person. One that is large all the same is
     cut into slices, and every two slices meet in a task of their own.
     """
-    sized = Lookup.of(duplicate_groups(entries, ["block"]), ["block"]).join_to_few(entries, "inner")
+    sized = Lookup.of_repeats(entries, ["block"]).join_to_few(entries, "inner")
     last_slice = F.ceil(F.col("group_size") / records_per_slice) - 1
     own_slice = F.pmod(F.xxhash64("id"), last_slice + 1)
     sliced = materialize(sized.select("block", "id", own_slice, F.explode(F.sequence(F.lit(0), last_slice))))

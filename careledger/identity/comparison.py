@@ -16,7 +16,7 @@ from careledger.identity.candidates import block_pairs
 from careledger.identity.clusters import real_numbers, real_phones
 from careledger.identity.mixture import CLOSE, DIFFERENT, MISSING, SAME
 from careledger.identity.names import MIN_NAME_LETTERS
-from careledger.operators.grouping import duplicate_groups, stack_tables, union_all
+from careledger.operators.grouping import stack_tables, union_all
 from careledger.operators.lookups import Lookup
 from careledger.operators.similarity import near_pairs
 from careledger.operators.skew import find_hot_keys, lookup_join
@@ -98,7 +98,7 @@ def _records(db: Database, contacts: DataFrame) -> DataFrame:
 
 
 def _candidates(records: DataFrame, with_contacts: DataFrame) -> DataFrame:
-    lowest = Lookup.of(duplicate_groups(records, ["content"], F.min("id").alias("lowest_id")), ["content"])
+    lowest = Lookup.of_repeats(records, ["content"], F.min("id").alias("lowest_id"))
     twins = lowest.join_to_few(records, "inner").where(F.col("lowest_id") < F.col("id")).select("lowest_id", "id")
     twins = Lookup.of(twins, ["id"])
     records, with_contacts = (twins.join_to_few(rows, "left_anti") for rows in (records, with_contacts))
@@ -122,7 +122,7 @@ def _candidates(records: DataFrame, with_contacts: DataFrame) -> DataFrame:
 
 def _agreements(pairs: DataFrame, values: DataFrame, n_records: int) -> DataFrame:
     """Per pair and field, as ``FIELD_bits``, the rarity of the rarest value that both records have."""
-    shared = Lookup.of(duplicate_groups(values, ["field", "value"]), ["field", "value"]).join_to(values, "inner")
+    shared = Lookup.of_repeats(values, ["field", "value"]).join_to(values, "inner")
     shared = materialize(shared.select("id", "field", "value", "group_size"))
     of_one = lookup_join(pairs.select("id", "other_id"), shared, ["id"], "inner")
     of_both = of_one.join(shared.drop("group_size").withColumnRenamed("id", "other_id"), ["other_id", "field", "value"])

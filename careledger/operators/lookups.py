@@ -8,13 +8,14 @@ changes the result.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from careledger.operators.grouping import duplicate_groups
 from careledger.operators.key_filter import KeyFilter
-from careledger.operators.skew import NO_HOT_KEYS, HotKeys, lookup_join
+from careledger.operators.skew import NO_HOT_KEYS, HotKeys, hot_keys_among, lookup_join
 from careledger.sources.scratch import materialize
 
 BROADCAST_ROWS_SETTING = "spark.careledger.broadcastRows"
@@ -29,6 +30,7 @@ class Lookup:
     keys: tuple[str, ...]
     size: int
     match_nulls: bool = False
+    has_group_sizes: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], *, match_nulls: bool = False) -> Lookup:
@@ -40,6 +42,11 @@ class Lookup:
         """Count rows that come straight from a table or a checkpoint."""
         return cls(rows, tuple(keys), rows.count(), match_nulls)
 
+    @classmethod
+    def of_repeats(cls, table: DataFrame, keys: Sequence[str], *aggregates: Column) -> Lookup:
+        """A table's :func:`duplicate_groups`, to be joined back to it. Their sizes tell which keys are hot."""
+        return replace(cls.of(duplicate_groups(table, keys, *aggregates), keys), has_group_sizes=True)
+
     @property
     def is_small(self) -> bool:
         """Whether there are at most ``spark.careledger.broadcastRows`` rows."""
@@ -48,11 +55,13 @@ class Lookup:
     def keyed_as(self, *keys: str) -> Lookup:
         """The same lookup, for a table in which the key columns have these names."""
         renamed = self.rows.withColumnsRenamed(dict(zip(self.keys, keys, strict=True)))
-        return Lookup(renamed, keys, self.size, self.match_nulls)
+        return replace(self, rows=renamed, keys=keys)
 
     def join_to(self, table: DataFrame, how: str, *, hot: HotKeys | None = None) -> DataFrame:
         """An inner, left, semi or anti join of the table to the lookup: by broadcast, or else salted for hot keys."""
         lookup, hot = (F.broadcast(self.rows), NO_HOT_KEYS) if self.is_small else (self.rows, hot)
+        if hot is None and self.has_group_sizes:
+            hot = hot_keys_among(self.rows, self.keys, F.col("group_size"))
         return lookup_join(table, lookup, self.keys, how, hot=hot, match_nulls=self.match_nulls)
 
     def join_to_few(self, table: DataFrame, how: str, *, hot: HotKeys | None = None) -> DataFrame:

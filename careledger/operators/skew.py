@@ -68,19 +68,23 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
 
     This runs a Spark job over the key columns at once, so ``rows`` should be a scan or a checkpoint.
     """
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_AT_THRESHOLD / threshold)
-    keyed = rows.select(*keys)
-    counts = keyed.sample(fraction=fraction, seed=0).groupBy(F.xxhash64(*keys).alias("key")).count()
-    crowded = counts.where(F.col("count") > threshold * fraction)
-    busiest = dict(crowded.orderBy(F.desc("count")).take(MAX_LISTED_KEYS))
-    partitions = shuffle_partitions(rows)
+    fraction = min(1.0, _SAMPLED_ROWS_AT_THRESHOLD / _threshold(rows))
+    counted = rows.select(*keys).sample(fraction=fraction, seed=0).groupBy(*keys).agg(F.count("*").alias("_sampled"))
+    return hot_keys_among(counted, keys, F.col("_sampled") / fraction)
 
-    def tasks_for(count: int, most: int) -> int:
-        return min(math.ceil(count / (threshold * fraction)), most)
+
+def hot_keys_among(groups: DataFrame, keys: Sequence[str], n_rows: Column) -> HotKeys:
+    """As :func:`find_hot_keys`, for keys whose rows have been counted already."""
+    threshold, keyed = _threshold(groups), groups.select(*keys)
+    crowded = groups.where(n_rows > threshold).select(F.xxhash64(*keys).alias("key"), n_rows.alias("count"))
+    listed = crowded.orderBy(F.desc("count")).take(MAX_LISTED_KEYS)
+    busiest, partitions = dict(listed), shuffle_partitions(groups)
+
+    def tasks_for(count: float, most: int) -> int:
+        return min(math.ceil(count / threshold), most)
 
     hot = HotKeys(tuple(keyed.dtypes), tuple(busiest), tasks_for(max(busiest.values(), default=1), partitions))
-    if len(busiest) < MAX_LISTED_KEYS:
+    if len(listed) < MAX_LISTED_KEYS:
         return hot
     classes = crowded.select(F.pmod("key", F.lit(_HASH_CLASSES))).distinct().collect()
     # An unlisted key has fewer rows than each listed one, so this many pieces are all below an average partition.
@@ -88,6 +92,10 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     return replace(hot, classes=tuple(number for (number,) in classes), class_spread=class_spread)
 
 
+def _threshold(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join in which a null key equals a null key."""
     renamed = {key: f"_right_{key}" for key in keys}
