@@ -126,10 +126,7 @@ class Page:
             element.parent.has_headline |= element.has_headline or element.tag in ("h1", "main")
 
         for element in elements[1:]:
-            parent, zone = element.parent, element.zone
-            # A layout class such as "has-sidebar", or a form around the whole page, doesn't mark a zone.
-            if zone != CONTENT and element.has_headline and 2 * element.plain_chars > elements[0].plain_chars:
-                zone = zone if element.tag == "header" else None
+            parent, zone = element.parent, _true_zone(element, elements[0].plain_chars)
             element.zones = parent.zones | {zone} if zone else parent.zones
             element.nearest_zone = zone or parent.nearest_zone
             noted = element.tag in _NOTED_ANCESTORS
@@ -167,6 +164,14 @@ class Page:
         ]
 
 
+def _true_zone(element: Element, page_chars: int) -> str | None:
+    """An element's zone. A class such as "has-sidebar", or a form around the whole page, doesn't make furniture."""
+    if element.has_headline and element.tag in ("article", "main"):
+        return CONTENT
+    wraps_article = element.has_headline and 2 * element.plain_chars > page_chars and element.tag != "header"
+    return None if wraps_article and element.zone != CONTENT else element.zone
+
+
 @lru_cache(maxsize=2**14)
 def _zone_named(names: str) -> str | None:
     """The zone that these names stand for. In "post-comments", the word for content gives way to the other."""

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 from careledger.llm.html_blocks import CONTENT, ZONE_WORDS
 
 _SEMANTIC_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside"}
-_PASSAGE_ODDS = {"text": 24, "heading": 4, "list": 2, "terms": 1, "quote": 2, "table": 1, "figure": 1}
+_PASSAGE_ODDS = {"text": 24, "heading": 4, "list": 3, "terms": 1, "quote": 2, "table": 1, "figure": 1}
 
 
 def layout_pages(count: int, seed: int = 0) -> Iterator[tuple[str, str]]:
@@ -25,22 +25,30 @@ def layout_pages(count: int, seed: int = 0) -> Iterator[tuple[str, str]]:
 class _Site:
     def __init__(self, chance: random.Random) -> None:
         self._chance, self._main = chance, []
+        self._nameless_odds = 0.0
         self._style = chance.choices(["tags", "classes", "bare"], [2, 2, 1])[0]
 
     def page(self) -> tuple[str, str]:
+        if self._chance.random() < 0.04:
+            text = self._sentence(1, self._chance.choice([8, 150]))
+            return self._chance.choice([text, self._leaf(text)]), text
         headline = self._words(1, 12)
         article = self._article(headline)
-        comments = self._maybe(0.5, self._comments())
         if self._chance.random() < 0.25:
-            article, comments = self._zone(CONTENT, article + comments, self._chance.choice(["main", "div"])), ""
-        columns = [self._maybe(0.3, self._sidebar()), article + comments, self._maybe(0.5, self._sidebar())]
-        middle = "".join(columns)
-        if self._chance.random() < 0.1:
-            middle = f"<table><tr>{''.join(f'<td>{column}</td>' for column in columns)}</tr></table>"
+            discussed = article + self._maybe(0.5, self._comments())
+            article = self._zone(CONTENT, discussed, self._chance.choice(["main", "div"]))
+        # Even a site that names its zones has some outside the article whose names say nothing.
+        self._nameless_odds = 0.2
+        left, right = self._maybe(0.3, self._sidebar()), self._maybe(0.5, self._sidebar())
+        columns = [left, article + self._maybe(0.4, self._comments()), right]
         masthead = self._zone("header", self._leaf(self._words(1, 6), ["h1", "h2", "div", "p"]) + self._menu())
-        imprint = self._leaf(self._maybe(0.7, "© ") + self._sentence(2, 25))
-        footer = self._zone("footer", self._maybe(0.5, self._links()) + imprint)
-        body = self._chance.choice([masthead, self._menu()]) + self._inserts() + middle + self._inserts() + footer
+        body = self._chance.choice([masthead, self._menu()]) + self._inserts()
+        imprint = self._maybe(0.7, "© ") + self._sentence(1, 20) + self._maybe(0.3, f" | {self._link(1, 2)}")
+        if self._chance.random() < (0.3 if self._style == "bare" else 0.05):
+            body += f"<table><tr>{''.join(f'<td>{column}' for column in columns)}<tr><td>{imprint}</table>"
+        else:
+            footer = self._zone("footer", self._maybe(0.5, self._links()) + self._leaf(imprint))
+            body += "".join(columns) + self._inserts() + footer
         if self._chance.random() < 0.4:
             body = f"<div>{body}</div>"
         title = headline if self._chance.random() < 0.7 else self._words(1, 6)
@@ -57,7 +65,8 @@ class _Site:
         body = []
         for _ in range(self._chance.choice([1, 1, 2, 3, 5, 8, 12])):
             body.append(self._passage(paragraph))
-            body.append(self._maybe(0.15, self._insert() if self._style != "bare" else self._links()))
+            insert = self._insert() if self._style != "bare" and self._chance.random() < 0.9 else self._links()
+            body.append(self._maybe(0.15, insert))
         wrapper = self._chance.choices(["{}", "<div>{}</div>", "<section>{}</section>"], [4, 1, 1])[0]
         parts.append(wrapper.format("".join(body)))
         if self._style != "bare":
@@ -73,8 +82,8 @@ class _Site:
         if kind == "heading":
             return self._kept(self._chance.choice(["h2", "h3", "h4"]), self._words(1, 8)) + self._passage(paragraph)
         if kind == "list":
-            tag = self._chance.choice(["ul", "ol"])
-            return f"<{tag}>{''.join(self._kept('li', self._sentence(1, 20)) for _ in several)}</{tag}>"
+            tag, longest = self._chance.choice(["ul", "ol"]), self._chance.choice([2, 20])
+            return f"<{tag}>{''.join(self._kept('li', self._sentence(1, longest)) for _ in several)}</{tag}>"
         if kind == "terms":
             return f"<dl>{self._kept('dt', self._words(1, 3))}{self._kept('dd', self._sentence(2, 30))}</dl>"
         if kind == "quote":
@@ -137,9 +146,8 @@ class _Site:
         tag = tag or _SEMANTIC_TAGS.get(zone)
         if self._style == "tags" and tag not in (None, "div"):
             return f"<{tag}>{inner}</{tag}>"
-        # Even a site that names its zones has some outside the article whose names say nothing.
-        outside = zone in ("menu", "sidebar", "comments", "notice") and self._chance.random() < 0.1
-        name = "box" if self._style == "bare" or outside else self._chance.choice(ZONE_WORDS[zone].split())
+        nameless = self._style == "bare" or self._chance.random() < self._nameless_odds
+        name = "box" if nameless else self._chance.choice(ZONE_WORDS[zone].split())
         return f"<div class='{name}'>{inner}</div>"
 
     def _heading(self) -> str:
@@ -153,7 +161,7 @@ class _Site:
         return f"<a href='/'>{self._words(fewest, most)}</a>"
 
     def _sentence(self, fewest: int, most: int) -> str:
-        return self._words(fewest, most) + self._maybe(0.8, ".")
+        return self._words(fewest, most) + self._maybe(0.8 if most > 8 else 0.4, ".")
 
     def _words(self, fewest: int, most: int) -> str:
         return self._chance.randbytes(3 * self._chance.randint(fewest, most)).hex(" ", 3)

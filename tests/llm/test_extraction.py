@@ -52,6 +52,11 @@ PAGES = {
         f"<table><tr><td>{LINKS}<td><h1>Harvest</h1><p>{ONE}<p>{THREE}<tr><td>© Farm | <a href=/>Contact</a></table>",
         ["Harvest", ONE, THREE],
     ),
+    "short post with a long thread": (
+        f"""<article class="post comments-open"><h1>Harvest</h1><p>{TWO}</article>
+        <ol class="commentlist"><li class="comment"><p>{ONE}<li class="comment"><p>{CHATTER}<p>{THREE}</ol>""",
+        ["Harvest", TWO],
+    ),
     "bare paragraphs": (f"<p>{ONE}</p><p>{TWO}</p>", [ONE, TWO]),
     "no markup": (ONE, [ONE]),
     "one short article": ("<article><p>Hi</p></article>", ["Hi"]),
