@@ -4,8 +4,9 @@ Every window of consecutive words gets two Rabin-Karp hashes. One chooses the bu
 and the other is counted there. Windows found twice go back to their documents and merge into maximal spans.
 
 A Spark row per window would be several times the size of the text. The windows of a chunk of documents therefore
-travel as one parcel per bucket, at about ten bytes each. A window is sent once per chunk however often it occurs
-there, so a passage that is in every third document doesn't crowd a bucket.
+travel as one parcel per bucket, at about ten bytes each. That saving fades from about a terabyte on, where a chunk has
+only a window or so for each bucket. A window is sent once per chunk however often it occurs there, so a passage that is
+in every third document doesn't crowd a bucket.
 
 Buckets are added as the corpus grows, so the 64 counted bits only ever tell a few million windows apart. About one
 false match is to be expected in 100 TB of text.
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import math
 from functools import partial
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +28,13 @@ from careledger.llm import arrays
 from careledger.llm.tables import id_and_text, parallelism, spread, text_hash
 from careledger.llm.tasks import Batches, map_partitions, ship_library, slices
 from careledger.llm.words import Words, locate_words, window_hashes
-from careledger.operators.skew import null_safe_join
+from careledger.operators.skew import find_hot_keys, lookup_join
 
 WINDOW_WORDS = 35
 TEXT_BYTES_PER_CHUNK = 2 * 2**20
 TEXT_BYTES_PER_BUCKET = 8 * 2**20
+# With more buckets than this, a task counts several, one after another.
+MAX_COUNTING_TASKS = 2**17
 
 # Beside its parcels, each chunk has one row that lists its ``documents`` and the windows repeated within it.
 _REPEATS = "chunk long, positions binary, documents array<struct<doc_id: long, text_hash: long, n_words: long>>"
@@ -52,7 +56,8 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     # Sorted, so that a task which is run again makes the same chunks.
     ordered = spread(texts).sortWithinPartitions("doc_id", "text_hash")
     parcels = map_partitions(ordered, partial(_hash_chunks, window=window, buckets=buckets), _PARCELS)
-    repeats = map_partitions(parcels.repartitionById(buckets, "bucket"), _count_bucket, _REPEATS)
+    dealt = parcels.repartitionById(min(buckets, MAX_COUNTING_TASKS), "bucket").sortWithinPartitions("bucket")
+    repeats = map_partitions(dealt, _count_buckets, _REPEATS)
     spans = repeats.groupBy("chunk").applyInArrow(
         lambda chunk: _merge_windows(chunk, window), f"doc_id long, text_hash long, spans {_SPANS}"
     )
@@ -69,7 +74,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     lose their text. Rows with a null or shared ``doc_id`` are each judged on their own text. No rows give no rows.
     """
     rows = docs.select(F.col("doc_id").cast("long"), text_hash(), F.struct("*").alias("row"))
-    marked = null_safe_join(rows, repeated_spans(docs, window), ["doc_id", "text_hash"], "left")
+    spans, hot = repeated_spans(docs, window), find_hot_keys(rows, ["doc_id"])
+    marked = lookup_join(rows, spans, ["doc_id", "text_hash"], "left", hot=hot, match_nulls=True)
     ship_library(docs.sparkSession)
     cut = F.arrow_udf(_cut_spans, "text string, n_words long, n_removed long")
     cleaned = marked.select("row", "spans", cut(F.col("row.text").cast("string"), "spans").alias("cut"))
@@ -128,6 +134,15 @@ def _parcels(chunk: int, routes: np.ndarray, positions: np.ndarray, fingerprints
     )
 
 
+def _count_buckets(batches: Batches) -> Batches:
+    def runs(batch: pa.RecordBatch) -> Batches:
+        firsts = np.flatnonzero(arrays.opens_run(batch["bucket"].to_numpy()))
+        return (batch[first:stop] for first, stop in pairwise([*firsts, len(batch)]))
+
+    for _, bucket in groupby(chain.from_iterable(map(runs, batches)), key=lambda run: run["bucket"][0].as_py()):
+        yield from _count_bucket(bucket)
+
+
 def _count_bucket(batches: Batches) -> Batches:
     """Pass listings on, and cut each parcel down to the windows that another chunk has too."""
     parcels = []

@@ -13,6 +13,7 @@ from tests.llm.corpora import CLASHING_COLUMNS, ODD_TEXTS, documents, prose, rep
 
 def test_removed_words_are_those_of_repeated_windows(crowded_spark, monkeypatch):
     monkeypatch.setattr(substrings, "TEXT_BYTES_PER_BUCKET", 100_000)
+    monkeypatch.setattr(substrings, "MAX_COUNTING_TASKS", 4)
     everywhere, too_short, twice = prose("common", 60), prose("short", 34), prose("twice", 35)
     texts = [
         *ODD_TEXTS,
@@ -25,7 +26,7 @@ def test_removed_words_are_those_of_repeated_windows(crowded_spark, monkeypatch)
         f"{prose('long', 400_000)} {everywhere}",
     ]
     repeated_row = (7000, prose("row", 40))
-    odd_ids = [repeated_row, repeated_row, (7000, prose("other", 40)), (None, everywhere), (None, "a")]
+    odd_ids = [*[repeated_row] * 30, (7000, prose("other", 40)), (None, everywhere), (None, "a")]
     rows = [*enumerate(texts, -3), *odd_ids]
     cleaned = remove_repeated_passages(documents(crowded_spark, rows))
 
