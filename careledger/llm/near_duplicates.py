@@ -18,7 +18,7 @@ from careledger.llm.set_similarity import SetSimilarity
 from careledger.llm.tables import id_and_text, spread, text_hash
 from careledger.llm.tasks import map_slices
 from careledger.operators.components import connected_components
-from careledger.operators.grouping import duplicate_groups, first_per_key
+from careledger.operators.grouping import first_per_key
 from careledger.operators.lookups import Lookup
 from careledger.operators.skew import NO_HOT_KEYS
 from careledger.sources.scratch import materialize, stage
@@ -75,7 +75,7 @@ class NearDuplicates:
     def _components(self, docs: DataFrame, signed: DataFrame, repeated: Lookup) -> Lookup:
         """The ``root`` of each ``doc_id`` that is connected to a lower one."""
         named = _one_per_id(signed, repeated).where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-        originals = Lookup.of(duplicate_groups(named, ["set_hash"], F.min("doc_id").alias("root")), ["set_hash"])
+        originals = Lookup.of_repeats(named, ["set_hash"], F.min("doc_id").alias("root"))
         named = originals.join_to_few(named, "left").withColumn("root", F.coalesce("root", "doc_id"))
         is_copy = F.col("root") != F.col("doc_id")
 
@@ -97,11 +97,11 @@ class NearDuplicates:
         A table key can only be shared if both its halves are, so keys are formed from shared half keys alone.
         """
         halves = signed.select("doc_id", F.explode("halves").alias("half"))
-        shared = Lookup.of(duplicate_groups(halves, ["half"]).select("half"), ["half"]).join_to_few(halves, "left_semi")
+        shared = Lookup.of_repeats(halves, ["half"]).join_to_few(halves, "left_semi")
         collections = shared.groupBy("doc_id").agg(F.sort_array(F.collect_list("half")).alias("halves"))
         combined = _with_each_pair(materialize(collections.where(F.size("halves") > 1)), F.col("halves"), "one", "two")
         keys = combined.select("doc_id", F.xxhash64("one", "two").alias("key"))
-        sized = Lookup.of(duplicate_groups(keys, ["key"]), ["key"]).join_to_few(keys, "inner")
+        sized = Lookup.of_repeats(keys, ["key"]).join_to_few(keys, "inner")
 
         crowded = F.col("group_size") > self.small_bucket
         grouped = sized.groupBy(F.when(~crowded, F.col("key")), F.when(crowded, F.col("doc_id")))
@@ -124,7 +124,7 @@ def _bucket_pairs(buckets: DataFrame, crowd: Lookup) -> DataFrame:
 
 
 def _repeated_ids(signed: DataFrame) -> Lookup:
-    return Lookup.of(duplicate_groups(signed.dropna(subset="doc_id"), ["doc_id"]).select("doc_id"), ["doc_id"])
+    return Lookup.of_repeats(signed.dropna(subset="doc_id"), ["doc_id"])
 
 
 def _one_per_id(rows: DataFrame, repeated: Lookup) -> DataFrame:

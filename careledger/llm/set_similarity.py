@@ -89,22 +89,23 @@ class SetSimilarity:
         """
         members = crowd.join_to_few(self.sets.drop("parity"), "left_semi")
         elements = members.select("doc_id", "size", F.explode("elements").alias("element"))
-        common = Lookup.of(count_by(elements, ["element"], "holders").where(F.col("holders") > 1), ["element"])
-        common_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "element")
+        common = Lookup.of_repeats(elements, ["element"])
+        common_first = Window.partitionBy("doc_id").orderBy(F.desc("group_size"), "element")
         ranked = common.join_to_few(elements, "inner").withColumn("remaining", F.row_number().over(common_first))
         remaining, size = F.col("remaining"), F.col("size")
-        prefixes = materialize(ranked.where(self._is_enough(remaining, size, remaining)).drop("holders"))
+        prefixes = materialize(ranked.where(self._is_enough(remaining, size, remaining)).drop("group_size"))
 
         # The size of the largest set that could still be similar, before rounding.
         reach = remaining * float(1 + 1 / self.threshold) - size
         other = F.struct(*_as_other("doc_id", "size", "remaining"))
-        summaries = prefixes.groupBy("element").agg(
+        summaries = Lookup.of_repeats(
+            prefixes,
+            ["element"],
             F.max_by(other, F.struct(remaining / size, F.bitwise_not("doc_id"))).alias("anchor"),
             F.min(size).alias("least_size"),
             F.max(reach).alias("most_reach"),
-            F.count("*").alias("n_sets"),
         )
-        joined = Lookup.of(summaries.where(F.col("n_sets") > 1), ["element"]).join_to(prefixes, "inner")
+        joined = summaries.join_to(prefixes, "inner")
         in_reach = joined.where((F.ceil(reach) >= F.col("least_size")) & (F.ceil("most_reach") >= size))
         turn = (F.pmod(F.xxhash64("doc_id"), F.lit(2**52)) / 2**52).alias("turn")
         return in_reach.select("element", "doc_id", "size", "remaining", turn, "anchor.*")
