@@ -68,14 +68,14 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
 
     This runs a Spark job over the key columns at once, so ``rows`` should be a scan or a checkpoint.
     """
-    fraction = min(1.0, _SAMPLED_ROWS_AT_THRESHOLD / _threshold(rows))
+    fraction = min(1.0, _SAMPLED_ROWS_AT_THRESHOLD / hot_key_rows(rows))
     counted = rows.select(*keys).sample(fraction=fraction, seed=0).groupBy(*keys).agg(F.count("*").alias("_sampled"))
     return hot_keys_among(counted, keys, F.col("_sampled") / fraction)
 
 
 def hot_keys_among(groups: DataFrame, keys: Sequence[str], n_rows: Column) -> HotKeys:
     """As :func:`find_hot_keys`, for keys whose rows have been counted already."""
-    threshold, keyed = _threshold(groups), groups.select(*keys)
+    threshold, keyed = hot_key_rows(groups), groups.select(*keys)
     crowded = groups.where(n_rows > threshold).select(F.xxhash64(*keys).alias("key"), n_rows.alias("count"))
     listed = crowded.orderBy(F.desc("count")).take(MAX_LISTED_KEYS)
     busiest, partitions = dict(listed), shuffle_partitions(groups)
@@ -92,7 +92,8 @@ def hot_keys_among(groups: DataFrame, keys: Sequence[str], n_rows: Column) -> Ho
     return replace(hot, classes=tuple(number for (number,) in classes), class_spread=class_spread)
 
 
-def _threshold(rows: DataFrame) -> int:
+def hot_key_rows(rows: DataFrame) -> int:
+    """The number of rows beyond which a key is hot in this session."""
     return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careledger.functions.logic import is_live
-from careledger.operators.skew import HotKeys, find_hot_keys
+from careledger.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys, hot_key_rows
 from careledger.sources.files import SharedPath
 from careledger.sources.manifest import Manifest, UnfinishedOutputError
 from careledger.sources.parallel import for_each
@@ -18,6 +18,8 @@ from careledger.sources.schemas import SCHEMAS, check_schema
 from careledger.vocabulary import Vocabulary
 
 MAX_BROADCAST_BYTES = 2**20
+# Files that are smaller than one id for each row of a hot key are not worth searching for any.
+_ID_BYTES = 8
 
 
 def broadcast_if_small(rows: DataFrame, path: str | None) -> DataFrame:
@@ -76,7 +78,9 @@ class Database:
     def hot_keys(self, name: str, *keys: str) -> HotKeys:
         """The crowded values of some columns of a table. They are sought once, when first asked for."""
         if (name, *keys) not in self._hot_keys:
-            self._hot_keys[name, *keys] = find_hot_keys(self.table(name), keys)
+            rows, path = self.table(name), self.path(name)
+            tiny = path is not None and SharedPath(self.spark, path).size() < _ID_BYTES * hot_key_rows(rows)
+            self._hot_keys[name, *keys] = NO_HOT_KEYS if tiny else find_hot_keys(rows, keys)
         return self._hot_keys[name, *keys]
 
     def path(self, name: str) -> str | None:
