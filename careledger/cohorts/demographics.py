@@ -40,7 +40,7 @@ def only_about(db: Database, patients: Lookup, *tables: str) -> Database:
         owner = "person_id" if "person_id" in REFERENCES.get(name, ()) else "patient_id"
         return patients.keyed_as(owner).join_to_few(db.table(name), "left_semi")
 
-    return db.replace(**{name: theirs(name) for name in tables})
+    return db.subset(**{name: theirs(name) for name in tables})
 
 
 def with_profile(db: Database, patients: DataFrame) -> DataFrame:

@@ -13,6 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from careledger.operators.skew import null_safe_join
+
+BROADCAST_ROWS_SETTING = "spark.careledger.broadcastRows"
+DEFAULT_BROADCAST_ROWS = 200_000
+
 MAX_PAGES = 2**20
 _KEYS_PER_PAGE = 64
 _WORDS_PER_PAGE = 16
@@ -21,9 +26,14 @@ _BITS_PER_KEY = 4
 _SATURATED_KEYS_PER_PAGE = 512
 
 
+def fits_broadcast(rows: DataFrame, size: int) -> bool:
+    """Whether so many narrow rows are within the session's ``spark.careledger.broadcastRows``."""
+    return size <= int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+
+
 @dataclass(frozen=True)
 class KeyFilter:
-    """A filter for the values in all columns of ``keys``, null included. ``size`` is about their number."""
+    """A filter for the values in all columns of ``keys``, null included. ``size`` is their number."""
 
     keys: DataFrame
     size: int
@@ -40,6 +50,8 @@ class KeyFilter:
 
     def narrow(self, table: DataFrame) -> DataFrame:
         """All rows that have one of the keys, and a few others. For use ahead of an exact join."""
+        if fits_broadcast(self.keys, self.size):
+            return null_safe_join(table, F.broadcast(self.keys), self.keys.columns, "left_semi")
         return self.split(table)[0] if self.is_useful else table
 
     def split(self, table: DataFrame) -> tuple[DataFrame, DataFrame]:

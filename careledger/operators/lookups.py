@@ -14,13 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careledger.operators.grouping import duplicate_groups
-from careledger.operators.key_filter import KeyFilter
+from careledger.operators.key_filter import KeyFilter, fits_broadcast
 from careledger.operators.skew import NO_HOT_KEYS, HotKeys, hot_keys_among, lookup_join
 from careledger.sources.scratch import materialize
 
-BROADCAST_ROWS_SETTING = "spark.careledger.broadcastRows"
-DEFAULT_BROADCAST_ROWS = 200_000
-
 
 @dataclass(frozen=True)
 class Lookup:
@@ -50,7 +47,7 @@ class Lookup:
     @property
     def is_small(self) -> bool:
         """Whether there are at most ``spark.careledger.broadcastRows`` rows."""
-        return self.size <= int(self.rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+        return fits_broadcast(self.rows, self.size)
 
     def keyed_as(self, *keys: str) -> Lookup:
         """The same lookup, for a table in which the key columns have these names."""

@@ -59,9 +59,10 @@ class Labelling:
     def only_of(self, patients: Lookup) -> Labelling:
         """The same, reading the enrolments and states of these patients alone."""
         theirs = only_about(self.states, patients, "patient_program")
-        # A patient has about two enrolments, which saves counting them.
+        # A patient has about two enrolments, which sizes the filter well enough without counting them.
         enrolments = KeyFilter(theirs.table("patient_program").select("patient_program_id"), 2 * patients.size)
-        return replace(self, states=theirs.replace(patient_state=enrolments.narrow(theirs.table("patient_state"))))
+        possible, _ = enrolments.split(theirs.table("patient_state"))
+        return replace(self, states=theirs.subset(patient_state=possible))
 
     def version(self) -> tuple:
         """All that the labels depend on, by which a restart knows whether its stored registers still hold."""

@@ -56,6 +56,7 @@ class Database:
         self._overrides = dict(overrides or {})
         self._opened: dict[str, DataFrame] = {}
         self._hot_keys: dict[tuple[str, ...], HotKeys] = {}
+        self._whole: Database | None = None
         if unknown := sorted(self._overrides.keys() - SCHEMAS.keys()):
             raise KeyError(f"unknown tables: {', '.join(unknown)}")
         manifest = Manifest.read(SharedPath(spark, root)) if root else None
@@ -77,6 +78,8 @@ class Database:
 
     def hot_keys(self, name: str, *keys: str) -> HotKeys:
         """The crowded values of some columns of a table. They are sought once, when first asked for."""
+        if self._whole:
+            return self._whole.hot_keys(name, *keys)
         if (name, *keys) not in self._hot_keys:
             rows, path = self.table(name), self.path(name)
             tiny = path is not None and SharedPath(self.spark, path).size() < _ID_BYTES * hot_key_rows(rows)
@@ -103,6 +106,12 @@ class Database:
         other._hot_keys = {sought: hot for sought, hot in self._hot_keys.copy().items() if sought[0] not in tables}
         return other
 
+    def subset(self, **tables: DataFrame) -> Database:
+        """A database with only some rows of these tables. It goes by the hot keys of the whole tables."""
+        other = self.replace(**tables)
+        other._whole = self
+        return other
+
     def sibling(self, source: str | Database) -> Database:
         """Another database. One that is given as a folder is read with the same codes."""
         return source if isinstance(source, Database) else Database(self.spark, source, codes=self.codes)

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from careledger import build_session
 from careledger.catalog import jobs
-from careledger.operators.lookups import BROADCAST_ROWS_SETTING
+from careledger.operators.key_filter import BROADCAST_ROWS_SETTING
 from careledger.operators.skew import HOT_KEY_ROWS_SETTING
 from tests.awkward_records import STATE_DICTIONARY, awkward_records
 from tests.support import Clinic, tuples, write_tables

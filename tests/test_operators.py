@@ -72,7 +72,7 @@ def test_hot_keys_beyond_those_listed_are_split_too(crowded_spark, monkeypatch):
 def test_a_key_filter_lets_all_its_keys_through_and_few_others(spark):
     keys = spark.range(0, 200_000, 10).select(F.nullif("id", F.lit(0)).alias("key"))
     rows = spark.range(200_000).select(F.nullif("id", F.lit(0)).cast("int").alias("key"))
-    possible = KeyFilter.of(keys).narrow(rows)
+    possible, _ = KeyFilter.of(keys).split(rows)
     unlisted = F.col("key") % 10 > 0
     n_listed, n_others = possible.agg(F.count("*") - F.count_if(unlisted), F.count_if(unlisted)).first()
     assert n_listed == 20_000
