@@ -77,7 +77,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     spans, hot = repeated_spans(docs, window), find_hot_keys(rows, ["doc_id"])
     marked = lookup_join(rows, spans, ["doc_id", "text_hash"], "left", hot=hot, match_nulls=True)
     ship_library(docs.sparkSession)
-    cut = F.arrow_udf(_cut_spans, "text string, n_words long, n_removed long")
+    # Declared so only to keep Spark from running it a second time for a caller's filter on its result.
+    cut = F.arrow_udf(_cut_spans, "text string, n_words long, n_removed long").asNondeterministic()
     cleaned = marked.select("row", "spans", cut(F.col("row.text").cast("string"), "spans").alias("cut"))
     row = F.col("row").withField("text", F.col("cut.text"))
     row = row.withField("n_words", F.col("cut.n_words")).withField("n_removed", F.col("cut.n_removed"))
