@@ -69,9 +69,9 @@ class DocumentEncoder:
         if not 0 <= end_id < 2**24:
             raise ValueError("the end id must be from 0 to 2**24 - 1")
         self.end_id = end_id
-        highest = max(end_id, *Tokenizer.from_str(self._definition).get_vocab().values())
-        self.dtype = np.dtype("<u2" if highest < 2**16 else "<u4")
-        self._wordwise = _Wordwise.of(json.loads(self._definition))
+        definition = json.loads(self._definition)
+        self.dtype = np.dtype("<u2" if max(end_id, _highest_id(definition)) < 2**16 else "<u4")
+        self._wordwise = _Wordwise.of(definition)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -156,6 +156,12 @@ class _Wordwise:
         return (word.lower() if self.lower_case else word).encode().decode("latin-1").translate(_BYTE_SYMBOLS)
 
 
+def _highest_id(definition: dict) -> int:
+    vocabulary = definition["model"]["vocab"]
+    own = vocabulary.values() if isinstance(vocabulary, dict) else range(len(vocabulary))
+    return max(chain(own, (token["id"] for token in definition["added_tokens"])))
+
+
 def _cuts(data: np.ndarray, bounds: np.ndarray, punctuation: np.ndarray) -> np.ndarray:
     """Where to cut UTF-8 texts: at their bounds, before white space that follows a visible character, after a lone
     line break, and between an ASCII letter and punctuation.
