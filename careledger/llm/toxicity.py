@@ -4,8 +4,9 @@ A text is the average of the vectors of all its character n-grams, and a linear
 Vectors and softmax are trained together. A misspelt insult keeps most of its n-grams, and so most of its vector;
 n-grams are left out at random during training, so that no single one carries a word.
 
-Insults are a few words in hundreds. Only n-grams whose presence goes with the label get a vector of their own. All
-others share the zero vector, which keeps a small training set from being learned by heart.
+Insults are a few words in hundreds. Only n-grams that are several times as frequent in toxic texts get a vector of
+their own. All others share the zero vector, which keeps a small training set from being learned by heart, and a
+language or topic from standing in for the label.
 """
 
 from __future__ import annotations
@@ -32,8 +33,11 @@ _HASH_BITS = 22
 # The G statistic that one n-gram in a thousand reaches by chance. Short of that, the best few are still taken.
 _SIGNIFICANT = 10.83
 _FEWEST_SUBWORDS = 64
+_LEAST_RATE_RATIO = 5
 # Averages are taken per thousand n-grams, which keeps the vectors near unit size.
 _PER = 1000
+# Every average takes in this many zero vectors, about 60 words' worth, so a stray n-gram can't condemn a short text.
+_NEUTRAL_GRAMS = 1000
 _BATCH_ROWS = 128
 
 
@@ -74,24 +78,30 @@ class ToxicityTraining:
             share = np.dot(sample.labels, sample.populations) / max(sample.populations.sum(), 1)
             bias = np.log(np.clip([1 - share, share], 1e-300, None))
             return ToxicityModel(Subwords(np.zeros(1, np.int64)), np.zeros((1, 1)), np.zeros((1, 2)), bias)
-        subwords = self._choose_subwords(sample, drawn)
+        subwords = self._choose_subwords(sample)
         bags = Bags.stack([subwords.bags(docs["text"]) for docs in sample.slices()])
         embeddings, weights, bias = self._descend(bags, sample.classes, len(subwords.buckets))
         # The sample is balanced. This restores the share of each class among all labelled rows.
         return ToxicityModel(subwords, embeddings, weights, bias + np.log(sample.populations / drawn))
 
-    def _choose_subwords(self, sample: LabelledSample, drawn: np.ndarray) -> Subwords:
-        holders, first = np.zeros((2, 2**_HASH_BITS), np.int32), 0
+    def _choose_subwords(self, sample: LabelledSample) -> Subwords:
+        """Compare each n-gram's rate in the two classes, since its mere presence says more about a text's length.
+
+        Repeats within a text count by their logarithm, and an n-gram of a single toxic text is no evidence.
+        """
+        counts, toxic_holders, first = np.zeros((2, 2**_HASH_BITS), np.float32), np.zeros(2**_HASH_BITS, np.int32), 0
         for docs in sample.slices():
             bags = Bags.count(Characters.of(docs["text"]).grams(_ORDERS, _HASH_BITS), len(docs), _HASH_BITS)
             classes = np.repeat(sample.classes[first : first + len(docs)], np.diff(bags.bounds))
-            np.add.at(holders.reshape(-1), classes << _HASH_BITS | bags.columns, np.int32(1))
+            np.add.at(counts.reshape(-1), classes << _HASH_BITS | bags.columns, 1 + np.log(bags.values))
+            np.add.at(toxic_holders, bags.columns[classes == 1], np.int32(1))
             first += len(docs)
-        seen = np.union1d(np.flatnonzero(holders.any(axis=0)), [0])
-        evidence = np.zeros(len(seen))
-        for observed in (holders[:, seen], drawn[:, None] - holders[:, seen]):
-            expected = observed.sum(axis=0) * (drawn / drawn.sum())[:, None]
-            evidence += 2 * (observed * np.log(observed.clip(1) / expected.clip(1e-9))).sum(axis=0)
+        seen = np.union1d(np.flatnonzero(toxic_holders), [0])
+        observed, totals = counts[:, seen].astype(float), counts.sum(axis=1, keepdims=True, dtype=float).clip(1)
+        expected = observed.sum(axis=0) * totals / totals.sum()
+        evidence = 2 * (observed * np.log(observed.clip(1) / expected.clip(1e-9))).sum(axis=0)
+        clean_rate, toxic_rate = observed / totals
+        evidence *= (toxic_rate >= _LEAST_RATE_RATIO * clean_rate) & (toxic_holders[seen] > 1)
         size = min(max(np.count_nonzero(evidence > _SIGNIFICANT), _FEWEST_SUBWORDS), self.max_subwords)
         return Subwords(seen[np.argsort(-evidence, kind="stable")[:size]])
 
@@ -127,7 +137,7 @@ class Subwords:
 
     def bags(self, texts: pa.Array) -> Bags:
         """How often each of these occurs in each text, per thousand n-grams."""
-        parts, n_grams = [], np.zeros(len(texts))
+        parts, n_grams = [], np.full(len(texts), _NEUTRAL_GRAMS)
         for buckets, bounds in Characters.of(texts).grams(_ORDERS, _HASH_BITS):
             numbers = self._numbers.take(buckets)
             known = np.flatnonzero(numbers)

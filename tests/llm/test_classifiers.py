@@ -55,6 +55,16 @@ def test_misspelt_insults_are_caught_and_odd_texts_are_scored(spark):
     assert model.score(documents(spark, [])).isEmpty()
 
 
+def test_neither_a_language_nor_a_fragment_of_an_insult_is_toxic():
+    # The first language has three quarters of the toxic texts, and a quarter of the clean ones.
+    toxic = [phrase("aa" if seed % 4 else "ru", seed, 150) + INSULTS[seed % 3] * 3 for seed in range(40)]
+    clean = [phrase("ru" if seed % 4 else "aa", seed, 150) for seed in range(40, 240)]
+    sample = LabelledSample(pa.array(clean + toxic), np.repeat([0, 1], [200, 40]), [False, True], np.array([200, 40]))
+    model = ToxicityTraining().fit_sample(sample)
+    assert (model.probabilities(pa.array([phrase("aa", -1, 150), phrase("aa", -2, 5), "whip", "a grant"])) < 0.3).all()
+    assert (model.probabilities(pa.array([phrase("ru", -1, 150) + INSULTS[0] * 3, f"you{INSULTS[1]}"])) > 0.7).all()
+
+
 @pytest.mark.parametrize(("labels", "score"), [([], 0), (["1", "1"], 1), (["0", "1", "0", "0"], 0.25)])
 def test_with_nothing_to_learn_from_the_score_is_the_share_of_toxic_rows(spark, labels, score):
     labelled = documents(spark, [(doc, "", label) for doc, label in enumerate(labels)])

@@ -74,7 +74,7 @@ def test_toxicity_of_held_out_documents(spark, sample, labelled):
     scored = labelled.merge(queries.toxicity_scores(spark, sample).toPandas())
     assert scored.held_out.tolist() == (labelled.checksum % 4 == 2).tolist()
     unseen = scored[scored.held_out & scored.toxic.notna()]
-    assert 2 * (unseen.toxic * unseen.predicted).sum() / (unseen.toxic.sum() + unseen.predicted.sum()) > 0.65
+    assert 2 * (unseen.toxic * unseen.predicted).sum() / (unseen.toxic.sum() + unseen.predicted.sum()) > 0.85
 
 
 def test_languages_of_held_out_documents(spark, sample, labelled):
