@@ -93,13 +93,13 @@ def latest_appointment(name: str, forms: Column, question: int) -> Measure:
 def with_answers(db: Database, encounters: DataFrame, *answers: Answer, few: bool = False) -> DataFrame:
     """Add a column per answer. Observations are reduced to one row per encounter before they are shuffled.
 
-    If the encounters are only a ``few`` of all, other encounters' observations are dropped first. That goes by their
-    encounter, since an observation's own facility may differ from it.
+    If the encounters are only a ``few`` of all and the table is large, other encounters' observations are dropped
+    first. That goes by their encounter, since an observation's own facility may differ from it.
     """
     if not answers:
         return encounters
     relevant = db.live("obs").where(any_of(answer.condition for answer in answers))
-    if few:
+    if few and not db.is_small("obs"):
         relevant = KeyFilter.of(encounters.select("encounter_id")).narrow(relevant)
     per_encounter = relevant.groupBy("encounter_id").agg(*(answer.aggregate() for answer in answers))
     return encounters.join(per_encounter, "encounter_id", "left")

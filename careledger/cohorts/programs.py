@@ -83,7 +83,7 @@ def program_facts(db: Database, scope: Scope) -> DataFrame:
     is_exit = _is_open_exit(codes, scope)
     enrolments = db.live("patient_program").where(scope.at_facility() & (in_treatment | pregnant))
     states = db.live("patient_state").where(is_transfer | is_exit)
-    if scope.facility is not None:
+    if scope.facility is not None and not db.is_small("patient_state"):
         states = KeyFilter.of(enrolments.select("patient_program_id")).narrow(states)
     # Without their repeats, an enrolment's states are few, however often they were entered.
     states = states.select("patient_program_id", "state", "start_date", "end_date").distinct()

@@ -47,8 +47,9 @@ def dedup_encounters(spark: SparkSession, source: Source, encounter_type: int, o
         repaired = delivery.write_all(void_forms(db, voided))
         delivery.write("remaining_duplicates", duplicate_forms(repaired["encounter"], [encounter_type]))
 
-    encounters = repaired["encounter"].where(of_type(encounter_type))
-    answers = KeyFilter.of(encounters.select("encounter_id")).narrow(repaired["obs"].where(is_live()))
+    encounters, answers = repaired["encounter"].where(of_type(encounter_type)), repaired["obs"].where(is_live())
+    if not db.is_small("obs"):
+        answers = KeyFilter.of(encounters.select("encounter_id")).narrow(answers)
     return (
         encounters.select("encounter_id", "patient_id", "encounter_datetime", "voided")
         .join(voided.select("encounter_id", "superseded_by"), "encounter_id", "left")

@@ -24,7 +24,8 @@ from careledger.sources.database import Database, Source, open_database
 from careledger.sources.delivery import Delivery, deliver
 from careledger.sources.scratch import materialize
 
-CALL_LIST_TABLES = (*PROFILE_TABLES, "person_attribute", "encounter", "obs", "patient_program", "patient_state")
+_CONTACT_TABLES = (*PROFILE_TABLES, "person_attribute")
+CALL_LIST_TABLES = (*_CONTACT_TABLES, "encounter", "obs", "patient_program", "patient_state")
 
 # Why a patient is on the list, as column a_faltar states it.
 NEW_START = "0"
@@ -78,10 +79,10 @@ def write_call_lists(delivery: Delivery, db: Database, scope: Scope, align_addre
 def call_lists(db: Database, scope: Scope, align_address: bool = False) -> DataFrame:
     """The lists of all facilities in scope, told apart by ``location_id``."""
     calls = _calls(db, scope)
-    if scope.facility is not None:
+    if scope.facility is not None and not db.is_small(*_CONTACT_TABLES):
         calls = materialize(calls)
         patients = Lookup.stored(calls.select("patient_id"), ["patient_id"])
-        db = only_about(db, patients, *PROFILE_TABLES, "person_attribute")
+        db = only_about(db, patients, *_CONTACT_TABLES)
     children = children_count(db.spark, db, scope.end, scope.facility)
     calls = calls.join(children, PATIENT_AT_FACILITY, "left").join(live_patients(db), "patient_id")
     return with_profile(db, calls).join(first_phones(db), "patient_id", "left").select(*_layout(align_address))

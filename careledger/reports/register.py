@@ -86,7 +86,8 @@ def care_register(
     to take the states and their enrolments. See :class:`Labelling` for the last two parameters.
     """
     db = open_database(spark, source, *REGISTER_TABLES)
-    labelling = Labelling(db.sibling(state_source or db), label_priority, exclude_abandoned)
+    states = open_database(spark, db.sibling(state_source or db), *STATE_TABLES)
+    labelling = Labelling(states, label_priority, exclude_abandoned)
     return registers(db, Scope(start, end, facility), labelling).drop("location_id")
 
 
@@ -155,7 +156,7 @@ def write_registers(delivery: Delivery, db: Database, scope: Scope, labelling: L
 def registers(db: Database, scope: Scope, labelling: Labelling) -> DataFrame:
     """The registers of all facilities in scope, told apart by ``location_id``."""
     in_care = _in_care(db, scope, recorded_start_measure(db.codes, scope))
-    if scope.facility is not None:
+    if scope.facility is not None and not (db.is_small(*PROFILE_TABLES) and labelling.states.is_small(*STATE_TABLES)):
         in_care = materialize(in_care)
         patients = Lookup.stored(in_care.select("patient_id"), ["patient_id"])
         db, labelling = only_about(db, patients, *PROFILE_TABLES), labelling.only_of(patients)

@@ -17,6 +17,9 @@ from careledger.sources.parallel import for_each
 from careledger.sources.schemas import SCHEMAS, check_schema
 from careledger.vocabulary import Vocabulary
 
+SMALL_TABLE_BYTES_SETTING = "spark.careledger.smallTableBytes"
+DEFAULT_SMALL_TABLE_BYTES = 16 * 2**20
+
 MAX_BROADCAST_BYTES = 2**20
 # Files that are smaller than one id for each row of a hot key are not worth searching for any.
 _ID_BYTES = 8
@@ -86,6 +89,16 @@ class Database:
             self._hot_keys[name, *keys] = NO_HOT_KEYS if tiny else find_hot_keys(rows, keys)
         return self._hot_keys[name, *keys]
 
+    def is_small(self, *names: str) -> bool:
+        """Whether the tables' files are together within ``spark.careledger.smallTableBytes``.
+
+        Shuffling such tables whole costs less than the extra pass that would cut them down first. A table that was
+        given as a DataFrame has no known size, and counts as large.
+        """
+        paths = [self.path(name) for name in names]
+        limit = int(self.spark.conf.get(SMALL_TABLE_BYTES_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
+        return all(paths) and sum(SharedPath(self.spark, path).size() for path in paths) <= limit
+
     def path(self, name: str) -> str | None:
         """Where a table is read from; ``None`` if it was given as a DataFrame."""
         if name in self._overrides:

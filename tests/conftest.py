@@ -13,6 +13,7 @@ from careledger import build_session
 from careledger.catalog import jobs
 from careledger.operators.key_filter import BROADCAST_ROWS_SETTING
 from careledger.operators.skew import HOT_KEY_ROWS_SETTING
+from careledger.sources.database import SMALL_TABLE_BYTES_SETTING
 from tests.awkward_records import STATE_DICTIONARY, awkward_records
 from tests.support import Clinic, tuples, write_tables
 
@@ -42,6 +43,7 @@ def crowded_spark(spark: SparkSession) -> SparkSession:
     session = spark.newSession()
     session.conf.set(HOT_KEY_ROWS_SETTING, "6")
     session.conf.set(BROADCAST_ROWS_SETTING, "2")
+    session.conf.set(SMALL_TABLE_BYTES_SETTING, "0")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "25")

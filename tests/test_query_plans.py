@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from datetime import datetime
 
@@ -18,6 +19,7 @@ from careledger.repair.encounters import void_forms
 from careledger.reports.call_list import call_lists
 from careledger.scope import Scope
 from careledger.session import settings_for_now
+from careledger.sources.database import SMALL_TABLE_BYTES_SETTING
 from careledger.sources.snapshot import open_snapshot, write_snapshot
 from tests.support import Clinic, tuples
 
@@ -99,6 +101,21 @@ def test_one_facility_does_not_shuffle_the_answers_and_names_of_the_others(crowd
     assert 5 <= rows_shuffled_with(calls, "family_name") <= 15
 
 
+@pytest.mark.parametrize("name", ["followup_list", "care_register"])
+def test_small_tables_give_the_same_report_in_a_single_plan(spark, awkward, plan_of, name):
+    direct = jobs()[name](spark, awkward)
+    with settings_for_now(spark, {SMALL_TABLE_BYTES_SETTING: "0"}):
+        pruned = jobs()[name](spark, awkward)
+    assert "ExistingRDD" not in plan_of(direct) and "ExistingRDD" in plan_of(pruned)
+    assert Counter(direct.collect()) == Counter(pruned.collect()) != Counter()
+
+
+def test_a_table_of_unknown_size_counts_as_large(spark, awkward):
+    db = Database(spark, awkward)
+    assert db.is_small("patient", "obs")
+    assert not db.replace(obs=db.table("obs")).is_small("patient", "obs")
+
+
 def test_an_enrolment_with_a_third_of_all_states_is_joined_in_several_tasks(crowded_spark, tmp_path):
     clinic = Clinic(418)
     crowded = clinic.enrol(1, 2, "2018-01-01", *[{"state": 6}] * 100)
