@@ -28,7 +28,9 @@ from careledger.llm import arrays
 from careledger.llm.tables import id_and_text, parallelism, spread, text_hash
 from careledger.llm.tasks import Batches, map_partitions, ship_library, slices
 from careledger.llm.words import Words, locate_words, window_hashes
-from careledger.operators.skew import find_hot_keys, lookup_join
+from careledger.operators.lookups import Lookup
+from careledger.operators.skew import find_hot_keys
+from careledger.sources.scratch import stage
 
 WINDOW_WORDS = 35
 TEXT_BYTES_PER_CHUNK = 2 * 2**20
@@ -74,8 +76,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     lose their text. Rows with a null or shared ``doc_id`` are each judged on their own text. No rows give no rows.
     """
     rows = docs.select(F.col("doc_id").cast("long"), text_hash(), F.struct("*").alias("row"))
-    spans, hot = repeated_spans(docs, window), find_hot_keys(rows, ["doc_id"])
-    marked = lookup_join(rows, spans, ["doc_id", "text_hash"], "left", hot=hot, match_nulls=True)
+    marked = _with_spans(rows, stage(repeated_spans(docs, window), "repeated-spans"))
     ship_library(docs.sparkSession)
     # Declared so only to keep Spark from running it a second time for a caller's filter on its result.
     cut = F.arrow_udf(_cut_spans, "text string, n_words long, n_removed long").asNondeterministic()
@@ -86,6 +87,14 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     return cleaned.select(row.alias("row")).select("row.*")
 
 
+def _with_spans(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add the stored ``spans`` to their rows. A document without any is not shuffled for that."""
+    # Sized by spans rather than by documents, since one long document can have any number of them.
+    n_spans = stored.agg(F.sum(F.size("spans"))).first()[0] or 0
+    spans = Lookup(stored, ("doc_id", "text_hash"), n_spans, match_nulls=True)
+    return spans.join_to_few(spread(rows), "left", hot=None if spans.is_small else find_hot_keys(rows, ["doc_id"]))
+
+
 def _hash_chunks(batches: Batches, window: int, buckets: int) -> Batches:
     first_chunk = TaskContext.get().partitionId() << 32
     for chunk, docs in enumerate(slices(batches, max_bytes=TEXT_BYTES_PER_CHUNK), first_chunk):
