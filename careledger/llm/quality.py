@@ -116,16 +116,18 @@ class QualityRules:
 def _with_repeated_windows(rows: DataFrame, words: Column, name: str) -> DataFrame:
     """Add the starts of the three-word windows that occur twice or more in their row.
 
-    Sorting numbers is far cheaper than sorting texts. So all windows are sorted as 32 bits of hash followed by their
-    start, and only those next to an equal hash are then spelt out, sorted again and compared exactly.
+    Sorting numbers is far cheaper than sorting texts. So all windows are sorted as 32 bits mixed from their words'
+    hashes, followed by their start. Only neighbours that agree in those bits are spelt out and compared exactly.
     """
-    keys, suspects = F.col("_keys"), F.col("_suspects")
+    hashes, keys, suspects = F.col("_hashes"), F.col("_keys"), F.col("_suspects")
 
-    def key(word: Column, at: Column) -> Column:
-        return F.shiftleft(F.xxhash64(F.concat_ws(" ", word, words[at + 1], words[at + 2])), 32) + at
+    def key(first: Column, at: Column) -> Column:
+        mixed = first.bitwiseXOR(F.shiftleft(hashes[at + 1], 13)).bitwiseXOR(F.shiftleft(hashes[at + 2], 29))
+        return mixed.bitwiseAND(-(2**32)).bitwiseOR(at)
 
-    def has_equal_hash(own: Column, at: Column) -> Column:
-        return any_of(F.shiftright(own.bitwiseXOR(F.get(keys, at + step)), 32) == 0 for step in (-1, 1))
+    def with_equal_next(own: Column, at: Column) -> Column:
+        following = F.get(keys, at + 1)
+        return F.when(following <= own.bitwiseOR(2**32 - 1), F.array(own, following)).otherwise(F.array())
 
     def spelt_out(own: Column) -> Column:
         start = own.bitwiseAND(2**31 - 1).cast("int")
@@ -135,10 +137,12 @@ def _with_repeated_windows(rows: DataFrame, words: Column, name: str) -> DataFra
     def has_twin(own: Column, at: Column) -> Column:
         return any_of(own["words"] == F.get(suspects, at + step)["words"] for step in (-1, 1))
 
-    first_words = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
+    first_hashes = F.slice(hashes, 1, F.greatest(F.size(hashes) - 2, F.lit(0)))
+    agreeing = F.array_distinct(F.flatten(F.transform(keys, with_equal_next)))
     return (
-        rows.withColumn("_keys", F.sort_array(F.transform(first_words, key)))
-        .withColumn("_suspects", F.sort_array(F.transform(F.filter(keys, has_equal_hash), spelt_out)))
+        rows.withColumn("_hashes", F.transform(words, lambda word: F.xxhash64(word)))
+        .withColumn("_keys", F.sort_array(F.transform(first_hashes, key)))
+        .withColumn("_suspects", F.sort_array(F.transform(agreeing, spelt_out)))
         .withColumn(name, F.filter(suspects, has_twin)["start"])
     )
 

@@ -33,7 +33,9 @@ def statistics_of(text: str) -> tuple[int, ...]:
 def test_statistics_equal_counting_by_hand(spark):
     draw = random.Random(0)
     scraps = ["".join(draw.choices(["a ", "b ", "É#", "\n", "\t", "<😀>"], k=draw.randrange(60))) for _ in range(200)]
-    texts = [*ODD_TEXTS, "a b", "a a a", "a a a a", f"{prose('long', 150_000)}\n" * 2, *scraps]
+    # Among so many different windows, about ten pairs agree in 32 bits of hash.
+    colliding = prose("colliding", 300_000)
+    texts = [*ODD_TEXTS, "a b", "a a a", "a a a a", f"{prose('long', 150_000)}\n" * 2, colliding, *scraps]
     counted = text_statistics(id_and_text(documents(spark, [*enumerate(texts)])))
     expected = Counter((doc, *statistics_of(text or "")) for doc, text in enumerate(texts))
     assert rows_of(counted, *counted.columns) == expected
