@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from careledger.definitions import sql_definition
+from careledger.session import settings_for_now
 from careledger.sources.schemas import SCHEMAS
 
 Record = Mapping[str, object]
@@ -127,3 +128,21 @@ def _same(one: object, other: object) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(one) and math.isnan(other))
     return one == other
+
+
+def rows_shuffled_with(rows: DataFrame, column: str) -> int:
+    """Run a query, and count the rows that its shuffles carried of those that have the column."""
+
+    def steps(step: object) -> Iterator:
+        yield step
+        children = step.children()
+        for number in range(children.size()):
+            yield from steps(children.apply(number))
+
+    with settings_for_now(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        query = rows.select("*")
+        query.collect()
+    shuffles = (step for step in steps(query._jdf.queryExecution().executedPlan()) if step.nodeName() == "Exchange")
+    carrying = [step for step in shuffles if column in step.schema().catalogString()]
+    assert carrying
+    return sum(step.metrics().apply("shuffleRecordsWritten").value() for step in carrying)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
 from datetime import datetime
 
 import pytest
@@ -21,7 +20,7 @@ from careledger.scope import Scope
 from careledger.session import settings_for_now
 from careledger.sources.database import SMALL_TABLE_BYTES_SETTING
 from careledger.sources.snapshot import open_snapshot, write_snapshot
-from tests.support import Clinic, tuples
+from tests.support import Clinic, rows_shuffled_with, tuples
 
 
 @pytest.fixture
@@ -37,24 +36,6 @@ def scans(plan: str, table: str) -> list[str]:
     return [step for step in plan.split("\n\n") if re.search(rf"Location: .*/{table}\.parquet", step)]
 
 
-def rows_shuffled_with(rows: DataFrame, column: str) -> int:
-    """Run a query, and count the rows that its shuffles carried of those that have the column."""
-
-    def steps(step: object) -> Iterator:
-        yield step
-        children = step.children()
-        for number in range(children.size()):
-            yield from steps(children.apply(number))
-
-    with settings_for_now(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
-        query = rows.select("*")
-        query.collect()
-    shuffles = (step for step in steps(query._jdf.queryExecution().executedPlan()) if step.nodeName() == "Exchange")
-    carrying = [step for step in shuffles if column in step.schema().catalogString()]
-    assert carrying
-    return sum(step.metrics().apply("shuffleRecordsWritten").value() for step in carrying)
-
-
 @pytest.mark.parametrize(
     "name",
     [
