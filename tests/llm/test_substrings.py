@@ -9,6 +9,7 @@ import pytest
 from careledger.llm import substrings
 from careledger.llm.substrings import remove_repeated_passages
 from tests.llm.corpora import CLASHING_COLUMNS, ODD_TEXTS, documents, prose, repeated_places, rows_of, words_of
+from tests.support import rows_shuffled_with
 
 
 def test_removed_words_are_those_of_repeated_windows(crowded_spark, monkeypatch):
@@ -49,6 +50,13 @@ def test_touching_windows_merge_and_other_white_space_stays(spark):
     ]
 
 
+def test_documents_that_lose_nothing_are_not_shuffled(crowded_spark):
+    rows = [(doc, prose(max(doc, 9), 40)) for doc in range(500)]
+    cleaned = remove_repeated_passages(documents(crowded_spark, rows, clashing=False))
+    assert rows_of(cleaned, "n_removed") == {(40,): 10, (0,): 490}
+    assert 10 <= rows_shuffled_with(cleaned, "row:") <= 20
+
+
 def test_no_documents_and_no_window(spark):
     assert not rows_of(remove_repeated_passages(documents(spark, [])), "doc_id")
     with pytest.raises(ValueError, match="at least one word"):
