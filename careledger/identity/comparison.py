@@ -6,6 +6,9 @@ value only sets the ``rarity`` of agreeing in it.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from itertools import product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,17 +34,25 @@ FIELDS = (*DETAILS, *CONTACTS)
 _MAX_EDITS = 2
 # Two ways of pairing off the years of birth. Any two neighbouring years fall together in one of them.
 _BIRTH_PERIODS = ("even_years", "odd_years")
-# Records are compared if they have the same birth date and nearly the same name, or agree in all of one of these.
+_NAME_PARTS = ("given_name", "family_name")
+_BY_ONE_NAME = tuple(product(CONTACTS, _BIRTH_PERIODS, _NAME_PARTS))
+# Records are compared if they have the same birth date and nearly the same name, share both a number and a phone, or
+# agree in all of one of these. A phone and a name alone would pair all namesakes who gave a clinic's own phone.
 _RULES = (
     ("number", "birthdate"),
-    ("number", "given_name", "family_name"),
-    ("phone", "birthdate", "sex"),
-    ("phone", "given_name", "family_name", "neighbourhood"),
+    ("number", "full_name"),
+    ("phone", "birthdate"),
+    ("phone", "full_name", "district"),
+    ("phone", "full_name", "neighbourhood"),
     ("given_name", "birthdate", "district", "neighbourhood"),
     ("family_name", "birthdate", "district", "neighbourhood"),
-    *((contact, "given_name", period) for contact in CONTACTS for period in _BIRTH_PERIODS),
+    *_BY_ONE_NAME,
     *(("given_name", "family_name", "district", period) for period in _BIRTH_PERIODS),
 )
+# So are those that agree in one of these but for typing errors in the name at its end.
+_MISSPELT_RULES = (*((contact, "full_name") for contact in CONTACTS), *_BY_ONE_NAME)
+# An unknown birth date fits any other, so one of these is enough if either record has none.
+_UNDATED_RULES = tuple(product(CONTACTS, ("full_name", *_NAME_PARTS)))
 # Fields that go together. Agreeing in both is taken to be only as rare as agreeing in the rarer.
 _DEPENDENT = (("given_name", "sex"), ("district", "neighbourhood"))
 
@@ -103,23 +114,50 @@ def _candidates(records: DataFrame, with_contacts: DataFrame) -> DataFrame:
     twins = Lookup.of(twins, ["id"])
     records, with_contacts = (twins.join_to_few(rows, "left_anti") for rows in (records, with_contacts))
 
-    def blocks(rows: DataFrame) -> DataFrame:
-        has_contacts = "field" in rows.columns
-        rules = [(number, rule) for number, rule in enumerate(_RULES) if (rule[0] in CONTACTS) == has_contacts]
-        keys = (F.when(all_present(*rule), F.xxhash64(F.lit(number), *rule)) for number, rule in rules)
-        return rows.select("id", F.explode(F.array(*keys)).alias("block")).dropna()
-
-    by_kind = with_contacts.withColumns({kind: F.when(F.col("field") == kind, F.col("value")) for kind in CONTACTS})
-    named = records.select("id", "birthdate", F.concat_ws("", "given_name", "family_name")).toDF("id", "block", "word")
+    full_name = F.nullif(F.concat_ws("", *_NAME_PARTS), F.lit(""))
+    by_kind = {kind: F.when(F.col("field") == kind, F.col("value")) for kind in CONTACTS}
+    sharing = Lookup.of_repeats(with_contacts, ["field", "value"]).join_to_few(with_contacts, "inner")
+    sharing = materialize(sharing.withColumns({**by_kind, "full_name": full_name}))
+    numbers, phones = (sharing.select("id", kind).dropna() for kind in CONTACTS)
+    blocks = [
+        _blocks(records, (rule for rule in _RULES if rule[0] not in CONTACTS)),
+        _blocks(sharing, (rule for rule in _RULES if rule[0] in CONTACTS)),
+        _blocks(numbers.join(phones, "id"), [CONTACTS]),
+    ]
+    named = records.select("id", "birthdate", full_name).toDF("id", "block", "word")
     return union_all(
         [
             twins.rows.toDF("id", "other_id"),
-            block_pairs(blocks(records).unionByName(blocks(by_kind))),
+            block_pairs(union_all(blocks)),
             near_pairs(named.where(F.length("word") >= MIN_NAME_LETTERS), _MAX_EDITS).select("id", "other_id"),
+            _misspelt_pairs(sharing),
+            _undated_pairs(sharing),
         ]
     )
 
 
+def _blocks(rows: DataFrame, rules: Iterable[tuple[str, ...]]) -> DataFrame:
+    """Each ``id`` with a ``block`` for every rule whose values the row has."""
+    keys = (F.when(all_present(*rule), F.xxhash64(F.lit(" ".join(rule)), *rule)) for rule in rules)
+    return rows.select("id", F.explode(F.array(*keys)).alias("block")).dropna()
+
+
+def _misspelt_pairs(sharing: DataFrame) -> DataFrame:
+    searches = (
+        F.when(all_present(*key), F.struct(F.xxhash64(F.lit(number), *key).alias("block"), F.col(name).alias("word")))
+        for number, (*key, name) in enumerate(_MISSPELT_RULES)
+    )
+    pairs = near_pairs(sharing.select("id", F.inline(F.array(*searches))), _MAX_EDITS)
+    return pairs.where(F.col("distance") > 0).select("id", "other_id")
+
+
+def _undated_pairs(sharing: DataFrame) -> DataFrame:
+    undated = _blocks(sharing.where(F.col("birthdate").isNull()), _UNDATED_RULES).toDF("other_id", "block")
+    pairs = lookup_join(_blocks(sharing, _UNDATED_RULES), undated, ["block"], "inner")
+    ordered = pairs.select(F.least("id", "other_id"), F.greatest("id", "other_id")).toDF("id", "other_id")
+    return ordered.where(F.col("id") < F.col("other_id"))
+
+
 def _agreements(pairs: DataFrame, values: DataFrame, n_records: int) -> DataFrame:
     """Per pair and field, as ``FIELD_bits``, the rarity of the rarest value that both records have."""
     shared = Lookup.of_repeats(values, ["field", "value"]).join_to(values, "inner")

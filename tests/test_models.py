@@ -149,6 +149,42 @@ def test_how_two_records_compare_does_not_depend_on_how_many_share_their_name_an
     assert found[0][-1] >= found[1][-1] > found[2][-1] + 10
 
 
+def test_records_that_share_a_contact_are_compared_despite_slips_in_name_and_birth_date(spark, tmp_path):
+    # All people, misspellings, phones and numbers are made up for this test.
+    clinic, expected = Clinic(418), {}
+    born, next_day = date(1980, 12, 31), date(1981, 1, 1)
+
+    def record(shared: tuple[str, ...], given: str | None, family: str | None, birthdate: date | None) -> int:
+        patient, value = clinic.patient(gender=None, birthdate=birthdate), f"82{len(expected)}"
+        clinic.add("person_name", person_id=patient, given_name=given, family_name=family)
+        if "number" in shared:
+            clinic.add("patient_identifier", patient_id=patient, identifier_type=2, identifier=value)
+        if "phone" in shared:
+            clinic.add("person_attribute", person_id=patient, person_attribute_type_id=9, value=value)
+        return patient
+
+    slips = [
+        ("Amelja", "Sitoe", next_day),
+        ("Amelja", "Sitoe", date(1908, 12, 31)),
+        ("Amelja", "Sitoe", None),
+        ("Amelia", "Sitoi", None),
+        ("Amelja", "Sitoi", None),
+        ("Amelia", "Sitoe", None),
+        ("Amelia", None, None),
+        ("Amelja", None, next_day),
+        (None, "Sitoi", next_day),
+        (None, "Sitoe", next_day),
+        (None, None, born),
+    ]
+    cases = [((contact,), *slip) for contact in ("number", "phone") for slip in slips]
+    for case in (*cases, (("number", "phone"), "Rosa", "Macamo", None)):
+        expected[case] = (record(case[0], "Amelia", "Sitoe", born), record(*case))
+
+    candidates = compared_pairs(Database(spark, clinic.write(tmp_path))).where("is_candidate")
+    found = set(tuples(candidates, "id", "other_id"))
+    assert [case for case, pair in expected.items() if pair not in found] == []
+
+
 def test_linkage_finds_second_records_but_not_relatives_or_mixed_up_numbers(spark, tmp_path):
     # All people, phones and numbers are made up for this test.
     draw, clinic = random.Random(0), Clinic(418)
@@ -169,7 +205,7 @@ def test_linkage_finds_second_records_but_not_relatives_or_mixed_up_numbers(spar
         clinic.add("patient_identifier", patient_id=patient, identifier_type=2, identifier=str(person["number"]))
         return patient
 
-    truth = set()
+    truth, misdated = set(), set()
     for index in range(3000):
         person, other = stranger(), stranger()
         original = record(person | ({"phone": "the clinic's own, 123"} if index % 20 == 5 else {}))
@@ -182,9 +218,16 @@ def test_linkage_finds_second_records_but_not_relatives_or_mixed_up_numbers(spar
             record(other | {field: person[field] for field in ("phone", "family", "district", "area")})
         elif index % 10 == 2:
             record(other | {"number": person["number"]})
+        elif index % 50 == 3:
+            turn = index // 50
+            name, lost = ("given", "family")[turn % 2], ("phone", "number", "area")[turn % 3]
+            slip = {name: person[name][1:], "born": person["born"] + timedelta(1) if turn % 4 < 2 else None}
+            misdated.add((original, record(person | slip | {lost: other[lost]})))
 
     links = learned_record_linkage(spark, clinic.write(tmp_path)).collect()
     found = {(row.patient_id, row.other_patient_id) for row in links}
+    assert len(found & misdated) >= 0.97 * len(misdated)
+    found -= misdated
     assert len(found & truth) >= 0.97 * len(truth)
     assert len(found & truth) >= 0.97 * len(found)
     assert all(row.person_id <= row.patient_id < row.other_patient_id for row in links)
