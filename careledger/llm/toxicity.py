@@ -47,7 +47,6 @@ class ToxicityTraining:
 
     sample_rows: int = 8000
     sample_bytes: int = 32 * 2**20
-    max_subwords: int = 2048
     dimensions: int = 8
     steps: int = 800
     learning_rate: float = 0.05
@@ -102,7 +101,7 @@ class ToxicityTraining:
         evidence = 2 * (observed * np.log(observed.clip(1) / expected.clip(1e-9))).sum(axis=0)
         clean_rate, toxic_rate = observed / totals
         evidence *= (toxic_rate >= _LEAST_RATE_RATIO * clean_rate) & (toxic_holders[seen] > 1)
-        size = min(max(np.count_nonzero(evidence > _SIGNIFICANT), _FEWEST_SUBWORDS), self.max_subwords)
+        size = max(np.count_nonzero(evidence > _SIGNIFICANT), _FEWEST_SUBWORDS)
         return Subwords(seen[np.argsort(-evidence, kind="stable")[:size]])
 
     def _descend(self, bags: Bags, classes: np.ndarray, n_subwords: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -114,16 +113,17 @@ class ToxicityTraining:
         for step in range(self.steps):
             rows = random.integers(len(bags), size=_BATCH_ROWS)
             cells = arrays.ranges(bags.bounds[rows], lengths[rows])
-            shares = np.zeros((_BATCH_ROWS, n_subwords))
             kept = (random.random(len(cells)) >= self.dropout) / (1 - self.dropout)
-            shares[np.repeat(np.arange(_BATCH_ROWS), lengths[rows]), bags.columns[cells]] = bags.values[cells] * kept
+            # The batch stays sparse, since a text has few of the subwords of a wide lexicon.
+            shares = Bags(bags.columns[cells], bags.values[cells] * kept, arrays.bounds_of(lengths[rows]))
 
-            hidden = shares @ embeddings
-            errors = (softmax(hidden @ weights + bias) - np.eye(2)[classes[rows]]) / _BATCH_ROWS
+            errors = (softmax(shares.times(embeddings @ weights) + bias) - np.eye(2)[classes[rows]]) / _BATCH_ROWS
+            by_cell = np.repeat(errors.T, lengths[rows], axis=1) * shares.values
+            by_subword = np.column_stack([np.bincount(shares.columns, own, n_subwords) for own in by_cell])
             optimiser.step(
                 self.learning_rate * (1 - step / self.steps),
-                shares.T @ (errors @ weights.T) + self.weight_decay * embeddings,
-                hidden.T @ errors + self.weight_decay * weights,
+                by_subword @ weights.T + self.weight_decay * embeddings,
+                embeddings.T @ by_subword + self.weight_decay * weights,
                 errors.sum(axis=0),
             )
         return embeddings, weights, bias

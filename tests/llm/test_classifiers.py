@@ -65,6 +65,22 @@ def test_neither_a_language_nor_a_fragment_of_an_insult_is_toxic():
     assert (model.probabilities(pa.array([phrase("ru", -1, 150) + INSULTS[0] * 3, f"you{INSULTS[1]}"])) > 0.7).all()
 
 
+def test_the_rarer_insults_of_a_wide_lexicon_are_caught():
+    # Random letters, made up for this test, stand in for 200 common insults and 100 rarer, unrelated ones.
+    draw = random.Random(0)
+    alphabets = ["cfghjnpqrstvwxyz"] * 200 + ["абвгдежзиклмнопрстуфхцчш"] * 100
+    lexicon = [" " + "".join(draw.choices(letters, k=9)) for letters in alphabets]
+    toxic = [phrase("aa", seed, 30) + word * 2 for seed, word in enumerate(lexicon * 8 + lexicon[:200] * 4)]
+    clean = [phrase("aa", -seed, 34) for seed in range(1, len(toxic) + 1)]
+    sizes = np.array([len(clean), len(toxic)])
+    sample = LabelledSample(pa.array(clean + toxic), np.repeat([0, 1], sizes), [False, True], sizes)
+    model = ToxicityTraining().fit_sample(sample)
+    unseen = [phrase("aa", 10_000 + seed, 30) for seed in range(len(lexicon))]
+    assert (model.probabilities(pa.array(unseen)) < 0.3).all()
+    scores = model.probabilities(pa.array([text + word * 2 for text, word in zip(unseen, lexicon)]))
+    assert np.count_nonzero(scores > 0.5) == len(lexicon)
+
+
 @pytest.mark.parametrize(("labels", "score"), [([], 0), (["1", "1"], 1), (["0", "1", "0", "0"], 0.25)])
 def test_with_nothing_to_learn_from_the_score_is_the_share_of_toxic_rows(spark, labels, score):
     labelled = documents(spark, [(doc, "", label) for doc, label in enumerate(labels)])
