@@ -1,104 +1,139 @@
-"""A linear-chain conditional random field (Lafferty, McCallum and Pereira, 2001) with named binary features.
+"""A linear-chain conditional random field (Lafferty, McCallum and Pereira, 2001) with two labels.
 
-Each item has a score per label, the sum of its features' weights. Each pair of neighbours has a score per pair of
-labels, from one of several tables, chosen by the kind of their edge. Many chains advance together, a step at a time.
+An item's score for label 1 is the sum of its features' weights, and for label 0 nothing. Each pair of neighbours has a
+score per pair of labels, from one of several tables, chosen by the kind of their edge. Many chains advance together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
 from careledger.llm import arrays
 from careledger.llm.learning import Adam
 
-N_LABELS = 2
-N_EDGE_KINDS = 2
+# An item is never held to be surer than this, in log odds, so that no product of potentials underflows.
+_SUREST = 200
 
 
 @dataclass(frozen=True)
-class Chain:
-    """Per item: the names of its features, and the kind of the edge from the item before it."""
+class Chains:
+    """Chains of items, end to end within ``bounds``.
 
-    features: Sequence[Sequence[str]]
-    edges: Sequence[int]
+    Each item has the numbers of its ``features`` within ``feature_bounds``, and in ``edges`` the kind of the edge from
+    the item before it.
+    """
 
+    features: np.ndarray
+    feature_bounds: np.ndarray
+    edges: np.ndarray
+    bounds: np.ndarray
 
-class _Batch:
-    """Chains end to end. ``steps[t]`` has the positions of all items that have ``t`` others before them."""
+    @cached_property
+    def before(self) -> np.ndarray:
+        """For each item, how many of its chain come before it."""
+        return np.arange(len(self.edges)) - np.repeat(self.bounds[:-1], np.diff(self.bounds))
 
-    def __init__(self, chains: Sequence[Chain], numbers: dict[str, int]) -> None:
-        items = [[numbers[name] for name in names if name in numbers] for chain in chains for names in chain.features]
-        self.features = np.array([number for item in items for number in item], np.int64)
-        self.feature_bounds = arrays.bounds_of([*map(len, items)])
-        self.edges = np.array([edge for chain in chains for edge in chain.edges], np.int64)
-        self.bounds = arrays.bounds_of([len(chain.features) for chain in chains])
-        lengths = np.diff(self.bounds)
-        self.steps = [self.bounds[:-1][lengths > step] + step for step in range(lengths.max(initial=0))]
-
-    def scores(self, weights: np.ndarray) -> np.ndarray:
-        return arrays.sums(weights.take(self.features, axis=0), self.feature_bounds)
+    @cached_property
+    def after(self) -> np.ndarray:
+        """For each item, how many of its chain come after it."""
+        return np.repeat(self.bounds[1:] - 1, np.diff(self.bounds)) - np.arange(len(self.edges))
 
 
 @dataclass(frozen=True)
 class ChainCRF:
-    """A row of ``weights`` for each feature's number, and ``transitions`` by edge kind, earlier and later label."""
+    """One of the ``weights`` for each feature's number, and ``transitions`` by edge kind, earlier and later label."""
 
-    numbers: dict[str, int]
     weights: np.ndarray
     transitions: np.ndarray
 
     @classmethod
     def fit(
-        cls, chains: Sequence[Chain], labels: Sequence[Sequence[int]], steps: int = 120, penalty: float = 0.3
+        cls,
+        chains: Chains,
+        labels: np.ndarray,
+        n_features: int,
+        n_edge_kinds: int,
+        steps: int = 120,
+        penalty: float = 0.3,
     ) -> ChainCRF:
         """Maximise the labels' conditional likelihood, less ``penalty`` times half the sum of squared parameters."""
-        names = sorted({name for chain in chains for item in chain.features for name in item})
-        numbers = {name: number for number, name in enumerate(names)}
-        model = cls(numbers, np.zeros((len(names), N_LABELS)), np.zeros((N_EDGE_KINDS, N_LABELS, N_LABELS)))
-        batch = _Batch(chains, numbers)
-        truth = np.eye(N_LABELS)[np.array([label for own in labels for label in own], np.int64)]
-        later = np.concatenate([np.empty(0, np.int64), *batch.steps[1:]])
-        true_pairs, kinds = truth[later - 1, :, None] * truth[later, None, :], np.eye(N_EDGE_KINDS)[batch.edges[later]]
-        items = arrays.owners(batch.feature_bounds)
-
+        model = cls(np.zeros(n_features), np.zeros((n_edge_kinds, 2, 2)))
         optimiser = Adam(model.weights, model.transitions)
         for step in range(steps):
-            singles, pairs = model._marginals(batch, later)
-            by_feature = [np.bincount(batch.features, errors.take(items), len(names)) for errors in (singles - truth).T]
+            by_feature, by_transition = model.gradients(chains, labels)
             optimiser.step(
                 0.3 * (1 - step / steps),
-                np.column_stack(by_feature) + penalty * model.weights,
-                np.tensordot(kinds.T, pairs - true_pairs, 1) + penalty * model.transitions,
+                by_feature + penalty * model.weights,
+                by_transition + penalty * model.transitions,
             )
         return model
 
-    def decode(self, chains: Sequence[Chain]) -> list[np.ndarray]:
-        """Each chain's likeliest labels, by the Viterbi algorithm. A tie goes to the lower label."""
-        batch = _Batch(chains, self.numbers)
-        best = batch.scores(self.weights)
+    def gradients(self, chains: Chains, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How the labels' negative log likelihood changes with the weights and the transitions."""
+        singles, pairs = self._forward_backward(chains)
+        later, labels = np.flatnonzero(chains.before), labels.astype(np.int64)
+        pairs[labels[later - 1], labels[later], np.arange(len(later))] -= 1
+        errors = np.repeat(singles - labels, np.diff(chains.feature_bounds))
+        by_kind = pairs @ np.eye(len(self.transitions))[chains.edges[later]]
+        return np.bincount(chains.features, errors, len(self.weights)), by_kind.transpose(2, 0, 1)
+
+    def marginals(self, chains: Chains) -> np.ndarray:
+        """Each item's probability of label 1, given its whole chain."""
+        return self._forward_backward(chains)[0]
+
+    def decode(self, chains: Chains) -> np.ndarray:
+        """The items' labels in each chain's likeliest labelling, by the Viterbi algorithm. A tie goes to label 0."""
+        best = np.column_stack([np.zeros(len(chains.edges)), self._scores(chains)])
         came_from = np.zeros(best.shape, np.int64)
-        for at in batch.steps[1:]:
-            paths = best[at - 1, :, None] + self.transitions[batch.edges[at]]
+        steps = np.split(np.argsort(chains.before, kind="stable"), np.cumsum(np.bincount(chains.before)))[1:-1]
+        for at in steps:
+            paths = best[at - 1, :, None] + self.transitions[chains.edges[at]]
             came_from[at] = paths.argmax(axis=1)
             best[at] += paths.max(axis=1)
         labels = best.argmax(axis=1)
-        for at in reversed(batch.steps[1:]):
+        for at in reversed(steps):
             labels[at - 1] = came_from[at, labels[at]]
-        return np.split(labels, batch.bounds[1:-1])
-
-    def _marginals(self, batch: _Batch, later: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """By the forward-backward algorithm, the probabilities of each item's labels, and of the pair of labels that
-        ends at each ``later`` item.
-        """
-        scores, moves = batch.scores(self.weights), self.transitions[batch.edges]
-        forward, backward = scores.copy(), np.zeros_like(scores)
-        for at in batch.steps[1:]:
-            forward[at] += np.logaddexp.reduce(forward[at - 1, :, None] + moves[at], axis=1)
-        for at in reversed(batch.steps[1:]):
-            backward[at - 1] = np.logaddexp.reduce(moves[at] + (scores[at] + backward[at])[:, None, :], axis=2)
-        total = np.logaddexp.reduce(forward + backward, axis=1, keepdims=True)
-        pairs = forward[later - 1, :, None] + moves[later] + (scores + backward - total)[later, None, :]
-        return np.exp(forward + backward - total), np.exp(pairs)
+        return labels
+
+    def _scores(self, chains: Chains) -> np.ndarray:
+        return arrays.sums(self.weights.take(chains.features), chains.feature_bounds).clip(-_SUREST, _SUREST)
+
+    def _forward_backward(self, chains: Chains) -> tuple[np.ndarray, np.ndarray]:
+        """Each item's probability of label 1, and by both labels, that of each pair of neighbours."""
+        odds = np.exp(self._scores(chains))
+        potentials = np.stack([1 / (1 + odds), odds / (1 + odds)])
+        moves = np.where(chains.before > 0, np.exp(self.transitions).transpose(1, 2, 0)[:, :, chains.edges], 1.0)
+        into = moves * potentials
+        out_of = np.where(chains.after > 0, np.roll(into, -1, axis=2), 1.0)
+        forward = _running_products(into, chains.before)[0]
+        backward = _running_products(out_of.transpose(1, 0, 2)[:, :, ::-1], chains.after[::-1])[0, :, ::-1]
+        later, singles = np.flatnonzero(chains.before), forward * backward
+        pairs = forward[:, None, later - 1] * into[:, :, later] * backward[None, :, later]
+        return singles[1] / singles.sum(axis=0), pairs / pairs.sum(axis=(0, 1))
+
+
+def _running_products(matrices: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Up to a factor, the product of each chain's 2 by 2 matrices as far as each item, along the last axis.
+
+    Products are doubled in length and then filled in (Brent and Kung, 1982), so a chain of n items takes 2 log n steps.
+    """
+    products, levels, stride = matrices.copy(), [], 1
+
+    def extend(at: np.ndarray, stride: int) -> None:
+        earlier, later = products.take(at - stride, axis=2), products.take(at, axis=2)
+        joined = earlier[:, :1] * later[0] + earlier[:, 1:] * later[1]
+        products[:, :, at] = joined / joined.sum(axis=(0, 1))
+
+    at = np.arange(len(places))
+    while len(at):
+        even = (places[at] + 1) & stride == 0
+        levels.append((at[~even & (places[at] >= stride)], stride))
+        at = at[even]
+        extend(at, stride)
+        stride *= 2
+    for at, stride in reversed(levels):
+        extend(at, stride)
+    return products

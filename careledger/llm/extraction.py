@@ -1,7 +1,9 @@
 """Extracting the main text of web pages.
 
 A linear-chain conditional random field labels each leaf block as main text or furniture: menus, headers, footers,
-sidebars, notices, adverts, forms and reader comments. Scripts, styles and hidden elements never become blocks.
+sidebars, notices, adverts, forms and reader comments. Scripts, styles and hidden elements never become blocks. A named
+inline element is a piece of its block with a label of its own, so an advert can be cut out of a paragraph. Class and id
+names are only features: what they mean is learned, and text, position and tags can outvote them.
 
 It is trained on labelled pages, each its HTML and its main text. They come from three places: pages labelled by hand,
 if there are any; pages of the crawl whose own markup leaves no doubt; and :mod:`careledger.llm.page_layouts`.
@@ -9,25 +11,25 @@ if there are any; pages of the crawl whose own markup leaves no doubt; and :mod:
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from difflib import SequenceMatcher
-from itertools import compress
+from itertools import compress, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careledger.llm.chain_crf import Chain, ChainCRF
-from careledger.llm.html_blocks import CONTENT, PROSE_TAGS, Page
+from careledger.llm.element_names import NameModel
+from careledger.llm.html_blocks import PROSE_TAGS, Block, Page, single_spaced
+from careledger.llm.named_field import NamedField
+from careledger.llm.page_features import EDGE_KINDS, describe
 from careledger.llm.page_layouts import layout_pages
 from careledger.llm.sampling import first_drawn
 from careledger.llm.tables import spread, text_or_empty, uniform_draw
 from careledger.llm.tasks import map_slices
 
 BLOCK_SEPARATOR = "\n\n"
-# Training cuts a long page into chains of this many blocks, which are then worked on side by side.
-_TRAINING_CHAIN_BLOCKS = 100
 
 
 @dataclass(frozen=True)
@@ -36,7 +38,7 @@ class ExtractorTraining:
 
     sample_pages: int = 200
     sample_bytes: int = 8 * 2**20
-    layout_pages: int = 600
+    layout_pages: int = 1200
     seed: int = 0
 
     def fit(self, *, crawl: DataFrame | None = None, labelled: DataFrame | None = None) -> MainTextExtractor:
@@ -51,7 +53,10 @@ class ExtractorTraining:
         if crawl is not None:
             pages = [Page(row["html"]) for row in self._sample(crawl, "html")]
             examples += [(page, labels) for page in pages if (labels := labels_from_markup(page))]
-        return MainTextExtractor(_fit_field(examples))
+        names = NameModel.fit(_named_elements(page, labels) for page, labels in examples)
+        chains = [describe(page, names) for page, _ in examples]
+        truth = [label for _, labels in examples for label in labels]
+        return MainTextExtractor(names, NamedField.fit(chains, truth, len(EDGE_KINDS), penalty=1, cuts=0.4))
 
     def _sample(self, pages: DataFrame, *columns: str) -> list[dict]:
         rows = pages.select(*(F.col(name).cast("string") for name in columns)).dropna()
@@ -64,21 +69,23 @@ class ExtractorTraining:
 class MainTextExtractor:
     """A trained extractor."""
 
-    field: ChainCRF
+    names: NameModel
+    field: NamedField
 
     def main_texts(self, htmls: Iterable[str]) -> list[str]:
         """Each page's main blocks in page order, with a blank line between them."""
         blocks, chains = [], []
         for page in map(Page, htmls):
-            blocks.append([block.text for block in page.blocks])
-            chains.append(Chain(page.features(), page.siblings()))
-        return [BLOCK_SEPARATOR.join(compress(own, labels)) for own, labels in zip(blocks, self.field.decode(chains))]
+            blocks.append([[piece.text for piece in block.pieces] for block in page.blocks])
+            chains.append(describe(page, self.names))
+        return [_assemble(own, iter(labels)) for own, labels in zip(blocks, self.field.decode(chains))]
 
     def extract(self, pages: DataFrame) -> DataFrame:
         """Per row: ``page_id``, ``url``, the main ``text`` of its whole ``html``, and that text's ``n_chars``.
 
-        A page that is null, empty or all furniture has an empty text. Each row is worked out alone, so ``page_id`` and
-        ``url`` may be null or repeated. Other columns are ignored. No rows give no rows.
+        A page that is null, empty or all furniture has an empty text, and one of any length is read whole. Each row is
+        worked out alone, so ``page_id`` and ``url`` may be null or repeated. Other columns are ignored. No rows give no
+        rows.
         """
 
         def extract_slice(rows: pa.RecordBatch) -> pa.RecordBatch:
@@ -92,27 +99,56 @@ class MainTextExtractor:
 
 
 def labels_from_text(page: Page, main_text: str) -> list[bool]:
-    """Which blocks make up a known main text. They are aligned in order, as a menu may repeat the headline."""
-    wanted = [" ".join(block.split()) for block in main_text.split(BLOCK_SEPARATOR)]
-    matcher = SequenceMatcher(None, [block.text for block in page.blocks], wanted, autojunk=False)
+    """Which pieces make up a known main text. Blocks are aligned in order, as a menu may repeat the headline."""
+    wanted = [single_spaced([block]) for block in main_text.split(BLOCK_SEPARATOR)]
+    known = set(wanted)
+    readings = [next((own for own in _readings(block) if own[0] in known), ("", [])) for block in page.blocks]
+    matcher = SequenceMatcher(None, [text or None for text, _ in readings], wanted, autojunk=False)
     matched = {start + step for start, _, size in matcher.get_matching_blocks() for step in range(size)}
-    return [number in matched for number in range(len(page.blocks))]
+    return [
+        number in matched and readings[number][1][place]
+        for number, block in enumerate(page.blocks)
+        for place in range(len(block.pieces))
+    ]
 
 
 def labels_from_markup(page: Page) -> list[bool] | None:
-    """Which blocks the page's own ``article`` element holds; ``None`` unless it holds prose and nothing else."""
-    labels = ["article" in block.element.ancestor_tags for block in page.blocks]
-    inside = list(compress(page.blocks, labels))
-    plain = all(own.tag in PROSE_TAGS and own.link_share < 0.5 and own.element.zones == {CONTENT} for own in inside)
-    return labels if inside and plain and all(block.element.in_headed for block in inside) else None
-
-
-def _fit_field(examples: Iterable[tuple[Page, list[bool]]]) -> ChainCRF:
-    chains, truths = [], []
-    for page, labels in examples:
-        features, edges = page.features(), page.siblings()
-        for start in range(0, len(labels), _TRAINING_CHAIN_BLOCKS):
-            part = slice(start, start + _TRAINING_CHAIN_BLOCKS)
-            chains.append(Chain(features[part], edges[part]))
-            truths.append(labels[part])
-    return ChainCRF.fit(chains, truths)
+    """Which pieces the page's one ``article`` holds; ``None`` unless that is a headline and prose without any names."""
+    articles = [element for element in page.elements if element.tag == "article"]
+    inside = set(articles)
+    inside.update(element for element in page.elements if element.parent in inside)
+    blocks = [block for block in page.blocks if block.element in inside]
+    plain = all(own.element.tag in PROSE_TAGS and own.element.parent.block in articles for own in blocks)
+    unmarked = not any(element.names for element in inside) and all(own.link_share < 0.5 for own in blocks)
+    if len(articles) == 1 and blocks and blocks[0].element.tag == "h1" and plain and unmarked:
+        return [block.element in inside for block in page.blocks for _ in block.pieces]
+    return None
+
+
+def _readings(block: Block) -> Iterator[tuple[str, list[bool]]]:
+    """A block's text and its pieces: whole, without the inline elements of one name, and without all named ones."""
+    names = [None if piece.holder is block.element else piece.holder.names for piece in block.pieces]
+    inline = sorted(set(names) - {None})
+    for dropped in ([], *([name] for name in inline), inline):
+        kept = [name not in dropped for name in names]
+        yield _text_of([piece.text for piece in block.pieces], kept), kept
+
+
+def _text_of(pieces: list[str], kept: Iterable[bool]) -> str:
+    """A block without some pieces. White space at the ends of a dropped one still parts its neighbours."""
+    return single_spaced(piece if is_kept else " " * (piece != piece.strip()) for piece, is_kept in zip(pieces, kept))
+
+
+def _assemble(blocks: list[list[str]], labels: Iterator[bool]) -> str:
+    return BLOCK_SEPARATOR.join(filter(None, (_text_of(pieces, islice(labels, len(pieces))) for pieces in blocks)))
+
+
+def _named_elements(page: Page, labels: list[bool]) -> set[tuple[str, tuple[str, ...], bool]]:
+    """The kinds and names of the elements that hold text, each with whether any of it is main text."""
+    holders = [piece.holder for block in page.blocks for piece in block.pieces]
+    with_text, with_main = set(holders), set(compress(holders, labels))
+    for element in reversed(page.elements):
+        for holding in (with_text, with_main):
+            if element in holding:
+                holding.add(element.parent)
+    return {(own.kind, own.names, own in with_main) for own in page.elements if own.names and own in with_text}

@@ -1,4 +1,4 @@
-"""Splitting a page into leaf blocks of text, and describing each by its ancestors and its text.
+"""Splitting a page into leaf blocks of text.
 
 A leaf block is the text between two block-level tags. Markup may be as broken as browsers tolerate: end tags can be
 missing or stray, and nesting can be of any depth. The work is linear in the page's length.
@@ -8,12 +8,16 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import lru_cache
 from html.parser import HTMLParser
+from itertools import groupby
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE_TAGS = HEADINGS | frozenset("p li dt dd pre blockquote td th caption figcaption".split())
+GROUPING_TAGS = frozenset("blockquote details dl figure hgroup ol table tbody tfoot thead tr ul".split())
+_KINDS = dict.fromkeys(GROUPING_TAGS, "group") | dict.fromkeys(PROSE_TAGS, "prose") | dict.fromkeys(HEADINGS, "heading")
 _BLOCK_TAGS = PROSE_TAGS | frozenset(
     """address article aside body center details dialog div dl fieldset figure footer form header hgroup hr html legend
     main menu nav ol search section summary table tbody tfoot thead tr ul""".split()
@@ -32,158 +36,82 @@ _IMPLIED_ENDS = {
     "th": (("td", "th"), ("table",)),
     "tr": (("tr",), ("table",)),
 }
-_NOTED_ANCESTORS = frozenset("article blockquote dl figure main ol pre section table ul".split())
-
-# The zones of a page, and the words in tag names, classes, ids and roles by which authors mark them.
-CONTENT = "content"
-ZONE_WORDS = {
-    CONTENT: "article main content post entry story text prose",
-    "menu": "nav navbar navigation menu menubar breadcrumb breadcrumbs crumbs pagination pager tabs toolbar links skip",
-    "header": "header masthead banner topbar logo hdr",
-    "footer": "footer foot contentinfo copyright colophon legal ftr",
-    "sidebar": "aside sidebar side rail complementary widget widgets related recommended popular trending teaser",
-    "sharing": "share sharing social tags",
-    "notice": "dialog notice cookie cookies consent gdpr alert alertdialog popup modal overlay paywall disclaimer",
-    "advert": "ad ads adv advert adverts advertisement advertising adsbygoogle sponsor sponsored promo promotion",
-    "form": "form search login signup newsletter subscribe subscription",
-    "comments": "comment comments reply replies respond responses discussion disqus",
-}
-_ZONE_OF_WORD = {word: zone for zone, words in ZONE_WORDS.items() for word in words.split()}
-_NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_CONTROL_TAGS = frozenset("button input select textarea".split())
+_NAME_PARTS = re.compile(r"[A-Z]?[^\W\dA-Z_]+|[A-Z]+(?![a-z])")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_SENTENCE_ENDS = tuple(".!?…。\"”")
 
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element of the page. Fields from ``zones`` on are filled in once the whole page has been read."""
+    """An element, with its ``classes`` and all its ``names``: those, and its id, role and item property.
+
+    ``block`` is the nearest block-level element, and ``holder`` the nearest that is either that or has a name.
+    """
 
     tag: str
     parent: Element | None
-    zone: str | None = None
+    classes: tuple[str, ...] = ()
+    names: tuple[str, ...] = ()
     silent: bool = False
     in_link: bool = False
+    has_controls: bool = False
     block: Element | None = None
+    holder: Element | None = None
     depth: int = 0
-    zones: frozenset[str] = frozenset()
-    nearest_zone: str | None = None
-    ancestor_tags: frozenset[str] = frozenset()
-    plain_chars: int = 0
-    child_chars: int = 0
-    has_headline: bool = False
-    in_densest: bool = False
-    in_headed: bool = False
+
+    @property
+    def kind(self) -> str:
+        """The tag, with those of running text lumped together."""
+        return _KINDS.get(self.tag, self.tag if self.block is self else "inline")
+
+
+@dataclass(slots=True)
+class Piece:
+    """A stretch of a block, with its white space, that lies in one named inline element or in none."""
+
+    text: str
+    holder: Element
 
 
 @dataclass(slots=True)
 class Block:
-    """A leaf block's text, its share in links, and the innermost element that holds all of it."""
+    """A leaf block's text, its share in links, its block-level element, and its pieces."""
 
     text: str
     link_share: float
     element: Element
-
-    @property
-    def tag(self) -> str:
-        """The tag of the nearest block-level element."""
-        return self.element.block.tag
-
-    @property
-    def container(self) -> Element:
-        """The block-level element around that one."""
-        own = self.element.block
-        return own.parent.block if own.parent else own
+    pieces: list[Piece]
 
 
 class Page:
-    """The ``blocks`` of a page in order, with character references decoded and white space made single spaces."""
+    """The ``blocks`` of a page in order, with character references decoded and white space made single spaces.
+
+    Its ``elements`` are in the order of their start tags.
+    """
 
     def __init__(self, html: str) -> None:
         reader = _BlockReader()
         reader.feed(html)
         reader.close()
-        self.blocks, self._title = reader.blocks, " ".join("".join(reader.title).split())
-        self._survey(reader.elements)
-
-    def features(self) -> list[list[str]]:
-        """The names of each block's features."""
-        marked = any(block.element.zones == {CONTENT} for block in self.blocks)
-        return [self._describe(block, number, marked) for number, block in enumerate(self.blocks)]
-
-    def siblings(self) -> list[bool]:
-        """Whether each block has the same container as the one before it."""
-        containers = [block.container for block in self.blocks]
-        return [own is previous for own, previous in zip(containers, [None, *containers])]
-
-    def _survey(self, elements: list[Element]) -> None:
-        """Sum text up the tree, then hand zones and tags down it."""
-        for block in self.blocks:
-            plain = round(len(block.text) * (1 - block.link_share))
-            block.element.plain_chars += plain
-            block.container.child_chars += plain
-        for element in reversed(elements[1:]):
-            element.parent.plain_chars += element.plain_chars
-            element.parent.has_headline |= element.has_headline or element.tag in ("h1", "main")
-
-        for element in elements[1:]:
-            parent, zone = element.parent, _true_zone(element, elements[0].plain_chars)
-            element.zones = parent.zones | {zone} if zone else parent.zones
-            element.nearest_zone = zone or parent.nearest_zone
-            noted = element.tag in _NOTED_ANCESTORS
-            element.ancestor_tags = parent.ancestor_tags | {element.tag} if noted else parent.ancestor_tags
-
-        densest = max((element for element in elements if element.zones <= {CONTENT}), key=lambda own: own.child_chars)
-        headed = next((block.container for block in reversed(self.blocks) if block.tag == "h1"), None)
-        for element in elements:
-            element.in_densest = element is densest or bool(element.parent and element.parent.in_densest)
-            element.in_headed = element is headed or bool(element.parent and element.parent.in_headed)
-
-    def _describe(self, block: Block, number: int, marked: bool) -> list[str]:
-        element, tag, text = block.element, block.tag, block.text
-        if element.zones - {CONTENT}:
-            standing = "inset" if CONTENT in element.zones else "furniture"
-        else:
-            standing = "inside" if element.zones else "outside" if marked else "unmarked"
-        links = "none" if not block.link_share else "some" if block.link_share < 0.6 else "most"
-        place = f"{element.in_densest:d}{element.in_headed:d}"
-        return [
-            f"standing={standing}",
-            f"tag={tag}",
-            f"container={block.container.tag}",
-            f"{standing} {element.nearest_zone} {tag if tag == 'h1' else 'other'}",
-            f"{standing} prose={tag in PROSE_TAGS} links={links}",
-            f"{standing} place={place}",
-            f"tag={tag} links={links}",
-            f"length={min(len(text).bit_length(), 10)}",
-            f"sentence={text.endswith(_SENTENCE_ENDS)}",
-            f"copyright={'©' in text}",
-            f"titled={tag in HEADINGS and self._title.startswith(text)}",
-            f"position={5 * number // len(self.blocks)}",
-            *(f"zone={zone}" for zone in sorted(element.zones)),
-            *(f"within={ancestor}" for ancestor in sorted(element.ancestor_tags)),
-        ]
-
-
-def _true_zone(element: Element, page_chars: int) -> str | None:
-    """An element's zone. A class such as "has-sidebar", or a form around the whole page, doesn't make furniture."""
-    if element.has_headline and element.tag in ("article", "main"):
-        return CONTENT
-    wraps_article = element.has_headline and 2 * element.plain_chars > page_chars and element.tag != "header"
-    return None if wraps_article and element.zone != CONTENT else element.zone
+        self.blocks, self.elements, self.title = reader.blocks, reader.elements, single_spaced(reader.title)
+
+
+def single_spaced(texts: Iterable[str]) -> str:
+    """Texts end to end, trimmed, with one space for each run of white space."""
+    return " ".join("".join(texts).split())
 
 
 @lru_cache(maxsize=2**14)
-def _zone_named(names: str) -> str | None:
-    """The zone that these names stand for. In "post-comments", the word for content gives way to the other."""
-    zones = [zone for word in _NAME_PARTS.findall(names) if (zone := _ZONE_OF_WORD.get(word.lower()))]
-    return min(zones, key=lambda zone: zone == CONTENT, default=None)
+def _names_in(attribute: str) -> tuple[str, ...]:
+    """An attribute's names in one spelling: "adSlot_2" becomes "ad-slot"."""
+    return tuple(filter(None, ("-".join(_NAME_PARTS.findall(name)).lower() for name in attribute.split())))
 
 
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         root = Element("html", None)
-        root.block = root
+        root.block = root.holder = root
         self.elements, self.blocks, self.title = [root], [], []
         self._current, self._open, self._runs = root, defaultdict(list), []
 
@@ -194,14 +122,19 @@ class _BlockReader(HTMLParser):
             self._close_implied(tag)
         if tag == "br":
             self.handle_data(" ")
+        if tag in _CONTROL_TAGS:
+            self._current.has_controls = True
         if tag in _VOID_TAGS or tag in ("html", "head", "body"):
             return
         parent, attributes = self._current, dict(attrs)
         hidden = "hidden" in attributes or bool(_HIDDEN_STYLE.search(attributes.get("style") or ""))
-        names = [tag, *filter(None, map(attributes.get, ("class", "id", "role", "itemprop")))]
+        # The tag of a custom element is the author's own word, like a class.
+        classes = _names_in(f"{tag if '-' in tag else ''} {attributes.get('class') or ''}")
+        names = classes + _names_in(" ".join(filter(None, map(attributes.get, ("id", "role", "itemprop")))))
         silent = parent.silent or hidden or tag in _SILENT_TAGS
-        element = Element(tag, parent, _zone_named(" ".join(names)), silent, parent.in_link or "href" in attributes)
+        element = Element(tag, parent, classes, names, silent, parent.in_link or "href" in attributes)
         element.block, element.depth = element if tag in _BLOCK_TAGS else parent.block, parent.depth + 1
+        element.holder = element if names or tag in _BLOCK_TAGS else parent.holder
         self.elements.append(element)
         self._open[tag].append(element)
         self._current = element
@@ -255,10 +188,21 @@ class _BlockReader(HTMLParser):
 
     def _end_block(self) -> None:
         runs, self._runs = self._runs, []
-        text = " ".join("".join([data for data, _ in runs]).split())
-        if text:
+        if text := single_spaced(data for data, _ in runs):
             visible = [(len(data.strip()), element) for data, element in runs if data and not data.isspace()]
             linked = sum(size for size, element in visible if element.in_link) / sum(size for size, _ in visible)
-            first = visible[0][1]
-            holder = first if all(element is first for _, element in visible) else first.block
-            self.blocks.append(Block(text, linked, holder))
+            self.blocks.append(Block(text, linked, visible[0][1].block, _pieces(runs)))
+
+
+def _pieces(runs: list[tuple[str, Element]]) -> list[Piece]:
+    """Bare white space goes to the pieces on both sides, so that it stays whichever of them is dropped."""
+    pieces, gap = [], ""
+    for holder, own in groupby(runs, key=lambda run: run[1].holder):
+        text = "".join(data for data, _ in own)
+        if text.strip():
+            pieces.append(Piece(gap + text, holder))
+            gap = ""
+        elif text and pieces:
+            pieces[-1].text += " "
+            gap = " "
+    return pieces

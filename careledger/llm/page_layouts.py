@@ -1,19 +1,37 @@
 """Labelled pages in common layouts, so that an extractor can be trained before anyone has labelled a page by hand.
 
 Each page is put together from an article and the usual furniture, so its main text is known. A site marks its zones by
-semantic tags, by class names, or not at all. The words are filler; the extractor sees only lengths, links and
-punctuation.
+semantic tags, by English names, by names in a language of its own, or not at all. Names also mislead, as on the web: a
+wrapper "has-sidebar", a post is filed under "tag-cookies", and a section's id repeats a heading about "search". The
+words of the text are filler; the extractor sees only lengths, links and punctuation.
 """
 
 from __future__ import annotations
 
 import random
 from collections.abc import Iterator
+from string import ascii_lowercase
 
-from careledger.llm.html_blocks import CONTENT, ZONE_WORDS
-
+# The words by which authors name each zone: first those used for little else, then those that are everyday words too.
+_ZONE_WORDS = {
+    "content": ("article main content post entry story text prose body", ""),
+    "menu": ("nav navbar menubar breadcrumb breadcrumbs pagination pager toolbar", "navigation menu links tabs skip"),
+    "header": ("header masthead topbar hdr", "banner logo"),
+    "footer": ("footer contentinfo colophon ftr", "foot copyright legal"),
+    "sidebar": ("aside sidebar complementary widget widgets teaser", "side rail related recommended popular trending"),
+    "sharing": ("sharebar sharedaddy", "share sharing social tags"),
+    "notice": ("gdpr alertdialog popup modal paywall", "dialog notice cookie cookies consent alert overlay disclaimer"),
+    "advert": ("ad ads adv advert adverts advertisement adsbygoogle sponsored promo", "advertising sponsor promotion"),
+    "form": ("login signup newsletter subscribe", "form search subscription"),
+    "comments": ("comment comments commentlist respond disqus", "reply replies responses discussion"),
+}
+_FURNITURE_WORDS = [word for zone, own in _ZONE_WORDS.items() if zone != "content" for word in " ".join(own).split()]
+_EVERYDAY_WORDS = [word for _, everyday in _ZONE_WORDS.values() for word in everyday.split()]
+# Words that go with any zone, and words that say what an element is about or has beside it.
+_LAYOUT_WORDS = "area block box col container inner item list module panel row site slot top wrap wrapper".split()
+_QUALIFIERS = "category tag topic has with no is".split()
 _SEMANTIC_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside"}
-_PASSAGE_ODDS = {"text": 24, "heading": 4, "list": 3, "terms": 1, "quote": 2, "table": 1, "figure": 1}
+_PASSAGE_ODDS = {"text": 24, "heading": 4, "list": 3, "terms": 1, "quote": 2, "table": 1, "figure": 1, "inset": 1}
 
 
 def layout_pages(count: int, seed: int = 0) -> Iterator[tuple[str, str]]:
@@ -22,149 +40,259 @@ def layout_pages(count: int, seed: int = 0) -> Iterator[tuple[str, str]]:
         yield _Site(random.Random(f"{seed} {number}")).page()
 
 
-class _Site:
+class _Filler:
+    """Made-up words and names."""
+
     def __init__(self, chance: random.Random) -> None:
-        self._chance, self._main = chance, []
-        self._nameless_odds = 0.0
-        self._style = chance.choices(["tags", "classes", "bare"], [2, 2, 1])[0]
+        self._chance = chance
+
+    def _odds(self, probability: float) -> bool:
+        return self._chance.random() < probability
+
+    def _maybe(self, probability: float, html: str) -> str:
+        return html if self._odds(probability) else ""
+
+    def _any(self, *choices: str) -> str:
+        return self._chance.choice(choices)
+
+    def _words(self, fewest: int, most: int) -> str:
+        return self._chance.randbytes(3 * self._chance.randint(fewest, most)).hex(" ", 3)
+
+    def _sentence(self, fewest: int, most: int) -> str:
+        return self._words(fewest, most) + self._maybe(0.8 if most > 8 else 0.4, ".")
+
+    def _link(self, fewest: int, most: int) -> str:
+        return f"<a href='/'>{self._words(fewest, most)}</a>"
+
+    def _leaf(self, inner: str, *tags: str) -> str:
+        return _element(self._any(*tags or ("p", "div")), "", inner)
+
+    def _strange_word(self) -> str:
+        return "".join(self._chance.choices(ascii_lowercase, k=7))
+
+    def _true_name(self, zone: str) -> str:
+        word = self._any(*" ".join(_ZONE_WORDS[zone]).split())
+        akin = self._any(*("article", "post", "entry") if zone == "content" or self._odds(0.5) else _FURNITURE_WORDS)
+        (extra,) = self._chance.choices([None, self._any(*_LAYOUT_WORDS), akin, self._strange_word()], [10, 4, 4, 1])
+        return self._any(f"{word}-{extra}", f"{extra}-{word}") if extra else word
+
+    def _topic(self) -> str:
+        """A name taken from what the text is about, which often happens to hold a word for furniture."""
+        word, other = self._any(*_EVERYDAY_WORDS), self._strange_word()
+        return self._any(word, f"{word}-{other}", f"{other}-{word}") if self._odds(0.4) else other
+
+
+class _Site(_Filler):
+    """The furniture of one site, and the page that it makes around an article."""
+
+    def __init__(self, chance: random.Random) -> None:
+        super().__init__(chance)
+        (self.style,) = chance.choices(["tags", "classes", "foreign", "bare"], [7, 7, 3, 3])
+        self.nameless_odds = 0.0
 
     def page(self) -> tuple[str, str]:
-        if self._chance.random() < 0.04:
-            text = self._sentence(1, self._chance.choice([8, 150]))
-            return self._chance.choice([text, self._leaf(text)]), text
-        headline = self._words(1, 12)
-        article = self._article(headline)
-        if self._chance.random() < 0.25:
-            discussed = article + self._maybe(0.5, self._comments())
-            article = self._zone(CONTENT, discussed, self._chance.choice(["main", "div"]))
-        # Even a site that names its zones has some outside the article whose names say nothing.
-        self._nameless_odds = 0.2
-        left, right = self._maybe(0.3, self._sidebar()), self._maybe(0.5, self._sidebar())
-        columns = [left, article + self._maybe(0.4, self._comments()), right]
-        masthead = self._zone("header", self._leaf(self._words(1, 6), ["h1", "h2", "div", "p"]) + self._menu())
-        body = self._chance.choice([masthead, self._menu()]) + self._inserts()
-        imprint = self._maybe(0.7, "© ") + self._sentence(1, 20) + self._maybe(0.3, f" | {self._link(1, 2)}")
-        if self._chance.random() < (0.3 if self._style == "bare" else 0.05):
+        if self._odds(0.04):
+            texts = [self._sentence(1, self._chance.choice([8, 150])) for _ in range(self._chance.choice([1, 1, 3]))]
+            unmarked = len(texts) == 1 and self._odds(0.5)
+            return texts[0] if unmarked else "".join(map(self._leaf, texts)), "\n\n".join(texts)
+        headline, site = self._words(1, 12), self._words(1, 4)
+        article = _Article(self._chance, self)
+        middle = "" if self.style == "tags" and self._odds(0.1) else article.html(headline)
+        if middle:
+            middle += self._maybe(0.5, self.comments())
+            middle = self.wrapped(middle, self._any("main", "div")) if self._odds(0.3) else middle
+        columns = [self._maybe(0.3, self._sidebar()), middle, self._maybe(0.5, self._sidebar())]
+        name = self._leaf(self._any(site, site, f"<a href='/'>{site}</a>"), "h1", "h1", "h2", "div", "p")
+        masthead = name + self._maybe(0.2, self._leaf(self._sentence(2, 12))) + self._maybe(0.7, self._menu())
+        mastheads = [self.zone("header", masthead), self._menu(), *[masthead] * article.has_headline]
+        body = self._any(*mastheads) + self._inserts()
+        imprint = self._maybe(0.7, "© ") + self._sentence(1, 30) + self._maybe(0.3, f" | {self._link(1, 2)}")
+        if middle and self._odds(0.3 if self.style == "bare" else 0.05):
             body += f"<table><tr>{''.join(f'<td>{column}' for column in columns)}<tr><td>{imprint}</table>"
         else:
-            footer = self._zone("footer", self._maybe(0.5, self._links()) + self._leaf(imprint))
-            body += "".join(columns) + self._inserts() + footer
-        if self._chance.random() < 0.4:
-            body = f"<div>{body}</div>"
-        title = headline if self._chance.random() < 0.7 else self._words(1, 6)
-        return f"<html><head><title>{title}</title></head><body>{body}</body></html>", "\n\n".join(self._main)
-
-    def _article(self, headline: str) -> str:
-        parts = []
-        if self._chance.random() < 0.9:
-            level = self._chance.choices(["h1", "h2"], [6, 1])[0]
-            heading = self._kept(level, headline)
-            boxed = level == "h1" and self._style != "bare" and self._chance.random() < 0.25
-            parts.append(self._zone("header", heading + self._leaf(self._words(2, 6))) if boxed else heading)
-        paragraph = self._chance.choices(["p", "div"], [9, 1])[0]
-        body = []
-        for _ in range(self._chance.choice([1, 1, 2, 3, 5, 8, 12])):
-            body.append(self._passage(paragraph))
-            insert = self._insert() if self._style != "bare" and self._chance.random() < 0.9 else self._links()
-            body.append(self._maybe(0.15, insert))
-        wrapper = self._chance.choices(["{}", "<div>{}</div>", "<section>{}</section>"], [4, 1, 1])[0]
-        parts.append(wrapper.format("".join(body)))
-        if self._style != "bare":
-            parts.append(self._maybe(0.15, self._zone("footer", self._leaf(self._sentence(2, 20)))))
-            parts.append(self._maybe(0.2, self._comments()))
-        if self._style == "classes" and self._chance.random() < 0.2:
-            return f"<div>{''.join(parts)}</div>"
-        return self._zone(CONTENT, "".join(parts), self._chance.choice(["article", "article", "main"]))
-
-    def _passage(self, paragraph: str) -> str:
-        (kind,) = self._chance.choices([*_PASSAGE_ODDS], [*_PASSAGE_ODDS.values()])
-        several = range(self._chance.randint(2, 4))
-        if kind == "heading":
-            return self._kept(self._chance.choice(["h2", "h3", "h4"]), self._words(1, 8)) + self._passage(paragraph)
-        if kind == "list":
-            tag, longest = self._chance.choice(["ul", "ol"]), self._chance.choice([2, 20])
-            return f"<{tag}>{''.join(self._kept('li', self._sentence(1, longest)) for _ in several)}</{tag}>"
-        if kind == "terms":
-            return f"<dl>{self._kept('dt', self._words(1, 3))}{self._kept('dd', self._sentence(2, 30))}</dl>"
-        if kind == "quote":
-            quoted = self._kept(self._chance.choice(["blockquote", "pre", "p"]), self._sentence(2, 50))
-            return f"<blockquote>{quoted}</blockquote>" if quoted.startswith("<p>") else quoted
-        if kind == "table":
-            rows = ["".join(self._kept(cell, self._words(1, 4)) for _ in several) for cell in ("th", "td", "td")]
-            return f"<table>{''.join(f'<tr>{row}</tr>' for row in rows)}</table>"
-        if kind == "figure":
-            return f"<figure><img>{self._kept('figcaption', self._sentence(2, 15))}</figure>"
-        return self._kept(paragraph, self._sentence(1, 8) if self._chance.random() < 0.2 else self._sentence(8, 150))
+            footer = self.zone("footer", self._maybe(0.5, self.links()) + self._leaf(imprint))
+            body += "".join(columns) + self._inserts() + self._maybe(0.9, footer)
+        if middle and self._odds(0.4):
+            body = f"<form>{body}</form>" if self._odds(0.15) else self.wrapped(body, "div")
+        title = self._any(headline, headline, f"{headline} | {site}", f"{site}: {headline}", site, "")
+        return f"<html><head><title>{title}</title></head><body>{body}</body></html>", "\n\n".join(article.blocks)
 
-    def _kept(self, tag: str, text: str) -> str:
-        """A block of the main text, some of it perhaps a link."""
-        self._main.append(text)
-        words = text.split()
-        if self._chance.random() < 0.2 and (tag == "p" or len(words) > 6):
-            linked = self._chance.randint(1, 3)
-            words[:linked] = [f"<a href='/'>{' '.join(words[:linked])}</a>"]
-        return f"<{tag}>{' '.join(words)}</{tag}>"
+    def zone(self, zone: str, inner: str, tag: str = "div") -> str:
+        if self.style == "tags" and zone in _SEMANTIC_TAGS:
+            return _element(_SEMANTIC_TAGS[zone], "", inner)
+        if self.style == "bare":
+            return _element("div", "", inner)
+        if self.style == "foreign" or self._odds(self.nameless_odds):
+            name = self._any(self._strange_word(), self._strange_word(), self._any(*_LAYOUT_WORDS))
+        else:
+            name = self._true_name(zone)
+        return _element(tag, f"{self._any('class', 'class', 'class', 'id')}='{name}'", inner)
 
-    def _comments(self) -> str:
-        def comment() -> str:
-            author = self._maybe(0.7, self._leaf(self._chance.choice([self._link(1, 2), self._words(1, 4)])))
-            tag = self._chance.choice(["div", "li", "article"]) if self._style == "tags" else "div"
-            return f"<{tag}>{author}{self._leaf(self._sentence(3, 100))}</{tag}>"
+    def wrapped(self, inner: str, tag: str) -> str:
+        """An element around the article or a part of it."""
+        word = self._any(*_FURNITURE_WORDS)
+        misleading = self._maybe(0.3, self._any(f"{self._any(*_QUALIFIERS)}-{word}", f"{word}-{self._strange_word()}"))
+        names = f"{self._any(self._true_name('content'), self._any(*_LAYOUT_WORDS), '')} {misleading}"
+        names = {"bare": "", "foreign": self._any(self._strange_word(), "")}.get(self.style, names)
+        semantic = self.style == "tags" or self.style != "bare" and self._odds(0.3)
+        return _element(tag if semantic else "div", f"class='{names}'", inner)
 
-        thread = "".join(comment() for _ in range(self._chance.randint(1, 5)))
-        return self._zone("comments", self._heading() + thread + self._maybe(0.3, self._form()))
+    def comments(self) -> str:
+        tag, leaf = self._any("div", "div", "li", "article"), self._any("p", "p", "div")
+        name = {"bare": "", "foreign": self._any("", self._strange_word())}.get(self.style, self._any("", "comment"))
+        signed, boxed = self._odds(0.6), self._odds(0.75)
 
-    def _sidebar(self) -> str:
-        blurb = self._leaf(self._sentence(4, 70))
-        contents = self._chance.choice([blurb, self._links(8), blurb + self._links(8)])
-        return self._zone("sidebar", self._heading() + contents)
+        def comment() -> str:
+            author = self._leaf(self._any(self._link(1, 2), self._words(1, 4)), leaf) * signed
+            text = "".join(self._leaf(self._sentence(3, 100), leaf) for _ in range(self._chance.choice([1, 1, 1, 2])))
+            return _element(tag, f"class='{name}'", author + text) if boxed else text
 
-    def _inserts(self) -> str:
-        return "".join(self._insert() for _ in range(self._chance.randint(0, 2)))
+        thread = "".join(comment() for _ in range(self._chance.randint(1, 5)))
+        thread = f"<ol>{thread}</ol>" if boxed and tag == "li" else thread
+        inner = self._heading() + thread + self._maybe(0.3, self._form())
+        return self.zone("comments", inner, self._any("div", "div", "section"))
 
-    def _insert(self) -> str:
-        zone = self._chance.choice(["advert", "advert", "notice", "sharing", "sidebar", "menu", "form"])
+    def insert(self) -> str:
+        zone = self._any("advert", "advert", "advert", "notice", "sharing", "sidebar", "menu", "form")
         if zone in ("advert", "notice"):
-            message = self._sentence(1, 50) + self._maybe(0.3, " " + self._link(1, 3))
-            return self._zone(zone, self._chance.choice([message, self._leaf(message)]))
+            message = self._sentence(1, self._chance.choice([12, 50])) + self._maybe(0.3, " " + self._link(1, 3))
+            message += self._maybe(0.3, "<button>OK</button>") if zone == "notice" else ""
+            tag = self._any("div", "div", "div", "p", "section") if zone == "advert" else "div"
+            return self.zone(zone, message if tag == "p" else self._any(message, self._leaf(message)), tag)
         if zone == "sharing":
-            return self._zone(zone, self._maybe(0.3, self._leaf(self._words(1, 4))) + self._links())
+            buttons = self._any(self.links(), self._words(1, 6))
+            return self.zone(zone, self._maybe(0.3, self._leaf(self._words(1, 4))) + buttons)
         return {"sidebar": self._sidebar, "menu": self._menu, "form": self._form}[zone]()
 
+    def links(self, most_words: int = 2) -> str:
+        links = [self._link(1, most_words) for _ in range(self._chance.randint(2, 6))]
+        listed = f"<ul>{''.join(f'<li>{link}</li>' for link in links)}</ul>"
+        return self._any(listed, listed, f"<div>{' | '.join(links)}</div>")
+
+    def _inserts(self) -> str:
+        return "".join(self.insert() for _ in range(self._chance.randint(0, 2)))
+
+    def _sidebar(self) -> str:
+        blurb = "".join(self._leaf(self._sentence(4, 70)) for _ in range(self._chance.choice([1, 1, 2])))
+        tag, level = self._any("article", "div"), self._any("h2", "h3")
+        stories = (self._leaf(self._link(2, 9), level) + self._leaf(self._sentence(8, 70), "p") for _ in range(2))
+        teasers = "".join(_element(tag, "", story) for story in stories)
+        return self.zone("sidebar", self._heading() + self._any(blurb, self.links(8), blurb + self.links(8), teasers))
+
     def _form(self) -> str:
-        return f"<form>{self._maybe(0.6, self._leaf(self._sentence(2, 30)))}<label>{self._words(1, 4)}</label></form>"
+        inner = f"{self._maybe(0.6, self._leaf(self._sentence(2, 30)))}<label>{self._words(1, 4)}</label><input>"
+        return self.zone("form", inner) if self._odds(0.4) else f"<form>{inner}</form>"
 
     def _menu(self) -> str:
-        return self._zone("menu", self._links())
+        return self.zone("menu", self.links())
 
-    def _links(self, most_words: int = 2) -> str:
-        links = [self._link(1, most_words) for _ in range(self._chance.randint(2, 6))]
-        listed = f"<ul>{''.join(f'<li>{link}</li>' for link in links)}</ul>"
-        return self._chance.choice([listed, listed, f"<div>{' | '.join(links)}</div>"])
+    def _heading(self) -> str:
+        return self._maybe(0.6, self._leaf(self._words(1, 4), "h2", "h3", "h4"))
 
-    def _zone(self, zone: str, inner: str, tag: str | None = None) -> str:
-        tag = tag or _SEMANTIC_TAGS.get(zone)
-        if self._style == "tags" and tag not in (None, "div"):
-            return f"<{tag}>{inner}</{tag}>"
-        nameless = self._style == "bare" or self._chance.random() < self._nameless_odds
-        name = "box" if nameless else self._chance.choice(ZONE_WORDS[zone].split())
-        return f"<div class='{name}'>{inner}</div>"
 
-    def _heading(self) -> str:
-        return self._maybe(0.6, self._leaf(self._words(1, 4), ["h2", "h3", "h4"]))
+class _Article(_Filler):
+    """An article with furniture in and between its paragraphs. ``blocks`` collects its main text."""
 
-    def _leaf(self, inner: str, tags: list[str] | None = None) -> str:
-        tag = self._chance.choice(tags or ["p", "div"])
-        return f"<{tag}>{inner}</{tag}>"
+    def __init__(self, chance: random.Random, site: _Site) -> None:
+        super().__init__(chance)
+        self.blocks, self.has_headline = [], False
+        self._site, self._names_zones = site, site.style in ("tags", "classes")
+        (self._paragraph,) = chance.choices(["p", "div", "boxed", "loose"], [34, 3, 3, 2])
+        self._box_name = self._maybe(0.7, f"class='{self._any(self._strange_word(), self._any(*_LAYOUT_WORDS))}'")
 
-    def _link(self, fewest: int, most: int) -> str:
-        return f"<a href='/'>{self._words(fewest, most)}</a>"
+    def html(self, headline: str) -> str:
+        site, parts = self._site, []
+        self.has_headline = self._odds(0.9)
+        if self.has_headline:
+            heading = self._kept(self._any("h1", "h1", "h1", "h2"), headline)
+            if self._names_zones and self._odds(0.25):
+                marking = ("header", "") if site.style == "tags" else ("div", f"class={self._any('', 'entry-')}header")
+                heading = _element(*marking, heading + self._maybe(0.7, self._leaf(self._words(2, 6))))
+            elif self._odds(0.1 if self._names_zones else 0.3):
+                heading = site.wrapped(heading + (self._text() if self._odds(0.5) else ""), "div")
+            parts.append(heading)
+        # An article has some running text, and one without a headline opens with it.
+        body = "" if self.has_headline and self._odds(0.3) else self._text(20)
+        n_passages = self._chance.choice([0, 1, 2, 3, 5, 8, 11]) + (not body)
+        body += self._sections() if self._odds(0.3) else self._passages(n_passages)
+        parts.append(site.wrapped(body, self._any("div", "section")) if self._odds(0.35) else body)
+        if self._names_zones:
+            parts.append(self._maybe(0.15, site.zone("footer", self._leaf(self._sentence(2, 20)))))
+            parts.append(self._maybe(0.25, site.comments()))
+        if self.has_headline and self._names_zones and self._odds(0.08):
+            return "".join(parts)
+        # Even a site that names its zones has some outside the article whose names say nothing.
+        site.nameless_odds = 0.25
+        return site.wrapped("".join(parts), self._any("article", "article", "main"))
 
-    def _sentence(self, fewest: int, most: int) -> str:
-        return self._words(fewest, most) + self._maybe(0.8 if most > 8 else 0.4, ".")
+    def _sections(self) -> str:
+        tag, level = self._any("section", "section", "div"), self._any("h2", "h2", "h3")
+        namings = ["class=chapter id='{}'", "class=section id='{}'", ""]
+        namings += ["id='{}'", "id='{}'", "class='{}'"] * (tag == "section")
+        naming = "" if self._site.style == "bare" else self._any(*namings)
+        sections = [self._passages(self._chance.choice([0, 1, 2, 3]))]
+        for _ in range(self._chance.randint(1, 4)):
+            inner = self._kept(level, self._words(1, 5)) + self._passages(self._chance.randint(1, 3))
+            sections.append(_element(tag, naming.format(self._topic()), inner))
+        return "".join(sections) + self._passages(self._chance.choice([0, 0, 1]))
 
-    def _words(self, fewest: int, most: int) -> str:
-        return self._chance.randbytes(3 * self._chance.randint(fewest, most)).hex(" ", 3)
+    def _passages(self, count: int) -> str:
+        inserts = self._site.insert if self._names_zones else self._site.links
+        return "".join(self._passage() + self._maybe(0.15, inserts()) for _ in range(count))
 
-    def _maybe(self, probability: float, html: str) -> str:
-        return html if self._chance.random() < probability else ""
+    def _passage(self) -> str:
+        (kind,) = self._chance.choices([*_PASSAGE_ODDS], [*_PASSAGE_ODDS.values()])
+        several = range(self._chance.randint(2, 4))
+        if kind == "heading":
+            return self._kept(self._any("h2", "h3", "h4"), self._words(1, 8)) + self._passage()
+        if kind == "list":
+            longest = self._chance.choice([2, 20])
+            items = "".join(self._kept("li", self._sentence(1, longest)) for _ in several)
+            return _element(self._any("ul", "ol"), self._own_name(0.3), items)
+        if kind == "terms":
+            return f"<dl>{self._kept('dt', self._words(1, 3))}{self._kept('dd', self._sentence(2, 30))}</dl>"
+        if kind == "quote":
+            quoted = self._kept(tag := self._any("blockquote", "pre", "p"), self._sentence(2, 50))
+            return f"<blockquote>{quoted}</blockquote>" if tag == "p" else quoted
+        if kind == "table":
+            rows = ["".join(self._kept(cell, self._words(1, 4)) for _ in several) for cell in ("th", "td", "td")]
+            return _element("table", self._own_name(0.3), "".join(f"<tr>{row}</tr>" for row in rows))
+        if kind == "figure":
+            return _element("figure", self._own_name(0.3), f"<img>{self._kept('figcaption', self._sentence(2, 15))}")
+        if kind == "inset":
+            name = self._any(self._strange_word(), self._true_name("content"), self._any(*_LAYOUT_WORDS), "")
+            return _element("div", f"class='{name}'", "".join(self._text() for _ in several[1:]))
+        return self._text()
+
+    def _text(self, fewest_words: int = 1) -> str:
+        text = self._sentence(fewest_words, fewest_words + self._chance.choice([7, 30, 30, 150, 150]))
+        if self._paragraph == "boxed":
+            return _element("div", self._box_name, self._kept("p", text))
+        if self._paragraph == "loose":
+            self.blocks.append(text)
+            return f"<hr>{text}<hr>"
+        return self._kept(self._paragraph, text)
+
+    def _kept(self, tag: str, text: str) -> str:
+        """A block of the main text, perhaps with a link, a marked term or an advert among its words."""
+        self.blocks.append(text)
+        words = text.split()
+        if self._odds(0.2) and (tag == "p" or len(words) > 6):
+            linked = self._chance.randint(1, 3)
+            words[:linked] = [_element("a", f"href='/' {self._own_name(0.2)}", " ".join(words[:linked]))]
+        if self._odds(0.08):
+            marked = self._chance.randrange(len(words))
+            words[marked] = _element(self._any("span", "em"), self._own_name(1), words[marked])
+        if self._names_zones and tag in ("p", "div", "li") and self._odds(0.06):
+            advert = self._any(self._sentence(1, 25), self._sentence(1, 6), self._link(1, 6))
+            names = f"class='{self._true_name('advert')}'"
+            words.insert(self._chance.randint(0, len(words)), _element("span", names, advert))
+        return _element(tag, self._own_name(0.3 if tag in ("h2", "h3") else 0.06), " ".join(words))
+
+    def _own_name(self, probability: float) -> str:
+        named = f"{self._any('class', 'id')}='{self._topic()}'"
+        return "" if self._site.style == "bare" else self._maybe(probability, named)
+
+
+def _element(tag: str, attributes: str, inner: str) -> str:
+    return f"<{tag} {attributes}>{inner}</{tag}>"

@@ -1,9 +1,8 @@
-"""Leaf blocks, the conditional random field, and main texts of made-up pages in layouts that it was not trained on."""
+"""Leaf blocks, and main texts of made-up pages in layouts that the extractor was not trained on."""
 
 from __future__ import annotations
 
 from collections import Counter
-from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +11,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from careledger.llm.chain_crf import Chain, ChainCRF
+from careledger.llm.element_names import Hint
 from careledger.llm.extraction import ExtractorTraining, MainTextExtractor, labels_from_markup, labels_from_text
 from careledger.llm.html_blocks import Page
+from careledger.llm.page_features import describe
 from careledger.llm.page_layouts import layout_pages
 from tests.llm.corpora import prose, rows_of
 
@@ -61,6 +61,78 @@ PAGES = {
     "no markup": (ONE, [ONE]),
     "one short article": ("<article><p>Hi</p></article>", ["Hi"]),
     "only furniture": (f"<nav>{LINKS}</nav><aside><p>{CHATTER}</aside><footer>{CHATTER}</footer>", []),
+    "post filed under a word for furniture": (
+        f"""<h1>The Post</h1><nav>{LINKS}</nav><article class="post category-social"><h2>Friends</h2><p>{ONE}<p>{TWO}
+        </article><footer>© The Post</footer>""",
+        ["Friends", ONE, TWO],
+    ),
+    "the same in plain boxes": (
+        f"""<title>Friends - The Post</title><div id=kopf><h1>The Post</h1>{LINKS}</div>
+        <div class="beitrag advertising-history"><h2>Friends</h2><p>{ONE}<p>{TWO}</div><div id=fuss>© The Post</div>""",
+        ["Friends", ONE, TWO],
+    ),
+    "adverts and terms within paragraphs": (
+        f"""<article><h1>Harvest</h1><p>{ONE} <span class="ad">Buy boats now!</span> {TWO}</p>
+        <p>The <em class="latin">zea</em> <span class="social-class">mays</span>, {THREE}<small class=sponsored> Hats
+        on sale</small></p></article>""",
+        ["Harvest", f"{ONE} {TWO}", f"The zea mays, {THREE}"],
+    ),
+    "prose with misleading names": (
+        f"""<nav>{LINKS}</nav><main><h1>Lunch</h1><p>{ONE}</p><h2 id="cookie-recipes">Biscuits</h2>
+        <p class="side-note">{TWO}</p><ul class="tasting-menu"><li>Soup<li>Fish</ul>
+        <table class="share-prices"><tr><td>Flour<td>3</table><p class="ad">Buy boats now.</p><p>{THREE}</p></main>""",
+        ["Lunch", ONE, "Biscuits", TWO, "Soup", "Fish", "Flour", "3", THREE],
+    ),
+    "headline and body in boxes of their own": (
+        f"""<div class=haut>{LINKS}</div><div><div class=chapeau><h1>Harvest</h1><p>{TWO}</p></div>
+        <div class=corps><div class=bloc><p>{ONE}</p></div><div class=bloc><p>{THREE}</p></div></div></div>
+        <div class=colonne><h3>Sur nous</h3><p>{CHATTER}</p></div>""",
+        ["Harvest", TWO, ONE, THREE],
+    ),
+    "comments within the article": (
+        f"""<article><h1>Harvest</h1><p>{ONE}<p>{TWO}<section id="discussion"><h2>Readers</h2>
+        <div><p><a href=/ana>Ana</a></p><p>{CHATTER}</p></div><div><p><a href=/rui>Rui</a></p><p>{THREE}</p></div>
+        </section><div class="comments"><h3>More</h3><p>{CHATTER}</p></div></article>""",
+        ["Harvest", ONE, TWO],
+    ),
+    "named inserts between paragraphs": (
+        f"""<article><h1>Harvest</h1><p>{ONE}</p><div class="cookie-banner"><p>We use cookies. {TWO}</p></div><p>{TWO}</p>
+        <div class="related"><h3>Read more</h3><p>{CHATTER}</p></div><div class="newsletter"><p>Get our letter.</p></div>
+        <p>{THREE}</p><div class="social">Share this story</div></article>""",
+        ["Harvest", ONE, TWO, THREE],
+    ),
+    "manual": (
+        f"""<title>Installing</title><div class="sphinxsidebar"><h3>Contents</h3>{LINKS}</div><div role="main">
+        <div class="section" id="installing"><h1>Installing</h1><p>{TWO}</p><div class="section" id="search-paths">
+        <h2>Paths</h2><p>{ONE}</p><div class="highlight"><pre><span class="k">make</span> <span class="n">all</span></pre>
+        </div></div><div class="section" id="menu"><h2>The menu</h2><p>{THREE}</p></div></div></div>
+        <div class="footer">© Us</div>""",
+        ["Installing", TWO, "Paths", ONE, "make all", "The menu", THREE],
+    ),
+    "teasers before the story": (
+        f"""<title>Harvest</title><div><article><h2><a href=/1>Rain</a></h2><p>{CHATTER}</article>
+        <article><h2><a href=/2>Sun</a></h2><p>{THREE}</article></div><article><h1>Harvest</h1><p>{ONE}<p>{TWO}</article>""",
+        ["Harvest", ONE, TWO],
+    ),
+    "text broken by line breaks": (
+        f"""<div id=top>{LINKS}</div><div id=story><h1>Harvest</h1>{ONE}<br><br>{TWO}<div class=ads>Buy boats.</div>{THREE}
+        </div><div id=bottom>© Farm</div>""",
+        ["Harvest", f"{ONE} {TWO}", THREE],
+    ),
+    "flat page": (
+        f"""{LINKS}<h1>Harvest</h1><p>{ONE}</p><div class="ad">Buy boats.</div><h2>Later</h2><p>{TWO}</p>
+        <div id="comments"><p>{CHATTER}</p><p>{THREE}</p></div><footer>© Farm</footer>""",
+        ["Harvest", ONE, "Later", TWO],
+    ),
+    "boxed remark": (
+        f"""<main><h1>Harvest</h1><p>{ONE}</p><div class="callout"><p>{TWO}</p></div><p>{THREE}</p></main>""",
+        ["Harvest", ONE, TWO, THREE],
+    ),
+}
+THREADS = {
+    "flat": f"<p>{CHATTER}</p><p>{THREE}</p>",
+    "single": f"<h3>Leser</h3><p>{CHATTER}</p>",
+    "boxed": f"<h2>Leser</h2><div><b>Ana</b><p>{CHATTER}</p></div><div><b>Rui</b><p>{THREE}</p><p>{CHATTER}</p></div>",
 }
 
 
@@ -93,38 +165,45 @@ def test_any_tag_soup_can_be_read(extractor, parts):
     assert text == text.strip()
 
 
-def test_viterbi_finds_the_best_of_all_labellings():
-    draw = np.random.default_rng(0)
-    field = ChainCRF(dict(zip("abcd", range(4))), draw.normal(size=(4, 2)), draw.normal(size=(2, 2, 2)))
-    chains = [Chain(draw.choice([*"abcd"], (size, 2)), draw.integers(0, 2, size)) for size in [*range(9)] * 3]
+@pytest.mark.parametrize("layout", PAGES)
+def test_main_text_of_a_page(extractor, layout):
+    html, blocks = PAGES[layout]
+    assert extractor.main_texts([html]) == ["\n\n".join(blocks)]
 
-    def score(chain: Chain, labels: tuple) -> float:
-        named = [(name, label) for names, label in zip(chain.features, labels) for name in names]
-        items = sum(field.weights[field.numbers[name], label] for name, label in named)
-        return items + sum(field.transitions[edge][pair] for edge, pair in zip(chain.edges[1:], pairwise(labels)))
 
-    for chain, labels in zip(chains, field.decode(chains), strict=True):
-        best = max(score(chain, other) for other in product((0, 1), repeat=len(labels)))
-        assert score(chain, tuple(labels)) == pytest.approx(best)
+@pytest.mark.parametrize("others", ["", f"<section id=methods><h2>Methods</h2><p>{THREE}</p></section>"], ids=["0", "1"])
+@pytest.mark.parametrize("name", ["results", "discussion", "related-work", "side-effects", "search-strategy", "consent"])
+def test_a_section_stays_whatever_it_is_about(extractor, name, others):
+    section = f'<section id="{name}"><h2>Findings</h2><p>{TWO}</p></section>'
+    html = f"<nav>{LINKS}</nav><article><h1>A trial</h1><p>{ONE}</p>{others}{section}</article><footer>© Us</footer>"
+    blocks = ["A trial", ONE, *(["Methods", THREE] if others else []), "Findings", TWO]
+    assert extractor.main_texts([html]) == ["\n\n".join(blocks)]
 
 
-def test_training_carries_a_label_along_the_chain():
-    def chain(first: str, length: int) -> Chain:
-        return Chain([[first], *[["plain"]] * (length - 1)], [0] * length)
+@pytest.mark.parametrize("thread", THREADS)
+@pytest.mark.parametrize("name", ["kommentare", "comentarios", "отзывы"])
+def test_comments_go_under_names_that_were_never_seen(extractor, name, thread):
+    assert extractor.names.hint("div", (name,)) == Hint.UNKNOWN
+    article = f"<div><h1>Ernte</h1><p>{ONE}</p><p>{TWO}</p></div>"
+    html = f'<div>{LINKS}</div>{article}<div class="{name}">{THREADS[thread]}</div>'
+    assert extractor.main_texts([html]) == ["\n\n".join(["Ernte", ONE, TWO])]
 
-    field = ChainCRF.fit([chain("on", 4), chain("off", 4)] * 20, [[1] * 4, [0] * 4] * 20)
-    assert [labels.tolist() for labels in field.decode([chain("on", 7), chain("off", 7)])] == [[1] * 7, [0] * 7]
 
+def test_a_new_name_is_learned_from_pages_labelled_by_hand(spark):
+    def page(seed: object, name: str) -> tuple[str, list[str]]:
+        texts = [f"{prose((seed, number), 30)}." for number in range(3)]
+        html = f"<article><p>{texts[0]}<p class={name}>{texts[1]}<p>{texts[2]}</article>"
+        return html, "\n\n".join(texts[::2] if name == "werbung" else texts)
 
-@pytest.mark.parametrize("layout", PAGES)
-def test_main_text_of_a_page(extractor, layout):
-    html, blocks = PAGES[layout]
-    assert extractor.main_texts([html]) == ["\n\n".join(blocks)]
+    known = [page((seed, name), name) for seed in range(10) for name in ("werbung", "absatz")]
+    extractor = ExtractorTraining(layout_pages=0).fit(labelled=spark.createDataFrame(known, "html string, text string"))
+    htmls, texts = zip(page("new", "werbung"), page("new", "absatz"))
+    assert extractor.main_texts(htmls) == list(texts)
 
 
 def test_blocks_of_held_out_layouts_are_labelled_rightly(extractor):
     pages = [(Page(html), text) for html, text in layout_pages(200, seed=1)]
-    found = np.concatenate(extractor.field.decode([Chain(page.features(), page.siblings()) for page, _ in pages]))
+    found = np.concatenate(extractor.field.decode([describe(page, extractor.names) for page, _ in pages]))
     assert np.mean(found == np.concatenate([labels_from_text(*page) for page in pages])) > 0.98
 
 
