@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.typing import ArrayLike, DTypeLike
 
 
@@ -41,6 +42,11 @@ def opens_run(values: np.ndarray) -> np.ndarray:
     return opens
 
 
+def run_starts(column: pa.Array) -> np.ndarray:
+    """Where each run of equal values begins, in a column that has some values and no nulls."""
+    return np.append(0, pc.indices_nonzero(pc.not_equal(column[1:], column[:-1])).to_numpy().astype(np.int64) + 1)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A bijection on 64-bit words after which every bit depends on every other: the SplitMix64 finaliser."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

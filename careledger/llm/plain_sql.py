@@ -1,4 +1,4 @@
-"""Plain SQL for DuckDB that states the two deduplication results by their definitions, without any hashing."""
+"""Plain SQL for DuckDB that states results by their definitions, without the operators' indexes and short cuts."""
 
 from careledger.llm.tables import WORD
 
@@ -51,3 +51,91 @@ SELECT doc_id, n_shingles, min(reached) AS component_id, doc_id = min(reached) A
 FROM sizes JOIN reachable USING (doc_id)
 GROUP BY doc_id, n_shingles
 """
+
+LETTER_RUNS_SQL = """
+SELECT doc_id, unnest(regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[a-zÀ-ÿ]+'
+)) AS word
+FROM documents
+"""
+
+# Reads a table ``occurrences``. Near words match one pattern, in which a star stands for one letter or none.
+VARIANTS_OF_OCCURRENCES_SQL = """
+WITH RECURSIVE words AS (
+    SELECT word, count(*) AS n FROM occurrences WHERE length(word) >= 5 GROUP BY word HAVING n >= 3
+), patterns AS (
+    SELECT word, n, unnest(
+        [word[:i] || '*' || word[i + 1:] FOR i IN range(length(word) + 1)]
+        || [word[:i] || '*' || word[i + 2:] FOR i IN range(length(word))]
+    ) AS pattern
+    FROM words
+), near AS (
+    SELECT word, count(*) AS n_near, first(other ORDER BY other_n DESC, other) AS best, max(other_n) AS best_n
+    FROM (
+        SELECT DISTINCT a.word, b.word AS other, b.n AS other_n
+        FROM patterns a JOIN patterns b USING (pattern) WHERE a.word <> b.word
+    )
+    GROUP BY word
+), forms AS (
+    SELECT word, n, coalesce(n_near, 0) AS n_near,
+           if(best_n >= 2 * n, best, NULL) AS form, if(best_n >= 2 * n, best_n, NULL) AS form_n
+    FROM words LEFT JOIN near USING (word)
+), roots AS (
+    SELECT word, word AS root FROM forms WHERE form IS NULL
+    UNION ALL SELECT forms.word, root FROM forms JOIN roots ON forms.form = roots.word
+)
+SELECT word, form, root, n, n_near, form_n FROM forms JOIN roots USING (word)
+"""
+
+SPELLING_VARIANTS_SQL = f"WITH occurrences AS ({LETTER_RUNS_SQL}) FROM ({VARIANTS_OF_OCCURRENCES_SQL})"
+
+LEAF_SQL = "sha256({})".format(
+    " || ".join(
+        f"coalesce(strlen({name}::VARCHAR) || ':' || {name}, '-')"
+        for name in ("doc_id", "source", "lang", "n_chars", "text")
+    )
+)
+
+# Reads a table ``bottom`` of ``tree``, ``place`` and ``digest``, and hashes each tree level by level.
+_WITNESSES_SQL = """
+WITH RECURSIVE levels AS (
+    SELECT tree, 0 AS level, place, digest, count(*) OVER (PARTITION BY tree) AS width FROM bottom
+    UNION ALL
+    SELECT tree, level + 1, place // 8, sha256(string_agg(digest, '' ORDER BY place)), (width + 7) // 8
+    FROM levels WHERE width > 1 GROUP BY tree, level, place // 8, width
+), steps AS (
+    SELECT tree, level, place, {
+        'left': coalesce(string_agg(digest, '') OVER (run ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING), ''),
+        'right': coalesce(string_agg(digest, '') OVER (run ROWS BETWEEN 1 FOLLOWING AND 7 FOLLOWING), '')
+    } AS step
+    FROM levels WHERE width > 1 WINDOW run AS (PARTITION BY tree, level, place // 8 ORDER BY place)
+), paths AS (
+    SELECT bottom.tree, bottom.place AS own, unnest(range(level)) AS level
+    FROM bottom JOIN levels USING (tree) WHERE width = 1
+), witnesses AS (
+    SELECT paths.tree, own AS place, list(step ORDER BY paths.level) AS witness
+    FROM paths JOIN steps
+      ON steps.tree = paths.tree AND steps.level = paths.level AND steps.place = own >> (3 * paths.level)
+    GROUP BY ALL
+)
+SELECT bottom.*, top, coalesce(witness, []) AS witness
+FROM bottom JOIN (SELECT tree, digest AS top FROM levels WHERE width = 1) USING (tree)
+LEFT JOIN witnesses USING (tree, place)
+"""
+
+MERKLE_WITNESSES_SQL = f"""
+WITH lower AS (
+    WITH bottom AS (
+        SELECT dense_rank() OVER (ORDER BY lang NULLS FIRST) - 1 AS tree, doc_id, {LEAF_SQL} AS digest,
+               row_number() OVER (PARTITION BY lang ORDER BY doc_id NULLS FIRST, digest) - 1 AS place
+        FROM documents
+    ) FROM ({_WITNESSES_SQL})
+), upper AS (
+    WITH bottom AS (SELECT DISTINCT 0 AS tree, lower.tree AS place, top AS digest FROM lower) FROM ({_WITNESSES_SQL})
+)
+SELECT doc_id, lower.digest AS leaf, lower.top AS subroot, upper.top AS root, lower.witness || upper.witness AS steps,
+       sha256(coalesce(array_to_string([step.left || step.right FOR step IN steps], ''), '')) AS proof_sha256
+FROM lower JOIN upper ON upper.place = lower.tree
+"""
+
+MERKLE_PROOFS_SQL = f"SELECT * EXCLUDE (steps) FROM ({MERKLE_WITNESSES_SQL})"

@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from careledger.llm.extraction import ExtractorTraining
 from careledger.llm.language import LanguageTraining
+from careledger.llm.line_quality import QualityTraining
+from careledger.llm.manifest import Manifest, proof_digest
 from careledger.llm.mixing import Mixture, repeating_weights
 from careledger.llm.near_duplicates import NearDuplicates
 from careledger.llm.neighbours import VectorIndex
 from careledger.llm.packing import pack_documents
 from careledger.llm.quality import QualityRules
+from careledger.llm.spelling import SpellingVariants
 from careledger.llm.substrings import remove_repeated_passages
 from careledger.llm.tables import SPACES, read_table, text_or_empty
 from careledger.llm.token_store import TokenStore
@@ -108,6 +111,36 @@ def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
     return verdicts.drop("n_lines", "n_capitals").withColumn("distance", F.round("distance", 4))
 
 
+def quality_scores(spark: SparkSession, source: str, threshold: float = 0.7) -> DataFrame:
+    """Per document, its learned quality score and verdict. A quarter is held out: the model never sees their labels."""
+    docs, held_out = read_table(spark, source, "documents"), _in_fold(2, of=4)
+    model = QualityTraining().fit(docs, read_table(spark, source, "labels").where(~held_out))
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def write_manifest(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Write the Merkle manifest of all documents, and report each one's leaf, roots and the hash of its proof."""
+    folder = output or new_scratch_folder(spark, "manifest")
+    return proof_report(Manifest.write(read_table(spark, source, "documents"), folder).proofs())
+
+
+def verify_manifest(spark: SparkSession, source: str, manifest: str = "manifest") -> DataFrame:
+    """Per document of a ``manifest``, whether the folder's copy of it still leads to the root."""
+    return proof_report(Manifest.open(spark, manifest).verify(read_table(spark, source, "documents")))
+
+
+def proof_report(proofs: DataFrame) -> DataFrame:
+    """Proofs by ``doc_id``, with ``proof_sha256`` in place of their witness."""
+    digested = proofs.withColumn("witness", proof_digest(F.col("witness")))
+    return digested.withColumnRenamed("witness", "proof_sha256").drop("group", "position")
+
+
+def spelling_variants(spark: SparkSession, source: str) -> DataFrame:
+    """Per word of the corpus, its more frequent spelling one edit away, and the root that such spellings lead to."""
+    return SpellingVariants().group_documents(read_table(spark, source, "documents"))
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves this remainder. A row without an id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from careledger.llm.tables import uniform_draw
+from careledger.llm.tables import id_and_text, uniform_draw
 from careledger.llm.tasks import Batches, slices
+from careledger.operators.lookups import Lookup
 from careledger.operators.sequences import earlier_rows
+from careledger.sources.scratch import materialize
 
 MAX_LABELS = 10_000
 
@@ -58,6 +60,20 @@ class LabelledSample:
         sample = sample.take(np.random.default_rng(seed).permutation(len(sample)))
         return cls(sample["text"].combine_chunks(), sample["class"].to_numpy(), labels, populations)
 
+    @classmethod
+    def of_flag(
+        cls, docs: DataFrame, labels: DataFrame, flag: str, max_rows: int, max_bytes: int, seed: int
+    ) -> LabelledSample:
+        """Documents labelled by whether column ``flag`` is other than 0, in a table of ``labels`` by ``doc_id``."""
+        label = (F.col(flag).cast("long") != 0).alias("label")
+        labels = labels.select(F.col("doc_id").cast("long"), label).dropna().distinct()
+        counts = dict(labels.groupBy("label").count().collect())
+        # The labels are thinned out first, so that no text has to be shuffled to meet them.
+        population = F.when(F.col("label"), counts.get(True, 0)).otherwise(counts.get(False, 0))
+        chosen = Lookup.of(labels.where(uniform_draw(seed, "doc_id") * population < max_rows), ["doc_id"])
+        sample = cls.draw(materialize(chosen.join_to_few(id_and_text(docs), "inner")), max_rows, max_bytes, seed)
+        return replace(sample, populations=np.array([counts[own] for own in sample.labels]))
+
     def slices(self) -> Batches:
         """The texts in order, a bounded amount at a time."""
         return slices([pa.record_batch({"text": self.texts})])

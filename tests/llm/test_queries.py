@@ -28,12 +28,14 @@ def labelled(sample) -> pd.DataFrame:
     [
         (queries.substring_dedup, plain_sql.KEPT_WORDS_SQL),
         (queries.near_duplicate_groups, plain_sql.NEAR_DUPLICATE_GROUPS_SQL),
+        (queries.write_manifest, plain_sql.MERKLE_PROOFS_SQL),
+        (queries.spelling_variants, plain_sql.SPELLING_VARIANTS_SQL),
     ],
-    ids=["passages", "groups"],
+    ids=["passages", "groups", "proofs", "variants"],
 )
-def test_deduplication_matches_its_sql(spark, sample, labelled, query, sql):
+def test_query_matches_its_sql(spark, sample, labelled, query, sql):
     with duckdb.connect() as connection:
-        connection.register("documents", labelled[["doc_id", "text"]])
+        connection.register("documents", labelled[["doc_id", "text", "lang", "source", "n_chars"]])
         assert_same_rows(query(spark, sample), pa.table(connection.sql(sql)))
 
 
@@ -77,6 +79,23 @@ def test_toxicity_of_held_out_documents(spark, sample, labelled):
     assert 2 * (unseen.toxic * unseen.predicted).sum() / (unseen.toxic.sum() + unseen.predicted.sum()) > 0.85
 
 
+def test_quality_of_held_out_documents(spark, sample, labelled):
+    scored = labelled.merge(queries.quality_scores(spark, sample).toPandas())
+    assert scored.held_out.tolist() == (labelled.checksum % 4 == 2).tolist()
+    unseen = scored[scored.held_out & scored.quality.notna()]
+    assert (unseen.quality == unseen.predicted).groupby(unseen.quality).mean().min() > 0.9
+
+
+@pytest.mark.parametrize("query", [queries.quality_scores, queries.toxicity_scores, queries.language_predictions])
+def test_held_out_labels_have_no_effect(spark, sample, labelled, tmp_path, query):
+    docs = labelled.assign(source="other", lang=labelled.lang.mask(labelled.checksum % 3 == 1, "xx"))
+    labels = labelled.dropna(subset="toxic").astype({"toxic": int, "quality": int})
+    labels.loc[labels.checksum % 4 == 2, ["toxic", "quality"]] ^= 1
+    docs[["doc_id", "text", "lang", "source"]].to_parquet(tmp_path / "documents.parquet")
+    labels[["doc_id", "toxic", "quality"]].to_parquet(tmp_path / "labels.parquet")
+    assert_same_rows(query(spark, str(tmp_path)), query(spark, sample))
+
+
 def test_languages_of_held_out_documents(spark, sample, labelled):
     predicted = labelled.merge(queries.language_predictions(spark, sample).toPandas())
     assert predicted.held_out.tolist() == (labelled.checksum % 3 == 1).tolist()
