@@ -1,23 +1,24 @@
-"""Binary codes for vectors, and an index that finds all codes within a Hamming radius.
+"""Binary codes for vectors, and the parts of an index that finds all codes within a Hamming radius.
 
 Codes are the signs of a rotation learned by iterative quantisation (Gong and Lazebnik, 2011). The index is
 multi-index hashing (Norouzi, Punjani and Fleet, 2012): a code is split into ``m`` substrings, each with a table of its
 own. If two codes differ in at most ``m * s + a`` bits, then by the pigeonhole principle one of the first ``a + 1``
 substrings differs in at most ``s``, or one of the others in fewer. Probing those buckets therefore misses nothing.
+
+A table is cut into cells by the leading bits of its substring, and each cell can be searched without the others.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 
 from careledger.llm import arrays
 
-SUBSTRING_BITS = 12
-
-_BUCKETS = np.arange(2**SUBSTRING_BITS)
-_FLIPS = [_BUCKETS[np.bitwise_count(_BUCKETS) == bits] for bits in range(SUBSTRING_BITS + 1)]
+CODE_BITS = 256
+CODE_BYTES = CODE_BITS // 8
 
 
 @dataclass(frozen=True)
@@ -27,19 +28,17 @@ class Rotation:
     axes: np.ndarray
 
     @classmethod
-    def learn(cls, sample: np.ndarray, n_substrings: int, seed: int, steps: int = 20) -> Rotation:
+    def learn(cls, sample: np.ndarray, seed: int, steps: int = 20) -> Rotation:
         """Alternately take the sample's codes, and the rotation that brings the sample closest to them."""
-        shape = sample.shape[1], n_substrings * SUBSTRING_BITS
-        axes = _nearest_rotation(np.random.default_rng(seed).normal(size=shape))
+        axes = _nearest_rotation(np.random.default_rng(seed).normal(size=(sample.shape[1], CODE_BITS)))
         for _ in range(steps):
             # The last rotation settles the directions in which the sample has no extent.
             axes = _nearest_rotation(sample.T @ np.sign(sample @ axes) + 1e-6 * axes)
         return cls(axes)
 
     def codes(self, vectors: np.ndarray) -> np.ndarray:
-        """One row of substrings per vector."""
-        bits = (vectors @ self.axes > 0).reshape(len(vectors), self.axes.shape[1] // SUBSTRING_BITS, SUBSTRING_BITS)
-        return np.packbits(bits, axis=2, bitorder="little").view("<u2")[:, :, 0]
+        """One row of bytes per vector."""
+        return np.packbits(vectors @ self.axes > 0, axis=1)
 
 
 def _nearest_rotation(matrix: np.ndarray) -> np.ndarray:
@@ -47,49 +46,81 @@ def _nearest_rotation(matrix: np.ndarray) -> np.ndarray:
     return left @ right
 
 
-class MultiIndex:
-    """One table per substring, from its value to the rows that have it."""
-
-    def __init__(self, codes: np.ndarray) -> None:
-        self._size, self._n_tables = codes.shape
-        self._bits = self._n_tables * SUBSTRING_BITS
-        self._words = np.ascontiguousarray(_as_words(codes).T)
-        self._table_offsets = np.arange(self._n_tables) << SUBSTRING_BITS
-        buckets = (codes + self._table_offsets).ravel()
-        self._rows = (np.argsort(buckets, kind="stable") // self._n_tables).astype(np.int32)
-        self._sizes = np.bincount(buckets, minlength=self._n_tables << SUBSTRING_BITS)
-        self._starts = arrays.bounds_of(self._sizes)
-
-    def within(self, code: np.ndarray, radius: int) -> np.ndarray:
-        """All rows whose code differs from this one in at most ``radius`` bits."""
-        return self._search(code, min(radius, self._bits), self._size + 1, 0)
-
-    def around_nearest(self, code: np.ndarray, count: int, margin: int) -> np.ndarray:
-        """All rows within a radius of ``margin`` bits beyond the ``count`` nearest codes."""
-        return self._search(code, self._bits, count, margin)
-
-    def _search(self, code: np.ndarray, radius: int, count: int, margin: int) -> np.ndarray:
-        """Probe with more and more bits flipped. The radius shrinks as soon as ``count`` codes have been met."""
-        own_buckets, own_words = code + self._table_offsets, _as_words(code[None]).T
-        met = np.zeros(self._size, dtype=bool)
-        rows, distances = np.empty(0, np.int64), np.empty(0, np.uint16)
-        for flipped, flips in enumerate(_FLIPS):
-            n_tables = min(self._n_tables, radius - self._n_tables * flipped + 1)
-            if n_tables <= 0 or len(rows) == self._size:
-                break
-            probed = (own_buckets[:n_tables, None] ^ flips).ravel()
-            before = met.copy()
-            met[self._rows.take(arrays.ranges(self._starts.take(probed), self._sizes.take(probed)))] = True
-            new = np.flatnonzero(met != before)
-            differing = np.bitwise_count(self._words.take(new, axis=1) ^ own_words).sum(axis=0, dtype=np.uint16)
-            rows, distances = np.append(rows, new), np.append(distances, differing)
-            if len(rows) >= count:
-                radius = min(radius, int(np.partition(distances, count - 1)[count - 1]) + margin)
-        return rows[distances <= radius]
-
-
-def _as_words(codes: np.ndarray) -> np.ndarray:
-    """Four substrings to each 64-bit word, for counting bits."""
-    padded = np.zeros((len(codes), -(-codes.shape[1] // 4) * 4), np.uint16)
-    padded[:, : codes.shape[1]] = codes
-    return padded.view(np.uint64)
+def cosine_at(distances: np.ndarray) -> np.ndarray:
+    """The cosine between vectors whose codes typically differ in so many bits."""
+    return np.cos(np.linspace(0, np.pi, CODE_BITS + 1)).take(distances, mode="clip")
+
+
+def radius_for(cosines: np.ndarray) -> np.ndarray:
+    """A radius that takes in all distances with at least this :func:`cosine_at`; -1 if there are none."""
+    radii = np.ceil(np.arccos(cosines.clip(-1, 1)) / np.pi * CODE_BITS).astype(np.int64)
+    return np.where(cosines > 1, -1, radii)
+
+
+@dataclass(frozen=True)
+class Tables:
+    """The split of codes into substrings of 8, 16 or 32 ``bits``."""
+
+    bits: int
+
+    def __post_init__(self) -> None:
+        if self.bits not in (8, 16, 32):
+            raise ValueError("a substring has 8, 16 or 32 bits")
+
+    def __len__(self) -> int:
+        return CODE_BITS // self.bits
+
+    def substrings(self, codes: np.ndarray) -> np.ndarray:
+        """Per code, its bucket in each table."""
+        return np.ascontiguousarray(codes).view(f"<u{self.bits // 8}")
+
+    def prefixes(self, codes: np.ndarray, prefix_bits: np.ndarray | int) -> np.ndarray:
+        """Per code, its cell in each table."""
+        return self.substrings(codes).astype(np.int64) >> self.bits - prefix_bits
+
+    def flips(self, radii: np.ndarray) -> np.ndarray:
+        """Per radius, how many bits to flip in each table; -1 where a table is not needed."""
+        return (radii[:, None] - np.arange(len(self))) // len(self)
+
+    def cells_to_probe(self, codes: np.ndarray, radii: np.ndarray, prefix_bits: int) -> tuple[np.ndarray, ...]:
+        """The number of the code, the table and the prefix of every cell with a bucket that a code has to probe."""
+        masks, n_masks = _masks_by_weight(prefix_bits)
+        counts = n_masks[self.flips(radii).clip(-1, prefix_bits) + 1].ravel()
+        asker, table = np.divmod(arrays.owners(arrays.bounds_of(counts)), len(self))
+        flipped = masks[arrays.ranges(np.zeros_like(counts), counts)]
+        return asker, table, self.prefixes(codes, prefix_bits)[asker, table] ^ flipped
+
+
+@cache
+def _masks_by_weight(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    weights = np.bitwise_count(np.arange(2**bits))
+    return np.argsort(weights, kind="stable"), arrays.bounds_of(np.bincount(weights))
+
+
+class Cell:
+    """Some buckets of one table, given as codes in the order of that table's substring."""
+
+    def __init__(self, tables: Tables, table: int, codes: np.ndarray) -> None:
+        self._tables, self._table = tables, table
+        self._substrings = tables.substrings(codes)
+        self._words = np.ascontiguousarray(self._substrings.view(np.uint64).T)
+        buckets = np.unique(self._substrings[:, table], return_index=True, return_counts=True)
+        self._buckets, self._starts, self._sizes = buckets
+
+    def probe(self, codes: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The number of the asking code, that of the held one and their distance, for all that probing meets."""
+        table, asked, flips = self._table, self._tables.substrings(codes), self._tables.flips(radii).astype(np.int8)
+        differing = np.bitwise_count(asked[:, table, None] ^ self._buckets).view(np.int8)
+        askers, buckets = np.divmod(np.flatnonzero(differing <= flips[:, table, None]), len(self._buckets))
+        sizes = self._sizes.take(buckets)
+        askers, held = np.repeat(askers, sizes), arrays.ranges(self._starts.take(buckets), sizes)
+        distances = np.zeros(len(held), np.int16)
+        for own, other in zip(asked.view(np.uint64).T, self._words):
+            distances += np.bitwise_count(own.take(askers) ^ other.take(held))
+        return askers, held, distances
+
+    def is_first(self, codes: np.ndarray, radii: np.ndarray, held: np.ndarray) -> np.ndarray:
+        """For pairs that :meth:`probe` has met, whether no earlier table meets them too."""
+        earlier = slice(self._table)
+        differing = np.bitwise_count(self._tables.substrings(codes)[:, earlier] ^ self._substrings[held, earlier])
+        return (differing > self._tables.flips(radii)[:, earlier]).all(axis=1)

@@ -1,89 +1,95 @@
 """Approximate search for the largest inner products, by multi-index hashing.
 
-Binary codes measure angles, so vectors are grouped into bands of similar length, and each gets one more component
-that brings it to the longest length in its band. Within a band, the smallest angle is then the largest inner product.
+Every row gets a learned binary code, and :mod:`careledger.llm.code_index` finds all codes within each query's Hamming
+radius. Only those rows are ranked by their original components. The vectors lie in homes of bounded size, in the order
+of their codes so that neighbours tend to share one, and a query's vector travels to the homes of its candidates.
 
-Every row is indexed, in shards of bounded size that are drawn by id, so copies of one vector don't pile up. A task
-takes one shard and one block of queries. It finds all codes within each query's Hamming radius, and ranks those rows
-by their original components. The shards' best are then merged.
+Equal vectors are indexed once, under their lowest id, so a flood of copies costs no more than one row.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from careledger.llm import arrays
-from careledger.llm.hamming import MultiIndex, Rotation
+from careledger.llm.code_index import CodeIndex
+from careledger.llm.hamming import CODE_BITS, CODE_BYTES, Rotation, Tables
+from careledger.llm.resident import Meetings, Resident
 from careledger.llm.tables import parallelism, uniform_draw
 from careledger.llm.tasks import Batches, map_partitions
+from careledger.operators.grouping import top_per_key
+from careledger.operators.lookups import Lookup
 from careledger.sources.scratch import stage
 
-ROWS_PER_SHARD = 2**15
-QUERIES_PER_BLOCK = 2**14
+ROWS_PER_CELL = 2**13
 _BANDS_PER_DOUBLING = 2
-# Beyond the range of a double's length. It bounds the number of bands.
-_LAST_BAND = 1100
-
-# Given a shard and a block of queries as a matrix, the rows of the shard to rank for each query.
-Retrieval = Callable[[pa.Table, np.ndarray], Iterable[np.ndarray | slice]]
+# Substrings do best with about as many values as there are rows.
+_MOST_ROWS_FOR_16_BITS = 2**24
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Stored ``rows`` of ``shard``, ``vec_id``, ``embedding`` and ``code``, and the rotation that made the codes.
+    """The distinct ``vectors`` in their homes, their ``codes``, and the ids of all ``copies`` by their ``original``.
 
     Tables of vectors have an integer ``vec_id`` and an array ``embedding``; other columns are ignored. A row takes no
     part if its id or vector is null, or the vector is all zeros or has a null or non-finite component. A shorter vector
     is read as filled up with zeros. Of rows that share an id, the greatest vector counts. No rows give no results.
     """
 
-    rows: DataFrame
     rotation: Rotation
-    n_shards: int
+    codes: CodeIndex
+    vectors: Resident
+    copies: DataFrame | None
 
     @classmethod
     def build(
-        cls,
-        vectors: DataFrame,
-        n_substrings: int = 24,
-        sample_rows: int = 4096,
-        rows_per_shard: int = ROWS_PER_SHARD,
-        seed: int = 0,
+        cls, vectors: DataFrame, sample_rows: int = 4096, rows_per_cell: int = ROWS_PER_CELL, seed: int = 0
     ) -> VectorIndex:
         """Learn the rotation from at most ``sample_rows`` vectors, and index all of them."""
         usable = _usable(vectors)
-        bands = _Bands.survey(usable, rows_per_shard)
+        n_rows, dimensions = usable.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
         draw = uniform_draw(seed, "vec_id")
-        drawn = bands.place(usable.where(draw * bands.n_rows < sample_rows))
-        sample = drawn.orderBy(draw, "embedding").limit(sample_rows).toArrow()
-        points = _on_sphere(_matrix(sample, bands.dimensions), sample["fill"].to_numpy())
-        rotation = Rotation.learn(points, n_substrings, seed)
-
-        schema = f"shard int, vec_id long, embedding {dict(usable.dtypes)['embedding']}, code binary"
-        coded = map_partitions(bands.place(_one_per_id(usable)), partial(_with_codes, rotation=rotation), schema)
-        return cls(stage(coded, "vector-index"), rotation, sum(bands.shards))
+        sample = usable.where(draw * n_rows < sample_rows).orderBy(draw, "embedding").limit(sample_rows).toArrow()
+        directions, _ = _directions(_matrix(sample["embedding"].combine_chunks(), dimensions))
+        rotation = Rotation.learn(np.unique(directions, axis=0), seed)
+
+        coded = _coded(usable, rotation)
+        originals = Lookup.of_repeats(coded, ["digest"], F.min("vec_id").alias("original"))
+        copies = originals.join_to_few(coded, "inner").select("original", "vec_id") if originals.size else None
+        distinct = originals.join_to_few(coded, "left").where(F.coalesce("original", "vec_id") == F.col("vec_id"))
+        band = F.rint(F.col("log_length") * _BANDS_PER_DOUBLING).cast("int").alias("band")
+        banded = distinct.select("vec_id", "embedding", "code", "log_length", band)
+        n_homes = max(math.ceil(n_rows / rows_per_cell), parallelism(vectors))
+        housed = banded.repartitionByRange(n_homes, "band", "code", "vec_id").withColumn("home", F.spark_partition_id())
+        housed = stage(housed, "vector-homes")
+        codes = CodeIndex.build(housed, Tables(16 if n_rows <= _MOST_ROWS_FOR_16_BITS else 32), rows_per_cell)
+        floats = housed.select(F.col("home").cast("long").alias("place"), "vec_id", "embedding")
+        return cls(rotation, codes, Resident.of(floats, n_homes), copies)
 
     def search(self, queries: DataFrame, k: int = 20, margin: float = 1 / 16) -> DataFrame:
         """Each query's ``k`` best rows found, other than the one with its own id.
 
         Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product in double precision. Ties go
-        to the smaller id. In each shard, the radius reaches ``margin`` of the code's bits beyond the ``k`` nearest
-        codes. A wider margin finds more, and costs more.
+        to the smaller id. The radius reaches ``margin`` of the code's bits beyond the ``k`` best codes, or further. A
+        wider margin finds more, and costs more.
         """
-        bits = round(margin * self.rotation.axes.shape[1])
-        return self._rank(queries, k, partial(_probe, rotation=self.rotation, count=k + 1, margin=bits))
+        queries = self._asked(queries, k)
+        floored = self.codes.with_floors(queries.select("query_id", "code"), k + 1, round(margin * CODE_BITS))
+        return self._rank(self.codes.above_floors(floored).join(queries, "query_id"), k)
 
     def search_exhaustively(self, queries: DataFrame, k: int = 20) -> DataFrame:
-        """The true result of :meth:`search`, from ranking every row."""
-        return self._rank(queries, k, lambda shard, asked: [slice(None)] * len(asked))
+        """The true result of :meth:`search`, from taking the queries to every home and ranking every row."""
+        each_home = F.explode(F.sequence(F.lit(0), F.lit(self.vectors.n_partitions - 1)))
+        everywhere = self._asked(queries, k).withColumn("home", each_home)
+        return self._rank(everywhere.withColumn("vec_ids", F.lit([]).cast("array<long>")), k)
 
     def recall(self, queries: DataFrame, k: int = 20, margin: float = 1 / 16) -> float:
         """The share of the queries' true neighbours that :meth:`search` finds; 1 if they have none."""
@@ -91,66 +97,26 @@ class VectorIndex:
         true = self.search_exhaustively(queries, k).join(found, ["query_id", "vec_id"], "left")
         return true.agg(F.coalesce(F.try_divide(F.count("found"), F.count("*")), F.lit(1.0))).first()[0]
 
-    def _rank(self, queries: DataFrame, k: int, retrieve: Retrieval) -> DataFrame:
+    def _asked(self, queries: DataFrame, k: int) -> DataFrame:
         if k < 1:
             raise ValueError("ask for at least one neighbour")
-        queries, n_shards = _one_per_id(_usable(queries)), self.n_shards
-        n_blocks = max(math.ceil(queries.count() / QUERIES_PER_BLOCK), math.ceil(parallelism(queries) / n_shards))
-        cell = (F.col("block").cast("long") * n_shards + F.col("shard")).alias("cell")
-        blocks = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)))
-        asked = blocks.withColumn("shard", _each_of(n_shards)).select(cell, "vec_id", "embedding")
-        held = self.rows.withColumn("block", _each_of(n_blocks)).select(cell, "vec_id", "embedding", "code")
-
-        dimensions = len(self.rotation.axes) - 1
-        # A cell is far more work than its size suggests, so Spark must not merge their partitions.
-        asked, held = (rows.repartition(min(2 * n_blocks * n_shards, 2**20), "cell") for rows in (asked, held))
-        found = (
-            asked.groupBy("cell")
-            .cogroup(held.groupBy("cell"))
-            .applyInArrow(
-                lambda block, shard: _best_in_shard(block, shard, dimensions, k, retrieve),
-                "query_id long, vec_id long, score double",
-            )
-        )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-
-
-@dataclass(frozen=True)
-class _Bands:
-    """The bands of length that occur: their ``numbers``, and each one's ``longest`` length and count of ``shards``."""
-
-    numbers: list[int]
-    longest: list[float]
-    shards: list[int]
-    n_rows: int
-    dimensions: int
-
-    @classmethod
-    def survey(cls, vectors: DataFrame, rows_per_shard: int) -> _Bands:
-        summary = F.count("*"), F.max("length"), F.max(F.size("embedding"))
-        found = sorted(cls._banded(vectors).groupBy("band").agg(*summary).collect())
-        numbers, counts, longest, sizes = map(list, zip(*found or [(0, 1, 1.0, 1)]))
-        shard_size = min(rows_per_shard, math.ceil(sum(counts) / math.sqrt(parallelism(vectors))))
-        return cls(numbers, longest, [math.ceil(count / shard_size) for count in counts], sum(counts), max(sizes))
-
-    def place(self, vectors: DataFrame) -> DataFrame:
-        """Add each row's ``shard``, and its length as a share of the band's longest, its ``fill``."""
+        return _coded(_usable(queries), self.rotation).withColumnRenamed("vec_id", "query_id")
 
-        def of_band(values: list) -> Column:
-            return F.map_from_arrays(F.lit(self.numbers), F.lit(values))[F.col("band")]
+    def _rank(self, candidates: DataFrame, k: int) -> DataFrame:
+        place, query = F.col("home").cast("long").alias("place"), F.col("embedding").alias("query")
+        rerank = partial(_best_at_home, dimensions=len(self.rotation.axes), count=k + 1)
+        requests = candidates.select(place, "query_id", query, "vec_ids")
+        found = self.vectors.visit(requests, rerank, "query_id long, vec_id long, score double")
+        if self.copies:
+            first_copies = top_per_key(self.copies, ["original"], ["vec_id"], k + 1, "rank").drop("rank")
+            lookup = Lookup.of(first_copies.toDF("vec_id", "copy"), ["vec_id"])
+            found = lookup.join_to(_ranked(found, k + 1), "left").withColumn("vec_id", F.coalesce("copy", "vec_id"))
+        return _ranked(found.where(F.col("vec_id") != F.col("query_id")), k)
 
-        first_shard = of_band(arrays.bounds_of(self.shards)[:-1].tolist())
-        shard = (first_shard + F.pmod(F.xxhash64("vec_id"), of_band(self.shards))).cast("int")
-        fill = F.nanvl(F.coalesce(F.try_divide("length", of_band(self.longest)), F.lit(1.0)), F.lit(1.0))
-        return self._banded(vectors).select(shard.alias("shard"), "vec_id", "embedding", fill.alias("fill"))
 
-    @staticmethod
-    def _banded(vectors: DataFrame) -> DataFrame:
-        squared = F.aggregate("embedding", F.lit(0.0), lambda total, value: total + F.pow(value, 2))
-        band = F.rint(F.log2("length") * _BANDS_PER_DOUBLING)
-        bounded = F.least(F.greatest(band, F.lit(-_LAST_BAND)), F.lit(_LAST_BAND))
-        return vectors.withColumn("length", F.sqrt(squared)).withColumn("band", bounded.cast("int"))
+def _ranked(found: DataFrame, count: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= count)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -160,54 +126,51 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0))
 
 
-def _one_per_id(vectors: DataFrame) -> DataFrame:
-    return vectors.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
+def _coded(usable: DataFrame, rotation: Rotation) -> DataFrame:
+    """One stored row per id, with its ``code``, its ``log_length`` and a ``digest`` that equal vectors share."""
 
+    def with_codes(batch: pa.RecordBatch) -> pa.RecordBatch:
+        # Adding zero turns a negative zero into a positive one.
+        vectors = _matrix(batch["embedding"], len(rotation.axes)) + 0.0
+        directions, log_lengths = _directions(vectors)
+        codes = arrays.to_binary(rotation.codes(directions).ravel(), np.arange(len(batch) + 1) * CODE_BYTES)
+        digests = pa.array([*map(xxhash.xxh3_128_digest, vectors)], pa.binary())
+        names = [*batch.schema.names, "code", "log_length", "digest"]
+        return pa.record_batch([*batch.columns, codes, log_lengths, digests], names)
 
-def _each_of(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    rows = usable.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
+    schema = f"{rows.schema.toDDL()}, code binary, log_length double, digest binary"
+    return stage(map_partitions(rows, partial(map, with_codes), schema), "vector-codes")
 
 
-def _matrix(rows: pa.Table, dimensions: int) -> np.ndarray:
+def _matrix(embeddings: pa.Array, dimensions: int) -> np.ndarray:
     """The embeddings in double precision. Components beyond ``dimensions`` would only meet zeros."""
-    values, bounds = arrays.from_lists(rows["embedding"].combine_chunks())
+    values, bounds = arrays.from_lists(embeddings)
     sizes = np.diff(bounds)
-    matrix = np.zeros((len(rows), max(dimensions, sizes.max(initial=0))))
+    matrix = np.zeros((len(embeddings), max(dimensions, sizes.max(initial=0))))
     matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = values.to_numpy()
     return matrix[:, :dimensions]
 
 
-def _on_sphere(vectors: np.ndarray, fill: np.ndarray) -> np.ndarray:
-    """Vectors scaled to the length ``fill``, with a last component that makes it 1."""
-    tiny = np.finfo(float).tiny
-    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True).clip(tiny)
-    directions = scaled / np.linalg.norm(scaled, axis=1, keepdims=True).clip(tiny)
-    return np.column_stack([directions * fill[:, None], np.sqrt(1 - fill**2)])
-
-
-def _with_codes(batches: Batches, rotation: Rotation) -> Batches:
-    for batch in batches:
-        vectors = _matrix(pa.Table.from_batches([batch]), len(rotation.axes) - 1)
-        codes = rotation.codes(_on_sphere(vectors, batch["fill"].to_numpy()))
-        packed = arrays.to_binary(codes.ravel(), np.arange(len(codes) + 1) * codes.shape[1])
-        yield batch.drop_columns("fill").append_column("code", packed)
-
-
-def _probe(shard: pa.Table, asked: np.ndarray, rotation: Rotation, count: int, margin: int) -> Iterable[np.ndarray]:
-    codes, _ = arrays.from_binary(shard["code"].combine_chunks(), "<u2")
-    index = MultiIndex(codes.reshape(len(shard), -1))
-    asked_codes = rotation.codes(_on_sphere(asked, np.ones(len(asked))))
-    return (index.around_nearest(code, count, margin) for code in asked_codes)
-
-
-def _best_in_shard(block: pa.Table, shard: pa.Table, dimensions: int, k: int, retrieve: Retrieval) -> pa.Table:
-    results = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if len(block) and len(shard):
-        asked, held, held_ids = _matrix(block, dimensions), _matrix(shard, dimensions), shard["vec_id"].to_numpy()
-        for query_id, query, rows in zip(block["vec_id"].to_numpy(), asked, retrieve(shard, asked)):
-            # Not a matrix product, whose rounding can differ between equal rows and so break their tie.
-            ids, scores = held_ids[rows], (held[rows] * query).sum(axis=1)
-            best = np.lexsort((ids, -scores))[: k + 1]
-            best = best[ids[best] != query_id][:k]
-            results.append((np.full(len(best), query_id), ids[best], scores[best]))
-    return pa.table([np.concatenate(column) for column in zip(*results)], names=["query_id", "vec_id", "score"])
+def _directions(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unit vectors, and the lengths' logarithms to base 2. Neither overflows."""
+    largest = np.abs(vectors).max(axis=1, keepdims=True).clip(np.finfo(float).tiny)
+    lengths = np.linalg.norm(vectors / largest, axis=1, keepdims=True).clip(np.finfo(float).tiny)
+    return vectors / largest / lengths, (np.log2(largest) + np.log2(lengths))[:, 0]
+
+
+def _best_at_home(meetings: Meetings, dimensions: int, count: int) -> Batches:
+    """Rank the rows that each request lists, or all if it lists none."""
+    for _, stored, requests in meetings:
+        stored = stored.sort_by("vec_id")
+        ids, vectors = stored["vec_id"].to_numpy(), _matrix(stored["embedding"], dimensions)
+        for asked in requests:
+            listed, bounds = arrays.from_lists(asked["vec_ids"])
+            chosen, results = np.split(np.searchsorted(ids, listed), bounds[1:-1]), []
+            for query_id, query, rows in zip(asked["query_id"].to_numpy(), _matrix(asked["query"], dimensions), chosen):
+                rows = rows if len(rows) else np.arange(len(ids))
+                # Not a matrix product, whose rounding can differ between equal products and so break their tie.
+                scores = (vectors[rows] * query).sum(axis=1)
+                best = np.lexsort((rows, -scores))[:count]
+                results.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
+            yield pa.record_batch([*map(np.concatenate, zip(*results))], ["query_id", "vec_id", "score"])

@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careledger.llm.hamming import MultiIndex, Rotation
+from careledger.llm.hamming import Cell, Rotation, Tables
 from careledger.llm.neighbours import VectorIndex
+from careledger.llm.resident import Resident
 from tests.support import tuples
 
 
@@ -21,22 +22,53 @@ def vectors(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(table).withColumns(dict.fromkeys(("shard", "score", "length", "rank"), F.lit("extra")))
 
 
-@pytest.mark.parametrize("n_substrings", [1, 5, 24])
-def test_probing_finds_exactly_the_codes_within_the_radius(n_substrings):
-    draw = np.random.default_rng(n_substrings)
-    points = draw.normal(size=(1500, 4))
-    codes = Rotation.learn(points, n_substrings, seed=0).codes(points)
-    index = MultiIndex(codes)
-    for code, radius in zip(codes, [*range(40), *range(40, 300, 13)]):
-        distances = np.bitwise_count(codes ^ code).sum(axis=1)
-        assert sorted(index.within(code, radius)) == np.flatnonzero(distances <= radius).tolist()
-        around = np.flatnonzero(distances <= np.sort(distances)[9] + radius)
-        assert sorted(index.around_nearest(code, 10, radius)) == around.tolist()
+@pytest.mark.parametrize(("bits", "prefix_bits"), [(8, 0), (16, 3), (32, 2)])
+def test_probing_the_cells_finds_each_code_within_the_radius_once(bits, prefix_bits):
+    points, tables = np.random.default_rng(bits).normal(size=(1500, 4)), Tables(bits)
+    codes, radii = Rotation.learn(points, seed=0).codes(points), np.array([*range(-1, 40), *range(40, 300, 13)])
+    asked, found = codes[: len(radii)], []
+    askers, asked_tables, asked_prefixes = tables.cells_to_probe(asked, radii, prefix_bits)
+    for table, prefix in set(zip(asked_tables, asked_prefixes)):
+        rows = np.argsort(tables.substrings(codes)[:, table])
+        rows = rows[tables.prefixes(codes[rows], prefix_bits)[:, table] == prefix]
+        own, cell = askers[(asked_tables == table) & (asked_prefixes == prefix)], Cell(tables, table, codes[rows])
+        asker, held, distance = cell.probe(asked[own], radii[own])
+        kept = cell.is_first(asked[own[asker]], radii[own[asker]], held) & (distance <= radii[own[asker]])
+        found += zip(own[asker[kept]], rows[held[kept]])
+    within = np.bitwise_count(asked[:, None] ^ codes).sum(axis=2) <= radii[:, None]
+    assert sorted(found) == [*zip(*np.nonzero(within))]
+
+
+def test_on_clusters_a_query_visits_a_shrinking_share_of_cells_and_the_index_stays_put(spark, monkeypatch):
+    def measured(n_rows: int) -> tuple[int, int]:
+        draw, sent = np.random.default_rng(0), []
+        centres = draw.normal(size=(n_rows // 50, 32))
+        matrix = np.repeat(centres, 50, axis=0) + draw.normal(0, 0.05, (n_rows, 32))
+        rows = vectors(spark, [*enumerate((matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).tolist())])
+        index = VectorIndex.build(rows, rows_per_cell=256)
+
+        def counting_visit(resident: Resident, requests: DataFrame, *arguments: object) -> DataFrame:
+            size = F.length("parcel") if "parcel" in requests.columns else 8 * F.size("vec_ids") + 4 * F.size("query")
+            sent.append(requests.agg(F.sum(size)).first()[0])
+            visited = visit(resident, requests, *arguments)
+            plan = visited._jdf.queryExecution().executedPlan().toString()
+            assert "Exchange" not in plan.partition("Scan ExistingRDD")[0]
+            return visited
+
+        monkeypatch.setattr(Resident, "visit", counting_visit)
+        found = index.search(rows.where("vec_id % 20 = 0"))
+        assert found.where("query_id div 50 = vec_id div 50").count() == n_rows
+        return sum(sent), index.codes.cells.rows.select("place").distinct().count()
+
+    visit = Resident.visit
+    (few_bytes, few_cells), (many_bytes, many_cells) = measured(8000), measured(32_000)
+    assert many_cells > 3.5 * few_cells
+    assert many_bytes < 5.5 * few_bytes
 
 
 def test_the_learned_rotation_keeps_angles_and_quantises_better_than_a_random_one():
     points = np.random.default_rng(0).normal(size=(500, 8)) * np.arange(1, 9)
-    random, learned = (Rotation.learn(points, 2, seed=0, steps=steps).axes for steps in (0, 20))
+    random, learned = (Rotation.learn(points, seed=0, steps=steps).axes for steps in (0, 20))
     assert learned @ learned.T == pytest.approx(np.eye(8), abs=1e-9)
     assert np.abs(points @ learned).sum() > np.abs(points @ random).sum()
 
@@ -47,7 +79,7 @@ def test_recall_with_uneven_lengths_and_a_dense_cluster(crowded_spark):
     matrix[::3] = matrix[0] + draw.normal(0, 0.1, (2000, 48))
     matrix = matrix.astype(np.float32).astype(float)
     rows = vectors(crowded_spark, [*enumerate(matrix.tolist())])
-    index, queries = VectorIndex.build(rows, sample_rows=1000), rows.where("vec_id % 20 = 0")
+    index, queries = VectorIndex.build(rows, sample_rows=1000, rows_per_cell=256), rows.where("vec_id % 20 = 0")
 
     scores = matrix[::20] @ matrix.T
     scores[np.arange(300), np.arange(0, 6000, 20)] = -np.inf
@@ -68,5 +100,13 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert tuples(found, *found.columns) == [(0, 1, -4, 5.0), (0, 2, 9, 5.0), (0, 3, 5, 3.0), (0, 4, 6, -5.0)]
 
 
+def test_a_flood_of_copies_is_indexed_once_and_its_lowest_ids_are_returned(spark):
+    rows = vectors(spark, [*((row, [1.0, 1.0]) for row in range(3000)), (5000, [3.0, 0.0]), (5001, [1.0, 0.0])])
+    index = VectorIndex.build(rows)
+    assert index.vectors.rows.count() == 3
+    found = tuples(index.search(rows.where("vec_id in (1, 2999)"), k=3), "query_id", "rank", "vec_id")
+    assert found == [(1, 1, 5000), (1, 2, 0), (1, 3, 2), (2999, 1, 5000), (2999, 2, 0), (2999, 3, 1)]
+
+
 def test_an_empty_index_finds_nothing(spark):
     assert VectorIndex.build(vectors(spark, [])).search(vectors(spark, [(0, [1.0])])).isEmpty()
