@@ -2,7 +2,7 @@
 
 Documents with equal shingle sets are first reduced to one. The others meet in the buckets of the banding's tables,
 and every candidate pair is confirmed on its full sets. Only small buckets are paired up. The documents of larger ones
-form a crowd, which :mod:`careledger.llm.set_similarity` links exactly without going through its pairs.
+form a crowd, which :mod:`careledger.llm.set_similarity` links exactly, and as a rule without going through its pairs.
 """
 
 from __future__ import annotations
@@ -32,8 +32,9 @@ class NearDuplicates:
     A pair just at the threshold is missed with a probability of at most ``max_miss``, and a closer one far less often.
     ``small_bucket`` is the most documents that are paired directly; it only chooses their route.
 
-    A null or empty text is linked with nothing, and so is a row without a ``doc_id``. Rows that share a ``doc_id`` are
-    one document, for which the text with the lowest hash stands. Other columns are not read. No rows give no rows.
+    A null or empty text is linked with nothing, and so is a row without a ``doc_id``. A text of any length counts with
+    all its shingles. Rows that share a ``doc_id`` are one document, for which the text with the lowest hash stands.
+    Other columns are not read. No rows give no rows.
     """
 
     threshold: float = 0.8

@@ -5,29 +5,40 @@ sets share one of their first few. Documents that only have a passage in common
 shingles, and drop out. The rest are compared with the most central set of each prefix element, its anchor, which joins
 up a group of near copies in linear work.
 
-Sets that are then still outside an anchor's component are compared with that element's other components, a growing
-share at a time, and stop as soon as they are in. No link is lost: a pair is skipped only if it is connected already,
-or if a bound proves it too different.
+What is left are pairs from different components that share a prefix element, their key. Of such a pair, the set that
+can afford more differences leads: it is joined with the key's other components. A leader for which that would be many
+rows takes :mod:`~careledger.llm.set_signatures` as its keys instead, if those come to fewer. Leaders take turns, a
+growing share at a time, and the work ends as soon as no key has two components.
+
+No link is lost: a pair is skipped only if it is connected already, or if a bound proves it too different. Sets that
+fall short of the threshold by little, and only through elements that others have too, are still told apart pair by
+pair, in tiles of bounded size.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from careledger.llm.set_signatures import partition_keys
 from careledger.operators.components import connected_components
 from careledger.operators.grouping import count_by
 from careledger.operators.lookups import Lookup
-from careledger.operators.skew import find_hot_keys, lookup_join
-from careledger.sources.scratch import materialize
+from careledger.operators.skew import NO_HOT_KEYS, find_hot_keys, lookup_join
+from careledger.operators.tiles import tiled_join
+from careledger.sources.scratch import materialize, stage
 
 PARITY_WORDS = 16
-# How many outsiders per prefix element are compared in the first turn, and the factor for each further turn.
+# A leader that meets more sets than this through its prefix looks for better keys.
+_FEW_MEETINGS = 256
+# How many leaders per key are compared in the first turn, and the factor for each further turn.
 _FIRST_TURN = 256
 _TURN_GROWTH = 16
+# Allowances are rounded up by this much, so that floating point never makes one too small.
+_ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
@@ -55,22 +66,27 @@ class SetSimilarity:
         """``node`` and ``root`` under the confirmed ``candidates`` and all links between members of the ``crowd``."""
         if not crowd.size:
             return connected_components(self.confirmed(candidates))
-        prefixes = materialize(self._prefixes(crowd))
+        shared = stage(self._shared_elements(crowd), "shared-elements")
+        prefixes = materialize(self._prefixes(shared))
         to_anchors = prefixes.where((F.col("doc_id") != F.col("other_id")) & self._may_link())
         components = connected_components(self.confirmed(candidates.unionByName(to_anchors.select(candidates.columns))))
 
-        done, per_element = 0.0, _FIRST_TURN
-        while done < 1:
-            labelled = _with_components(prefixes, Lookup.of(components, ["node"]))
-            waiting = (F.col("component") != F.col("other_component")) & (F.col("turn") >= done)
-            outsiders = materialize(labelled.where(waiting))
-            most = count_by(outsiders, ["element"], "n").agg(F.max("n")).first()[0]
+        roles = F.when(F.col("allowance") >= 0, F.lit([False, True])).otherwise(F.lit([False]))
+        keys = prefixes.select("doc_id", F.col("element").alias("key"), F.explode(roles).alias("leads"))
+        if not (meetings := _meetings(keys, components)):
+            return components
+        meetings, done, per_key = _with_better_keys(meetings, shared, components), 0.0, _FIRST_TURN
+        turn = F.pmod(F.xxhash64("doc_id"), F.lit(2**52)) / 2**52
+        while meetings:
+            waiting = meetings.where(F.col("leads") & (turn >= done))
+            most = count_by(waiting, ["key"], "n").agg(F.max("n")).first()[0]
             if not most:
                 break
-            done += (1 - done) * per_element / most
-            per_element *= _TURN_GROWTH
-            links = self.confirmed(self._across_components(outsiders.where(F.col("turn") < done), labelled))
-            components = connected_components(components.union(links))
+            done += (1 - done) * per_key / most
+            per_key *= _TURN_GROWTH
+            pairs = self._across_components(waiting.where(turn < done), meetings.where(~F.col("leads")), shared)
+            components = connected_components(components.union(self.confirmed(pairs)))
+            meetings = _meetings(meetings, components) if done < 1 else None
         return components
 
     def _is_enough(self, shared: Column, size: Column, other_size: Column) -> Column:
@@ -82,18 +98,27 @@ class SetSimilarity:
         """Whether two sets can be similar if the element of this row is the rarest that they share."""
         return self._is_enough(F.least("remaining", "other_remaining"), F.col("size"), F.col("other_size"))
 
-    def _prefixes(self, crowd: Lookup) -> DataFrame:
-        """A row per set and prefix ``element`` through which it might link, with that element's anchor as the other.
+    def _shared_elements(self, crowd: Lookup) -> DataFrame:
+        """Per set, the ``elements`` that another member has too, from the most common, and its ``allowance``.
 
-        ``remaining`` counts the set's elements from this one on, and ``turn`` is the set's lot, from 0 to 1.
+        Two sets are similar just if they differ in no more of these elements than their allowances add up to.
         """
         members = crowd.join_to_few(self.sets.drop("parity"), "left_semi")
         elements = members.select("doc_id", "size", F.explode("elements").alias("element"))
-        common = Lookup.of_repeats(elements, ["element"])
-        common_first = Window.partitionBy("doc_id").orderBy(F.desc("group_size"), "element")
-        ranked = common.join_to_few(elements, "inner").withColumn("remaining", F.row_number().over(common_first))
+        common = Lookup.of_repeats(elements, ["element"]).join_to_few(elements, "inner")
+        common_first = F.sort_array(F.collect_list(F.struct("group_size", "element")), asc=False)["element"]
+        sets = common.groupBy("doc_id", "size").agg(common_first.alias("elements"))
+        least_overlap = F.col("size") * float(2 * self.threshold / (1 + self.threshold))
+        return sets.withColumn("allowance", F.size("elements") - least_overlap + _ROUNDING)
+
+    def _prefixes(self, shared: DataFrame) -> DataFrame:
+        """A row per set and prefix ``element`` through which it might link, with that element's anchor as the other.
+
+        ``remaining`` counts the set's elements from this one on.
+        """
         remaining, size = F.col("remaining"), F.col("size")
-        prefixes = materialize(ranked.where(self._is_enough(remaining, size, remaining)).drop("group_size"))
+        ranked = shared.select("doc_id", "size", "allowance", F.posexplode("elements").alias("remaining", "element"))
+        prefixes = ranked.withColumn("remaining", remaining + 1).where(self._is_enough(remaining, size, remaining))
 
         # The size of the largest set that could still be similar, before rounding.
         reach = remaining * float(1 + 1 / self.threshold) - size
@@ -107,28 +132,75 @@ class SetSimilarity:
         )
         joined = summaries.join_to(prefixes, "inner")
         in_reach = joined.where((F.ceil(reach) >= F.col("least_size")) & (F.ceil("most_reach") >= size))
-        turn = (F.pmod(F.xxhash64("doc_id"), F.lit(2**52)) / 2**52).alias("turn")
-        return in_reach.select("element", "doc_id", "size", "remaining", turn, "anchor.*")
-
-    def _across_components(self, askers: DataFrame, prefixes: DataFrame) -> DataFrame:
-        """Each asker's pairs with sets of other components that have the same prefix element and pass all bounds."""
-        parities = self.sets.select("doc_id", "parity")
-        columns = ["doc_id", "size", "remaining", "component", "parity"]
-        askers = Lookup.of(askers.join(parities, "doc_id").select("element", *_as_other(*columns)), ["element"])
-        pairs = askers.join_to(prefixes.join(parities, "doc_id").select("element", *columns), "inner")
+        return in_reach.select("element", "doc_id", "size", "remaining", "allowance", "anchor.*")
+
+    def _across_components(self, leaders: DataFrame, targets: DataFrame, shared: DataFrame) -> DataFrame:
+        """The leaders' pairs with sets of other components that have the same key and pass all bounds.
+
+        A leader outside the key's largest component meets all its targets, and one inside meets those outside.
+        """
+        columns = ["doc_id", "size", "allowance", "component", "parity"]
+        traits = self.sets.select("doc_id", "parity").join(shared.drop("elements"), "doc_id")
+        sought_by = F.explode(F.when(F.col("outside"), F.lit([False, True])).otherwise(F.lit([True])))
+        sought = Lookup.of(leaders.select("key", "outside").distinct(), ["key", "outside"])
+        targets = sought.join_to(targets.withColumn("outside", sought_by), "left_semi")
+        both = stage(leaders.unionByName(targets).join(traits, "doc_id"), "contenders")
+        leading = both.where("leads").select("key", "outside", *columns)
+        others = both.where(~F.col("leads")).select("key", "outside", *_as_other(*columns))
+        pairs = tiled_join(leading, others, ["key", "outside"])
         # Each differing parity bit stands for at least one element that only one of the two sets has.
         unshared = F.expr(" + ".join(f"bit_count(parity[{at}] ^ other_parity[{at}])" for at in range(PARITY_WORDS)))
         size, other_size = F.col("size"), F.col("other_size")
         alike = self._is_enough(F.floor((size + other_size - unshared) / 2), size, other_size)
-        return pairs.where((F.col("component") != F.col("other_component")) & self._may_link() & alike)
+        is_led = F.col("allowance") >= F.abs("other_allowance")
+        return pairs.where((F.col("component") != F.col("other_component")) & is_led & alike)
 
 
 def _as_other(*columns: str) -> list[Column]:
     return [F.col(name).alias(f"other_{name.removeprefix('doc_')}") for name in columns]
 
 
-def _with_components(prefixes: DataFrame, roots: Lookup) -> DataFrame:
-    for key, name in (("doc_id", "component"), ("other_id", "other_component")):
-        joined = roots.join_to(prefixes.withColumn("node", F.col(key)), "left")
-        prefixes = joined.withColumn(name, F.coalesce("root", "node")).drop("node", "root")
-    return prefixes
+def _meetings(keys: DataFrame, components: DataFrame) -> DataFrame | None:
+    """The rows of ``doc_id``, ``key`` and ``leads`` on keys that still have two components; ``None`` if there are none.
+
+    Each gets its ``component``, whether that is ``outside`` the key's largest, and the ``cost`` of leading, in rows.
+    """
+    roots = Lookup.of(components.withColumnRenamed("node", "doc_id"), ["doc_id"])
+    component = F.coalesce("root", "doc_id").alias("component")
+    labelled = roots.join_to(keys, "left", hot=NO_HOT_KEYS).select("doc_id", "key", "leads", component)
+    parts = labelled.groupBy("key", "component").agg(F.count_if(~F.col("leads")).alias("n"), F.count("*").alias("rows"))
+    tallies = parts.groupBy("key").agg(
+        F.max(F.struct("n", "component")).alias("largest"),
+        F.sum("n").alias("n_targets"),
+        F.sum("rows").alias("group_size"),
+        F.count("*").alias("n_components"),
+    )
+    has_both_roles = F.col("n_targets").between(1, F.col("group_size") - 1)
+    contested = Lookup.of(tallies.where(has_both_roles & (F.col("n_components") > 1)), ["key"])
+    if not contested.size:
+        return None
+    outside = F.col("component") != F.col("largest.component")
+    cost = F.col("n_targets") - F.when(outside, 0).otherwise(F.col("largest.n"))
+    rows = replace(contested, has_group_sizes=True).join_to_few(labelled, "inner").where(~F.col("leads") | (cost > 0))
+    return stage(rows.select(*labelled.columns, outside.alias("outside"), cost.alias("cost")), "meetings")
+
+
+def _with_better_keys(meetings: DataFrame, shared: DataFrame, components: DataFrame) -> DataFrame:
+    """The meetings, with partition signatures in place of prefix elements for the leaders to which they cost less."""
+    leads, cost = F.col("leads"), F.col("cost")
+    totals = meetings.where(leads).groupBy("doc_id").agg(F.sum(cost).alias("old_cost"))
+    costly = Lookup.of(totals.where(F.col("old_cost") > _FEW_MEETINGS), ["doc_id"])
+    if not costly.size:
+        return meetings
+    graded = materialize(meetings.join(shared.select("doc_id", "allowance"), "doc_id"))
+    leaders = costly.join_to(graded.where(leads), "left_semi", hot=NO_HOT_KEYS)
+    keys = stage(partition_keys(leaders, graded.where(~leads), shared), "signatures")
+    signed = _meetings(keys, components) or meetings.limit(0)
+
+    cheapest_first = F.row_number().over(Window.partitionBy("doc_id", "grade").orderBy(cost, "key"))
+    priced = keys.where(leads).join(signed, ["doc_id", "key", "leads"], "left").withColumn("rank", cheapest_first)
+    chosen = priced.where(F.col("rank") <= F.col("needed"))
+    chosen = chosen.withColumn("new_cost", F.sum(F.coalesce(cost, F.lit(0))).over(Window.partitionBy("doc_id")))
+    chosen = materialize(costly.join_to(chosen, "inner", hot=NO_HOT_KEYS).where(F.col("new_cost") < F.col("old_cost")))
+    unchanged = meetings.join(chosen.select("doc_id", "leads").distinct(), ["doc_id", "leads"], "left_anti")
+    return unchanged.unionByName(signed.where(~leads)).unionByName(chosen.where(cost > 0).select(signed.columns))

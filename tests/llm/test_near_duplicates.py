@@ -8,10 +8,12 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 
 from careledger.llm import set_similarity
 from careledger.llm.minhash import MINHASHES_PER_HALF, MinHasher, halves_needed, miss_probability
 from careledger.llm.near_duplicates import NearDuplicates
+from careledger.operators.tiles import tiled_join
 from tests.llm.corpora import ODD_TEXTS, documents, edited, lowest_similar, prose, rows_of, shingles_of
 
 
@@ -35,8 +37,9 @@ def tangled_texts() -> dict[int, str | None]:
     return dict(zip(draw.sample(range(-(2**62), 2**62, 2**50), len(texts)), texts))
 
 
-@pytest.mark.parametrize(("session", "first_turn"), [("spark", 2), ("crowded_spark", 256)])
-def test_groups_equal_those_from_all_pairs(request, monkeypatch, session, first_turn):
+@pytest.mark.parametrize(("session", "first_turn", "few"), [("spark", 2, 256), ("crowded_spark", 256, 0)])
+def test_groups_equal_those_from_all_pairs(request, monkeypatch, session, first_turn, few):
+    monkeypatch.setattr(set_similarity, "_FEW_MEETINGS", few)
     monkeypatch.setattr(set_similarity, "_FIRST_TURN", first_turn)
     texts = tangled_texts()
     groups = NearDuplicates(0.85).groups(documents(request.getfixturevalue(session), [*texts.items()]))
@@ -45,6 +48,29 @@ def test_groups_equal_those_from_all_pairs(request, monkeypatch, session, first_
     assert rows_of(groups, "doc_id", "n_shingles", "component_id", "kept") == expected
 
 
+def test_variants_of_a_template_meet_few_others_and_lose_no_link(spark, monkeypatch):
+    draw, template, joined = random.Random(0), prose("template", 200), []
+    texts = [edited(template, draw.sample(range(200), 5), copy) for copy in range(4000)]
+    # These differ from each other only in what they put at the same four places.
+    texts += [edited(template, (20, 70, 120, 170), copy) for copy in "abc"]
+
+    def counting_join(*arguments: object) -> DataFrame:
+        joined.append((pairs := tiled_join(*arguments)).count())
+        return pairs
+
+    monkeypatch.setattr(set_similarity, "tiled_join", counting_join)
+    groups = NearDuplicates(0.8).groups(documents(spark, [*enumerate(texts)], clashing=False))
+    assert sum(joined) < 5 * len(texts)
+
+    sets, common = [*map(shingles_of, texts)], sorted(shingles_of(template))
+    holds = np.array([[shingle in own for shingle in common] for own in sets], np.float32)
+    similar, lowest = 9 * (holds @ holds.T) >= 8 * len(common), np.arange(len(texts))
+    while (lower := np.where(similar, lowest, lowest[:, None]).min(axis=1)).sum() < lowest.sum():
+        lowest = lower
+    assert len(set(lowest)) < len(texts) - 2
+    assert rows_of(groups, "doc_id", "component_id") == Counter(enumerate(lowest))
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text, other = prose("text", 100), prose("other", 100)
     rows = [(5, text), (5, text), (7, edited(text, [50])), (9, other), (9, other), (None, text), (1, None), (2, None)]
