@@ -4,6 +4,9 @@ Two fixed rules come first: a document needs enough words, and must not be mostl
 becomes a vector of rates, and is rejected if its Mahalanobis distance from a robust estimate of its cohort is too
 great. Symbols are thus normal in a source of code, and junk in a source of prose. Length is not among the rates, since
 a long document is not a bad one.
+
+A rate is taken by its square root, whose sampling variance depends only on the length of the document. All scales and
+correlations thus come from the cohort. A document that is shorter than usual there is noisier, and may lie further out.
 """
 
 from __future__ import annotations
@@ -19,14 +22,14 @@ from careledger.llm.tables import WORD, id_and_text, spread, text_or_empty
 from careledger.operators.lookups import Lookup
 from careledger.sources.scratch import materialize
 
-# Each rate, and the least standard deviation that it is granted even in a cohort where it never varies.
-RATES = {
-    "ln(word_chars / n_words)": 0.06,
-    "ln(1 + n_symbols / n_words)": 0.03,
-    "n_dup_lines / n_lines": 0.12,
-    "n_repeat_words / n_words": 0.12,
-    "n_capitals / word_chars": 0.06,
-}
+# Each rate's count, what it is counted among, and how much one chance event adds to it: a repeated window is six words.
+RATES = (
+    ("word_chars", "n_words", 1),
+    ("n_symbols", "n_words", 1),
+    ("n_dup_lines", "n_lines", 1),
+    ("n_repeat_words", "n_words", 6),
+    ("n_capitals", "word_chars", 1),
+)
 
 # The columns that define a cohort, from the narrowest to the whole corpus.
 _COHORTS = [("lang", "source"), ("lang",), ()]
@@ -68,8 +71,9 @@ class QualityRules:
     A document is compared with those of its ``lang`` and ``source`` that pass the fixed rules. If they are fewer than
     ``min_cohort``, its whole language stands in, then the whole corpus; failing that, only the fixed rules apply.
 
-    A null ``lang`` or ``source`` is a value like any other. A null or empty text has no words, and fails. Every row is
-    judged and counts towards its cohort, also a repeated one or one without a ``doc_id``. No rows give no rows.
+    A null ``lang`` or ``source`` is a value like any other. A null or empty text has no words, and fails; one of any
+    length is counted whole. Every row is judged and counts towards its cohort, also a repeated one or one without a
+    ``doc_id``. No rows give no rows.
     """
 
     min_words: int = 50
@@ -99,15 +103,18 @@ class QualityRules:
         counted = materialize(text_statistics(spread(id_and_text(docs, _row_hash(), _cohorts().alias("cohorts")))))
         n_words = F.col("n_words")
         failed = (n_words < self.min_words) | (100 * F.col("n_repeat_words") > self.max_repeat_percent * n_words)
-        rows = counted.withColumns({"base_failed": failed, "point": F.when(~failed, F.array(*map(F.expr, RATES)))})
+        point = F.when(~failed, F.array(*(F.expr(f"sqrt({count} / {among})") for count, among, _ in RATES)))
+        noise = F.when(~failed, F.array(*(F.expr(f"{event} / (4 * {among})") for _, among, event in RATES)))
+        rows = counted.withColumns({"base_failed": failed, "point": point, "noise": noise})
 
-        estimator = RobustCovariance(list(RATES.values()), self.support, self.min_cohort)
-        points = rows.where(~F.col("base_failed")).select(F.explode("cohorts").alias("cohort"), "point")
+        estimator = RobustCovariance(len(RATES), self.support, self.min_cohort)
+        points = rows.where(~F.col("base_failed")).select(F.explode("cohorts").alias("cohort"), "point", "noise")
+        squared = estimator.squared_distance() * F.expr("least(estimate.noise[0] / noise[0], 1)")
         estimates = Lookup.of(estimator.fit(points), ["cohort"])
         rows = rows.withColumn("squared", F.lit(None).cast("double"))
         for level in range(len(_COHORTS)):
             compared = estimates.join_to(rows.withColumn("cohort", F.col("cohorts")[level]), "left")
-            rows = compared.withColumn("squared", F.coalesce("squared", estimator.squared_distance())).drop("estimate")
+            rows = compared.withColumn("squared", F.coalesce("squared", squared)).drop("estimate")
 
         outlier = F.coalesce("squared", F.lit(0.0)) > chi_squared_quantile(1 - self.false_alarms, len(RATES))
         return rows.withColumns({"kept": ~F.col("base_failed") & ~outlier, "distance": F.sqrt("squared")})

@@ -2,8 +2,11 @@
 
 The estimate is the mean and covariance of the share of a cohort whose covariance has the least determinant. It is
 sought by concentration steps (Rousseeuw and Van Driessen, 1999): keep the points nearest to the current estimate, and
-estimate again from those. Two fixed starts compete, the medians and the means. As in the regularised form of the
-estimator, a floor is added to each variance, so a statistic that is 0 for most of a cohort leaves it invertible.
+estimate again from those. Two fixed starts compete, the medians and the means.
+
+Two things that are taken from the cohort itself keep the covariance invertible. No variance is less than the points'
+mean sampling noise, which matters for a statistic that is 0 for most of them. And correlations are shrunk by the share
+of them that a cohort of this size would show by chance (Schäfer and Strimmer, 2005).
 
 A step is one pass over all points. They are summed per thin shell of distance before the shuffle, and the shells are
 taken from the inside out, the last one in part. No cohort is ever sorted or gathered.
@@ -12,8 +15,8 @@ taken from the inside out, the last one in part. No cohort is ever sorted or gat
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,8 +25,10 @@ from careledger.operators.lookups import Lookup
 from careledger.operators.sequences import rows_so_far
 
 _SHELLS_PER_DOUBLING = 16
-# Values are rounded to this share of their floor for the median, which bounds the distinct values that it holds.
-_MEDIAN_GRAIN = 0.1
+# Values are rounded to so many places for the quartiles, which bounds the distinct values that those hold.
+_QUARTILE_PLACES = 3
+# The distance between the quartiles of a normal distribution, in standard deviations.
+_QUARTILE_RANGE = 1.349
 
 
 def chi_squared_cdf(value: float, freedom: int) -> float:
@@ -46,71 +51,78 @@ def chi_squared_quantile(share: float, freedom: int) -> float:
 
 @dataclass(frozen=True)
 class RobustCovariance:
-    """The estimator. ``floors`` has each dimension's least standard deviation, and ``support`` is the share to fit.
+    """The estimator for points of so many ``dimensions``, of which it fits the share ``support``.
 
-    Steps end when no cohort's log determinant falls by ``tolerance`` any more, or after ``max_steps``.
+    Steps go on until no cohort's log determinant falls ``tolerance`` below its least so far. The noise bounds it from
+    below, so they always end.
     """
 
-    floors: Sequence[float]
+    dimensions: int
     support: float = 0.75
     min_points: int = 30
-    tolerance: float = 0.01
-    max_steps: int = 20
+    tolerance: float = 0.02
 
     def __post_init__(self) -> None:
-        if not 0.5 <= self.support < 1 or min(self.floors) <= 0:
-            raise ValueError("the support must be from a half to below 1, and every floor positive")
+        if not 0.5 <= self.support < 1 or self.tolerance <= 0:
+            raise ValueError("the support must be from a half to below 1, and the tolerance positive")
 
     def fit(self, points: DataFrame) -> DataFrame:
-        """From rows of ``cohort`` and ``point``, an ``estimate`` for each cohort with ``min_points`` or more.
+        """From rows of ``cohort``, ``point`` and ``noise``, an ``estimate`` for each cohort of ``min_points`` or more.
 
-        An estimate is a struct of ``centre``, ``log_determinant`` and ``whitening``: the inverse of the covariance's
-        Cholesky factor, as the rows of its lower triangle. ``points`` is read once per step.
+        ``noise`` has the positive sampling variance of each of a point's values. An estimate is a struct of ``centre``,
+        mean ``noise``, ``log_determinant`` and ``whitening``: the inverse of the covariance's Cholesky factor, as the
+        rows of its lower triangle. ``points`` is read once per step.
         """
         estimates = Lookup.of(self._starts(points), ["cohort"])
-        for step in range(self.max_steps):
-            estimates = Lookup.of(self._concentrate(estimates.join_to(points, "inner")), ["cohort"])
-            gain = F.col("previous") - F.col("estimate.log_determinant")
-            if step and estimates.rows.agg(F.count_if(gain > self.tolerance)).first()[0] == 0:
+        for step in count():
+            estimates = Lookup.of(self._concentrate(estimates.join_to(points.drop("noise"), "inner")), ["cohort"])
+            if step and estimates.rows.where(F.col("gain") > self.tolerance).isEmpty():
                 break
         order = F.struct(F.round("estimate.log_determinant", 9), "start")
-        best = estimates.rows.groupBy("cohort").agg(F.min_by(F.struct("centre", "covariance"), order).alias("best"))
+        fitted = F.struct("centre", "covariance", "noise", "size")
+        best = estimates.rows.groupBy("cohort").agg(F.min_by(fitted, order).alias("best"))
         # The inner part of a normal distribution is narrower than the whole by this factor.
-        freedom = len(self.floors)
-        widening = self.support / chi_squared_cdf(chi_squared_quantile(self.support, freedom), freedom + 2)
+        inner = chi_squared_quantile(self.support, self.dimensions)
+        widening = self.support / chi_squared_cdf(inner, self.dimensions + 2)
         return self._factorise(best.select("cohort", "best.*"), widening).select("cohort", "estimate")
 
     def squared_distance(self) -> Column:
         """The squared Mahalanobis distance of column ``point`` under column ``estimate``."""
-        terms = [[] for _ in self.floors]
+        terms = [[] for _ in range(self.dimensions)]
         for cell, (i, j) in enumerate(self._cells):
             terms[i].append(f"estimate.whitening[{cell}] * (point[{j}] - estimate.centre[{j}])")
         return F.expr(" + ".join(f"pow({' + '.join(row)}, 2)" for row in terms))
 
     @property
     def _cells(self) -> list[tuple[int, int]]:
-        return [(i, j) for i in range(len(self.floors)) for j in range(i + 1)]
+        return [(i, j) for i in range(self.dimensions) for j in range(i + 1)]
 
     def _starts(self, points: DataFrame) -> DataFrame:
-        point = F.col("point")
-        grains = [floor * _MEDIAN_GRAIN for floor in self.floors]
+        def each(template: str) -> Column:
+            return F.expr(f"array({', '.join(template.format(i=i) for i in range(self.dimensions))})")
+
         cohorts = points.groupBy("cohort").agg(
-            F.count("*").alias("n"),
-            F.array(*(F.median(F.rint(point[i] / grain)) * grain for i, grain in enumerate(grains))).alias("medians"),
-            F.array(*(F.avg(point[i]) for i in range(len(grains)))).alias("means"),
+            F.count("*").alias("size"),
+            each(f"percentile(round(point[{{i}}], {_QUARTILE_PLACES}), array(0.25, 0.5, 0.75))").alias("quartiles"),
+            each("avg(point[{i}])").alias("means"),
+            each("avg(noise[{i}])").alias("noise"),
         )
-        centres = F.posexplode(F.array("medians", "means")).alias("start", "centre")
-        no_spread = F.array_repeat(F.lit(0.0), len(self._cells)).alias("covariance")
-        return self._factorise(cohorts.where(F.col("n") >= self.min_points).select("cohort", centres, no_spread))
+        centres = F.posexplode(F.array(each("quartiles[{i}][1]"), "means")).alias("start", "centre")
+        spread = f"pow((quartiles[{{0}}][2] - quartiles[{{0}}][0]) / {_QUARTILE_RANGE}, 2)"
+        covariance = F.array(*(F.expr(spread.format(i) if i == j else "0D") for i, j in self._cells))
+        large = cohorts.where(F.col("size") >= self.min_points)
+        starts = large.select("cohort", "size", "noise", centres, covariance.alias("covariance"))
+        return self._factorise(starts).withColumn("least", F.lit(math.inf))
 
     def _concentrate(self, points: DataFrame) -> DataFrame:
         """New estimates from the ``support`` of each cohort that is nearest to the estimate on its rows."""
-        point, dimensions = F.col("point"), range(len(self.floors))
+        point, dimensions = F.col("point"), range(self.dimensions)
         moments = {f"x{i}": point[i] for i in dimensions} | {f"x{i}_{j}": point[i] * point[j] for i, j in self._cells}
         shell = F.floor(F.log2(self.squared_distance() + 2.0**-10) * _SHELLS_PER_DOUBLING)
+        carried = {"least": F.col("least"), "size": F.col("size")} | {f"v{i}": F.col("noise")[i] for i in dimensions}
         shells = points.groupBy("cohort", "start", shell.alias("shell")).agg(
             F.count("*").alias("n"),
-            F.max("estimate.log_determinant").alias("previous"),
+            *(F.max(value).alias(name) for name, value in carried.items()),
             *(F.sum(moment).alias(name) for name, moment in moments.items()),
         )
         cohort, n = Window.partitionBy("cohort", "start"), F.col("n")
@@ -118,28 +130,37 @@ class RobustCovariance:
         inside = F.sum(n).over(rows_so_far(cohort.orderBy("shell"))) - n
         taken = shells.withColumn("part", F.least((wanted - inside) / n, F.lit(1.0))).where(F.col("part") > 0)
         means = taken.groupBy("cohort", "start").agg(
-            F.max("previous").alias("previous"),
+            *(F.max(name).alias(name) for name in carried),
             *(F.expr(f"sum(part * {name}) / sum(part * n)").alias(name) for name in moments),
         )
         centre = F.array(*(f"x{i}" for i in dimensions)).alias("centre")
         covariance = F.array(*(F.expr(f"x{i}_{j} - x{i} * x{j}") for i, j in self._cells)).alias("covariance")
-        return self._factorise(means.select("cohort", "start", "previous", centre, covariance))
+        noise = F.array(*(f"v{i}" for i in dimensions)).alias("noise")
+        estimates = self._factorise(means.select("cohort", "start", "least", "size", noise, centre, covariance))
+        reached = F.col("estimate.log_determinant")
+        return estimates.withColumns({"gain": F.col("least") - reached, "least": F.least("least", reached)})
 
     def _factorise(self, cohorts: DataFrame, widening: float = 1.0) -> DataFrame:
-        """Add the ``estimate`` for a ``centre`` and ``covariance``. Entry i, j of the factor is column ``li_j``, and
-        of its inverse ``wi_j``; each is written in terms of the columns before it.
+        """Add the ``estimate`` for a ``centre`` and ``covariance``. Variance i is column ``si``, entry i, j of the factor
+        is ``li_j``, and of its inverse ``wi_j``; each is written in terms of the columns before it.
         """
-        entries = []
-        for cell, (i, j) in enumerate(self._cells):
-            rest = " - ".join([f"covariance[{cell}] * {widening}D", *(f"l{i}_{k} * l{j}_{k}" for k in range(j))])
-            entry = f"sqrt({rest} + {self.floors[i] ** 2}D)" if i == j else f"({rest}) / l{j}_{j}"
-            entries.append(f"{entry} AS l{i}_{j}")
+        fitted = {cell: f"covariance[{number}] * {widening}D" for number, cell in enumerate(self._cells)}
+        entries = [f"greatest({fitted[i, i]}, noise[{i}]) AS s{i}" for i in range(self.dimensions)]
+        squares = [f"pow({fitted[i, j]}, 2) / s{i} / s{j}" for i, j in self._cells if i != j] or ["0"]
+        by_chance = " + ".join(f"pow(1 - {square}, 2)" for square in squares)
+        shrinkage = f"greatest(({by_chance}) / greatest({' + '.join(squares)}, 1e-12), 1) / size"
+        entries.append(f"greatest(1 - {shrinkage}, 0) AS trust")
+        for i, j in self._cells:
+            own = f"s{i}" if i == j else f"{fitted[i, j]} * trust"
+            rest = " - ".join([own, *(f"l{i}_{k} * l{j}_{k}" for k in range(j))])
+            entries.append(f"{f'sqrt({rest})' if i == j else f'({rest}) / l{j}_{j}'} AS l{i}_{j}")
         for i, j in self._cells:
             known = " + ".join(f"l{i}_{k} * w{k}_{j}" for k in range(j, i))
             entries.append(f"{f'-({known})' if known else 1} / l{i}_{i} AS w{i}_{j}")
         estimate = F.struct(
             "centre",
-            sum(2 * F.log(f"l{i}_{i}") for i in range(len(self.floors))).alias("log_determinant"),
+            "noise",
+            sum(2 * F.log(f"l{i}_{i}") for i in range(self.dimensions)).alias("log_determinant"),
             F.array(*(f"w{i}_{j}" for i, j in self._cells)).alias("whitening"),
         )
         return cohorts.selectExpr("*", *entries).select(*cohorts.columns, estimate.alias("estimate"))

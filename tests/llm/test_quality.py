@@ -6,10 +6,12 @@ import random
 import re
 import unicodedata
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from careledger.llm.quality import QualityRules, text_statistics
 from careledger.llm.robust_covariance import RobustCovariance, chi_squared_quantile
@@ -50,7 +52,8 @@ def test_the_estimate_ignores_a_fifth_of_outliers_and_sees_correlation(crowded_s
     points = np.vstack([clean, clean, outliers, clean[:29]])
     table = pa.table({"cohort": np.repeat([0, 1, 2], [4000, 5000, 29]), "point": points.tolist()})
 
-    estimates = dict(RobustCovariance([0.01] * 3).fit(crowded_spark.createDataFrame(table)).collect())
+    noisy = crowded_spark.createDataFrame(table).withColumn("noise", F.lit([1e-4] * 3))
+    estimates = dict(RobustCovariance(3).fit(noisy).collect())
 
     assert estimates.keys() == {0, 1}
     whitenings = np.zeros((2, 3, 3))
@@ -64,6 +67,33 @@ def test_the_estimate_ignores_a_fifth_of_outliers_and_sees_correlation(crowded_s
     assert flagged[:4000].mean() < 0.002
 
 
+def test_the_estimate_of_a_tiny_cohort_is_that_of_its_best_subset(spark):
+    draw = np.random.default_rng(0)
+    bulk, strays = draw.normal(size=(6, 12, 2)) @ [[1, 0.8], [0, 0.6]], draw.normal([5, -3], 1, (6, 4, 2))
+    cohorts = np.concatenate([bulk, strays], axis=1)
+    table = pa.table({"cohort": np.repeat(range(6), 16), "point": cohorts.reshape(-1, 2).tolist()})
+    noisy = spark.createDataFrame(table).withColumn("noise", F.lit([1e-6] * 2))
+    estimates = dict(RobustCovariance(2, min_points=16).fit(noisy).collect())
+    for number, points in enumerate(cohorts):
+        best = min(combinations(points, 12), key=lambda subset: np.linalg.det(np.cov(subset, rowvar=False)))
+        assert estimates[number].centre == pytest.approx(np.mean(best, axis=0))
+
+
+def test_a_document_that_is_odd_only_in_combination_is_rejected(spark):
+    def listing(seed: object, n_marked: int, n_shouted: int) -> str:
+        words = edited(prose(seed, 300), range(n_marked), "#").split()
+        return " ".join([*map(str.upper, words[:n_shouted]), *words[n_shouted:]])
+
+    usual = [listing(seed, 20 + seed, 20 + seed) for seed in range(120)]
+    texts = [*usual, listing("more marks", 120, 40), listing("more capitals", 40, 120)]
+    verdicts = QualityRules().assess(documents(spark, [*enumerate(texts)]))
+    assert rows_of(verdicts.where("not kept"), "doc_id", "base_failed") == Counter([(120, False), (121, False)])
+
+
+def test_no_documents_get_no_verdicts(spark):
+    assert QualityRules().assess(documents(spark, [])).isEmpty()
+
+
 def test_chi_squared_quantiles_match_the_tables():
     assert chi_squared_quantile(0.95, 1) == pytest.approx(3.8415, abs=1e-4)
     assert chi_squared_quantile(0.999, 5) == pytest.approx(20.515, abs=1e-3)
