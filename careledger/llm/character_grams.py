@@ -9,13 +9,19 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
 from careledger.llm import arrays
 
+# What stands for any of the characters with which writers mask a letter.
+WILDCARD = "*"
+_MASKS = "0123456789*@"
+
 _BOUNDARY = ord(" ")
+_CELLS_PER_STEP = 2**21
 _MARK, _LETTER = 1, 2
 # Odd multipliers that spread a code point over all 32 bits.
 _ROLL, _FINISH = np.uint32(0x9E3779B1), np.uint32(0x85EBCA6B)
@@ -65,6 +71,25 @@ class Bags:
         products = (column.take(self.columns) * self.values for column in matrix.T)
         return np.column_stack([arrays.sums(product, self.bounds) for product in products])
 
+    def summed(self, factors: np.ndarray, n_columns: int) -> np.ndarray:
+        """The sum of the rows, each times its factor."""
+        total = np.zeros(n_columns)
+        cuts = np.searchsorted(self.bounds, np.arange(0, len(self.columns), _CELLS_PER_STEP))
+        for start, stop in pairwise([*cuts, len(self)]):
+            bounds = self.bounds[start : stop + 1]
+            cells = slice(bounds[0], bounds[-1])
+            np.add.at(total, self.columns[cells], np.repeat(factors[start:stop], np.diff(bounds)) * self.values[cells])
+        return total
+
+    def through(self, other: Bags) -> Bags:
+        """The product with a matrix that has few cells. A row may have a column more than once."""
+        lengths = np.diff(other.bounds)
+        cells = np.flatnonzero((lengths > 0).take(self.columns))
+        rows = self.columns[cells]
+        reached = arrays.ranges(other.bounds[rows], lengths[rows])
+        values = np.repeat(self.values[cells], lengths[rows]) * other.values[reached]
+        return Bags(other.columns[reached], values, arrays.bounds_of(lengths[rows])[np.searchsorted(cells, self.bounds)])
+
 
 @dataclass(frozen=True)
 class Characters:
@@ -75,8 +100,8 @@ class Characters:
     has_letter: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> Characters:
-        """Normalise non-null texts."""
+    def of(cls, texts: pa.Array, masks: bool = False) -> Characters:
+        """Normalise non-null texts. With ``masks``, digits and the like are a ``WILDCARD`` within words."""
         decoded = (text.decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist())
         padded = [f" {unicodedata.normalize('NFC', text).lower()} " for text in decoded]
         points = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
@@ -85,8 +110,14 @@ class Characters:
         kinds[points] = True
         for point in np.flatnonzero(kinds):
             kinds[point] = {"L": _LETTER, "M": _MARK}.get(unicodedata.category(chr(point))[0], 0)
-        kinds = kinds.take(points)
-        return cls(np.where(kinds, points, _BOUNDARY), bounds, np.maximum.reduceat(kinds, bounds[:-1]) == _LETTER)
+        spelt = np.where(kinds, np.arange(len(kinds), dtype=np.uint32), _BOUNDARY)
+        spelt[[ord(mask) for mask in _MASKS if masks and ord(mask) < len(spelt)]] = ord(WILDCARD)
+        return cls(spelt.take(points), bounds, np.maximum.reduceat(kinds.take(points), bounds[:-1]) == _LETTER)
+
+    def texts(self) -> pa.Array:
+        """The normalised texts."""
+        whole = self.points.tobytes().decode("utf-32-le")
+        return pa.array([whole[start:stop] for start, stop in pairwise(self.bounds)], pa.string())
 
     def grams(self, orders: range, bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each length of n-gram: the bucket, below ``2 ** bits``, of every occurrence, and the texts' bounds."""

@@ -26,3 +26,21 @@ class Adam:
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient**2 - square)
             parameter -= unbiased_rate * mean / (np.sqrt(square) + 1e-8)
+
+
+class GroupLassoAdam:
+    """Adam with one step size per row of a table, after which each row is shrunk towards zero by its penalty."""
+
+    def __init__(self, table: np.ndarray, penalties: np.ndarray) -> None:
+        self._table, self._penalties = table, penalties[:, None]
+        self._mean, self._square, self._steps = np.zeros_like(table), np.zeros((len(table), 1)), 0
+
+    def step(self, rate: float, gradient: np.ndarray) -> None:
+        """Move the table against its gradient. A row whose gradient stays within its penalty stays at zero."""
+        self._steps += 1
+        self._mean += (gradient - self._mean) / min(self._steps, 5)
+        self._square += (np.square(gradient).sum(axis=1, keepdims=True) - self._square) / min(self._steps, 10)
+        sizes = rate / (np.sqrt(self._square) + 1e-12)
+        self._table -= sizes * self._mean
+        lengths = np.linalg.norm(self._table, axis=1, keepdims=True)
+        self._table *= (lengths - sizes * self._penalties).clip(0) / lengths.clip(1e-300)

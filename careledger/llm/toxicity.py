@@ -1,57 +1,63 @@
 """Scoring toxicity with a bag of subword embeddings (Joulin et al., 2017; Bojanowski et al., 2017).
 
-A text is the average of the vectors of all its character n-grams, and a linear softmax classifies that average.
-Vectors and softmax are trained together. A misspelt insult keeps most of its n-grams, and so most of its vector;
-n-grams are left out at random during training, so that no single one carries a word.
+A text is the average of the vectors of all its character n-grams, and a linear softmax classifies that average. Every
+hashed n-gram has a vector, and the table is trained together with the softmax.
 
-Insults are a few words in hundreds. Only n-grams that are several times as frequent in toxic texts get a vector of
-their own. All others share the zero vector, which keeps a small training set from being learned by heart, and a
-language or topic from standing in for the label.
+Insults are a few words in hundreds, so a group lasso holds the vectors at zero unless the labels call for more. That
+keeps a small training set from being learned by heart, and a language or topic from standing in for the label. The
+texts are also learned with spelling noise and with n-grams left out at random, so that no single one carries a word.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+import random
+from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from careledger.llm import arrays
 from careledger.llm.character_grams import Bags, Characters
-from careledger.llm.learning import Adam, softmax
+from careledger.llm.learning import Adam, GroupLassoAdam, softmax
+from careledger.llm.misspelling import lookalike, misspelt
 from careledger.llm.sampling import LabelledSample
-from careledger.llm.tables import id_and_text, spread, uniform_draw
+from careledger.llm.tables import id_and_text, spread
 from careledger.llm.tasks import map_slices
-from careledger.operators.lookups import Lookup
-from careledger.sources.scratch import materialize
+from careledger.llm.words import Words
 
 _ORDERS = range(3, 7)
 _HASH_BITS = 22
-# The G statistic that one n-gram in a thousand reaches by chance. Short of that, the best few are still taken.
-_SIGNIFICANT = 10.83
-_FEWEST_SUBWORDS = 64
-_LEAST_RATE_RATIO = 5
 # Averages are taken per thousand n-grams, which keeps the vectors near unit size.
 _PER = 1000
 # Every average takes in this many zero vectors, about 60 words' worth, so a stray n-gram can't condemn a short text.
 _NEUTRAL_GRAMS = 1000
-_BATCH_ROWS = 128
+_WORDS_PER_CALL = 2**16
+# Misspelling a word makes no difference unless it shifts the log odds by this much where it is one n-gram in a thousand.
+_TELLING = 1.0
 
 
 @dataclass(frozen=True)
 class ToxicityTraining:
-    """How to train. The model sees at most ``sample_rows`` labelled texts, and stops adding any at ``sample_bytes``."""
+    """How to train. The model sees at most ``sample_rows`` labelled texts, and stops adding any at ``sample_bytes``.
+
+    A vector costs ``penalty`` over the root of the number of texts for each unit of its length, and ``common_penalty``
+    more for each time in a thousand that its n-gram occurs in clean text. Each of the ``passes`` takes ``steps`` steps.
+    """
 
     sample_rows: int = 8000
     sample_bytes: int = 32 * 2**20
     dimensions: int = 8
-    steps: int = 800
-    learning_rate: float = 0.05
-    weight_decay: float = 1e-3
-    dropout: float = 0.5
+    passes: int = 4
+    steps: int = 120
+    learning_rate: float = 0.3
+    penalty: float = 0.008
+    common_penalty: float = 0.2
+    ridge: float = 1e-5
+    dropout: float = 0.6
+    noisy_copies: int = 3
+    lookalikes: float = 0.15
     seed: int = 0
 
     def fit(self, docs: DataFrame, labels: DataFrame) -> ToxicityModel:
@@ -60,118 +66,76 @@ class ToxicityTraining:
         A row with a null is skipped, and a repeated one counts once. Without examples of both classes, the model gives
         every text the toxic share of the labels, or else 0.
         """
-        label = (F.col("toxic").cast("long") != 0).alias("label")
-        labels = labels.select(F.col("doc_id").cast("long"), label).dropna().distinct()
-        counts = dict(labels.groupBy("label").count().collect())
-        # The labels are thinned out first, so that no text has to be shuffled to meet them.
-        population = F.when(F.col("label"), counts.get(True, 0)).otherwise(counts.get(False, 0))
-        chosen = Lookup.of(labels.where(uniform_draw(self.seed, "doc_id") * population < self.sample_rows), ["doc_id"])
-        rows = chosen.join_to_few(id_and_text(docs), "inner")
-        sample = LabelledSample.draw(materialize(rows), self.sample_rows, self.sample_bytes, self.seed)
-        return self.fit_sample(replace(sample, populations=np.array([counts[own] for own in sample.labels])))
+        sample = LabelledSample.of_flag(docs, labels, "toxic", self.sample_rows, self.sample_bytes, self.seed)
+        return self.fit_sample(sample)
 
     def fit_sample(self, sample: LabelledSample) -> ToxicityModel:
-        """Learn from a sample whose labels are ``False`` and ``True``."""
+        """Learn from a sample whose labels are ``False`` and ``True``.
+
+        A pass takes the gradient of the whole table. A vector at zero whose gradient is within its penalty would not
+        move, so the pass's steps work on the others alone.
+        """
         drawn = np.bincount(sample.classes, minlength=2)
         if not drawn.all():
             share = np.dot(sample.labels, sample.populations) / max(sample.populations.sum(), 1)
             bias = np.log(np.clip([1 - share, share], 1e-300, None))
-            return ToxicityModel(Subwords(np.zeros(1, np.int64)), np.zeros((1, 1)), np.zeros((1, 2)), bias)
-        subwords = self._choose_subwords(sample)
-        bags = Bags.stack([subwords.bags(docs["text"]) for docs in sample.slices()])
-        embeddings, weights, bias = self._descend(bags, sample.classes, len(subwords.buckets))
-        # The sample is balanced. This restores the share of each class among all labelled rows.
-        return ToxicityModel(subwords, embeddings, weights, bias + np.log(sample.populations / drawn))
-
-    def _choose_subwords(self, sample: LabelledSample) -> Subwords:
-        """Compare each n-gram's rate in the two classes, since its mere presence says more about a text's length.
-
-        Repeats within a text count by their logarithm, and an n-gram of a single toxic text is no evidence.
-        """
-        counts, toxic_holders, first = np.zeros((2, 2**_HASH_BITS), np.float32), np.zeros(2**_HASH_BITS, np.int32), 0
-        for docs in sample.slices():
-            bags = Bags.count(Characters.of(docs["text"]).grams(_ORDERS, _HASH_BITS), len(docs), _HASH_BITS)
-            classes = np.repeat(sample.classes[first : first + len(docs)], np.diff(bags.bounds))
-            np.add.at(counts.reshape(-1), classes << _HASH_BITS | bags.columns, 1 + np.log(bags.values))
-            np.add.at(toxic_holders, bags.columns[classes == 1], np.int32(1))
-            first += len(docs)
-        seen = np.union1d(np.flatnonzero(toxic_holders), [0])
-        observed, totals = counts[:, seen].astype(float), counts.sum(axis=1, keepdims=True, dtype=float).clip(1)
-        expected = observed.sum(axis=0) * totals / totals.sum()
-        evidence = 2 * (observed * np.log(observed.clip(1) / expected.clip(1e-9))).sum(axis=0)
-        clean_rate, toxic_rate = observed / totals
-        evidence *= (toxic_rate >= _LEAST_RATE_RATIO * clean_rate) & (toxic_holders[seen] > 1)
-        size = max(np.count_nonzero(evidence > _SIGNIFICANT), _FEWEST_SUBWORDS)
-        return Subwords(seen[np.argsort(-evidence, kind="stable")[:size]])
-
-    def _descend(self, bags: Bags, classes: np.ndarray, n_subwords: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Minimise the cross-entropy over embeddings, softmax weights and bias at once."""
-        random = np.random.default_rng(self.seed)
-        embeddings, bias = np.zeros((n_subwords, self.dimensions)), np.zeros(2)
-        weights = random.normal(0, self.dimensions**-0.5, (self.dimensions, 2))
-        optimiser, lengths = Adam(embeddings, weights, bias), np.diff(bags.bounds)
+            return ToxicityModel(np.empty(0, np.int64), np.zeros((0, 1)), np.zeros((1, 2)), bias)
+        texts, chance = _Texts.of(sample), random.Random(self.seed)
+        clean_rates = texts.by_subword((sample.classes == 0) / drawn[0])
+        penalties = self.penalty / len(sample.classes) ** 0.5 + self.common_penalty * clean_rates.astype(np.float32)
+        weights = np.random.default_rng(self.seed).normal(size=(self.dimensions, 2))
+        model = ToxicityModel(np.empty(0, np.int64), np.zeros((0, self.dimensions)), _unit_gap(weights), np.zeros(2))
+        for left in reversed(range(self.passes)):
+            noisy = texts.with_noise(model, self.noisy_copies, self.lookalikes, chance)
+            # Starting with higher penalties lets the strongest n-grams explain the labels first.
+            model = self._improve(model, noisy, penalties, left)
+        # Both classes weighed the same. This restores the share of each among all labelled rows.
+        return ToxicityModel(model.subwords, model.embeddings, model.weights, model.bias + np.log(sample.populations))
+
+    def _improve(self, model: ToxicityModel, texts: _Texts, penalties: np.ndarray, left: int) -> ToxicityModel:
+        penalties = penalties + (2**left - 1) * penalties.min()
+        shares = 0.5 / np.bincount(texts.classes)[texts.classes]
+        errors = (softmax(texts.bags.times(texts.word_logits(model)) + model.bias)[:, 1] - texts.classes) * shares
+        subwords = np.union1d(model.subwords, np.flatnonzero(np.abs(texts.by_subword(errors)) > penalties))
+        embeddings = np.zeros((len(subwords), self.dimensions))
+        embeddings[np.searchsorted(subwords, model.subwords)] = model.embeddings
+        model = ToxicityModel(subwords, embeddings, model.weights.copy(), model.bias.copy())
+        bags = texts.bags.through(model.known(texts.spellings))
+
+        table, layer = GroupLassoAdam(embeddings, penalties[subwords]), Adam(model.weights, model.bias)
+        masks = np.random.default_rng([self.seed, left])
         for step in range(self.steps):
-            rows = random.integers(len(bags), size=_BATCH_ROWS)
-            cells = arrays.ranges(bags.bounds[rows], lengths[rows])
-            kept = (random.random(len(cells)) >= self.dropout) / (1 - self.dropout)
-            # The batch stays sparse, since a text has few of the subwords of a wide lexicon.
-            shares = Bags(bags.columns[cells], bags.values[cells] * kept, arrays.bounds_of(lengths[rows]))
-
-            errors = (softmax(shares.times(embeddings @ weights) + bias) - np.eye(2)[classes[rows]]) / _BATCH_ROWS
-            by_cell = np.repeat(errors.T, lengths[rows], axis=1) * shares.values
-            by_subword = np.column_stack([np.bincount(shares.columns, own, n_subwords) for own in by_cell])
-            optimiser.step(
-                self.learning_rate * (1 - step / self.steps),
-                by_subword @ weights.T + self.weight_decay * embeddings,
-                embeddings.T @ by_subword + self.weight_decay * weights,
-                errors.sum(axis=0),
-            )
-        return embeddings, weights, bias
-
-
-@dataclass(frozen=True)
-class Subwords:
-    """The hash ``buckets`` of the n-grams that have a vector, in the order of those vectors."""
-
-    buckets: np.ndarray
-
-    def bags(self, texts: pa.Array) -> Bags:
-        """How often each of these occurs in each text, per thousand n-grams."""
-        parts, n_grams = [], np.full(len(texts), _NEUTRAL_GRAMS)
-        for buckets, bounds in Characters.of(texts).grams(_ORDERS, _HASH_BITS):
-            numbers = self._numbers.take(buckets)
-            known = np.flatnonzero(numbers)
-            parts.append((numbers[known] - 1, np.searchsorted(known, bounds)))
-            n_grams += np.diff(bounds)
-        return Bags.count(parts, len(texts), len(self.buckets).bit_length()).divided_by(n_grams / _PER)
-
-    @cached_property
-    def _numbers(self) -> np.ndarray:
-        """By bucket, the subword's number from 1, or 0."""
-        numbers = np.zeros(2**_HASH_BITS, np.min_scalar_type(len(self.buckets)))
-        numbers[self.buckets] = np.arange(1, len(self.buckets) + 1)
-        return numbers
+            rate = self.learning_rate * (1 - step / self.steps)
+            kept = (masks.random(len(bags.values), np.float32) >= self.dropout) / np.float32(1 - self.dropout)
+            thinned = Bags(bags.columns, bags.values * kept, bags.bounds)
+            by_embedding, by_weight, by_bias = model.gradients(thinned, texts.classes, shares)
+            table.step(rate, by_embedding + self.ridge * embeddings)
+            layer.step(rate / 10, by_weight, by_bias)
+            # Without this, the weights would grow so that the vectors could shrink and dodge their penalty.
+            model.weights[:] = _unit_gap(model.weights)
+        used = embeddings.any(axis=1)
+        return ToxicityModel(subwords[used], embeddings[used], model.weights, model.bias)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A trained model: a row of ``embeddings`` per subword, and the softmax's ``weights`` and ``bias``."""
+    """The softmax's ``weights`` and ``bias``, and the table's non-zero ``embeddings`` with their ``subwords``' hashes."""
 
-    subwords: Subwords
+    subwords: np.ndarray
     embeddings: np.ndarray
     weights: np.ndarray
     bias: np.ndarray
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """For each text, the probability that it is toxic."""
-        # Averaging commutes with the linear layer, so that is applied to the few vectors instead of the many texts.
-        return softmax(self.subwords.bags(texts).times(self.embeddings @ self.weights) + self.bias)[:, 1]
+        return self._softmax(self.bags(texts))[:, 1]
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row, ``doc_id`` and the ``score`` of its whole text, from 0 to 1.
 
-        A null or empty text gets the score of the bias alone. Equal texts get equal scores, whatever their ``doc_id``,
-        which may be null or repeated. Other columns are ignored. No rows give no rows.
+        A null or empty text gets the score of the bias alone. A very long text is averaged whole, so it takes more
+        insults. Equal texts get equal scores, whatever their ``doc_id``, which may be null or repeated. Other columns
+        are ignored. No rows give no rows.
         """
         model = docs.sparkSession.sparkContext.broadcast(self)
 
@@ -179,3 +143,102 @@ class ToxicityModel:
             return pa.record_batch({"doc_id": docs["doc_id"], "score": model.value.probabilities(docs["text"])})
 
         return map_slices(spread(id_and_text(docs)), score_slice, "doc_id long, score double")
+
+    def bags(self, texts: pa.Array) -> Bags:
+        """How often each of the subwords occurs in each text, per thousand n-grams."""
+        parts, n_grams = [], np.full(len(texts), _NEUTRAL_GRAMS)
+        for buckets, bounds in Characters.of(texts, masks=True).grams(_ORDERS, _HASH_BITS):
+            known = self.known(Bags(buckets, np.broadcast_to(1, len(buckets)), bounds))
+            parts.append((known.columns, known.bounds))
+            n_grams += np.diff(bounds)
+        return Bags.count(parts, len(texts), len(self.subwords).bit_length()).divided_by(n_grams / _PER)
+
+    def known(self, bags: Bags) -> Bags:
+        """Bags of hashes as bags of rows of the embeddings, without those whose vector is zero."""
+        numbers = self._numbers.take(bags.columns)
+        cells = np.flatnonzero(numbers)
+        return Bags(numbers[cells] - 1, bags.values[cells], np.searchsorted(cells, bags.bounds))
+
+    def gradients(self, bags: Bags, classes: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, ...]:
+        """How the cross-entropy, weighted by ``shares``, changes with embeddings, weights and bias."""
+        errors = (self._softmax(bags)[:, 1] - classes) * shares
+        by_subword = np.outer(bags.summed(errors, len(self.subwords)), [-1, 1])
+        return by_subword @ self.weights.T, self.embeddings.T @ by_subword, errors.sum() * np.array([-1, 1])
+
+    def _softmax(self, bags: Bags) -> np.ndarray:
+        # Averaging commutes with the linear layer, so that is applied to the few vectors instead of the many texts.
+        return softmax(bags.times(self.embeddings @ self.weights) + self.bias)
+
+    @cached_property
+    def _numbers(self) -> np.ndarray:
+        """By hash, the subword's number from 1, or 0."""
+        numbers = np.zeros(2**_HASH_BITS, np.min_scalar_type(len(self.subwords)))
+        numbers[self.subwords] = np.arange(1, len(self.subwords) + 1)
+        return numbers
+
+
+@dataclass(frozen=True)
+class _Texts:
+    """Training texts as ``bags`` of ``words`` per thousand n-grams, and each word's n-grams as its ``spellings``."""
+
+    bags: Bags
+    classes: np.ndarray
+    words: pa.Array
+    spellings: Bags
+
+    @classmethod
+    def of(cls, sample: LabelledSample) -> _Texts:
+        parts = [Words.of(Characters.of(docs["text"], masks=True).texts()) for docs in sample.slices()]
+        united = pa.concat_arrays([part.vocabulary for part in parts]).dictionary_encode()
+        numbers = np.split(united.indices.to_numpy(), np.cumsum([len(part.vocabulary) for part in parts]))
+        words = united.dictionary.cast(pa.string())
+        counts = Bags.stack(
+            [
+                Bags.count([(own[part.codes], part.bounds)], len(part.counts), len(words).bit_length())
+                for own, part in zip(numbers, parts)
+            ]
+        )
+        spellings = _spellings(words)
+        n_grams = counts.times(arrays.sums(spellings.values, spellings.bounds)[:, None])[:, 0] + _NEUTRAL_GRAMS
+        return cls(counts.divided_by(n_grams / _PER), sample.classes, words, spellings)
+
+    def word_logits(self, model: ToxicityModel) -> np.ndarray:
+        return model.known(self.spellings).times(model.embeddings @ model.weights)
+
+    def by_subword(self, factors: np.ndarray) -> np.ndarray:
+        """For every hash, the sum over texts of its rate there times the text's factor."""
+        return self.spellings.summed(self.bags.summed(factors, len(self.words)), 2**_HASH_BITS)
+
+    def with_noise(self, model: ToxicityModel, copies: int, lookalikes: float, chance: random.Random) -> _Texts:
+        """These texts, and noisy copies of them.
+
+        In a copy, the words that tell the model anything are misspelt. A toxic text may also be diluted, and the share
+        ``lookalikes`` of clean ones get a lookalike of a telling word in place of their last.
+        """
+        bags, is_telling = self.bags, np.abs(np.diff(self.word_logits(model))[:, 0]) > _TELLING
+        cells = np.flatnonzero(is_telling[bags.columns])
+        if not (telling := self.words.take(bags.columns[cells]).to_pylist()):
+            return self
+        last_clean = bags.bounds[1:][(self.classes == 0) & (np.diff(bags.bounds) > 0)] - 1
+        last_clean = np.array([cell for cell in last_clean if chance.random() < lookalikes], np.int64)
+        cells, parts, variants = np.append(cells, last_clean), [bags], []
+        for _ in range(copies):
+            columns = bags.columns.copy()
+            columns[cells] = len(self.words) + len(variants) + np.arange(len(cells))
+            variants += [misspelt(word, chance) for word in telling]
+            variants += [lookalike(word, chance) for word in chance.choices(telling, k=len(last_clean))]
+            dilution = np.array([chance.choice([1, 1, 2, 3]) if toxic else 1 for toxic in self.classes])
+            parts.append(Bags(columns, bags.values, bags.bounds).divided_by(dilution))
+        words = pa.array(variants, pa.string())
+        spellings, classes = Bags.stack([self.spellings, _spellings(words)]), np.tile(self.classes, len(parts))
+        return _Texts(Bags.stack(parts), classes, pa.concat_arrays([self.words, words]), spellings)
+
+
+def _spellings(words: pa.Array) -> Bags:
+    parts = (words[start : start + _WORDS_PER_CALL] for start in range(0, len(words) + 1, _WORDS_PER_CALL))
+    grams = ((Characters.of(part, masks=True).grams(_ORDERS, _HASH_BITS), len(part)) for part in parts)
+    return Bags.stack([Bags.count(own, n_words, _HASH_BITS) for own, n_words in grams])
+
+
+def _unit_gap(weights: np.ndarray) -> np.ndarray:
+    return weights / np.linalg.norm(np.diff(weights))

@@ -10,9 +10,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from careledger.llm.character_grams import Characters
 from careledger.llm.language import LanguageTraining
 from careledger.llm.sampling import LabelledSample
-from careledger.llm.toxicity import ToxicityTraining
+from careledger.llm.toxicity import ToxicityModel, ToxicityTraining
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, rows_of
 
 # Made-up words that stand in for insults.
@@ -81,6 +82,30 @@ def test_the_rarer_insults_of_a_wide_lexicon_are_caught():
     assert np.count_nonzero(scores > 0.5) == len(lexicon)
 
 
+def test_scores_and_gradients_are_those_of_a_plain_average():
+    def hashes(text: str) -> np.ndarray:
+        return np.concatenate([own for own, _ in Characters.of(pa.array([text]), masks=True).grams(range(3, 7), 22)])
+
+    assert len(hashes("m0r*n")) == 5 + 4 + 3 + 2
+    texts, classes, draw = ["m0r*n m0r*n, a", "Moron!", "moon", ""], np.array([1, 1, 0, 0]), np.random.default_rng(0)
+    subwords = np.unique(hashes("moron m*r*n"))
+    parameters = [draw.normal(size=shape) / 4 for shape in ((len(subwords), 3), (3, 2), 2)]
+
+    def by_hand() -> np.ndarray:
+        table = dict(zip(subwords, parameters[0]))
+        vectors = [[table.get(own, np.zeros(3)) for own in hashes(text)] + [np.zeros(3)] * 1000 for text in texts]
+        odds = np.exp([1000 * np.mean(own, axis=0) @ parameters[1] + parameters[2] for own in vectors])
+        return odds / odds.sum(axis=1, keepdims=True)
+
+    model = ToxicityModel(subwords, *parameters)
+    assert model.probabilities(pa.array(texts)) == pytest.approx(by_hand()[:, 1], rel=1e-5)
+    for parameter, gradient in zip(parameters, model.gradients(model.bags(pa.array(texts)), classes, np.ones(4))):
+        for place in np.ndindex(parameter.shape):
+            before = np.log(by_hand()[range(4), classes]).sum()
+            parameter[place] += 1e-7
+            assert (before - np.log(by_hand()[range(4), classes]).sum()) / 1e-7 == pytest.approx(gradient[place], abs=1e-3)
+
+
 @pytest.mark.parametrize(("labels", "score"), [([], 0), (["1", "1"], 1), (["0", "1", "0", "0"], 0.25)])
 def test_with_nothing_to_learn_from_the_score_is_the_share_of_toxic_rows(spark, labels, score):
     labelled = documents(spark, [(doc, "", label) for doc, label in enumerate(labels)])

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import html
+import re
 import zlib
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -12,6 +14,8 @@ import pyarrow as pa
 import pytest
 
 from careledger.llm import plain_sql, queries
+from careledger.llm.sampling import LabelledSample
+from careledger.llm.toxicity import ToxicityTraining
 from tests.llm.corpora import library_ids
 from tests.support import assert_same_rows
 
@@ -79,6 +83,26 @@ def test_toxicity_of_held_out_documents(spark, sample, labelled):
     assert 2 * (unseen.toxic * unseen.predicted).sum() / (unseen.toxic.sum() + unseen.predicted.sum()) > 0.85
 
 
+def test_toxic_documents_stay_caught_with_every_insult_misspelt(sample):
+    docs, labels = (pd.read_parquet(Path(sample).with_name("sf0.1") / f"{name}.parquet") for name in ("documents", "labels"))
+    docs = docs.merge(labels)
+    held_out = np.array([zlib.crc32(str(doc).encode()) % 4 == 2 for doc in docs.doc_id])
+    seen, unseen = docs[~held_out], docs[held_out]
+    examples = LabelledSample(pa.array([*seen.text]), seen.toxic.to_numpy(int), [False, True], np.bincount(seen.toxic))
+    model = ToxicityTraining().fit_sample(examples)
+    flagged = model.probabilities(pa.array([*unseen.text])) >= 0.3
+    caught = unseen.text[flagged & (unseen.toxic == 1)]
+    assert 2 * len(caught) / (flagged.sum() + unseen.toxic.sum()) >= 0.95
+
+    holders = docs.assign(word=docs.text.str.findall("[a-z]+").map(set)).explode("word").groupby("word").toxic
+    insults = re.compile("|".join(holders.size().index[(holders.size() > 50) & (holders.mean() == 1)]))
+    edits = [r"\1\2\4", r"\1\3\2\4", r"\1\2*\4", r"\1\g<2>0\4", r"\1\2\3\3\4"]
+    for edit in edits:
+        texts = [insults.sub(lambda word: re.sub("(.)(.)(.)(.*)", edit, word[0]), text) for text in caught]
+        assert texts != [*caught]
+        assert np.mean(model.probabilities(pa.array(texts)) >= 0.3) >= 0.9
+
+
 def test_quality_of_held_out_documents(spark, sample, labelled):
     scored = labelled.merge(queries.quality_scores(spark, sample).toPandas())
     assert scored.held_out.tolist() == (labelled.checksum % 4 == 2).tolist()
