@@ -88,7 +88,8 @@ class Bags:
         rows = self.columns[cells]
         reached = arrays.ranges(other.bounds[rows], lengths[rows])
         values = np.repeat(self.values[cells], lengths[rows]) * other.values[reached]
-        return Bags(other.columns[reached], values, arrays.bounds_of(lengths[rows])[np.searchsorted(cells, self.bounds)])
+        bounds = arrays.bounds_of(lengths[rows])[np.searchsorted(cells, self.bounds)]
+        return Bags(other.columns[reached], values, bounds)
 
 
 @dataclass(frozen=True)

@@ -66,8 +66,8 @@ class Lines:
         numbers = np.array([number for own in numbered for number, _ in own], np.int64)
         measures = _character_measures(lines) | _word_measures(pa.array(lines, pa.large_binary()), bounds)
         measures["word_length"] = measures["length"] / measures["words"]
-        classes = np.column_stack([np.digitize(measures[name], cuts).astype(np.int16) for name, cuts in MEASURES.items()])
-        return cls(classes, measures["length"], np.diff(numbers, prepend=0) > 1, bounds)
+        classes = [np.digitize(measures[name], cuts).astype(np.int16) for name, cuts in MEASURES.items()]
+        return cls(np.column_stack(classes), measures["length"], np.diff(numbers, prepend=0) > 1, bounds)
 
     @classmethod
     def stack(cls, parts: list[Lines]) -> Lines:

@@ -117,7 +117,7 @@ class Manifest:
         return self.spark.read.schema(_LEAVES).parquet(f"{self.folder}/leaves.parquet")
 
     def proofs(self) -> DataFrame:
-        """The :meth:`leaves` with ``subroot``, ``root``, and the ``witness`` that leads through the one to the other."""
+        """The :meth:`leaves` with ``subroot``, ``root``, and the ``witness`` that leads to both."""
         return self._with_proofs(self.leaves())
 
     def verify(self, docs: DataFrame) -> DataFrame:
@@ -197,5 +197,6 @@ def _climb(nodes: DataFrame, layout: TreeLayout) -> DataFrame:
     if blocks.where(F.col("block") > 0).isEmpty():
         return within.drop("block")
     above = _climb(_block_roots(nodes, layout), layout).select("group", "position", "top", "witness")
-    joined = null_safe_join(within.drop("top"), above.toDF("group", "block", "top", "above"), ["group", "block"], "left")
+    block = ["group", "block"]
+    joined = null_safe_join(within.drop("top"), above.toDF(*block, "top", "above"), block, "left")
     return joined.withColumn("witness", F.concat("witness", "above")).drop("block", "above")

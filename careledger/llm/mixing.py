@@ -77,9 +77,9 @@ class Mixture:
     A source's words taken differ from its target by at most half of one document. The choice depends on the seed and
     the documents, not on their order or partitioning.
 
-    A null ``source`` is a source of its own. A null or empty text has size 0 and is repeated like any other; a source
-    without words or weight gives nothing. Repeated rows each count, and are taken or left together. ``doc_id`` may be
-    null or shared. No rows give no rows.
+    A null ``source`` is a source of its own. A null or empty text has size 0 and is repeated like any other, and a
+    very long one is taken whole or not at all. A source without words or weight gives nothing. Repeated rows each
+    count, and are taken or left together. ``doc_id`` may be null or shared. No rows give no rows.
     """
 
     weighting: Weighting
@@ -104,8 +104,9 @@ class Mixture:
         rows = docs.select(F.col("source").cast("string"), self._draw(), F.struct("*").alias("row"))
         planned = self._quotas(self._measure(docs)).join_to(rows, "inner")
         copies = planned.select("row", F.posexplode(F.array_repeat("draw", _copies())).alias("epoch", "draw"))
-        dealt = copies.select("row", F.xxhash64("draw", "epoch").alias("place"))
-        return dealt.repartition("place").sortWithinPartitions("place").select("row.*")
+        # Equal rows have one place. Their input partition keeps a flood of them from meeting in one task.
+        dealt = copies.select("row", F.xxhash64("draw", "epoch").alias("place"), F.spark_partition_id().alias("part"))
+        return dealt.repartition("place", "part").sortWithinPartitions("place").select("row.*")
 
     def _draw(self) -> Column:
         return F.xxhash64(F.lit(self.seed), F.col("doc_id").cast("long"), text_or_empty()).alias("draw")

@@ -23,7 +23,8 @@ BORDER, NEW_CONTAINER, SAME_CONTAINER, SAME_BLOCK = EDGE_KINDS = range(4)
 
 _STORY_TAGS = ("article", "main")
 _FURNITURE_TAGS = frozenset("aside dialog footer menu nav search".split())
-_NOTED_TAGS = _FURNITURE_TAGS | frozenset("article blockquote dl figure form header main ol pre section table ul".split())
+_NOTED_TAGS = _FURNITURE_TAGS.union(_STORY_TAGS, "blockquote dl figure form header ol pre section table ul".split())
+_SENTENCE_ENDS = tuple(".!?…。”")
 # A block of this many characters outside links counts as a whole paragraph.
 _PARAGRAPH_CHARS = 120
 # Each paragraph counts this much of the one before, at which the first container with two of them beats any later one.
@@ -93,7 +94,8 @@ class _Outline:
             self._nodes[element] = _Node(element, self._nodes.get(element.parent), has_controls=element.has_controls)
         self._sum_upwards()
         self._hand_down(names)
-        self._prose_before = [0, *accumulate(_paragraphs(own) * 0.3 ** self._nodes[own.element].doubts for own in blocks)]
+        prose = (_paragraphs(block) * 0.3 ** self._nodes[block.element].doubts for block in blocks)
+        self._prose_before = [0, *accumulate(prose)]
         headings = [number for number, block in enumerate(blocks) if block.element.tag in HEADINGS]
         best = max(headings, key=self._headline_merit, default=None)
         self._headline = best if headings and self._headline_merit(best) > 0 else None
@@ -167,6 +169,7 @@ class _Outline:
         return block.element.tag in HEADINGS and len(block.text) > 2 and block.text[:40] in self._page.title[:400]
 
     def _headline_merit(self, number: int) -> float:
+        """A headline is a high, early heading that the title repeats, and that opens prose rather than links."""
         block = self._page.blocks[number]
         node = self._nodes[block.element]
         following = self._page.blocks[number + 1 : number + 4]
@@ -218,7 +221,10 @@ class _Outline:
         self._spine_signatures = {node.signature: node for node in spine}
         headless = self._headline is None and not self._core.article
         self._setting = f"headless {max(node.hint for node in spine).name}" if headless else "headed"
-        is_stray = any(node.element.tag in _FURNITURE_TAGS for node in spine)
+        # A story under a first-level heading may well lie within a menu whose end tag is missing.
+        has_h1 = self._headline is not None and self._page.blocks[self._headline].element.tag == "h1"
+        suspects = spine[: spine.index(story) + 1] if has_h1 else spine
+        is_stray = any(node.element.tag in _FURNITURE_TAGS for node in suspects)
         zones = {spine[-1]: "outside"} | ({} if is_stray else {story: "story", self._core: "core"})
         for node in self._nodes.values():
             parent = node.parent
@@ -246,7 +252,7 @@ class _Outline:
             f"{node.zone} usual_tag={tag == self._page.blocks[self._core_start].element.tag} {kind}",
             f"{node.zone} record={node.in_record}",
             f"{kind} length={min(len(text).bit_length(), 10)}",
-            f"sentence={text.endswith(tuple('.!?…。”'))}",
+            f"sentence={text.endswith(_SENTENCE_ENDS)}",
             f"copyright={'©' in text}",
             *(f"{node.zone} within={ancestor} headline={number == self._headline}" for ancestor in sorted(node.tags)),
             f"{node.zone} {self._setting}",

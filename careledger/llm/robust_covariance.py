@@ -141,8 +141,8 @@ class RobustCovariance:
         return estimates.withColumns({"gain": F.col("least") - reached, "least": F.least("least", reached)})
 
     def _factorise(self, cohorts: DataFrame, widening: float = 1.0) -> DataFrame:
-        """Add the ``estimate`` for a ``centre`` and ``covariance``. Variance i is column ``si``, entry i, j of the factor
-        is ``li_j``, and of its inverse ``wi_j``; each is written in terms of the columns before it.
+        """Add the ``estimate`` for a ``centre`` and ``covariance``. Variance i is column ``si``, entry i, j of the
+        factor is ``li_j``, and of its inverse ``wi_j``; each is written in terms of the columns before it.
         """
         fitted = {cell: f"covariance[{number}] * {widening}D" for number, cell in enumerate(self._cells)}
         entries = [f"greatest({fitted[i, i]}, noise[{i}]) AS s{i}" for i in range(self.dimensions)]

@@ -169,7 +169,7 @@ def _search_blocks(entries: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _roots(formed: DataFrame) -> DataFrame:
-    """The ``root`` of each word that has a form. Every pass doubles the stride, and counts rise, so there is no cycle."""
+    """The ``root`` of each word that has a form. Every pass doubles the stride. Counts rise, so all paths end."""
     links = formed.select("word", F.col("form").alias("root")).dropna()
     while True:
         jumped = stage(lookup_join(links, links.toDF("root", "onward"), ["root"], "left"), "roots")

@@ -72,8 +72,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     Adds ``n_words`` (before the cut), ``n_removed`` and ``removed_spans``, replacing columns of those names; other
     columns pass through. A span takes the white space after it along, and all other white space stays.
 
-    A null or empty text, or one shorter than a window, is unchanged. Repeated rows are copies of each other, and all
-    lose their text. Rows with a null or shared ``doc_id`` are each judged on their own text. No rows give no rows.
+    A null or empty text, or one shorter than a window, is unchanged, and a very long one is searched whole. Repeated
+    rows are copies of each other, and all lose their text. Rows with a null or shared ``doc_id`` are each judged on
+    their own text. No rows give no rows.
     """
     rows = docs.select(F.col("doc_id").cast("long"), text_hash(), F.struct("*").alias("row"))
     marked = _with_spans(rows, stage(repeated_spans(docs, window), "repeated-spans"))

@@ -34,7 +34,7 @@ _PER = 1000
 # Every average takes in this many zero vectors, about 60 words' worth, so a stray n-gram can't condemn a short text.
 _NEUTRAL_GRAMS = 1000
 _WORDS_PER_CALL = 2**16
-# Misspelling a word makes no difference unless it shifts the log odds by this much where it is one n-gram in a thousand.
+# Misspelling a word makes little difference unless its n-grams together weigh this much in the log odds.
 _TELLING = 1.0
 
 
@@ -43,7 +43,8 @@ class ToxicityTraining:
     """How to train. The model sees at most ``sample_rows`` labelled texts, and stops adding any at ``sample_bytes``.
 
     A vector costs ``penalty`` over the root of the number of texts for each unit of its length, and ``common_penalty``
-    more for each time in a thousand that its n-gram occurs in clean text. Each of the ``passes`` takes ``steps`` steps.
+    more for each time in a thousand that its n-gram occurs in clean text. Each of the ``passes`` takes ``steps`` steps
+    over the texts and fresh ``noisy_copies`` of them.
     """
 
     sample_rows: int = 8000
@@ -119,7 +120,7 @@ class ToxicityTraining:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The softmax's ``weights`` and ``bias``, and the table's non-zero ``embeddings`` with their ``subwords``' hashes."""
+    """The hashes of the ``subwords`` with non-zero ``embeddings``, and the softmax's ``weights`` and ``bias``."""
 
     subwords: np.ndarray
     embeddings: np.ndarray

@@ -2,7 +2,8 @@
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the last return the
 columns that they were given. Null and empty texts fail the first stage, and a repeated row leaves the second once;
-each stage also takes such rows on its own, as its operator describes. An empty table stays empty throughout.
+each stage also takes such rows on its own, as its operator describes. No stage shortens a text for its length; a very
+long one is packed into many sequences. An empty table stays empty throughout.
 """
 
 from __future__ import annotations

@@ -103,7 +103,8 @@ def test_scores_and_gradients_are_those_of_a_plain_average():
         for place in np.ndindex(parameter.shape):
             before = np.log(by_hand()[range(4), classes]).sum()
             parameter[place] += 1e-7
-            assert (before - np.log(by_hand()[range(4), classes]).sum()) / 1e-7 == pytest.approx(gradient[place], abs=1e-3)
+            after = np.log(by_hand()[range(4), classes]).sum()
+            assert (before - after) / 1e-7 == pytest.approx(gradient[place], abs=1e-3)
 
 
 @pytest.mark.parametrize(("labels", "score"), [([], 0), (["1", "1"], 1), (["0", "1", "0", "0"], 0.25)])

@@ -96,27 +96,30 @@ PAGES = {
         ["Harvest", ONE, TWO],
     ),
     "named inserts between paragraphs": (
-        f"""<article><h1>Harvest</h1><p>{ONE}</p><div class="cookie-banner"><p>We use cookies. {TWO}</p></div><p>{TWO}</p>
-        <div class="related"><h3>Read more</h3><p>{CHATTER}</p></div><div class="newsletter"><p>Get our letter.</p></div>
-        <p>{THREE}</p><div class="social">Share this story</div></article>""",
+        f"""<article><h1>Harvest</h1><p>{ONE}</p><div class="cookie-banner"><p>We use cookies. {TWO}</p></div>
+        <p>{TWO}</p><div class="related"><h3>Read more</h3><p>{CHATTER}</p></div>
+        <div class="newsletter"><p>Get our letter.</p></div><p>{THREE}</p>
+        <div class="social">Share this story</div></article>""",
         ["Harvest", ONE, TWO, THREE],
     ),
     "manual": (
         f"""<title>Installing</title><div class="sphinxsidebar"><h3>Contents</h3>{LINKS}</div><div role="main">
         <div class="section" id="installing"><h1>Installing</h1><p>{TWO}</p><div class="section" id="search-paths">
-        <h2>Paths</h2><p>{ONE}</p><div class="highlight"><pre><span class="k">make</span> <span class="n">all</span></pre>
+        <h2>Paths</h2><p>{ONE}</p>
+        <div class="highlight"><pre><span class="k">make</span> <span class="n">all</span></pre>
         </div></div><div class="section" id="menu"><h2>The menu</h2><p>{THREE}</p></div></div></div>
         <div class="footer">© Us</div>""",
         ["Installing", TWO, "Paths", ONE, "make all", "The menu", THREE],
     ),
     "teasers before the story": (
         f"""<title>Harvest</title><div><article><h2><a href=/1>Rain</a></h2><p>{CHATTER}</article>
-        <article><h2><a href=/2>Sun</a></h2><p>{THREE}</article></div><article><h1>Harvest</h1><p>{ONE}<p>{TWO}</article>""",
+        <article><h2><a href=/2>Sun</a></h2><p>{THREE}</article></div>
+        <article><h1>Harvest</h1><p>{ONE}<p>{TWO}</article>""",
         ["Harvest", ONE, TWO],
     ),
     "text broken by line breaks": (
-        f"""<div id=top>{LINKS}</div><div id=story><h1>Harvest</h1>{ONE}<br><br>{TWO}<div class=ads>Buy boats.</div>{THREE}
-        </div><div id=bottom>© Farm</div>""",
+        f"""<div id=top>{LINKS}</div><div id=story><h1>Harvest</h1>{ONE}<br><br>{TWO}
+        <div class=ads>Buy boats.</div>{THREE}</div><div id=bottom>© Farm</div>""",
         ["Harvest", f"{ONE} {TWO}", THREE],
     ),
     "flat page": (
@@ -124,6 +127,7 @@ PAGES = {
         <div id="comments"><p>{CHATTER}</p><p>{THREE}</p></div><footer>© Farm</footer>""",
         ["Harvest", ONE, "Later", TWO],
     ),
+    "menu without an end tag": (f"<nav>{LINKS}<div><h1>Harvest</h1><p>{ONE}<p>{TWO}</div>", ["Harvest", ONE, TWO]),
     "boxed remark": (
         f"""<main><h1>Harvest</h1><p>{ONE}</p><div class="callout"><p>{TWO}</p></div><p>{THREE}</p></main>""",
         ["Harvest", ONE, TWO, THREE],
@@ -171,8 +175,8 @@ def test_main_text_of_a_page(extractor, layout):
     assert extractor.main_texts([html]) == ["\n\n".join(blocks)]
 
 
-@pytest.mark.parametrize("others", ["", f"<section id=methods><h2>Methods</h2><p>{THREE}</p></section>"], ids=["0", "1"])
-@pytest.mark.parametrize("name", ["results", "discussion", "related-work", "side-effects", "search-strategy", "consent"])
+@pytest.mark.parametrize("others", ["", f"<section id=methods><h2>Methods</h2><p>{THREE}</p></section>"], ids=range(2))
+@pytest.mark.parametrize("name", "results discussion related-work side-effects search-strategy consent".split())
 def test_a_section_stays_whatever_it_is_about(extractor, name, others):
     section = f'<section id="{name}"><h2>Findings</h2><p>{TWO}</p></section>'
     html = f"<nav>{LINKS}</nav><article><h1>A trial</h1><p>{ONE}</p>{others}{section}</article><footer>© Us</footer>"

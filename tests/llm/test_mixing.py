@@ -22,6 +22,18 @@ def rows() -> list[tuple]:
     return [*named, named[20], (None, "no id", None, "b")]
 
 
+def test_water_filling_equals_searching_for_the_level(spark):
+    draw = random.Random(0)
+    sources = [(str(name), int(10 ** draw.uniform(1, 5)), draw.uniform(0.1, 5)) for name in range(40)]
+    budget, low, high = 2 * sum(size for _, size, _ in sources), 0.0, 1e9
+    for _ in range(100):
+        level = (low + high) / 2
+        targets = {name: min(weight * level, 3 * size) for name, size, weight in sources}
+        low, high = (level, high) if sum(targets.values()) < budget else (low, level)
+    filled = water_fill(spark.createDataFrame(sources, "source string, source_size long, weight double"), 2, 3)
+    assert dict(filled.select("source", "target").collect()) == pytest.approx(targets)
+
+
 def test_targets_and_words_taken(spark, crowded_spark, rows):
     mixture = Mixture(repeating_weights([5, 2, 1]))
     plan = mixture.plan(documents(spark, rows)).collect()

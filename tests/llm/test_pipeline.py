@@ -51,6 +51,13 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark):
     assert {(doc,): total / length for (doc, length), total in tokens.items()} == copies
 
 
+def test_null_empty_and_very_long_texts_pass_the_later_stages_whole(spark):
+    texts = [*ODD_TEXTS, prose("long", 60_000)]
+    docs = documents(spark, [(doc, text, None, "web") for doc, text in enumerate(texts)])
+    for apply_stage in (corpus_pipeline.cut_repeated_passages, corpus_pipeline.mix_sources):
+        assert rows_of(apply_stage(spark, docs, ""), "doc_id", "text") == Counter(enumerate(texts))
+
+
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     pq.write_table(DOCUMENTS.empty_table(), tmp_path / "documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

@@ -84,8 +84,8 @@ def test_toxicity_of_held_out_documents(spark, sample, labelled):
 
 
 def test_toxic_documents_stay_caught_with_every_insult_misspelt(sample):
-    docs, labels = (pd.read_parquet(Path(sample).with_name("sf0.1") / f"{name}.parquet") for name in ("documents", "labels"))
-    docs = docs.merge(labels)
+    larger = Path(sample).with_name("sf0.1")
+    docs = pd.read_parquet(larger / "documents.parquet").merge(pd.read_parquet(larger / "labels.parquet"))
     held_out = np.array([zlib.crc32(str(doc).encode()) % 4 == 2 for doc in docs.doc_id])
     seen, unseen = docs[~held_out], docs[held_out]
     examples = LabelledSample(pa.array([*seen.text]), seen.toxic.to_numpy(int), [False, True], np.bincount(seen.toxic))
