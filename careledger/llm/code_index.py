@@ -15,10 +15,11 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careledger.llm import arrays
@@ -33,14 +34,23 @@ from careledger.sources.scratch import materialize
 _POSTING = np.dtype([("vec_id", "<i8"), ("home", "<i4"), ("length", "<f4"), ("code", "u1", CODE_BYTES)])
 _PROBE = np.dtype([("query_id", "<i8"), ("floor", "<f8"), ("radius", "<i2"), ("code", "u1", CODE_BYTES)])
 _PARCELS = "place long, parcel binary"
+_BEST_MET = "query_id long, best array<struct<floor: double, distance: short>>"
 # A place is made of a cell's prefix, above it the band and table, and above those the slice.
 _MAX_PREFIX_BITS = 20
 _SLICE_SHIFT = 40
 _CELLS_PER_TASK = 128
 _PAIRS_PER_STEP = 2**19
+_POOLED_PAIRS = 2**20
 
-# Some probes, a cell's postings, and per pair that was met: the number of each, and their distance.
-_Met = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+
+class _Met(NamedTuple):
+    """Pairs of a query and a row that probing has met."""
+
+    query_id: np.ndarray
+    distance: np.ndarray
+    vec_id: np.ndarray
+    home: np.ndarray
+    length: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -86,7 +96,8 @@ class _Layout:
                 asker, held, distance = cell.probe(probes["code"], probes["radius"])
                 kept = np.flatnonzero(lengths.take(held) * cosine_at(distance) >= probes["floor"].take(asker))
                 kept = kept[cell.is_first(probes["code"][asker[kept]], probes["radius"][asker[kept]], held[kept])]
-                yield probes, postings, asker[kept], held[kept], distance[kept]
+                rows = (postings[name][held[kept]] for name in ("vec_id", "home", "length"))
+                yield _Met(probes["query_id"][asker[kept]], distance[kept], *rows)
 
     def _length(self, log_lengths: np.ndarray) -> np.ndarray:
         """Lengths as shares of the greatest."""
@@ -128,12 +139,11 @@ class CodeIndex:
         """
         tables, settled, bottom = self.layout.tables, [], F.lit(-math.inf)
         for flips in (0, *(2**power for power in range(1, tables.bits.bit_length()))):
-            best = partial(_best_met, count=count, margin=margin)
-            schema, radius = "query_id long, floor double, distance short", (flips + 1) * len(tables) - 1
-            met = self._visit(queries.withColumn("floor", bottom), radius, best, schema)
-            rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("floor"), "distance"))
-            last = met.withColumn("rank", rank).where(F.col("rank") == count)
-            scouted = materialize(queries.join(last, "query_id", "left"))
+            report, radius = partial(_best_met, count=count, margin=margin), (flips + 1) * len(tables) - 1
+            met = self._visit(queries.withColumn("floor", bottom), radius, report, _BEST_MET)
+            last = F.get(F.sort_array(F.flatten(F.collect_list("best")), asc=False), count - 1).alias("last")
+            lasts = met.groupBy("query_id").agg(last).select("query_id", "last.*")
+            scouted = materialize(queries.join(lasts, "query_id", "left"))
             is_settled = F.coalesce(F.col("distance") < 3 * (radius + 1), F.lit(flips == tables.bits))
             settled.append(scouted.where(is_settled))
             queries = scouted.where(~is_settled).select("query_id", "code")
@@ -147,12 +157,12 @@ class CodeIndex:
         return found.groupBy("query_id", "home").agg(F.flatten(F.collect_list("vec_ids")).alias("vec_ids"))
 
     def _visit(
-        self, queries: DataFrame, radius: int | None, report: Callable[[Iterator[_Met]], Batches], schema: str
+        self, queries: DataFrame, radius: int | None, report: Callable[[_Met], pa.RecordBatch], schema: str
     ) -> DataFrame:
         layout = self.layout
         probes = map_partitions(queries, partial(layout.probes, radius=radius), _PARCELS)
         to_each_slice = _in_slices(probes, self.crowded, lambda count: F.explode(F.sequence(F.lit(0), count - 1)))
-        return self.cells.visit(to_each_slice, lambda meetings: report(layout.meet(meetings)), schema)
+        return self.cells.visit(to_each_slice, lambda meetings: map(report, _pooled(layout.meet(meetings))), schema)
 
 
 def _in_slices(parcels: DataFrame, crowded: Lookup, choose: Callable) -> DataFrame:
@@ -182,27 +192,31 @@ def _portions(probes: np.ndarray, pairs_each: int) -> Iterator[np.ndarray]:
     return (probes[start : start + size] for start in range(0, len(probes), size))
 
 
-def _best_met(met: Iterator[_Met], count: int, margin: int) -> Batches:
-    for probes, postings, asker, held, distance in met:
-        floors = postings["length"][held] * cosine_at(distance + margin)
-        best = np.lexsort((distance, -floors, asker))[np.arange(len(asker)) - np.searchsorted(asker, asker) < count]
-        columns = {"query_id": probes["query_id"][asker[best]], "floor": floors[best], "distance": distance[best]}
-        yield pa.record_batch(columns)
-
-
-def _by_home(met: Iterator[_Met]) -> Batches:
-    def listed(parts: list[np.ndarray]) -> pa.RecordBatch:
-        pairs = np.hstack(parts)
-        query_ids, homes, vec_ids = pairs[:, np.lexsort(pairs[:2])]
-        starts = np.flatnonzero(arrays.opens_run(query_ids) | arrays.opens_run(homes))
-        lists = arrays.to_lists(vec_ids, np.append(starts, len(vec_ids)))
-        return pa.record_batch({"query_id": query_ids[starts], "home": homes[starts].astype("i4"), "vec_ids": lists})
-
+def _pooled(met: Iterator[_Met]) -> Iterator[_Met]:
+    """The pairs of many cells together, so that a task reports on a query once instead of for each cell."""
     parts, size = [], 0
-    for probes, postings, asker, held, _ in met:
-        parts.append(np.stack([probes["query_id"][asker], postings["home"][held], postings["vec_id"][held]]))
-        if (size := size + len(asker)) >= _PAIRS_PER_STEP:
-            yield listed(parts)
+    for part in met:
+        parts.append(part)
+        if (size := size + len(part.query_id)) >= _POOLED_PAIRS:
+            yield _Met(*map(np.concatenate, zip(*parts)))
             parts, size = [], 0
     if size:
-        yield listed(parts)
+        yield _Met(*map(np.concatenate, zip(*parts)))
+
+
+def _best_met(met: _Met, count: int, margin: int) -> pa.RecordBatch:
+    floors = met.length * cosine_at(met.distance + margin)
+    order = np.lexsort((-met.distance, -floors, met.query_id))
+    query_ids, starts, sizes = np.unique(met.query_id[order], return_index=True, return_counts=True)
+    best = order[arrays.ranges(starts, sizes.clip(max=count))]
+    pairs = pa.StructArray.from_arrays([floors[best], met.distance[best]], ["floor", "distance"])
+    lists = arrays.to_lists(pairs, arrays.bounds_of(sizes.clip(max=count)))
+    return pa.record_batch({"query_id": query_ids, "best": lists})
+
+
+def _by_home(met: _Met) -> pa.RecordBatch:
+    order = np.lexsort((met.query_id, met.home))
+    query_ids, homes = met.query_id[order], met.home[order]
+    starts = np.flatnonzero(arrays.opens_run(query_ids) | arrays.opens_run(homes))
+    lists = arrays.to_lists(met.vec_id[order], np.append(starts, len(order)))
+    return pa.record_batch({"query_id": query_ids[starts], "home": homes[starts], "vec_ids": lists})

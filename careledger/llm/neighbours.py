@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from careledger.llm import arrays
 from careledger.llm.code_index import CodeIndex
 from careledger.llm.hamming import CODE_BITS, CODE_BYTES, Rotation, Tables
+from careledger.llm.prefix_sums import with_total_before
 from careledger.llm.resident import Meetings, Resident
 from careledger.llm.tables import parallelism, uniform_draw
 from careledger.llm.tasks import Batches, map_partitions
@@ -66,12 +67,12 @@ class VectorIndex:
         copies = originals.join_to_few(coded, "inner").select("original", "vec_id") if originals.size else None
         distinct = originals.join_to_few(coded, "left").where(F.coalesce("original", "vec_id") == F.col("vec_id"))
         band = F.rint(F.col("log_length") * _BANDS_PER_DOUBLING).cast("int").alias("band")
-        banded = distinct.select("vec_id", "embedding", "code", "log_length", band)
+        banded = distinct.select("vec_id", "code", "log_length", band)
         n_homes = max(math.ceil(n_rows / rows_per_cell), parallelism(vectors))
-        housed = banded.repartitionByRange(n_homes, "band", "code", "vec_id").withColumn("home", F.spark_partition_id())
-        housed = stage(housed, "vector-homes")
+        in_order = with_total_before(banded, ["band", "code", "vec_id"], F.lit(1), "home")
+        housed = stage(in_order.withColumn("home", F.expr(f"int(home div {n_rows // n_homes + 1})")), "vector-homes")
         codes = CodeIndex.build(housed, Tables(16 if n_rows <= _MOST_ROWS_FOR_16_BITS else 32), rows_per_cell)
-        floats = housed.select(F.col("home").cast("long").alias("place"), "vec_id", "embedding")
+        floats = coded.join(housed, "vec_id").select(F.col("home").cast("long").alias("place"), "vec_id", "embedding")
         return cls(rotation, codes, Resident.of(floats, n_homes), copies)
 
     def search(self, queries: DataFrame, k: int = 20, margin: float = 1 / 16) -> DataFrame:
