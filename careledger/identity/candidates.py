@@ -1,28 +1,104 @@
-"""Choosing which records are worth comparing, without comparing all with all."""
+"""Choosing which records to compare: every pair that could have enough evidence, without going through all pairs.
+
+A record's tokens are the values that it shares with others, and keys that any close value has too. What sharing one can
+add to the evidence is known from the model, so :mod:`careledger.operators.threshold_join` can leave out exactly those
+pairs that are bound to fall short.
+"""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from careledger.cohorts.demographics import NAME_COLUMNS
+from careledger.identity.comparison import CLOSE, DIFFERENT, FIELDS, MAX_DAYS, MAX_EDITS, SAME, Records
+from careledger.identity.mixture import LinkageModel
+from careledger.operators.grouping import count_by, union_all
 from careledger.operators.lookups import Lookup
-from careledger.sources.scratch import materialize
+from careledger.operators.similarity import near_pairs
+from careledger.operators.threshold_join import SMALL_BLOCK, ThresholdJoin
+from careledger.operators.tiles import TILE_ROWS, tiled_join
+from careledger.sources.scratch import stage
 
-# A task pairs about this many records with as many others.
-RECORDS_PER_SLICE = 1000
+# The ways of agreeing, from the one that usually tells most.
+_SLOTS = (
+    *((name, SAME) for name in ("number", "phone", "birthdate", "neighbourhood", *reversed(NAME_COLUMNS), "district")),
+    *((name, CLOSE) for name in (*NAME_COLUMNS, "birthdate")),
+    ("sex", SAME),
+)
+_ENOUGH_RANDOM_PAIRS = 40_000
 
 
-def block_pairs(entries: DataFrame, records_per_slice: int = RECORDS_PER_SLICE) -> DataFrame:
-    """From one row per ``id`` and ``block``, each ``id`` and higher ``other_id`` once per block that they share.
+@dataclass(frozen=True)
+class CandidateSearch:
+    """The records' stored ``tokens``, and the pairs of ``twins``.
 
-    Whether two records are paired depends on their own blocks alone, never on how many others are in them. Blocks
-    should therefore be made of several values, enough to all but identify a person. One that is large all the same is
-    cut into slices, and every two slices meet in a task of their own.
+    Twins are equal in everything. They are paired only with the lowest among them, which stands for them towards all
+    others.
     """
-    sized = Lookup.of_repeats(entries, ["block"]).join_to_few(entries, "inner")
-    last_slice = F.ceil(F.col("group_size") / records_per_slice) - 1
-    own_slice = F.pmod(F.xxhash64("id"), last_slice + 1)
-    sliced = materialize(sized.select("block", "id", own_slice, F.explode(F.sequence(F.lit(0), last_slice))))
-    rows, columns = sliced.toDF("block", "id", "row", "column"), sliced.toDF("block", "other_id", "column", "row")
-    pairs = rows.join(columns, ["block", "row", "column"])
+
+    tokens: DataFrame
+    twins: DataFrame
+
+    @classmethod
+    def of(cls, records: Records) -> CandidateSearch:
+        """Work out the tokens, which hold for any model."""
+        lowest = Lookup.of_repeats(records.rows, ["content"], F.min("id").alias("lowest"))
+        twins = lowest.join_to_few(records.rows, "inner").where(F.col("lowest") < F.col("id")).select("lowest", "id")
+        twins = Lookup.of(twins, ["id"])
+        kinds = {SAME: records.shared, CLOSE: _name_hubs(records.rows).unionByName(_birth_spans(records.rows))}
+        values = union_all(rows.withColumn("level", F.lit(level)) for level, rows in kinds.items())
+        slot_names = F.lit([f"{name} {level}" for name, level in _SLOTS])
+        slot = F.array_position(slot_names, F.concat_ws(" ", "field", "level"))
+        tokens = values.select("id", (slot - 1).cast("int").alias("slot"), F.xxhash64("value").alias("key"), "bits")
+        holders = twins.join_to_few(records.rows.select("id", "present"), "left_anti")
+        return cls(stage(tokens.join(holders, "id"), "tokens"), twins.rows.toDF("id", "other_id"))
+
+    def pairs(self, model: LinkageModel, min_probability: float, small_block: int = SMALL_BLOCK) -> DataFrame:
+        """``id`` and a higher ``other_id``, among them all pairs to which the model gives this probability."""
+        gains = (model.weight(name, level) + model.rarity_of(name, level, F.col("bits")) for name, level in _SLOTS)
+        tokens = self.tokens.withColumn("gain", F.greatest(F.get(F.array(*gains), "slot"), F.lit(0.0))).drop("bits")
+        slots, penalties = [FIELDS.index(name) for name, _ in _SLOTS], [model.weight(own, DIFFERENT) for own in FIELDS]
+        found = ThresholdJoin(slots, penalties, small_block).pairs(tokens, model.evidence_needed(min_probability))
+        return found.union(self.twins)
+
+
+def random_pairs(records: Records) -> DataFrame:
+    """A few pairs for every record, drawn by their ids. Few records get more each, so that rare outcomes show."""
+    block_size = min(max(2 * _ENOUGH_RANDOM_PAIRS // (records.size + 1), 2), 20)
+    block = F.pmod(F.xxhash64("id"), records.size // block_size + 1)
+    return block_pairs(records.rows.select("id", block.alias("block")))
+
+
+def block_pairs(entries: DataFrame, records_per_slice: int = TILE_ROWS) -> DataFrame:
+    """From one row per ``id`` and ``block``, each ``id`` and higher ``other_id`` once per block that they share."""
+    pairs = tiled_join(entries, entries.withColumnRenamed("id", "other_id"), ["block"], records_per_slice)
     return pairs.where(F.col("id") < F.col("other_id")).select("id", "other_id")
+
+
+def _birth_spans(rows: DataFrame) -> DataFrame:
+    """Two overlapping spans of days around each birth date. Close dates have one in common."""
+    first = F.floor(F.unix_date("birthdate") / MAX_DAYS)
+    spans = F.explode(F.array(first, first + 1).cast("array<string>"))
+    born = rows.dropna(subset="birthdate")
+    return born.select("id", F.lit("birthdate"), spans, "birthdate_bits").toDF("id", "field", "value", "bits")
+
+
+def _name_hubs(rows: DataFrame) -> DataFrame:
+    """A few keys for each name, such that close names share one.
+
+    A name's hub is the most frequent name close to it, and two close names get the more frequent of their hubs. So all
+    misspellings of a popular name have one key between them, and not one for each pair.
+    """
+    parts = (F.struct(F.lit(name), F.col(name), F.col(f"{name}_bits")) for name in NAME_COLUMNS)
+    parts = [part.cast("struct<field: string, word: string, bits: double>") for part in parts]
+    names = rows.select("id", F.inline(F.array(*parts))).dropna()
+    ranked = stage(count_by(names, ["word"], "n").select(F.struct("n", "word").alias("id"), "word"), "names")
+    close = stage(near_pairs(ranked.withColumn("block", F.lit(0)), MAX_EDITS).select("id", "other_id"), "close-names")
+    close = close.union(close.select("other_id", "id"))
+    hubs = close.groupBy("id").agg(F.max(F.greatest("id", "other_id")).alias("hub"))
+    both = close.join(hubs, "id").join(hubs.toDF("other_id", "other_hub"), "other_id")
+    keys = both.select("id.word", F.greatest("hub", "other_hub")["word"].alias("value")).distinct()
+    return Lookup.of(keys, ["word"]).join_to(names, "inner").drop("word")

@@ -1,95 +1,89 @@
-"""Finding the pairs of patient records that might be one person, and comparing them field by field.
+"""Patient records in comparable form, and comparing pairs of them field by field.
 
-Whether a pair is a candidate, and how its fields compare, depends on the two records alone. How many others share a
-value only sets the ``rarity`` of agreeing in it.
+How two fields compare depends on the two records alone. How many others share a value only sets its rarity: the number
+of bits that it takes to single it out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from itertools import product
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careledger.cohorts.demographics import NAME_COLUMNS, first_addresses, first_names, live_patients
-from careledger.functions.logic import all_present
 from careledger.functions.text import plain_letters, sex
-from careledger.identity.candidates import block_pairs
 from careledger.identity.clusters import real_numbers, real_phones
-from careledger.identity.mixture import CLOSE, DIFFERENT, MISSING, SAME
-from careledger.identity.names import MIN_NAME_LETTERS
-from careledger.operators.grouping import stack_tables, union_all
+from careledger.operators.grouping import stack_tables
 from careledger.operators.lookups import Lookup
-from careledger.operators.similarity import near_pairs
 from careledger.operators.skew import find_hot_keys, lookup_join
 from careledger.sources.database import Database
-from careledger.sources.scratch import materialize
+from careledger.sources.scratch import materialize, stage
 
 # A record has one value of each detail, and any number of contacts.
 DETAILS = (*NAME_COLUMNS, "birthdate", "sex", "district", "neighbourhood")
 CONTACTS = ("number", "phone")
 FIELDS = (*DETAILS, *CONTACTS)
 
-_MAX_EDITS = 2
-# Two ways of pairing off the years of birth. Any two neighbouring years fall together in one of them.
-_BIRTH_PERIODS = ("even_years", "odd_years")
-_NAME_PARTS = ("given_name", "family_name")
-_BY_ONE_NAME = tuple(product(CONTACTS, _BIRTH_PERIODS, _NAME_PARTS))
-# Records are compared if they have the same birth date and nearly the same name, share both a number and a phone, or
-# agree in all of one of these. A phone and a name alone would pair all namesakes who gave a clinic's own phone.
-_RULES = (
-    ("number", "birthdate"),
-    ("number", "full_name"),
-    ("phone", "birthdate"),
-    ("phone", "full_name", "district"),
-    ("phone", "full_name", "neighbourhood"),
-    ("given_name", "birthdate", "district", "neighbourhood"),
-    ("family_name", "birthdate", "district", "neighbourhood"),
-    *_BY_ONE_NAME,
-    *(("given_name", "family_name", "district", period) for period in _BIRTH_PERIODS),
-)
-# So are those that agree in one of these but for typing errors in the name at its end.
-_MISSPELT_RULES = (*((contact, "full_name") for contact in CONTACTS), *_BY_ONE_NAME)
-# An unknown birth date fits any other, so one of these is enough if either record has none.
-_UNDATED_RULES = tuple(product(CONTACTS, ("full_name", *_NAME_PARTS)))
-# Fields that go together. Agreeing in both is taken to be only as rare as agreeing in the rarer.
-_DEPENDENT = (("given_name", "sex"), ("district", "neighbourhood"))
-
-
-def compared_pairs(db: Database) -> DataFrame:
-    """Pairs of live records, ``id`` and a higher ``other_id``, with the outcome for each of the ``FIELDS``.
-
-    A pair ``is_candidate`` by the rules, or ``is_random``, to show how strangers compare. Its ``rarity`` is the number
-    of bits that it takes to single out all the values in which it agrees. Records that are equal in everything are
-    paired only with the lowest among them, which stands for them towards all others.
+# Outcomes of comparing one field. A field that either record lacks is left out of the evidence.
+MISSING, DIFFERENT, CLOSE, SAME = -1, 0, 1, 2
+# How far apart two names, or two birth dates, are still close.
+MAX_EDITS = 2
+MAX_DAYS = 366
+
+
+@dataclass(frozen=True)
+class Records:
+    """The ``size`` live records, stored.
+
+    ``rows`` has each ``id`` with its details and their rarities, a bit for each field that is ``present``, and a hash
+    of all its ``content``. ``shared`` has the ``id``, ``field``, ``value`` and ``bits`` of values that occur twice.
     """
-    kinds = {"number": real_numbers(db).toDF("id", "value"), "phone": real_phones(db).toDF("id", "value")}
-    contacts = stack_tables(kinds, "id", "value").withColumnRenamed("table_name", "field").distinct()
-    records = materialize(_records(db, contacts))
-    n_records = records.count()
-    as_text = records.select("id", *(F.col(name).cast("string") for name in DETAILS))
-    details = as_text.unpivot("id", None, "field", "value")
-    with_contacts = materialize(lookup_join(contacts, records, ["id"], "inner"))
-
-    random_blocks = records.select("id", F.pmod(F.xxhash64("id"), F.lit(max(n_records // 3, 1))).alias("block"))
-    origins = {"is_candidate": _candidates(records, with_contacts), "is_random": block_pairs(random_blocks)}
-    flags = [F.max(F.col("table_name") == name).alias(name) for name in origins]
-    pairs = materialize(stack_tables(origins, "id", "other_id").groupBy("id", "other_id").agg(*flags))
-
-    values = details.dropna().unionByName(with_contacts.select("id", "field", "value"))
-    both = pairs.join(_agreements(pairs, values, n_records), ["id", "other_id"], "left")
-    for key, side in (("id", "one"), ("other_id", "other")):
-        whole = records.select("id", F.struct("*")).toDF(key, side)
-        both = lookup_join(both, whole, [key], "inner", hot=find_hot_keys(pairs, [key]))
-    groups = [*_DEPENDENT, *((name,) for name in FIELDS if not any(name in group for group in _DEPENDENT))]
-    rarity = F.round(sum(F.greatest(F.lit(0.0), *(f"{name}_bits" for name in group)) for group in groups))
-    outcomes = (_outcome(name).alias(name) for name in FIELDS)
-    return both.select("id", "other_id", *origins, *outcomes, rarity.cast("int").alias("rarity"))
-
-
-def _records(db: Database, contacts: DataFrame) -> DataFrame:
-    """Each live record's details in comparable form, which kinds of contact it has, and a hash of it all."""
+
+    rows: DataFrame
+    shared: DataFrame
+    size: int
+
+    @classmethod
+    def of(cls, db: Database) -> Records:
+        """Read the records, and count every value."""
+        kinds = {"number": real_numbers(db).toDF("id", "value"), "phone": real_phones(db).toDF("id", "value")}
+        contacts = stack_tables(kinds, "id", "value").withColumnRenamed("table_name", "field").distinct()
+        rows = materialize(_details(db, contacts))
+        size = rows.count()
+        as_text = rows.select("id", *(F.col(name).cast("string") for name in DETAILS))
+        details = as_text.unpivot("id", None, "field", "value").dropna()
+        values = materialize(details.unionByName(lookup_join(contacts, rows.select("id"), ["id"], "left_semi")))
+        bits = F.log2((size - 1) / (F.col("group_size") - 1))
+        repeated = Lookup.of_repeats(values, ["field", "value"]).join_to(values, "inner")
+        shared = stage(repeated.withColumn("bits", bits).drop("group_size"), "shared-values")
+        rarities = shared.groupBy("id").agg(*map(_bits_of, DETAILS))
+        unique = {f"{name}_bits": F.coalesce(f"{name}_bits", F.log2(F.lit(max(size - 1, 1)))) for name in DETAILS}
+        return cls(stage(rows.join(rarities, "id", "left").withColumns(unique), "records"), shared, size)
+
+    def compare(self, pairs: DataFrame) -> DataFrame:
+        """Distinct pairs of ``id`` and ``other_id``, with the outcome for each of the ``FIELDS``.
+
+        ``FIELD_bits`` is the rarity of the more common of the two values, or of the rarest contact that both have.
+        """
+        pairs = stage(pairs.select("id", "other_id"), "pairs")
+        hot = {key: find_hot_keys(pairs, [key]) for key in pairs.columns}
+        contacts = self.shared.where(F.col("field").isin(*CONTACTS))
+        others = contacts.drop("bits").withColumnRenamed("id", "other_id")
+        of_both = lookup_join(pairs, contacts, ["id"], "inner", hot=hot["id"]).join(others, others.columns)
+        both = pairs.join(of_both.groupBy(*pairs.columns).agg(*map(_bits_of, CONTACTS)), pairs.columns, "left")
+        for key, side in (("id", "one"), ("other_id", "other")):
+            whole = self.rows.select("id", F.struct("*")).toDF(key, side)
+            both = lookup_join(both, whole, [key], "inner", hot=hot[key])
+        return both.select(
+            *pairs.columns,
+            *(_outcome(name).alias(name) for name in FIELDS),
+            *(F.least(f"one.{name}_bits", f"other.{name}_bits").alias(f"{name}_bits") for name in DETAILS),
+            *(f"{name}_bits" for name in CONTACTS),
+        )
+
+
+def _details(db: Database, contacts: DataFrame) -> DataFrame:
     texts = {**{name: name for name in NAME_COLUMNS}, "district": "county_district", "neighbourhood": "address5"}
     details = (
         live_patients(db)
@@ -98,85 +92,29 @@ def _records(db: Database, contacts: DataFrame) -> DataFrame:
         .select(
             F.col("patient_id").alias("id"),
             "birthdate",
-            *(F.floor((F.year("birthdate") + shift) / 2).alias(name) for shift, name in enumerate(_BIRTH_PERIODS)),
             F.nullif(sex("gender"), F.lit("unknown")).alias("sex"),
             *(F.nullif(plain_letters(column), F.lit("")).alias(name) for name, column in texts.items()),
         )
     )
-    has = [F.max(F.col("field") == kind).alias(f"has_{kind}") for kind in CONTACTS]
-    held = contacts.groupBy("id").agg(F.bit_xor(F.xxhash64("field", "value")).alias("contacts"), *has)
-    return details.join(held, "id", "left").withColumn("content", F.md5(F.to_json(F.struct(*DETAILS, "contacts"))))
-
-
-def _candidates(records: DataFrame, with_contacts: DataFrame) -> DataFrame:
-    lowest = Lookup.of_repeats(records, ["content"], F.min("id").alias("lowest_id"))
-    twins = lowest.join_to_few(records, "inner").where(F.col("lowest_id") < F.col("id")).select("lowest_id", "id")
-    twins = Lookup.of(twins, ["id"])
-    records, with_contacts = (twins.join_to_few(rows, "left_anti") for rows in (records, with_contacts))
-
-    full_name = F.nullif(F.concat_ws("", *_NAME_PARTS), F.lit(""))
-    by_kind = {kind: F.when(F.col("field") == kind, F.col("value")) for kind in CONTACTS}
-    sharing = Lookup.of_repeats(with_contacts, ["field", "value"]).join_to_few(with_contacts, "inner")
-    sharing = materialize(sharing.withColumns({**by_kind, "full_name": full_name}))
-    numbers, phones = (sharing.select("id", kind).dropna() for kind in CONTACTS)
-    blocks = [
-        _blocks(records, (rule for rule in _RULES if rule[0] not in CONTACTS)),
-        _blocks(sharing, (rule for rule in _RULES if rule[0] in CONTACTS)),
-        _blocks(numbers.join(phones, "id"), [CONTACTS]),
-    ]
-    named = records.select("id", "birthdate", full_name).toDF("id", "block", "word")
-    return union_all(
-        [
-            twins.rows.toDF("id", "other_id"),
-            block_pairs(union_all(blocks)),
-            near_pairs(named.where(F.length("word") >= MIN_NAME_LETTERS), _MAX_EDITS).select("id", "other_id"),
-            _misspelt_pairs(sharing),
-            _undated_pairs(sharing),
-        ]
-    )
-
-
-def _blocks(rows: DataFrame, rules: Iterable[tuple[str, ...]]) -> DataFrame:
-    """Each ``id`` with a ``block`` for every rule whose values the row has."""
-    keys = (F.when(all_present(*rule), F.xxhash64(F.lit(" ".join(rule)), *rule)) for rule in rules)
-    return rows.select("id", F.explode(F.array(*keys)).alias("block")).dropna()
-
-
-def _misspelt_pairs(sharing: DataFrame) -> DataFrame:
-    searches = (
-        F.when(all_present(*key), F.struct(F.xxhash64(F.lit(number), *key).alias("block"), F.col(name).alias("word")))
-        for number, (*key, name) in enumerate(_MISSPELT_RULES)
-    )
-    pairs = near_pairs(sharing.select("id", F.inline(F.array(*searches))), _MAX_EDITS)
-    return pairs.where(F.col("distance") > 0).select("id", "other_id")
-
-
-def _undated_pairs(sharing: DataFrame) -> DataFrame:
-    undated = _blocks(sharing.where(F.col("birthdate").isNull()), _UNDATED_RULES).toDF("other_id", "block")
-    pairs = lookup_join(_blocks(sharing, _UNDATED_RULES), undated, ["block"], "inner")
-    ordered = pairs.select(F.least("id", "other_id"), F.greatest("id", "other_id")).toDF("id", "other_id")
-    return ordered.where(F.col("id") < F.col("other_id"))
+    digests = (F.bit_xor(F.when(F.col("field") == kind, F.xxhash64("value"))).alias(kind) for kind in CONTACTS)
+    present = sum(F.col(name).isNotNull().cast("int") * (1 << number) for number, name in enumerate(FIELDS))
+    whole = details.join(contacts.groupBy("id").agg(*digests), "id", "left")
+    return whole.select("id", *DETAILS, present.alias("present"), F.md5(F.to_json(F.struct(*FIELDS))).alias("content"))
 
 
-def _agreements(pairs: DataFrame, values: DataFrame, n_records: int) -> DataFrame:
-    """Per pair and field, as ``FIELD_bits``, the rarity of the rarest value that both records have."""
-    shared = Lookup.of_repeats(values, ["field", "value"]).join_to(values, "inner")
-    shared = materialize(shared.select("id", "field", "value", "group_size"))
-    of_one = lookup_join(pairs.select("id", "other_id"), shared, ["id"], "inner")
-    of_both = of_one.join(shared.drop("group_size").withColumnRenamed("id", "other_id"), ["other_id", "field", "value"])
-    bits = F.log2((n_records - 1) / (F.col("group_size") - 1))
-    rarest = (F.max(F.when(F.col("field") == name, bits)).alias(f"{name}_bits") for name in FIELDS)
-    return of_both.groupBy("id", "other_id").agg(*rarest)
+def _bits_of(field: str) -> Column:
+    return F.max(F.when(F.col("field") == field, F.col("bits"))).alias(f"{field}_bits")
 
 
 def _outcome(field: str) -> Column:
-    outcome = F.when(F.col(f"{field}_bits").isNotNull(), SAME)
+    in_both = F.col("one.present").bitwiseAND(F.col("other.present"))
+    outcome = F.when(F.bit_get(in_both, F.lit(FIELDS.index(field))) == 0, MISSING)
     if field in CONTACTS:
-        return outcome.when(F.col(f"one.has_{field}") & F.col(f"other.has_{field}"), DIFFERENT).otherwise(MISSING)
+        return outcome.when(F.col(f"{field}_bits").isNotNull(), SAME).otherwise(DIFFERENT)
     one, other = F.col(f"one.{field}"), F.col(f"other.{field}")
-    outcome = outcome.when(one.isNull() | other.isNull(), MISSING)
+    outcome = outcome.when(one == other, SAME)
     if field in NAME_COLUMNS:
-        outcome = outcome.when(F.levenshtein(one, other, _MAX_EDITS) >= 0, CLOSE)
+        outcome = outcome.when(F.levenshtein(one, other, MAX_EDITS) >= 0, CLOSE)
     if field == "birthdate":
-        outcome = outcome.when(F.abs(F.datediff(one, other)) <= 366, CLOSE)
+        outcome = outcome.when(F.abs(F.datediff(one, other)) <= MAX_DAYS, CLOSE)
     return outcome.otherwise(DIFFERENT)

@@ -2,28 +2,57 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careledger.cohorts.demographics import PROFILE_TABLES
-from careledger.identity.comparison import FIELDS, compared_pairs
-from careledger.identity.mixture import Acquaintance, fit_linkage_model
+from careledger.identity.candidates import CandidateSearch, random_pairs
+from careledger.identity.comparison import Records
+from careledger.identity.mixture import LinkageModel
 from careledger.operators.components import connected_components
-from careledger.operators.lookups import Lookup
-from careledger.sources.database import Source, open_database
+from careledger.sources.database import Database, Source, open_database
 from careledger.sources.delivery import deliver
 from careledger.sources.scratch import materialize
 
 _TABLES = (*PROFILE_TABLES, "person_attribute")
+_WEIGHTS_SCHEMA = "field string, outcome string, same_person double, strangers double, weight double"
+# The model learns from the pairs that could be this likely by its first guess.
+_WORTH_LEARNING_FROM = 0.5
 
-# A clinic gives one number to two of its patients by mistake, and relatives and neighbours share phones.
-_ACQUAINTANCES = (
-    Acquaintance("number", related=("district",)),
-    Acquaintance("phone", related=("family_name", "district", "neighbourhood")),
-)
 
-_WEIGHTS_SCHEMA = "field string, outcome string, same_person double, strangers double, weight double"
+@dataclass(frozen=True)
+class Linker:
+    """A database's records, the search for pairs among them, and a model to judge those."""
+
+    records: Records
+    search: CandidateSearch
+    model: LinkageModel
+
+    @classmethod
+    def untrained(cls, db: Database) -> Linker:
+        """A linker with the model's first guess."""
+        records = Records.of(db)
+        model = LinkageModel.first_guess(records.compare(random_pairs(records)), records.size)
+        return cls(records, CandidateSearch.of(records), model)
+
+    def trained(self) -> Linker:
+        """A linker whose model has learned from this one's candidates."""
+        return replace(self, model=self.model.fitted(self.candidates(_WORTH_LEARNING_FROM)))
+
+    def candidates(self, min_probability: float) -> DataFrame:
+        """Compared pairs, among them all that have this probability, and all that share a value with few others."""
+        return self.records.compare(self.search.pairs(self.model, min_probability))
+
+    def links_among(self, compared: DataFrame, min_probability: float) -> DataFrame:
+        """``id``, ``other_id`` and ``probability`` of the compared pairs that are likely enough."""
+        scored = compared.withColumns({"probability": self.model.probability(), "evidence": self.model.evidence()})
+        # Stored first, or Spark would push the filter into the joins with every comparison spelt out many times.
+        scored = materialize(scored.select("id", "other_id", "probability", "evidence"))
+        convincing = F.col("evidence") >= self.model.evidence_needed(0)
+        return scored.where(convincing & (F.col("probability") >= min_probability)).drop("evidence")
 
 
 def learned_record_linkage(
@@ -33,28 +62,20 @@ def learned_record_linkage(
 
     How much each agreement counts is learned from the records themselves, and a common value counts less than a rare
     one. So a shared patient number does not link two people who differ in all else, and a misspelt name does not hide
-    a match. Nothing is merged.
+    a match. The links are those that scoring all pairs would give, except that records which are equal in everything
+    are linked through the lowest among them. Nothing is merged.
 
     Writes the learned ``match_weights`` and the ``links``, which it returns: both ids, the probability, and
     ``person_id``, the lowest id among all records that are linked directly or through others.
     """
     db = open_database(spark, source, *_TABLES)
-    compared, pattern = materialize(compared_pairs(db)), [*FIELDS, "rarity"]
-    counts = compared.groupBy(*pattern).agg(
-        F.count_if("is_candidate").alias("n_candidates"), F.count_if("is_random").alias("n_random")
-    )
-    # Nine fields with four outcomes each, and a rarity in whole bits, bound what is fetched here.
-    patterns = counts.toArrow().to_pandas().sort_values(pattern, ignore_index=True)
-    model = fit_linkage_model(patterns, FIELDS, _ACQUAINTANCES, n_records=db.live("patient").count())
-    accepted = patterns.assign(probability=model.pattern_probability).query("probability >= @min_probability")
-    scores = Lookup(spark.createDataFrame(pa.table(accepted.reset_index(drop=True))), tuple(pattern), len(accepted))
-    links = scores.join_to(compared.where("is_candidate"), "inner").select(
-        F.col("id").alias("patient_id"), F.col("other_id").alias("other_patient_id"), "probability"
-    )
+    linker = Linker.untrained(db).trained()
+    links = linker.links_among(linker.candidates(min_probability), min_probability)
+    links = links.toDF("patient_id", "other_patient_id", "probability")
     people = connected_components(links.select("patient_id", "other_patient_id")).toDF("other_patient_id", "person_id")
     tables = {
         "links": links.join(people, "other_patient_id").select(*links.columns, "person_id"),
-        "match_weights": spark.createDataFrame(pa.table(model.weights()), _WEIGHTS_SCHEMA),
+        "match_weights": spark.createDataFrame(pa.table(linker.model.weights()), _WEIGHTS_SCHEMA),
     }
     with deliver(db, _TABLES, output, "learned_record_linkage", min_probability) as delivery:
         return delivery.write_all(tables)["links"]

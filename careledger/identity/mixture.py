@@ -5,82 +5,151 @@ distinct comparison patterns, whose number is bounded however many pairs Spark c
 
 A pair is one person, two acquaintances or two strangers. Nearly all possible pairs are strangers, so their number is
 known, and so is how many of them agree by chance in values of a given rarity. The rest is learned.
+
+A pair's *evidence* is how much likelier its comparison is for one person than for strangers, in bits. A close value
+never counts more than the same one, and a different one never counts for a match.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from careledger.identity.comparison import CLOSE, DIFFERENT, FIELDS, MISSING, SAME
 
-# Outcomes of comparing one field. A field that either record lacks is left out of the evidence.
-MISSING, DIFFERENT, CLOSE, SAME = -1, 0, 1, 2
 LEVEL_NAMES = ("different", "close", "same")
 
+# The kinds of acquaintance: the field that they have in common, and those in which they may well agree too. A clinic
+# gives one number to two of its patients by mistake, and relatives and neighbours share phones.
+_ACQUAINTANCES = {"number": ("district",), "phone": ("family_name", "district", "neighbourhood")}
+# Fields that go together. Agreeing in both is taken to be only as rare as agreeing in the rarer.
+_DEPENDENT = (("given_name", "sex"), ("district", "neighbourhood"))
+
+# By class and field. Class 0 is one person, and the others are the kinds of acquaintance.
+_LEARNED = np.array([np.isin(FIELDS, related) for related in (FIELDS, *_ACQUAINTANCES.values())])
+_KEYED = np.array([np.isin(FIELDS, shared) for shared in ("", *_ACQUAINTANCES)])
+
 _FIRST_GUESS = np.array([0.1, 0.1, 0.8])
 _CERTAINLY_SAME = np.array([0.0, 0.0, 1.0])
+_MOSTLY_DIFFERENT = np.array([1.0, 0.1, 0.1])
+_FIRST_GUESS_OF_SECOND_RECORDS = 0.1
+_LEAST_EVIDENCE = 1.0
 _MAX_STEPS = 500
 _TOLERANCE = 1e-8
 
 
-@dataclass(frozen=True)
-class Acquaintance:
-    """Different people who have the field ``shared`` in common, and may well agree in the fields ``related`` too."""
-
-    shared: str
-    related: tuple[str, ...] = ()
-
-
 @dataclass(frozen=True)
 class LinkageModel:
-    """Per field and level, how often two records compare so for one person and for strangers; and the result."""
+    """How often each field compares at each level, in each of the ``classes`` and among ``strangers``.
+
+    ``n_matches`` is the number of pairs of one person among ``n_records`` records.
+    """
 
-    fields: Sequence[str]
-    same_person: np.ndarray
+    classes: np.ndarray
     strangers: np.ndarray
-    occurs: np.ndarray
-    pattern_probability: np.ndarray
+    n_records: int
+    n_matches: float
+
+    @classmethod
+    def first_guess(cls, random_pairs: DataFrame, n_records: int) -> LinkageModel:
+        """A model that has learned only how strangers compare, from compared pairs that were drawn at random."""
+        _, observed, counts, _ = _patterns(random_pairs, F.lit(0))
+        strangers = _shares(counts, observed, _MOSTLY_DIFFERENT)
+        classes = np.where(_KEYED[:, :, None], _CERTAINLY_SAME, np.where(_LEARNED[:, :, None], _FIRST_GUESS, strangers))
+        return cls(classes, strangers, max(n_records, 2), 1 + n_records * _FIRST_GUESS_OF_SECOND_RECORDS)
+
+    def fitted(self, candidates: DataFrame) -> LinkageModel:
+        """The model that explains these compared pairs best."""
+        levels, observed, counts, rarity = _patterns(candidates, F.round(self.rarity()))
+        model, membership = self, np.zeros((len(self.classes), len(levels)))
+        for _ in range(_MAX_STEPS):
+            by_field = model._ratios()[:, np.arange(len(FIELDS)), levels - MISSING]
+            odds = by_field.prod(axis=2) * model._sizes()[:, None]
+            odds[-1] /= 2.0**rarity
+            previous, membership = membership, odds[:-1] / odds.sum(axis=0)
+            if np.allclose(previous, membership, rtol=0, atol=_TOLERANCE):
+                break
+            members = membership * counts
+            shares = [_shares(own, observed, _FIRST_GUESS) for own in members]
+            classes = np.where(_LEARNED[:, :, None], shares, self.classes)
+            model = replace(self, classes=classes, n_matches=1 + members[0].sum())
+        return model
+
+    def weight(self, field: str, level: int) -> float:
+        """What an outcome adds to the evidence, apart from the rarity of the values."""
+        same_person, strangers = self.classes[0, FIELDS.index(field)], self.strangers[FIELDS.index(field)]
+        if level == DIFFERENT:
+            return math.log2(min(same_person[DIFFERENT] / strangers[DIFFERENT], 1))
+        return 0.0 if level == MISSING else math.log2(min(same_person[level], same_person[SAME]))
+
+    def rarity_of(self, field: str, level: int, bits: Column) -> Column:
+        """The rarity of an agreement in values of so many bits. A close one is no rarer than close ones in general."""
+        return bits if level == SAME else F.least(bits, F.lit(-math.log2(self.strangers[FIELDS.index(field), CLOSE])))
+
+    def rarity(self) -> Column:
+        """For compared pairs, the bits that it takes to single out all values in which they agree."""
+
+        def of(name: str) -> Column:
+            close = F.when(F.col(name) == CLOSE, self.rarity_of(name, CLOSE, F.col(f"{name}_bits")))
+            return close.when(F.col(name) == SAME, F.col(f"{name}_bits"))
+
+        groups = [*_DEPENDENT, *((name,) for name in FIELDS if not any(name in group for group in _DEPENDENT))]
+        return sum(F.greatest(F.lit(0.0), *map(of, group)) for group in groups)
+
+    def evidence(self) -> Column:
+        """For compared pairs, the evidence against their being strangers."""
+        return self.rarity() - F.log2(_product(self._ratios()[-1]))
+
+    def probability(self) -> Column:
+        """For compared pairs, the probability that they are one person."""
+        *known, strangers = (_product(ratios) * size for ratios, size in zip(self._ratios(), self._sizes().tolist()))
+        return self.n_matches / (sum(known) + strangers / F.pow(2, self.rarity()))
+
+    def evidence_needed(self, probability: float) -> float:
+        """The evidence without which no pair has this probability. A link always takes at least one bit."""
+        odds = probability / max(1 - probability, 2**-53) * self._sizes()[-1] / self.n_matches
+        return math.log2(max(odds, 2**_LEAST_EVIDENCE))
 
     def weights(self) -> pd.DataFrame:
-        """What each outcome that occurs says for or against a match, in bits, for a value of average rarity."""
-        index = pd.MultiIndex.from_product([self.fields, LEVEL_NAMES], names=["field", "outcome"])
-        shares = pd.DataFrame({"same_person": self.same_person.ravel(), "strangers": self.strangers.ravel()}, index)
-        return shares.assign(weight=np.log2(shares.same_person / shares.strangers))[self.occurs.ravel()].reset_index()
+        """What each outcome says for or against a match, in bits, for a value of average rarity."""
+        index = pd.MultiIndex.from_product([FIELDS, LEVEL_NAMES], names=["field", "outcome"])
+        shares = pd.DataFrame({"same_person": self.classes[0].ravel(), "strangers": self.strangers.ravel()}, index)
+        table = shares.assign(weight=np.log2(shares.same_person / shares.strangers)).reset_index()
+        return table[(table.outcome != "close") | table.field.str.endswith(("name", "date"))].reset_index(drop=True)
+
+    def _sizes(self) -> np.ndarray:
+        """The pairs in each class, and of strangers. Acquaintances can't be counted; a record is granted one a kind."""
+        acquaintances = [self.n_records / 2] * len(_ACQUAINTANCES)
+        return np.array([self.n_matches, *acquaintances, math.comb(self.n_records, 2)], float)
+
+    def _ratios(self) -> np.ndarray:
+        """For each class and for strangers, by field and outcome: how much likelier it is than for one person."""
+        known = np.concatenate([~_KEYED[:, :, None], self.classes / self.classes[0]], axis=2)
+        weights = [[self.weight(name, level) for level in (MISSING, DIFFERENT, CLOSE, SAME)] for name in FIELDS]
+        return np.concatenate([known, 0.5 ** np.array([weights])])
+
+
+def _patterns(compared: DataFrame, rarity: Column) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each distinct pattern's levels, the same as indicators, its number of pairs and its rarity."""
+    # Nine fields with four outcomes each, and a rarity in whole bits, bound what is fetched here.
+    counted = compared.groupBy(*FIELDS, rarity.cast("double").alias("rarity")).count().toArrow().to_pandas()
+    counted = counted.sort_values([*FIELDS, "rarity"])
+    levels = counted[list(FIELDS)].to_numpy(int)
+    observed = (levels[:, :, None] == np.arange(len(LEVEL_NAMES))).astype(float)
+    return levels, observed, counted["count"].to_numpy(float), counted["rarity"].to_numpy(float)
 
 
-def fit_linkage_model(
-    patterns: pd.DataFrame, fields: Sequence[str], acquaintances: Sequence[Acquaintance], n_records: int
-) -> LinkageModel:
-    """Fit to one row per pattern: a level for each field, a ``rarity``, ``n_candidates`` and ``n_random``."""
-    levels = patterns[list(fields)].to_numpy(dtype=int)
-    observed = (levels[:, :, None] == np.arange(len(LEVEL_NAMES))).astype(float)
-    n_candidates = patterns["n_candidates"].to_numpy(dtype=float)
-
-    def shares(counts: np.ndarray, prior: np.ndarray) -> np.ndarray:
-        totals = np.einsum("p,pfl->fl", counts, observed) + prior
-        return totals / totals.sum(axis=1, keepdims=True)
-
-    strangers = shares(patterns["n_random"].to_numpy(dtype=float), prior=np.array([1.0, 0.1, 0.1]))
-    disagreeing = np.where(np.isin(levels, (MISSING, SAME)), 1.0, np.einsum("fl,pfl->pf", strangers, observed))
-    by_chance = n_records * (n_records - 1) / 2 * disagreeing.prod(axis=1) / 2.0 ** patterns["rarity"].to_numpy(float)
-
-    # Class 0 is one person, and the others are the kinds of acquaintance.
-    learned = np.array([np.ones(len(fields), bool), *(np.isin(fields, kind.related) for kind in acquaintances)])
-    keyed = np.array([np.zeros(len(fields), bool), *(np.isin(fields, kind.shared) for kind in acquaintances)])
-    start = np.where(keyed[:, :, None], _CERTAINLY_SAME, np.where(learned[:, :, None], _FIRST_GUESS, strangers))
-
-    classes, sizes = start, np.full(len(start), n_candidates.sum() + 1)
-    membership = np.zeros((len(start), len(levels)))
-    for _ in range(_MAX_STEPS):
-        by_field = np.where(levels == MISSING, ~keyed[:, None, :], np.einsum("cfl,pfl->cpf", classes, observed))
-        expected = sizes[:, None] * by_field.prod(axis=2)
-        previous, membership = membership, expected / (expected.sum(axis=0) + by_chance)
-        if np.allclose(previous, membership, rtol=0, atol=_TOLERANCE):
-            break
-        members = membership * n_candidates
-        # Acquaintances are seldom candidates, so they can't be counted. Each record is granted one of either kind.
-        sizes = np.array([members[0].sum() + 1, *[n_records / 2] * len(acquaintances)])
-        classes = np.where(learned[:, :, None], [shares(counts, _FIRST_GUESS) for counts in members], start)
-    return LinkageModel(fields, classes[0], strangers, observed.any(axis=0), membership[0])
+def _shares(counts: np.ndarray, observed: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    totals = np.tensordot(counts, observed, 1) + prior
+    return totals / totals.sum(axis=1, keepdims=True)
+
+
+def _product(by_field: np.ndarray) -> Column:
+    """The product of each field's factor for the row's outcome."""
+    tables = (", ".join(f"{factor!r}D" for factor in factors) for factors in by_field.tolist())
+    return F.expr(" * ".join(f"array({table})[{name} + {-MISSING}]" for name, table in zip(FIELDS, tables)))
