@@ -53,7 +53,7 @@ class PickupSummary:
         if self._times.has(label):
             return
         dated = self.counted(encounters)
-        known = self._times.read(self._times.partitions(near=dated)).where("is_new")
+        known = self._times.read_near(dated).where("is_new")
         known = KeyFilter.of(dated.select(*_TIME)).narrow(known).select(*_TIME, F.lit(True).alias("known"))
         arrived = dated.groupBy(*_TIME).agg(F.max("encounter_id").alias("encounter_id"))
         self._times.append(label, null_safe_join(arrived, known, _TIME, "left").withColumn("is_new", F.isnull("known")))

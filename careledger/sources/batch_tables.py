@@ -4,7 +4,8 @@ Parquet can't be updated in place, and rewriting a large table for every small b
 batch. So each batch goes to a folder of its own, and counts once an empty marker file names it. A batch that was cut
 off is written again; one that has a marker is known by its label and not applied twice. One job writes at a time.
 
-Within a batch, rows are partitioned by a coarse key. A batch reads and compacts only the partitions that it touches.
+Within a batch, rows are partitioned by a coarse key, and sorted into small pages. A batch reads only the partitions
+that it touches, and if it has few keys, only the pages that hold those.
 """
 
 from __future__ import annotations
@@ -19,16 +20,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from careledger.functions.dates import month_number
-from careledger.operators.grouping import last_per_key
+from careledger.operators.grouping import last_per_key, union_all
 from careledger.operators.lookups import Lookup
+from careledger.operators.pushdown import any_condition, key_filters
 from careledger.operators.skew import NO_HOT_KEYS
-from careledger.sources.delivery import partitioned_writer
 from careledger.sources.files import SharedPath
 
 # After this many batches a partition is rewritten as one, which bounds the folders and versions that a reader merges.
 COMPACT_AFTER = 24
 # Partition numbers wrap around here, so no data can make more folders.
 MAX_PARTITIONS = 4096
+# Looking up a key reads about this many rows of each file that may hold it.
+PAGE_ROWS = 256
+# A lookup reads the partitions in this many scans at most, each with its own keys.
+_SCANS = 16
 _COMPACTED = "compacted"
 _PARTITION = "partition"
 
@@ -39,8 +44,8 @@ def by_quarter(time: str) -> Column:
 
 
 def by_range(row_id: str, ids_per_partition: int = 2**20) -> Column:
-    """A partitioning for ids that are given out in order."""
-    return F.floor(F.col(row_id) / ids_per_partition)
+    """A partitioning for ids that are given out in order. Blocks of central ids begin in different partitions."""
+    return F.floor(F.col(row_id) / ids_per_partition) + 61 * F.floor(F.col(row_id) / 2**32)
 
 
 def by_hash(key: str, partitions: int = 16) -> Column:
@@ -123,6 +128,17 @@ class AppendTable:
         chosen = self._current if partitions is None else partitions
         return self._load([(batch, partition) for partition in chosen for batch in self._current[partition]])
 
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """All stored rows that have the partition and the first sort key of one of these rows, and perhaps others."""
+        filters = key_filters(rows, self._sort_by[0], self._partition) if self._current else {}
+        if filters is None:
+            return self.read(self.partitions(near=rows))
+        scans = defaultdict(list)
+        for partition in filters.keys() & self._current.keys():
+            scans[partition % _SCANS].append(partition)
+        found = [self.read(own).where(any_condition([*map(filters.get, own)])) for own in scans.values()]
+        return union_all(found or [self.read([])])
+
     def read_batch(self, label: str) -> DataFrame:
         """The rows that were stored under a label."""
         labelled = [batch for batch in self._batches if batch.label == label]
@@ -135,8 +151,12 @@ class AppendTable:
 
     def _commit(self, label: str, rows: DataFrame, replacing: Sequence[int] = ()) -> None:
         batch = _Batch(self.n_batches, label)
-        writer = partitioned_writer(rows.select(*self._schema.names, self._partition), _PARTITION, self._sort_by)
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{self._folder}/{batch}")
+        rows, order = rows.select(*self._schema.names, self._partition), [_PARTITION, *self._sort_by]
+        # After a compaction each key lies in one file. That takes a second pass, which a stream's batch can't make.
+        placed = rows.repartitionByRange(*order) if replacing and self._sort_by else rows.hint("rebalance", _PARTITION)
+        writer = placed.sortWithinPartitions(*order).write.partitionBy(_PARTITION).mode("overwrite")
+        options = {"partitionOverwriteMode": "static", "parquet.page.row.count.limit": PAGE_ROWS}
+        writer.options(**options).parquet(f"{self._folder}/{batch}")
         for partition in replacing:
             # The folder must exist even if no row of the partition is left.
             (SharedPath(self._spark, self._path(batch, partition)) / "_compacted").write_text()
@@ -206,7 +226,7 @@ class KeyedTable:
             wanted = Lookup.of(within.distinct(), within.columns, match_nulls=True)
             # A whole key has only a few versions, but part of a key can have any number of rows.
             hot = NO_HOT_KEYS if set(within.columns) == set(self._keys) else None
-            nearby = self.versions.read(self.versions.partitions(near=wanted.rows))
+            nearby = self.versions.read_near(wanted.rows)
             return self._last_versions(wanted.join_to_few(nearby, "left_semi", hot=hot)).select(*self._columns)
         compact = set(filter(self.versions.is_compact, partitions))
         merged = self._last_versions(self.versions.read(set(partitions) - compact))

@@ -65,8 +65,8 @@ def stream_void_duplicates(
         winners = rivals.groupBy(*SAME_FORM).agg(F.max("encounter_id").alias("encounter_id"))
         losers = rivals.join(winners, "encounter_id", "left_anti")
         # A stored survivor is never on the list, but a form that is sent again may be.
-        if nearby := void_list.partitions(near=arrivals):
-            listed = KeyFilter.of(arrivals.select("encounter_id")).narrow(void_list.read(nearby))
+        if void_list.n_batches:
+            listed = KeyFilter.of(arrivals.select("encounter_id")).narrow(void_list.read_near(arrivals))
             losers = losers.join(listed, "encounter_id", "left_anti")
         # The losers are stored first: a replay after a stop in between must still find the old survivors.
         void_list.append(label, losers.distinct())

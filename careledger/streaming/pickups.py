@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +12,14 @@ from careledger.cohorts.appointments import MIN_DAYS_LATE
 from careledger.cohorts.pickups import pickup_order
 from careledger.functions.dates import Moment, as_date, day, epoch_micros
 from careledger.functions.logic import all_present, asks, holds, is_live, of_type
+from careledger.operators.grouping import union_all
+from careledger.operators.lookups import Lookup
+from careledger.operators.pushdown import near_keys
 from careledger.scope import REGISTER_END
 from careledger.sources.batch_tables import AppendTable, KeyedTable, by_range
-from careledger.sources.database import Source, open_database
+from careledger.sources.database import Database, Source, open_database
 from careledger.sources.delivery import output_folder
+from careledger.sources.schemas import SCHEMAS
 from careledger.streaming.runner import append_watermarked, arriving, for_each_batch, thin_out_copies
 from careledger.vocabulary import Vocabulary
 
@@ -38,32 +43,41 @@ def stream_pickup_appointments(
 
     Both tables should arrive in the order of ``date_created``, give or take ``disorder``. That lets the join forget a
     pickup a week after it was typed in, so its state stays small. Rows that come later than that are not lost: the
-    call then warns, joins the whole tables once, and stores what the stream missed as ``recovered_appointments``.
-    Returns all stored appointments.
+    call then warns, looks up the encounters that their batch mentions, and stores what the stream missed as
+    ``recovered_appointments``. Only a call after a stop joins the whole tables. Returns all stored appointments.
     """
     db = open_database(spark, source, "encounter", "obs")
     folder = output_folder(db, output, "stream_pickup_appointments")
-    streams = (arriving(db, name, files_per_batch) for name in ("encounter", "obs"))
+    streams = (arriving(db, name, files_per_batch, note_files=True) for name in ("encounter", "obs"))
     appointments, key = _appointments(*streams, db.codes, disorder), ["encounter_id", "due_at"]
     recovered = AppendTable(spark, folder / "recovered_appointments", appointments.schema, by_range("encounter_id"))
 
-    # The count of late rows is gone if a call is stopped, so the next one has to assume that there were some.
+    # What came late is forgotten if a call is stopped, so the next one has to assume that anything may have.
     status = folder / "_status"
     interrupted = status.exists() and status.read_text() != "complete"
     status.write_text("running")
-    streamed, n_late = append_watermarked(appointments, folder, "appointments")
-    if n_late or interrupted:
-        cause = f"{n_late} rows came too late" if n_late else "the last call was stopped"
-        logger.warning("%s; joining the whole tables", cause)
+    streamed, late_files = append_watermarked(appointments, folder, "appointments")
+    if late_files or interrupted:
+        logger.warning("recovering, as %s", "the last call was stopped" if interrupted else "some rows came too late")
         listed_anew = db.replace(encounter=db.path("encounter"), obs=db.path("obs"))
-        everything = _appointments(listed_anew.table("encounter"), listed_anew.table("obs"), db.codes, disorder)
-        missed = everything.join(streamed.unionByName(recovered.read()), key, "left_anti")
+        tables = listed_anew.table("encounter"), listed_anew.table("obs"), streamed.unionByName(recovered.read())
+        encounters, obs, known = tables if interrupted else _mentioned_in(db, late_files, tables)
+        missed = _appointments(encounters, obs, db.codes, disorder).join(known, key, "left_anti")
         recovered.append(f"recovery-{recovered.n_batches}", missed)
     status.write_text("complete")
     # An answer that is repeated in good time lets the stream find an appointment that has been recovered already.
     return streamed.unionByName(recovered.read().join(streamed, key, "left_anti"))
 
 
+def _mentioned_in(db: Database, files: dict[str, list[str]], tables: Iterable[DataFrame]) -> list[DataFrame]:
+    """The tables, cut down to the encounters for which these files have a pickup or a date."""
+    matters = {"encounter": of_type(db.codes.pickup_type), "obs": asks(db.codes.next_pickup)}
+    read = {name: db.spark.read.schema(SCHEMAS[name]).parquet(*paths) for name, paths in files.items() if paths}
+    mentions = union_all(rows.where(matters[name]).select("encounter_id") for name, rows in read.items())
+    ids = Lookup.of(mentions.dropna().distinct(), ["encounter_id"])
+    return [ids.join_to_few(near_keys(table, ids.rows), "left_semi") for table in tables]
+
+
 def _appointments(encounters: DataFrame, obs: DataFrame, codes: Vocabulary, disorder: str) -> DataFrame:
     """The pickups with each distinct date given for them, from two streams or from two tables."""
 

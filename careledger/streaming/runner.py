@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable, Iterator
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from careledger.session import is_local, settings_for_now
@@ -18,8 +20,11 @@ from careledger.sources.schemas import SCHEMAS
 _STARTING = threading.Lock()
 
 
-def arriving(db: Database, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the declared columns of a table's files, oldest file first."""
+def arriving(db: Database, table: str, files_per_batch: int | None = None, note_files: bool = False) -> DataFrame:
+    """A stream of the declared columns of a table's files, oldest file first.
+
+    With ``note_files``, :func:`append_watermarked` can tell which files each batch came from.
+    """
     path = db.path(table)
     if path is None:
         raise ValueError(f"table {table} was given as a DataFrame, but a stream needs its files")
@@ -30,7 +35,10 @@ def arriving(db: Database, table: str, files_per_batch: int | None = None) -> Da
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # By default Spark ignores a file that is a week older than the newest one, as a late copy with its old date is.
-    return reader.option("maxFileAge", "36500d").parquet(path).select(*SCHEMAS[table].names)
+    rows = reader.option("maxFileAge", "36500d").parquet(path)
+    if note_files:
+        rows = rows.select("*", "_metadata.file_path").observe(table, F.collect_set("file_path").alias("files"))
+    return rows.select(*SCHEMAS[table].names)
 
 
 def thin_out_copies(rows: DataFrame) -> DataFrame:
@@ -58,12 +66,16 @@ def append_to_table(rows: DataFrame, folder: SharedPath, name: str) -> DataFrame
     return append_watermarked(rows, folder, name)[0]
 
 
-def append_watermarked(rows: DataFrame, folder: SharedPath, name: str) -> tuple[DataFrame, int]:
-    """As :func:`append_to_table`, also giving the number of rows that this call found to be behind a watermark."""
+def append_watermarked(rows: DataFrame, folder: SharedPath, name: str) -> tuple[DataFrame, dict[str, list[str]]]:
+    """As :func:`append_to_table`, also giving by table the noted files of all batches with rows behind a watermark."""
     spark, path = rows.sparkSession, table_path(str(folder), name)
     query = _catch_up(spark, rows.writeStream.format("parquet").option("path", path), folder / f"_checkpoint_{name}")
-    dropped = sum(step.numRowsDroppedByWatermark for batch in query.recentProgress for step in batch.stateOperators)
-    return spark.read.schema(rows.schema).parquet(path), dropped
+    late_files = {}
+    for batch in query.recentProgress:
+        if any(step.numRowsDroppedByWatermark for step in batch.stateOperators):
+            for table, noted in batch.observedMetrics.items():
+                late_files.setdefault(table, []).extend(map(unquote, noted["files"]))
+    return spark.read.schema(rows.schema).parquet(path), late_files
 
 
 def _catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: SharedPath) -> StreamingQuery:

@@ -132,7 +132,19 @@ def _same(one: object, other: object) -> bool:
 
 def rows_shuffled_with(rows: DataFrame, column: str) -> int:
     """Run a query, and count the rows that its shuffles carried of those that have the column."""
+    carrying = [step for step in _steps_run(rows, "Exchange") if column in step.schema().catalogString()]
+    assert carrying
+    return sum(step.metrics().apply("shuffleRecordsWritten").value() for step in carrying)
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """Run a query, and count the rows that it read from Parquet files."""
+    scans = _steps_run(rows, "Scan parquet")
+    assert scans
+    return sum(step.metrics().apply("numOutputRows").value() for step in scans)
 
+
+def _steps_run(rows: DataFrame, name: str) -> list:
     def steps(step: object) -> Iterator:
         yield step
         children = step.children()
@@ -142,7 +154,4 @@ def rows_shuffled_with(rows: DataFrame, column: str) -> int:
     with settings_for_now(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
         query = rows.select("*")
         query.collect()
-    shuffles = (step for step in steps(query._jdf.queryExecution().executedPlan()) if step.nodeName() == "Exchange")
-    carrying = [step for step in shuffles if column in step.schema().catalogString()]
-    assert carrying
-    return sum(step.metrics().apply("shuffleRecordsWritten").value() for step in carrying)
+    return [step for step in steps(query._jdf.queryExecution().executedPlan()) if step.nodeName().strip() == name]

@@ -13,12 +13,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from careledger.catalog import jobs
-from careledger.sources.batch_tables import KeyedTable
+from careledger.sources.batch_tables import MAX_PARTITIONS, PAGE_ROWS, KeyedTable, by_hash, by_range
+from careledger.sources.files import SharedPath
+from careledger.streaming import pickups
 from careledger.streaming.intake import stream_void_duplicates
 from careledger.streaming.pickups import stream_missed_pickup_alerts, stream_pickup_appointments
-from tests.support import Clinic, arrow_table, assert_matches_definition, tuples
+from tests.support import Clinic, arrow_table, assert_matches_definition, rows_scanned, tuples
 
 STREAMED_TABLES = {
     "stream_ingest_obs": ["obs"],
@@ -108,12 +111,12 @@ def test_a_stop_between_two_tables_of_one_batch_loses_nothing(spark, awkward, tm
 
 
 def test_a_small_batch_reads_only_its_own_partitions(spark, tmp_path):
-    def pickups(*forms: tuple[int, str]) -> None:
+    def send(*forms: tuple[int, str]) -> None:
         pickup = {"patient_id": 1, "encounter_type": 18}
         rows = [{**pickup, "encounter_id": form, "encounter_datetime": day} for form, day in forms]
         arrive(tmp_path / "in", "encounter", arrow_table("encounter", rows))
 
-    pickups(*((year * 2**20 + copy, f"{year}-01-01") for year in range(2010, 2019) for copy in (0, 1)))
+    send(*((year * 2**20 + copy, f"{year}-01-01") for year in range(2010, 2019) for copy in (0, 1)))
     stream_void_duplicates(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     # All stored files but those of 2018 are made unreadable for the length of the next batch.
     stored = {path: path.read_bytes() for path in (tmp_path / "out").rglob("part-*.parquet")}
@@ -122,7 +125,7 @@ def test_a_small_batch_reads_only_its_own_partitions(spark, tmp_path):
     for path in earlier:
         path.write_bytes(bytes(len(stored[path])))
 
-    pickups((2018 * 2**20, "2018-01-01"), (2018 * 2**20 + 2, "2018-01-01"))
+    send((2018 * 2**20, "2018-01-01"), (2018 * 2**20 + 2, "2018-01-01"))
     void_list = stream_void_duplicates(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     for path in earlier:
         path.write_bytes(stored[path])
@@ -130,6 +133,45 @@ def test_a_small_batch_reads_only_its_own_partitions(spark, tmp_path):
     assert tuples(void_list, "encounter_id") == [(form,) for form in expected]
 
 
+@pytest.mark.parametrize("n_rows", [100_000, 1_000_000])
+def test_a_few_keys_from_all_partitions_cost_a_page_each_however_long_the_history(spark, tmp_path, n_rows):
+    rows = spark.range(n_rows).select(F.nullif(F.format_string("it's %d", "id"), F.lit("it's 0")).alias("key"), "id")
+    table = KeyedTable(spark, SharedPath(spark, str(tmp_path)), rows.schema, ["key"], by_hash("key"))
+    table.upsert("history", rows)
+    wanted = range(0, n_rows, n_rows // 50)
+    found = table.read(within=rows.where(F.col("id").isin(*wanted)).select("key"))
+    assert tuples(found, "id") == [*zip(wanted)]
+    assert rows_scanned(found) <= len(wanted) * PAGE_ROWS
+
+
+def test_blocks_of_central_ids_fall_into_different_partitions(spark):
+    ids = spark.range(1, 81).select((F.col("id") * 2**32 + 30_000).alias("id"))
+    assert ids.select(by_range("id") % MAX_PARTITIONS).distinct().count() == 80
+
+
+def test_one_late_answer_is_recovered_without_joining_the_other_encounters(spark, tmp_path, monkeypatch):
+    def send(forms: range, answered: range, typed: str) -> None:
+        pickup = {"patient_id": 1, "encounter_type": 18, "concept_id": 5096, "value_datetime": "2019-01-01"}
+        for table, ids in (("encounter", forms), ("obs", answered)):
+            rows = [pickup | {"encounter_id": form, "date_created": typed} for form in ids]
+            arrive(tmp_path / "in box", table, arrow_table(table, rows))
+
+    def noting(encounters: DataFrame, obs: DataFrame, *others: object) -> DataFrame:
+        if not encounters.isStreaming:
+            joined.append((encounters.count(), obs.count()))
+        return pair_up(encounters, obs, *others)
+
+    joined, pair_up = [], pickups._appointments
+    monkeypatch.setattr(pickups, "_appointments", noting)
+    send(range(500), range(1, 500), "2018-01-01")
+    send(range(500, 1000), range(500, 1000), "2018-06-01")
+    send(range(1000, 1001), range(1000, 1001), "2018-06-02")
+    send(range(0), range(1), "2018-01-02")
+    stored = stream_pickup_appointments(spark, str(tmp_path / "in box"), str(tmp_path / "out"), files_per_batch=1)
+    assert tuples(stored, "encounter_id") == [*zip(range(1001))]
+    assert joined == [(1, 1)]
+
+
 def test_appointments_behind_the_watermark_are_recovered(spark, awkward, tmp_path, caplog):
     for table in ("encounter", "obs"):
         rows = pq.read_table(f"{awkward}/{table}.parquet")
