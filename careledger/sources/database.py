@@ -46,6 +46,8 @@ class Database:
     Loading drops nothing, since some jobs look at voided rows too.
     """
 
+    schemas = SCHEMAS
+
     def __init__(
         self,
         spark: SparkSession,
@@ -60,7 +62,7 @@ class Database:
         self._opened: dict[str, DataFrame] = {}
         self._hot_keys: dict[tuple[str, ...], HotKeys] = {}
         self._whole: Database | None = None
-        if unknown := sorted(self._overrides.keys() - SCHEMAS.keys()):
+        if unknown := sorted(self._overrides.keys() - self.schemas.keys()):
             raise KeyError(f"unknown tables: {', '.join(unknown)}")
         manifest = Manifest.read(SharedPath(spark, root)) if root else None
         if manifest and not manifest.complete:
@@ -71,7 +73,7 @@ class Database:
         if name not in self._opened:
             path = self.path(name)
             rows = self._overrides[name] if path is None else self._read(name, path)
-            check_schema(name, rows.schema)
+            check_schema(name, rows.schema, self.schemas)
             self._opened[name] = rows
         return self._opened[name]
 
@@ -110,11 +112,11 @@ class Database:
 
     def paths(self) -> list[str]:
         """The paths of all tables that are read from files."""
-        return [path for path in map(self.path, SCHEMAS if self.root else self._overrides) if path]
+        return [path for path in map(self.path, self.schemas if self.root else self._overrides) if path]
 
     def replace(self, **tables: str | DataFrame) -> Database:
         """A database with these tables in place of its own."""
-        other = Database(self.spark, self.root, {**self._overrides, **tables}, self.codes)
+        other = type(self)(self.spark, self.root, {**self._overrides, **tables}, self.codes)
         other._opened = {name: rows for name, rows in self._opened.copy().items() if name not in tables}
         other._hot_keys = {sought: hot for sought, hot in self._hot_keys.copy().items() if sought[0] not in tables}
         return other
@@ -143,7 +145,7 @@ class Database:
                 raise FileNotFoundError(f"there is no table {name} at {path}") from error
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
-            return self.spark.read.schema(SCHEMAS[name]).parquet(path)
+            return self.spark.read.schema(self.schemas[name]).parquet(path)
         if ("location_id", "void") in rows.dtypes:
             return rows.withColumn("location_id", F.lit(None).cast("int"))
         return rows

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql.types import (
     ArrayType,
     DataType,
@@ -94,6 +96,15 @@ SCHEMAS = {
     "global_property": _table(property=TEXT, property_value=TEXT, description=TEXT, uuid=TEXT),
 }
 
+# The tables as a facility's own database has them: with persons, workflows and the names of concepts apart.
+SOURCE_SCHEMAS = SCHEMAS | {
+    "person": _table(person_id=ID, gender=TEXT, birthdate=DAY),
+    "patient": _table(patient_id=ID, voided=CODE),
+    "program_workflow": _table(program_workflow_id=CODE, program_id=CODE),
+    "program_workflow_state": _table(program_workflow_state_id=ID, program_workflow_id=CODE, concept_id=CODE),
+    "concept_name": _table(concept_id=CODE, name=TEXT),
+}
+
 # The column that identifies a row, for the tables that have one.
 ROW_KEYS = {name: schema.names[0] for name, schema in SCHEMAS.items() if name not in ("obs", "person_attribute")}
 
@@ -131,10 +142,10 @@ class SchemaError(ValueError):
     """A table lacks a declared column, or has it with another type."""
 
 
-def check_schema(table: str, found: StructType) -> None:
+def check_schema(table: str, found: StructType, schemas: Mapping[str, StructType] = SCHEMAS) -> None:
     """Raise a :class:`SchemaError` that names every missing or wrongly typed column. Extra columns are fine."""
     kinds = {field.name: field.dataType.simpleString() for field in found}
-    declared = {field.name: field.dataType.simpleString() for field in SCHEMAS[table]}
+    declared = {field.name: field.dataType.simpleString() for field in schemas[table]}
     problems = [
         f"{name} should be {kind} but is {kinds.get(name, 'missing')}"
         for name, kind in declared.items()
