@@ -12,12 +12,12 @@ from careledger.operators.grouping import stack_tables
 from careledger.operators.lookups import Lookup
 from careledger.operators.skew import NO_HOT_KEYS, lookup_join
 from careledger.sources.database import Database, Source, open_database
-from careledger.sources.delivery import deliver
+from careledger.sources.delivery import Delivery, deliver
 from careledger.sources.parallel import for_each
 from careledger.sources.schemas import EVENT_TABLES
 from careledger.sources.scratch import materialize
 
-_MERGE_TABLES = ("patient", "patient_identifier", *EVENT_TABLES)
+MERGE_TABLES = ("patient", "patient_identifier", *EVENT_TABLES)
 _MOVED_COUNTS = {"encounter": "n_encounters", "obs": "n_obs", "visit": "n_visits", "patient_program": "n_enrolments"}
 
 
@@ -54,14 +54,9 @@ def merge_duplicate_patients(spark: SparkSession, source: Source, output: str |
     The other records are voided, and their events, voided or not, move to the survivor. Writes the five tables whole
     and the ``merged_patients`` map. Returns each record merged away, with its survivor and the rows moved.
     """
-    db = open_database(spark, source, *_MERGE_TABLES)
-    born = live_patients(db).where(F.col("birthdate").isNotNull())
-    traits = materialize(real_numbers(db).join(born, "patient_id").select("patient_id", "identifier", "birthdate"))
-    same_person = connected_components(links_by_shared_key(traits, "patient_id", ["identifier", "birthdate"]))
-    with deliver(db, _MERGE_TABLES, output, "merge_duplicate_patients") as delivery:
-        merged = delivery.write("merged_patients", same_person.toDF("patient_id", "survivor_id"))
-        moves = Lookup.stored(merged, ["patient_id"])
-        for_each(spark, (*EVENT_TABLES, "patient"), lambda name: delivery.write(name, _merged_table(db, name, moves)))
+    db = open_database(spark, source, *MERGE_TABLES)
+    with deliver(db, MERGE_TABLES, output, "merge_duplicate_patients") as delivery:
+        merged = write_merged(delivery, db).rows
 
     owners = {name: db.table(name).select(F.col(owner).alias("patient_id")) for name, owner in EVENT_TABLES.items()}
     rows_held = (
@@ -72,6 +67,17 @@ def merge_duplicate_patients(spark: SparkSession, source: Source, output: str |
     return merged.join(rows_held, "patient_id", "left").fillna(0)
 
 
+def write_merged(delivery: Delivery, db: Database) -> Lookup:
+    """Write the tables of :func:`merge_duplicate_patients`, and return the ``survivor_id`` of each merged record."""
+    born = live_patients(db).where(F.col("birthdate").isNotNull())
+    traits = materialize(real_numbers(db).join(born, "patient_id").select("patient_id", "identifier", "birthdate"))
+    same_person = connected_components(links_by_shared_key(traits, "patient_id", ["identifier", "birthdate"]))
+    merged = delivery.write("merged_patients", same_person.toDF("patient_id", "survivor_id"))
+    moves = Lookup.stored(merged, ["patient_id"])
+    for_each(db.spark, (*EVENT_TABLES, "patient"), lambda name: delivery.write(name, merged_table(db, name, moves)))
+    return moves
+
+
 def real_numbers(db: Database) -> DataFrame:
     """Each ``patient_id`` and comparable patient number, ``identifier``, that is not a placeholder."""
     numbers = patient_numbers(db.table("patient_identifier"), db.codes)
@@ -83,11 +89,12 @@ def real_phones(db: Database) -> DataFrame:
     return phones(db).where(is_real_number("phone")).withColumn("phone", digits("phone"))
 
 
-def _merged_table(db: Database, name: str, moves: Lookup) -> DataFrame:
+def merged_table(db: Database, name: str, moves: Lookup) -> DataFrame:
+    """A table with the merged records voided, or with their rows moved to the survivors."""
     rows, survivor = db.table(name), F.col("survivor_id")
     if name == "patient":
         voided = F.when(survivor.isNotNull(), 1).otherwise(F.col("voided"))
         return moves.join_to_few(rows, "left", hot=NO_HOT_KEYS).withColumn("voided", voided).select(*rows.columns)
-    owner = EVENT_TABLES[name]
+    owner = EVENT_TABLES.get(name, "patient_id")
     joined = moves.keyed_as(owner).join_to_few(rows, "left")
     return joined.withColumn(owner, F.coalesce(survivor, owner)).select(*rows.columns)
