@@ -7,6 +7,7 @@ it names, without looking that row up, and no table is joined to another.
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,17 +23,16 @@ from careledger.sources.database import Database, Source, open_database
 from careledger.sources.delivery import Delivery, deliver
 from careledger.sources.facility_databases import DATABASE_ID, database_ids
 from careledger.sources.parallel import for_each
+from careledger.sources.schemas import REFERENCES, ROW_KEYS
 from careledger.sources.scratch import materialize
 
 # Each table's own id, if it has one, and its references. States are ids in a dictionary that all facilities share.
 ID_COLUMNS = {
-    "patient": ("patient_id",),
-    "encounter": ("encounter_id", "patient_id"),
-    "obs": ("encounter_id", "person_id"),
-    "visit": ("visit_id", "patient_id"),
-    "patient_program": ("patient_program_id", "patient_id"),
-    "patient_state": ("patient_state_id", "patient_program_id"),
+    name: tuple(column for column in (ROW_KEYS.get(name), *REFERENCES.get(name, ())) if column not in (None, "state"))
+    for name in ("patient", *REFERENCES)
 }
+# The patients' histories, without anything that says who they are.
+HISTORY_TABLES = ("patient", "encounter", "obs", "visit", "patient_program", "patient_state")
 
 _KEPT_BITS = 32
 _BLOCK = [DATABASE_ID, "local_block"]
@@ -49,24 +49,30 @@ def central_import(spark: SparkSession, source: Source, output: str | None = Non
 
     Returns each imported patient with their source, their central id, and the rows that lead to them.
     """
-    db = open_database(spark, source, *ID_COLUMNS)
-    databases = database_ids(db, ID_COLUMNS)
-    with deliver(db, ID_COLUMNS, output, "central_import") as delivery:
-        blocks = _allot_blocks(delivery, db)
-        tables = {name: _translate(db.table(name), blocks, *columns) for name, columns in ID_COLUMNS.items()}
-        own_ids = {name: db.table(name).withColumn("local_id", F.col(f"{name}_id")) for name in tables if name != "obs"}
-        ids = stack_tables(own_ids, DATABASE_ID, "local_id", F.col("local_id").alias("central_id"))
-        tables["id_map"] = _translate(ids, blocks, "central_id")
-        replace_own = partial(delivery.write_partitions, column=DATABASE_ID, values=databases)
-        central = for_each(spark, tables, lambda name: replace_own(name, tables[name]))
-    return _rows_per_patient(central)
-
-
-def _allot_blocks(delivery: Delivery, db: Database) -> Lookup:
+    db = open_database(spark, source, *HISTORY_TABLES)
+    databases = database_ids(db, HISTORY_TABLES)
+    with deliver(db, HISTORY_TABLES, output, "central_import") as delivery:
+        return _rows_per_patient(import_tables(delivery, db, HISTORY_TABLES, databases))
+
+
+def import_tables(
+    delivery: Delivery, db: Database, names: Collection[str], databases: Sequence[int]
+) -> dict[str, DataFrame]:
+    """Replace these databases' rows in the named tables and in the ``id_map``, and read those rows back."""
+    blocks = _allot_blocks(delivery, db, names)
+    tables = {name: _translate(db.table(name), blocks, *ID_COLUMNS[name]) for name in names}
+    own_ids = {name: db.table(name).withColumn("local_id", F.col(ROW_KEYS[name])) for name in names if name in ROW_KEYS}
+    ids = stack_tables(own_ids, DATABASE_ID, "local_id", F.col("local_id").alias("central_id"))
+    tables["id_map"] = _translate(ids, blocks, "central_id")
+    replace_own = partial(delivery.write_partitions, column=DATABASE_ID, values=databases)
+    return for_each(db.spark, tables, lambda name: replace_own(name, tables[name]))
+
+
+def _allot_blocks(delivery: Delivery, db: Database, names: Collection[str]) -> Lookup:
     """All blocks, after the next free ones have been given to local ids that have none yet."""
     schema = StructType.fromDDL(_BLOCKS_SCHEMA)
     allotted = AppendTable(db.spark, delivery.folder / "id_blocks", schema, by_range("central_block"))
-    ids = (db.table(name).select(DATABASE_ID, F.explode(F.array(*columns))) for name, columns in ID_COLUMNS.items())
+    ids = (db.table(name).select(DATABASE_ID, F.explode(F.array(*ID_COLUMNS[name]))) for name in names)
     needed = union_all(ids).select(DATABASE_ID, _local_block("col")).dropna(subset="local_block").distinct()
     new = materialize(needed.join(allotted.read(), _BLOCK, "left_anti").withColumn("queue", F.lit(0)))
     if not new.where(F.col(DATABASE_ID).isNull()).isEmpty():

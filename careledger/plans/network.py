@@ -12,10 +12,11 @@ from careledger.operators.grouping import count_by, stack_tables
 from careledger.plans.export import write_export
 from careledger.plans.handover import open_prepared, prepare_databases
 from careledger.scope import HANDOVER_CUTOFF
-from careledger.sources.database import Database, Source, open_database
+from careledger.sources.database import Database, Source, open_database, table_path
 from careledger.sources.delivery import deliver
 from careledger.sources.facility_databases import DATABASE_ID, database_ids, in_each_database
 from careledger.sources.schemas import SCHEMAS
+from careledger.vocabulary import Vocabulary
 
 _SHARED_TABLES = ("program_workflow_state", "global_property")
 
@@ -63,6 +64,13 @@ def network_handover(
         return delivery.write("manifest", manifest.fillna(0).withColumnRenamed(DATABASE_ID, "location_id"))
 
 
+def open_exports(spark: SparkSession, output: str, codes: Vocabulary | None = None) -> Database:
+    """All exports of a finished :func:`network_handover`, told apart by ``database_id``."""
+    exports = Database(spark, f"{Database(spark, output).root}/export", codes=codes)
+    sent = spark.read.parquet(table_path(output, "manifest")).select("location_id").distinct().collect()
+    return exports.replace(**_by_database(exports, [facility for (facility,) in sent]))
+
+
 def open_export(spark: SparkSession, output: str, facility: int) -> Database:
     """One facility's export from a finished :func:`network_handover`. Only its own files are read."""
     exports = Database(spark, f"{Database(spark, output).root}/export")

@@ -13,10 +13,11 @@ from careledger import Database
 from careledger.audits.integrity import orphan_references
 from careledger.definitions import sql_definition
 from careledger.operators.grouping import union_all
-from careledger.plans import handover, network, reporting_run
-from careledger.plans.central import ID_COLUMNS, central_import
+from careledger.plans import central_reporting, handover, network, reporting_run
+from careledger.plans.central import HISTORY_TABLES, central_import
 from careledger.plans.export import export_prepared, facility_export, table_totals
 from careledger.plans.handover import prepare_databases, prepare_facility
+from careledger.reports.call_list import followup_list
 from careledger.sources.facility_databases import DATABASE_ID
 from careledger.sources.manifest import UnfinishedOutputError
 from careledger.sources.schemas import EVENT_TABLES, SCHEMAS, SchemaError
@@ -163,6 +164,35 @@ def test_each_facility_of_a_network_is_exported_alone_even_after_a_stop(spark, t
     assert export.table("person_name").isEmpty()
 
 
+def test_databases_are_handed_over_imported_and_reported_on_even_after_a_stop(spark, tmp_path, monkeypatch):
+    clinic, central = Clinic(0), str(tmp_path / "central")
+    clinic.tables["program_workflow_state"] = STATE_DICTIONARY
+    clinic.pickup(patient := clinic.patient(), "2018-05-10", "2018-06-12")
+    for given in ("First", "Second"):
+        clinic.add("person_name", person_id=patient, given_name=given)
+    own, own_tables = Database(spark, clinic.write(tmp_path / "in")), central_reporting.ID_COLUMNS
+    for name in own_tables:
+        pq.write_table(together({7: own, 8: own}, [name]).table(name).toArrow(), tmp_path / f"{name}.parquet")
+    source = own.replace(**{name: str(tmp_path / f"{name}.parquet") for name in own_tables})
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(central_reporting, "write_registers", stop)
+        central_reporting.central_reports(spark, source, central)
+    monkeypatch.setattr(central_reporting, "network_handover", stop)
+    shown = "location_id", "report", "source_patient_id", "nome", "patient_id"
+    first = tuples(central_reporting.central_reports(spark, source, central), *shown)
+    assert [row[:4] for row in first] == [(at, why, 1, "First ") for at in (7, 8) for why in ("late", "new_start")]
+    assert first[0][4] != first[2][4]
+
+    clinic.location = 8
+    clinic.tables["encounter"][0]["location_id"] = 8
+    clinic.pickup(patient, "2018-06-13", "2018-07-13")
+    resent = together({8: Database(spark, clinic.write(tmp_path / "again"))}, own_tables)
+    assert tuples(central_reporting.import_and_report(spark, resent, central), *shown) == [*first[:2], first[3]]
+    assert run_sql(central, "FROM program_workflow_state").num_rows == len(STATE_DICTIONARY)
+    assert tuples(followup_list(spark, central, facility=7), "patient_id") == [first[0][4:]] * 2
+
+
 def test_clashing_ids_get_central_ones_that_a_second_import_keeps(spark, tmp_path):
     clinic = Clinic(0)
     patient, far_off = clinic.patient(), -(2**62)
@@ -172,7 +202,7 @@ def test_clashing_ids_get_central_ones_that_a_second_import_keeps(spark, tmp_pat
     clinic.enrol(far_off, 2, "2018-01-01", {"state": 6})
     first, central = Database(spark, clinic.write(tmp_path / "first")), tmp_path / "central"
 
-    report = central_import(spark, together({7: first, 8: first}, ID_COLUMNS), str(central))
+    report = central_import(spark, together({7: first, 8: first}, HISTORY_TABLES), str(central))
     counts = tuples(report, "source_location", "source_patient_id", "n_obs", "n_encounter_obs", "n_states")
     assert counts == [(facility, *own) for facility in (7, 8) for own in ((far_off, 1, 0, 1), (patient, 2, 2, 0))]
     ids = run_sql(central, "FROM patient ORDER BY ALL")
@@ -180,7 +210,8 @@ def test_clashing_ids_get_central_ones_that_a_second_import_keeps(spark, tmp_pat
 
     clinic.tables["patient_state"].clear()
     clinic.add("visit", visit_id=2**50, patient_id=patient, date_started="2018-01-01")
-    central_import(spark, together({7: Database(spark, clinic.write(tmp_path / "second"))}, ID_COLUMNS), str(central))
+    second = Database(spark, clinic.write(tmp_path / "second"))
+    central_import(spark, together({7: second}, HISTORY_TABLES), str(central))
     assert run_sql(central, "FROM patient ORDER BY ALL") == ids
     assert run_sql(central, "FROM patient_state")[DATABASE_ID].to_pylist() == [8]
     assert run_sql(central, "FROM visit JOIN patient USING (patient_id, database_id)").num_rows == 1
