@@ -125,7 +125,7 @@ def write_manifest(spark: SparkSession, source: str, output: str | None = None)
     return proof_report(Manifest.write(read_table(spark, source, "documents"), folder).proofs())
 
 
-def verify_manifest(spark: SparkSession, source: str, manifest: str = "manifest") -> DataFrame:
+def verify_manifest(spark: SparkSession, source: str, manifest: str) -> DataFrame:
     """Per document of a ``manifest``, whether the folder's copy of it still leads to the root."""
     return proof_report(Manifest.open(spark, manifest).verify(read_table(spark, source, "documents")))
 
