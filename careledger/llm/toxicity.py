@@ -47,8 +47,8 @@ class ToxicityTraining:
     over the texts and fresh ``noisy_copies`` of them.
     """
 
-    sample_rows: int = 8000
-    sample_bytes: int = 32 * 2**20
+    sample_rows: int = 3000
+    sample_bytes: int = 8 * 2**20
     dimensions: int = 8
     passes: int = 4
     steps: int = 120
