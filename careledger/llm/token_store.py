@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from careledger.llm import arrays
 from careledger.llm.addressable_codes import TokenFile, encode_file
 from careledger.llm.prefix_sums import with_block_offsets
-from careledger.llm.tables import id_and_text
+from careledger.llm.tables import id_and_text, text_hash, text_or_empty
 from careledger.llm.tasks import Batches, map_partitions, slices
 from careledger.llm.tokenizing import TEXT_BYTES_PER_CALL, DocumentEncoder
 from careledger.operators.grouping import shuffle_partitions
@@ -32,6 +32,7 @@ from careledger.sources.scratch import stage
 
 TOKENS_PER_FILE = 2**23
 _TOKENS_PER_BATCH = 2**20
+_OPENING_CHARACTERS = 32
 _MANIFEST = "file string, start long, n_tokens long, n_docs long"
 
 
@@ -49,14 +50,14 @@ class TokenStore:
         """Encode all documents into a new folder, in ascending ``doc_id`` order.
 
         A file is closed once it has ``tokens_per_file`` tokens or more; no document lies across two. A null or empty
-        text is just the end id. Every row is a document: a null ``doc_id`` comes first, and rows that share one are
-        ordered by text. Other columns are ignored. No rows give an empty manifest.
+        text is just the end id, and one of any length is encoded whole. Every row is a document, in the order of
+        :func:`in_storage_order`. Other columns are ignored. No rows give an empty manifest.
         """
         spark = docs.sparkSession
         target = SharedPath(spark, folder)
         if target.names():
             raise FileExistsError(f"{folder} is not empty")
-        ordered = id_and_text(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+        ordered = in_storage_order(docs)
         shared = spark.sparkContext.broadcast(encoder)
         write = partial(_write_files, folder=str(target), encoder=shared, tokens_per_file=tokens_per_file)
         files = stage(map_partitions(ordered, write, f"{_MANIFEST}, part long"), "token-files")
@@ -87,6 +88,18 @@ class TokenStore:
         return map_partitions(located.sortWithinPartitions("position"), read, "position long, token_id long")
 
 
+def in_storage_order(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, sorted within and across partitions. A null ``doc_id`` comes first.
+
+    Rows that share an id are ordered by how their texts open, then by a hash of the whole text, so the keys that Spark
+    samples stay short. A cut can fall between any two of them, and between equal rows of different input partitions.
+    """
+    opening, origin = F.substring(text_or_empty(), 1, _OPENING_CHARACTERS), F.spark_partition_id()
+    keyed = id_and_text(docs, opening.alias("opening"), text_hash(), origin.alias("origin"))
+    order = keyed.drop("text").columns
+    return keyed.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
+
+
 def _locate(folder: str) -> tuple[FileSystem, str]:
     """PyArrow's file system and path for a folder as Hadoop names it."""
     scheme, _, rest = folder.partition(":")

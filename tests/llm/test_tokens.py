@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from careledger.llm import tokenizing
@@ -121,6 +122,20 @@ def test_a_store_gives_back_every_document_in_order_and_any_token(crowded_spark,
         TokenStore.write(documents(crowded_spark, rows), str(folder), encoders[BYTES])
 
 
+@pytest.mark.parametrize(("doc", "n_texts"), [(None, 600), (7, 600), (7, 1)])
+def test_rows_that_share_an_id_are_written_by_all_tasks(crowded_spark, encoders, tmp_path, doc, n_texts):
+    header = "A header that is longer than the opening by which texts are sorted: "
+    text = F.concat(F.lit(header), (F.col("id") % n_texts).cast("string"))
+    docs = crowded_spark.range(0, 600, 1, 12).select(F.lit(doc).alias("doc_id"), text.alias("text"))
+    store = TokenStore.write(docs, str(tmp_path), encoders[BYTES])
+
+    assert max(entry.n_docs for entry in store.manifest().collect()) <= 300
+    stored = sorted(store.documents().collect(), key=lambda row: row.start)
+    assert [row.start for row in stored] == [*accumulate((row.n_tokens for row in stored[:-1]), initial=0)]
+    expected = Counter((doc, *library_ids(BYTES, f"{header}{row % n_texts}", 1)) for row in range(600))
+    assert Counter((row.doc_id, *unpacked(row.ids)) for row in stored) == expected
+
+
 def test_packed_sequences_are_full_and_hold_every_id_once(crowded_spark, encoders, rows):
     packed = pack_documents(documents(crowded_spark, rows), encoders[WORDS], sequence_tokens=100)
     pieces = sorted(packed.collect(), key=lambda piece: (piece.sequence_id, piece.offset))
