@@ -31,8 +31,15 @@ class Lookup:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], *, match_nulls: bool = False) -> Lookup:
-        """Compute, checkpoint and count the rows now."""
-        return cls.stored(materialize(rows), keys, match_nulls=match_nulls)
+        """Compute, checkpoint and count the rows now.
+
+        A checkpoint can have a part for every shuffle partition, however few its rows. So it is counted, and if it is
+        small also read, by no more tasks than can run at once.
+        """
+        rows = materialize(rows)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        lookup = cls.stored(rows.coalesce(cores), keys, match_nulls=match_nulls)
+        return lookup if lookup.is_small else replace(lookup, rows=rows)
 
     @classmethod
     def stored(cls, rows: DataFrame, keys: Sequence[str], *, match_nulls: bool = False) -> Lookup:

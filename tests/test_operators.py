@@ -229,3 +229,11 @@ def test_a_block_of_any_size_gives_each_of_its_pairs_once(spark):
     entries = numbers(spark, "id block", [(row_id, block.start) for block in blocks for row_id in block])
     expected = [pair for block in blocks for pair in combinations(block, 2)]
     assert tuples(block_pairs(entries, records_per_slice=7), "id", "other_id") == expected
+
+
+def test_only_a_small_lookup_is_gathered_into_few_tasks(crowded_spark):
+    cores = crowded_spark.sparkContext.defaultParallelism
+    small, large = (Lookup.of(crowded_spark.range(0, size, 1, 3 * cores), ["id"]) for size in (2, 50))
+    assert (small.size, small.rows.rdd.getNumPartitions()) == (2, cores)
+    assert (large.size, large.rows.rdd.getNumPartitions()) == (50, 3 * cores)
+    assert sorted(row.id for row in small.join_to(crowded_spark.range(5), "left_anti").collect()) == [2, 3, 4]
