@@ -83,14 +83,14 @@ class NearDuplicates:
         buckets = materialize(self._buckets(named.where(~is_copy)))
         members = buckets.select(F.explode("members").alias("doc_id"), (F.size("members") == 1).alias("crowded"))
         suspects = Lookup.of(members.groupBy("doc_id").agg(F.max("crowded").alias("crowded")), ["doc_id"])
-        crowd = Lookup.of(suspects.rows.where("crowded"), ["doc_id"])
+        crowd = Lookup.stored(suspects.rows.where("crowded"), ["doc_id"])
         texts = _one_per_id(suspects.join_to_few(spread(id_and_text(docs, text_hash())), "left_semi"), repeated)
         sets = stage(map_slices(texts, self._hasher.sets, SETS), "shingle-sets")
 
         similarity = SetSimilarity(sets, Fraction(self.threshold).limit_denominator(10**6))
         components = similarity.components(_bucket_pairs(buckets, crowd), crowd)
         with_copies = connected_components(components.union(named.where(is_copy).select("doc_id", "root")))
-        return Lookup.of(with_copies.withColumnRenamed("node", "doc_id"), ["doc_id"])
+        return Lookup.stored(with_copies.withColumnRenamed("node", "doc_id"), ["doc_id"])
 
     def _buckets(self, signed: DataFrame) -> DataFrame:
         """The distinct lists of ``members`` of small buckets, and a list of one for each document in a larger bucket.

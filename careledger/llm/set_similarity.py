@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 from careledger.llm.set_signatures import partition_keys
 from careledger.operators.components import connected_components
 from careledger.operators.grouping import count_by
+from careledger.operators.key_filter import KeyFilter
 from careledger.operators.lookups import Lookup
-from careledger.operators.skew import NO_HOT_KEYS, find_hot_keys, lookup_join
+from careledger.operators.skew import NO_HOT_KEYS, find_hot_keys, hot_key_rows, lookup_join
 from careledger.operators.tiles import tiled_join
 from careledger.sources.scratch import materialize, stage
 
@@ -53,12 +54,14 @@ class SetSimilarity:
     threshold: Fraction
 
     def confirmed(self, pairs: DataFrame) -> DataFrame:
-        """The distinct pairs of ``doc_id`` and ``other_id`` whose full sets are similar."""
-        pairs = materialize(pairs.select("doc_id", "other_id").distinct())
-        joined = pairs
+        """The distinct pairs of ``doc_id`` and ``other_id`` whose full sets are similar. No other set is shuffled."""
+        listed = Lookup.of(pairs.select("doc_id", "other_id").distinct(), ["doc_id", "other_id"])
+        joined = listed.rows
         for key, name in (("doc_id", "own"), ("other_id", "other")):
             sets = self.sets.select(F.col("doc_id").alias(key), F.col("elements").alias(name))
-            joined = lookup_join(joined, sets, [key], "inner", hot=find_hot_keys(pairs, [key]))
+            wanted = KeyFilter(listed.rows.select(key), listed.size).narrow(sets)
+            hot = find_hot_keys(listed.rows, [key]) if listed.size > hot_key_rows(pairs) else NO_HOT_KEYS
+            joined = lookup_join(joined, wanted, [key], "inner", hot=hot)
         shared = F.size(F.array_intersect("own", "other"))
         return joined.where(self._is_enough(shared, F.size("own"), F.size("other"))).select("doc_id", "other_id")
 
@@ -165,7 +168,7 @@ def _meetings(keys: DataFrame, components: DataFrame) -> DataFrame | None:
 
     Each gets its ``component``, whether that is ``outside`` the key's largest, and the ``cost`` of leading, in rows.
     """
-    roots = Lookup.of(components.withColumnRenamed("node", "doc_id"), ["doc_id"])
+    roots = Lookup.stored(components.withColumnRenamed("node", "doc_id"), ["doc_id"])
     component = F.coalesce("root", "doc_id").alias("component")
     labelled = roots.join_to(keys, "left", hot=NO_HOT_KEYS).select("doc_id", "key", "leads", component)
     parts = labelled.groupBy("key", "component").agg(F.count_if(~F.col("leads")).alias("n"), F.count("*").alias("rows"))
