@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careledger.cohorts.demographics import NAME_COLUMNS
@@ -18,9 +18,9 @@ from careledger.identity.mixture import LinkageModel
 from careledger.operators.grouping import count_by, union_all
 from careledger.operators.lookups import Lookup
 from careledger.operators.similarity import near_pairs
-from careledger.operators.threshold_join import SMALL_BLOCK, ThresholdJoin
+from careledger.operators.threshold_join import SMALL_BLOCK, ThresholdJoin, gather_tokens
 from careledger.operators.tiles import TILE_ROWS, tiled_join
-from careledger.sources.scratch import stage
+from careledger.sources.scratch import stage, stage_compactly
 
 # The ways of agreeing, from the one that usually tells most.
 _SLOTS = (
@@ -33,7 +33,7 @@ _ENOUGH_RANDOM_PAIRS = 40_000
 
 @dataclass(frozen=True)
 class CandidateSearch:
-    """The records' stored ``tokens``, and the pairs of ``twins``.
+    """The records' stored ``tokens``, in one row each, and the pairs of ``twins``.
 
     Twins are equal in everything. They are paired only with the lowest among them, which stands for them towards all
     others.
@@ -54,15 +54,21 @@ class CandidateSearch:
         slot = F.array_position(slot_names, F.concat_ws(" ", "field", "level"))
         tokens = values.select("id", (slot - 1).cast("int").alias("slot"), F.xxhash64("value").alias("key"), "bits")
         holders = twins.join_to_few(records.rows.select("id", "present"), "left_anti")
-        return cls(stage(tokens.join(holders, "id"), "tokens"), twins.rows.toDF("id", "other_id"))
+        gathered = stage_compactly(gather_tokens(tokens.join(holders.hint("shuffle_hash"), "id")), "tokens")
+        return cls(gathered, twins.rows.toDF("id", "other_id"))
 
     def pairs(self, model: LinkageModel, min_probability: float, small_block: int = SMALL_BLOCK) -> DataFrame:
         """``id`` and a higher ``other_id``, among them all pairs to which the model gives this probability."""
-        gains = (model.weight(name, level) + model.rarity_of(name, level, F.col("bits")) for name, level in _SLOTS)
-        tokens = self.tokens.withColumn("gain", F.greatest(F.get(F.array(*gains), "slot"), F.lit(0.0))).drop("bits")
+
+        def with_gain(token: Column) -> Column:
+            gains = (model.weight(name, level) + model.rarity_of(name, level, token["bits"]) for name, level in _SLOTS)
+            gain = F.coalesce(*(F.when(token["slot"] == slot, gain) for slot, gain in enumerate(gains)))
+            return token.withField("gain", F.greatest(gain, F.lit(0.0))).dropFields("bits")
+
+        records = self.tokens.withColumn("tokens", F.transform("tokens", with_gain))
         slots, penalties = [FIELDS.index(name) for name, _ in _SLOTS], [model.weight(own, DIFFERENT) for own in FIELDS]
-        found = ThresholdJoin(slots, penalties, small_block).pairs(tokens, model.evidence_needed(min_probability))
-        return found.union(self.twins)
+        join = ThresholdJoin(slots, penalties, small_block)
+        return join.pairs_of_records(records, model.evidence_needed(min_probability)).union(self.twins)
 
 
 def random_pairs(records: Records) -> DataFrame:

@@ -15,10 +15,11 @@ from careledger.cohorts.demographics import NAME_COLUMNS, first_addresses, first
 from careledger.functions.text import plain_letters, sex
 from careledger.identity.clusters import real_numbers, real_phones
 from careledger.operators.grouping import stack_tables
+from careledger.operators.key_filter import KeyFilter
 from careledger.operators.lookups import Lookup
-from careledger.operators.skew import find_hot_keys, lookup_join
+from careledger.operators.skew import NO_HOT_KEYS, find_hot_keys, lookup_join, shuffled_lookup_join
 from careledger.sources.database import Database
-from careledger.sources.scratch import materialize, stage
+from careledger.sources.scratch import materialize, stage, stage_compactly
 
 # A record has one value of each detail, and any number of contacts.
 DETAILS = (*NAME_COLUMNS, "birthdate", "sex", "district", "neighbourhood")
@@ -31,6 +32,9 @@ MISSING, DIFFERENT, CLOSE, SAME = -1, 0, 1, 2
 MAX_EDITS = 2
 MAX_DAYS = 366
 
+_TEXTS = tuple(name for name in DETAILS if name != "birthdate")
+_CAN_BE_CLOSE = (*NAME_COLUMNS, "birthdate")
+
 
 @dataclass(frozen=True)
 class Records:
@@ -64,24 +68,48 @@ class Records:
     def compare(self, pairs: DataFrame) -> DataFrame:
         """Distinct pairs of ``id`` and ``other_id``, with the outcome for each of the ``FIELDS``.
 
-        ``FIELD_bits`` is the rarity of the more common of the two values, or of the rarest contact that both have.
+        Where they agree in a field, ``FIELD_bits`` is the rarity of the more common of the two values, or of the rarest
+        contact that both have.
         """
-        pairs = stage(pairs.select("id", "other_id"), "pairs")
+        pairs = stage_compactly(pairs.select("id", "other_id").sortWithinPartitions("id", "other_id"), "pairs")
         hot = {key: find_hot_keys(pairs, [key]) for key in pairs.columns}
         contacts = self.shared.where(F.col("field").isin(*CONTACTS))
         others = contacts.drop("bits").withColumnRenamed("id", "other_id")
-        of_both = lookup_join(pairs, contacts, ["id"], "inner", hot=hot["id"]).join(others, others.columns)
-        both = pairs.join(of_both.groupBy(*pairs.columns).agg(*map(_bits_of, CONTACTS)), pairs.columns, "left")
-        for key, side in (("id", "one"), ("other_id", "other")):
-            whole = self.rows.select("id", F.struct("*")).toDF(key, side)
-            both = lookup_join(both, whole, [key], "inner", hot=hot[key])
+        possible = KeyFilter.of(others.select("other_id")).narrow(pairs)
+        of_both = lookup_join(possible, contacts, ["id"], "inner", hot=hot["id"]).join(others, others.columns)
+        rarest = Lookup.of(of_both.groupBy(*pairs.columns).agg(*map(_bits_of, CONTACTS)), pairs.columns)
+        both = rarest.join_to_few(pairs, "left", hot=NO_HOT_KEYS)
+        whole = self.rows.select("id", F.struct("*")).toDF("other_id", "other")
+        both = shuffled_lookup_join(both, self._packed(), ["id"], "inner", hot=hot["id"])
+        both = self._unpacked(shuffled_lookup_join(both, whole, ["other_id"], "inner", hot=hot["other_id"]))
+        bits = {name: F.col(f"other.{name}_bits") for name in DETAILS}
+        bits |= {name: F.least(f"one.{name}_bits", bits[name]) for name in _CAN_BE_CLOSE}
         return both.select(
             *pairs.columns,
             *(_outcome(name).alias(name) for name in FIELDS),
-            *(F.least(f"one.{name}_bits", f"other.{name}_bits").alias(f"{name}_bits") for name in DETAILS),
+            *(bits[name].alias(f"{name}_bits") for name in DETAILS),
             *(f"{name}_bits" for name in CONTACTS),
         )
 
+    def _packed(self) -> DataFrame:
+        """The records in the short form in which one travels with each of its pairs.
+
+        Its texts, which have only letters, make one ``line`` with its rarities, each as the number of others who have
+        the value. Equal values are equally rare, so a rarity is needed only where values can be close.
+        """
+        texts = (F.coalesce(name, F.lit("")) for name in _TEXTS)
+        others = (F.round(max(self.size - 1, 1) / F.pow(2, f"{name}_bits")).cast("long") for name in _CAN_BE_CLOSE)
+        return self.rows.select("id", "birthdate", F.concat_ws(" ", *texts, *others, "present").alias("line"))
+
+    def _unpacked(self, pairs: DataFrame) -> DataFrame:
+        """Turn the columns of :meth:`_packed` into the record ``one``."""
+        names = (*_TEXTS, *(f"{name}_bits" for name in _CAN_BE_CLOSE), "present")
+        values = {name: F.col("line")[place] for place, name in enumerate(names)}
+        values |= {name: F.log2(max(self.size - 1, 1) / values[name].cast("long")) for name in names[len(_TEXTS) : -1]}
+        values["present"] = values["present"].cast("int")
+        one = F.struct("birthdate", *(value.alias(name) for name, value in values.items()))
+        return pairs.withColumn("line", F.split("line", " ")).withColumn("one", one)
+
 
 def _details(db: Database, contacts: DataFrame) -> DataFrame:
     texts = {**{name: name for name in NAME_COLUMNS}, "district": "county_district", "neighbourhood": "address5"}

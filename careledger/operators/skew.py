@@ -127,3 +127,14 @@ def lookup_join(
         keys.append("_salt")
     joined = null_safe_join(rows, lookup, keys, how) if match_nulls else rows.join(lookup, keys, how)
     return joined.drop("_salt")
+
+
+def shuffled_lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, *, hot: HotKeys | None = None
+) -> DataFrame:
+    """A :func:`lookup_join` for a lookup that grows with the rows, such as one with an entry for every patient.
+
+    It is never broadcast, however small its compressed files are. Each task hashes its share of the lookup, so the
+    rows pass through without being sorted or spilled.
+    """
+    return lookup_join(rows, lookup.hint("shuffle_hash"), keys, how, hot=hot)

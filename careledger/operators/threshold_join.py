@@ -10,6 +10,10 @@ record leaves a block when even agreeing in all its later tokens couldn't reach
 That leaves the pairs of a crowded block that agree in nothing more. Their score is known without forming them, from
 the block's gains and the fields that each has, and they are formed only if it is enough. So a value that thousands
 share costs a few rows for each, and no limit on a block's size ever decides a result.
+
+A record's tokens stay together in one stored row, from which its blocks are worked out anew at each depth. Only a block
+and an id are shuffled, and a filter of the crowded blocks comes back. If it lets a small block through, that is split
+too, which gives only pairs that the block has given already.
 """
 
 from __future__ import annotations
@@ -17,13 +21,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careledger.operators.grouping import union_all
+from careledger.operators.key_filter import KeyFilter
 from careledger.operators.lookups import Lookup
 from careledger.operators.tiles import tiled_join
-from careledger.sources.scratch import materialize, stage
+from careledger.sources.scratch import materialize, stage_compactly
 
 SMALL_BLOCK = 8
 # Sums that are taken in another order may differ by this much.
@@ -49,30 +54,59 @@ class ThresholdJoin:
         and ``key``. With each comes the most that sharing it can ``gain``, 0 or more, and a bit for each field that the
         record has, ``present``.
         """
-        needed, gained, is_small = threshold - _ROUNDING, F.col("gained"), F.col("group_size") <= self.small_block
-        tokens = stage(self._with_prospects(tokens), "tokens")
-        entries = _extended(tokens.withColumns({"block": F.lit(0), "gained": F.lit(0.0), "open": F.col("present")}))
-        levels = []
-        while (sizes := Lookup.of_repeats(entries, ["block"])).size:
-            levels.append(stage(sizes.join_to(entries, "inner"), "blocks"))
-            crowded = levels[-1].where(~is_small & (gained + F.col("prospect") >= needed))
-            longer = crowded.select("id", "block", "gained", "open", F.col("slot").alias("last")).join(tokens, "id")
-            is_later = (F.col("slot") > F.col("last")) & (F.col("open").bitwiseAND(F.col("bit")) > 0)
-            entries = _extended(longer.where(is_later)).where(gained + F.col("prospect") >= needed)
-        if not levels:
-            return tokens.select("id", F.col("id").alias("other_id")).limit(0)
-
-        blocks = union_all(levels)
-        members = blocks.where(is_small).groupBy("block").agg(F.sort_array(F.collect_list("id")).alias("ids"))
-        pairs = members.select("ids").distinct().select("ids", F.explode("ids").alias("id"))
+        return self.pairs_of_records(gather_tokens(tokens), threshold)
+
+    def pairs_of_records(self, records: DataFrame, threshold: float) -> DataFrame:
+        """As :meth:`pairs`, for tokens that :func:`gather_tokens` has brought together already."""
+        needed, gained = threshold - _ROUNDING, F.col("gained")
+        has_hope = gained + F.col("prospect") >= needed
+        records = stage_compactly(self._with_prospects(records), "tokens")
+        entries = self._extended(records.withColumns({"block": F.lit(0), "gained": F.lit(0.0), "last": F.lit(-1)}))
+        small, crowded = [], []
+        while True:
+            blocks = stage_compactly(self._blocks(entries), "blocks")
+            small.append(blocks.select("ids").dropna())
+            to_split = KeyFilter.of(blocks.select("block").dropna())
+            if not to_split.size:
+                break
+            members = to_split.narrow(entries.where(has_hope))
+            crowded.append(members.where(gained >= needed).select("id", "block", "gained", "open"))
+            entries = self._extended(members).where(has_hope)
+
+        pairs = union_all(small).select("ids", F.explode("ids").alias("id"))
         pairs = pairs.select("id", F.explode("ids").alias("other_id"))
-        pairs = pairs.union(self._enough_as_they_are(blocks.where(~is_small & (gained >= needed)), needed))
+        if crowded:
+            pairs = pairs.union(self._enough_as_they_are(stage_compactly(union_all(crowded), "crowds"), needed))
         return pairs.where(F.col("id") < F.col("other_id")).distinct()
 
-    def _with_prospects(self, tokens: DataFrame) -> DataFrame:
-        """Add the ``bit`` of a token's field, and its ``prospect``: the most that the record's later tokens can add."""
+    def _blocks(self, entries: DataFrame) -> DataFrame:
+        """For each block of two or more records, its sorted ``ids`` if it is small, and otherwise the ``block``."""
+        # Spark applies this limit before the shuffle too, so no task sends more of a crowd than shows it to be one.
+        place = F.row_number().over(Window.partitionBy("block").orderBy("id"))
+        first = entries.select("block", "id", place.alias("place")).where(F.col("place") <= self.small_block + 1)
+        blocks = first.groupBy("block").agg(F.sort_array(F.collect_list("id")).alias("ids")).where(F.size("ids") > 1)
+        is_small = F.size("ids") <= self.small_block
+        return blocks.withColumns({"ids": F.when(is_small, F.col("ids")), "block": F.when(~is_small, F.col("block"))})
+
+    def _extended(self, entries: DataFrame) -> DataFrame:
+        """Each entry in the blocks that its record's later tokens lead on to."""
+        bit = F.get(F.lit([1 << field for field in self.slots]), "slot")
+        longer = entries.drop("prospect").select("*", F.inline("tokens"))
+        return longer.where((F.col("slot") > F.col("last")) & (F.col("open").bitwiseAND(bit) > 0)).select(
+            "id",
+            "tokens",
+            "prospects",
+            F.xxhash64("block", "slot", "key").alias("block"),
+            (F.col("gained") + F.col("gain")).alias("gained"),
+            (F.col("open") - bit).alias("open"),
+            F.col("slot").alias("last"),
+            F.get("prospects", "slot").alias("prospect"),
+        )
+
+    def _with_prospects(self, records: DataFrame) -> DataFrame:
+        """Add each record's ``prospects``: for each slot, the most that its later tokens can add."""
         slots = range(len(self.slots))
-        best = (F.max(F.when(F.col("slot") == slot, F.col("gain"))).alias(f"best{slot}") for slot in slots)
+        best = (f"array_max(filter(tokens, token -> token.slot = {slot}).gain) AS best{slot}" for slot in slots)
 
         def prospect(slot: int) -> str:
             by_field = {}
@@ -81,9 +115,8 @@ class ThresholdJoin:
             by_field.pop(self.slots[slot], None)
             return " + ".join(["0D", *(f"greatest(0D, {', '.join(own)})" for own in by_field.values())])
 
-        prospects = tokens.groupBy("id").agg(*best).selectExpr("id", f"array({', '.join(map(prospect, slots))}) AS all")
-        own = {"prospect": F.get("all", "slot"), "bit": F.get(F.lit([1 << field for field in self.slots]), "slot")}
-        return tokens.join(prospects, "id").withColumns(own).drop("all")
+        prospects = f"array({', '.join(map(prospect, slots))}) AS prospects"
+        return records.selectExpr("*", *best).selectExpr("id", "tokens", "present AS open", prospects)
 
     def _enough_as_they_are(self, crowded: DataFrame, needed: float) -> DataFrame:
         """The pairs that would reach the threshold even if they disagreed in every field that is still ``open``."""
@@ -102,13 +135,7 @@ class ThresholdJoin:
         return sum(F.bit_get(fields, F.lit(field)) * float(penalty) for field, penalty in enumerate(self.penalties))
 
 
-def _extended(entries: DataFrame) -> DataFrame:
-    """Each entry in the block that its token leads on to."""
-    return entries.select(
-        "id",
-        F.xxhash64("block", "slot", "key").alias("block"),
-        (F.col("gained") + F.col("gain")).alias("gained"),
-        (F.col("open") - F.col("bit")).alias("open"),
-        "slot",
-        "prospect",
-    )
+def gather_tokens(tokens: DataFrame) -> DataFrame:
+    """One row per record: its ``id``, its ``present`` fields, and the other columns as a list of ``tokens``."""
+    token = F.struct(*tokens.drop("id", "present").columns)
+    return tokens.groupBy("id").agg(F.max("present").alias("present"), F.collect_list(token).alias("tokens"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from careledger.session import is_local
 
@@ -44,3 +44,16 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     path = new_scratch_folder(rows.sparkSession, purpose)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def stage_compactly(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
+    """As :func:`stage`, in :func:`compact` files, and with a folder per value of ``partition_by`` if one is named."""
+    path = new_scratch_folder(rows.sparkSession, purpose)
+    compact(rows.write, rows).parquet(path, partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def compact(writer: DataFrameWriter, rows: DataFrame) -> DataFrameWriter:
+    """Set the rows' writer to Zstandard, without dictionaries for ids and times, which repeat too little for one."""
+    varied = (name for name, kind in rows.dtypes if kind in ("bigint", "timestamp_ntz"))
+    return writer.options(compression="zstd", **{f"parquet.enable.dictionary#{name}": False for name in varied})

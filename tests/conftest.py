@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from careledger import build_session
 from careledger.catalog import jobs
@@ -72,6 +72,19 @@ def clinic() -> Clinic:
     return clinic
 
 
+@pytest.fixture
+def written(monkeypatch: pytest.MonkeyPatch) -> dict[str, DataFrame]:
+    """Fills with the path of each Parquet table that the test has Spark write, and the query that made its rows."""
+    queries, parquet = {}, DataFrameWriter.parquet
+
+    def noted(writer: DataFrameWriter, path: str, **options: object) -> None:
+        queries[path] = writer._df
+        parquet(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    return queries
+
+
 @pytest.fixture
 def results(spark: SparkSession, clinic: Clinic, tmp_path: Path) -> Callable[..., list[tuple]]:
     """Runs a job on the clinic's records, and gives the named columns of its rows in order."""

@@ -137,6 +137,13 @@ def rows_shuffled_with(rows: DataFrame, column: str) -> int:
     return sum(step.metrics().apply("shuffleRecordsWritten").value() for step in carrying)
 
 
+def rows_shuffled_in_all(queries: Iterable[DataFrame], column: str) -> int:
+    """As :func:`rows_shuffled_with`, summed over queries that need not shuffle the column at all."""
+    shuffles = (step for rows in queries for step in _steps_run(rows, "Exchange"))
+    carrying = (step for step in shuffles if column in step.schema().catalogString())
+    return sum(step.metrics().apply("shuffleRecordsWritten").value() for step in carrying)
+
+
 def rows_scanned(rows: DataFrame) -> int:
     """Run a query, and count the rows that it read from Parquet files."""
     scans = _steps_run(rows, "Scan parquet")

@@ -12,7 +12,7 @@ from careledger import Database
 from careledger.identity.comparison import CLOSE, SAME
 from careledger.identity.linkage import Linker, learned_record_linkage
 from careledger.operators.threshold_join import ThresholdJoin
-from tests.support import Clinic, assert_same_rows, run_sql, tuples
+from tests.support import Clinic, assert_same_rows, rows_shuffled_in_all, run_sql, tuples
 
 
 class Town:
@@ -73,6 +73,12 @@ def test_a_crowd_whose_shared_values_alone_would_be_enough_is_not_paired(spark):
     assert joined_pairs(spark, records, [5.0, 5.0, 5.0], 9, 8) == {(0, other) for other in range(1, 4001)}
 
 
+def test_a_crowd_is_not_shuffled_again_for_each_value_that_it_shares(crowded_spark, written):
+    records = [(0, 0, 0, own // 2) for own in range(2000)]
+    assert joined_pairs(crowded_spark, records, [5.0] * 4, 19, 8) == {(own, own + 1) for own in range(0, 2000, 2)}
+    assert 0 < rows_shuffled_in_all(written.values(), "block") < 2.5 * len(records)
+
+
 def test_links_equal_those_from_scoring_all_pairs(spark, tmp_path):
     town = Town(n_words=14)
     for index in range(170):
