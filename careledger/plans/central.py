@@ -64,8 +64,9 @@ def import_tables(
     own_ids = {name: db.table(name).withColumn("local_id", F.col(ROW_KEYS[name])) for name in names if name in ROW_KEYS}
     ids = stack_tables(own_ids, DATABASE_ID, "local_id", F.col("local_id").alias("central_id"))
     tables["id_map"] = _translate(ids, blocks, "central_id")
-    replace_own = partial(delivery.write_partitions, column=DATABASE_ID, values=databases)
-    return for_each(db.spark, tables, lambda name: replace_own(name, tables[name]))
+    with delivery.keeping_layout({**{name: db.table(name) for name in names}, "id_map": ids}, DATABASE_ID) as alike:
+        replace_own = partial(alike.write_partitions, column=DATABASE_ID, values=databases)
+        return for_each(db.spark, tables, lambda name: replace_own(name, tables[name]))
 
 
 def _allot_blocks(delivery: Delivery, db: Database, names: Collection[str]) -> Lookup:

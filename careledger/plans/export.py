@@ -93,10 +93,12 @@ def write_export(delivery: Delivery, db: Database, cutoff: Moment, by: str | Non
 
     def write(name: str) -> None:
         kept, others = _divide(db, name, cutoff, exported, [by] if by else [])
-        exported[name], left_out[name] = delivery.write_all({name: kept, f"left_out/{name}": others}, by).values()
+        exported[name], left_out[name] = alike.write_all({name: kept, f"left_out/{name}": others}, by).values()
 
-    for names in _PARENTS_FIRST:
-        for_each(db.spark, names, write)
+    sources = {f"{folder}{name}": db.table(name) for name in SCHEMAS for folder in ("", "left_out/")}
+    with delivery.keeping_layout(sources, by) as alike:
+        for names in _PARENTS_FIRST:
+            for_each(db.spark, names, write)
     return exported, left_out
 
 

@@ -118,7 +118,8 @@ def _write_prepared(
         "duplicate_identifiers": duplicate_groups(numbers, [*within, "identifier"]),
         **(further or {}),
     }
-    written = delivery.write_all(tables, by)
+    with delivery.keeping_layout({name: db.table(name) for name in EVENT_TABLES}, by) as alike:
+        written = alike.write_all(tables, by)
     delivery.write("remaining_duplicates", duplicate_forms(written["encounter"], types, within))
     return written
 

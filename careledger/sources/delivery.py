@@ -11,14 +11,18 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from careledger.session import settings_for_now
 from careledger.sources.database import Database, table_path
 from careledger.sources.files import SharedPath
 from careledger.sources.manifest import Manifest, UnfinishedOutputError
 from careledger.sources.parallel import for_each
-from careledger.sources.scratch import materialize, new_scratch_folder
+from careledger.sources.scratch import compact, materialize, new_scratch_folder
 
 logger = logging.getLogger(__name__)
 
+# A task that reads from a few folders keeps a file open for each, where Spark would otherwise sort all its rows.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 
 def output_folder(db: Database, output: str | None, job: str) -> SharedPath:
     """The folder that the caller chose, which must lie apart from the source tables, or else a new scratch folder."""
@@ -35,6 +39,11 @@ def partitioned_writer(rows: DataFrame, column: str, sort_by: Sequence[str] = ()
     return rows.hint("rebalance", column).sortWithinPartitions(column, *sort_by).write.partitionBy(column)
 
 
+def _is_stored_by(rows: DataFrame, column: str) -> bool:
+    files = rows.inputFiles()
+    return bool(files) and all(f"/{column}=" in path for path in files)
+
+
 @dataclass(frozen=True)
 class Delivery:
     """Writes the tables of one run. Made by :func:`deliver`."""
@@ -42,6 +51,17 @@ class Delivery:
     spark: SparkSession
     folder: SharedPath
     run: str
+    grouped: frozenset[tuple[str, str]] = frozenset()
+
+    @contextmanager
+    def keeping_layout(self, sources: Mapping[str, DataFrame], column: str | None) -> Iterator[Delivery]:
+        """The same run, for writing the named tables, each of which is made row by row from its source.
+
+        Where a source has a folder per value of ``column`` already, its table gets the same folders without a shuffle.
+        """
+        grouped = frozenset((name, column) for name, rows in sources.items() if column and _is_stored_by(rows, column))
+        with settings_for_now(self.spark, _UNSORTED_WRITES if grouped else {}):
+            yield replace(self, grouped=grouped)
 
     def write(
         self, name: str, rows: DataFrame, partition_by: str | None = None, sort_by: Sequence[str] = ()
@@ -50,7 +70,7 @@ class Delivery:
         path = self._target(name)
         finished = path / f"_finished_{self.run}"
         if not finished.exists():
-            writer = partitioned_writer(rows, partition_by, sort_by) if partition_by else rows.write
+            writer = self._writer(name, rows, partition_by, sort_by)
             writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(str(path))
             finished.write_text()
         return self._read(path, like=rows)
@@ -67,7 +87,7 @@ class Delivery:
         if emptied:
             rows = materialize(rows)
             emptied -= {f"{column}={value}" for (value,) in rows.select(column).distinct().collect()}
-        writer = partitioned_writer(rows, column).mode("overwrite")
+        writer = self._writer(name, rows, column).mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").parquet(str(path))
         # A dynamic overwrite would leave the old rows in a partition that gets no new ones.
         for partition in emptied:
@@ -86,6 +106,11 @@ class Delivery:
             action()
             finished.write_text()
 
+    def _writer(self, name: str, rows: DataFrame, column: str | None, sort_by: Sequence[str] = ()) -> DataFrameWriter:
+        if (name, column) in self.grouped and not sort_by:
+            return compact(rows.write, rows).partitionBy(column)
+        return partitioned_writer(rows, column, sort_by) if column else rows.write
+
     def _target(self, name: str) -> SharedPath:
         return SharedPath(self.spark, table_path(str(self.folder), name))
 
