@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date, datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -22,7 +23,7 @@ from careledger.sources.facility_databases import DATABASE_ID
 from careledger.sources.manifest import UnfinishedOutputError
 from careledger.sources.schemas import EVENT_TABLES, SCHEMAS, SchemaError
 from tests.awkward_records import STATE_DICTIONARY
-from tests.support import Clinic, assert_matches_definition, assert_same_rows, run_sql, tuples
+from tests.support import Clinic, assert_matches_definition, assert_same_rows, rows_shuffled_in_all, run_sql, tuples
 
 
 def stop(*_: object) -> None:
@@ -39,6 +40,15 @@ def together(databases: dict[int | None, Database], tables: Iterable[str]) -> Da
     return next(iter(databases.values())).replace(**stacked)
 
 
+def in_own_folders(db: Database, tables: Iterable[str], folder: Path) -> Database:
+    """Facilities 7 and 8 with a copy of the database each, the named tables being stored in a folder per facility."""
+    both = together({7: db, 8: db}, tables)
+    for name in tables:
+        both.table(name).write.partitionBy(DATABASE_ID).parquet(str(folder / name))
+    stored = {name: db.spark.read.schema(both.table(name).schema).parquet(str(folder / name)) for name in tables}
+    return db.replace(**stored)
+
+
 def test_export_is_the_prepared_database_as_of_the_cutoff(spark, tmp_path):
     clinic = Clinic(7)
     clinic.tables["program_workflow_state"] = STATE_DICTIONARY
@@ -218,6 +228,17 @@ def test_clashing_ids_get_central_ones_that_a_second_import_keeps(spark, tmp_pat
     assert run_sql(central, "FROM obs").num_rows == 6
 
 
+def test_databases_in_their_own_folders_are_imported_without_shuffling_answers(spark, clinic, tmp_path, written):
+    clinic.pickup(clinic.patient(), "2018-01-01", "2018-02-01", "2018-02-01")
+    source = in_own_folders(Database(spark, clinic.write(tmp_path / "in")), HISTORY_TABLES, tmp_path)
+
+    for _ in range(2):
+        report = central_import(spark, source, str(tmp_path / "central"))
+        assert tuples(report, "source_location", "n_obs", "n_encounter_obs") == [(7, 2, 2), (8, 2, 2)]
+        (answers,) = (rows for path, rows in written.items() if path.endswith("/obs.parquet"))
+        assert rows_shuffled_in_all([answers], "concept_id") == 0
+
+
 def test_a_stopped_reporting_run_goes_on_with_its_unfinished_stage(spark, awkward, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(reporting_run, "write_registers", stop)
