@@ -12,7 +12,7 @@ from careledger.functions.dates import Moment, through_day
 from careledger.functions.logic import is_live
 from careledger.operators.grouping import count_by, stack_tables
 from careledger.operators.lookups import Lookup
-from careledger.operators.skew import lookup_join
+from careledger.operators.skew import lookup_join, shuffled_lookup_join
 from careledger.plans.handover import open_prepared, prepare_facility
 from careledger.repair.properties import property_value
 from careledger.scope import HANDOVER_CODE, HANDOVER_CUTOFF, HANDOVER_FACILITY
@@ -142,7 +142,8 @@ def _broken_references(db: Database, name: str, rows: DataFrame, exported: Table
     references, reasons = rows.select(*keys).distinct(), []
     for column, parent in REFERENCES[name].items():
         ids = exported[parent].select(*within, F.col(f"{parent}_id").alias(column), F.lit(True).alias(f"has_{parent}"))
-        references = lookup_join(references, ids, [*within, column], "left", hot=db.hot_keys(name, *within, column))
+        join = lookup_join if parent == "program_workflow_state" else shuffled_lookup_join
+        references = join(references, ids, [*within, column], "left", hot=db.hot_keys(name, *within, column))
         reasons.append(F.when(F.col(column).isNotNull() & F.col(f"has_{parent}").isNull(), f"missing_{parent}"))
     broken = references.select(*keys, F.coalesce(*reasons).alias("reason")).dropna(subset="reason")
     return Lookup.of(broken, keys, match_nulls=True)

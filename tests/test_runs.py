@@ -174,6 +174,22 @@ def test_each_facility_of_a_network_is_exported_alone_even_after_a_stop(spark, t
     assert export.table("person_name").isEmpty()
 
 
+def test_databases_in_their_own_folders_are_handed_over_without_shuffling_answers(spark, clinic, tmp_path, written):
+    patient = clinic.patient()
+    for day in ("2018-01-01", "2018-01-01", "2018-02-01"):
+        clinic.pickup(patient, day, "2018-03-01")
+    source = in_own_folders(Database(spark, clinic.write(tmp_path / "in")), central_reporting.ID_COLUMNS, tmp_path)
+
+    manifest = network.network_handover(spark, source, str(tmp_path / "out"))
+
+    assert tuples(manifest.where("table_name = 'obs'"), "n_exported", "n_left_out") == [(2, 1), (2, 1)]
+    own_folder = spark.read.parquet(str(tmp_path / "out" / "export" / "obs.parquet" / f"{DATABASE_ID}=8"))
+    assert tuples(own_folder, "encounter_id", "location_id") == [(2, 8), (3, 8)]
+    answers = [rows for path, rows in written.items() if path.endswith("/obs.parquet")]
+    assert len(answers) == 4
+    assert rows_shuffled_in_all(answers, "concept_id") == 0
+
+
 def test_databases_are_handed_over_imported_and_reported_on_even_after_a_stop(spark, tmp_path, monkeypatch):
     clinic, central = Clinic(0), str(tmp_path / "central")
     clinic.tables["program_workflow_state"] = STATE_DICTIONARY
