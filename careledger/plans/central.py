@@ -17,14 +17,15 @@ from pyspark.sql.types import StructType
 from careledger.operators.grouping import count_by, stack_tables, union_all
 from careledger.operators.lookups import Lookup
 from careledger.operators.sequences import Ordering
-from careledger.operators.skew import find_hot_keys
+from careledger.operators.skew import NO_HOT_KEYS, find_hot_keys, shuffled_lookup_join
+from careledger.session import tasks_sized_for
 from careledger.sources.batch_tables import AppendTable, by_range
 from careledger.sources.database import Database, Source, open_database
 from careledger.sources.delivery import Delivery, deliver
 from careledger.sources.facility_databases import DATABASE_ID, database_ids
 from careledger.sources.parallel import for_each
 from careledger.sources.schemas import REFERENCES, ROW_KEYS
-from careledger.sources.scratch import materialize
+from careledger.sources.scratch import materialize, stage_compactly
 
 # Each table's own id, if it has one, and its references. States are ids in a dictionary that all facilities share.
 ID_COLUMNS = {
@@ -52,7 +53,10 @@ def central_import(spark: SparkSession, source: Source, output: str | None = Non
     db = open_database(spark, source, *HISTORY_TABLES)
     databases = database_ids(db, HISTORY_TABLES)
     with deliver(db, HISTORY_TABLES, output, "central_import") as delivery:
-        return _rows_per_patient(import_tables(delivery, db, HISTORY_TABLES, databases))
+        central = import_tables(delivery, db, HISTORY_TABLES, databases)
+    sizes = for_each(spark, HISTORY_TABLES, lambda name: central[name].count())
+    with tasks_sized_for(spark, max(sizes.values())):
+        return stage_compactly(_rows_per_patient(central), "imported_patients")
 
 
 def import_tables(
@@ -98,11 +102,14 @@ def _translate(table: DataFrame, blocks: Lookup, *columns: str) -> DataFrame:
 
 
 def _rows_per_patient(central: dict[str, DataFrame]) -> DataFrame:
+    join = partial(shuffled_lookup_join, hot=NO_HOT_KEYS)
+
     def directly(table: str, owner: str = "patient_id") -> DataFrame:
         return central[table].select(F.col(owner).alias("patient_id"), F.lit(1).cast("long").alias("n"))
 
     def through(table: str, parent: str) -> DataFrame:
-        return count_by(central[table], [f"{parent}_id"], "n").join(central[parent], f"{parent}_id")
+        key = [ROW_KEYS[parent]]
+        return join(central[parent], count_by(central[table], key, "n"), key, "inner")
 
     counted = {
         "n_encounters": directly("encounter"),
@@ -116,5 +123,5 @@ def _rows_per_patient(central: dict[str, DataFrame]) -> DataFrame:
     totals = stack_tables(counted, "patient_id", "n").groupBy("patient_id").agg(*sums)
     origins = central["id_map"].where(F.col("table_name") == "patient").select(DATABASE_ID, "local_id", "central_id")
     origins = origins.toDF("source_location", "source_patient_id", "patient_id")
-    patients = central["patient"].select("patient_id").join(origins, "patient_id")
-    return patients.join(totals, "patient_id", "left").select(*origins.columns, *counted).fillna(0)
+    patients = join(central["patient"].select("patient_id"), origins, ["patient_id"], "inner")
+    return join(patients, totals, ["patient_id"], "left").select(*origins.columns, *counted).fillna(0)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -23,6 +24,15 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# So many clinic rows take about 250 MB in a task's sort or hash table.
+MOST_ROWS_PER_TASK = 1_500_000
+# Spark cuts its tasks by compressed bytes, and such a row is some 15 times as large in memory as in its file.
+_SHORT_TASKS = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -49,3 +59,11 @@ def settings_for_now(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def tasks_sized_for(spark: SparkSession, n_rows: int) -> Iterator[None]:
+    """Within the block, tables of up to ``n_rows`` get as many tasks as it takes to sort or hash them in memory."""
+    partitions = max(math.ceil(n_rows / MOST_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+    with settings_for_now(spark, {**_SHORT_TASKS, "spark.sql.shuffle.partitions": str(partitions)}):
+        yield

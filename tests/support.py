@@ -144,6 +144,13 @@ def rows_shuffled_in_all(queries: Iterable[DataFrame], column: str) -> int:
     return sum(step.metrics().apply("shuffleRecordsWritten").value() for step in carrying)
 
 
+def rows_broadcast_in_all(queries: Iterable[DataFrame], column: str) -> int:
+    """Run the queries, and count the rows that they broadcast of those that have the column."""
+    broadcasts = (step for rows in queries for step in _steps_run(rows, "BroadcastExchange"))
+    carrying = (step for step in broadcasts if column in step.schema().catalogString())
+    return sum(step.metrics().apply("numOutputRows").value() for step in carrying)
+
+
 def rows_scanned(rows: DataFrame) -> int:
     """Run a query, and count the rows that it read from Parquet files."""
     scans = _steps_run(rows, "Scan parquet")

@@ -23,7 +23,15 @@ from careledger.sources.facility_databases import DATABASE_ID
 from careledger.sources.manifest import UnfinishedOutputError
 from careledger.sources.schemas import EVENT_TABLES, SCHEMAS, SchemaError
 from tests.awkward_records import STATE_DICTIONARY
-from tests.support import Clinic, assert_matches_definition, assert_same_rows, rows_shuffled_in_all, run_sql, tuples
+from tests.support import (
+    Clinic,
+    assert_matches_definition,
+    assert_same_rows,
+    rows_broadcast_in_all,
+    rows_shuffled_in_all,
+    run_sql,
+    tuples,
+)
 
 
 def stop(*_: object) -> None:
@@ -255,6 +263,15 @@ def test_databases_in_their_own_folders_are_imported_without_shuffling_answers(s
         assert rows_shuffled_in_all([answers], "concept_id") == 0
 
 
+def test_an_import_counts_its_rows_without_broadcasting_patients_or_encounters(spark, clinic, tmp_path, written):
+    clinic.pickup(clinic.patient(), "2018-01-01", "2018-02-01", "2018-02-01")
+    db = Database(spark, clinic.write(tmp_path))
+    report = central_import(spark, together({7: db, 8: db}, HISTORY_TABLES))
+    assert tuples(report, "source_location", "n_encounters", "n_encounter_obs") == [(7, 1, 2), (8, 1, 2)]
+    counts = [rows for rows in (report, *written.values()) if "n_encounter_obs" in rows.columns]
+    assert rows_broadcast_in_all(counts, "_id") == 0
+
+
 def test_a_stopped_reporting_run_goes_on_with_its_unfinished_stage(spark, awkward, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(reporting_run, "write_registers", stop)
