@@ -61,6 +61,13 @@ class Lookup:
         renamed = self.rows.withColumnsRenamed(dict(zip(self.keys, keys, strict=True)))
         return replace(self, rows=renamed, keys=keys)
 
+    def hashed_if_large(self) -> Lookup:
+        """The same lookup, of which each task hashes a share unless it is small by its count.
+
+        Left to itself, Spark broadcasts a million narrow rows for each use, because they compress so well.
+        """
+        return self if self.is_small else replace(self, rows=self.rows.hint("shuffle_hash"))
+
     def join_to(self, table: DataFrame, how: str, *, hot: HotKeys | None = None) -> DataFrame:
         """An inner, left, semi or anti join of the table to the lookup: by broadcast, or else salted for hot keys."""
         lookup, hot = (F.broadcast(self.rows), NO_HOT_KEYS) if self.is_small else (self.rows, hot)

@@ -11,7 +11,7 @@ from careledger.functions.logic import is_live, of_type
 from careledger.operators.grouping import count_by, duplicate_groups
 from careledger.operators.key_filter import KeyFilter
 from careledger.operators.lookups import Lookup
-from careledger.operators.skew import NO_HOT_KEYS, HotKeys, lookup_join
+from careledger.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys, lookup_join
 from careledger.sources.database import Database, Source, open_database
 from careledger.sources.delivery import deliver
 
@@ -94,10 +94,13 @@ def void_forms(db: Database, listed: DataFrame, within: Sequence[str] = ()) -> d
 def void_list(listed: DataFrame, within: Sequence[str] = ()) -> Lookup:
     """A stored list that names each ``encounter_id`` once, made ready for :func:`void_listed`."""
     keys = [*within, "encounter_id"]
-    return Lookup.stored(listed.select(*keys, F.lit(1).alias("_void")), keys)
+    return Lookup.stored(listed.select(*keys, F.lit(1).alias("_void")), keys).hashed_if_large()
 
 
 def void_listed(rows: DataFrame, ids: Lookup, hot: HotKeys | None = None) -> DataFrame:
     """All rows, with ``voided`` set on those whose encounter is listed. The others pass through without a shuffle."""
+    if hot is None and not ids.is_small:
+        # A search behind the list's Bloom filter would send that filter through the driver once more.
+        hot = find_hot_keys(rows.dropna(subset="encounter_id"), ids.keys)
     marked = ids.join_to_few(rows, "left", hot=hot)
     return marked.withColumn("voided", F.coalesce("_void", "voided")).select(*rows.columns)

@@ -14,13 +14,14 @@ from careledger import Database
 from careledger.catalog import jobs
 from careledger.cohorts.programs import enrolment_states
 from careledger.cohorts.treatment import starts_with
+from careledger.operators.key_filter import BROADCAST_ROWS_SETTING
 from careledger.repair.encounters import void_forms
 from careledger.reports.call_list import call_lists
 from careledger.scope import Scope
 from careledger.session import settings_for_now
 from careledger.sources.database import SMALL_TABLE_BYTES_SETTING
 from careledger.sources.snapshot import open_snapshot, write_snapshot
-from tests.support import Clinic, rows_shuffled_with, tuples
+from tests.support import Clinic, rows_broadcast_in_all, rows_shuffled_with, tuples
 
 
 @pytest.fixture
@@ -91,6 +92,16 @@ def test_small_tables_give_the_same_report_in_a_single_plan(spark, awkward, plan
     assert Counter(direct.collect()) == Counter(pruned.collect()) != Counter()
 
 
+def test_a_long_void_list_is_not_broadcast_however_small_its_files_are(spark, clinic, tmp_path):
+    forms = [clinic.pickup(clinic.patient(), "2018-01-01", "2018-02-01") for _ in range(10)]
+    db = Database(spark, clinic.write(tmp_path))
+    with settings_for_now(spark, {BROADCAST_ROWS_SETTING: "2"}):
+        repaired = void_forms(db, db.table("encounter").where(F.col("encounter_id").isin(forms[:5]))).values()
+    for rows in repaired:
+        assert tuples(rows, "encounter_id", "voided") == [(form, int(form in forms[:5])) for form in forms]
+    assert rows_broadcast_in_all(repaired, "encounter_id") == 0
+
+
 def test_a_table_of_unknown_size_counts_as_large(spark, awkward):
     db = Database(spark, awkward)
     assert db.is_small("patient", "obs")
